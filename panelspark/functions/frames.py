@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelspark.functions.scalars import text
@@ -45,6 +47,13 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows from this process. Through Arrow they become a local relation, which starts no Python task."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def broadcast_if_small(frame: DataFrame, cells: int) -> DataFrame:
     """Hint a broadcast if the frame is known to hold few values; a larger one is left to a shuffle join."""
     return F.broadcast(frame) if cells <= MAX_BROADCAST_CELLS else frame

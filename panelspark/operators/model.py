@@ -1,10 +1,10 @@
 """The return model: median imputation, scaling and gradient-boosted trees in one MLlib pipeline."""
 
+import dataclasses
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +12,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.columns import KEY, SIGNAL
-from panelspark.functions.frames import keep_columns, quoted, require_columns, summarize, with_columns
+from panelspark.functions.aggregates import varies
+from panelspark.functions.frames import keep_columns, quoted, require_columns, small_frame, summarize, with_columns
 from panelspark.functions.scalars import finite
 from panelspark.operators.preprocessing import Scaling, fit_scaling, infer_feature_columns
 from panelspark.sources.scratch import scratch_path
@@ -33,12 +34,14 @@ class ModelConfig:
 
     A random ``holdout_share`` of the training rows watches the progress: boosting stops before ``max_trees`` once a
     tree lowers their error by less than ``min_gain`` of the label's variance. With a share of 0, all trees are grown.
+    MLlib stops at the first such tree, which one extreme label can cause, so at least ``min_trees`` are always grown.
     """
 
     target: str = "fwd_return_5d"
     learning_rate: float = 0.05
     max_depth: int = 6
     max_trees: int = 400
+    min_trees: int = 10
     min_leaf_rows: int = 50
     max_bins: int = 64
     holdout_share: float = 0.1
@@ -82,8 +85,7 @@ class ReturnModel:
 
     def gain_importance(self, spark: SparkSession) -> DataFrame:
         """:meth:`gain_shares` as a table of ``feature`` and ``importance``."""
-        shares = self.gain_shares()
-        return spark.createDataFrame(pa.table({"feature": list(shares), "importance": list(shares.values())})).coalesce(1)
+        return small_frame(spark, self.gain_shares().items(), "feature string, importance double")
 
 
 def labelled(frame: DataFrame, target: str) -> DataFrame:
@@ -108,23 +110,23 @@ def _task_count(spark: SparkSession, rows: int) -> int:
     return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS))
 
 
-def _booster(config: ModelConfig, rows: int, held_out: int, label_variance: float) -> GBTRegressor:
-    can_split = rows >= 2 * config.min_leaf_rows and label_variance > 0
+def _boost(rows: DataFrame, config: ModelConfig, can_hold_out: bool, label_variance: float) -> GBTRegressionModel:
     booster = GBTRegressor(
         featuresCol="_features",
         labelCol=config.target,
         predictionCol=SIGNAL,
         stepSize=config.learning_rate,
         maxDepth=config.max_depth,
-        maxIter=config.max_trees if can_split else 1,
+        maxIter=config.max_trees,
         minInstancesPerNode=config.min_leaf_rows,
         maxBins=config.max_bins,
         seed=config.seed,
     )
-    if 0 < held_out < rows:
-        tolerance = config.min_gain * min(label_variance / _MLLIB_ERROR_FLOOR, 1.0)
-        booster.setParams(validationIndicatorCol="_held_out", validationTol=tolerance)
-    return booster
+    if not can_hold_out or config.max_trees <= config.min_trees:
+        return booster.fit(rows)
+    tolerance = config.min_gain * min(label_variance / _MLLIB_ERROR_FLOOR, 1.0)
+    trees = booster.fit(rows, {booster.validationIndicatorCol: "_held_out", booster.validationTol: tolerance})
+    return trees if trees.getNumTrees >= config.min_trees else booster.fit(rows, {booster.maxIter: config.min_trees})
 
 
 def fit_return_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> ReturnModel | None:
@@ -139,18 +141,21 @@ def fit_return_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> R
     is_held_out = f"pmod(xxhash64(asset, trade_date, {config.seed}), 1000) < {round(1000 * config.holdout_share)}"
     rows = keep_columns(labelled(train, config.target), *KEY, *features, config.target)
     rows = with_columns(rows, _held_out=is_held_out)
+    label = quoted(config.target)
     count, held_out, variance = summarize(
-        rows, [], rows="count(*)", held_out="count_if(_held_out)", variance=f"var_pop({quoted(config.target)})"
+        rows, [], rows="count(*)", held_out="count_if(_held_out)", variance=f"IF({varies(label)}, var_pop({label}), 0D)"
     ).first()
     if count == 0:
         return None
+    if count < 2 * config.min_leaf_rows or not variance:
+        config = dataclasses.replace(config, max_trees=1)
 
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
     rows = rows.repartition(_task_count(spark, count), *KEY).sortWithinPartitions(*KEY).persist()
     try:
         preprocessing = _preprocessing(fit_scaling(rows, features))
-        trees = _booster(config, count, held_out, variance).fit(preprocessing.transform(rows))
+        trees = _boost(preprocessing.transform(rows), config, 0 < held_out < count, variance)
     finally:
         rows.unpersist()
     return ReturnModel(PipelineModel([*preprocessing.stages, trees]))

@@ -1,14 +1,15 @@
 """Choose model inputs, fill their gaps and put them on one scale, using training rows only."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import NumericType
 
 from panelspark.columns import BAR_VALUES, KEY, LABEL_PREFIX, SIGNAL, SMOOTHED_SIGNAL
 from panelspark.functions.aggregates import varies
-from panelspark.functions.frames import quoted, summarize, to_long, with_columns
+from panelspark.functions.frames import quoted, small_frame, summarize, to_long, with_columns
 from panelspark.functions.scalars import double, finite
 from panelspark.operators.quantiles import exact_quantiles
 
@@ -34,15 +35,21 @@ class Scaling:
         """The feature, filled and standardised."""
         if self.median is None:
             return "double(NULL)"
-        return f"({_filled(self.feature, self.median)} - {double(self.mean)}) / {double(self.scale)}"
+        filled = f"coalesce({_known(self.feature)}, {double(self.median)})"
+        return f"({filled} - {double(self.mean)}) / {double(self.scale)}"
 
 
 def _known(feature: str) -> str:
     return finite(f"double({quoted(feature)})")
 
 
-def _filled(feature: str, median: float) -> str:
-    return f"coalesce({_known(feature)}, {double(median)})"
+def _after_filling(moments: Row, median: float) -> Scaling:
+    """Pool the moments of a feature's known values with its gaps, which all take the median."""
+    if not moments.variance:
+        return Scaling(moments.feature, median, median, 1.0)
+    known, offset = moments.known / moments.rows, moments.mean - median
+    variance = known * moments.variance + known * (1 - known) * offset * offset
+    return Scaling(moments.feature, median, median + known * offset, math.sqrt(variance))
 
 
 def fit_scaling(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
@@ -51,18 +58,18 @@ def fit_scaling(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
     A constant feature gets the scale 1. MLlib's own stages would not do: its medians are approximate.
     """
     values = to_long(with_columns(train, **{name: _known(name) for name in features}), [], features)
-    found = exact_quantiles(values, ["feature"], "value", {"median": "0.5D"}).where("median IS NOT NULL")
-    medians = {row.feature: row.median for row in found.collect()}
-    if not medians:
-        return [Scaling(name) for name in features]
-    filled = with_columns(train, **{name: _filled(name, median) for name, median in medians.items()})
     moments = summarize(
-        to_long(filled, [], list(medians)),
+        values,
         ["feature"],
-        mean=f"IF({varies('value')}, avg(value), min(value))",
-        scale=f"IF({varies('value')} AND stddev_pop(value) > 0, stddev_pop(value), 1D)",
-    )
-    fitted = {row.feature: Scaling(row.feature, medians[row.feature], row.mean, row.scale) for row in moments.collect()}
+        rows="count(*)",
+        known="count(value)",
+        mean="avg(value)",
+        variance=f"IF({varies('value')}, var_pop(value), 0D)",
+    ).where("known > 0")
+    by_feature = {row.feature: row for row in moments.collect()}
+    sizes = len(features), max((row.known for row in by_feature.values()), default=0)
+    medians = exact_quantiles(values, ["feature"], "value", {"median": "0.5D"}, sizes).where("median IS NOT NULL")
+    fitted = {row.feature: _after_filling(by_feature[row.feature], row.median) for row in medians.collect()}
     return [fitted.get(name, Scaling(name)) for name in features]
 
 
@@ -73,4 +80,4 @@ def standardize(frame: DataFrame, scalings: Sequence[Scaling]) -> DataFrame:
 
 def scaling_table(spark: SparkSession, scalings: Sequence[Scaling]) -> DataFrame:
     """The fitted numbers, one row per feature."""
-    return spark.createDataFrame(map(astuple, scalings), "feature string, median double, mean double, scale double")
+    return small_frame(spark, map(astuple, scalings), "feature string, median double, mean double, scale double")

@@ -22,7 +22,9 @@ from panelspark.functions.frames import (
 from panelspark.functions.scalars import INFINITY, double
 from panelspark.sources.scratch import materialize
 
-MAX_SORTED_VALUES = 50_000
+# The values that one task may hold for sorting, shared by the up to 128 groups that Spark keeps in memory at once.
+MAX_SORTED_VALUES = 8_000_000
+_GROUPS_IN_MEMORY = 128
 
 # A narrowed range spans at most 4.5 cells of the sketch's grid, allowing for its error.
 _GRID_CELLS = 512
@@ -63,17 +65,19 @@ def exact_quantiles(
     keys: Sequence[str],
     column: str,
     fractions: Mapping[str, str],
+    sizes: tuple[int, int] | None = None,
     max_sorted_values: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """One row per group with linearly interpolated quantiles of a column, and whether the column ``varies``.
 
     ``fractions`` maps each output name to an expression from 0 to 1, which may read the keys. Keys are never NULL, and
     values are finite or NULL. The frame is scanned two to a handful of times, so it should be cheap to read.
+    A caller that knows the :func:`group_sizes`, or upper bounds on them, saves one of these scans by passing them.
     """
     values = frame.selectExpr(*keys, f"double({quoted(column)}) AS _value")
-    groups, undecided = group_sizes(values, keys)
+    groups, undecided = sizes or group_sizes(values, keys)
     rows, ranges = values, {name: (f"-{INFINITY}", INFINITY) for name in fractions}
-    while undecided > max_sorted_values:
+    while undecided * min(groups, _GROUPS_IN_MEMORY) > max_sorted_values:
         bounds = materialize(_narrow(rows, keys, fractions, ranges), "quantile-bounds")
         rows = values.join(broadcast_if_small(bounds, groups * len(bounds.columns)), list(keys))
         ranges = {name: (f"_low_{name}", f"_high_{name}") for name in fractions}

@@ -8,14 +8,14 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.functions.frames import empty_frame, summarize, with_columns
+from panelspark.functions.frames import small_frame, summarize, with_columns
 from panelspark.functions.scalars import finite, text
 from panelspark.functions.series import Series
 from panelspark.sources.filesystem import Folder, open_with_arrow
@@ -164,8 +164,8 @@ def as_file_texts(whole_files: DataFrame, folder: str) -> DataFrame:
     return whole_files.selectExpr(f"{within} AS file_path", "make_valid_utf8(string(content)) AS file_text")
 
 
-def _parse_large_files(spark: SparkSession, folder: str, over_bytes: int) -> PriceLoad:
-    """Parse files that are too large for one task, in splits. Line numbers continue from split to split."""
+def _parse_large_files(spark: SparkSession, folder: str, names: Sequence[str], over_bytes: int) -> PriceLoad:
+    """Parse the files that are too large for one task, in splits. Line numbers continue from split to split."""
     scan = spark.read.options(**LISTING_OPTIONS).text(folder, lineSep="\n").where(f"_metadata.file_size > {over_bytes}")
     path = _path_within(Folder(spark, folder).uri, "url_decode(replace(_metadata.file_path, '+', '%2B'))")
     lines = scan.selectExpr(
@@ -183,10 +183,12 @@ def _parse_large_files(spark: SparkSession, folder: str, over_bytes: int) -> Pri
         f"{of_file.running('sum(line_count)')} - line_count AS lines_before",
         f"{of_file.running('first(first_line)')} AS header",
     )
-    splits = materialize(with_columns(splits, positions=_positions("header")).drop("header"), "price-splits")
+    splits = materialize(with_columns(splits, positions=_positions("header")), "price-splits")
     accepted = lines.join(splits.where("NOT array_contains(positions, 0)"), list(split))
     records = with_columns(accepted, row_no="lines_before + line_no - 1").where("row_no > 0")
-    return _as_load(splits.where("lines_before = 0"), records)
+    files = small_frame(spark, zip(names), "file_path string")
+    headers = files.join(splits.where("lines_before = 0"), "file_path", "left")
+    return _as_load(with_columns(headers, positions=_positions("header")), records)
 
 
 def list_price_files(spark: SparkSession, folder: str) -> dict[str, int]:
@@ -201,11 +203,8 @@ def list_price_files(spark: SparkSession, folder: str) -> dict[str, int]:
 
 def reject_empty_files(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
     """The files without a single byte. No scan ever returns these, so they can only be found in the listing."""
-    names = [name for name, size in sizes.items() if size == 0]
-    if not names:
-        return empty_frame(spark, REJECTED_SCHEMA)
-    empty = spark.createDataFrame(pa.table({"file_path": names}))
-    return with_columns(empty, missing_columns=text(",".join(REQUIRED_COLUMNS)))
+    lacking = ",".join(REQUIRED_COLUMNS)
+    return small_frame(spark, [(name, lacking) for name, size in sizes.items() if size == 0], REJECTED_SCHEMA)
 
 
 def read_price_folder(spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> PriceLoad:
@@ -214,9 +213,10 @@ def read_price_folder(spark: SparkSession, folder: str, max_whole_file_bytes: in
     scan = spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(folder)
     small = parse_price_files(as_file_texts(scan.where(f"length <= {max_whole_file_bytes}"), folder))
     bars, rejected = small.bars, small.rejected.unionByName(reject_empty_files(spark, sizes))
-    if max(sizes.values(), default=0) <= max_whole_file_bytes:
+    large_names = [name for name, size in sizes.items() if size > max_whole_file_bytes]
+    if not large_names:
         return PriceLoad(bars, rejected)
-    large = _parse_large_files(spark, folder, max_whole_file_bytes)
+    large = _parse_large_files(spark, folder, large_names, max_whole_file_bytes)
     return PriceLoad(bars.unionByName(large.bars), rejected.unionByName(large.rejected))
 
 

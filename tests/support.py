@@ -1,18 +1,22 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
 import datetime
+import itertools
 import os
+from collections.abc import Iterator
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from panelspark.functions.frames import small_frame
 from panelspark.plans.definitions import definition
+from panelspark.sources.filesystem import Folder
 from panelspark.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -34,13 +38,8 @@ def weekday(number: int) -> datetime.date:
     return day(7 * (number // 5) + number % 5)
 
 
-def table(rows: list[tuple], schema: str) -> pa.Table:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-
-
 def frame(rows: list[tuple], schema: str) -> DataFrame:
-    return SparkSession.active().createDataFrame(table(rows, schema), schema)
+    return small_frame(SparkSession.active(), rows, schema)
 
 
 def bar(seq: int, asset: str, date: datetime.date | None, close: float | None, volume: float | None = 100.0) -> tuple:
@@ -67,6 +66,24 @@ def column(result: DataFrame, name: str, order: tuple[str, ...] = ("asset", "tra
     return [row[name] for row in result.orderBy(*order).collect()]
 
 
+class Stopped(Exception):
+    """Stands in for the loss of the application."""
+
+
+@contextlib.contextmanager
+def stop_at_write(number: int) -> Iterator[None]:
+    """Stop a job when the data of its n-th store write is on disk, but not yet committed."""
+    write_marker, writes = Folder.write_text, itertools.count(1)
+
+    def write_or_stop(folder: Folder, name: str, content: str) -> None:
+        if next(writes) >= number:
+            raise Stopped
+        write_marker(folder, name, content)
+
+    with mock.patch.object(Folder, "write_text", write_or_stop):
+        yield
+
+
 def expected_rows(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL definition over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -75,6 +92,11 @@ def expected_rows(name: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(definition(name)))
 
 
+def tolerance_for(name: str) -> float:
+    """Ranks of computed factors are less exact than the rest: the last bit of a value can make or break a tie."""
+    return 1e-4 if name == "factor_ic_screen" else 1e-9
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pd.DataFrame:
     """Rows in the order of their exact columns, then of their rounded numbers."""
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
