@@ -29,47 +29,51 @@ class Rolling:
     column: str
     rows: int
 
+    @property
+    def part_rows(self) -> int:
+        """A divisor of the window near its square root, which balances frame updates against lags."""
+        shortest = min(self.rows, max(_SHORTEST_PART, math.isqrt(self.rows)))
+        return next(size for size in range(shortest, self.rows + 1) if self.rows % size == 0)
+
+    def part_columns(self, statistic: str) -> list[str]:
+        """The columns that hold a statistic of each part, from the latest part back."""
+        return [f"_{statistic}_{self.part_rows}_{back}_{self.column}" for back in range(self.rows // self.part_rows)]
+
+    @property
+    def _offsets(self) -> list[str]:
+        """Each part's mean less that of the latest part, which is exactly zero for equal values."""
+        means = self.part_columns("mean")
+        return [f"({mean} - {means[0]})" for mean in means]
+
+    @property
+    def _shift(self) -> str:
+        return f"(({' + '.join(self._offsets)}) / {len(self._offsets)})"
+
     @property
     def mean(self) -> str:
-        return f"_mean_{self.rows}_{self.column}"
+        return f"({self.part_columns('mean')[0]} + {self._shift})"
 
     @property
     def deviation(self) -> str:
-        """The sample standard deviation."""
-        return f"_deviation_{self.rows}_{self.column}"
+        """The sample standard deviation: from the variance within the parts plus that between them."""
+        squares = " + ".join([*self.part_columns("variance"), *(f"{offset} * {offset}" for offset in self._offsets)])
+        variance = f"(({squares}) / {len(self._offsets)} - {self._shift} * {self._shift})"
+        return f"sqrt(try_divide({variance} * {self.rows}, {self.rows - 1}))"
 
     @property
     def zscore(self) -> str:
         """This row's distance from the mean in standard deviations; exactly 0 where the window is flat."""
         return f"IF({self.deviation} = 0, 0D, ({self.column} - {self.mean}) / ({self.deviation} + {EPSILON}))"
 
-    @property
-    def part_rows(self) -> int:
-        """A divisor of the window near its square root, which balances frame updates against lags."""
-        shortest = min(self.rows, max(_SHORTEST_PART, math.isqrt(self.rows)))
-        return next(size for size in range(shortest, self.rows + 1) if self.rows % size == 0)
-
 
 def with_rolling(frame: DataFrame, series: Series, windows: Iterable[Rolling]) -> DataFrame:
     """Add the columns behind the windows' statistics. Catalyst drops those that nothing reads."""
-    parts, earlier_parts, pooled = {}, {}, {}
+    latest_parts, earlier_parts = {}, {}
     for window in windows:
-        column, size = window.column, window.part_rows
-        count = window.rows // size
-        means = [f"_part_mean_{size}_{back}_{column}" for back in range(count)]
-        variances = [f"_part_variance_{size}_{back}_{column}" for back in range(count)]
-
-        is_full = f"{series.trailing(f'count({column})', size)} = {size}"
-        parts[means[0]] = f"IF({is_full}, {series.trailing(f'sum({column})', size)} / {size}, NULL)"
-        parts[variances[0]] = series.trailing(f"var_pop({column})", size)
-        for back in range(1, count):
-            earlier_parts[means[back]] = series.lag(means[0], back * size)
-            earlier_parts[variances[back]] = series.lag(variances[0], back * size)
-
-        offsets = [f"({mean} - {means[0]})" for mean in means]
-        shift = f"(({' + '.join(offsets)}) / {count})"
-        squares = " + ".join([*variances, *(f"{offset} * {offset}" for offset in offsets)])
-        variance = f"(({squares}) / {count} - {shift} * {shift})"
-        pooled[window.mean] = f"{means[0]} + {shift}"
-        pooled[window.deviation] = f"sqrt(try_divide({variance} * {window.rows}, {window.rows - 1}))"
-    return with_columns(with_columns(with_columns(frame, **parts), **earlier_parts), **pooled)
+        size = window.part_rows
+        count, total, variance = (series.trailing(f"{name}({window.column})", size) for name in ("count", "sum", "var_pop"))
+        for statistic, sql in (("mean", f"IF({count} = {size}, {total} / {size}, NULL)"), ("variance", variance)):
+            latest, *earlier = window.part_columns(statistic)
+            latest_parts[latest] = sql
+            earlier_parts |= {name: series.lag(latest, back * size) for back, name in enumerate(earlier, 1)}
+    return with_columns(with_columns(frame, **latest_parts), **earlier_parts)

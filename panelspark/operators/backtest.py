@@ -51,7 +51,7 @@ class Backtest:
 
         An asset that is missing on a rebalance date after being held gets an added row that sells it.
         """
-        history = Series((*self.keys, "asset"))
+        history = Series(("asset", *self.keys))
         targeted_on = "IF(trade_date = rebalance_date, trade_date, NULL)"
         rows = with_columns(
             self.portfolios.rows,

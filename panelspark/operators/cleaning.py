@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelspark.columns import BAR_VALUES, EPSILON, KEY, PRICES
-from panelspark.functions.frames import require_columns, summarize, with_columns
+from panelspark.functions.frames import keep_columns, require_columns, summarize, with_columns
 from panelspark.functions.scalars import double, finite, is_weekday, simple_return
 from panelspark.functions.series import BY_ASSET
 
 DEFAULT_OUTLIER_Z = 8.0
 
-# An asset can be filled if each of these holds on at least one of its rows.
-FILL_ANCHORS = tuple(
-    f"{is_weekday('trade_date')} AND {known}"
-    for known in (*(f"{price} IS NOT NULL" for price in PRICES), "coalesce(volume > 0, false)")
-)
+# One bit for each column that a row can anchor. An asset can be filled if its weekday rows set all of them.
+_ANCHORS = (*(f"{price} IS NOT NULL" for price in PRICES), "volume > 0")
+_ANCHOR_BITS = " + ".join(f"IF({anchor}, {2**bit}, 0)" for bit, anchor in enumerate(_ANCHORS))
+ANCHORED_COLUMNS = f"bit_or(IF({is_weekday('trade_date')}, {_ANCHOR_BITS}, 0))"
+ALL_COLUMNS = 2 ** len(_ANCHORS) - 1
+
+# Such a bar needs no filling, and no filled value depends on bars on its far side.
+IS_SOUND_BAR = " AND ".join((is_weekday("trade_date"), *_ANCHORS))
 
 
 def _finite_values(bars: DataFrame, order: str) -> DataFrame:
@@ -63,24 +66,35 @@ def mask_outliers(bars: DataFrame, z_threshold: float = DEFAULT_OUTLIER_Z) -> Da
     return masked.drop("_close", "_excess")
 
 
-def drop_unfillable_assets(bars: DataFrame) -> DataFrame:
-    """Remove the assets that lack some price, or a positive volume, on all their weekdays."""
-    fillable = " AND ".join(BY_ASSET.whole(f"max({anchor})") for anchor in FILL_ANCHORS)
-    return with_columns(bars, _fillable=fillable).where("_fillable").drop("_fillable")
-
-
 def weekday_grid(bars: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
-    """One row per asset and weekday of its span, with NULL ``values`` on added days. Weekend bars only extend the span.
+    """One row per asset and weekday of its span. Weekend bars only extend the span.
 
-    Each bar generates the days up to the next one, which needs neither a calendar table nor a join.
+    Each bar generates the days up to the next one, which needs neither a calendar table nor a join. On those days
+    ``values`` are NULL, and other columns repeat the bar's.
     """
     spaced = with_columns(bars, _days=f"coalesce(datediff({BY_ASSET.lead('trade_date')}, trade_date), 1)")
-    days = with_columns(spaced, _offset="explode(sequence(0, _days - 1))").selectExpr(
-        "asset",
-        "date_add(trade_date, _offset) AS trade_date",
-        *(f"IF(_offset = 0, {name}, NULL) AS {name}" for name in values),
+    days = with_columns(
+        with_columns(spaced, _offset="explode(sequence(0, _days - 1))"),
+        trade_date="date_add(trade_date, _offset)",
+        **{name: f"IF(_offset = 0, {name}, NULL)" for name in values},
     )
-    return days.where(is_weekday("trade_date"))
+    return days.where(is_weekday("trade_date")).drop("_days", "_offset")
+
+
+def _neighbours(values: Sequence[str]) -> dict[str, str]:
+    """Windows for the last known value of each column and its date, and for the next one."""
+    windows = {}
+    for name in values:
+        windows[f"_{name}_before"] = BY_ASSET.running(f"last({name}, true)")
+        windows[f"_{name}_since"] = BY_ASSET.running(f"max(IF({name} IS NULL, NULL, trade_date))")
+        windows[f"_{name}_after"] = BY_ASSET.next_known(f"IF({name} IS NULL, NULL, struct(trade_date, {name} AS value))")
+    return windows
+
+
+def _between_neighbours(name: str) -> str:
+    before, since, after = f"_{name}_before", f"_{name}_since", f"_{name}_after"
+    rise = f"({after}.value - {before}) * datediff(trade_date, {since}) / datediff({after}.trade_date, {since})"
+    return f"coalesce({name}, {before} + {rise}, {before}, {after}.value)"
 
 
 def interpolate(panel: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -88,15 +102,8 @@ def interpolate(panel: DataFrame, values: Sequence[str]) -> DataFrame:
 
     A filled value depends on the next known one, so it looks ahead by the length of its gap.
     """
-    neighbours, filled = {}, {}
-    for name in values:
-        before, since, after = f"_{name}_before", f"_{name}_since", f"_{name}_after"
-        neighbours[before] = BY_ASSET.running(f"last({name}, true)")
-        neighbours[since] = BY_ASSET.running(f"max(IF({name} IS NULL, NULL, trade_date))")
-        neighbours[after] = BY_ASSET.next_known(f"IF({name} IS NULL, NULL, struct(trade_date, {name} AS value))")
-        rise = f"({after}.value - {before}) * datediff(trade_date, {since}) / datediff({after}.trade_date, {since})"
-        filled[name] = f"coalesce({name}, {before} + {rise}, {before}, {after}.value)"
-    return with_columns(with_columns(panel, **neighbours), **filled).drop(*neighbours)
+    filled = {name: _between_neighbours(name) for name in values}
+    return keep_columns(with_columns(with_columns(panel, **_neighbours(values)), **filled), *panel.columns)
 
 
 def repair_volume(panel: DataFrame) -> DataFrame:
@@ -105,9 +112,16 @@ def repair_volume(panel: DataFrame) -> DataFrame:
 
 
 def fill_panel(bars: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Complete bars that are already unique per asset and date. The ``carry`` columns stay NULL on added days."""
-    grid = weekday_grid(drop_unfillable_assets(bars), (*BAR_VALUES, *carry))
-    return repair_volume(interpolate(grid, BAR_VALUES))
+    """Complete bars that are already unique per asset and date. The ``carry`` columns stay NULL on added days.
+
+    This is :func:`interpolate` on the :func:`weekday_grid`, without the assets that lack some price or a positive
+    volume throughout. An added day has the same known neighbours as the bar before it, so one window pass over the
+    bars serves all three steps.
+    """
+    on_weekdays = with_columns(bars, **{name: f"IF({is_weekday('trade_date')}, {name}, NULL)" for name in BAR_VALUES})
+    anchored = with_columns(on_weekdays, _anchored=BY_ASSET.whole(ANCHORED_COLUMNS), **_neighbours(BAR_VALUES))
+    grid = weekday_grid(anchored, (*BAR_VALUES, *carry)).where(f"_anchored = {ALL_COLUMNS}")
+    return repair_volume(grid.selectExpr(*KEY, *(f"{_between_neighbours(name)} AS {name}" for name in BAR_VALUES), *carry))
 
 
 def clean_bars(bars: DataFrame, order: str = "seq", outlier_z: float | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Lay closes out as a date-by-asset matrix, for tools that want one. Inside Spark, the long panel serves better."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 

@@ -1,5 +1,6 @@
 """Build the model-ready feature matrix from a clean panel."""
 
+import datetime
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 
@@ -11,6 +12,7 @@ from panelspark.functions import factors
 from panelspark.functions.aggregates import varies
 from panelspark.functions.frames import keep_columns, quoted, require_columns, summarize, with_columns
 from panelspark.functions.rolling import with_rolling
+from panelspark.functions.scalars import date
 from panelspark.functions.series import BY_ASSET
 from panelspark.operators.exponential import with_macd
 
@@ -139,6 +141,14 @@ def build_features(panel: DataFrame, config: FeatureConfig = FeatureConfig(), la
     return complete_rows(with_cross_sectional_scores(with_time_series_features(panel, config)), config, labelled)
 
 
+def build_features_since(
+    panel: DataFrame, first_date: datetime.date, config: FeatureConfig = FeatureConfig(), labelled: bool = True
+) -> DataFrame:
+    """The rows of :func:`build_features` from ``first_date`` on, reading only as much history as they depend on."""
+    recent = panel.where(f"trade_date >= date_sub({date(first_date)}, {config.memory_days})")
+    return build_features(recent, config, labelled).where(f"trade_date >= {date(first_date)}")
+
+
 def most_recent_features(panel: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Each asset's latest complete factor row, with its age in days at the end of the panel."""
     panel_end = panel.selectExpr("max(trade_date)").scalar()

@@ -10,7 +10,7 @@ from panelspark.functions.aggregates import clipped_correlation, varies
 from panelspark.functions.frames import broadcast_if_small, keep_columns, quoted, summarize, top_rows, with_columns
 from panelspark.functions.scalars import finite, is_weekday, text, weekdays_before
 from panelspark.functions.series import BY_ASSET
-from panelspark.operators.cleaning import FILL_ANCHORS
+from panelspark.operators.cleaning import ALL_COLUMNS, ANCHORED_COLUMNS
 
 
 def assess_quality(bars: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def cleaning_impact(bars: DataFrame, order: str = "seq") -> DataFrame:
         first_weekday="min(weekday_no)",
         last_weekday="max(weekday_no)",
         inner_gap="max(gap)",
-        is_kept=" AND ".join(f"count_if({anchor}) > 0" for anchor in FILL_ANCHORS),
+        is_kept=f"{ANCHORED_COLUMNS} = {ALL_COLUMNS}",
     )
     longest_gap = "greatest(first_weekday - grid_start, inner_gap, grid_stop - last_weekday - 1)"
     return with_columns(assets, grid_days="coalesce(grid_stop - grid_start, 0)").selectExpr(

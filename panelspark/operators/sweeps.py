@@ -78,6 +78,6 @@ def sweep_signals(matrix: DataFrame, features: Sequence[str], config: BacktestCo
 
     Values count to nine decimals, so that floating-point noise does not split ties between sides.
     """
-    signals = {f"_signal_{index}": f"round({quoted(name)}, 9)" for index, name in enumerate(features)}
+    signals = {f"_signal_{index}": f"rint({quoted(name)} * 1e9) / 1e9" for index, name in enumerate(features)}
     scenarios = {name: dataclasses.replace(config, signal_column=signal) for name, signal in zip(features, signals)}
     return run_backtest(with_columns(matrix, **signals), scenarios).metrics().selectExpr("scenario AS feature", *METRICS)

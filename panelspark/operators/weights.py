@@ -94,24 +94,32 @@ def _with_sizes(rows: DataFrame) -> DataFrame:
     return with_columns(sided, size=f"CASE WHEN side = 0 THEN 0D WHEN risk > 0 THEN side / (risk + {RISK_FLOOR}) END")
 
 
+def _per_variant(choices: Sequence[str]) -> str:
+    """The choice at the row's ``_variant``; a constant if all scenarios agree."""
+    variants = {sql: [str(index) for index, choice in enumerate(choices) if choice == sql] for sql in choices}
+    cases = [f"WHEN _variant IN ({', '.join(indexes)}) THEN {sql}" for sql, indexes in variants.items()][1:]
+    return f"CASE {' '.join(cases)} ELSE {choices[0]} END" if cases else choices[0]
+
+
 def _scenario_rows(inputs: DataFrame, scenarios: Mapping[str, BacktestConfig], by: Sequence[str]) -> DataFrame:
     """Each input row once per scenario, with that scenario's columns and settings under common names."""
-    variants = []
-    for name, config in scenarios.items():
-        has_returns = config.return_column in inputs.columns
-        fields = {
+    variants = [
+        {
             "scenario": text(name),
             "signal": quoted(config.signal_column),
             "risk": quoted(config.risk_column),
-            "next_return": quoted(config.return_column) if has_returns else "double(NULL)",
+            "next_return": quoted(config.return_column) if config.return_column in inputs.columns else "double(NULL)",
             "top_quantile": double(config.top_quantile),
             "gross_leverage": double(config.gross_leverage),
             "cost_rate": double(config.cost_bps / BASIS_POINTS),
             "is_weekly": str(config.is_weekly),
             "period": week_end("trade_date") if config.is_weekly else "trade_date",
         }
-        variants.append(", ".join(fields.values()))
-    return inputs.selectExpr(*by, *KEY, f"stack({len(variants)}, {', '.join(variants)}) AS ({', '.join(fields)})")
+        for name, config in scenarios.items()
+    ]
+    fields = (f"{_per_variant([variant[field] for variant in variants])} AS {field}" for field in variants[0])
+    numbers = f"explode(sequence(0, {len(variants) - 1}))" if len(variants) > 1 else "0"
+    return with_columns(inputs, _variant=numbers).selectExpr(*by, *KEY, *fields)
 
 
 def _rebalance_rows(rows: DataFrame, inputs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -153,11 +161,12 @@ class Portfolios:
 
     ``rows`` has each portfolio's input rows with their ``next_return``, ``cost_rate``, the ``rebalance_date`` in
     force, its ``previous_rebalance`` and ``next_rebalance``, and on rebalance dates the asset's ``target`` weight.
+    Unless all dates rebalance, ``held_dates`` has one row per portfolio and date, with the ``period`` it lies in.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
-    holds_between_rebalances: bool = False
+    held_dates: DataFrame | None = None
 
     def targets(self) -> DataFrame:
         """The rows of the rebalance dates, with their ``weight``."""
@@ -166,9 +175,8 @@ class Portfolios:
     def weights(self) -> DataFrame:
         """The weights held on every date: the whole portfolio of the latest rebalance, without drift."""
         held = self.targets()
-        if self.holds_between_rebalances:
-            book = [*self.keys, "rebalance_date"]
-            held = held.drop("trade_date").join(F.broadcast(self.rows.select(*book, "trade_date").distinct()), book)
+        if self.held_dates is not None:
+            held = held.drop("trade_date").join(F.broadcast(self.held_dates), [*self.keys, "period"])
         return held.select(*self.keys, *KEY, "rebalance_date", "weight")
 
 
@@ -191,9 +199,13 @@ def build_portfolios(scores: DataFrame, scenarios: Mapping[str, BacktestConfig],
     any_weekly = any(config.is_weekly for config in configs)
     books = _books(_rebalance_rows(rows, inputs, by) if any_weekly else rows, keys)
     books = materialize(with_adjacent_rebalances(books, keys), "books")
+    held_dates = rows.select(*keys, "period", "trade_date").distinct() if any_weekly else None
+    if len(scenarios) > 1:
+        # Accounting follows each asset through time. Shuffling for that now moves a row once, not once per scenario.
+        rows = _scenario_rows(inputs.repartition("asset"), scenarios, by)
     sized = _with_sizes(rows.join(F.broadcast(books), [*keys, "period"]))
     target = "IF(trade_date = rebalance_date, coalesce((size - mean_size) * scale, 0D), NULL)"
-    return Portfolios(with_columns(sized, target=target), keys, any_weekly)
+    return Portfolios(with_columns(sized, target=target), keys, held_dates)
 
 
 def exposures(portfolios: Portfolios) -> DataFrame:

@@ -43,6 +43,7 @@ LISTING_OPTIONS = {"pathGlobFilter": FILE_GLOB, "recursiveFileLookup": "true"}
 
 _FILE_NAME = r"Asset_[^/]*\.csv"
 _IS_PRICE_FILE = "file_path RLIKE " + text(rf"\A{_FILE_NAME}\z")
+_FIRST_LINE = r"\A(?:[ \t\r]*+\n)*+([^\n]*+)"
 _FIELD = r'("(?:[^"]++|"")*+"?[^,]*+|[^,]*+),'
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
@@ -77,12 +78,12 @@ def _fields(line: str) -> str:
     return f"""IF(contains({line}, '"'), {with_quotes}, split({record}, ','))"""
 
 
-def _positions(header: str) -> str:
-    """Where each required column stands in a header line, counted from 1; 0 if it is absent."""
+def _with_positions(headers: DataFrame) -> DataFrame:
+    """Add where each required column stands in the ``header`` line, counted from 1; 0 if it is absent."""
     unquoted = """regexp_replace(name, '^"(.*)"$', '$1')"""
-    names = f"transform({_fields(header)}, name -> {unquoted})"
-    required = ", ".join(map(text, REQUIRED_COLUMNS))
-    return f"transform(array({required}), wanted -> int(coalesce(array_position({names}, wanted), 0)))"
+    named = with_columns(headers, names=f"transform({_fields('header')}, name -> {unquoted})")
+    positions = (f"int(coalesce(array_position(names, '{name}'), 0))" for name in REQUIRED_COLUMNS)
+    return with_columns(named, positions=f"array({', '.join(positions)})")
 
 
 def _missing_columns() -> str:
@@ -116,8 +117,15 @@ def _as_load(headers: DataFrame, records: DataFrame) -> PriceLoad:
 
 
 def _with_headers(files: DataFrame) -> DataFrame:
-    lines = rf"filter(split({_without_mark('file_text')}, '\n'), line -> {_is_record('line')})"
-    return with_columns(files.selectExpr("file_path", f"{lines} AS lines"), positions=_positions("get(lines, 0)"))
+    """Each file's non-blank ``lines`` and column positions. Finding the header alone does not split the file."""
+    content = _without_mark("file_text")
+    return _with_positions(
+        files.selectExpr(
+            "file_path",
+            f"regexp_extract({content}, {text(_FIRST_LINE)}, 1) AS header",
+            rf"filter(split({content}, '\n'), line -> {_is_record('line')}) AS lines",
+        )
+    )
 
 
 def _data_lines(condition: str = "true") -> str:
@@ -183,12 +191,12 @@ def _parse_large_files(spark: SparkSession, folder: str, names: Sequence[str], o
         f"{of_file.running('sum(line_count)')} - line_count AS lines_before",
         f"{of_file.running('first(first_line)')} AS header",
     )
-    splits = materialize(with_columns(splits, positions=_positions("header")), "price-splits")
+    splits = materialize(_with_positions(splits), "price-splits")
     accepted = lines.join(splits.where("NOT array_contains(positions, 0)"), list(split))
     records = with_columns(accepted, row_no="lines_before + line_no - 1").where("row_no > 0")
     files = small_frame(spark, zip(names), "file_path string")
     headers = files.join(splits.where("lines_before = 0"), "file_path", "left")
-    return _as_load(with_columns(headers, positions=_positions("header")), records)
+    return _as_load(_with_positions(headers), records)
 
 
 def list_price_files(spark: SparkSession, folder: str) -> dict[str, int]:
