@@ -1,6 +1,7 @@
 """Apply named SQL expressions to DataFrames."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,10 +70,17 @@ def top_rows(frame: DataFrame, count: int, order: Sequence[str], position: str)
     return with_columns(frame.orderBy(*columns).limit(count), **{position: f"row_number() OVER (ORDER BY {clause})"})
 
 
-def group_sizes(frame: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """The number of groups and the row count of the largest, for operators that size their plan by them."""
+class GroupSizes(NamedTuple):
+    """The number of groups, and the row count of the largest."""
+
+    groups: int
+    largest: int
+
+
+def group_sizes(frame: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Measure a grouping, for operators that size their plan by it."""
     sizes = summarize(frame, keys, size="count(*)")
-    return tuple(summarize(sizes, [], groups="count(*)", largest="coalesce(max(size), 0)").first())
+    return GroupSizes(*summarize(sizes, [], groups="count(*)", largest="coalesce(max(size), 0)").first())
 
 
 def to_long(frame: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:

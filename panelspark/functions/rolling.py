@@ -71,7 +71,8 @@ def with_rolling(frame: DataFrame, series: Series, windows: Iterable[Rolling]) -
     latest_parts, earlier_parts = {}, {}
     for window in windows:
         size = window.part_rows
-        count, total, variance = (series.trailing(f"{name}({window.column})", size) for name in ("count", "sum", "var_pop"))
+        over_part = (series.trailing(f"{name}({window.column})", size) for name in ("count", "sum", "var_pop"))
+        count, total, variance = over_part
         for statistic, sql in (("mean", f"IF({count} = {size}, {total} / {size}, NULL)"), ("variance", variance)):
             latest, *earlier = window.part_columns(statistic)
             latest_parts[latest] = sql

@@ -14,6 +14,11 @@ _WELL_CONDITIONED = 1e-4
 _RECOMPUTED_AT_ONCE = 2048
 
 
+def tile_count(blocks: int) -> int:
+    """How many tiles cover all pairs among that many blocks."""
+    return blocks * (blocks + 1) // 2
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -60,6 +65,7 @@ class Tile:
     def __init__(self, members: pa.Table):
         members = members.sort_by("asset")
         returns, blocks = as_matrix(members["returns"]), members["block"].to_numpy()
+        self.tiles_in_scope = tile_count(members["blocks"][0].as_py())
         self._names = members["asset"].combine_chunks()
         self._rows, self._columns = (
             np.flatnonzero(blocks == members[side][0].as_py()) for side in ("row_block", "column_block")

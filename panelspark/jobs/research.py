@@ -23,7 +23,7 @@ from panelspark.operators.signals import join_signals, with_smoothed_signal
 from panelspark.operators.validation import accuracy_by_split
 from panelspark.operators.weights import BacktestConfig
 from panelspark.sources.price_files import load_price_folder
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import materialize, scratch_scope
 from panelspark.sources.stores import Journal, ModelStore, Store
 
 log = logging.getLogger(__name__)
@@ -74,6 +74,7 @@ def load_clean_prices(
     return clean_bars(load_price_folder(spark, folder, report_path, strict), "row_no", outlier_z)
 
 
+@scratch_scope()
 def build_feature_store(price_folder: str, out: Artifacts, config: ResearchConfig = ResearchConfig()) -> None:
     """Load, profile and clean the price files, and store their feature matrix."""
     raw = materialize(load_price_folder(out.spark, price_folder, out.rejected_files.path, config.strict), "raw-bars")
@@ -95,11 +96,12 @@ def train_and_score(out: Artifacts, config: ModelConfig = ModelConfig()) -> None
         out.model.save(model.pipeline)
         out.importance.replace(model.gain_importance(out.spark))
     else:
-        log.warning("The feature store at %s has no labelled training rows, so there are no signals.", out.features.path)
+        log.warning("There are no signals, as the feature store at %s has no training labels.", out.features.path)
     scored = score_or_skip(model, bounds.label(matrix))
     out.signals.replace(keep_columns(scored, *KEY, "split_name", config.target, SIGNAL))
 
 
+@scratch_scope()
 def build_signal_stores(out: Artifacts, config: ResearchConfig = ResearchConfig()) -> None:
     """:func:`train_and_score`, then report the signal's accuracy and store its smoothed form."""
     train_and_score(out, config.model)
@@ -108,6 +110,7 @@ def build_signal_stores(out: Artifacts, config: ResearchConfig = ResearchConfig(
     out.smoothed_signals.replace(with_smoothed_signal(signals, config.smoothing_window))
 
 
+@scratch_scope()
 def backtest_signals(out: Artifacts, config: ResearchConfig = ResearchConfig()) -> None:
     """Join the stored features and signals, and store every scenario's weights, timeline and metrics."""
     scores = out.features.read()
@@ -120,6 +123,7 @@ def backtest_signals(out: Artifacts, config: ResearchConfig = ResearchConfig())
     out.metrics.replace(summarize_performance(out.timelines.read(), backtest.keys))
 
 
+@scratch_scope()
 def find_pairs(out: Artifacts, config: ResearchConfig = ResearchConfig()) -> None:
     """Scan the feature store's closes for cointegrated pairs, and store them with their daily positions."""
     closes = out.features.read()

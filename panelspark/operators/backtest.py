@@ -80,7 +80,8 @@ class Backtest:
             "cost_rate",
         )
         turnover = "abs(weight - old_weight) / 2"
-        return with_columns(entries, gross_ret="weight * next_return", turnover=turnover, cost=f"{turnover} * cost_rate")
+        cost = f"{turnover} * cost_rate"
+        return with_columns(entries, gross_ret="weight * next_return", turnover=turnover, cost=cost)
 
     def timeline(self) -> DataFrame:
         """One row per portfolio and date, with returns before and after costs, turnover, curves and drawdown."""

@@ -29,8 +29,8 @@ def on_dates(frame: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
 
 
 def nth_date(dates: Sequence[datetime.date], number: int) -> datetime.date | None:
-    """The date with the given number, counted from 1; None before the first."""
-    return dates[number - 1] if number >= 1 else None
+    """The date with the given number, counted from 1; None if there is no such date."""
+    return dates[number - 1] if 1 <= number <= len(dates) else None
 
 
 def weekly_rebalance_dates(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +49,7 @@ class SplitBounds:
     def label(self, frame: DataFrame) -> DataFrame:
         """Add ``split_name``: train, val or test."""
         train_end, val_end = date(self.train_end), date(self.val_end)
-        name = f"CASE WHEN trade_date <= {train_end} THEN 'train' WHEN trade_date <= {val_end} THEN 'val' ELSE 'test' END"
+        name = f"IF(trade_date <= {train_end}, 'train', IF(trade_date <= {val_end}, 'val', 'test'))"
         return with_columns(frame, split_name=name)
 
     def train(self, frame: DataFrame) -> DataFrame:

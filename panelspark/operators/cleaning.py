@@ -60,7 +60,8 @@ def mask_outliers(bars: DataFrame, z_threshold: float = DEFAULT_OUTLIER_Z) -> Da
     carried = with_columns(bars, _close=BY_ASSET.running("last(close_price, true)"))
     returns = with_columns(carried, daily_return=simple_return("_close", BY_ASSET.lag("_close")))
     centred = with_columns(returns, _excess=f"daily_return - {BY_ASSET.whole('percentile(daily_return, 0.5)')}")
-    scored = with_columns(centred, robust_z=f"_excess / ({BY_ASSET.whole('percentile(abs(_excess), 0.5)')} + {EPSILON})")
+    typical_excess = BY_ASSET.whole("percentile(abs(_excess), 0.5)")
+    scored = with_columns(centred, robust_z=f"_excess / ({typical_excess} + {EPSILON})")
     flagged = with_columns(scored, is_outlier=f"coalesce(abs(robust_z) > {double(z_threshold)}, false)")
     masked = with_columns(flagged, **{price: f"IF(is_outlier, NULL, {price})" for price in PRICES})
     return masked.drop("_close", "_excess")
@@ -87,7 +88,8 @@ def _neighbours(values: Sequence[str]) -> dict[str, str]:
     for name in values:
         windows[f"_{name}_before"] = BY_ASSET.running(f"last({name}, true)")
         windows[f"_{name}_since"] = BY_ASSET.running(f"max(IF({name} IS NULL, NULL, trade_date))")
-        windows[f"_{name}_after"] = BY_ASSET.next_known(f"IF({name} IS NULL, NULL, struct(trade_date, {name} AS value))")
+        dated_value = f"IF({name} IS NULL, NULL, struct(trade_date, {name} AS value))"
+        windows[f"_{name}_after"] = BY_ASSET.next_known(dated_value)
     return windows
 
 
@@ -121,7 +123,8 @@ def fill_panel(bars: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     on_weekdays = with_columns(bars, **{name: f"IF({is_weekday('trade_date')}, {name}, NULL)" for name in BAR_VALUES})
     anchored = with_columns(on_weekdays, _anchored=BY_ASSET.whole(ANCHORED_COLUMNS), **_neighbours(BAR_VALUES))
     grid = weekday_grid(anchored, (*BAR_VALUES, *carry)).where(f"_anchored = {ALL_COLUMNS}")
-    return repair_volume(grid.selectExpr(*KEY, *(f"{_between_neighbours(name)} AS {name}" for name in BAR_VALUES), *carry))
+    filled = with_columns(grid, **{name: _between_neighbours(name) for name in BAR_VALUES})
+    return repair_volume(keep_columns(filled, *KEY, *BAR_VALUES, *carry))
 
 
 def clean_bars(bars: DataFrame, order: str = "seq", outlier_z: float | None = None) -> DataFrame:

@@ -1,18 +1,21 @@
 """Groups of assets that are linked by high correlation, and books of pairs that share no asset."""
 
 import functools
+import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelspark.columns import PAIR
 from panelspark.functions.frames import summarize, with_columns
-from panelspark.functions.series import Series
-from panelspark.functions.tiles import LINK_SCHEMA, PAIR_SCHEMA
+from panelspark.functions.tiles import LINK_SCHEMA, PAIR_SCHEMA, Tile
 from panelspark.operators.correlation import ReturnVectors, map_tiles
 from panelspark.sources.scratch import materialize
 
-CANDIDATES_PER_PASS = 200_000
+CANDIDATES_PER_PASS = 500_000
+
+_BOOK_SCHEMA = "scope string, asset_a string, asset_b string, correlation double, is_unfinished boolean"
 
 
 def _is_flat(edges: DataFrame) -> bool:
@@ -50,27 +53,40 @@ def correlated_clusters(vectors: ReturnVectors, min_correlation: float = 0.7) ->
     roots = connected_components(links.selectExpr("asset AS child", "root AS parent"))
     linked = summarize(links, ["asset"], link_count="sum(link_count)")
     members = linked.join(roots.withColumnRenamed("child", "asset"), "asset", "left")
-    members = materialize(members.selectExpr("asset", "coalesce(parent, asset) AS cluster_asset", "link_count"), "clusters")
+    members = materialize(with_columns(members, cluster_asset="coalesce(parent, asset)").drop("parent"), "clusters")
     sizes = materialize(summarize(members, ["cluster_asset"], cluster_size="count(*)"), "cluster-sizes")
     return members.join(sizes, "cluster_asset").select("asset", "cluster_asset", "cluster_size", "link_count")
 
 
 def assign_clusters(assets: DataFrame, clusters: DataFrame) -> DataFrame:
-    """:func:`correlated_clusters` for every distinct ``asset`` of a table; one without links is a cluster of its own."""
+    """:func:`correlated_clusters` for every ``asset`` of a table; one without links is a cluster of its own."""
     assigned = assets.select("asset").distinct().join(clusters, "asset", "left")
-    return with_columns(assigned, cluster_asset="coalesce(cluster_asset, asset)").fillna({"cluster_size": 1, "link_count": 0})
+    named = with_columns(assigned, cluster_asset="coalesce(cluster_asset, asset)")
+    return named.fillna({"cluster_size": 1, "link_count": 0})
+
+
+def _leading_candidates(tile: Tile, per_cluster: int, min_correlation: float) -> pa.Table:
+    """A tile's share of its cluster's best candidates. If it may have more, the last one is marked ``is_cutoff``."""
+    quota = math.ceil(per_cluster / tile.tiles_in_scope)
+    best = tile.best_pairs(quota, min_correlation)
+    return best.append_column("is_cutoff", pa.array(np.arange(len(best)) == quota - 1))
 
 
 def _take_greedily(candidates: pa.Table) -> pa.Table:
-    """Walk one cluster's candidates from the best down, taking each whose assets are both still free."""
-    ordered = candidates.sort_by("place")
+    """Walk one cluster's candidates from the best down, taking each whose assets are both still free.
+
+    The walk ends at the first cutoff, beyond which a tile may have withheld a better candidate.
+    """
+    ordered = candidates.sort_by([("score", "descending"), *((leg, "ascending") for leg in PAIR)])
+    cutoffs = np.flatnonzero(ordered["is_cutoff"])
+    certain = ordered[: cutoffs[0] + 1] if len(cutoffs) else ordered
     taken, chosen = set(), []
-    for index, legs in enumerate(zip(*(ordered[leg].to_pylist() for leg in PAIR))):
+    for index, legs in enumerate(zip(*(certain[leg].to_pylist() for leg in PAIR))):
         if taken.isdisjoint(legs):
             taken.update(legs)
             chosen.append(index)
-    book = ordered.take(chosen).select(["scope", *PAIR, "correlation"])
-    return book.append_column("candidate_count", pa.repeat(len(candidates), len(book)))
+    book = certain.take(chosen).select(["scope", *PAIR, "correlation"])
+    return book.append_column("is_unfinished", pa.repeat(len(cutoffs) > 0, len(book)))
 
 
 def disjoint_pairs(
@@ -79,21 +95,18 @@ def disjoint_pairs(
     """The pairs that reach ``min_correlation`` and share no asset with a better selected pair.
 
     Choices in different clusters cannot affect each other, and no choice depends on a worse candidate. So each pass
-    settles the best ``candidates_per_pass`` candidates of every cluster. A cluster that has more goes into another pass
-    with its free assets, which makes the result exact.
+    settles up to ``candidates_per_pass`` of every cluster's best candidates. A cluster that has more goes into another
+    pass with its free assets, which makes the result exact.
     """
     clusters = correlated_clusters(vectors, min_correlation)
     scopes = clusters.selectExpr("asset", "cluster_asset AS scope", f"{vectors.blocks_for('cluster_size')} AS blocks")
-    free = vectors.table.join(scopes, "asset")
-    best_first = Series(("scope",), "score DESC, asset_a, asset_b")
-    book_schema = "scope string, asset_a string, asset_b string, correlation double, candidate_count bigint"
-    books = []
+    free, books = vectors.table.join(scopes, "asset"), []
+    leading = functools.partial(_leading_candidates, per_cluster=candidates_per_pass, min_correlation=min_correlation)
     while True:
-        candidates = map_tiles(free, lambda tile: tile.best_pairs(candidates_per_pass, min_correlation), PAIR_SCHEMA)
-        leading = with_columns(candidates, place=best_first.row_number()).where(f"place <= {candidates_per_pass}")
-        book = materialize(leading.groupBy("scope").applyInArrow(_take_greedily, book_schema), "pair-book")
+        candidates = map_tiles(free, leading, f"{PAIR_SCHEMA}, is_cutoff boolean")
+        book = materialize(candidates.groupBy("scope").applyInArrow(_take_greedily, _BOOK_SCHEMA), "pair-book")
         books.append(book.select(*PAIR, "correlation"))
-        unfinished = book.where(f"candidate_count = {candidates_per_pass}")
+        unfinished = book.where("is_unfinished")
         if unfinished.isEmpty():
             return functools.reduce(DataFrame.union, books)
         remaining = free.join(unfinished.select("scope").distinct(), "scope", "left_semi")

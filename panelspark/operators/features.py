@@ -81,14 +81,11 @@ def with_factors(panel: DataFrame, wanted: factors.Factors) -> DataFrame:
     return keep_columns(with_columns(rolled, **wanted.columns), *panel.columns, *wanted.columns)
 
 
-def with_cross_sectional_scores(
-    frame: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL, universe: DataFrame | None = None
-) -> DataFrame:
+def with_cross_sectional_scores(frame: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL) -> DataFrame:
     """Standardise columns against all assets of the same date; NULL on dates with under two distinct values.
 
-    ``scores`` maps each new column to its input. The assets compared are those of ``universe``, by default the frame
-    itself. A date may hold any number of assets, so its rows are never brought together: the moments are aggregated
-    and broadcast back, which is one row per date.
+    ``scores`` maps each new column to its input. A date may hold any number of assets, so its rows are never brought
+    together: the moments are aggregated and broadcast back, which is one row per date.
     """
     moments, standardised = {}, {}
     for index, (name, column) in enumerate(scores.items()):
@@ -96,7 +93,7 @@ def with_cross_sectional_scores(
         moments[f"_mean_{index}"] = f"avg({value})"
         moments[f"_deviation_{index}"] = f"IF({varies(value)}, stddev_samp({value}), NULL)"
         standardised[name] = f"({value} - _mean_{index}) / (_deviation_{index} + {EPSILON})"
-    by_date = summarize(frame if universe is None else universe, ["trade_date"], **moments)
+    by_date = summarize(frame, ["trade_date"], **moments)
     joined = with_columns(frame.join(F.broadcast(by_date), "trade_date", "left"), **standardised)
     return keep_columns(joined, *frame.columns, *scores)
 
@@ -152,6 +149,7 @@ def build_features_since(
 def most_recent_features(panel: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Each asset's latest complete factor row, with its age in days at the end of the panel."""
     panel_end = panel.selectExpr("max(trade_date)").scalar()
-    rows = with_columns(build_features(panel, config, labelled=False), _is_last=f"{BY_ASSET.lead('trade_date')} IS NULL")
+    is_last = f"{BY_ASSET.lead('trade_date')} IS NULL"
+    rows = with_columns(build_features(panel, config, labelled=False), _is_last=is_last)
     aged = rows.where("_is_last").withColumn("age_days", F.datediff(panel_end, "trade_date"))
     return aged.selectExpr(*KEY, "age_days", "close_price", *config.factor_columns)

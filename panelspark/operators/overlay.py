@@ -15,22 +15,26 @@ def allocate_by_half_life(pairs: DataFrame) -> DataFrame:
     half-lives under one day count as one.
     """
     speeds = with_columns(pairs.where("half_life > 0"), _speed="1 / greatest(half_life, 1D)")
-    return speeds.withColumn("capital_share", F.col("_speed") / speeds.selectExpr("sum(_speed)").scalar()).drop("_speed")
+    total = speeds.selectExpr("sum(_speed)").scalar()
+    return speeds.withColumn("capital_share", F.col("_speed") / total).drop("_speed")
 
 
 def overlay_weights(
     base: DataFrame, positions: DataFrame, allocations: DataFrame, overlay_share: float, gross_leverage: float
 ) -> DataFrame:
-    """Per asset and date: the ``base_weight`` without an overlay, the ``overlay_weight``, and the combined ``weight``.
+    """On the base portfolio's dates: its ``base_weight``, the ``overlay_weight``, and the combined ``weight``.
 
     The overlay takes ``overlay_share`` of the gross leverage from the base portfolio, so the total never rises; a flat
     pair leaves its capital idle. A held pair owns its legs in the hedge ratio, so their common move cancels.
     """
     if not 0 <= overlay_share <= 1:
         raise ValueError(f"overlay_share must lie between 0 and 1, not at {overlay_share}.")
-    held = positions.where("pair_position != 0").join(allocations.select(*PAIR, "capital_share"), list(PAIR))
+    # One row per date.
+    traded = positions.join(F.broadcast(base.select("trade_date").distinct()), "trade_date", "left_semi")
+    held = traded.where("pair_position != 0").join(allocations.select(*PAIR, "capital_share"), list(PAIR))
     capital = f"{double(overlay_share * gross_leverage)} * capital_share"
-    sized = with_columns(held, units=f"try_divide(pair_position * {capital}, abs(close_a) + abs(hedge_ratio * close_b))")
+    unit_value = "abs(close_a) + abs(hedge_ratio * close_b)"
+    sized = with_columns(held, units=f"try_divide(pair_position * {capital}, {unit_value})")
     legs = sized.selectExpr(
         "trade_date",
         "0D AS base_weight",

@@ -99,6 +99,12 @@ def study_pairs(aligned: DataFrame) -> DataFrame:
     )
 
 
+def analyze_pairs(closes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """:func:`study_pairs` together with the cointegration ``pvalue``, for the distinct pairs that have common dates."""
+    aligned = align_closes(closes, pairs)
+    return study_pairs(aligned).join(cointegration_tests(aligned).select(*PAIR, "pvalue"), list(PAIR))
+
+
 def _with_positions(spreads: DataFrame, series: Series, entry_z: str, exit_z: str) -> DataFrame:
     """Run the trading rule as windows: an entry signal counts only if the signal before it was an exit, or none."""
     filled = with_columns(spreads, zscore=f"coalesce({series.running('last(zscore, true)')}, 0D)")
@@ -106,7 +112,8 @@ def _with_positions(spreads: DataFrame, series: Series, entry_z: str, exit_z: st
     signalled = with_columns(filled, _signal=signal)
     was_flat = f"coalesce({series.previous_known('_signal')}, 0) = 0"
     moves = with_columns(signalled, _move=f"IF(_signal = 0 OR {was_flat}, _signal, NULL)")
-    return with_columns(moves, pair_position=f"coalesce({series.running('last(_move, true)')}, 0)").drop("_signal", "_move")
+    last_move = series.running("last(_move, true)")
+    return with_columns(moves, pair_position=f"coalesce({last_move}, 0)").drop("_signal", "_move")
 
 
 def with_positions(spreads: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -156,12 +163,10 @@ def sweep_thresholds(spreads: DataFrame, entries: Sequence[float], exits: Sequen
 
 
 def screen_and_test(closes: DataFrame, count: int, lookback: int | None = TRADING_DAYS_PER_YEAR) -> DataFrame:
-    """The ``count`` pairs most correlated of late, by ``candidate_rank``, each studied and tested on all its history."""
+    """The ``count`` pairs most correlated of late, by ``candidate_rank``, each analysed on all its history."""
     screened = most_correlated_pairs(return_vectors(closes, lookback), count)
     candidates = materialize(screened.selectExpr(*PAIR, "pair_rank AS candidate_rank"), "pair-candidates")
-    aligned = align_closes(closes, candidates)
-    pvalues = cointegration_tests(aligned).select(*PAIR, "pvalue")
-    studied = candidates.join(study_pairs(aligned), list(PAIR)).join(pvalues, list(PAIR))
+    studied = candidates.join(analyze_pairs(closes, candidates), list(PAIR))
     return studied.select(*PAIR, "candidate_rank", "day_count", "correlation", "pvalue", "hedge_ratio", "half_life")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from panelspark.columns import BAR_VALUES, KEY, LABEL_PREFIX, SIGNAL, SMOOTHED_SIGNAL
 from panelspark.functions.aggregates import varies
-from panelspark.functions.frames import quoted, small_frame, summarize, to_long, with_columns
+from panelspark.functions.frames import GroupSizes, quoted, small_frame, summarize, to_long, with_columns
 from panelspark.functions.scalars import double, finite
 from panelspark.operators.quantiles import exact_quantiles
 
@@ -67,7 +67,7 @@ def fit_scaling(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
         variance=f"IF({varies('value')}, var_pop(value), 0D)",
     ).where("known > 0")
     by_feature = {row.feature: row for row in moments.collect()}
-    sizes = len(features), max((row.known for row in by_feature.values()), default=0)
+    sizes = GroupSizes(len(features), max((row.known for row in by_feature.values()), default=0))
     medians = exact_quantiles(values, ["feature"], "value", {"median": "0.5D"}, sizes).where("median IS NOT NULL")
     fitted = {row.feature: _after_filling(by_feature[row.feature], row.median) for row in medians.collect()}
     return [fitted.get(name, Scaling(name)) for name in features]

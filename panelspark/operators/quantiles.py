@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from panelspark.functions.aggregates import quantile_grid, varies
 from panelspark.functions.frames import (
+    GroupSizes,
     broadcast_if_small,
     group_sizes,
     quoted,
@@ -65,7 +66,7 @@ def exact_quantiles(
     keys: Sequence[str],
     column: str,
     fractions: Mapping[str, str],
-    sizes: tuple[int, int] | None = None,
+    sizes: GroupSizes | None = None,
     max_sorted_values: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """One row per group with linearly interpolated quantiles of a column, and whether the column ``varies``.

@@ -80,4 +80,5 @@ def sweep_signals(matrix: DataFrame, features: Sequence[str], config: BacktestCo
     """
     signals = {f"_signal_{index}": f"rint({quoted(name)} * 1e9) / 1e9" for index, name in enumerate(features)}
     scenarios = {name: dataclasses.replace(config, signal_column=signal) for name, signal in zip(features, signals)}
-    return run_backtest(with_columns(matrix, **signals), scenarios).metrics().selectExpr("scenario AS feature", *METRICS)
+    backtest = run_backtest(with_columns(matrix, **signals), scenarios)
+    return backtest.metrics().selectExpr("scenario AS feature", *METRICS)

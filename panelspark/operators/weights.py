@@ -3,7 +3,7 @@
 On each rebalance date the top and bottom tails of the signal are sized by inverse risk, centred and scaled. A date may
 hold any number of assets, so its rows are never brought together. Aggregations find the few numbers that describe the
 date's portfolio, its *book*: two cuts, a mean and a scale. A weight then follows from the asset's own row and the book.
-Books are one row per scenario and date, and scenarios are limited in number, so books can always be broadcast.
+Whatever is broadcast here has at most one row per scenario and date, and scenarios are limited in number.
 """
 
 import math
@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from panelspark.columns import KEY, SIGNAL
 from panelspark.functions.aggregates import varies
-from panelspark.functions.frames import keep_columns, quoted, require_columns, summarize, with_columns
+from panelspark.functions.frames import (
+    GroupSizes,
+    broadcast_if_small,
+    group_sizes,
+    keep_columns,
+    quoted,
+    require_columns,
+    summarize,
+    with_columns,
+)
 from panelspark.functions.scalars import double, finite, text, week_end
 from panelspark.functions.series import Series
 from panelspark.operators.calendar import weekly_rebalance_dates
@@ -128,22 +137,18 @@ def _rebalance_rows(rows: DataFrame, inputs: DataFrame, by: Sequence[str]) -> Da
     return flagged.where("starts_week OR NOT is_weekly")
 
 
-def _books(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sized_by(rows: DataFrame, books: DataFrame, on: Sequence[str], book_count: int) -> DataFrame:
+    return _with_sizes(rows.join(broadcast_if_small(books, book_count * len(books.columns)), list(on)))
+
+
+def _books(rows: DataFrame, book: Sequence[str], sizes: GroupSizes) -> DataFrame:
     """One row per portfolio and rebalance date. Each step groups by the book so far, which carries it along."""
-    book = [*keys, "trade_date"]
-    cuts = exact_quantiles(
-        rows, [*book, "top_quantile"], "signal", {"short_cut": "top_quantile", "long_cut": "1 - top_quantile"}
-    ).drop("top_quantile")
-    centres = summarize(
-        _with_sizes(rows.join(F.broadcast(cuts), book)),
-        cuts.columns,
-        mean_size=f"IF({varies('size')}, avg(size), NULL)",
-    )
-    scaled = summarize(
-        _with_sizes(rows.join(F.broadcast(centres), book)),
-        [*centres.columns, "period"],
-        scale="try_divide(max(gross_leverage), sum(abs(size - mean_size)))",
-    )
+    tails = {"short_cut": "top_quantile", "long_cut": "1 - top_quantile"}
+    cuts = exact_quantiles(rows, [*book, "top_quantile"], "signal", tails, sizes).drop("top_quantile")
+    mean_size = f"IF({varies('size')}, avg(size), NULL)"
+    centred = summarize(_sized_by(rows, cuts, book, sizes.groups), cuts.columns, mean_size=mean_size)
+    scale = "try_divide(max(gross_leverage), sum(abs(size - mean_size)))"
+    scaled = summarize(_sized_by(rows, centred, book, sizes.groups), [*centred.columns, "period"], scale=scale)
     return scaled.withColumnRenamed("trade_date", "rebalance_date")
 
 
@@ -197,13 +202,15 @@ def build_portfolios(scores: DataFrame, scenarios: Mapping[str, BacktestConfig],
     keys = ("scenario", *by)
     rows = _scenario_rows(inputs, scenarios, by)
     any_weekly = any(config.is_weekly for config in configs)
-    books = _books(_rebalance_rows(rows, inputs, by) if any_weekly else rows, keys)
-    books = materialize(with_adjacent_rebalances(books, keys), "books")
+    deciding, book = _rebalance_rows(rows, inputs, by) if any_weekly else rows, [*keys, "trade_date"]
+    sizes = group_sizes(deciding, book)
+    books = materialize(with_adjacent_rebalances(_books(deciding, book, sizes), keys), "books")
+
     held_dates = rows.select(*keys, "period", "trade_date").distinct() if any_weekly else None
     if len(scenarios) > 1:
         # Accounting follows each asset through time. Shuffling for that now moves a row once, not once per scenario.
         rows = _scenario_rows(inputs.repartition("asset"), scenarios, by)
-    sized = _with_sizes(rows.join(F.broadcast(books), [*keys, "period"]))
+    sized = _sized_by(rows, books, [*keys, "period"], sizes.groups)
     target = "IF(trade_date = rebalance_date, coalesce((size - mean_size) * scale, 0D), NULL)"
     return Portfolios(with_columns(sized, target=target), keys, held_dates)
 

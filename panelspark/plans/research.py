@@ -109,7 +109,8 @@ def _overlaid_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     features = out.features.read()
     base = run_backtest(join_signals(features, current_signals(spark, data_dir))).weights()
     allocations = overlay.allocate_by_half_life(out.pairs.read())
-    weights = overlay.overlay_weights(base, out.pair_signals.read(), allocations, _OVERLAY_SHARE, _SIZING.gross_leverage)
+    positions = out.pair_signals.read()
+    weights = overlay.overlay_weights(base, positions, allocations, _OVERLAY_SHARE, _SIZING.gross_leverage)
     return weights.join(features.select(*KEY, _SIZING.return_column), list(KEY))
 
 

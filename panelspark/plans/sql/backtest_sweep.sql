@@ -7,7 +7,7 @@ WITH configs AS (
     FROM backtest_configs
 ), runnable AS (
     SELECT list(configs) AS settings FROM configs
-    WHERE q BETWEEN 0 AND 1 AND leverage >= 0 AND isfinite(leverage) AND isfinite(cost_bps) AND smoothing >= 1
+    WHERE isfinite(q + leverage + cost_bps) AND q BETWEEN 0 AND 1 AND leverage >= 0 AND smoothing >= 1
 ), inputs AS MATERIALIZED (
     SELECT *, risk_vol AS risk,
            avg(alpha_signal) OVER (PARTITION BY scenario, asset ORDER BY trade_date ROWS smoothing - 1 PRECEDING) AS signal

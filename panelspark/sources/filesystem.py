@@ -24,6 +24,9 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 

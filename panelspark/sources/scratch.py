@@ -1,8 +1,11 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of any executor."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from panelspark.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -43,5 +48,23 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Folder(spark, path))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside a block, or a decorated function, when it ends.
+
+    For steps that leave their results in stores, so that a long-running application does not fill the shared folder.
+    """
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

@@ -7,7 +7,7 @@ a retention job what it may remove. A table has one writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -39,8 +39,11 @@ class _Parts:
     def _started(self) -> list[str]:
         return [name for name in self._folder.names() if _PART_NAME.fullmatch(name)]
 
+    def latest_first(self) -> Iterator[str]:
+        return (name for name in reversed(self._started()) if self._folder.holds(f"{name}/{_MARKER}"))
+
     def committed(self) -> list[str]:
-        return [name for name in self._started() if self._folder.holds(f"{name}/{_MARKER}")]
+        return sorted(self.latest_first())
 
     def commit(self, tag: str, save: Callable[[str], None], note: str = "") -> None:
         """Let ``save`` fill a new subfolder, then make it count."""
@@ -83,9 +86,12 @@ class Store:
 
     def current_parts(self) -> list[str]:
         """The subfolders that make up the table now: a snapshot, then its changes in order."""
-        names = self._parts.committed()
-        snapshots = [index for index, name in enumerate(names) if name.endswith("-snapshot")]
-        return names[snapshots[-1] :] if snapshots else []
+        parts = []
+        for name in self._parts.latest_first():
+            parts.insert(0, name)
+            if name.endswith("-snapshot"):
+                return parts
+        return []
 
     def superseded(self) -> list[str]:
         """Paths of earlier versions, which only readers that started before the last snapshot still need."""

@@ -16,7 +16,7 @@ from panelspark.streaming.base import StreamJob, read_landed
 
 log = logging.getLogger(__name__)
 
-_RAW_PANEL_SCHEMA = f"asset string, row_no bigint, trade_date date, {', '.join(f'{name} double' for name in BAR_VALUES)}"
+_RAW_PANEL_SCHEMA = "asset string, row_no bigint, trade_date date" + "".join(f", {name} double" for name in BAR_VALUES)
 
 # The UTC date of arrival, whatever the session's time zone.
 _LOAD_DATE = "date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))"
@@ -104,11 +104,13 @@ class FeedQualityStream(StreamJob):
     @staticmethod
     def _per_day(tallies: DataFrame) -> DataFrame:
         faults = {name: f"sum({name})" for name in _FAULTS}
-        return summarize(tallies, ["load_date"], row_count="sum(row_count)", asset_count="count(DISTINCT asset)", **faults)
+        sizes = {"row_count": "sum(row_count)", "asset_count": "count(DISTINCT asset)"}
+        return summarize(tallies, ["load_date"], **sizes, **faults)
 
     def _count(self, bars: DataFrame, batch_id: int) -> None:
         faults = {name: f"count_if({condition})" for name, condition in _FAULTS.items()}
-        tally = summarize(with_columns(bars, load_date=_LOAD_DATE), ["load_date", "asset"], row_count="count(*)", **faults)
+        arrivals = with_columns(bars, load_date=_LOAD_DATE)
+        tally = summarize(arrivals, ["load_date", "asset"], row_count="count(*)", **faults)
         earliest = summarize(self._tallies.append(tally, batch_id), [], day="min(load_date)").first().day
         if earliest:
             self._days.upsert(self._per_day(self._tallies.read().where(f"load_date >= {date(earliest)}")))

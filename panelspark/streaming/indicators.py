@@ -96,7 +96,8 @@ class AcceptedBarStream(StreamJob):
         return rows.writeStream.format("parquet").option("path", self._path)
 
     def _accepted(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"day > {_NO_DAY}").selectExpr("asset", "date_from_unix_date(day) AS trade_date", *self._values)
+        bars = rows.where(f"day > {_NO_DAY}")
+        return bars.selectExpr("asset", "date_from_unix_date(day) AS trade_date", *self._values)
 
     def bars(self) -> DataFrame:
         """The accepted bars so far."""

@@ -43,7 +43,8 @@ class SmoothedSignalStream(StreamJob):
             is_news="NOT max(seq) <=> max(stored_seq)",
         )
         flagged = with_columns(current, is_touched=BY_ASSET.trailing("max(is_news)", self._window))
-        self._store.upsert(with_smoothed_signal(flagged, self._window).where("is_touched").drop("is_news", "is_touched"))
+        restated = with_smoothed_signal(flagged, self._window).where("is_touched")
+        self._store.upsert(restated.drop("is_news", "is_touched"))
 
     def signals(self) -> DataFrame:
         """The raw and smoothed scores so far."""

@@ -54,7 +54,7 @@ def bars(rows: list[tuple]) -> DataFrame:
 
 def weekday_bars(closes: dict[str, list[float]]) -> list[tuple]:
     """Raw bars on consecutive weekdays, in order of date; a close of None leaves the day out."""
-    cells = sorted((n, asset, close) for asset, path in closes.items() for n, close in enumerate(path) if close is not None)
+    cells = sorted((n, asset, x) for asset, path in closes.items() for n, x in enumerate(path) if x is not None)
     return [bar(seq, asset, weekday(n), float(close), 100.0 + seq % 7) for seq, (n, asset, close) in enumerate(cells)]
 
 

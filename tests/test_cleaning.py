@@ -13,7 +13,7 @@ def test_first_delivery_wins_even_when_it_is_empty():
 
 
 def test_weekend_bars_extend_the_span_but_give_no_values():
-    raw = bars([bar(1, "A", day(4), 100.0), bar(2, "A", day(5), 999.0), bar(3, "A", day(8), 104.0), bar(4, "A", day(12), 1.0)])
+    raw = bars([bar(n, "A", day(n), close) for n, close in {4: 100.0, 5: 999.0, 8: 104.0, 12: 1.0}.items()])
     panel = cleaning.clean_bars(raw)
     assert column(panel, "trade_date") == [day(offset) for offset in (4, 7, 8, 9, 10, 11)]
     assert column(panel, "close_price") == [100, 103, 104, 104, 104, 104]
@@ -84,7 +84,8 @@ def test_a_constant_column_has_no_correlation():
 @pytest.mark.parametrize("block_assets", [2, 100])
 def test_close_matrix_leaves_absent_assets_null(block_assets):
     names = ["A10", "A9", "B", "a", "é"]
-    rows = [(name, day(0), float(index)) for index, name in enumerate(names)] + [("a", day(1), 7.0), ("A10", day(2), 8.0)]
+    rows = [(name, day(0), float(index)) for index, name in enumerate(names)]
+    rows += [("a", day(1), 7.0), ("A10", day(2), 8.0)]
     matrix = close_matrix(frame(rows, "asset string, trade_date date, close_price double"), block_assets)
     assert column(matrix.assets, "asset", ("position",)) == names
     assert [row[1:] for row in matrix.rows().orderBy("trade_date").collect()] == [

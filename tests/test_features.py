@@ -85,7 +85,8 @@ def test_factors_depend_neither_on_later_bars_nor_on_forgotten_ones():
     prices = panel(A=random_walk(1, 900), B=random_walk(2, 900), C=random_walk(3, 900))
     today = f"DATE '{weekday(800)}'"
     remembered = prices.where(f"trade_date BETWEEN date_sub({today}, {FeatureConfig().memory_days}) AND {today}")
-    rows = (features.build_features(part, labelled=False).where(f"trade_date = {today}") for part in (remembered, prices))
+    matrices = (features.build_features(part, labelled=False) for part in (remembered, prices))
+    rows = (matrix.where(f"trade_date = {today}") for matrix in matrices)
     assert_same_rows(*rows, tolerance=1e-11)
 
 

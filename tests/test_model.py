@@ -70,7 +70,8 @@ def test_scaling_uses_the_exact_median_and_the_filled_values():
     x, flat, absent = preprocessing.fit_scaling(train, train.columns)
     filled = np.array([1, 2, 3, 10, 2.5, 2.5])
     assert (x.median, x.mean, x.scale) == approx((2.5, filled.mean(), filled.std()))
-    assert preprocessing.standardize(train, [x, flat, absent]).select("flat", "absent").distinct().collect() == [(0, None)]
+    scaled = preprocessing.standardize(train, [x, flat, absent])
+    assert scaled.select("flat", "absent").distinct().collect() == [(0, None)]
 
 
 def test_keys_prices_and_labels_are_never_inputs(model):
@@ -99,7 +100,8 @@ def test_the_fit_ignores_row_order_and_partitioning(planted):
 def test_nothing_or_little_to_learn_from(planted):
     assert fit_return_model(SplitBounds(None, None).train(planted)) is None
     few = planted.where("asset = 'A1'")
-    assert set(column(fit_return_model(few).score(few), "alpha_signal")).pop() == approx(np.mean(column(few, "fwd_return_5d")))
+    mean_label = np.mean(column(few, "fwd_return_5d"))
+    assert column(fit_return_model(few).score(few), "alpha_signal") == approx([mean_label] * 50)
 
 
 def test_shuffling_matches_the_loss_under_independent_permutations(spark, planted, bounds, model):
@@ -141,7 +143,8 @@ def test_tuning_tests_only_the_winner(planted, bounds):
     tuning = validation.tune_model(planted, bounds, [(1, 0.05), (3, 0.1)], SMALL)
     stump, winner = tuning.candidates.orderBy("candidate").collect()
     assert (stump.is_best, stump.test_rmse, winner.is_best) == (False, None, True)
-    assert winner.val_rmse < stump.val_rmse < stump.baseline_rmse and winner.test_rmse == approx(winner.val_rmse, rel=0.2)
+    assert winner.val_rmse < stump.val_rmse < stump.baseline_rmse
+    assert winner.test_rmse == approx(winner.val_rmse, rel=0.2)
     assert tuning.best.trees.getMaxDepth() == 3
     without_val = dataclasses.replace(bounds, val_end=bounds.train_end)
     assert validation.tune_model(planted, without_val, [(1, 0.05)], SMALL).candidates.isEmpty()

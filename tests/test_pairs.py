@@ -6,6 +6,7 @@ from pytest import approx
 
 from panelspark.operators import pairs
 from panelspark.operators.cointegration import cointegration_tests, unit_root_pvalue
+from tests.brute_force import one_regression_per_lag
 from tests.support import column, day, frame, random_walk, weekday
 
 ALIGNED = "asset_a string, asset_b string, trade_date date, close_a double, close_b double"
@@ -14,7 +15,7 @@ BY_DATE = ("trade_date",)
 
 
 def aligned(**legs):
-    rows = [(name, "hedge", day(n), float(a), float(b)) for name, pair in legs.items() for n, (a, b) in enumerate(zip(*pair))]
+    rows = [(name, "hedge", day(n), *closes) for name, pair in legs.items() for n, closes in enumerate(zip(*pair))]
     return frame(rows[::-1], ALIGNED)
 
 
@@ -25,21 +26,6 @@ def reverting(seed: int, length: int, pull: float = 0.3, echo: float = 0.0) -> n
     return np.array(values[2:])
 
 
-def one_regression_per_lag(a: np.ndarray, b: np.ndarray) -> tuple[int, float]:
-    residuals = a - np.polyval(np.polyfit(b, a, 1), b)
-    changes = np.diff(residuals)
-
-    def fit(lags: int, skipped: int) -> tuple[float, float]:
-        design = np.array([[residuals[t], *changes[t - lags : t]] for t in range(skipped, len(changes))])
-        slopes, (error,), *_ = np.linalg.lstsq(design, changes[skipped:])
-        variance = error / (len(design) - lags - 1) * np.linalg.inv(design.T @ design)[0, 0]
-        return len(design) * math.log(error / len(design)) + 2 * (lags + 1), slopes[0] / math.sqrt(variance)
-
-    most = math.ceil(12 * (len(a) / 100) ** 0.25)
-    best = min(range(most + 1), key=lambda lags: fit(lags, most)[0])
-    return best, fit(best, best)[1]
-
-
 def test_cointegration_matches_one_regression_per_lag():
     legs = {}
     for seed, length in enumerate((50, 51, 120, 400, 900)):
@@ -68,7 +54,8 @@ def test_pvalues_at_the_published_critical_values():
 def test_hedge_ratio_and_half_life():
     line, decay = np.arange(1.0, 51), 0.9 ** np.arange(60)
     wave = np.cos(np.arange(60.0))
-    unrelated = {name: wave - np.polyval(np.polyfit(path, wave, 1), path) for name, path in (("in", decay), ("out", 1 / decay))}
+    paths = {"in": decay, "out": 1 / decay}
+    unrelated = {name: wave - np.polyval(np.polyfit(path, wave, 1), path) for name, path in paths.items()}
     legs = aligned(
         line=(3 + 2 * line, line),
         short=(line[1:], line[1:]),
@@ -78,7 +65,8 @@ def test_hedge_ratio_and_half_life():
     )
     studies = {row.asset_a: row for row in pairs.study_pairs(legs).collect()}
     assert studies["line"].hedge_ratio == approx(2)
-    assert studies["short"].hedge_ratio is studies["flat_hedge"].hedge_ratio is studies["flat_hedge"].correlation is None
+    assert studies["short"].hedge_ratio is None
+    assert studies["flat_hedge"].hedge_ratio is studies["flat_hedge"].correlation is None
     assert studies["fading"].half_life == approx(math.log(2) / 0.1)
     assert studies["growing"].half_life is None
 
@@ -86,7 +74,8 @@ def test_hedge_ratio_and_half_life():
 def test_positions_never_flip_and_comparisons_are_strict():
     zscores = [None, 1.5, 1.6, 0.25, -2, 0.1, -1.6, None, 2, 0, 3]
     rows = [("A", "B", day(n), float(n), z) for n, z in enumerate(zscores)]
-    positions = pairs.with_positions(frame(rows, "asset_a string, asset_b string, trade_date date, spread double, zscore double"))
+    spreads = frame(rows, "asset_a string, asset_b string, trade_date date, spread double, zscore double")
+    positions = pairs.with_positions(spreads)
     assert column(positions, "pair_position", BY_DATE) == [0, 0, -1, -1, -1, 0, 1, 1, 1, 0, -1]
     trades = pairs.completed_and_open_trades(positions).select("entry_date", "exit_date", "rows_held", "spread_gain")
     assert sorted(trades.collect()) == [(day(2), day(5), 3, -3), (day(6), day(9), 3, 3), (day(10), None, 1, 0)]

@@ -48,7 +48,8 @@ def test_weeks_run_from_tuesday_to_monday():
 
 
 def test_turnover_counts_exits_and_the_benchmark_counts_absentees():
-    rows = [("A", day(0), 2, 0.2, 0.03), ("B", day(0), 1, 0.2, 0.06), ("A", day(1), 1, 0.2, None), ("C", day(1), 2, 0.2, 0.12)]
+    rows = [("A", day(0), 2, 0.2, 0.03), ("B", day(0), 1, 0.2, 0.06)]
+    rows += [("A", day(1), 1, 0.2, None), ("C", day(1), 2, 0.2, 0.12)]
     timeline = run_backtest(frame(rows, SCORES)).timeline().orderBy("trade_date").toPandas()
     assert timeline.turnover.tolist() == approx([0, 1.5])
     assert timeline.portfolio_ret.tolist() == approx([-0.0225, 0.09 - 0.0015])
@@ -71,9 +72,10 @@ def test_a_weekly_portfolio_is_held_whole():
 def test_drawdown_starts_at_the_first_equity_and_survives_ruin():
     series = {1: [-0.1, 0.1, None, -0.2], 2: [-1.0, 0.5], 3: [0.1, 0.1, 0.1]}
     rows = [(key, day(n), value, None) for key, values in series.items() for n, value in enumerate(values)]
-    curves = performance.with_curves(frame(rows, "id int, trade_date date, portfolio_ret double, benchmark_ret double"), ["id"])
+    returns = frame(rows, "id int, trade_date date, portfolio_ret double, benchmark_ret double")
+    curves = performance.with_curves(returns, ["id"])
     assert column(curves, "drawdown", ("id", "trade_date")) == approx([0, 0, None, -0.2, None, None, 0, 0, 0])
-    falling, ruined, steady = performance.summarize_performance(curves, ["id"], risk_free_rate=2.52).orderBy("id").collect()
+    falling, ruined, steady = sorted(performance.summarize_performance(curves, ["id"], risk_free_rate=2.52).collect())
     assert (falling.day_count, falling.total_return, falling.avg_turnover) == approx((3, -0.208, None))
     assert falling.sharpe == approx((-0.2 / 3 - 0.01) / (0.07 / 3) ** 0.5 * 252**0.5)
     assert (ruined.total_return, ruined.max_drawdown, steady.sharpe) == (-1, None, None)
@@ -110,7 +112,8 @@ def test_joining_replaces_old_signals_and_names_a_missing_one():
 
 
 def test_the_overlay_favours_fast_spreads_and_holds_their_legs_in_the_hedge_ratio():
-    pairs = frame([("A", "B", 5.0), ("C", "D", 15.0), ("E", "F", None)], "asset_a string, asset_b string, half_life double")
+    half_lives = [("A", "B", 5.0), ("C", "D", 15.0), ("E", "F", None)]
+    pairs = frame(half_lives, "asset_a string, asset_b string, half_life double")
     allocations = overlay.allocate_by_half_life(pairs)
     assert column(allocations, "capital_share", ("asset_a",)) == approx([0.75, 0.25])
 

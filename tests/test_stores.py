@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from panelspark.sources.scratch import materialize, shared_folder
+from panelspark.sources.scratch import materialize, scratch_scope, shared_folder
 from panelspark.sources.stores import BatchLog, Store, StoreError
 from tests.support import day, frame
 
@@ -63,7 +65,16 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3), "ids").inputFiles())
+    files = materialize(spark.range(3), "ids").inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    outside = materialize(spark.range(3), "ids")
+    with scratch_scope():
+        inside = materialize(spark.range(3), "ids").inputFiles()
+    assert outside.count() == 3
+    assert inside and not any(Path(urlparse(file).path).exists() for file in inside)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -133,9 +133,9 @@ def test_a_late_report_takes_its_place_by_date(spark, landing, output):
 
 def test_macd_continues_across_a_replayed_batch_and_counts_refusals(spark, tmp_path, landing, output):
     job = AcceptedBarStream(spark, landing, output, macd_spans=(3, 7, 3))
-    land([bar(1, "A", day(0), 10.0), bar(2, "A", day(2), NAN), bar(3, "A", day(2), 12.0), bar(4, "B", None, 1.0)], landing)
+    land([bar(1, "A", day(0), 10), bar(2, "A", day(2), NAN), bar(3, "A", day(2), 12), bar(4, "B", None, 1)], landing)
     job.catch_up()
-    land([bar(5, "A", day(1), 99.0), bar(6, "A", day(5), 99.0), bar(7, "A", day(3), 11.0), bar(8, "A", day(3), 9.0)], landing)
+    land([bar(5, "A", day(1), 99), bar(6, "A", day(5), 99), bar(7, "A", day(3), 11), bar(8, "A", day(3), 9)], landing)
     job.catch_up()
     forget_commit(tmp_path / "output", 1)
     job.catch_up()
