@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelspark.functions.scalars import text
-
 MAX_BROADCAST_CELLS = 4_000_000
 
 
@@ -83,13 +81,14 @@ def group_sizes(frame: DataFrame, keys: Sequence[str]) -> GroupSizes:
     return GroupSizes(*summarize(sizes, [], groups="count(*)", largest="coalesce(max(size), 0)").first())
 
 
-def to_long(frame: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per input row and column, with the column's name in ``feature`` and its number in ``value``."""
-    return frame.unpivot([*map(quoted, keep)], [*map(quoted, columns)], "feature", "value")
+def to_long(frame: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """One row per input row and feature, with its ``value`` and its ``feature_index``, a cheaper key than its name."""
+    values = f"CAST(array({', '.join(map(quoted, features))}) AS array<double>)"
+    return frame.selectExpr(*map(quoted, keep), f"posexplode({values}) AS (feature_index, value)")
 
 
-def with_every_feature(per_feature: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Complete a table that has one row per ``feature`` with rows of NULLs for the features that it lacks."""
-    listed = f"CAST(array({', '.join(map(text, features))}) AS array<string>)"
-    names = per_feature.sparkSession.sql(f"SELECT explode({listed}) AS feature")
-    return names.join(broadcast_if_small(per_feature, len(features) * len(per_feature.columns)), "feature", "left")
+def name_features(per_feature: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Turn one row per ``feature_index`` into one per ``feature`` name; a feature without a row gets NULLs."""
+    names = small_frame(per_feature.sparkSession, enumerate(features), "feature_index int, feature string")
+    results = broadcast_if_small(per_feature, len(features) * len(per_feature.columns))
+    return names.join(results, "feature_index", "left").drop("feature_index")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from panelspark.columns import EPSILON
 from panelspark.functions.frames import with_columns
+from panelspark.functions.scalars import NOT_A_NUMBER, double
 from panelspark.functions.series import Series
 
 _SHORTEST_PART = 5
@@ -45,20 +46,20 @@ class Rolling:
         means = self.part_columns("mean")
         return [f"({mean} - {means[0]})" for mean in means]
 
-    @property
-    def _shift(self) -> str:
-        return f"(({' + '.join(self._offsets)}) / {len(self._offsets)})"
+    def _over_parts(self, terms: list[str]) -> str:
+        return f"(({' + '.join(terms)}) * {double(self.part_rows / self.rows)})"
 
     @property
     def mean(self) -> str:
-        return f"({self.part_columns('mean')[0]} + {self._shift})"
+        return f"nanvl({self.part_columns('mean')[0]} + {self._over_parts(self._offsets)}, NULL)"
 
     @property
     def deviation(self) -> str:
-        """The sample standard deviation: from the variance within the parts plus that between them."""
-        squares = " + ".join([*self.part_columns("variance"), *(f"{offset} * {offset}" for offset in self._offsets)])
-        variance = f"(({squares}) / {len(self._offsets)} - {self._shift} * {self._shift})"
-        return f"sqrt(try_divide({variance} * {self.rows}, {self.rows - 1}))"
+        """The sample standard deviation of two or more rows: from the variance within the parts and between them."""
+        shift = self._over_parts(self._offsets)
+        squares = [*self.part_columns("variance"), *(f"{offset} * {offset}" for offset in self._offsets)]
+        variance = f"({self._over_parts(squares)} - {shift} * {shift}) * {double(self.rows / (self.rows - 1))}"
+        return f"nanvl(sqrt({variance}), NULL)"
 
     @property
     def zscore(self) -> str:
@@ -67,7 +68,11 @@ class Rolling:
 
 
 def with_rolling(frame: DataFrame, series: Series, windows: Iterable[Rolling]) -> DataFrame:
-    """Add the columns behind the windows' statistics. Catalyst drops those that nothing reads."""
+    """Add the columns behind the windows' statistics. Catalyst drops those that nothing reads.
+
+    An incomplete part is NaN rather than NULL. Without null checks, the code generated for many windows stays under
+    the 8,000 bytes per method beyond which the JVM only interprets it.
+    """
     latest_parts, earlier_parts = {}, {}
     for window in windows:
         size = window.part_rows
@@ -75,6 +80,7 @@ def with_rolling(frame: DataFrame, series: Series, windows: Iterable[Rolling]) -
         count, total, variance = over_part
         for statistic, sql in (("mean", f"IF({count} = {size}, {total} / {size}, NULL)"), ("variance", variance)):
             latest, *earlier = window.part_columns(statistic)
-            latest_parts[latest] = sql
-            earlier_parts |= {name: series.lag(latest, back * size) for back, name in enumerate(earlier, 1)}
+            latest_parts[latest] = f"coalesce({sql}, {NOT_A_NUMBER})"
+            for back, name in enumerate(earlier, 1):
+                earlier_parts[name] = series.lag(latest, back * size, NOT_A_NUMBER)
     return with_columns(with_columns(frame, **latest_parts), **earlier_parts)

@@ -3,6 +3,7 @@
 import datetime
 
 INFINITY = "double('inf')"
+NOT_A_NUMBER = "double('NaN')"
 
 
 def double(value: float) -> str:

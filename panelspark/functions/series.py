@@ -24,9 +24,9 @@ class Series:
         """The row's position, from 1."""
         return f"row_number() {self._over()}"
 
-    def lag(self, value: str, rows: int = 1) -> str:
-        """The value some rows earlier."""
-        return f"lag({value}, {rows}) {self._over()}"
+    def lag(self, value: str, rows: int = 1, default: str = "NULL") -> str:
+        """The value some rows earlier, or ``default`` if there is no such row."""
+        return f"lag({value}, {rows}, {default}) {self._over()}"
 
     def lead(self, value: str, rows: int = 1) -> str:
         """The value some rows later."""

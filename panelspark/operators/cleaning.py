@@ -120,7 +120,9 @@ def fill_panel(bars: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     volume throughout. An added day has the same known neighbours as the bar before it, so one window pass over the
     bars serves all three steps.
     """
-    on_weekdays = with_columns(bars, **{name: f"IF({is_weekday('trade_date')}, {name}, NULL)" for name in BAR_VALUES})
+    # Ordering first keeps the windows' many input columns out of the shuffle and the sort.
+    series = bars.repartition("asset").sortWithinPartitions(*KEY)
+    on_weekdays = with_columns(series, **{name: f"IF({is_weekday('trade_date')}, {name}, NULL)" for name in BAR_VALUES})
     anchored = with_columns(on_weekdays, _anchored=BY_ASSET.whole(ANCHORED_COLUMNS), **_neighbours(BAR_VALUES))
     grid = weekday_grid(anchored, (*BAR_VALUES, *carry)).where(f"_anchored = {ALL_COLUMNS}")
     filled = with_columns(grid, **{name: _between_neighbours(name) for name in BAR_VALUES})

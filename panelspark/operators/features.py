@@ -25,8 +25,6 @@ LABELS = tuple(factors.forward_returns().columns)
 # One factor from each family of ideas, for quick looks at overlap and baseline performance.
 REPRESENTATIVE_FACTORS = ("mom_5d", "mom_21d", "price_distance_20", "rsi", "macd_hist", "vol_z_20d")
 
-_FIXED_FACTORS = factors.price_distance() + factors.bar_shape() + factors.long_momentum()
-
 
 @dataclass(frozen=True)
 class FeatureConfig:
@@ -62,13 +60,14 @@ class FeatureConfig:
     @property
     def factor_columns(self) -> list[str]:
         """The names of all factors, in the order of the matrix."""
-        return [*_tunable_factors(self).columns, *MACD_FACTORS, *_FIXED_FACTORS.columns, *CROSS_SECTIONAL]
+        tunable = factors.trailing_returns(self.momentum_windows) + _tunable_averages(self)
+        fixed = factors.price_distance() + factors.bar_shape() + factors.long_momentum()
+        return [*tunable.columns, *MACD_FACTORS, *fixed.columns, *CROSS_SECTIONAL]
 
 
-def _tunable_factors(config: FeatureConfig) -> factors.Factors:
+def _tunable_averages(config: FeatureConfig) -> factors.Factors:
     return (
-        factors.trailing_returns(config.momentum_windows)
-        + factors.volatility(config.volatility_windows)
+        factors.volatility(config.volatility_windows)
         + factors.volume_deviation(config.volume_windows)
         + factors.relative_strength(config.rsi_period)
         + factors.average_true_range(config.atr_period)
@@ -101,8 +100,11 @@ def with_cross_sectional_scores(frame: DataFrame, scores: Mapping[str, str] = CR
 def with_time_series_features(panel: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Add the factors and labels that depend on one asset's history alone."""
     require_columns(panel, (*KEY, *BAR_VALUES), "clean panel")
-    wanted = _tunable_factors(config) + _FIXED_FACTORS + CROSS_SECTIONAL_INPUTS + factors.forward_returns()
-    return with_factors(with_macd(panel, *config.macd_spans), wanted)
+    averages = _tunable_averages(config) + factors.price_distance() + CROSS_SECTIONAL_INPUTS
+    returns = factors.trailing_returns(config.momentum_windows) + factors.long_momentum() + factors.forward_returns()
+    # MACD's windows divide the other factors into two stages. As one, their code would be too long for the JIT.
+    averaged = with_macd(with_factors(panel, averages), *config.macd_spans)
+    return with_factors(averaged, returns + factors.bar_shape())
 
 
 def _deciding_factors(config: FeatureConfig) -> list[str]:

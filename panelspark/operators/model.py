@@ -1,8 +1,9 @@
 """The return model: median imputation, scaling and gradient-boosted trees in one MLlib pipeline."""
 
+import contextlib
 import dataclasses
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -49,6 +50,13 @@ class ModelConfig:
     seed: int = 42
 
 
+def _with_inputs(frame: DataFrame, pipeline: PipelineModel, name: str) -> DataFrame:
+    """Apply the scaling, and pack the assembler's columns as an array, several times faster than it does."""
+    scaler, assembler, *_ = pipeline.stages
+    scaled = ", ".join(map(quoted, assembler.getInputCols()))
+    return keep_columns(with_columns(scaler.transform(frame), **{name: f"array({scaled})"}), *frame.columns, name)
+
+
 @dataclass(frozen=True)
 class ReturnModel:
     """A fitted pipeline. It consists of stock MLlib stages, so any Spark application can load a saved copy."""
@@ -66,13 +74,12 @@ class ReturnModel:
     def score(self, frame: DataFrame) -> DataFrame:
         """Add or replace ``alpha_signal``, a finite prediction for every row, even one with missing features."""
         require_columns(frame, self.features, "frame to score")
-        return keep_columns(self.pipeline.transform(frame.drop(SIGNAL)), *frame.columns, SIGNAL)
+        scored = self.score_inputs(self.with_inputs(frame.drop(SIGNAL), "_inputs"), "_inputs")
+        return keep_columns(scored, *frame.columns, SIGNAL)
 
     def with_inputs(self, frame: DataFrame, name: str) -> DataFrame:
-        """Add the preprocessed features as one array, for callers that alter them before :meth:`score_inputs`."""
-        scaled = ", ".join(quoted(_SCALED_PREFIX + feature) for feature in self.features)
-        packed = with_columns(self.pipeline.stages[0].transform(frame), **{name: f"array({scaled})"})
-        return keep_columns(packed, *frame.columns, name)
+        """Add the preprocessed features as one array, which callers may alter before :meth:`score_inputs`."""
+        return _with_inputs(frame, self.pipeline, name)
 
     def score_inputs(self, frame: DataFrame, name: str) -> DataFrame:
         """Add ``alpha_signal`` from an array of preprocessed features."""
@@ -95,7 +102,7 @@ def labelled(frame: DataFrame, target: str) -> DataFrame:
 
 
 def _preprocessing(scalings: Sequence[Scaling]) -> PipelineModel:
-    scaled = {_SCALED_PREFIX + scaling.feature: f"coalesce({scaling.expression}, 0D)" for scaling in scalings}
+    scaled = {_SCALED_PREFIX + fit.feature: "0D" if fit.median is None else fit.expression for fit in scalings}
     selected = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in scaled.items())
     return PipelineModel(
         [
@@ -105,6 +112,14 @@ def _preprocessing(scalings: Sequence[Scaling]) -> PipelineModel:
     )
 
 
+@contextlib.contextmanager
+def _cached(frame: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def _task_count(spark: SparkSession, rows: int) -> int:
     worthwhile = min(math.ceil(rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
     return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS))
@@ -152,12 +167,12 @@ def fit_return_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> R
 
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
-    rows = rows.repartition(_task_count(spark, count), *KEY).sortWithinPartitions(*KEY).persist()
-    try:
+    with _cached(rows.repartition(_task_count(spark, count), *KEY).sortWithinPartitions(*KEY)) as rows:
         preprocessing = _preprocessing(fit_scaling(rows, features))
-        trees = _boost(preprocessing.transform(rows), config, 0 < held_out < count, variance)
-    finally:
-        rows.unpersist()
+        packed = _with_inputs(rows, preprocessing, "_inputs")
+        assembled = packed.select(array_to_vector(packed["_inputs"]).alias("_features"), label, "_held_out")
+        with _cached(assembled) as vectors:
+            trees = _boost(vectors, config, 0 < held_out < count, variance)
     return ReturnModel(PipelineModel([*preprocessing.stages, trees]))
 
 

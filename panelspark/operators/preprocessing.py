@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from panelspark.columns import BAR_VALUES, KEY, LABEL_PREFIX, SIGNAL, SMOOTHED_SIGNAL
 from panelspark.functions.aggregates import varies
 from panelspark.functions.frames import GroupSizes, quoted, small_frame, summarize, to_long, with_columns
-from panelspark.functions.scalars import double, finite
+from panelspark.functions.scalars import INFINITY, double, finite
 from panelspark.operators.quantiles import exact_quantiles
 
 
@@ -35,21 +35,18 @@ class Scaling:
         """The feature, filled and standardised."""
         if self.median is None:
             return "double(NULL)"
-        filled = f"coalesce({_known(self.feature)}, {double(self.median)})"
-        return f"({filled} - {double(self.mean)}) / {double(self.scale)}"
+        value = f"double({quoted(self.feature)})"
+        filled = f"IF(abs({value}) < {INFINITY}, {value}, {double(self.median)})"
+        return f"({filled} - {double(self.mean)}) * {double(1 / self.scale)}"
 
 
-def _known(feature: str) -> str:
-    return finite(f"double({quoted(feature)})")
-
-
-def _after_filling(moments: Row, median: float) -> Scaling:
+def _after_filling(feature: str, moments: Row, median: float) -> Scaling:
     """Pool the moments of a feature's known values with its gaps, which all take the median."""
     if not moments.variance:
-        return Scaling(moments.feature, median, median, 1.0)
+        return Scaling(feature, median, median, 1.0)
     known, offset = moments.known / moments.rows, moments.mean - median
     variance = known * moments.variance + known * (1 - known) * offset * offset
-    return Scaling(moments.feature, median, median + known * offset, math.sqrt(variance))
+    return Scaling(feature, median, median + known * offset, math.sqrt(variance))
 
 
 def fit_scaling(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
@@ -57,20 +54,23 @@ def fit_scaling(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
 
     A constant feature gets the scale 1. MLlib's own stages would not do: its medians are approximate.
     """
-    values = to_long(with_columns(train, **{name: _known(name) for name in features}), [], features)
+    values = with_columns(to_long(train, [], features), value=finite("value"))
     moments = summarize(
         values,
-        ["feature"],
+        ["feature_index"],
         rows="count(*)",
         known="count(value)",
         mean="avg(value)",
         variance=f"IF({varies('value')}, var_pop(value), 0D)",
     ).where("known > 0")
-    by_feature = {row.feature: row for row in moments.collect()}
-    sizes = GroupSizes(len(features), max((row.known for row in by_feature.values()), default=0))
-    medians = exact_quantiles(values, ["feature"], "value", {"median": "0.5D"}, sizes).where("median IS NOT NULL")
-    fitted = {row.feature: _after_filling(by_feature[row.feature], row.median) for row in medians.collect()}
-    return [fitted.get(name, Scaling(name)) for name in features]
+    by_index = {row.feature_index: row for row in moments.collect()}
+    sizes = GroupSizes(len(features), max((row.known for row in by_index.values()), default=0))
+    found = exact_quantiles(values, ["feature_index"], "value", {"median": "0.5D"}, sizes)
+    medians = {row.feature_index: row.median for row in found.collect()}
+    return [
+        _after_filling(name, by_index[index], medians[index]) if index in by_index else Scaling(name)
+        for index, name in enumerate(features)
+    ]
 
 
 def standardize(frame: DataFrame, scalings: Sequence[Scaling]) -> DataFrame:

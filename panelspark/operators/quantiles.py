@@ -14,11 +14,11 @@ from panelspark.functions.frames import (
     GroupSizes,
     broadcast_if_small,
     group_sizes,
+    name_features,
     quoted,
     summarize,
     to_long,
     with_columns,
-    with_every_feature,
 )
 from panelspark.functions.scalars import INFINITY, double
 from panelspark.sources.scratch import materialize
@@ -108,12 +108,12 @@ def approximate_percentiles(
     fractions = ", ".join(double(point / 100) for point in percent_points)
     sketched = summarize(
         to_long(frame, [], columns),
-        ["feature"],
+        ["feature_index"],
         value_count="count(value)",
         quantiles=f"percentile_approx(value, array({fractions}), {round(1 / rank_error)})",
     )
     points = ", ".join(f"{point}, get(quantiles, {index})" for index, point in enumerate(percent_points))
-    rows = with_every_feature(sketched, columns).selectExpr(
+    rows = name_features(sketched, columns).selectExpr(
         "feature", "value_count", f"stack({len(percent_points)}, {points}) AS (percent_point, quantile_value)"
     )
     return rows.selectExpr("feature", "percent_point", "coalesce(value_count, 0) AS value_count", "quantile_value")

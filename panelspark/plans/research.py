@@ -44,9 +44,10 @@ def signal_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen price factors on which that model relies most."""
-    importances = validation_importance(_with_feature_store(spark, data_dir).features.read())
-    leading = importances.where("importance IS NOT NULL AND importance_rank <= 15")
+    """The fifteen price factors on which that model relies most, from a stored report on all of them."""
+    out = _with_feature_store(spark, data_dir)
+    out.importance.replace(validation_importance(out.features.read()))
+    leading = out.importance.read().where("importance IS NOT NULL AND importance_rank <= 15")
     return leading.select("importance_rank", "feature", "row_count", "importance")
 
 

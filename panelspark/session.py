@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A feature build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # The JVM never compiles a longer method, so Spark had better split the stage of a very wide feature set.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keeps forty years of one asset's bars in a window's plain in-memory buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
 }

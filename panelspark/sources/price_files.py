@@ -146,7 +146,9 @@ def parse_price_files(files: DataFrame) -> PriceLoad:
 def audit_price_files(files: DataFrame) -> DataFrame:
     """Per file: whether it is ignored, rejected or accepted, what it lacks, and how many records are unreadable."""
     headers = with_columns(_with_headers(files), is_price_file=_IS_PRICE_FILE, missing=_missing_columns())
-    records = _typed_records(with_columns(headers, line=f"explode_outer({_data_lines('is_price_file')})"))
+    lines = headers.selectExpr("*", f"posexplode_outer({_data_lines('is_price_file')}) AS (index, line)")
+    # Parsing is the costly step, so the lines are spread first, and one huge file does not hold up a task.
+    records = _typed_records(lines.repartition("file_path", "index"))
     date_column, *numbers = REQUIRED_COLUMNS.values()
     lacks_number = " OR ".join(f"{name} IS NULL" for name in numbers)
     counts = {

@@ -89,6 +89,7 @@ def test_a_saved_model_scores_every_row_as_before(spark, planted, model, tmp_pat
     ModelStore(spark, str(tmp_path)).save(model.pipeline)
     rescored = ReturnModel(ModelStore(spark, str(tmp_path)).load()).score(planted)
     assert_same_rows(rescored, model.score(planted), tolerance=0)
+    assert_same_rows(model.pipeline.transform(planted).select(rescored.columns), rescored, tolerance=0)
     assert rescored.where("abs(alpha_signal) < 1").count() == planted.count()
 
 
