@@ -4,7 +4,8 @@ WITH cells AS (
     SELECT asset, unnest((SELECT list(DISTINCT trade_date) FROM daily_positions)) AS trade_date
     FROM (SELECT DISTINCT asset FROM daily_positions)
 ), grid AS (
-    SELECT asset, side, next_return, coalesce(weight, 0) AS w, abs(w - lag(w) OVER (PARTITION BY asset ORDER BY trade_date)) AS traded
+    SELECT asset, side, next_return, coalesce(weight, 0) AS w,
+           abs(w - lag(w) OVER (PARTITION BY asset ORDER BY trade_date)) AS traded
     FROM cells LEFT JOIN daily_positions USING (asset, trade_date)
 )
 SELECT asset, count(*) FILTER (side = 1) AS long_days, count(*) FILTER (side = -1) AS short_days,

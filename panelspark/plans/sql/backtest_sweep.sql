@@ -10,7 +10,8 @@ WITH configs AS (
     WHERE isfinite(q + leverage + cost_bps) AND q BETWEEN 0 AND 1 AND leverage >= 0 AND smoothing >= 1
 ), inputs AS MATERIALIZED (
     SELECT *, risk_vol AS risk,
-           avg(alpha_signal) OVER (PARTITION BY scenario, asset ORDER BY trade_date ROWS smoothing - 1 PRECEDING) AS signal
+           avg(alpha_signal)
+               OVER (PARTITION BY scenario, asset ORDER BY trade_date ROWS smoothing - 1 PRECEDING) AS signal
     FROM (SELECT *, unnest((SELECT settings FROM runnable), recursive := true) FROM distinct_scores)
 ), timelines AS (
     -- include: accounted_days rows=inputs

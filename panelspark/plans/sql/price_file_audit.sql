@@ -14,6 +14,7 @@ WITH checked AS (
     FROM checked LEFT JOIN price_folder_ingest ON asset || '.csv' = file_path
     GROUP BY ALL
 )
-SELECT file_path, file_status, CASE WHEN file_status = 'rejected' THEN array_to_string(missing, ',') END AS missing_columns,
+SELECT file_path, file_status,
+       CASE WHEN file_status = 'rejected' THEN array_to_string(missing, ',') END AS missing_columns,
        CASE WHEN file_status = 'accepted' THEN COLUMNS('_count$') END
 FROM counted

@@ -8,7 +8,8 @@ WITH picked AS (
     WHERE r.line_no > 0 AND list_has_all(h.fields, ['Date', 'Open', 'High', 'Low', 'Close', 'Volume'])
 ), parsed AS (
     SELECT *, list_transform(fields, lambda field: CASE
-               WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(field AS DOUBLE))
+               WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                   AND isfinite(try_cast(field AS DOUBLE))
                THEN try_cast(field AS DOUBLE) END) AS numbers
     FROM picked
 )

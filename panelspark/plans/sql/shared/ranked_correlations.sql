@@ -2,8 +2,10 @@
 WITH dates AS (
     SELECT DISTINCT trade_date FROM $bars ORDER BY trade_date DESC LIMIT $lookback
 ), carried AS (
-    SELECT asset, trade_date, last_value(close_price IGNORE NULLS) OVER (PARTITION BY asset ORDER BY trade_date) AS close
-    FROM (SELECT asset, unnest((SELECT list(trade_date) FROM dates)) AS trade_date FROM (SELECT DISTINCT asset FROM $bars))
+    SELECT asset, trade_date,
+           last_value(close_price IGNORE NULLS) OVER (PARTITION BY asset ORDER BY trade_date) AS close
+    FROM (SELECT asset, unnest((SELECT list(trade_date) FROM dates)) AS trade_date
+        FROM (SELECT DISTINCT asset FROM $bars))
     LEFT JOIN $bars USING (asset, trade_date)
 ), returns AS MATERIALIZED (
     SELECT asset, trade_date, close / nullif(lag(close) OVER (PARTITION BY asset ORDER BY trade_date), 0) - 1 AS r

@@ -11,7 +11,8 @@ WITH sorted AS (
            s[floor(high)::INT] + (high % 1)::DOUBLE * (s[ceil(high)::INT] - s[floor(high)::INT]) AS long_cut
     FROM sorted
 ), sided AS (
-    SELECT *, CASE WHEN varies AND signal <= short_cut THEN -1 WHEN varies AND signal >= long_cut THEN 1 ELSE 0 END AS side,
+    SELECT *, CASE WHEN varies AND signal <= short_cut THEN -1 WHEN varies AND signal >= long_cut
+                THEN 1 ELSE 0 END AS side,
            CASE WHEN side = 0 THEN 0 WHEN risk > 0 THEN side / (risk + 1e-6) END AS size
     FROM $rows JOIN cuts USING (scenario, trade_date)
 ), centred AS (

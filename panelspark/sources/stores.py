@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelspark.columns import KEY
-from panelspark.functions.frames import empty_frame, with_columns
+from panelspark.functions.frames import empty_frame, summarize, with_columns
+from panelspark.functions.scalars import date
 from panelspark.functions.series import Series
 from panelspark.sources.filesystem import Folder
 
@@ -116,6 +117,13 @@ class Store:
         if len(parts) >= self._max_changes:
             self.replace(self.read())
 
+    def _without_keys(self, snapshot: DataFrame, keys: DataFrame) -> DataFrame:
+        """Changes are mostly recent, so the earlier years of a yearly snapshot bypass the join."""
+        earliest = summarize(keys, [], day="min(trade_date)").first().day if self._by_year else None
+        is_recent = f"trade_date >= {date(earliest.replace(month=1, day=1))}" if earliest else "true"
+        recent = snapshot.where(is_recent).join(keys, list(self._key), "left_anti")
+        return snapshot.where(f"NOT {is_recent}").unionByName(recent)
+
     def read(self, schema_if_missing: str | StructType | None = None) -> DataFrame:
         """The table as it is now; later writes do not affect the returned frame."""
         parts = self.current_parts()
@@ -127,12 +135,12 @@ class Store:
         if len(parts) == 1:
             return snapshot
         changes = self._parts.read(parts[1:])
-        unchanged = snapshot.join(changes.select(*self._key), list(self._key), "left_anti")
+        unchanged = self._without_keys(snapshot, changes.select(*self._key))
         if len(parts) > 2:
             newest_first = Series(self._key, "_file DESC")
             changes = with_columns(changes, _file="_metadata.file_path")
             changes = with_columns(changes, _age=newest_first.row_number()).where("_age = 1")
-        return unchanged.select(*snapshot.columns).union(changes.where("NOT _deleted").select(*snapshot.columns))
+        return unchanged.union(changes.where("NOT _deleted").select(*snapshot.columns))
 
 
 class BatchLog:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelspark.columns import KEY, SIGNAL, SMOOTHED_SIGNAL
 from panelspark.functions.frames import summarize, with_columns
 from panelspark.functions.scalars import finite
-from panelspark.functions.series import BY_ASSET
+from panelspark.functions.series import BY_ASSET, Series
 from panelspark.operators.calendar import on_dates, trading_dates
 from panelspark.operators.signals import latest_signals, with_smoothed_signal
 from panelspark.sources.stores import BatchLog, Store
@@ -29,12 +29,18 @@ class SmoothedSignalStream(StreamJob):
     def _writer(self) -> DataStreamWriter:
         return read_landed(self.spark, self._landing, "alpha_signals").writeStream.foreachBatch(self._merge)
 
+    def _stored_around(self, scores: DataFrame) -> DataFrame:
+        """Each scored asset's stored rows from its earliest new score on, and the few that lead up to it."""
+        earliest = summarize(scores, ["asset"], earliest="min(trade_date)")
+        stored = self._store.read(self._SCHEMA).join(earliest, "asset")
+        latest_first = Series(("asset",), "trade_date DESC")
+        older = with_columns(stored.where("trade_date < earliest"), age=latest_first.row_number())
+        return stored.where("trade_date >= earliest").union(older.where(f"age < {self._window}").drop("age"))
+
     def _merge(self, scores: DataFrame, batch_id: int) -> None:
         """One upsert of the rows within a window of a winning score; a replayed batch has none."""
-        stored = self._store.read(self._SCHEMA).join(scores.select("asset").distinct(), "asset", "left_semi")
-        rivals = stored.selectExpr(*KEY, "seq", SIGNAL, "seq AS stored_seq").unionByName(
-            latest_signals(scores), allowMissingColumns=True
-        )
+        stored = self._stored_around(scores).selectExpr(*KEY, "seq", SIGNAL, "seq AS stored_seq")
+        rivals = stored.unionByName(latest_signals(scores), allowMissingColumns=True)
         current = summarize(
             rivals.repartition("asset"),
             KEY,

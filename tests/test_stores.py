@@ -6,7 +6,7 @@ import pytest
 
 from panelspark.sources.scratch import materialize, scratch_scope, shared_folder
 from panelspark.sources.stores import BatchLog, Store, StoreError
-from tests.support import day, frame
+from tests.support import column, day, frame
 
 SCHEMA = "id int, value string"
 
@@ -57,6 +57,13 @@ def test_yearly_files_add_no_column_even_to_an_empty_store(spark, tmp_path):
         assert (store.read().columns, sorted(store.read().collect())) == (["asset", "trade_date"], content)
 
 
+def test_a_change_in_one_year_keeps_all_other_years(spark, tmp_path):
+    store, schema = Store(spark, str(tmp_path), by_year=True), "value int, asset string, trade_date date"
+    store.replace(frame([(0, "A", day(offset)) for offset in (-1, 0, 5, 400)], schema))
+    store.upsert(frame([(1, "A", day(5))], schema))
+    assert (store.read().columns[0], column(store.read(), "value")) == ("value", [0, 0, 1, 0])
+
+
 def test_a_replayed_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     for batch_id in (0, 1, 1):
