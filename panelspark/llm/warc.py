@@ -239,12 +239,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, location = open_with_arrow(folder)
-        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-            with system.open_input_stream(f"{location}/{name}", compression=None) as archive:
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            missing = file["records"]
+            with system.open_input_stream(f"{location}/{file['file']}", compression=None) as archive:
                 frames = _decompressor(archive).stream_reader(archive, read_across_frames=True)
-                yield from _in_batches(_parse_records(io.BufferedReader(frames)))
+                for records in _in_batches(_parse_records(io.BufferedReader(frames))):
+                    missing -= len(records)
+                    yield records
+            if missing:
+                raise ValueError(f"The archive {file['file']} lacks {missing} of the records in its index.")
 
-    files = read_index(spark, path).select("file").distinct()
+    files = summarize(read_index(spark, path), ["file"], records="count(*)")
     return files.repartition(max(files.count(), 1)).mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))
 
 
