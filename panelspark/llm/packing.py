@@ -10,6 +10,8 @@ Each task packs its own rows in pools of bounded size, so no text or token is sh
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from panelspark.functions.frames import quoted, require_columns, summarize
-from panelspark.llm.arrays import offsets_of, text_slices, to_lists
+from panelspark.llm.arrays import concat_ranges, from_lists, offsets_of, text_slices, to_lists
 from panelspark.llm.tokenization import SLICE_BYTES, TextEncoder, ship_tokenizer
 
 _PIECE_SCHEMA = (
@@ -39,27 +41,45 @@ class SequenceLimits:
             raise ValueError(f"All limits must be positive: {self}.")
 
 
-def place_pieces(lengths: np.ndarray, loss_tokens: np.ndarray, limits: SequenceLimits) -> list[list[int]]:
-    """The pieces of each sequence, by position. Every piece must fit an empty sequence; ties go to the earlier one."""
-    capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-    demands = np.column_stack([lengths, np.ones(len(lengths)), loss_tokens])
-    if (demands > capacity).any():
+class Placement(NamedTuple):
+    """``length`` tokens of a pool's n-th ``piece``, after ``skipped`` ones; normally all of it."""
+
+    piece: int
+    skipped: int
+    length: int
+    loss_tokens: int
+
+
+def place_pieces(
+    lengths: np.ndarray, loss_tokens: np.ndarray, limits: SequenceLimits, max_padding: int | None = None
+) -> list[list[Placement]]:
+    """The contents of each sequence. Every piece must fit an empty sequence; ties go to the earlier piece.
+
+    If no piece fits a gap of over ``max_padding`` tokens, the longest one is cut to fill it.
+    """
+    if lengths.max(initial=0) > limits.tokens or loss_tokens.max(initial=0) > limits.loss_tokens:
         raise ValueError(f"A piece exceeds {limits}.")
-    # In order of length, the pieces that are short enough for the remaining room are always a leading run.
-    order = np.argsort(lengths, kind="stable")
-    demands, lengths = demands[order], lengths[order]
-    waiting = np.ones(len(order), bool)
+    left, loss_left = lengths.astype(float), loss_tokens.astype(float)
     sequences = []
-    while waiting.any():
-        room, members = capacity.copy(), []
-        while room[1] > 0 and (short := lengths.searchsorted(int(room[0]), "right")):
-            fits = waiting[:short] & (demands[:short, 2] <= room[2])
-            best = (demands[:short] @ (room / capacity**2) * fits).argmax()
-            if not fits[best]:
+    while left.any():
+        room, loss_room, members = limits.tokens, limits.loss_tokens, []
+        while room and len(members) < limits.segments:
+            fits = (left > 0) & (left <= room) & (loss_left <= loss_room)
+            if fits.any():
+                # Every piece takes one segment, so that term of the dot product is the same for all.
+                products = left * (room / limits.tokens**2) + loss_left * (loss_room / limits.loss_tokens**2)
+                best = (products * fits).argmax()
+            elif max_padding is not None and room > max_padding:
+                best = left.argmax()
+            else:
+                break
+            free = int(left[best] - loss_left[best])
+            if not (length := min(int(left[best]), room, free + loss_room)):
                 break
-            waiting[best] = False
-            room -= demands[best]
-            members.append(int(order[best]))
+            loss = max(length - free, 0)
+            members.append(Placement(int(best), int(lengths[best] - left[best]), length, loss))
+            left[best], loss_left[best] = left[best] - length, loss_left[best] - loss
+            room, loss_room = room - length, loss_room - loss
         sequences.append(members)
     return sequences
 
@@ -94,23 +114,42 @@ def _pieces(rows: pa.RecordBatch, encoder: TextEncoder, end_id: int, limits: Seq
     )
 
 
+def _take(pool: pa.Table, sequences: list[list[Placement]]) -> pa.Table:
+    """The placed parts of a pool's pieces, in the order of the sequences."""
+    piece, skipped, length, loss = np.array(list(chain(*sequences)), np.int64).reshape(-1, 4).T
+    ids, offsets = from_lists(pool["token_ids"].combine_chunks())
+    firsts = offsets[piece] + skipped
+    return pa.table(
+        {
+            "doc_id": pool["doc_id"].take(piece),
+            "start": pool["start"].to_numpy()[piece] + skipped,
+            "length": length,
+            "loss_tokens": loss,
+            "doc_tokens": pool["doc_tokens"].take(piece),
+            "token_ids": to_lists(ids[concat_ranges(firsts, firsts + length)], offsets_of(length)),
+        }
+    )
+
+
 def _pack_pools(
-    pieces: Iterable[pa.Table], limits: SequenceLimits, pool_size: int
-) -> Iterator[tuple[pa.Table, list[list[int]]]]:
+    pieces: Iterable[pa.Table], limits: SequenceLimits, max_padding: int | None, pool_size: int
+) -> Iterator[tuple[pa.Table, list[list[Placement]]]]:
     """Pools with their finished sequences. The emptiest eighth of a pool's sequences is packed again with the next."""
-    pool = None
+
+    def place(pool: pa.Table) -> list[list[Placement]]:
+        return place_pieces(pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits, max_padding)
+
+    waiting = None
     for table in pieces:
-        pool = table if pool is None else pa.concat_tables([pool, table])
-        while len(pool) >= pool_size:
-            full, lengths = pool[:pool_size], pool["length"][:pool_size].to_numpy()
-            sequences = place_pieces(lengths, full["loss_tokens"].to_numpy(), limits)
-            sequences.sort(key=lambda members: lengths[members].sum())
+        waiting = table if waiting is None else pa.concat_tables([waiting, table])
+        while len(waiting) >= pool_size:
+            pool = waiting[:pool_size]
+            sequences = sorted(place(pool), key=lambda members: sum(member.length for member in members))
             retried = len(sequences) // 8
-            yield full, sequences[retried:]
-            returned = [piece for members in sequences[:retried] for piece in members]
-            pool = pa.concat_tables([full.take(pa.array(returned, pa.int64())), pool[pool_size:]])
-    if pool:
-        yield pool, place_pieces(pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits)
+            yield pool, sequences[retried:]
+            waiting = pa.concat_tables([_take(pool, sequences[:retried]), waiting[pool_size:]])
+    if waiting:
+        yield waiting, place(waiting)
 
 
 def pack_examples(
@@ -119,12 +158,14 @@ def pack_examples(
     end_id: int,
     limits: SequenceLimits = SequenceLimits(),
     prompt_column: str | None = None,
-    pool_size: int = 4096,
+    max_padding: int | None = None,
+    pool_size: int = 2048,
 ) -> DataFrame:
     """One row per piece, with its place in its example and in its sequence, and its ``token_ids``.
 
-    An example is the ids of its prompt, which bear no loss, then those of ``text`` and ``end_id``. It is cut only if it
-    does not fit an empty sequence; the last ``loss_tokens`` ids of a piece bear loss. Sequence ids are unique but not
+    An example is the ids of its prompt, which bear no loss, then those of ``text`` and ``end_id``; the last
+    ``loss_tokens`` ids of a piece bear loss. An example is cut only if it does not fit an empty sequence, or to fill a
+    gap of over ``max_padding`` tokens, which suits plain text but not instructions. Sequence ids are unique but not
     consecutive, and depend on the input's partitions, so write the result before using it twice.
 
     Null texts and prompts are empty, so every row gives at least the end id. Repeated rows and null ids are packed like
@@ -141,8 +182,8 @@ def pack_examples(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 32
-        for pool, sequences in _pack_pools(cut(batches), limits, pool_size):
-            placed = pool.take(np.concatenate(sequences))
+        for pool, sequences in _pack_pools(cut(batches), limits, max_padding, pool_size):
+            placed = _take(pool, sequences)
             counts = np.array([len(members) for members in sequences])
             positions = offsets_of(placed["length"].to_numpy())[:-1]
             offsets = positions - np.repeat(positions[offsets_of(counts)[:-1]], counts)

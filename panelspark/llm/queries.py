@@ -100,7 +100,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and give each piece's place and checksum."""
-    pieces = pack_examples(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_examples(docs, _tokenizer("word_bpe_49k.json"), end_id=1, max_padding=16)
     columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
     return _with_checksums(pieces).select(*columns)
 
