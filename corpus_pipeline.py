@@ -46,7 +46,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens: one row per piece, with its ids. A null text is the end id."""
-    return pack_examples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_examples(docs, tokenizer, end_id=1, max_padding=16)
 
 
 STAGES = [
