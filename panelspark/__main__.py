@@ -28,6 +28,8 @@ def _parser() -> argparse.ArgumentParser:
     research.add_argument("price_folder", help="the folder of Asset_*.csv files")
     research.add_argument("output_folder", help="where the stores go; a stopped run resumes from it")
     research.add_argument("--fresh", action="store_true", help="run finished stages again")
+    research.add_argument("--train-ratio", type=float, default=0.6, help="the share of dates that train the model")
+    research.add_argument("--val-ratio", type=float, default=0.2, help="the share of dates that validate it")
     research.add_argument("--strict", action="store_true", help="fail if a file lacks a required column")
     research.add_argument("--outlier-z", type=float, help="mask returns beyond this many median absolute deviations")
 
@@ -44,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("panelspark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     if arguments.command == "research":
-        config = ResearchConfig(strict=arguments.strict, outlier_z=arguments.outlier_z)
+        settings = ("strict", "outlier_z", "train_ratio", "val_ratio")
+        config = ResearchConfig(**{name: getattr(arguments, name) for name in settings})
         run_research(spark, arguments.price_folder, arguments.output_folder, config, not arguments.fresh).show()
     elif arguments.output:
         arguments.query(spark, arguments.data_folder).write.parquet(arguments.output)

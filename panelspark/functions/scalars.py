@@ -6,9 +6,9 @@ INFINITY = "double('inf')"
 NOT_A_NUMBER = "double('NaN')"
 
 
-def double(value: float) -> str:
+def double(value: float | None) -> str:
     """A double literal; a bare ``0.2`` would be a decimal."""
-    return f"double('{float(value)!r}')"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def text(value: str) -> str:
@@ -31,6 +31,11 @@ def simple_return(end: str, start: str) -> str:
     return f"(try_divide({end}, {start}) - 1)"
 
 
+def utc_date(instant: str) -> str:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+
+
 def is_weekday(day: str) -> str:
     """Whether the date falls on Monday to Friday."""
     return f"(weekday({day}) < 5)"

@@ -3,6 +3,7 @@
 Each stage reads only what earlier ones stored under one output folder, so it can also be run on its own.
 """
 
+import hashlib
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -10,32 +11,33 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.columns import KEY, PAIR, SIGNAL, SMOOTHED_SIGNAL
-from panelspark.functions.frames import keep_columns
-from panelspark.operators.backtest import REBALANCING_SCENARIOS, run_backtest
-from panelspark.operators.calendar import split_bounds
+from panelspark.functions.frames import empty_frame, keep_columns, small_frame
+from panelspark.functions.scalars import date, double
+from panelspark.operators.backtest import REBALANCING_SCENARIOS, Backtest, run_backtest
+from panelspark.operators.calendar import SplitBounds, split_bounds
 from panelspark.operators.cleaning import clean_bars
 from panelspark.operators.features import FeatureConfig, build_features
-from panelspark.operators.model import ModelConfig, fit_return_model, score_or_skip
+from panelspark.operators.importance import IMPORTANCE_SCHEMA, shuffle_importance
+from panelspark.operators.model import ModelConfig, ReturnModel, fit_return_model, score_or_skip
 from panelspark.operators.pairs import Thresholds, pair_signals, scan_pairs
 from panelspark.operators.performance import METRICS, summarize_performance
 from panelspark.operators.profiling import assess_quality, coverage
 from panelspark.operators.signals import join_signals, with_smoothed_signal
 from panelspark.operators.validation import accuracy_by_split
 from panelspark.operators.weights import BacktestConfig
-from panelspark.sources.price_files import load_price_folder
+from panelspark.sources.price_files import folder_signature, load_price_folder
 from panelspark.sources.scratch import materialize, scratch_scope
 from panelspark.sources.stores import Journal, ModelStore, Store
 
 log = logging.getLogger(__name__)
 
-_FRESH_START = "start"
-
 
 class Artifacts:
     """Where the stages keep their results inside an output folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self.journal = Journal(spark, f"{folder}/journal")
         self.features = Store(spark, f"{folder}/features", by_year=True)
         self.model = ModelStore(spark, f"{folder}/model")
@@ -50,17 +52,27 @@ class Artifacts:
         self.quality = Store(spark, f"{folder}/reports/quality", [])
         self.coverage = Store(spark, f"{folder}/reports/coverage", ["asset"])
         self.accuracy = Store(spark, f"{folder}/reports/accuracy", ["split_name"])
+        self.scaling = Store(spark, f"{folder}/reports/scaling", ["feature"])
+        self.split_gains = Store(spark, f"{folder}/reports/split_gains", ["feature"])
         self.importance = Store(spark, f"{folder}/reports/importance", ["feature"])
+        self.model_report = Store(spark, f"{folder}/reports/model", ["feature"])
 
 
 @dataclass(frozen=True)
 class ResearchConfig:
-    """The settings of all stages. ``strict`` fails on a rejected file, and ``outlier_z`` masks bad prints."""
+    """The settings of all stages.
+
+    ``strict`` fails on a rejected file, and ``outlier_z`` masks bad prints. The ratios are the shares of the dates that
+    train and validate the model, and ``shuffles`` is how often each factor is permuted to measure its importance.
+    """
 
     strict: bool = False
     outlier_z: float | None = None
     features: FeatureConfig = FeatureConfig()
     model: ModelConfig = ModelConfig()
+    train_ratio: float = 0.6
+    val_ratio: float = 0.2
+    shuffles: int = 10
     smoothing_window: int = 5
     scenarios: Mapping[str, BacktestConfig] = field(default_factory=REBALANCING_SCENARIOS.copy)
     pair_count: int = 5
@@ -84,30 +96,56 @@ def build_feature_store(price_folder: str, out: Artifacts, config: ResearchConfi
     out.features.replace(build_features(panel, config.features))
 
 
-def train_and_score(out: Artifacts, config: ModelConfig = ModelConfig()) -> None:
+def train_and_score(out: Artifacts, config: ResearchConfig = ResearchConfig()) -> tuple[ReturnModel | None, SplitBounds]:
     """Fit the model on the earliest dates of the feature store, save it, and store a signal for every row.
 
     Training rows are scored too, and flatter any backtest; ``split_name`` tells them apart.
     """
     matrix = out.features.read()
-    bounds = split_bounds(matrix)
-    model = fit_return_model(bounds.train(matrix), config)
-    if model:
-        out.model.save(model.pipeline)
-        out.importance.replace(model.gain_importance(out.spark))
-    else:
+    bounds = split_bounds(matrix, config.train_ratio, config.val_ratio)
+    model = fit_return_model(bounds.train(matrix), config.model)
+    if not model:
         log.warning("There are no signals, as the feature store at %s has no training labels.", out.features.path)
+    out.model.save(model and model.pipeline)
+    gains = model.gain_shares().items() if model else ()
+    out.split_gains.replace(small_frame(out.spark, gains, "feature string, importance double"))
     scored = score_or_skip(model, bounds.label(matrix))
-    out.signals.replace(keep_columns(scored, *KEY, "split_name", config.target, SIGNAL))
+    out.signals.replace(keep_columns(scored, *KEY, "split_name", config.model.target, SIGNAL))
+    return model, bounds
+
+
+def _model_report(out: Artifacts, bounds: SplitBounds) -> DataFrame:
+    """Each factor's importance, beside the periods and the accuracy of the model."""
+    splits = {row.split_name: row.asDict() for row in out.accuracy.read().collect()}
+    train, val = splits.get("train", {}), splits.get("val", {})
+    return out.importance.read().where("importance IS NOT NULL").selectExpr(
+        "feature",
+        f"{date(bounds.train_end)} AS train_end",
+        f"{date(bounds.val_end)} AS val_end",
+        f"{train.get('row_count', 0)}L AS train_rows",
+        f"{val.get('row_count', 0)}L AS val_rows",
+        f"{double(train.get('baseline_rmse'))} AS baseline_rmse",
+        f"{double(train.get('rmse'))} AS train_rmse",
+        f"{double(val.get('rmse'))} AS val_rmse",
+        f"{double(val.get('ic'))} AS val_ic",
+        "importance",
+        "importance_rank",
+    )
 
 
 @scratch_scope()
 def build_signal_stores(out: Artifacts, config: ResearchConfig = ResearchConfig()) -> None:
-    """:func:`train_and_score`, then report the signal's accuracy and store its smoothed form."""
-    train_and_score(out, config.model)
-    signals = out.signals.read()
-    out.accuracy.replace(accuracy_by_split(signals, config.model.target))
+    """:func:`train_and_score`, then store the smoothed signal, its accuracy and the factors' permutation importance."""
+    model, bounds = train_and_score(out, config)
+    signals, target = out.signals.read(), config.model.target
     out.smoothed_signals.replace(with_smoothed_signal(signals, config.smoothing_window))
+    out.accuracy.replace(accuracy_by_split(signals, target))
+    if model:
+        val = bounds.val(out.features.read())
+        out.importance.replace(shuffle_importance(model, val, target, config.shuffles, config.model.seed))
+    else:
+        out.importance.replace(empty_frame(out.spark, IMPORTANCE_SCHEMA))
+    out.model_report.replace(_model_report(out, bounds))
 
 
 @scratch_scope()
@@ -117,7 +155,11 @@ def backtest_signals(out: Artifacts, config: ResearchConfig = ResearchConfig())
     for column in dict.fromkeys(scenario.signal_column for scenario in config.scenarios.values()):
         source = out.smoothed_signals if column == SMOOTHED_SIGNAL else out.signals
         scores = join_signals(scores, source.read(), [column])
-    backtest = run_backtest(scores, config.scenarios)
+    store_backtest(out, run_backtest(scores, config.scenarios))
+
+
+def store_backtest(out: Artifacts, backtest: Backtest) -> None:
+    """Store the weights, timelines and metrics of one run."""
     out.weights.replace(backtest.weights())
     out.timelines.replace(backtest.timeline())
     out.metrics.replace(summarize_performance(out.timelines.read(), backtest.keys))
@@ -131,9 +173,17 @@ def find_pairs(out: Artifacts, config: ResearchConfig = ResearchConfig()) -> Non
     out.pair_signals.replace(pair_signals(closes, out.pairs.read(), config.thresholds))
 
 
-def _finished_stages(journal: Journal) -> list[str]:
-    latest_first = journal.steps()[::-1]
-    return latest_first[: latest_first.index(_FRESH_START)] if _FRESH_START in latest_first else latest_first
+def _stage_signatures(prices: str, config: ResearchConfig) -> dict[str, str]:
+    """A digest of everything that each stage's results depend on, its earlier stages included."""
+    features = prices, config.strict, config.outlier_z, config.features
+    signals = features, config.model, config.train_ratio, config.val_ratio, config.shuffles, config.smoothing_window
+    inputs = {
+        "features": features,
+        "signals": signals,
+        "backtests": (signals, sorted(config.scenarios.items())),
+        "pairs": (features, config.pair_count, config.thresholds),
+    }
+    return {stage: hashlib.sha256(repr(own).encode()).hexdigest() for stage, own in inputs.items()}
 
 
 def run_research(
@@ -143,9 +193,10 @@ def run_research(
     config: ResearchConfig = ResearchConfig(),
     resume: bool = True,
 ) -> DataFrame:
-    """Run the stages that have not finished yet, and return one row of results per scenario.
+    """Bring the output folder up to date, and return one row of results per scenario.
 
-    After a change of input or settings, pass ``resume=False`` to run all of them again.
+    A stage is kept if it finished on the same price files, by name, size and time, and with the same settings of its
+    own and of the stages that it reads. ``resume=False`` runs all stages regardless.
     """
     out = Artifacts(spark, output_folder)
     stages = {
@@ -155,15 +206,17 @@ def run_research(
         "pairs": lambda: find_pairs(out, config),
     }
     if not resume:
-        out.journal.record(_FRESH_START)
-    finished = _finished_stages(out.journal)
+        out.journal.record(**dict.fromkeys(stages))
+    finished, signatures = out.journal.read(), _stage_signatures(folder_signature(spark, price_folder), config)
     for name, run_stage in stages.items():
-        if name in finished:
+        if finished.get(name) == signatures[name]:
             log.info("Keeping the finished stage %s.", name)
             continue
         log.info("Running the stage %s.", name)
+        # From here on the stage's stores may be half old and half new, which no signature describes.
+        out.journal.record(**{name: None})
         run_stage()
-        out.journal.record(name)
+        out.journal.record(**{name: signatures[name]})
     return out.metrics.read().selectExpr(
         "scenario",
         f"{out.features.read().count()}L AS feature_rows",

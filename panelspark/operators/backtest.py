@@ -32,6 +32,12 @@ REBALANCING_SCENARIOS = {
 }
 
 
+def compound_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add net and benchmark returns, their curves and the drawdown to :meth:`Backtest.day_totals`."""
+    returns = with_columns(days, portfolio_ret="gross_ret - cost", benchmark_ret="universe_ret / universe_size")
+    return with_curves(returns, keys).drop("peak_equity")
+
+
 @dataclass(frozen=True)
 class Backtest:
     """The results of one run. All are lazy, and share the portfolios that were sized once."""
@@ -83,8 +89,8 @@ class Backtest:
         cost = f"{turnover} * cost_rate"
         return with_columns(entries, gross_ret="weight * next_return", turnover=turnover, cost=cost)
 
-    def timeline(self) -> DataFrame:
-        """One row per portfolio and date, with returns before and after costs, turnover, curves and drawdown."""
+    def day_totals(self) -> DataFrame:
+        """The ledger's sums per portfolio and date, with the number of assets in the portfolio's whole universe."""
         days = summarize(
             self.ledger(),
             [*self.keys, "trade_date"],
@@ -94,9 +100,11 @@ class Backtest:
             universe_ret="sum(IF(in_universe, next_return, 0D))",
             newcomers="count_if(joins_universe)",
         )
-        universe_size = Series(self.keys).whole("sum(newcomers)")
-        returns = with_columns(days, portfolio_ret="gross_ret - cost", benchmark_ret=f"universe_ret / {universe_size}")
-        return with_curves(returns, self.keys).drop("universe_ret", "newcomers", "peak_equity")
+        return with_columns(days, universe_size=Series(self.keys).whole("sum(newcomers)")).drop("newcomers")
+
+    def timeline(self) -> DataFrame:
+        """One row per portfolio and date, with returns before and after costs, turnover, curves and drawdown."""
+        return compound_days(self.day_totals(), self.keys).drop("universe_ret", "universe_size")
 
     def metrics(self, risk_free_rate: float = 0.0) -> DataFrame:
         """One row of summary figures per portfolio."""

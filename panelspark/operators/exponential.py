@@ -16,6 +16,9 @@ from panelspark.functions.frames import keep_columns, quoted, with_columns
 from panelspark.functions.scalars import double
 from panelspark.functions.series import BY_ASSET, Series
 
+# The averages from which a series can be continued without its earlier rows.
+MACD_STATE = ("ema_fast", "ema_slow", "macd_signal")
+
 _SMALLEST_SCALE = 1e-200
 
 
@@ -32,7 +35,10 @@ def _block_rows(decay: float) -> int:
 
 
 def _with_averages(numbered: DataFrame, value: str, spans: Mapping[str, int]) -> DataFrame:
-    """Add one average of ``value`` per entry of ``spans`` to rows that ``_index`` numbers from 0."""
+    """Add one average of ``value`` per entry of ``spans`` to rows that ``_index`` numbers from 0.
+
+    An average starts at the first row's ``value``, unless that row already has one under the average's name.
+    """
     blocks, scales, partial, averages = {}, {}, {}, {}
     for name, span in spans.items():
         weight = smoothing_factor(span)
@@ -40,11 +46,12 @@ def _with_averages(numbered: DataFrame, value: str, spans: Mapping[str, int]) ->
             averages[name] = value
             continue
         rows, decay = _block_rows(1 - weight), double(1 - weight)
-        block, scale, within = f"_block_{rows}", f"_scale_{span}", f"_within_{span}"
+        block, scale, within = f"_block_{rows}", f"_scale_{span}", f"_within_{len(averages)}"
         if block not in numbered.columns:
             blocks[block] = f"_index DIV {rows}"
         scales[scale] = f"pow({decay}, _index % {rows})"
-        scaled_sum = f"sum(IF(_index = 0, 1D, {double(weight)}) * {value} / {scale})"
+        first = f"coalesce({quoted(name)}, {value})" if name in numbered.columns else value
+        scaled_sum = f"sum(IF(_index = 0, {first}, {double(weight)} * {value}) / {scale})"
         partial[within] = f"{scale} * {Series(('asset', block)).running(scaled_sum)}"
         block_end = f"IF(_index % {rows} = {rows - 1}, {within}, NULL)"
         carried = Series(("asset",), f"{block}, trade_date").previous_known(block_end)
@@ -62,7 +69,10 @@ def with_ema(panel: DataFrame, column: str, span: int, name: str = "ema") -> Dat
 
 
 def with_macd(panel: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """Add ``ema_fast``, ``ema_slow``, their difference ``macd``, its average ``macd_signal`` and ``macd_hist``."""
+    """Add ``ema_fast``, ``ema_slow``, their difference ``macd``, its average ``macd_signal`` and ``macd_hist``.
+
+    An asset whose first row carries the :data:`MACD_STATE` continues from it, as if all its earlier rows were there.
+    """
     averaged = _with_averages(_numbered(panel), "close_price", {"ema_fast": fast, "ema_slow": slow})
     smoothed = _with_averages(with_columns(averaged, macd="ema_fast - ema_slow"), "macd", {"macd_signal": signal})
     result = with_columns(smoothed, macd_hist="macd - macd_signal")

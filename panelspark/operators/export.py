@@ -9,7 +9,6 @@ from panelspark.functions.frames import broadcast_if_small, summarize, with_colu
 from panelspark.operators.ranks import with_position
 
 BLOCK_ASSETS = 4096
-MAX_ROW_ASSETS = 10_000_000
 
 
 def _scatter(pieces: DataFrame, keys: Sequence[str], length: str) -> DataFrame:
@@ -39,8 +38,6 @@ class CloseMatrix:
 
     def rows(self) -> DataFrame:
         """One row per date, with the closes of all assets in one array and the count of those present."""
-        if self.width > MAX_ROW_ASSETS:
-            raise ValueError(f"{self.width} assets are too many for one array per date; export the blocks instead.")
         return _scatter(self.blocks, ["trade_date"], str(self.width))
 
 

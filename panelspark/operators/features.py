@@ -1,6 +1,5 @@
 """Build the model-ready feature matrix from a clean panel."""
 
-import datetime
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 
@@ -12,7 +11,6 @@ from panelspark.functions import factors
 from panelspark.functions.aggregates import varies
 from panelspark.functions.frames import keep_columns, quoted, require_columns, summarize, with_columns
 from panelspark.functions.rolling import with_rolling
-from panelspark.functions.scalars import date
 from panelspark.functions.series import BY_ASSET
 from panelspark.operators.exponential import with_macd
 
@@ -51,11 +49,22 @@ class FeatureConfig:
         return self.macd_fast, self.macd_slow, self.macd_signal
 
     @property
-    def memory_days(self) -> int:
-        """How many calendar days of clean bars decide a row's factors; older ones weigh under 1e-15 in any average."""
+    def window_days(self) -> int:
+        """How many calendar days of clean bars hold the longest rolling window before a row."""
         windows = (*self.momentum_windows, *self.volatility_windows, *self.volume_windows)
-        rows = max(TRADING_DAYS_PER_YEAR, *windows, self.rsi_period, self.atr_period, 20 * max(self.macd_spans))
-        return 7 * (rows // 5 + 1)
+        return 7 * (max(TRADING_DAYS_PER_YEAR, *windows, self.rsi_period, self.atr_period) // 5 + 1)
+
+    @property
+    def families(self) -> dict[str, list[str]]:
+        """All factors, grouped by the idea behind them."""
+        return {
+            "oscillators": ["rsi", *MACD_FACTORS],
+            "volatility": [*factors.volatility(self.volatility_windows).columns, "atr", "intraday_range"],
+            "volume": [*factors.volume_deviation(self.volume_windows).columns],
+            "momentum": [*(factors.trailing_returns(self.momentum_windows) + factors.long_momentum()).columns],
+            "positional": [*factors.price_distance().columns, "close_location"],
+            "cross_sectional": [*CROSS_SECTIONAL],
+        }
 
     @property
     def factor_columns(self) -> list[str]:
@@ -80,21 +89,33 @@ def with_factors(panel: DataFrame, wanted: factors.Factors) -> DataFrame:
     return keep_columns(with_columns(rolled, **wanted.columns), *panel.columns, *wanted.columns)
 
 
+def daily_moments(frame: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL) -> DataFrame:
+    """Per date, the mean and deviation behind each score; the deviation is NULL with under two distinct values."""
+    moments = {}
+    for name, column in scores.items():
+        value = quoted(column)
+        moments[f"mean_of_{name}"] = f"avg({value})"
+        moments[f"deviation_of_{name}"] = f"IF({varies(value)}, stddev_samp({value}), NULL)"
+    return summarize(frame, ["trade_date"], **moments)
+
+
+def standardized_by(frame: DataFrame, moments: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL) -> DataFrame:
+    """Add the scores from their :func:`daily_moments`, which are broadcast as they have one row per date."""
+    standardised = {
+        name: f"({quoted(column)} - {quoted(f'mean_of_{name}')}) / ({quoted(f'deviation_of_{name}')} + {EPSILON})"
+        for name, column in scores.items()
+    }
+    joined = with_columns(frame.join(F.broadcast(moments), "trade_date", "left"), **standardised)
+    return keep_columns(joined, *frame.columns, *scores)
+
+
 def with_cross_sectional_scores(frame: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL) -> DataFrame:
     """Standardise columns against all assets of the same date; NULL on dates with under two distinct values.
 
     ``scores`` maps each new column to its input. A date may hold any number of assets, so its rows are never brought
-    together: the moments are aggregated and broadcast back, which is one row per date.
+    together: the moments are aggregated and joined back.
     """
-    moments, standardised = {}, {}
-    for index, (name, column) in enumerate(scores.items()):
-        value = quoted(column)
-        moments[f"_mean_{index}"] = f"avg({value})"
-        moments[f"_deviation_{index}"] = f"IF({varies(value)}, stddev_samp({value}), NULL)"
-        standardised[name] = f"({value} - _mean_{index}) / (_deviation_{index} + {EPSILON})"
-    by_date = summarize(frame, ["trade_date"], **moments)
-    joined = with_columns(frame.join(F.broadcast(by_date), "trade_date", "left"), **standardised)
-    return keep_columns(joined, *frame.columns, *scores)
+    return standardized_by(frame, daily_moments(frame, scores), scores)
 
 
 def with_time_series_features(panel: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -140,14 +161,6 @@ def build_features(panel: DataFrame, config: FeatureConfig = FeatureConfig(), la
     return complete_rows(with_cross_sectional_scores(with_time_series_features(panel, config)), config, labelled)
 
 
-def build_features_since(
-    panel: DataFrame, first_date: datetime.date, config: FeatureConfig = FeatureConfig(), labelled: bool = True
-) -> DataFrame:
-    """The rows of :func:`build_features` from ``first_date`` on, reading only as much history as they depend on."""
-    recent = panel.where(f"trade_date >= date_sub({date(first_date)}, {config.memory_days})")
-    return build_features(recent, config, labelled).where(f"trade_date >= {date(first_date)}")
-
-
 def most_recent_features(panel: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Each asset's latest complete factor row, with its age in days at the end of the panel."""
     panel_end = panel.selectExpr("max(trade_date)").scalar()

@@ -1,7 +1,6 @@
 """The return model: median imputation, scaling and gradient-boosted trees in one MLlib pipeline."""
 
 import contextlib
-import dataclasses
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -10,23 +9,22 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from panelspark.columns import KEY, SIGNAL
-from panelspark.functions.aggregates import varies
-from panelspark.functions.frames import keep_columns, quoted, require_columns, small_frame, summarize, with_columns
+from panelspark.functions.frames import keep_columns, quoted, require_columns, summarize, with_columns
 from panelspark.functions.scalars import finite
 from panelspark.operators.preprocessing import Scaling, fit_scaling, infer_feature_columns
 from panelspark.sources.scratch import scratch_path
 
 _SCALED_PREFIX = "_scaled_"
 
-# Every level of every tree is a Spark job, so few tasks are best until each has real work to do.
-_MIN_TASK_ROWS = 25_000
+_FIRST_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 2_000_000
 
 # MLlib measures a tree's gain against the held-out error, but never against less than this.
 _MLLIB_ERROR_FLOOR = 0.01
+_LEAST_TOLERANCE = 1e-15
 
 
 @dataclass(frozen=True)
@@ -35,16 +33,17 @@ class ModelConfig:
 
     A random ``holdout_share`` of the training rows watches the progress: boosting stops before ``max_trees`` once a
     tree lowers their error by less than ``min_gain`` of the label's variance. With a share of 0, all trees are grown.
-    MLlib stops at the first such tree, which one extreme label can cause, so at least ``min_trees`` are always grown.
+
+    ``learning_rate`` follows MLlib's convention. The first tree is fitted to the labels and has weight 1. Each later
+    one is fitted to the gradient of the squared error, which is twice the residual, and has weight ``learning_rate``.
     """
 
     target: str = "fwd_return_5d"
     learning_rate: float = 0.05
     max_depth: int = 6
     max_trees: int = 400
-    min_trees: int = 10
     min_leaf_rows: int = 50
-    max_bins: int = 64
+    max_bins: int = 255
     holdout_share: float = 0.1
     min_gain: float = 1e-4
     seed: int = 42
@@ -90,10 +89,6 @@ class ReturnModel:
         """Each feature's share of the error that the trees' splits remove; 0 for one that they never use."""
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
-    def gain_importance(self, spark: SparkSession) -> DataFrame:
-        """:meth:`gain_shares` as a table of ``feature`` and ``importance``."""
-        return small_frame(spark, self.gain_shares().items(), "feature string, importance double")
-
 
 def labelled(frame: DataFrame, target: str) -> DataFrame:
     """The rows whose label is known."""
@@ -120,9 +115,12 @@ def _cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS))
+def _task_count(rows: int) -> int:
+    """MLlib samples its split points per task, so the layout must follow from the rows alone, not from the cluster.
+
+    Every level of every tree is a Spark job, so few tasks are best until each has real work to do.
+    """
+    return math.ceil(max(math.sqrt(rows / _FIRST_TASK_ROWS), rows / _MAX_TASK_ROWS))
 
 
 def _boost(rows: DataFrame, config: ModelConfig, can_hold_out: bool, label_variance: float) -> GBTRegressionModel:
@@ -137,11 +135,10 @@ def _boost(rows: DataFrame, config: ModelConfig, can_hold_out: bool, label_varia
         maxBins=config.max_bins,
         seed=config.seed,
     )
-    if not can_hold_out or config.max_trees <= config.min_trees:
-        return booster.fit(rows)
-    tolerance = config.min_gain * min(label_variance / _MLLIB_ERROR_FLOOR, 1.0)
-    trees = booster.fit(rows, {booster.validationIndicatorCol: "_held_out", booster.validationTol: tolerance})
-    return trees if trees.getNumTrees >= config.min_trees else booster.fit(rows, {booster.maxIter: config.min_trees})
+    if can_hold_out:
+        tolerance = max(config.min_gain * min(label_variance / _MLLIB_ERROR_FLOOR, 1.0), _LEAST_TOLERANCE)
+        booster.setParams(validationIndicatorCol="_held_out", validationTol=tolerance)
+    return booster.fit(rows)
 
 
 def fit_return_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> ReturnModel | None:
@@ -157,17 +154,14 @@ def fit_return_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> R
     rows = keep_columns(labelled(train, config.target), *KEY, *features, config.target)
     rows = with_columns(rows, _held_out=is_held_out)
     label = quoted(config.target)
-    count, held_out, variance = summarize(
-        rows, [], rows="count(*)", held_out="count_if(_held_out)", variance=f"IF({varies(label)}, var_pop({label}), 0D)"
-    ).first()
+    totals = summarize(rows, [], rows="count(*)", held_out="count_if(_held_out)", variance=f"var_pop({label})")
+    count, held_out, variance = totals.first()
     if count == 0:
         return None
-    if count < 2 * config.min_leaf_rows or not variance:
-        config = dataclasses.replace(config, max_trees=1)
 
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
-    with _cached(rows.repartition(_task_count(spark, count), *KEY).sortWithinPartitions(*KEY)) as rows:
+    with _cached(rows.repartition(_task_count(count), *KEY).sortWithinPartitions(*KEY)) as rows:
         preprocessing = _preprocessing(fit_scaling(rows, features))
         packed = _with_inputs(rows, preprocessing, "_inputs")
         assembled = packed.select(array_to_vector(packed["_inputs"]).alias("_features"), label, "_held_out")

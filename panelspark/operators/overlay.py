@@ -20,12 +20,18 @@ def allocate_by_half_life(pairs: DataFrame) -> DataFrame:
 
 
 def overlay_weights(
-    base: DataFrame, positions: DataFrame, allocations: DataFrame, overlay_share: float, gross_leverage: float
+    base: DataFrame,
+    positions: DataFrame,
+    allocations: DataFrame,
+    overlay_share: float,
+    gross_leverage: float,
+    dollar_neutral: bool = False,
 ) -> DataFrame:
     """On the base portfolio's dates: its ``base_weight``, the ``overlay_weight``, and the combined ``weight``.
 
     The overlay takes ``overlay_share`` of the gross leverage from the base portfolio, so the total never rises; a flat
-    pair leaves its capital idle. A held pair owns its legs in the hedge ratio, so their common move cancels.
+    pair leaves its capital idle. A held pair owns its legs in the hedge ratio, so their common move cancels, which
+    can leave it net long or short. With ``dollar_neutral`` it owns equal and opposite amounts of them instead.
     """
     if not 0 <= overlay_share <= 1:
         raise ValueError(f"overlay_share must lie between 0 and 1, not at {overlay_share}.")
@@ -33,12 +39,12 @@ def overlay_weights(
     traded = positions.join(F.broadcast(base.select("trade_date").distinct()), "trade_date", "left_semi")
     held = traded.where("pair_position != 0").join(allocations.select(*PAIR, "capital_share"), list(PAIR))
     capital = f"{double(overlay_share * gross_leverage)} * capital_share"
-    unit_value = "abs(close_a) + abs(hedge_ratio * close_b)"
-    sized = with_columns(held, units=f"try_divide(pair_position * {capital}, {unit_value})")
+    value_a, value_b = ("1D", "-1D") if dollar_neutral else ("close_a", "-hedge_ratio * close_b")
+    sized = with_columns(held, units=f"try_divide(pair_position * {capital}, abs({value_a}) + abs({value_b}))")
     legs = sized.selectExpr(
         "trade_date",
         "0D AS base_weight",
-        "stack(2, asset_a, units * close_a, asset_b, -units * hedge_ratio * close_b) AS (asset, overlay_weight)",
+        f"stack(2, asset_a, units * {value_a}, asset_b, units * {value_b}) AS (asset, overlay_weight)",
     )
     parts = base.selectExpr(*KEY, "weight AS base_weight", "0D AS overlay_weight").unionByName(legs)
     summed = summarize(parts, KEY, base_weight="sum(base_weight)", overlay_weight="coalesce(sum(overlay_weight), 0D)")

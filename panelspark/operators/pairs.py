@@ -1,5 +1,6 @@
 """Study and trade the spreads of many asset pairs at once. ``asset_a`` is the leg explained, ``asset_b`` its hedge."""
 
+import datetime
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,8 +11,9 @@ from panelspark.columns import MIN_PAIR_DAYS, PAIR, TRADING_DAYS_PER_YEAR
 from panelspark.functions.aggregates import correlation
 from panelspark.functions.frames import keep_columns, require_columns, summarize, with_columns
 from panelspark.functions.rolling import Rolling, with_rolling
-from panelspark.functions.scalars import double, simple_return
+from panelspark.functions.scalars import date, double, simple_return
 from panelspark.functions.series import BY_PAIR, Series
+from panelspark.operators.calendar import on_dates, trading_dates
 from panelspark.operators.cointegration import cointegration_tests
 from panelspark.operators.correlation import most_correlated_pairs, return_vectors
 from panelspark.sources.scratch import materialize
@@ -75,6 +77,11 @@ def with_spread(aligned: DataFrame, zscore_rows: int = ZSCORE_ROWS) -> DataFrame
     """
     slope = BY_PAIR.whole("regr_slope(close_a, close_b)")
     hedged = with_columns(aligned, hedge_ratio=f"IF({BY_PAIR.whole('count(*)')} >= {MIN_PAIR_DAYS}, {slope}, NULL)")
+    return with_hedged_spread(hedged, zscore_rows)
+
+
+def with_hedged_spread(hedged: DataFrame, zscore_rows: int = ZSCORE_ROWS) -> DataFrame:
+    """Add the ``spread`` and its rolling ``zscore`` to aligned closes that have a ``hedge_ratio``."""
     spreads, recent = with_columns(hedged, spread="close_a - hedge_ratio * close_b"), Rolling("spread", zscore_rows)
     scored = with_columns(with_rolling(spreads, BY_PAIR, [recent]), zscore=recent.zscore)
     return keep_columns(scored, *spreads.columns, "zscore")
@@ -181,3 +188,23 @@ def scan_pairs(
 def pair_signals(closes: DataFrame, pairs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """From closes to daily spreads, z-scores and positions for a table of distinct pairs."""
     return with_positions(with_spread(align_closes(closes, pairs)), thresholds)
+
+
+def continuously_listed(closes: DataFrame, lookback: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """All closes of the assets that have one on each of a stored table's last ``lookback`` dates."""
+    recent = trading_dates(closes)[-lookback:]
+    listed = summarize(on_dates(closes, recent), ["asset"], days="count(*)").where(f"days = {len(recent)}")
+    return closes.join(listed, "asset", "left_semi")
+
+
+def trade_after(
+    closes: DataFrame, pairs: DataFrame, formation_end: datetime.date | None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Trade pairs at their given ``hedge_ratio``, starting flat after ``formation_end``. No row sees a later close.
+
+    Earlier closes only warm up the z-score. ``spread_gain`` is what the previous position earned, before costs.
+    """
+    spreads = with_hedged_spread(align_closes(closes, pairs).join(pairs, list(PAIR)))
+    positions = with_positions(spreads.where(f"trade_date > {date(formation_end)}"), thresholds)
+    gain = f"{BY_PAIR.lag('pair_position')} * (spread - {BY_PAIR.lag('spread')})"
+    return with_columns(positions, spread_gain=f"coalesce({gain}, 0D)")

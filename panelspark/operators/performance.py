@@ -18,6 +18,9 @@ from panelspark.functions.scalars import double, simple_return
 from panelspark.functions.series import Series
 
 METRICS = ("day_count", "sharpe", "max_drawdown", "avg_drawdown", "total_return", "relative_return", "avg_turnover")
+DRAWDOWN_STATUS_SCHEMA = (
+    "day_count bigint, last_date date, equity double, peak_equity double, drawdown double, max_drawdown double"
+)
 
 
 def with_curves(returns: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,16 +69,26 @@ def summarize_performance(curves: DataFrame, keys: Sequence[str], risk_free_rate
     )
 
 
-def drawdown_status(returns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where each series of ``portfolio_ret`` stands now: its equity, its peak, and its current and worst drawdown."""
+def drawdown_status(returns: DataFrame, keys: Sequence[str], opening: DataFrame | None = None) -> DataFrame:
+    """Where each series of ``portfolio_ret`` stands now: its equity, its peak, and its current and worst drawdown.
+
+    A series that has a row in ``opening``, the status after all its earlier returns, continues from there.
+    """
     known = with_columns(returns.where("portfolio_ret IS NOT NULL"), benchmark_ret="double(NULL)")
+    grown = with_curves(known, keys).selectExpr(*keys, "trade_date", "equity_curve AS growth")
+    if opening is None:
+        before = with_columns(grown, **dict.fromkeys(("day_count", "equity", "peak_equity", "max_drawdown"), "NULL"))
+    else:
+        before = grown.join(opening, list(keys), "left")
+    curves = with_columns(before, equity="coalesce(equity, 1D) * growth")
+    peaked = with_columns(curves, peak_equity=f"greatest(peak_equity, {Series(tuple(keys)).running('max(equity)')})")
     return summarize(
-        with_curves(known, keys),
+        with_columns(peaked, drawdown=simple_return("equity", "peak_equity")),
         keys,
-        day_count="count(*)",
+        day_count="count(*) + coalesce(max(day_count), 0)",
         last_date="max(trade_date)",
-        equity="max_by(equity_curve, trade_date)",
-        peak_equity="max(equity_curve)",
+        equity="max_by(equity, trade_date)",
+        peak_equity="max(peak_equity)",
         drawdown="max_by(drawdown, trade_date)",
-        max_drawdown="min(drawdown)",
+        max_drawdown="least(min(drawdown), min(max_drawdown))",
     )

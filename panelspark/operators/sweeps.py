@@ -13,10 +13,11 @@ from panelspark.functions.scalars import double, finite
 from panelspark.operators.backtest import run_backtest
 from panelspark.operators.performance import METRICS
 from panelspark.operators.signals import smoothed
-from panelspark.operators.weights import MAX_SCENARIOS, BacktestConfig
+from panelspark.operators.weights import BacktestConfig
 
 log = logging.getLogger(__name__)
 
+_CONFIGS_PER_RUN = 64
 _NUMERIC_SETTINGS = ("top_quantile", "gross_leverage", "cost_bps")
 
 
@@ -66,7 +67,8 @@ def sweep_configs(scores: DataFrame, configs: DataFrame, defaults: BacktestConfi
     scans and shuffles.
     """
     checked = check_configs(configs, defaults)
-    batches = [_sweep_batch(scores, batch, defaults) for batch in itertools.batched(_runnable(checked), MAX_SCENARIOS)]
+    runs = itertools.batched(_runnable(checked), _CONFIGS_PER_RUN)
+    batches = [_sweep_batch(scores, configs, defaults) for configs in runs]
     metrics = functools.reduce(DataFrame.union, batches or [run_backtest(scores.limit(0), {"0": defaults}).metrics()])
     by_config = metrics.selectExpr("bigint(scenario) AS config_id", *METRICS)
     runnable = checked.where("skip_reason IS NULL").select("config_id")

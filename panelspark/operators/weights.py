@@ -3,7 +3,7 @@
 On each rebalance date the top and bottom tails of the signal are sized by inverse risk, centred and scaled. A date may
 hold any number of assets, so its rows are never brought together. Aggregations find the few numbers that describe the
 date's portfolio, its *book*: two cuts, a mean and a scale. A weight then follows from the asset's own row and the book.
-Whatever is broadcast here has at most one row per scenario and date, and scenarios are limited in number.
+Tables with one row per date are broadcast, and those with one per portfolio and date if they are counted to be small.
 """
 
 import math
@@ -31,7 +31,6 @@ from panelspark.operators.calendar import weekly_rebalance_dates
 from panelspark.operators.quantiles import exact_quantiles
 from panelspark.sources.scratch import materialize
 
-MAX_SCENARIOS = 64
 BASIS_POINTS = 10_000
 
 # Added to an asset's risk before inverting it, which limits the size of a nearly riskless position.
@@ -181,17 +180,17 @@ class Portfolios:
         """The weights held on every date: the whole portfolio of the latest rebalance, without drift."""
         held = self.targets()
         if self.held_dates is not None:
-            held = held.drop("trade_date").join(F.broadcast(self.held_dates), [*self.keys, "period"])
+            held = held.drop("trade_date").join(self.held_dates, [*self.keys, "period"])
         return held.select(*self.keys, *KEY, "rebalance_date", "weight")
 
 
 def build_portfolios(scores: DataFrame, scenarios: Mapping[str, BacktestConfig], by: Sequence[str] = ()) -> Portfolios:
     """Size one portfolio per named scenario from rows that are unique per asset and date.
 
-    ``by`` names columns that divide the dates into periods, such as ``split_name``; each gets portfolios of its own.
+    ``by`` names columns with a few values, such as ``split_name``; the rows of each get portfolios of their own.
     """
-    if not 1 <= len(scenarios) <= MAX_SCENARIOS:
-        raise ValueError(f"One run takes 1 to {MAX_SCENARIOS} scenarios, not {len(scenarios)}.")
+    if not scenarios:
+        raise ValueError("A run needs at least one scenario.")
     configs = scenarios.values()
     needed = [name for config in configs for name in (config.signal_column, config.risk_column)]
     require_columns(scores, (*by, *KEY, *needed), "portfolio input")
@@ -206,7 +205,8 @@ def build_portfolios(scores: DataFrame, scenarios: Mapping[str, BacktestConfig],
     sizes = group_sizes(deciding, book)
     books = materialize(with_adjacent_rebalances(_books(deciding, book, sizes), keys), "books")
 
-    held_dates = rows.select(*keys, "period", "trade_date").distinct() if any_weekly else None
+    held_dates = rows.select(*keys, "period", "trade_date").distinct()
+    held_dates = broadcast_if_small(held_dates, 7 * sizes.groups * len(held_dates.columns)) if any_weekly else None
     if len(scenarios) > 1:
         # Accounting follows each asset through time. Shuffling for that now moves a row once, not once per scenario.
         rows = _scenario_rows(inputs.repartition("asset"), scenarios, by)

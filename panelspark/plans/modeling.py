@@ -1,7 +1,6 @@
 """Queries that prepare the ``labelled_factors`` table, and train, tune and explain the return model on it."""
 
 import itertools
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +17,6 @@ from panelspark.operators.quantiles import approximate_percentiles
 from panelspark.sources.scratch import materialize, scratch_path
 from panelspark.sources.tables import read_distinct
 
-log = logging.getLogger(__name__)
-
 _TARGET = ModelConfig().target
 _DEPTHS_AND_RATES = tuple(itertools.product((3, 6), (0.05, 0.1)))
 
@@ -47,12 +44,13 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.where("train_end IS NOT NULL")
 
 
-def standardized_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factors, filled and scaled by statistics of the training period. These are logged."""
+def standardized_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The factors, filled and scaled by statistics of the training period, which are stored in ``output``."""
     rows = _stored_factors(spark, data_dir)
     bounds, factors = split_bounds(rows), preprocessing.infer_feature_columns(rows)
     scalings = preprocessing.fit_scaling(bounds.train(rows), factors)
-    log.info("Fitted %s.", scalings)
+    out = Artifacts(spark, output or scratch_path(spark, "scaling-run"))
+    out.scaling.replace(preprocessing.scaling_table(spark, scalings))
     return preprocessing.standardize(bounds.label(rows), scalings).select(*KEY, "split_name", *factors)
 
 

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.columns import KEY, PAIR
+from panelspark.functions.frames import with_columns
+from panelspark.functions.scalars import date, is_weekday
 from panelspark.operators import clusters, correlation, pairs
+from panelspark.operators.calendar import split_bounds
+from panelspark.operators.cleaning import fill_panel, first_bars
 from panelspark.operators.cointegration import cointegration_tests
 from panelspark.plans.prices import clean_panel
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import materialize, scratch_path
+from panelspark.sources.stores import Store
 from panelspark.sources.tables import read_table
 
 
@@ -87,3 +92,23 @@ def pair_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each watched pair trades under three entry and two exit thresholds."""
     return pairs.sweep_thresholds(spread_zscore(spark, data_dir), entries=(1.0, 1.5, 2.0), exits=(0.25, 0.5))
+
+
+def out_of_sample_pairs(
+    spark: SparkSession, data_dir: str, formation_share: float = 0.6, pair_count: int = 5, output: str | None = None
+) -> DataFrame:
+    """Choose pairs and hedge ratios on the earliest dates, store them at ``output``, and trade them on the later ones.
+
+    Trading uses real closes only, as an interpolated one would give away the next.
+    """
+    bars = materialize(first_bars(read_table(spark, data_dir, "price_bars")), "first-bars")
+    weekdays = bars.where(is_weekday("trade_date"))
+    periods = split_bounds(weekdays, formation_share, 0)
+    formation = materialize(fill_panel(periods.train(bars)).select(*KEY, "close_price"), "formation-closes")
+    chosen = Store(spark, output or scratch_path(spark, "chosen-pairs"), PAIR)
+    chosen.replace(pairs.scan_pairs(materialize(pairs.continuously_listed(formation), "listed-closes"), pair_count))
+
+    traded = pairs.trade_after(weekdays, chosen.read(), periods.train_end)
+    choice, result = ("candidate_rank", "pvalue", "hedge_ratio"), ("spread", "zscore", "pair_position", "spread_gain")
+    dated = with_columns(traded, formation_end=date(periods.train_end))
+    return dated.select(*PAIR, "trade_date", "formation_end", *choice, *result)

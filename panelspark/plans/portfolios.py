@@ -5,11 +5,13 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.columns import KEY, SIGNAL
+from panelspark.jobs.research import Artifacts, store_backtest
 from panelspark.operators import performance, sweeps, weights
 from panelspark.operators.backtest import Backtest, run_backtest
 from panelspark.operators.features import REPRESENTATIVE_FACTORS
 from panelspark.operators.weights import BacktestConfig
 from panelspark.plans.features import feature_matrix
+from panelspark.sources.scratch import scratch_path
 from panelspark.sources.tables import read_distinct, read_table
 
 _DAILY = BacktestConfig(risk_column="risk_vol", return_column="next_return")
@@ -65,9 +67,11 @@ def exposure_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.exposures(_backtest(spark, data_dir, _DAILY).portfolios).drop("scenario")
 
 
-def backtest_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily portfolio's returns, turnover, costs and curves."""
-    return _backtest(spark, data_dir, _DAILY).timeline().drop("scenario", "drawdown")
+def backtest_timeline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The daily portfolio's returns, turnover, costs and curves, stored in ``output`` with its weights and metrics."""
+    out = Artifacts(spark, output or scratch_path(spark, "backtest"))
+    store_backtest(out, _backtest(spark, data_dir, _DAILY))
+    return out.timelines.read().drop("scenario", "drawdown")
 
 
 def asset_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from panelspark.operators import cleaning, profiling
 from panelspark.operators.export import close_matrix
 from panelspark.sources.price_files import audit_price_files, load_price_folder, unpack_files
 from panelspark.sources.scratch import materialize, scratch_path
+from panelspark.sources.stores import Store
 from panelspark.sources.tables import read_table
 
 
@@ -83,6 +84,8 @@ def sample_asset_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.first_assets(clean_panel(spark, data_dir).select(*KEY, "close_price"), 4)
 
 
-def wide_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, all assets' clean closes in one array, in name order."""
-    return close_matrix(materialize(clean_panel(spark, data_dir).select(*KEY, "close_price"), "closes")).rows()
+def wide_close(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per date, all assets' clean closes in one array. A store at ``output`` names the asset at each position."""
+    matrix = close_matrix(materialize(clean_panel(spark, data_dir).select(*KEY, "close_price"), "closes"))
+    Store(spark, output or scratch_path(spark, "matrix-assets"), ["position"]).replace(matrix.assets)
+    return matrix.rows()

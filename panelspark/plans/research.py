@@ -1,10 +1,11 @@
-"""Queries that run the research stages, with their stores in a scratch folder."""
+"""Queries that run the research stages, with their stores in a scratch folder unless an ``output`` is given."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.columns import KEY, PAIR, SIGNAL
 from panelspark.functions.frames import summarize
 from panelspark.jobs import research
+from panelspark.jobs.ablation import AblationStudy
 from panelspark.jobs.research import Artifacts, ResearchConfig
 from panelspark.operators import overlay, performance
 from panelspark.operators.backtest import BASELINE, REBALANCING_SCENARIOS, backtest_weights, run_backtest
@@ -18,14 +19,13 @@ from panelspark.plans.signals import current_signals
 from panelspark.sources.scratch import materialize, scratch_path
 
 _SIZING = BacktestConfig()
-_BACKTEST_FEATURES = (_SIZING.risk_column, _SIZING.return_column)
 _OVERLAY_SHARE = 0.2
 
 
-def _with_feature_store(spark: SparkSession, data_dir: str, *columns: str) -> Artifacts:
-    """A run whose feature store holds the feature matrix; only the given columns, if its stages read no others."""
-    out, matrix = Artifacts(spark, scratch_path(spark, "research")), feature_matrix(spark, data_dir)
-    out.features.replace(matrix.select(*KEY, *columns) if columns else matrix)
+def _with_feature_store(spark: SparkSession, data_dir: str, output: str | None = None) -> Artifacts:
+    """A run whose feature store holds the whole feature matrix. Its stages read only the columns that they need."""
+    out = Artifacts(spark, output or scratch_path(spark, "research"))
+    out.features.replace(feature_matrix(spark, data_dir))
     return out
 
 
@@ -51,9 +51,9 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return leading.select("importance_rank", "feature", "row_count", "importance")
 
 
-def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """That model's signal, backtested in each period alone: the fall from train to test is the overfit."""
-    out = _with_feature_store(spark, data_dir)
+    out = _with_feature_store(spark, data_dir, output)
     research.train_and_score(out)
     scores = join_signals(out.features.read(), out.signals.read(), [SIGNAL, "split_name"])
     periods = summarize(out.signals.read(), ["split_name"], first_date="min(trade_date)", last_date="max(trade_date)")
@@ -63,7 +63,7 @@ def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_short_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline after costs of a daily long/short portfolio on the outside scores."""
-    out = _with_feature_store(spark, data_dir, *_BACKTEST_FEATURES)
+    out = _with_feature_store(spark, data_dir)
     out.signals.replace(current_signals(spark, data_dir))
     research.backtest_signals(out, ResearchConfig(scenarios=BASELINE))
     return out.timelines.read().drop("scenario")
@@ -71,7 +71,7 @@ def long_short_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of trading the outside scores daily, weekly, and weekly after smoothing."""
-    out = _with_feature_store(spark, data_dir, *_BACKTEST_FEATURES)
+    out = _with_feature_store(spark, data_dir)
     out.signals.replace(current_signals(spark, data_dir))
     out.smoothed_signals.replace(with_smoothed_signal(out.signals.read()))
     research.backtest_signals(out)
@@ -89,34 +89,35 @@ def scenario_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twenty candidates of :func:`pair_scan` with their test results, to show why the others fell out."""
-    return screen_and_test(_with_feature_store(spark, data_dir, "close_price").features.read(), count=20)
+    return screen_and_test(_with_feature_store(spark, data_dir).features.read(), count=20)
 
 
 def pair_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most correlated pairs of the feature store that test as cointegrated."""
-    return scan_pairs(_with_feature_store(spark, data_dir, "close_price").features.read())
+    return scan_pairs(_with_feature_store(spark, data_dir).features.read())
 
 
 def pair_scan_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spread positions for the pairs of :func:`pair_scan`, which are stored too."""
-    out = _with_feature_store(spark, data_dir, "close_price")
+    out = _with_feature_store(spark, data_dir)
     research.find_pairs(out)
     return out.pair_signals.read().select(*PAIR, "trade_date", "spread", "zscore", "pair_position")
 
 
 def _overlaid_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _with_feature_store(spark, data_dir, "close_price", *_BACKTEST_FEATURES)
+    out = _with_feature_store(spark, data_dir)
     research.find_pairs(out)
     features = out.features.read()
     base = run_backtest(join_signals(features, current_signals(spark, data_dir))).weights()
     allocations = overlay.allocate_by_half_life(out.pairs.read())
     positions = out.pair_signals.read()
-    weights = overlay.overlay_weights(base, positions, allocations, _OVERLAY_SHARE, _SIZING.gross_leverage)
+    leverage = _SIZING.gross_leverage
+    weights = overlay.overlay_weights(base, positions, allocations, _OVERLAY_SHARE, leverage, dollar_neutral=True)
     return weights.join(features.select(*KEY, _SIZING.return_column), list(KEY))
 
 
 def pair_overlay_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily weights of the long/short portfolio once a fifth of its leverage goes to cointegrated pairs."""
+    """Daily weights of the long/short portfolio once a fifth of its leverage goes to dollar-neutral pair trades."""
     return _overlaid_holdings(spark, data_dir).drop(_SIZING.return_column)
 
 
@@ -131,3 +132,19 @@ def pair_overlay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages, from the CSV folder to one row of results per scenario."""
     return research.run_research(spark, unpacked_price_folder(spark, data_dir), scratch_path(spark, "research"))
+
+
+def research_rerun(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run all stages, then again with half the dates for training and a quarter for validation; report that model."""
+    prices, output = unpacked_price_folder(spark, data_dir), output or scratch_path(spark, "research")
+    research.run_research(spark, prices, output)
+    research.run_research(spark, prices, output, ResearchConfig(train_ratio=0.5, val_ratio=0.25))
+    return Artifacts(spark, output).model_report.read()
+
+
+def feature_ablation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Validation accuracy and the weekly smoothed portfolio of the model with all factors, and without each family."""
+    study = AblationStudy(_with_feature_store(spark, data_dir, output))
+    accuracy = "val_rows", "baseline_rmse", "val_rmse", "val_ic"
+    portfolio = "sharpe", "total_return", "max_drawdown", "avg_turnover"
+    return study.run(ResearchConfig().features.families).select("left_out", "factor_count", *accuracy, *portfolio)

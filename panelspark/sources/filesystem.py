@@ -22,7 +22,8 @@ class Folder:
         return self._system.isDirectory(self._path)
 
     def create(self) -> None:
-        self._system.mkdirs(self._path)
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"Cannot create {self.uri}.")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
@@ -39,6 +40,13 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
+    def hand_over(self, name: str, target: "Folder", modified_millis: int) -> None:
+        """Move a file into another folder of the same file system, where it appears whole and with the given time."""
+        source = self._new_path(self._path, name)
+        self._system.setTimes(source, modified_millis, -1)
+        if not self._system.rename(source, self._new_path(target._path, name)):
+            raise OSError(f"Cannot move {name} into {target.uri}.")
+
     def write_text(self, name: str, content: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._new_path(self._path, f"{name}.draft")

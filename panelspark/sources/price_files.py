@@ -4,16 +4,18 @@ Spark's CSV reader maps columns by position and applies one layout to a whole sc
 a reordered export. Here files are read as text, and every record is matched by name against its own file's header.
 """
 
+import hashlib
 import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.functions.frames import small_frame, summarize, with_columns
 from panelspark.functions.scalars import finite, text
@@ -38,8 +40,14 @@ REJECTED_SCHEMA = "file_path string, missing_columns string"
 WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
 
-# Recursive listing only turns off partition discovery, which a subfolder named like ``year=2020`` would trigger.
-LISTING_OPTIONS = {"pathGlobFilter": FILE_GLOB, "recursiveFileLookup": "true"}
+SCAN_OPTIONS = {
+    "pathGlobFilter": FILE_GLOB,
+    # This only turns off partition discovery, which a subfolder named like ``year=2020`` would trigger.
+    "recursiveFileLookup": "true",
+    # Hadoop cannot form the path of a local file's checksum if its name holds a colon, as in Asset_NYSE:IBM.csv.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 _FILE_NAME = r"Asset_[^/]*\.csv"
 _IS_PRICE_FILE = "file_path RLIKE " + text(rf"\A{_FILE_NAME}\z")
@@ -62,6 +70,9 @@ class PriceLoad:
     bars: DataFrame
     rejected: DataFrame
 
+    def __add__(self, other: "PriceLoad") -> "PriceLoad":
+        return PriceLoad(self.bars.unionByName(other.bars), self.rejected.unionByName(other.rejected))
+
 
 def _without_mark(content: str) -> str:
     return f"IF(startswith({content}, '{_BYTE_ORDER_MARK}'), substr({content}, 2), {content})"
@@ -174,10 +185,10 @@ def as_file_texts(whole_files: DataFrame, folder: str) -> DataFrame:
     return whole_files.selectExpr(f"{within} AS file_path", "make_valid_utf8(string(content)) AS file_text")
 
 
-def _parse_large_files(spark: SparkSession, folder: str, names: Sequence[str], over_bytes: int) -> PriceLoad:
-    """Parse the files that are too large for one task, in splits. Line numbers continue from split to split."""
-    scan = spark.read.options(**LISTING_OPTIONS).text(folder, lineSep="\n").where(f"_metadata.file_size > {over_bytes}")
+def parse_in_splits(spark: SparkSession, folder: str, names: Sequence[str]) -> PriceLoad:
+    """Parse the named files, which are too large for one task, in splits. Line numbers continue across the splits."""
     path = _path_within(Folder(spark, folder).uri, "url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    scan = spark.read.options(**SCAN_OPTIONS).text(folder, lineSep="\n").where(F.expr(path).isin(*names))
     lines = scan.selectExpr(
         f"{path} AS file_path",
         "_metadata.file_block_start AS split_start",
@@ -196,38 +207,45 @@ def _parse_large_files(spark: SparkSession, folder: str, names: Sequence[str], o
     splits = materialize(_with_positions(splits), "price-splits")
     accepted = lines.join(splits.where("NOT array_contains(positions, 0)"), list(split))
     records = with_columns(accepted, row_no="lines_before + line_no - 1").where("row_no > 0")
-    files = small_frame(spark, zip(names), "file_path string")
+    files = small_frame(spark, zip(names), "file_path string").where(_IS_PRICE_FILE)
     headers = files.join(splits.where("lines_before = 0"), "file_path", "left")
     return _as_load(_with_positions(headers), records)
 
 
-def list_price_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size in bytes of each price file at the top of a folder, by name."""
+def _price_files(spark: SparkSession, folder: str) -> Iterator[arrow_fs.FileInfo]:
+    """The price files at the top of a folder, in no particular order."""
     location = Folder(spark, folder)
     if not location.exists():
         raise FileNotFoundError(f"The price folder {folder} does not exist.")
     system, path = open_with_arrow(location.uri)
     entries = system.get_file_info(arrow_fs.FileSelector(path))
-    return {file.base_name: file.size for file in entries if file.is_file and re.fullmatch(_FILE_NAME, file.base_name)}
+    return (file for file in entries if file.is_file and re.fullmatch(_FILE_NAME, file.base_name))
+
+
+def folder_signature(spark: SparkSession, folder: str) -> str:
+    """A digest that changes when a price file is added, removed, renamed or written."""
+    entries = (f"{file.base_name}/{file.size}/{file.mtime_ns}".encode() for file in _price_files(spark, folder))
+    return hex(sum(int.from_bytes(hashlib.sha256(entry).digest()) for entry in entries))
+
+
+def find_empty_and_large(spark: SparkSession, folder: str, large_bytes: int) -> tuple[list[str], list[str]]:
+    """The names of the few files that a whole-file scan cannot serve: those without a byte, and the large ones."""
+    odd = {file.base_name: file.size for file in _price_files(spark, folder) if not 0 < file.size <= large_bytes}
+    return [name for name, size in odd.items() if not size], [name for name, size in odd.items() if size]
 
 
-def reject_empty_files(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
-    """The files without a single byte. No scan ever returns these, so they can only be found in the listing."""
-    lacking = ",".join(REQUIRED_COLUMNS)
-    return small_frame(spark, [(name, lacking) for name, size in sizes.items() if size == 0], REJECTED_SCHEMA)
+def reject_empty_files(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Report files without a single byte, which no scan ever returns."""
+    return small_frame(spark, [(name, ",".join(REQUIRED_COLUMNS)) for name in names], REJECTED_SCHEMA)
 
 
 def read_price_folder(spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> PriceLoad:
     """Parse a folder by the rules of :func:`parse_price_files`, splitting large files over several tasks."""
-    sizes = list_price_files(spark, folder)
-    scan = spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(folder)
+    empty, large = find_empty_and_large(spark, folder, max_whole_file_bytes)
+    scan = spark.read.format("binaryFile").options(**SCAN_OPTIONS).load(folder)
     small = parse_price_files(as_file_texts(scan.where(f"length <= {max_whole_file_bytes}"), folder))
-    bars, rejected = small.bars, small.rejected.unionByName(reject_empty_files(spark, sizes))
-    large_names = [name for name, size in sizes.items() if size > max_whole_file_bytes]
-    if not large_names:
-        return PriceLoad(bars, rejected)
-    large = _parse_large_files(spark, folder, large_names, max_whole_file_bytes)
-    return PriceLoad(bars.unionByName(large.bars), rejected.unionByName(large.rejected))
+    load = PriceLoad(small.bars, small.rejected.unionByName(reject_empty_files(spark, empty)))
+    return load + parse_in_splits(spark, folder, large) if large else load
 
 
 def describe_rejected(rejected: DataFrame, report_path: str) -> str | None:

@@ -1,22 +1,26 @@
 """Parquet tables that jobs can replace, upsert and append to without ever exposing half a write.
 
-Every write goes to a new numbered subfolder and counts only once its marker file exists. A job that is stopped leaves
-the table as it was, a frame that was read earlier stays valid, and nothing is deleted: :meth:`Store.superseded` tells
-a retention job what it may remove. A table has one writer at a time.
+Every write goes to a new numbered subfolder, a *part*, and counts only once its marker file exists. The marker names
+the parts that make up the table from then on, so a reader opens one marker however long the table's history is. A job
+that is stopped leaves the table as it was. A table has one writer at a time.
+
+Compaction removes old parts, but only those that the same object wrote, and one compaction late, so that a reader has
+time to finish. ``superseded()`` lists the others for a retention job.
 """
 
+import datetime
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelspark.columns import KEY
-from panelspark.functions.frames import empty_frame, summarize, with_columns
+from panelspark.functions.frames import empty_frame, with_columns
 from panelspark.functions.scalars import date
 from panelspark.functions.series import Series
 from panelspark.sources.filesystem import Folder
@@ -24,176 +28,260 @@ from panelspark.sources.filesystem import Folder
 _MARKER = "_COMMITTED"
 _PART_NAME = re.compile(r"\d{8}-[a-z0-9-]+")
 
+# The year of rows without a date, and of all rows of a table that is not kept by year.
+_UNDATED = 0
+
+type Day = datetime.date | None
+
 
 class StoreError(RuntimeError):
     """A table could not be written, or was read before its first write."""
 
 
 class _Parts:
-    """The committed writes in a folder, named ``<number>-<tag>``."""
+    """The writes in a folder, named ``<number>-<tag>``."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._spark = spark
-        self._path = path
         self._folder = Folder(spark, path)
+        self._own: set[str] = set()
 
     def _started(self) -> list[str]:
         return [name for name in self._folder.names() if _PART_NAME.fullmatch(name)]
 
-    def latest_first(self) -> Iterator[str]:
+    def _latest_first(self) -> Iterator[str]:
         return (name for name in reversed(self._started()) if self._folder.holds(f"{name}/{_MARKER}"))
 
-    def committed(self) -> list[str]:
-        return sorted(self.latest_first())
+    def _note(self, name: str):
+        return json.loads(self._folder.read_text(f"{name}/{_MARKER}"))
 
-    def commit(self, tag: str, save: Callable[[str], None], note: str = "") -> None:
-        """Let ``save`` fill a new subfolder, then make it count."""
+    def _begin(self, tag: str) -> str:
         try:
-            number = 1 + max((int(name[:8]) for name in self._started()), default=0)
-            name = f"{number:08d}-{tag}"
-            save(self.path_of(name))
-            self._folder.write_text(f"{name}/{_MARKER}", note)
-        except (Py4JError, PySparkException, OSError) as error:
-            raise StoreError(f"Cannot write the store at {self._path}; its earlier content is unchanged.") from error
+            self._folder.create()
+        except (Py4JError, OSError) as error:
+            raise StoreError(f"Cannot write the store at {self.path}.") from error
+        name = f"{1 + max((int(name[:8]) for name in self._started()), default=0):08d}-{tag}"
+        self._own.add(name)
+        return name
 
-    def path_of(self, name: str) -> str:
-        return f"{self._path}/{name}"
+    def _commit(self, name: str, note=None) -> None:
+        self._folder.write_text(f"{name}/{_MARKER}", json.dumps(note))
 
-    def write(self, frame: DataFrame, tag: str, by_year: bool = False) -> None:
-        writer = with_columns(frame, year="year(trade_date)").write.partitionBy("year") if by_year else frame.write
-        self.commit(tag, writer.parquet, note=frame.schema.json())
+    def _remove_own(self, names: Iterable[str]) -> None:
+        for name in self._own.intersection(names):
+            Folder(self._spark, f"{self.path}/{name}").remove()
+            self._own.remove(name)
 
-    def read(self, names: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{names[-1]}/{_MARKER}")))
-        return self._spark.read.schema(schema).parquet(*map(self.path_of, names), recursiveFileLookup=True)
 
+class _Table(_Parts):
+    """Rows in parts, each described by its ``name`` and the ``years`` of ``dated_by`` for which it counts."""
 
-class Store:
-    """A table with one row per ``key``: its latest snapshot, overlaid with the changes written since.
+    def __init__(self, spark: SparkSession, path: str, dated_by: str | None):
+        super().__init__(spark, path)
+        self._dated_by = dated_by
+        self._retiring: set[str] = set()
 
-    An upsert writes only the changed rows. After ``max_changes`` upserts they are folded into a new snapshot.
-    ``by_year`` keeps each year of a snapshot in its own files, so that filters on ``trade_date`` skip the others.
+    def _state(self) -> dict:
+        return next(map(self._note, self._latest_first()), {"parts": []})
+
+    def current_parts(self) -> list[str]:
+        """The subfolders that make up the table now, oldest first."""
+        return [part["name"] for part in self._state()["parts"]]
+
+    def superseded(self) -> list[str]:
+        """Paths of earlier versions, which only readers that started long ago still need."""
+        current = self.current_parts()
+        return [f"{self.path}/{name}" for name in sorted(self._latest_first()) if name not in current]
+
+    def _write(self, frame: DataFrame, tag: str) -> dict:
+        name = self._begin(tag)
+        path = f"{self.path}/{name}"
+        if self._dated_by:
+            dated = with_columns(frame, year=f"coalesce(year({self._dated_by}), {_UNDATED})")
+            dated.write.partitionBy("year").parquet(path)
+            entries = Folder(self._spark, path).names()
+            years = [int(entry.removeprefix("year=")) for entry in entries if entry.startswith("year=")]
+        else:
+            frame.write.parquet(path)
+            years = [_UNDATED]
+        return {"name": name, "years": years}
+
+    def _scan(self, parts: Iterable[dict], schema: StructType, since: Day = None, until: Day = None) -> DataFrame:
+        """The rows of some parts between two dates. Other years' files are never opened."""
+        frames = [empty_frame(self._spark, schema)]
+        for part in parts:
+            years = [y for y in part["years"] if (not since or y >= since.year) and (not until or y <= until.year)]
+            if years:
+                rows = self._spark.read.schema(schema).parquet(f"{self.path}/{part['name']}")
+                frames.append(rows.where(rows["year"].isin(years)).drop("year") if self._dated_by else rows)
+        rows = reduce(DataFrame.union, frames[1:] or frames)
+        rows = rows.where(f"{self._dated_by} >= {date(since)}") if since else rows
+        return rows.where(f"{self._dated_by} <= {date(until)}") if until else rows
+
+    def _compacted(self, rows: DataFrame) -> dict:
+        """Write rows as files of a good size, each with few months, so that date filters skip within a year too."""
+        if not self._dated_by:
+            return self._write(rows.hint("rebalance"), "compacted")
+        monthly = with_columns(rows, _month=f"trunc({self._dated_by}, 'month')").hint("rebalance", "_month")
+        return self._write(monthly.drop("_month"), "compacted")
+
+    def _retire(self) -> None:
+        self._remove_own(self._retiring)
+        self._retiring = self._own - set(self.current_parts())
+
+
+def _in_years(parts: Iterable[dict], is_wanted: Callable[[int], bool]) -> list[dict]:
+    narrowed = (part | {"years": list(filter(is_wanted, part["years"]))} for part in parts)
+    return [part for part in narrowed if part["years"]]
+
+
+class Store(_Table):
+    """A table with one row per ``key``: a snapshot, overlaid with the changes written since.
+
+    An upsert writes only the changed rows. ``by_year`` keeps each year of ``trade_date``, which must be in the key, in
+    its own files. After ``max_changes`` upserts, the years that they touched are written anew and the others stay.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str] = KEY, *, by_year: bool = False, max_changes: int = 16
     ):
-        self.path = path
-        self._spark = spark
+        super().__init__(spark, path, "trade_date" if by_year else None)
         self._key = tuple(key)
-        self._by_year = by_year
         self._max_changes = max_changes
-        self._parts = _Parts(spark, path)
-
-    def current_parts(self) -> list[str]:
-        """The subfolders that make up the table now: a snapshot, then its changes in order."""
-        parts = []
-        for name in self._parts.latest_first():
-            parts.insert(0, name)
-            if name.endswith("-snapshot"):
-                return parts
-        return []
-
-    def superseded(self) -> list[str]:
-        """Paths of earlier versions, which only readers that started before the last snapshot still need."""
-        current = self.current_parts()
-        return [f"{self.path}/{name}" for name in self._parts.committed() if name not in current]
 
     def exists(self) -> bool:
         return bool(self.current_parts())
 
     def replace(self, frame: DataFrame) -> None:
         """Make ``frame`` the table's whole content."""
-        self._parts.write(frame, "snapshot", self._by_year)
+        part = self._write(frame, "snapshot")
+        self._commit(part["name"], {"schema": frame.schema.jsonValue(), "parts": [part]})
 
     def upsert(self, rows: DataFrame, deleted: str | None = None) -> None:
         """Insert or overwrite ``rows`` by key; rows whose ``deleted`` column is true remove their key instead."""
         changes = rows.withColumnRenamed(deleted, "_deleted") if deleted else with_columns(rows, _deleted="false")
-        parts = self.current_parts()
-        if not parts:
+        state = self._state()
+        if not state["parts"]:
             self.replace(changes.where("NOT _deleted").drop("_deleted"))
             return
-        self._parts.write(changes, "changes")
-        if len(parts) >= self._max_changes:
-            self.replace(self.read())
-
-    def _without_keys(self, snapshot: DataFrame, keys: DataFrame) -> DataFrame:
-        """Changes are mostly recent, so the earlier years of a yearly snapshot bypass the join."""
-        earliest = summarize(keys, [], day="min(trade_date)").first().day if self._by_year else None
-        is_recent = f"trade_date >= {date(earliest.replace(month=1, day=1))}" if earliest else "true"
-        recent = snapshot.where(is_recent).join(keys, list(self._key), "left_anti")
-        return snapshot.where(f"NOT {is_recent}").unionByName(recent)
-
-    def read(self, schema_if_missing: str | StructType | None = None) -> DataFrame:
-        """The table as it is now; later writes do not affect the returned frame."""
-        parts = self.current_parts()
-        if not parts:
+        part = self._write(changes, "changes")
+        if not part["years"] or (not self._dated_by and self._scan([part], changes.schema).isEmpty()):
+            self._remove_own([part["name"]])
+            return
+        state["parts"].append(part)
+        self._commit(part["name"], state)
+        settled, changed, pending = self._layers(state["parts"])
+        if len(pending) >= self._max_changes:
+            folded = self._compacted(self._overlay(changed, pending, state["schema"]))
+            self._commit(folded["name"], state | {"parts": [*settled, folded]})
+            self._retire()
+
+    @staticmethod
+    def _layers(parts: list[dict]) -> tuple[list[dict], list[dict], list[dict]]:
+        """The snapshot's years without changes, its years with changes, and those changes."""
+        pending = [part for part in parts if part["name"].endswith("-changes")]
+        touched = {year for part in pending for year in part["years"]}
+        snapshot = parts[: len(parts) - len(pending)]
+        return _in_years(snapshot, lambda year: year not in touched), _in_years(snapshot, touched.__contains__), pending
+
+    def _overlay(self, snapshot: list[dict], pending: list[dict], schema: dict, *period: Day) -> DataFrame:
+        rows = self._scan(snapshot, StructType.fromJson(schema), *period)
+        flagged = StructType.fromJson(schema).add("_deleted", "boolean")
+        numbered = (with_columns(self._scan([part], flagged, *period), _part=str(n)) for n, part in enumerate(pending))
+        changes = reduce(DataFrame.union, numbered)
+        unchanged = rows.join(changes.select(*self._key), list(self._key), "left_anti")
+        if len(pending) > 1:
+            changes = with_columns(changes, _age=Series(self._key, "_part DESC").row_number()).where("_age = 1")
+        return changes.where("NOT _deleted").select(*rows.columns).unionByName(unchanged)
+
+    def read(
+        self, schema_if_missing: str | StructType | None = None, *, since: Day = None, until: Day = None
+    ) -> DataFrame:
+        """The table as it is now, or a period of one that is kept by year. Later writes do not affect the frame."""
+        state = self._state()
+        if not state["parts"]:
             if schema_if_missing is None:
                 raise StoreError(f"No store has been written at {self.path}.")
             return empty_frame(self._spark, schema_if_missing)
-        snapshot = self._parts.read(parts[:1])
-        if len(parts) == 1:
-            return snapshot
-        changes = self._parts.read(parts[1:])
-        unchanged = self._without_keys(snapshot, changes.select(*self._key))
-        if len(parts) > 2:
-            newest_first = Series(self._key, "_file DESC")
-            changes = with_columns(changes, _file="_metadata.file_path")
-            changes = with_columns(changes, _age=newest_first.row_number()).where("_age = 1")
-        return unchanged.union(changes.where("NOT _deleted").select(*snapshot.columns))
-
-
-class BatchLog:
-    """An append-only table that takes each micro-batch exactly once, however often a restart replays it."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._schema = StructType.fromDDL(schema)
-        self._parts = _Parts(spark, path)
+        settled, changed, pending = self._layers(state["parts"])
+        rows = self._scan(settled, StructType.fromJson(state["schema"]), since, until)
+        return rows.union(self._overlay(changed, pending, state["schema"], since, until)) if pending else rows
 
-    def _batches(self) -> dict[int, str]:
-        return {int(name.rpartition("-")[2]): name for name in self._parts.committed()}
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows unless they are there already, and return them as stored."""
-        if batch_id not in self._batches():
-            self._parts.write(rows.select(*self._schema.names), f"batch-{batch_id}")
-        return self._parts.read([self._batches()[batch_id]])
+class BatchLog(_Table):
+    """An append-only table that takes each micro-batch exactly once, however often a restart replays it.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of earlier batches: what a replayed batch saw the first time."""
-        names = [name for batch_id, name in self._batches().items() if before is None or batch_id < before]
-        return self._parts.read(names) if names else empty_frame(self._spark, self._schema)
+    Batch ids must ascend. Whenever ``fan_in`` parts hold equally many batches they are merged, so the number of parts,
+    and the times that a row is written, grow only with the logarithm of the number of batches.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None, fan_in: int = 8):
+        super().__init__(spark, path, dated_by)
+        self._schema = StructType.fromDDL(schema)
+        self._fan_in = fan_in
 
-class ModelStore:
+    def last_batch(self) -> int | None:
+        return max((part["batch"] for part in self._state()["parts"]), default=None)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows unless they are there already, and return them as stored."""
+        parts = self._state()["parts"]
+        if parts and parts[-1]["batch"] > batch_id:
+            raise StoreError(f"The log at {self.path} is already past batch {batch_id}.")
+        if not parts or parts[-1]["batch"] < batch_id:
+            merged = self._merged(parts)
+            part = self._write(rows.select(*self._schema.names), "batch") | {"batch": batch_id, "level": 0}
+            self._commit(part["name"], {"parts": [*merged, part]})
+            if merged != parts:
+                self._retire()
+            parts = [part]
+        return self._scan(parts[-1:], self._schema)
+
+    def _merged(self, parts: list[dict]) -> list[dict]:
+        older, latest = parts[: -self._fan_in], parts[-self._fan_in :]
+        if len(latest) < self._fan_in or latest[0]["level"] != latest[-1]["level"]:
+            return parts
+        part = self._compacted(self._scan(latest, self._schema))
+        return self._merged([*older, part | {"batch": latest[-1]["batch"], "level": latest[0]["level"] + 1}])
+
+    def read(self, before: int | None = None, *, since: Day = None, until: Day = None) -> DataFrame:
+        """All rows or those of a period. ``before`` leaves out the latest batch, so a replay sees what it first saw."""
+        parts = [part for part in self._state()["parts"] if before is None or part["batch"] < before]
+        return self._scan(parts, self._schema, since, until)
+
+
+class ModelStore(_Parts):
     """Fitted pipelines, of which the one saved last is current."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._parts = _Parts(spark, path)
+    def _current(self) -> str | None:
+        latest = next(self._latest_first(), "")
+        return latest if latest.endswith("-model") else None
 
     def exists(self) -> bool:
-        return bool(self._parts.committed())
+        return self._current() is not None
 
-    def save(self, pipeline: PipelineModel) -> None:
-        self._parts.commit("model", pipeline.save)
+    def save(self, pipeline: PipelineModel | None) -> None:
+        """Make ``pipeline`` current; None withdraws the current one."""
+        name = self._begin("model" if pipeline else "withdrawn")
+        if pipeline:
+            pipeline.save(f"{self.path}/{name}")
+        self._commit(name)
 
     def load(self) -> PipelineModel:
-        saved = self._parts.committed()
-        if not saved:
+        if not (name := self._current()):
             raise StoreError(f"No model has been saved at {self.path}.")
-        return PipelineModel.load(self._parts.path_of(saved[-1]))
-
+        return PipelineModel.load(f"{self.path}/{name}")
 
-class Journal:
-    """A durable list of the steps that a job has finished."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._parts = _Parts(spark, path)
+class Journal(_Parts):
+    """A job's durable progress: a few values by name, which change together or not at all."""
 
-    def record(self, step: str) -> None:
-        self._parts.commit(step, lambda path: None)
+    def read(self) -> dict:
+        return next(map(self._note, self._latest_first()), {})
 
-    def steps(self) -> list[str]:
-        return [name.partition("-")[2] for name in self._parts.committed()]
+    def record(self, **values) -> None:
+        """Set some values, which JSON must be able to hold, and keep the others."""
+        earlier, name = set(self._own), self._begin("progress")
+        self._commit(name, self.read() | values)
+        self._remove_own(earlier)

@@ -7,19 +7,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelspark.columns import BAR_VALUES, KEY
 from panelspark.functions.frames import summarize, with_columns
-from panelspark.functions.scalars import date
+from panelspark.functions.scalars import utc_date
 from panelspark.jobs.incremental import FirstBars
 from panelspark.sources import price_files
+from panelspark.sources.price_files import MAX_WHOLE_FILE_BYTES
+from panelspark.sources.scratch import scratch_scope
 from panelspark.sources.stores import BatchLog, Store
 from panelspark.sources.tables import SCHEMAS
-from panelspark.streaming.base import StreamJob, read_landed
+from panelspark.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
 _RAW_PANEL_SCHEMA = "asset string, row_no bigint, trade_date date" + "".join(f", {name} double" for name in BAR_VALUES)
 
-# The UTC date of arrival, whatever the session's time zone.
-_LOAD_DATE = "date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))"
 _FAULTS = {
     "undated_rows": "trade_date IS NULL",
     "late_rows": "datediff(load_date, trade_date) > 1",
@@ -29,25 +29,36 @@ _FAULTS = {
 
 
 class PriceFileStream(StreamJob):
-    """Load CSV price files as they land in a folder, each whole and once, and report those that are rejected."""
+    """Load CSV price files as they land in a folder, each whole and once, and report those that are rejected.
 
-    def __init__(self, spark: SparkSession, folder: str, output: str):
+    Files over ``max_whole_file_bytes`` are parsed in splits.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, output: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    ):
         super().__init__(spark, output)
+        self._max_whole_file_bytes = max_whole_file_bytes
         self._folder = folder
         self._bars = BatchLog(spark, f"{output}/bars", _RAW_PANEL_SCHEMA)
         self._rejected = BatchLog(spark, f"{output}/rejected_files", price_files.REJECTED_SCHEMA)
 
     def _writer(self) -> DataStreamWriter:
-        reader = self.spark.readStream.format("binaryFile").schema(price_files.WHOLE_FILE_SCHEMA)
-        files = reader.options(**price_files.LISTING_OPTIONS).load(self._folder, maxFileAge="36500d")
-        return price_files.as_file_texts(files, self._folder).writeStream.foreachBatch(self._load)
-
+        reader = self._reader(price_files.WHOLE_FILE_SCHEMA).format("binaryFile").options(**price_files.SCAN_OPTIONS)
+        files, is_small = reader.load(self._folder, maxFileAge="36500d"), f"length <= {self._max_whole_file_bytes}"
+        # Of a large file the stream carries only the name, so its content is never read in one piece.
+        named = files.where(f"NOT {is_small}").selectExpr("path", "binary(NULL) AS content")
+        landed = files.where(is_small).select("path", "content").union(named)
+        return price_files.as_file_texts(landed, self._folder).writeStream.foreachBatch(self._load)
+
+    @scratch_scope()
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        load = price_files.parse_price_files(files)
+        load = price_files.parse_price_files(files.where("file_text IS NOT NULL"))
+        # A batch has a bounded size, and so only a few large files.
+        if large := [file.file_path for file in files.where("file_text IS NULL").collect()]:
+            load += price_files.parse_in_splits(self.spark, self._folder, large)
         self._bars.append(load.bars, batch_id)
-        empty = price_files.reject_empty_files(self.spark, price_files.list_price_files(self.spark, self._folder))
-        newly_empty = empty.join(self._rejected.read(before=batch_id), "file_path", "left_anti")
-        rejected = self._rejected.append(load.rejected.unionByName(newly_empty), batch_id)
+        rejected = self._rejected.append(load.rejected, batch_id)
         if message := price_files.describe_rejected(rejected, f"{self.output}/rejected_files"):
             log.warning(message)
 
@@ -56,8 +67,9 @@ class PriceFileStream(StreamJob):
         return self._bars.read()
 
     def rejected(self) -> DataFrame:
-        """The rejected files so far, with the columns that they lack."""
-        return self._rejected.read()
+        """The rejected files so far, with the columns that they lack. Empty files are looked for now, not per batch."""
+        empty, _ = price_files.find_empty_and_large(self.spark, self._folder, self._max_whole_file_bytes)
+        return self._rejected.read().union(price_files.reject_empty_files(self.spark, empty))
 
 
 class FirstBarStream(StreamJob):
@@ -70,7 +82,7 @@ class FirstBarStream(StreamJob):
         self._undated = BatchLog(spark, f"{output}/undated", SCHEMAS["price_bars"])
 
     def _writer(self) -> DataStreamWriter:
-        return read_landed(self.spark, self._landing, "price_bars").writeStream.foreachBatch(self._merge)
+        return self._landed(self._landing, "price_bars").writeStream.foreachBatch(self._merge)
 
     def _merge(self, bars: DataFrame, batch_id: int) -> None:
         self._undated.append(bars.where("trade_date IS NULL"), batch_id)
@@ -95,11 +107,11 @@ class FeedQualityStream(StreamJob):
         super().__init__(spark, output)
         self._landing = landing
         counts = ", ".join(f"{name} bigint" for name in ("row_count", *_FAULTS))
-        self._tallies = BatchLog(spark, f"{output}/tallies", f"load_date date, asset string, {counts}")
+        self._tallies = BatchLog(spark, f"{output}/tallies", f"load_date date, asset string, {counts}", "load_date")
         self._days = Store(spark, f"{output}/days", ["load_date"])
 
     def _writer(self) -> DataStreamWriter:
-        return read_landed(self.spark, self._landing, "price_bars").writeStream.foreachBatch(self._count)
+        return self._landed(self._landing, "price_bars").writeStream.foreachBatch(self._count)
 
     @staticmethod
     def _per_day(tallies: DataFrame) -> DataFrame:
@@ -109,11 +121,11 @@ class FeedQualityStream(StreamJob):
 
     def _count(self, bars: DataFrame, batch_id: int) -> None:
         faults = {name: f"count_if({condition})" for name, condition in _FAULTS.items()}
-        arrivals = with_columns(bars, load_date=_LOAD_DATE)
+        arrivals = with_columns(bars, load_date=utc_date("received_at"))
         tally = summarize(arrivals, ["load_date", "asset"], row_count="count(*)", **faults)
         earliest = summarize(self._tallies.append(tally, batch_id), [], day="min(load_date)").first().day
         if earliest:
-            self._days.upsert(self._per_day(self._tallies.read().where(f"load_date >= {date(earliest)}")))
+            self._days.upsert(self._per_day(self._tallies.read(since=earliest)))
 
     def days(self) -> DataFrame:
         """One row per day of arrival so far."""

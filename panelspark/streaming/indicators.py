@@ -4,6 +4,7 @@ Bars must land in ``seq`` order. A bar is accepted if it has a weekday date and
 bar accepted before for its asset.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,23 +20,27 @@ from panelspark.functions.scalars import finite, is_weekday
 from panelspark.operators.exponential import smoothing_factor
 from panelspark.operators.pairs import ZSCORE_ROWS, Thresholds, bars_by_leg
 from panelspark.sources.scratch import materialize
-from panelspark.streaming.base import StreamJob, read_landed
+from panelspark.streaming.base import StreamJob
 
 MACD_COLUMNS = ("ema_fast", "ema_slow", "macd", "macd_signal", "macd_hist")
 
 # Dates travel as day numbers. This one is earlier than any date, so a bar that carries it is never accepted.
 _NO_DAY = -(2**31) + 1
 
+_BATCHES_PER_COLLAPSE = 100
+
 
 def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce one input split to the first copy of each bar, so that a re-sent asset does not flood its task.
+    """Reduce a task's rows to the first copy of each bar, with the number of ``copies``. Later ones are never accepted.
 
-    Spark allows no streaming aggregation ahead of custom state. Later copies can never be accepted anyway.
+    This stands in for an aggregation, which Spark does not allow ahead of custom state.
     """
-    if split := list(batches):
-        copies = pa.Table.from_batches(split).sort_by("seq").group_by(["asset", "day"], use_threads=False)
-        firsts = copies.aggregate([("seq", "min"), ("close", "first"), ("seq", "count")])
-        yield from firsts.rename_columns(["asset", "day", "seq", "close", "copies"]).to_batches()
+    firsts = []
+    for some in itertools.batched(batches, _BATCHES_PER_COLLAPSE):
+        copies = pa.Table.from_batches([*firsts, *some]).sort_by("seq").group_by(["asset", "day"], use_threads=False)
+        merged = copies.aggregate([("seq", "min"), ("close", "first"), ("copies", "sum")])
+        firsts = pa.table(merged.columns, schema=some[0].schema).to_batches()
+    yield from firsts
 
 
 def _continued_average(values: np.ndarray, span: int, previous: list[float]) -> np.ndarray:
@@ -86,10 +91,11 @@ class AcceptedBarStream(StreamJob):
 
         close = finite("close_price")
         day = f"IF({is_weekday('trade_date')} AND {close} IS NOT NULL, unix_date(trade_date), {_NO_DAY})"
-        bars = read_landed(self.spark, self._landing, "price_bars")
-        firsts = bars.selectExpr("asset", f"{day} AS day", "seq", f"{close} AS close").mapInArrow(
-            _collapse_copies, "asset string, day int, seq bigint, close double, copies bigint"
-        )
+        bars = self._landed(self._landing, "price_bars")
+        copies = bars.selectExpr("asset", f"{day} AS day", "seq", f"{close} AS close", "1L AS copies")
+        # Within each split and then across them, so an asset reaches its state with one row per date at most.
+        by_bar = copies.mapInArrow(_collapse_copies, copies.schema).repartition("asset", "day")
+        firsts = by_bar.mapInArrow(_collapse_copies, copies.schema)
         rows = firsts.groupBy("asset").applyInPandasWithState(
             accept, self._schema, "last_day int, last_row array<double>", "append", GroupStateTimeout.NoTimeout
         )
@@ -105,7 +111,7 @@ class AcceptedBarStream(StreamJob):
 
     def bar_stream(self) -> DataFrame:
         """The accepted bars as a stream, for jobs that build on this one."""
-        return self._accepted(self.spark.readStream.schema(self._schema).parquet(self._path))
+        return self._accepted(self._reader(self._schema).parquet(self._path))
 
     def refused(self) -> DataFrame:
         """Per asset, the number of bars that were not accepted."""

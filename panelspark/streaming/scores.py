@@ -1,5 +1,7 @@
 """Streams of alpha scores: keep them smoothed, and match them with their bars."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,10 +11,12 @@ from panelspark.functions.scalars import finite
 from panelspark.functions.series import BY_ASSET, Series
 from panelspark.operators.calendar import on_dates, trading_dates
 from panelspark.operators.signals import latest_signals, with_smoothed_signal
+from panelspark.sources.scratch import materialize, scratch_scope
 from panelspark.sources.stores import BatchLog, Store
-from panelspark.streaming.base import StreamJob, read_landed
+from panelspark.streaming.base import StreamJob
 
 _MICROS_PER_HOUR = 3_600_000_000
+_LEAD_DAYS_PER_ROW = 14
 
 
 class SmoothedSignalStream(StreamJob):
@@ -24,19 +28,29 @@ class SmoothedSignalStream(StreamJob):
         super().__init__(spark, output)
         self._landing = landing
         self._window = window
-        self._store = Store(spark, f"{output}/signals")
+        self._store = Store(spark, f"{output}/signals", by_year=True)
 
     def _writer(self) -> DataStreamWriter:
-        return read_landed(self.spark, self._landing, "alpha_signals").writeStream.foreachBatch(self._merge)
+        return self._landed(self._landing, "alpha_signals").writeStream.foreachBatch(self._merge)
 
     def _stored_around(self, scores: DataFrame) -> DataFrame:
-        """Each scored asset's stored rows from its earliest new score on, and the few that lead up to it."""
-        earliest = summarize(scores, ["asset"], earliest="min(trade_date)")
-        stored = self._store.read(self._SCHEMA).join(earliest, "asset")
+        """Each scored asset's stored rows from its earliest new score on, and the few that lead up to it.
+
+        Those are looked for in recent months first. Older files are opened only if some asset has too few there.
+        """
+        earliest = materialize(summarize(scores, ["asset"], earliest="min(trade_date)"), "scored-assets")
+        since = summarize(earliest, [], day=f"date_sub(min(earliest), {_LEAD_DAYS_PER_ROW * self._window})").first().day
+        stored = self._store.read(self._SCHEMA, since=since).join(earliest, "asset")
+        leading = summarize(stored.where("trade_date < earliest"), ["asset"], rows="count(*)")
+        short = earliest.join(leading, "asset", "left").where(f"coalesce(rows, 0) < {self._window - 1}").drop("rows")
+        if self._store.exists() and not short.isEmpty():
+            distant = self._store.read(until=since - datetime.timedelta(days=1))
+            stored = stored.union(distant.join(short, "asset"))
         latest_first = Series(("asset",), "trade_date DESC")
         older = with_columns(stored.where("trade_date < earliest"), age=latest_first.row_number())
         return stored.where("trade_date >= earliest").union(older.where(f"age < {self._window}").drop("age"))
 
+    @scratch_scope()
     def _merge(self, scores: DataFrame, batch_id: int) -> None:
         """One upsert of the rows within a window of a winning score; a replayed batch has none."""
         stored = self._stored_around(scores).selectExpr(*KEY, "seq", SIGNAL, "seq AS stored_seq")
@@ -72,12 +86,12 @@ class SignalBarStream(StreamJob):
         super().__init__(spark, output)
         self._landings = {"alpha_signals": signal_landing, "price_bars": bar_landing}
         self._max_hours = max_hours
-        self._signals = BatchLog(spark, f"{output}/signals", self._EVENT_SCHEMA)
-        self._bars = BatchLog(spark, f"{output}/first_bars", self._EVENT_SCHEMA)
+        self._signals = BatchLog(spark, f"{output}/signals", self._EVENT_SCHEMA, dated_by="trade_date")
+        self._bars = BatchLog(spark, f"{output}/first_bars", self._EVENT_SCHEMA, dated_by="trade_date")
         self._matches = BatchLog(spark, f"{output}/matches", self._MATCH_SCHEMA)
 
     def _events(self, table: str, value: str) -> DataFrame:
-        rows = read_landed(self.spark, self._landings[table], table).where("trade_date IS NOT NULL")
+        rows = self._landed(self._landings[table], table).where("trade_date IS NOT NULL")
         return rows.selectExpr(
             *KEY, "seq", f"{finite(value)} AS value", "unix_micros(received_at) AS received", f"'{table}' AS feed"
         )
@@ -93,7 +107,8 @@ class SignalBarStream(StreamJob):
 
     def _match(self, events: DataFrame, batch_id: int) -> None:
         dates = trading_dates(events)
-        old_signals, old_bars = (on_dates(table.read(before=batch_id), dates) for table in (self._signals, self._bars))
+        period = {"since": min(dates, default=None), "until": max(dates, default=None)}
+        old_signals, old_bars = (on_dates(log.read(batch_id, **period), dates) for log in (self._signals, self._bars))
         signals = events.where("feed = 'alpha_signals'").drop("feed").distinct()
         firsts = {name: f"min_by({name}, seq)" for name in ("value", "received")}
         bars = summarize(events.where("feed = 'price_bars'"), KEY, seq="min(seq)", **firsts)
