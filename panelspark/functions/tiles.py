@@ -1,4 +1,8 @@
-"""What one task does with a tile: correlate two blocks of assets, and keep only the little that a screen asks for."""
+"""What one task does with two blocks of assets: correlate them tile by tile, and keep the little that a screen wants."""
+
+import itertools
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -6,17 +10,16 @@ import pyarrow as pa
 PAIR_SCHEMA = "asset_a string, asset_b string, return_count bigint, correlation double, score double"
 LINK_SCHEMA = "asset string, root string, link_count bigint"
 
+TILE_ASSETS = 1024
+
 # Pairs are compared by their correlation to this many decimals, so that floating-point noise breaks no ties.
 SCORE_DECIMALS = 9
 
 # Below this ratio of variance to mean square, sums of products lose digits and a pair is computed the long way.
 _WELL_CONDITIONED = 1e-4
 _RECOMPUTED_AT_ONCE = 2048
-
-
-def tile_count(blocks: int) -> int:
-    """How many tiles cover all pairs among that many blocks."""
-    return blocks * (blocks + 1) // 2
+_ROUNDING_SLACK = 10.0**-SCORE_DECIMALS
+_PAIR_FIELDS = "first,second,return_count,correlation,score"
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -56,66 +59,127 @@ def pairwise_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarr
     return counts.astype(np.int64), np.where(defined, np.clip(correlations, -1, 1), np.nan)
 
 
-class Tile:
-    """The correlations between two blocks of assets, or within one. Each pair of assets occurs once.
+def _unit_rows(returns: np.ndarray) -> np.ndarray:
+    """Centre rows and scale them to length one, so that their products are correlations. Gaps and constants give NaN."""
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        units = returns - returns.min(axis=1, keepdims=True, initial=np.inf)
+        units -= units.sum(axis=1, keepdims=True) / returns.shape[1]
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+    return units
+
+
+class _Tile(NamedTuple):
+    """The correlations of some assets with some others; minus infinity where undefined or counted elsewhere."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+    correlations: np.ndarray
+
+    def transposed(self) -> "_Tile":
+        return _Tile(self.columns, self.rows, self.counts.T, self.correlations.T)
+
+    def pairs(self, min_scores: np.ndarray | float) -> np.recarray:
+        """The cells that reach one score, or that of their row."""
+        min_scores = np.broadcast_to(min_scores, len(self.rows))
+        cells = np.nonzero(self.correlations >= min_scores[:, None] - _ROUNDING_SLACK)
+        values = self.correlations[cells].clip(-1, 1)
+        fields = self.rows[cells[0]], self.columns[cells[1]], self.counts[cells], values, values.round(SCORE_DECIMALS)
+        return np.rec.fromarrays(fields, names=_PAIR_FIELDS)[fields[-1] >= min_scores[cells[0]]]
+
+
+def _nth_best(values: np.ndarray, count: int) -> np.ndarray | float:
+    """The score of the ``count``-th largest value along the last axis."""
+    if values.shape[-1] < count:
+        return -np.inf
+    return np.partition(values, -count)[..., -count].clip(max=1).round(SCORE_DECIMALS)
+
+
+class BlockPair:
+    """The assets of two blocks, or of one. Each pair of assets between them occurs in one tile.
 
     Assets are identified by their position in name order, which also settles ties.
     """
 
-    def __init__(self, members: pa.Table):
+    def __init__(self, members: pa.Table, tile_assets: int = TILE_ASSETS):
         members = members.sort_by("asset")
-        returns, blocks = as_matrix(members["returns"]), members["block"].to_numpy()
-        self.tiles_in_scope = tile_count(members["blocks"][0].as_py())
         self._names = members["asset"].combine_chunks()
-        self._rows, self._columns = (
-            np.flatnonzero(blocks == members[side][0].as_py()) for side in ("row_block", "column_block")
-        )
-        self._counts, self._correlations = pairwise_correlations(returns[self._rows], returns[self._columns])
-        self._scores = np.nan_to_num(self._correlations.round(SCORE_DECIMALS), nan=-np.inf)
-        if members["row_block"][0] == members["column_block"][0]:
-            self._scores[np.tril_indices(len(self._rows))] = -np.inf
-
-    def _pairs(self, cells: tuple[np.ndarray, np.ndarray], first: np.ndarray, second: np.ndarray) -> pa.Table:
-        return pa.table(
-            {
-                "asset_a": self._names.take(first),
-                "asset_b": self._names.take(second),
-                "return_count": self._counts[cells],
-                "correlation": self._correlations[cells],
-                "score": self._scores[cells],
-            }
-        )
+        # No asset has a return on the first date.
+        self._returns = as_matrix(members["returns"])[:, 1:]
+        self._units = _unit_rows(self._returns)
+        self._is_regular = np.isclose(np.einsum("ij,ij->i", self._units, self._units), 1)
+        blocks = members["block"].to_numpy()
+        sides = dict.fromkeys(members[side][0].as_py() for side in ("row_block", "column_block"))
+        self._strips = [self._cut(blocks == block, tile_assets) for block in sides]
+
+    def _cut(self, in_block: np.ndarray, size: int) -> list[np.ndarray]:
+        """Assets with gaps get strips of their own, as they need six matrix products where the others need one."""
+        kinds = (np.flatnonzero(in_block & (self._is_regular == regular)) for regular in (True, False))
+        return [assets[start : start + size] for assets in kinds for start in range(0, len(assets), size)]
+
+    def _tiles(self) -> Iterator[_Tile]:
+        within_one = itertools.combinations_with_replacement(self._strips[0], 2)
+        for rows, columns in itertools.product(*self._strips) if len(self._strips) == 2 else within_one:
+            if self._is_regular[rows[0]] and self._is_regular[columns[0]]:
+                correlations = self._units[rows] @ self._units[columns].T
+                counts = np.broadcast_to(self._returns.shape[1], correlations.shape)
+            else:
+                counts, correlations = pairwise_correlations(self._returns[rows], self._returns[columns])
+                correlations[np.isnan(correlations)] = -np.inf
+            if rows is columns:
+                correlations[np.tri(len(rows), dtype=bool)] = -np.inf
+            yield _Tile(rows, columns, counts, correlations)
+
+    def _named(self, found: list[np.ndarray]) -> pa.Table:
+        pairs = np.concatenate([np.recarray(0, formats="i8,i8,i8,f8,f8", names=_PAIR_FIELDS), *found])
+        first, second, *numbers = (np.ascontiguousarray(pairs[field]) for field in pairs.dtype.names)
+        columns = [self._names.take(first), self._names.take(second), *numbers]
+        return pa.table(columns, ["asset_a", "asset_b", *pairs.dtype.names[2:]])
 
     def best_pairs(self, count: int | None, min_score: float = -1.0) -> pa.Table:
         """The best ``count`` pairs that reach ``min_score``, or all of them, each with its lesser name first."""
-        if count is not None and count < self._scores.size:
-            min_score = max(min_score, np.partition(self._scores, -count, axis=None)[-count])
-        rows, columns = np.nonzero(self._scores >= min_score)
-        first, second = np.sort([self._rows[rows], self._columns[columns]], axis=0)
-        best = np.lexsort((second, first, -self._scores[rows, columns]))[:count]
-        return self._pairs((rows[best], columns[best]), first[best], second[best])
-
-    def nearest_peers(self, count: int) -> pa.Table:
-        """Each asset, as ``asset_a``, with its best ``count`` partners in this tile."""
         found = []
-        for scores, direction in ((self._scores, 1), (self._scores.T, -1)):
-            nearest = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            own, place = np.nonzero(np.isfinite(np.take_along_axis(scores, nearest, axis=1)))
-            rows, columns = (own, nearest[own, place])[::direction]
-            found.append(self._pairs((rows, columns), *(self._rows[rows], self._columns[columns])[::direction]))
-        return pa.concat_tables(found)
+        for tile in self._tiles():
+            if count:
+                contenders = tile.correlations[tile.correlations >= min_score - _ROUNDING_SLACK]
+                min_score = max(min_score, _nth_best(contenders, count))
+            pairs = tile.pairs(min_score)
+            pairs["first"], pairs["second"] = np.sort([pairs["first"], pairs["second"]], axis=0)
+            found.append(pairs)
+            if count is not None:
+                pairs = np.concatenate(found)
+                found = [pairs[np.lexsort((pairs["second"], pairs["first"], -pairs["score"]))[:count]]]
+        return self._named(found)
+
+    def nearest_peers(self, count: int, min_score: float = -1.0) -> pa.Table:
+        """Each asset, as ``asset_a``, with its best ``count`` partners here that reach ``min_score``."""
+        floors, by_strip = np.full(len(self._names), float(min_score)), {}
+        for tile in (view for tile in self._tiles() for view in (tile, tile.transposed())):
+            earlier = by_strip.get(tile.rows[0])
+            if earlier is None:
+                floors[tile.rows] = np.maximum(min_score, _nth_best(tile.correlations, count))
+            pairs = tile.pairs(floors[tile.rows])
+            pairs = pairs if earlier is None else np.concatenate([earlier, pairs])
+            pairs = pairs[np.lexsort((pairs["second"], -pairs["score"], pairs["first"]))]
+            ranks = 1 + np.arange(len(pairs)) - np.searchsorted(pairs["first"], pairs["first"])
+            floors[pairs["first"][ranks == count]] = pairs["score"][ranks == count]
+            by_strip[tile.rows[0]] = pairs[ranks <= count]
+        return self._named(list(by_strip.values()))
 
     def links(self, min_score: float) -> pa.Table:
-        """Each linked asset's number of links, and the least asset that it can reach within this tile.
+        """Each linked asset's number of links, and the least asset that it can reach within these blocks.
 
         One row per asset connects the same groups as all the links would, however dense these are.
         """
-        rows, columns = np.nonzero(self._scores >= min_score)
-        ends = np.array([self._rows[rows], self._columns[columns]])
-        roots = np.arange(len(self._names))
-        while not np.array_equal(*(labels := roots[ends])):
-            np.minimum.at(roots, labels.max(axis=0), labels.min(axis=0))
-            roots = roots[roots]
-        linked, link_counts = np.unique(ends, return_counts=True)
-        names = self._names
-        return pa.table({"asset": names.take(linked), "root": names.take(roots[linked]), "link_count": link_counts})
+        roots, link_counts = np.arange(len(self._names)), np.zeros(len(self._names), np.int64)
+        for tile in self._tiles():
+            pairs = tile.pairs(min_score)
+            ends = np.array([pairs["first"], pairs["second"]])
+            link_counts += np.bincount(ends.ravel(), minlength=len(roots))
+            while not np.array_equal(*(labels := roots[ends])):
+                np.minimum.at(roots, labels.max(axis=0), labels.min(axis=0))
+                while not np.array_equal(roots, jumped := roots[roots]):
+                    roots = jumped
+        linked, names = np.flatnonzero(link_counts), self._names
+        columns = {"asset": names.take(linked), "root": names.take(roots[linked]), "link_count": link_counts[linked]}
+        return pa.table(columns)

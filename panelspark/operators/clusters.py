@@ -1,21 +1,18 @@
 """Groups of assets that are linked by high correlation, and books of pairs that share no asset."""
 
+import dataclasses
 import functools
-import math
+import logging
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelspark.columns import PAIR
-from panelspark.functions.frames import summarize, with_columns
-from panelspark.functions.tiles import LINK_SCHEMA, PAIR_SCHEMA, Tile
-from panelspark.operators.correlation import ReturnVectors, map_tiles
+from panelspark.functions.frames import empty_frame, summarize, with_columns
+from panelspark.functions.tiles import LINK_SCHEMA
+from panelspark.operators.correlation import ReturnVectors, nearest_peers
 from panelspark.sources.scratch import materialize
 
-CANDIDATES_PER_PASS = 500_000
-
-_BOOK_SCHEMA = "scope string, asset_a string, asset_b string, correlation double, is_unfinished boolean"
+log = logging.getLogger(__name__)
 
 
 def _is_flat(edges: DataFrame) -> bool:
@@ -49,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def correlated_clusters(vectors: ReturnVectors, min_correlation: float = 0.7) -> DataFrame:
     """Per asset with a link: the least name in its cluster, the cluster's size, and its own number of links."""
-    links = materialize(vectors.map_all_tiles(lambda tile: tile.links(min_correlation), LINK_SCHEMA), "links")
+    links = materialize(vectors.map_all_blocks(lambda blocks: blocks.links(min_correlation), LINK_SCHEMA), "links")
     roots = connected_components(links.selectExpr("asset AS child", "root AS parent"))
     linked = summarize(links, ["asset"], link_count="sum(link_count)")
     members = linked.join(roots.withColumnRenamed("child", "asset"), "asset", "left")
@@ -65,50 +62,40 @@ def assign_clusters(assets: DataFrame, clusters: DataFrame) -> DataFrame:
     return named.fillna({"cluster_size": 1, "link_count": 0})
 
 
-def _leading_candidates(tile: Tile, per_cluster: int, min_correlation: float) -> pa.Table:
-    """A tile's share of its cluster's best candidates. If it may have more, the last one is marked ``is_cutoff``."""
-    quota = math.ceil(per_cluster / tile.tiles_in_scope)
-    best = tile.best_pairs(quota, min_correlation)
-    return best.append_column("is_cutoff", pa.array(np.arange(len(best)) == quota - 1))
+def _legs(pairs: DataFrame, name: str = "asset") -> DataFrame:
+    return pairs.selectExpr(f"explode(array(asset_a, asset_b)) AS {name}")
 
 
-def _take_greedily(candidates: pa.Table) -> pa.Table:
-    """Walk one cluster's candidates from the best down, taking each whose assets are both still free.
+def _take_mutual_best(peers: DataFrame) -> DataFrame:
+    """Pair the assets that are each other's best listed peer, strike them from all lists, and repeat while any are."""
+    books = [empty_frame(peers.sparkSession, "asset_a string, asset_b string, correlation double")]
+    while True:
+        best = summarize(peers, ["asset"], **{name: f"min_by({name}, peer_rank)" for name in ("peer", "correlation")})
+        offers = with_columns(best, asset_a="least(asset, peer)", asset_b="greatest(asset, peer)")
+        mutual = summarize(offers, PAIR, correlation="max(correlation)", offers="count(*)").where("offers = 2")
+        book = materialize(mutual.drop("offers"), "pair-book")
+        if book.isEmpty():
+            log.info("Paired assets in %d steps.", len(books) - 1)
+            return functools.reduce(DataFrame.union, books)
+        books.append(book)
+        free = peers.join(_legs(book), "asset", "left_anti").join(_legs(book, "peer"), "peer", "left_anti")
+        peers = materialize(free, "free-peers")
 
-    The walk ends at the first cutoff, beyond which a tile may have withheld a better candidate.
-    """
-    ordered = candidates.sort_by([("score", "descending"), *((leg, "ascending") for leg in PAIR)])
-    cutoffs = np.flatnonzero(ordered["is_cutoff"])
-    certain = ordered[: cutoffs[0] + 1] if len(cutoffs) else ordered
-    taken, chosen = set(), []
-    for index, legs in enumerate(zip(*(certain[leg].to_pylist() for leg in PAIR))):
-        if taken.isdisjoint(legs):
-            taken.update(legs)
-            chosen.append(index)
-    book = certain.take(chosen).select(["scope", *PAIR, "correlation"])
-    return book.append_column("is_unfinished", pa.repeat(len(cutoffs) > 0, len(book)))
-
-
-def disjoint_pairs(
-    vectors: ReturnVectors, min_correlation: float = 0.7, candidates_per_pass: int = CANDIDATES_PER_PASS
-) -> DataFrame:
+
+def disjoint_pairs(vectors: ReturnVectors, min_correlation: float = 0.7, peers_per_pass: int = 64) -> DataFrame:
     """The pairs that reach ``min_correlation`` and share no asset with a better selected pair.
 
-    Choices in different clusters cannot affect each other, and no choice depends on a worse candidate. So each pass
-    settles up to ``candidates_per_pass`` of every cluster's best candidates. A cluster that has more goes into another
-    pass with its free assets, which makes the result exact.
+    Two free assets that are each other's best peer are such a pair, whatever happens elsewhere (Preis, 1999). So all of
+    these are taken at once, in any number of clusters of any size. One pass over the vectors lists each asset's best
+    ``peers_per_pass``; only if a full list leaves its asset unpaired does another follow, over the assets still free.
     """
-    clusters = correlated_clusters(vectors, min_correlation)
-    scopes = clusters.selectExpr("asset", "cluster_asset AS scope", f"{vectors.blocks_for('cluster_size')} AS blocks")
-    free, books = vectors.table.join(scopes, "asset"), []
-    leading = functools.partial(_leading_candidates, per_cluster=candidates_per_pass, min_correlation=min_correlation)
+    books = []
     while True:
-        candidates = map_tiles(free, leading, f"{PAIR_SCHEMA}, is_cutoff boolean")
-        book = materialize(candidates.groupBy("scope").applyInArrow(_take_greedily, _BOOK_SCHEMA), "pair-book")
-        books.append(book.select(*PAIR, "correlation"))
-        unfinished = book.where("is_unfinished")
-        if unfinished.isEmpty():
+        log.info("Listing the peers of %d assets.", vectors.asset_count)
+        peers = materialize(nearest_peers(vectors, peers_per_pass, min_correlation), "peers")
+        books.append(_take_mutual_best(peers))
+        unpaired = peers.join(_legs(books[-1]), "asset", "left_anti")
+        if unpaired.where(f"peer_rank = {peers_per_pass}").isEmpty():
             return functools.reduce(DataFrame.union, books)
-        remaining = free.join(unfinished.select("scope").distinct(), "scope", "left_semi")
-        taken = unfinished.selectExpr("explode(array(asset_a, asset_b)) AS asset")
-        free = materialize(remaining.join(taken, "asset", "left_anti"), "free-assets")
+        free = materialize(vectors.table.join(unpaired, "asset", "left_semi"), "free-assets")
+        vectors = dataclasses.replace(vectors, table=free, asset_count=free.count())
