@@ -25,3 +25,41 @@ def one_regression_per_lag(a: np.ndarray, b: np.ndarray) -> tuple[int, float]:
 def assert_within_rank_error(values: pd.Series, estimate: float, fraction: float, error: float):
     assert (values < estimate).sum() <= (fraction + error) * values.count() + 1
     assert (values <= estimate).sum() >= (fraction - error) * values.count() - 1
+
+
+def _long_short_weights(rows: pd.DataFrame, signal: str) -> pd.Series:
+    scores = rows[signal]
+    sides = np.where(scores <= scores.quantile(0.2), -1, scores >= scores.quantile(0.8)) * (scores.nunique() > 1)
+    centred = (sizes := sides / (rows.ann_vol_21d + 1e-6)) - sizes.mean()
+    return (1.5 * centred / centred.abs().sum()).fillna(0)
+
+
+def backtest_metrics(rows: pd.DataFrame, signal: str = "alpha_signal", weekly: bool = False) -> dict[str, float]:
+    """The default long/short portfolio's figures, from date-by-asset matrices."""
+    dates = sorted(set(rows.trade_date))
+    periods = pd.DatetimeIndex(dates).to_period("W-MON" if weekly else "D")
+    chosen = pd.Series(dates).groupby(periods).min()
+    books = {day: _long_short_weights(rows[rows.trade_date == day].set_index("asset"), signal) for day in chosen}
+    weights = pd.DataFrame(books).T.fillna(0).reindex(dates).ffill()
+    returns = rows.pivot(index="trade_date", columns="asset", values="fwd_return_1d")[weights.columns].fillna(0)
+    turnover = weights.diff().abs().sum(axis=1) / 2
+    net = (weights * returns).sum(axis=1) - turnover / 1000
+    equity = (1 + net).cumprod()
+    drawdown = equity / equity.cummax() - 1
+    return {
+        "sharpe": net.mean() / net.std() * math.sqrt(252),
+        "max_drawdown": drawdown.min(),
+        "avg_drawdown": drawdown.mean(),
+        "total_return": equity.iloc[-1] - 1,
+        "relative_return": equity.iloc[-1] - (1 + returns.mean(axis=1)).prod(),
+        "avg_turnover": turnover.mean(),
+    }
+
+
+def spread_positions(zscores: list[float]) -> list[int]:
+    """The default trading rule, one row at a time."""
+    positions = [0]
+    for zscore in zscores:
+        entry = (zscore < -1.5) - (zscore > 1.5)
+        positions.append(positions[-1] * (abs(zscore) >= 0.25) if positions[-1] else entry)
+    return positions[1:]

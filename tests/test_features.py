@@ -81,11 +81,11 @@ def test_a_window_longer_than_a_year_delays_the_first_row():
     assert column(matrix, "trade_date") == [weekday(269)] * 2
 
 
-def test_factors_depend_neither_on_later_bars_nor_on_forgotten_ones():
+def test_factors_do_not_depend_on_later_bars():
     prices = panel(A=random_walk(1, 900), B=random_walk(2, 900), C=random_walk(3, 900))
     today = f"DATE '{weekday(800)}'"
-    remembered = prices.where(f"trade_date BETWEEN date_sub({today}, {FeatureConfig().memory_days}) AND {today}")
-    matrices = (features.build_features(part, labelled=False) for part in (remembered, prices))
+    so_far = prices.where(f"trade_date <= {today}")
+    matrices = (features.build_features(part, labelled=False) for part in (so_far, prices))
     rows = (matrix.where(f"trade_date = {today}") for matrix in matrices)
     assert_same_rows(*rows, tolerance=1e-11)
 

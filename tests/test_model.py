@@ -82,7 +82,15 @@ def test_the_model_beats_the_mean_on_later_dates(planted, bounds, model):
     report = {row.split_name: row for row in validation.accuracy_by_split(model.score(bounds.label(planted))).collect()}
     assert report["test"].row_count == 784
     assert all(row.ic > 0.75 and row.rmse < 0.6 * row.baseline_rmse for row in report.values())
-    assert ModelConfig().min_trees <= model.trees.getNumTrees < ModelConfig().max_trees
+    assert 10 <= model.trees.getNumTrees < ModelConfig().max_trees and model.trees.getMaxBins() == 255
+
+
+def test_the_first_tree_counts_in_full_and_later_ones_step_along_twice_the_residual():
+    rows = [(f"A{n}", day(0), n % 2, n // 2 % 2, 10.0 * (n % 2) + n // 2 % 2) for n in range(8)]
+    train = frame(rows, "asset string, trade_date date, strong int, weak int, fwd_return_5d double")
+    fitted = fit_return_model(train, ModelConfig(max_depth=1, max_trees=2, min_leaf_rows=1, holdout_share=0))
+    assert fitted.trees.treeWeights == [1, 0.05]
+    assert column(fitted.score(train), "alpha_signal")[:4] == approx([0.45, 10.45, 0.55, 10.55])
 
 
 def test_a_saved_model_scores_every_row_as_before(spark, planted, model, tmp_path):

@@ -82,7 +82,7 @@ def test_drawdown_starts_at_the_first_equity_and_survives_ruin():
 
 
 def test_a_sweep_skips_and_reports_configs_that_cannot_run(caplog, monkeypatch):
-    monkeypatch.setattr(sweeps, "MAX_SCENARIOS", 2)
+    monkeypatch.setattr(sweeps, "_CONFIGS_PER_RUN", 2)
     runnable = [(1, None, None, None, None, None), (2, 0.2, 1.5, 10.0, "w", 1), (3, 0.2, 3.0, 0.0, "D", 4)]
     faulty = [(4, NAN, 1.0, 1.0, "D", 1), (5, 0.2, -1.0, 1.0, "D", 1), (6, 0.2, 1.0, INF, "D", 1)]
     scores = frame([("A", day(0), 2, 0.2, 0.04), ("B", day(0), 1, 0.2, 0.0)], SCORES)
@@ -125,6 +125,8 @@ def test_the_overlay_favours_fast_spreads_and_holds_their_legs_in_the_hedge_rati
     base = frame([("A", day(0), 1.0), ("Z", day(0), -1.0)], "asset string, trade_date date, weight double")
     weights = overlay.overlay_weights(base, positions, allocations, overlay_share=0.2, gross_leverage=2)
     assert column(weights, "weight") == approx([0.8 - 0.18, 0.12, -0.8])
+    neutral = overlay.overlay_weights(base, positions, allocations, 0.2, 2, dollar_neutral=True)
+    assert column(neutral, "overlay_weight") == approx([-0.15, 0.15, 0])
 
     holdings = weights.selectExpr("*", "IF(asset = 'A', 0.1D, 0D) AS r")
     metrics = backtest_weights(holdings, {"base": "base_weight", "both": "weight"}, "r", cost_bps=10).metrics()

@@ -10,7 +10,7 @@ RECORD = "2024-01-01,1,2,3,4,5"
 
 # These files, and all their damage, are made up for the tests.
 FILES = {
-    "Asset_1 (é)+%41.B.csv": f"\N{BYTE ORDER MARK}\r\n{HEADER}\r\n\r\n{RECORD}\r\n  \r\n2024-01-02, 1.5 ,-2e1,+.5,4.",
+    "Asset_1 (é)+%41.B:X.csv": f"\N{BYTE ORDER MARK}\r\n{HEADER}\r\n\r\n{RECORD}\r\n  \r\n2024-01-02, 1.5 ,-2e1,+.5,4.",
     "Asset_2.csv": 'Note,Volume,Close,Close,Low,High,Open,"Date"\n"a, ""b"", c",5,"4",9,3,2,1,2024-01-01,extra\n',
     "Asset_3.csv": f'{HEADER}\n2024-02-30,NaN,inf,1d,1e999,"12,400"\n2024-1-2,0x10,,-,N/A,1 2\n{HEADER}\n',
     "Asset_header_only.csv": HEADER,
@@ -22,8 +22,8 @@ FILES = {
     "../Asset_6.csv": f"{HEADER}\n{RECORD}\n",
 }
 RECORDS = [
-    ("Asset_1 (é)+%41.B", 1, day(0), 1.0, 2.0, 3.0, 4.0, 5.0),
-    ("Asset_1 (é)+%41.B", 2, day(1), 1.5, -20.0, 0.5, 4.0, None),
+    ("Asset_1 (é)+%41.B:X", 1, day(0), 1.0, 2.0, 3.0, 4.0, 5.0),
+    ("Asset_1 (é)+%41.B:X", 2, day(1), 1.5, -20.0, 0.5, 4.0, None),
     ("Asset_2", 1, day(0), 1.0, 2.0, 3.0, 4.0, 5.0),
     *(("Asset_3", row_no, *[None] * 6) for row_no in (1, 2, 3)),
 ]

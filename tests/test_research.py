@@ -1,4 +1,5 @@
 import dataclasses
+import shutil
 
 import pandas as pd
 import pytest
@@ -9,6 +10,7 @@ from panelspark.jobs import research
 from panelspark.jobs.research import Artifacts, ResearchConfig, run_research
 from panelspark.operators.model import ModelConfig, ReturnModel
 from panelspark.operators.weights import BacktestConfig
+from tests.brute_force import backtest_metrics
 from tests.support import Stopped, assert_same_rows, data_folder, random_walk, weekday
 
 CONFIG = ResearchConfig(model=ModelConfig(max_trees=3, min_leaf_rows=10))
@@ -56,6 +58,37 @@ def test_the_results_describe_the_stores(resumed_run):
         assert 0 < row.avg_turnover <= 1.5 and row.max_drawdown <= row.avg_drawdown
 
 
+def test_the_metrics_follow_from_the_written_signals(spark, resumed_run):
+    out = Artifacts(spark, resumed_run[0])
+    rows = out.smoothed_signals.read().toPandas().merge(out.features.read().toPandas())
+    for result in resumed_run[1]:
+        scenario = CONFIG.scenarios[result.scenario]
+        expected = backtest_metrics(rows, scenario.signal_column, scenario.is_weekly)
+        assert {name: result[name] for name in expected} == approx(expected)
+
+
+@pytest.mark.parametrize(
+    "change, stages",
+    [
+        ({}, []),
+        ({"pair_count": 2}, ["find_pairs"]),
+        ({"train_ratio": 0.5}, ["build_signal_stores", "backtest_signals"]),
+        (None, ["build_feature_store", "build_signal_stores", "backtest_signals", "find_pairs"]),
+    ],
+    ids=["nothing", "pairs", "ratios", "prices"],
+)
+def test_a_rerun_repeats_the_stages_that_a_change_affects(spark, prices, resumed_run, tmp_path, change, stages):
+    output, prices = shutil.copytree(resumed_run[0], tmp_path / "run"), shutil.copytree(prices, tmp_path / "prices")
+    if change is None:
+        (prices / "Asset_bad.csv").write_text("Date,Open,Close\n")
+    repeated = []
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("build_feature_store", "build_signal_stores", "backtest_signals", "find_pairs"):
+            patch.setattr(research, name, lambda *_, name=name: repeated.append(name))
+        run_research(spark, str(prices), str(output), dataclasses.replace(CONFIG, **change or {}))
+    assert repeated == stages
+
+
 def test_the_saved_model_reproduces_the_stored_signals(spark, resumed_run):
     out, columns = Artifacts(spark, resumed_run[0]), ("asset", "trade_date", "alpha_signal")
     rescored = ReturnModel(out.model.load()).score(out.features.read())
@@ -75,9 +108,8 @@ def test_a_scenario_with_an_unknown_signal_fails_clearly(spark, resumed_run):
         research.backtest_signals(Artifacts(spark, resumed_run[0]), config)
 
 
-def test_a_stopped_fresh_run_does_not_fall_back_on_older_stages(spark, prices, tmp_path, monkeypatch):
-    for stage in ("features", "signals", "backtests", "pairs"):
-        Artifacts(spark, str(tmp_path)).journal.record(stage)
+def test_a_stopped_fresh_run_does_not_fall_back_on_older_stages(spark, prices, resumed_run, tmp_path, monkeypatch):
+    shutil.copytree(resumed_run[0], tmp_path, dirs_exist_ok=True)
     monkeypatch.setattr(research, "build_feature_store", stop)
     for resume in (False, True):
         with pytest.raises(Stopped):
@@ -85,7 +117,7 @@ def test_a_stopped_fresh_run_does_not_fall_back_on_older_stages(spark, prices, t
 
 
 def test_command_line(spark, prices, resumed_run, tmp_path, capsys):
-    main(["research", prices, resumed_run[0]])
+    main(["research", prices, str(shutil.copytree(resumed_run[0], tmp_path / "run")), "--train-ratio", "0.5"])
     assert "Weekly_Smoothed" in capsys.readouterr().out
     main(["query", "prices.data_quality", data_folder("sf0.001"), "--output", str(tmp_path / "quality")])
     assert spark.read.parquet(str(tmp_path / "quality")).count() == 1

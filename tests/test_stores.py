@@ -1,14 +1,17 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from panelspark.sources.scratch import materialize, scratch_scope, shared_folder
 from panelspark.sources.stores import BatchLog, Store, StoreError
 from tests.support import column, day, frame
 
 SCHEMA = "id int, value string"
+DATED = "asset string, trade_date date, value int"
 
 
 def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, tmp_path):
@@ -36,7 +39,7 @@ def test_the_latest_change_wins_before_and_after_compaction(spark, tmp_path):
 def test_a_failed_write_keeps_the_earlier_content(spark, tmp_path):
     store = Store(spark, str(tmp_path), ["id"])
     store.replace(frame([(1, "kept")], SCHEMA))
-    with pytest.raises(StoreError, match="unchanged"):
+    with pytest.raises(SparkRuntimeException, match="lost"):
         store.replace(spark.range(9).selectExpr("id", "IF(id = 8, raise_error('lost'), 'x') AS value"))
     assert store.read().collect() == [(1, "kept")]
 
@@ -64,6 +67,45 @@ def test_a_change_in_one_year_keeps_all_other_years(spark, tmp_path):
     assert (store.read().columns[0], column(store.read(), "value")) == ("value", [0, 0, 1, 0])
 
 
+def test_reading_a_period_prunes_the_other_years(spark, tmp_path, capsys):
+    store = Store(spark, str(tmp_path), by_year=True)
+    store.replace(frame([("A", day(offset), offset) for offset in (-1, 0, 5, 400)], DATED))
+    period = store.read(since=day(1), until=day(300))
+    period.explain()
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2024", capsys.readouterr().out)
+    assert column(period, "value") == [5]
+
+
+@pytest.mark.parametrize("by_year", [False, True])
+def test_an_empty_upsert_leaves_no_file(spark, tmp_path, by_year):
+    store = Store(spark, str(tmp_path), by_year=by_year, max_changes=1)
+    store.replace(frame([("A", day(0), 1)], DATED))
+    before = set(tmp_path.rglob("*"))
+    store.upsert(frame([], DATED))
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_compaction_rewrites_only_touched_years_and_retires_only_its_own_parts(spark, tmp_path):
+    Store(spark, str(tmp_path), by_year=True).replace(frame([("A", day(-1), 0), ("A", day(0), 0)], DATED))
+    Store(spark, str(tmp_path), by_year=True).upsert(frame([("A", day(0), 1)], DATED))
+    store = Store(spark, str(tmp_path), by_year=True, max_changes=2)
+    for value in range(2, 9):
+        store.upsert(frame([("A", day(0), value)], DATED))
+    assert column(store.read(), "value") == [0, 8]
+    assert len(list(tmp_path.glob("*/year=2023"))) == 1
+    assert len(store.superseded()) == 4 and store.superseded()[0].endswith("00000002-changes")
+
+
+def test_a_long_log_has_few_parts(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), DATED, dated_by="trade_date", fan_in=2)
+    for batch_id in range(9):
+        log.append(frame([("A", day(100 * batch_id), batch_id)], DATED), batch_id)
+    assert len(log.current_parts()) == 2
+    assert (column(log.read(before=8), "value"), column(log.read(since=day(700)), "value")) == ([*range(8)], [7, 8])
+    with pytest.raises(StoreError, match="already past"):
+        log.append(frame([], DATED), 3)
+
+
 def test_a_replayed_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     for batch_id in (0, 1, 1):

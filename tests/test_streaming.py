@@ -1,21 +1,27 @@
 """Late, repeated and out-of-order input, and restarts in the middle of a batch."""
 
+import datetime
+import functools
+import itertools
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pytest import approx
 
 from panelspark.columns import KEY, PAIR
-from panelspark.jobs.incremental import CleanPanelStore
+from panelspark.jobs.incremental import FeatureStore
 from panelspark.operators import pairs
 from panelspark.operators.cleaning import clean_bars
 from panelspark.operators.features import build_features
 from panelspark.operators.model import ModelConfig, fit_return_model
 from panelspark.operators.weights import BacktestConfig, build_portfolios
-from panelspark.sources.scratch import materialize
 from panelspark.sources.stores import ModelStore
 from panelspark.sources.tables import SCHEMAS
+from panelspark.streaming import base
 from panelspark.streaming.feeds import FeedQualityStream, FirstBarStream, PriceFileStream
 from panelspark.streaming.indicators import AcceptedBarStream, PairPositionStream
 from panelspark.streaming.portfolios import DrawdownStream, LivePortfolioStream
@@ -80,6 +86,22 @@ def test_price_files_load_once_and_bad_ones_are_reported(spark, tmp_path, output
     assert column(job.rejected(), "missing_columns", ("file_path",)) == ["Date,Open,High,Low,Close,Volume", "Volume"]
 
 
+def test_large_files_are_streamed_in_splits_whatever_their_names(spark, tmp_path, output):
+    folder, header = tmp_path / "prices", "Date,Open,High,Low,Close,Volume\n"
+    folder.mkdir()
+    job = PriceFileStream(spark, str(folder), output, max_whole_file_bytes=100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
+    try:
+        for name, count in (("NYSE:IBM", 30), ("NYSE:X", 1), ("Z", 20)):
+            (folder / f"Asset_{name}.csv").write_text(header + "".join(f"{day(0)},1,2,3,{n},5\n" for n in range(count)))
+            job.catch_up()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert column(job.bars(), "close_price", ("asset", "row_no")) == [*range(30), 0, *range(20)]
+
+
 def test_the_lowest_seq_is_kept_even_if_it_lands_last(spark, landing, output):
     job = FirstBarStream(spark, landing, output)
     land([bar(5, "A", day(0), 5.0), bar(6, "A", day(1), 6.0)], landing)
@@ -109,6 +131,14 @@ def test_late_and_corrected_scores_restate_later_rows(spark, tmp_path, landing,
     assert column(job.signals(), "alpha_signal_smoothed") == [1, 4, 5, 3]
 
 
+def test_a_score_after_a_long_pause_is_smoothed_with_the_one_before(spark, landing, output):
+    job = SmoothedSignalStream(spark, landing, output, window=2)
+    for row in (score(1, day(0), 1.0), score(2, day(900), 3.0)):
+        land([row], landing, "alpha_signals")
+        job.catch_up()
+    assert column(job.signals(), "alpha_signal_smoothed") == [1, 2]
+
+
 def test_scores_and_bars_match_in_either_order_within_the_limit(spark, landing, output):
     job = SignalBarStream(spark, f"{landing}/scores", f"{landing}/bars", output)
     land([bar(0, "A", day(0), 10.0)], f"{landing}/bars")
@@ -129,6 +159,9 @@ def test_a_late_report_takes_its_place_by_date(spark, landing, output):
     land(reports[1:], landing, "track_records")
     catch_up_after_a_stop(job, 2)
     assert job.status().collect() == [(1, 3, day(2), 1, 2, -0.5, -0.5)]
+    land([(1, day(4), 0.5, None, None, NOON)], landing, "track_records")
+    job.catch_up()
+    assert job.status().collect() == [(1, 4, day(4), 1.5, 2, -0.25, -0.5)]
 
 
 def test_macd_continues_across_a_replayed_batch_and_counts_refusals(spark, tmp_path, landing, output):
@@ -159,21 +192,52 @@ def test_pair_positions_wait_for_the_slower_leg(spark, landing, output):
     assert set(column(expected, "pair_position", PAIR)) == {-1, 0, 1}
 
 
-def test_each_evening_publishes_what_a_batch_run_would_have_then(spark, tmp_path, landing, output):
-    rows = weekday_bars({f"A{seed}": random_walk(seed, 300) for seed in range(8)})
-    history, evenings = rows[:-16], [rows[-16:-9], rows[-9:]]
-    prices, models = CleanPanelStore(spark, str(tmp_path / "prices")), ModelStore(spark, str(tmp_path / "model"))
-    prices.merge(bars(history))
-    model = fit_return_model(materialize(build_features(prices.panel.read()), "train"), ModelConfig(max_trees=2))
+def test_a_backlog_of_many_files_keeps_its_order_in_bounded_batches(spark, tmp_path, landing, output):
+    rows = [bar(seq, "A", weekday(seq // 100 if seq % 2 else 0), float(seq)) for seq in range(400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        base.land(bars(rows[::-1]), landing)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    job = AcceptedBarStream(spark, landing, output)
+    job.max_batch_bytes = 3 * max(path.stat().st_size for path in (tmp_path / "landing").glob("part-*"))
+    job.catch_up()
+    assert len(list((tmp_path / "output" / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+    assert (column(job.bars(), "close_price"), job.refused().collect()) == ([0, 101, 201, 301], [("A", 396)])
+
+
+def received(row: tuple, evening: int) -> tuple:
+    return *row[:-1], datetime.datetime.combine(weekday(evening), datetime.time(22), datetime.UTC)
+
+
+@pytest.fixture(scope="module")
+def live_market(spark, tmp_path_factory):
+    """A stored history and model, three evenings of bars of which one comes a day late, and each evening's weights."""
+    folder = tmp_path_factory.mktemp("live")
+    rows = weekday_bars({f"A {seed}": random_walk(seed, 300) for seed in range(8)})
+    history, models = FeatureStore(spark, f"{folder}/history"), ModelStore(spark, f"{folder}/model")
+    history.merge(bars(rows[:-24]))
+    model = fit_return_model(history.read(), ModelConfig(max_trees=2, min_leaf_rows=5))
     models.save(model.pipeline)
-    job = LivePortfolioStream(spark, landing, output, prices, models, first_date=weekday(298))
-    for evening in evenings:
-        land(evening, landing)
-        job.catch_up()
 
-    for number, known in ((298, rows[:-9]), (299, rows)):
-        today = f"trade_date = '{weekday(number)}'"
-        scored = model.score(build_features(clean_bars(bars(known)), labelled=False).where(today))
-        expected = build_portfolios(scored, {"batch": BacktestConfig()}).weights()
-        assert_same_rows(job.targets().where(today).select(*KEY, "weight"), expected.select(*KEY, "weight"))
-    assert job.targets().selectExpr("count(*)", "sum(abs(weight))").first() == approx((15, 3))
+    arrivals, expected = [], []
+    for evening, new in {297: rows[-24:-17], 298: rows[-17:-8], 299: rows[-8:]}.items():
+        arrivals += [received(row, evening) for row in new]
+        known = build_features(clean_bars(bars(rows[:-24] + arrivals)), labelled=False)
+        expected.append(model.score(known.where(f"trade_date = '{weekday(evening)}'")))
+    targets = build_portfolios(functools.reduce(DataFrame.union, expected), {"batch": BacktestConfig()}).targets()
+    return folder, arrivals, targets.selectExpr(*KEY, "signal AS alpha_signal", "side", "weight").toArrow()
+
+
+@pytest.mark.parametrize("cuts", [(), (3, 18)], ids=["one batch", "split evenings"])
+def test_each_evening_publishes_what_a_batch_run_would_have_then(spark, live_market, tmp_path, landing, output, cuts):
+    folder, arrivals, expected = live_market
+    history = FeatureStore(spark, str(shutil.copytree(folder / "history", tmp_path / "history")))
+    job = LivePortfolioStream(spark, landing, output, history, ModelStore(spark, f"{folder}/model"), weekday(297))
+    from_the_future = received(bar(9000, "A 0", weekday(320), 1.0), 297)
+    for start, end in itertools.pairwise([0, *cuts, None]):
+        land([from_the_future, *arrivals][start:end], landing)
+        catch_up_after_a_stop(job, 2)
+    job.close(weekday(299))
+    assert_same_rows(job.targets(), expected)
+    assert len(expected) == 23 and column(job.set_aside(), "seq") == [9000]
