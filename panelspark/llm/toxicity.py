@@ -22,6 +22,7 @@ from panelspark.functions.frames import require_columns, summarize, with_columns
 from panelspark.llm.arrays import from_lists, run_starts, text_slices, to_lists
 from panelspark.llm.block_max import BlockMaxIndex
 from panelspark.llm.documents import identified, sized
+from panelspark.llm.sampling import hash_sample
 from panelspark.llm.shipping import ship
 from panelspark.llm.words import Words
 from panelspark.sources.scratch import materialize
@@ -115,7 +116,7 @@ def _sample_labels(labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     require_columns(labels, ["doc_id", "toxic"], "labels")
     known = labels.selectExpr("CAST(doc_id AS bigint) AS doc_id", "int(int(toxic) > 0) AS toxic").dropna()
     verdicts = summarize(known, ["doc_id"], toxic="max(toxic)")
-    return sized(verdicts.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples), "sampled-labels")
+    return sized(hash_sample(verdicts, settings.max_examples, "doc_id"), "sampled-labels")
 
 
 def _select_terms(examples: DataFrame, toxic: int, total: int, settings: ToxicitySettings) -> np.ndarray:
