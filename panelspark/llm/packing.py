@@ -19,11 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from panelspark.functions.frames import quoted, require_columns, summarize
-from panelspark.llm.arrays import concat_ranges, from_lists, offsets_of, text_slices, to_lists
+from panelspark.llm.arrays import from_lists, offsets_of, text_slices, to_lists
 from panelspark.llm.tokenization import SLICE_BYTES, TextEncoder, ship_tokenizer
 
 _PIECE_SCHEMA = (
-    "doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, token_ids array<int>, "
+    "doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, token_ids {}, "
     "sequence_id bigint, offset bigint"
 )
 
@@ -114,11 +114,15 @@ def _pieces(rows: pa.RecordBatch, encoder: TextEncoder, end_id: int, limits: Seq
     )
 
 
-def _take(pool: pa.Table, sequences: list[list[Placement]]) -> pa.Table:
+def _take(pool: pa.Table, sequences: list[list[Placement]], as_bytes: bool = False) -> pa.Table:
     """The placed parts of a pool's pieces, in the order of the sequences."""
     piece, skipped, length, loss = np.array(list(chain(*sequences)), np.int64).reshape(-1, 4).T
     ids, offsets = from_lists(pool["token_ids"].combine_chunks())
-    firsts = offsets[piece] + skipped
+    parts = [ids[first : first + count] for first, count in zip((offsets[piece] + skipped).tolist(), length.tolist())]
+    if as_bytes:
+        token_ids = pa.array([part.astype("<i4").tobytes() for part in parts], pa.binary())
+    else:
+        token_ids = pa.array(parts, pa.list_(pa.int32()))
     return pa.table(
         {
             "doc_id": pool["doc_id"].take(piece),
@@ -126,7 +130,7 @@ def _take(pool: pa.Table, sequences: list[list[Placement]]) -> pa.Table:
             "length": length,
             "loss_tokens": loss,
             "doc_tokens": pool["doc_tokens"].take(piece),
-            "token_ids": to_lists(ids[concat_ranges(firsts, firsts + length)], offsets_of(length)),
+            "token_ids": token_ids,
         }
     )
 
@@ -159,14 +163,16 @@ def pack_examples(
     limits: SequenceLimits = SequenceLimits(),
     prompt_column: str | None = None,
     max_padding: int | None = None,
-    pool_size: int = 2048,
+    pool_size: int = 1024,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """One row per piece, with its place in its example and in its sequence, and its ``token_ids``.
 
     An example is the ids of its prompt, which bear no loss, then those of ``text`` and ``end_id``; the last
     ``loss_tokens`` ids of a piece bear loss. An example is cut only if it does not fit an empty sequence, or to fill a
     gap of over ``max_padding`` tokens, which suits plain text but not instructions. Sequence ids are unique but not
-    consecutive, and depend on the input's partitions, so write the result before using it twice.
+    consecutive, and depend on the input's partitions, so write the result before using it twice. ``as_bytes`` gives
+    the ids as one binary value of little-endian 32-bit integers instead of an array.
 
     Null texts and prompts are empty, so every row gives at least the end id. Repeated rows and null ids are packed like
     any others. Other columns are ignored, and no rows give no pieces.
@@ -183,7 +189,7 @@ def pack_examples(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 32
         for pool, sequences in _pack_pools(cut(batches), limits, max_padding, pool_size):
-            placed = _take(pool, sequences)
+            placed = _take(pool, sequences, as_bytes)
             counts = np.array([len(members) for members in sequences])
             positions = offsets_of(placed["length"].to_numpy())[:-1]
             offsets = positions - np.repeat(positions[offsets_of(counts)[:-1]], counts)
@@ -193,7 +199,7 @@ def pack_examples(
 
     prompt = quoted(prompt_column) if prompt_column else "''"
     rows = examples.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text", f"{prompt} AS prompt")
-    return rows.mapInArrow(pack, _PIECE_SCHEMA)
+    return rows.mapInArrow(pack, _PIECE_SCHEMA.format("binary" if as_bytes else "array<int>"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:

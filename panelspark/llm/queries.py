@@ -101,9 +101,9 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and give each piece's place and checksum."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = pack_examples(docs, _tokenizer("word_bpe_49k.json"), end_id=1, max_padding=16)
-    columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
-    return _with_checksums(pieces).select(*columns)
+    pieces = pack_examples(docs, _tokenizer("word_bpe_49k.json"), end_id=1, max_padding=16, as_bytes=True)
+    checksum = "crc32(token_ids) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

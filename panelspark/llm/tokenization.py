@@ -1,5 +1,6 @@
 """Turn texts into token ids inside tasks, with a file of the ``tokenizers`` library."""
 
+import os
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -12,9 +13,9 @@ from tokenizers import Tokenizer
 
 from panelspark.llm.arrays import offsets_of
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
-_MAX_REMEMBERED_BYTES = 96 << 20
+_MAX_REMEMBERED_BYTES = 80 << 20
 _ENTRY_OVERHEAD = 130
 _WORDS_PER_CALL = 64
 _PROBE = "It's 12.5%  of\n the Café's cost, in New York, e.g., a.m:\t (see) x. "
@@ -39,6 +40,8 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core, and every further thread would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
