@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.frames import broadcast_if_small, empty_frame, require_columns, summarize, with_columns
 from panelspark.llm.arrays import run_starts, to_lists
 from panelspark.llm.projection_forest import Forest
+from panelspark.llm.sampling import hash_sample
 from panelspark.llm.shipping import ship
 from panelspark.sources.scratch import materialize
 
@@ -70,7 +71,7 @@ def _usable(vectors: DataFrame, role: str) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, rows: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id")).limit(rows).toArrow()
+    return hash_sample(vectors, rows, "vec_id").toArrow()
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
@@ -149,10 +150,10 @@ def _leaves_needed(forest: Forest, sample: pa.Table, truth: pa.Table, settings:
     return needed, float(np.mean(found_at <= needed))
 
 
-def _leaf_blocks(
+def _filed(
     vectors: DataFrame, forest: Forest, choose: Callable[[Forest, np.ndarray], np.ndarray], settings: SearchSettings
 ) -> DataFrame:
-    """File the vectors under the leaves that ``choose`` gives them, as rows of a ``leaf`` and a block of ``members``."""
+    """Each vector once for every ``leaf`` that ``choose`` gives it."""
     fetch_forest = ship(vectors.sparkSession, forest)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,22 +165,35 @@ def _leaf_blocks(
                 yield rows.append_column("leaves", to_lists(leaves.ravel(), np.arange(len(rows) + 1) * leaves.shape[1]))
 
     routed = materialize(vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, leaves array<int>"), "routed-vectors")
-    filed = routed.selectExpr("explode(leaves) AS leaf", "vec_id", "embedding")
-    sizes = summarize(filed, ["leaf"], blocks=f"ceil(count(*) / {settings.block_rows})")
-    filed = filed.join(broadcast_if_small(sizes, 2 * forest.leaf_count), "leaf")
-    salted = with_columns(filed, block="pmod(xxhash64(vec_id), blocks)").repartition("leaf", "block")
-    return summarize(salted, ["leaf", "block"], members="collect_list(struct(vec_id, embedding))").drop("block")
-
-
-def _search_leaves(rows: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    return routed.selectExpr("explode(leaves) AS leaf", "vec_id", "embedding")
+
+
+def _tiles(members: DataFrame, visitors: DataFrame, leaves: int, block_rows: int) -> DataFrame:
+    """In one shuffle, pair each block of a leaf's ``members`` with each block of the queries among its ``visitors``."""
+    rows = with_columns(members, is_member="true").unionByName(with_columns(visitors, is_member="false"))
+    blocks = summarize(
+        rows,
+        ["leaf"],
+        member_blocks=f"ceil(count_if(is_member) / {block_rows})",
+        visitor_blocks=f"ceil(count_if(NOT is_member) / {block_rows})",
+    ).where("member_blocks > 0 AND visitor_blocks > 0")
+    placed = rows.join(broadcast_if_small(blocks, 3 * leaves), "leaf")
+    for side, is_own in (("member", "is_member"), ("visitor", "NOT is_member")):
+        own, every = f"array(pmod(xxhash64(vec_id), {side}_blocks))", f"sequence(0, {side}_blocks - 1)"
+        placed = with_columns(placed, **{f"{side}_block": f"explode(IF({is_own}, {own}, {every}))"})
+    tile, gathered = ["leaf", "member_block", "visitor_block"], "collect_list(struct(vec_id, embedding)) FILTER"
+    sides = {"members": f"{gathered} (WHERE is_member)", "visitors": f"{gathered} (WHERE NOT is_member)"}
+    return summarize(placed.repartition(*tile), tile, **sides).select(*sides)
+
+
+def _search_tiles(tiles: DataFrame, count: int) -> DataFrame:
     def unpack(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
         return block.values.field("vec_id").to_numpy(), _matrix(block.values.field("embedding"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (tile for batch in batches for tile in zip(batch["visitors"], batch["members"]))
-        return _keep_best((_rerank(*unpack(visitors), *unpack(members), count) for visitors, members in tiles), count)
+        pairs = (pair for batch in batches for pair in zip(batch["visitors"], batch["members"]))
+        return _keep_best((_rerank(*unpack(visitors), *unpack(members), count) for visitors, members in pairs), count)
 
-    tiles = queries.toDF("leaf", "visitors").join(rows, "leaf")
     return _ranked(tiles.mapInArrow(search, _FOUND_SCHEMA), count)
 
 
@@ -218,6 +232,6 @@ def nearest_neighbours(
     def visit(fitted: Forest, some: np.ndarray) -> np.ndarray:
         return np.array([list(islice(fitted.nearest_leaves(query), visits)) for query in some], np.int32)
 
-    members = _leaf_blocks(vectors, forest, Forest.leaves_of, settings)
-    found = _search_leaves(members, _leaf_blocks(queries, forest, visit, settings), count)
+    members, visitors = _filed(vectors, forest, Forest.leaves_of, settings), _filed(queries, forest, visit, settings)
+    found = _search_tiles(_tiles(members, visitors, forest.leaf_count, settings.block_rows), count)
     return SearchResult(found, visits, forest.leaf_count, recall)
