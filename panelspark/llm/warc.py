@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelspark.functions.frames import require_columns, summarize
 from panelspark.llm.arrays import text_slices
 from panelspark.llm.documents import sized
+from panelspark.llm.sampling import hash_sample
 from panelspark.sources.filesystem import Folder, open_with_arrow
 from panelspark.sources.scratch import materialize
 
@@ -144,7 +145,6 @@ def _decompressor(archive: BinaryIO) -> zstandard.ZstdDecompressor:
 
 def _plan_records(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
     """Each page with the page that it ``refers_to``, if any. Only ids and digests are grouped, never payloads."""
-    pages = pages.selectExpr("CAST(page_id AS bigint) AS page_id", "url", "coalesce(html, '') AS html")
     large = pages.where(f"octet_length(html) >= {settings.min_revisit_bytes}")
     keys = large.selectExpr("page_id AS id", "xxhash64(html) AS html_hash", "unhex(sha2(html, 256)) AS digest")
     keys = materialize(keys, "payload-digests")
@@ -155,17 +155,17 @@ def _plan_records(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
     return joined.select("page_id", "url", "html", "refers_to")
 
 
-def _train_dictionary(records: DataFrame, date: str, settings: ArchiveSettings) -> bytes:
-    """Learn a dictionary from the records with the smallest hashes, long ones in pieces."""
+def _train_dictionary(pages: DataFrame, date: str, settings: ArchiveSettings) -> bytes:
+    """Learn a dictionary from the records of a sample of the pages, long ones in pieces."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            formatted = [format_record(**row, date=date) for row in rows.to_pylist()]
+            formatted = [format_record(**row, refers_to=None, date=date) for row in rows.to_pylist()]
             step = _TRAINING_PIECE_BYTES
             pieces = [record[start : start + step] for record in formatted for start in range(0, len(record), step)]
             yield pa.record_batch({"piece": pa.array(pieces, pa.binary())})
 
-    chosen = records.orderBy(F.xxhash64("page_id", "url")).limit(settings.training_pieces)
+    chosen = hash_sample(pages, settings.training_pieces, "page_id", "url")
     pieces = chosen.mapInArrow(cut, "piece binary").orderBy(F.xxhash64("piece")).limit(settings.training_pieces)
     samples = pieces.toArrow()["piece"].to_pylist()
     # The trainer refuses very few samples; blank records still teach it the headers.
@@ -188,8 +188,8 @@ def write_archives(
     require_columns(pages, ["page_id", "url", "html"], "pages")
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = Folder(pages.sparkSession, path).uri
-    records = _plan_records(pages, settings)
-    dictionary = _train_dictionary(records, date, settings)
+    pages = pages.selectExpr("CAST(page_id AS bigint) AS page_id", "url", "coalesce(html, '') AS html")
+    records, dictionary = _plan_records(pages, settings), _train_dictionary(pages, date, settings)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, location = open_with_arrow(folder)
