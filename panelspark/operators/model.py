@@ -48,6 +48,11 @@ class ModelConfig:
     min_gain: float = 1e-4
     seed: int = 42
 
+    @property
+    def is_held_out(self) -> str:
+        """The condition for a training row to watch the progress instead of being fitted."""
+        return f"(pmod(xxhash64(asset, trade_date, {self.seed}), 1000) < {round(1000 * self.holdout_share)})"
+
 
 def _with_inputs(frame: DataFrame, pipeline: PipelineModel, name: str) -> DataFrame:
     """Apply the scaling, and pack the assembler's columns as an array, several times faster than it does."""
@@ -150,9 +155,8 @@ def fit_return_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> R
     features = infer_feature_columns(train, config.target)
     if not features:
         raise ValueError(f"The model input has no feature columns among {train.columns}.")
-    is_held_out = f"pmod(xxhash64(asset, trade_date, {config.seed}), 1000) < {round(1000 * config.holdout_share)}"
     rows = keep_columns(labelled(train, config.target), *KEY, *features, config.target)
-    rows = with_columns(rows, _held_out=is_held_out)
+    rows = with_columns(rows, _held_out=config.is_held_out)
     label = quoted(config.target)
     totals = summarize(rows, [], rows="count(*)", held_out="count_if(_held_out)", variance=f"var_pop({label})")
     count, held_out, variance = totals.first()

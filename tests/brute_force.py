@@ -30,7 +30,8 @@ def assert_within_rank_error(values: pd.Series, estimate: float, fraction: float
 def _long_short_weights(rows: pd.DataFrame, signal: str) -> pd.Series:
     scores = rows[signal]
     sides = np.where(scores <= scores.quantile(0.2), -1, scores >= scores.quantile(0.8)) * (scores.nunique() > 1)
-    centred = (sizes := sides / (rows.ann_vol_21d + 1e-6)) - sizes.mean()
+    sizes = (sides / (rows.ann_vol_21d.where(rows.ann_vol_21d > 0) + 1e-6)).mask(sides == 0, 0)
+    centred = sizes - sizes.mean()
     return (1.5 * centred / centred.abs().sum()).fillna(0)
 
 

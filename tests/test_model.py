@@ -109,7 +109,7 @@ def test_the_fit_ignores_row_order_and_partitioning(planted):
 def test_nothing_or_little_to_learn_from(planted):
     assert fit_return_model(SplitBounds(None, None).train(planted)) is None
     few = planted.where("asset = 'A1'")
-    mean_label = np.mean(column(few, "fwd_return_5d"))
+    mean_label = np.mean(column(few.where(f"NOT {ModelConfig().is_held_out}"), "fwd_return_5d"))
     assert column(fit_return_model(few).score(few), "alpha_signal") == approx([mean_label] * 50)
 
 
