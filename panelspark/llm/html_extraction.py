@@ -2,8 +2,8 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density. That leaves short and
 doubtful blocks, such as headings and one-line paragraphs, which the second pass labels like their nearest decided
-neighbours. Markup helps where a page has it: what declares itself page furniture never becomes a block, and the edge of
-an ``article`` counts as a good neighbour for the blocks inside it.
+neighbours. Markup helps where a page has it: what declares itself page furniture never becomes a block, a dominant
+``article`` rules out the text around it, and its edge counts as a good neighbour for the blocks inside it.
 """
 
 import enum
@@ -79,7 +79,7 @@ class Block(NamedTuple):
 
     text: str
     link_density: float
-    is_heading: bool
+    tag: str
     parent: int
     article: int
 
@@ -113,7 +113,7 @@ class _BlockSplitter(HTMLParser):
         if self._parts and (text := " ".join("".join(self._parts).split())):
             inner = self._open[-1]
             density = self._linked / len(text)
-            self.blocks.append(Block(text, density, inner.block_tag in _HEADINGS, inner.container, inner.article))
+            self.blocks.append(Block(text, density, inner.block_tag, inner.container, inner.article))
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -145,7 +145,8 @@ class _BlockSplitter(HTMLParser):
             block_tag=tag if tag in _BLOCK_TAGS else outer.block_tag,
             container=self._elements if is_container else outer.container,
             article=self._elements if is_article else outer.article,
-            is_furniture=outer.is_furniture or is_furniture or (is_header and not outer.article),
+            # Some pages wrap everything, their main element included, in a form or a layout named after a sidebar.
+            is_furniture=(outer.is_furniture and tag != "main") or is_furniture or (is_header and not outer.article),
             in_header=outer.in_header or is_header,
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
         )
@@ -230,12 +231,27 @@ def label_by_neighbours(blocks: Sequence[Block], labels: Sequence[Label], edge:
         if labels[position] == Label.SHORT:
             block = blocks[position]
             good = [side for side in (before, after) if is_good(side)]
-            belongs = any(side is not None and blocks[side].parent == block.parent for side in good)
-            heads = block.is_heading and (is_good(after) or edge == Label.GOOD and before is None)
-            labels[position] = Label.GOOD if len(good) == 2 or heads or belongs and not block.is_heading else Label.BAD
+            if block.tag in _HEADINGS:
+                belongs = is_good(after) or (before is None and edge == Label.GOOD)
+            else:
+                belongs = any(side is not None and blocks[side].parent == block.parent for side in good)
+            labels[position] = Label.GOOD if len(good) == 2 or belongs else Label.BAD
     return labels
 
 
+def _main_articles(blocks: Sequence[Block], labels: Sequence[Label]) -> set[int]:
+    """The articles with at least half the weight of the heaviest, which leaves out teasers and comments.
+
+    Text weighs more under a page title, and less outside any article. If that text still prevails, nothing is left out.
+    """
+    titled, weights = {block.article for block in blocks if block.tag == "h1"}, Counter()
+    for block, label in zip(blocks, labels):
+        emphasis = (9 if block.article in titled else 3) if block.article else 1
+        weights[block.article] += emphasis * len(block.text) * (label != Label.BAD)
+    heaviest = max(weights.values(), default=0)
+    return {article for article, weight in weights.items() if 2 * weight >= heaviest or weights[0] == heaviest}
+
+
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, joined by line feeds."""
     blocks = split_blocks(html or "")
@@ -243,11 +259,12 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     if Label.GOOD not in labels and not any(block.article for block in blocks):
         # A brief page has no long block to vouch for its nearly good ones.
         labels = [Label.GOOD if label == Label.NEAR_GOOD else label for label in labels]
-    kept = []
+    kept, main = [], _main_articles(blocks, labels)
     for article, run in groupby(zip(blocks, labels), lambda labelled: labelled[0].article):
         run_blocks, run_labels = zip(*run)
         final = label_by_neighbours(run_blocks, run_labels, Label.GOOD if article else Label.BAD)
-        kept += [block.text for block, label in zip(run_blocks, final) if label == Label.GOOD]
+        good = (block for block, label in zip(run_blocks, final) if label == Label.GOOD)
+        kept += [block.text for block in good if article in main or (article and block.tag == "h1")]
     return "\n".join(kept)
 
 

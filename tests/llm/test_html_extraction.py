@@ -47,6 +47,11 @@ def test_furniture_goes_even_if_it_reads_like_prose():
     assert main_text(page) == f"Ships\nOne.\n{KEYWORDS}"
 
 
+def test_a_dominant_article_rules_out_unmarked_prose_around_it():
+    article = f"<article><p>{LONG}<p>{LONG}<article>{MEDIUM}</article></article>"
+    assert main_text(f"<div>{LONG}</div><form><main><h1>Ships</h1>{article}</main></form>") == f"Ships\n{LONG}\n{LONG}"
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<article><p><b>Fish &amp;\n\t chips&nbsp;&#x1F41F;<br>now<br> <br>A<i>B</b>C<!-- no --><p> &lt;p&gt; "
     assert main_text(page) == "Fish & chips 🐟 now\nABC\n<p>"
