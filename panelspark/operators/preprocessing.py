@@ -54,16 +54,13 @@ def fit_scaling(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
 
     A constant feature gets the scale 1. MLlib's own stages would not do: its medians are approximate.
     """
-    values = with_columns(to_long(train, [], features), value=finite("value"))
-    moments = summarize(
-        values,
-        ["feature_index"],
-        rows="count(*)",
-        known="count(value)",
-        mean="avg(value)",
-        variance=f"IF({varies('value')}, var_pop(value), 0D)",
-    ).where("known > 0")
-    by_index = {row.feature_index: row for row in moments.collect()}
+    moments = (
+        f"struct(count(*) AS rows, count({x}) AS known, avg({x}) AS mean, IF({varies(x)}, var_pop({x}), 0D) AS variance)"
+        for x in map(quoted, features)
+    )
+    known = with_columns(train, **{name: finite(f"double({quoted(name)})") for name in features})
+    by_index = {index: row for index, row in enumerate(known.selectExpr(*moments).first()) if row.known}
+    values = to_long(known, [], features)
     sizes = GroupSizes(len(features), max((row.known for row in by_index.values()), default=0))
     found = exact_quantiles(values, ["feature_index"], "value", {"median": "0.5D"}, sizes)
     medians = {row.feature_index: row.median for row in found.collect()}

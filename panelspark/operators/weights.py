@@ -140,15 +140,30 @@ def _sized_by(rows: DataFrame, books: DataFrame, on: Sequence[str], book_count:
     return _with_sizes(rows.join(broadcast_if_small(books, book_count * len(books.columns)), list(on)))
 
 
-def _books(rows: DataFrame, book: Sequence[str], sizes: GroupSizes) -> DataFrame:
-    """One row per portfolio and rebalance date. Each step groups by the book so far, which carries it along."""
-    tails = {"short_cut": "top_quantile", "long_cut": "1 - top_quantile"}
+def _books(rows: DataFrame, keys: Sequence[str], sizes: GroupSizes) -> DataFrame:
+    """One stored row per portfolio and rebalance date. Each step groups by the book so far, which carries it along.
+
+    The mean size normally lies between the short and the long sizes, and then the sum of all distances from it follows
+    from sums by side. Only dates on which an extreme size pulls the mean further need another pass.
+    """
+    book, tails = [*keys, "trade_date"], {"short_cut": "top_quantile", "long_cut": "1 - top_quantile"}
     cuts = exact_quantiles(rows, [*book, "top_quantile"], "signal", tails, sizes).drop("top_quantile")
-    mean_size = f"IF({varies('size')}, avg(size), NULL)"
-    centred = summarize(_sized_by(rows, cuts, book, sizes.groups), cuts.columns, mean_size=mean_size)
-    scale = "try_divide(max(gross_leverage), sum(abs(size - mean_size)))"
-    scaled = summarize(_sized_by(rows, centred, book, sizes.groups), [*centred.columns, "period"], scale=scale)
-    return scaled.withColumnRenamed("trade_date", "rebalance_date")
+    mean = f"IF({varies('size')}, avg(size), NULL)"
+    is_lopsided = f"{mean} > min(IF(size > 0, size, NULL)) OR {mean} < max(IF(size < 0, size, NULL))"
+    distances = f"sum(abs(size)) - {mean} * sum(signum(size)) + abs({mean}) * count_if(size = 0)"
+    centred = summarize(
+        _sized_by(rows, cuts, book, sizes.groups),
+        [*cuts.columns, "period"],
+        mean_size=mean,
+        scale=f"try_divide(max(gross_leverage), {distances})",
+        is_lopsided=f"coalesce({is_lopsided}, false)",
+    )
+    books = materialize(with_adjacent_rebalances(with_columns(centred, rebalance_date="trade_date"), keys), "books")
+    if not (lopsided := books.where("is_lopsided").drop("scale")).isEmpty():
+        members = _sized_by(rows.drop("period"), lopsided, book, sizes.groups)
+        rescaled = summarize(members, lopsided.columns, scale="max(gross_leverage) / sum(abs(size - mean_size))")
+        books = materialize(books.where("NOT is_lopsided").unionByName(rescaled), "books")
+    return books.drop("trade_date", "is_lopsided")
 
 
 def with_adjacent_rebalances(schedule: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -201,9 +216,9 @@ def build_portfolios(scores: DataFrame, scenarios: Mapping[str, BacktestConfig],
     keys = ("scenario", *by)
     rows = _scenario_rows(inputs, scenarios, by)
     any_weekly = any(config.is_weekly for config in configs)
-    deciding, book = _rebalance_rows(rows, inputs, by) if any_weekly else rows, [*keys, "trade_date"]
-    sizes = group_sizes(deciding, book)
-    books = materialize(with_adjacent_rebalances(_books(deciding, book, sizes), keys), "books")
+    deciding = _rebalance_rows(rows, inputs, by) if any_weekly else rows
+    sizes = group_sizes(deciding, [*keys, "trade_date"])
+    books = _books(deciding, keys, sizes)
 
     held_dates = rows.select(*keys, "period", "trade_date").distinct()
     held_dates = broadcast_if_small(held_dates, 7 * sizes.groups * len(held_dates.columns)) if any_weekly else None

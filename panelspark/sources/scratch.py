@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from panelspark.sources.filesystem import Folder
 
@@ -40,6 +40,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that does not try dictionaries on doubles, which hardly ever repeat."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind == "double"}
+    return frame.write.format("parquet").options(**plain)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once and read it back from Parquet.
 
@@ -50,7 +56,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     if (made := _made_in_scope.get()) is not None:
         made.append(Folder(spark, path))
-    frame.write.parquet(path)
+    parquet_writer(frame).save(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -24,6 +24,7 @@ from panelspark.functions.frames import empty_frame, with_columns
 from panelspark.functions.scalars import date
 from panelspark.functions.series import Series
 from panelspark.sources.filesystem import Folder
+from panelspark.sources.scratch import parquet_writer
 
 _MARKER = "_COMMITTED"
 _PART_NAME = re.compile(r"\d{8}-[a-z0-9-]+")
@@ -99,11 +100,11 @@ class _Table(_Parts):
         path = f"{self.path}/{name}"
         if self._dated_by:
             dated = with_columns(frame, year=f"coalesce(year({self._dated_by}), {_UNDATED})")
-            dated.write.partitionBy("year").parquet(path)
+            parquet_writer(dated).partitionBy("year").save(path)
             entries = Folder(self._spark, path).names()
             years = [int(entry.removeprefix("year=")) for entry in entries if entry.startswith("year=")]
         else:
-            frame.write.parquet(path)
+            parquet_writer(frame).save(path)
             years = [_UNDATED]
         return {"name": name, "years": years}
 
