@@ -117,7 +117,7 @@ class _Templates:
 def _may_be_known(hashes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
     if known is None:
         return np.ones(len(hashes), bool)
-    return known[hashes >> 6 & (len(known) - 1)] >> (hashes & 63) & 1 == 1
+    return (known[(hashes >> 6) & (len(known) - 1)] >> (hashes & 63)) & 1 == 1
 
 
 def _attributed(windows: pa.RecordBatch, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -144,8 +144,8 @@ def _item_windows(benchmark: DataFrame, rule: TemplateRule) -> DataFrame:
 
 def _bit_filter(windows: DataFrame, count: int) -> np.ndarray:
     """About a thousand bits per window, and at most 32 MB. A fuller filter only lets more windows reach the join."""
-    cells = 1 << min(count.bit_length() + 10, _MAX_FILTER_BITS) - 6
-    placed = windows.selectExpr(f"shiftright(window, 6) & {cells - 1} AS cell", "shiftleft(1L, int(window & 63)) AS bit")
+    cells = 2 ** min(count.bit_length() + 10, _MAX_FILTER_BITS) // 64
+    placed = with_columns(windows, cell=f"shiftright(window, 6) & {cells - 1}", bit="shiftleft(1L, int(window & 63))")
     filled = summarize(placed, ["cell"], bits="bit_or(bit)").toArrow()
     known = np.zeros(cells, np.int64)
     known[filled["cell"].to_numpy()] = filled["bits"].to_numpy()

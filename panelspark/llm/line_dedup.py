@@ -9,7 +9,7 @@ counted exactly. Everything runs in the JVM, and only hashes are shuffled to fin
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.frames import broadcast_if_small, quoted, require_columns, summarize
@@ -56,6 +56,15 @@ def widespread_lines(lines: DataFrame, rule: SpreadRule = SpreadRule()) -> DataF
     return certain.union(counted.selectExpr("*", "true AS is_exact"))
 
 
+def _without_lines(text: Column, positions: Column) -> Column:
+    def join_others(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(others, lambda position: lines[position]), "\n")
+
+    # Wrapping the lines in a one-element array binds them to a name, so that the text is split only once.
+    return F.transform(F.array(F.split(text, "\n")), join_others)[0]
+
+
 def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), count_as: str | None = None) -> DataFrame:
     """All rows and columns of ``docs``, with every occurrence of a boilerplate line cut out of ``text``.
 
@@ -70,14 +79,7 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), count_a
     cuts = materialize(summarize(hits, IDENTITY, positions="collect_set(position)"), "line-cuts")
     cells = summarize(cuts, [], cells="coalesce(sum(3 + size(positions)), 0)").first().cells
 
-    parts = F.split(docs["text"], "\n")
-    # Wrapping the lines in a one-element array binds them to a name, so that the text is split only once.
-    cleaned = F.transform(
-        F.array(parts),
-        lambda own: F.array_join(
-            F.transform(F.array_except(F.sequence(F.lit(0), F.size(own) - 1), cuts["positions"]), lambda n: own[n]), "\n"
-        ),
-    )[0]
+    cleaned = _without_lines(docs["text"], cuts["positions"])
     columns = {name: docs[quoted(name)] for name in docs.columns}
     columns["text"] = F.when(cuts["positions"].isNull(), docs["text"]).otherwise(cleaned)
     if count_as:

@@ -53,7 +53,8 @@ class Forest:
         for tree in range(trees):
             own = nodes[:, tree]
             for _ in range(width.bit_length() - 1):
-                own[:] = 2 * own + (np.einsum("ij,ij->i", vectors, self.normals[tree, own]) > self.thresholds[tree, own])
+                heights = np.einsum("ij,ij->i", vectors, self.normals[tree, own])
+                own[:] = 2 * own + (heights > self.thresholds[tree, own])
         return nodes + width * np.arange(-1, trees - 1, dtype=np.int32)
 
     def nearest_leaves(self, query: np.ndarray) -> Iterator[int]:

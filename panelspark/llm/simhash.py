@@ -68,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
     """
     prints = materialize(fingerprint_documents(docs, rule), "fingerprints")
     own = "named_struct('is_null', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
-    distinct = materialize(summarize(prints, ["fingerprint"], first=f"min({own})", copies="count(*)"), "distinct-prints")
+    distinct = materialize(summarize(prints, ["fingerprint"], first=f"min({own})", copies="count(*)"), "unique-prints")
     roots = sized(connected_components(close_links(distinct, rule.max_distance)), "linked-prints")
 
     grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")

@@ -43,7 +43,8 @@ def test_furniture_goes_even_if_it_reads_like_prose():
     tags = "".join(f"<{tag}><p>{LONG}</p></{tag}>" for tag in ("header", "nav", "aside", "form", "footer"))
     named = "".join(f'<div class="x {name}">{LONG}</div>' for name in ("cookie-notice", "userComments", "ad"))
     article = f"<article><header><h1>Ships</h1><p>By me</header><p>One.{named}<p>{KEYWORDS}<p hidden>No.</article>"
-    page = f'<title>T</title><script>x="</p>"</script><style>p{{}}</style>{tags}<div class="has-sidebar">{article}</div>'
+    head = '<title>T</title><script>x="</p>"</script><style>p{}</style>'
+    page = f'{head}{tags}<div class="has-sidebar">{article}</div>'
     assert main_text(page) == f"Ships\nOne.\n{KEYWORDS}"
 
 

@@ -6,7 +6,7 @@ from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
 def test_coarse_sketches_still_give_the_exact_set_of_lines(spark):
     spreads = [1, 10, *range(190, 211), 1500]
-    pages = [(n, "\n".join(f"line {spread}" for spread in spreads if n < spread), "aa", f"site {n}") for n in range(1500)]
+    pages = [(n, "\n".join(f"line {spread}" for spread in spreads if n < spread), "aa", str(n)) for n in range(1500)]
     rule = SpreadRule(min_sites=200, sketch_bits=7)
     found = widespread_lines(hashed_lines(documents(pages * 2), rule), rule).collect()
     assert sorted(row.sites for row in found if row.is_exact) == list(range(200, 211))

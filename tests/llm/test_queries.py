@@ -72,7 +72,7 @@ def test_copies_share_their_group(run):
 
 
 def test_stored_tokens_have_their_checksums(run):
-    rows, plain = run(queries.stored_tokens).merge(table("documents")).sort_values("doc_id"), plain_encoder("byte_bpe_50k")
+    rows, plain = run(queries.stored_tokens).sort_values("doc_id"), plain_encoder("byte_bpe_50k")
     assert rows.ids_crc32.tolist() == [checksum([*plain(text), 2]) for text in table("documents").text]
     assert rows.start.equals(rows.n_tokens.cumsum() - rows.n_tokens)
 
