@@ -1,4 +1,4 @@
-"""What one task does with two blocks of assets: correlate them tile by tile, and keep the little that a screen wants."""
+"""What one task does with two blocks of assets: correlate them tile by tile, and keep only what a screen asks for."""
 
 import itertools
 from collections.abc import Iterator
@@ -60,7 +60,7 @@ def pairwise_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarr
 
 
 def _unit_rows(returns: np.ndarray) -> np.ndarray:
-    """Centre rows and scale them to length one, so that their products are correlations. Gaps and constants give NaN."""
+    """Centre rows and scale them to length one, so that their products are correlations. Gaps or constants give NaN."""
     with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
         units = returns - returns.min(axis=1, keepdims=True, initial=np.inf)
         units -= units.sum(axis=1, keepdims=True) / returns.shape[1]

@@ -96,7 +96,9 @@ def build_feature_store(price_folder: str, out: Artifacts, config: ResearchConfi
     out.features.replace(build_features(panel, config.features))
 
 
-def train_and_score(out: Artifacts, config: ResearchConfig = ResearchConfig()) -> tuple[ReturnModel | None, SplitBounds]:
+def train_and_score(
+    out: Artifacts, config: ResearchConfig = ResearchConfig()
+) -> tuple[ReturnModel | None, SplitBounds]:
     """Fit the model on the earliest dates of the feature store, save it, and store a signal for every row.
 
     Training rows are scored too, and flatter any backtest; ``split_name`` tells them apart.

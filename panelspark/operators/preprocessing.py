@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from panelspark.columns import BAR_VALUES, KEY, LABEL_PREFIX, SIGNAL, SMOOTHED_SIGNAL
 from panelspark.functions.aggregates import varies
-from panelspark.functions.frames import GroupSizes, quoted, small_frame, summarize, to_long, with_columns
+from panelspark.functions.frames import GroupSizes, quoted, small_frame, to_long, with_columns
 from panelspark.functions.scalars import INFINITY, double, finite
 from panelspark.operators.quantiles import exact_quantiles
 
@@ -55,7 +55,8 @@ def fit_scaling(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
     A constant feature gets the scale 1. MLlib's own stages would not do: its medians are approximate.
     """
     moments = (
-        f"struct(count(*) AS rows, count({x}) AS known, avg({x}) AS mean, IF({varies(x)}, var_pop({x}), 0D) AS variance)"
+        f"struct(count(*) AS rows, count({x}) AS known, avg({x}) AS mean, "
+        f"IF({varies(x)}, var_pop({x}), 0D) AS variance)"
         for x in map(quoted, features)
     )
     known = with_columns(train, **{name: finite(f"double({quoted(name)})") for name in features})
