@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from panelspark.functions.frames import broadcast_if_small, require_columns, summarize, with_columns
 from panelspark.llm.arrays import concat_ranges, offsets_of, positions_in, text_slices
 from panelspark.llm.documents import IDENTITY, identified, sized, without
+from panelspark.llm.shipping import map_texts
 from panelspark.llm.words import STOP_WORDS, SpanHasher, Words, word_hashes
 from panelspark.sources.scratch import materialize
 
@@ -162,7 +163,7 @@ def _document_windows(docs: DataFrame, known: np.ndarray, widths: list[int]) ->
                 starts = templates.window_starts(width)
                 yield _attributed(templates.windows(starts, np.full(len(starts), width), shipped.value), rows)
 
-    return identified(docs, "text").mapInArrow(cut, f"doc_id bigint, text_hash bigint, {_WINDOW_SCHEMA}")
+    return map_texts(identified(docs, "text"), cut, f"doc_id bigint, text_hash bigint, {_WINDOW_SCHEMA}")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from panelspark.functions.frames import require_columns, with_columns
 from panelspark.llm.arrays import text_slices
+from panelspark.llm.shipping import map_texts
 from panelspark.llm.words import STOP_WORDS
 
 # HTML elements by the part they play.
@@ -282,5 +283,5 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
             yield rows.drop_columns("html").append_column("text", texts)
 
     rows = pages.selectExpr("CAST(page_id AS bigint) AS page_id", "url", "html")
-    texts = rows.mapInArrow(extract, "page_id bigint, url string, text string")
+    texts = map_texts(rows, extract, "page_id bigint, url string, text string")
     return with_columns(texts, n_chars="CAST(char_length(text) AS bigint)")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from panelspark.functions.frames import require_columns, summarize, with_columns
 from panelspark.llm.arrays import concat_ranges, text_slices
 from panelspark.llm.documents import identified, without
-from panelspark.llm.shipping import ship
+from panelspark.llm.shipping import map_texts, ship
 from panelspark.llm.words import characters, code_points
 
 UNDETERMINED = "und"
@@ -81,7 +81,7 @@ def fit_profiles(examples: DataFrame, length: int = 1000) -> LanguageProfiles:
                 names = pa.repeat(pa.scalar(language, rows["lang"].type), len(ngrams))
                 yield pa.record_batch({"lang": names, "ngram": ngrams, "uses": counts})
 
-    counts = examples.select("lang", "text").dropna().mapInArrow(count, "lang string, ngram bigint, uses bigint")
+    counts = map_texts(examples.select("lang", "text").dropna(), count, "lang string, ngram bigint, uses bigint")
     totals = summarize(counts, ["lang", "ngram"], uses="sum(uses)")
     ranked = with_columns(totals, rank="row_number() OVER (PARTITION BY lang ORDER BY uses DESC, ngram)")
     entries = ranked.where(f"rank <= {length}").limit(MAX_PROFILE_ENTRIES + 1).toArrow().sort_by("ngram")
@@ -108,7 +108,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, document_len
             yield found.append_column("score", pa.array(scores))
 
     schema = "doc_id bigint, text_hash bigint, lang_pred string, score double"
-    return identified(docs, "text").mapInArrow(identify, schema)
+    return map_texts(identified(docs, "text"), identify, schema)
 
 
 def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.2) -> DataFrame:

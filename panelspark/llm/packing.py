@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from panelspark.functions.frames import quoted, require_columns, summarize
 from panelspark.llm.arrays import from_lists, offsets_of, text_slices, to_lists
+from panelspark.llm.shipping import map_texts
 from panelspark.llm.tokenization import SLICE_BYTES, TextEncoder, ship_tokenizer
 
 _PIECE_SCHEMA = (
@@ -199,7 +200,7 @@ def pack_examples(
 
     prompt = quoted(prompt_column) if prompt_column else "''"
     rows = examples.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text", f"{prompt} AS prompt")
-    return rows.mapInArrow(pack, _PIECE_SCHEMA.format("binary" if as_bytes else "array<int>"))
+    return map_texts(rows, pack, _PIECE_SCHEMA.format("binary" if as_bytes else "array<int>"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Send fitted models to the executors."""
+"""Send fitted models and texts to Python tasks."""
 
 import pickle
 from collections.abc import Callable
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
@@ -14,3 +16,13 @@ def ship[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     """
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
     return lambda: pickle.loads(packed.value)
+
+
+def map_texts(rows: DataFrame, function: Callable, schema) -> DataFrame:
+    """``mapInArrow`` for rows with texts. It sets the session's Arrow batches to 4 MB, unless a size has been chosen.
+
+    A batch is held several times over outside the JVM's heap, where Spark's default of 64 MB can exhaust an executor.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4m")
+    return rows.mapInArrow(function, schema)

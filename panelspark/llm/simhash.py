@@ -18,6 +18,7 @@ from panelspark.llm.arrays import text_slices
 from panelspark.llm.components import connected_components
 from panelspark.llm.documents import IDENTITY, identified, same_document, sized, without
 from panelspark.llm.hamming_trie import BITS, close_links
+from panelspark.llm.shipping import map_texts
 from panelspark.sources.scratch import materialize
 
 _SHINGLES_PER_STEP = 1 << 15
@@ -56,7 +57,7 @@ def fingerprint_documents(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
             values = [fingerprint(text or b"", rule) for text in rows["text"].cast(pa.large_binary()).to_pylist()]
             yield rows.drop_columns("text").append_column("fingerprint", pa.array(values, pa.int64()))
 
-    return identified(docs, "text").mapInArrow(compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
+    return map_texts(identified(docs, "text"), compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:

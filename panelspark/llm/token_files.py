@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.functions.frames import broadcast_if_small, require_columns, summarize
 from panelspark.llm.arrays import text_slices, to_lists
+from panelspark.llm.shipping import map_texts
 from panelspark.llm.tokenization import SLICE_BYTES, TextEncoder, ship_tokenizer
 
 _SHARD_SCHEMA = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, token_ids array<int>"
@@ -82,7 +83,7 @@ def write_token_files(
     text_bytes = summarize(texts, [], size="coalesce(sum(octet_length(text)), 0) + 8 * count(*)").first().size
     shards = max(layout.min_shards, math.ceil(text_bytes / layout.shard_text_bytes))
     ordered = texts.repartitionByRange(shards, "doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
-    ordered.mapInArrow(encode, _SHARD_SCHEMA).write.options(**layout.writer_options()).orc(f"{path}/tokens")
+    map_texts(ordered, encode, _SHARD_SCHEMA).write.options(**layout.writer_options()).orc(f"{path}/tokens")
 
     totals = summarize(_read_shards(spark, path), ["shard"], documents="count(*)", tokens="sum(n_tokens)")
     manifest = totals.selectExpr("*", "sum(tokens) OVER (ORDER BY shard) - tokens AS tokens_before")

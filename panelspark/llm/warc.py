@@ -31,6 +31,7 @@ from panelspark.functions.frames import require_columns, summarize
 from panelspark.llm.arrays import text_slices
 from panelspark.llm.documents import sized
 from panelspark.llm.sampling import hash_sample
+from panelspark.llm.shipping import map_texts
 from panelspark.sources.filesystem import Folder, open_with_arrow
 from panelspark.sources.scratch import materialize
 
@@ -214,7 +215,7 @@ def write_archives(
                         break
             system.move(f"{location}/{name}.open", f"{location}/{name}")
 
-    records.mapInArrow(write, from_arrow_schema(_INDEX_SCHEMA)).write.parquet(f"{folder}/index")
+    map_texts(records, write, from_arrow_schema(_INDEX_SCHEMA)).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
