@@ -42,12 +42,14 @@ class BlockMaxIndex:
         The block maxima bound what any vector of a block can score. Blocks are opened in order of that bound, in
         growing groups, and those that can no longer beat the worst of the best so far are never opened.
         """
+        best, best_scores, group = np.empty(0, np.int64), np.empty(0), 4
+        if not len(terms):
+            return best, best_scores
         firsts, ends = self.term_runs[terms], self.term_runs[terms + 1]
         runs, run_weights = concat_ranges(firsts, ends), np.repeat(weights, ends - firsts)
         blocks = self.run_blocks[runs]
         bounds = np.bincount(blocks, run_weights * self.run_maxima[runs]).round(_DECIMALS)
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, best_scores, group = np.empty(0, np.int64), np.empty(0), 4
         while len(waiting):
             is_opened = np.zeros(len(bounds), bool)
             is_opened[waiting[:group]] = True

@@ -5,7 +5,7 @@ the terms that a likelihood-ratio test ties to the toxic label (Yang and Pederse
 which lets inflected forms share their evidence in any language. In that space the search for the largest TF-IDF cosines
 is exact. Nearer examples get larger votes, and Platt scaling of leave-one-out votes turns them into probabilities.
 
-The model has a bounded size and goes to every task, so scoring shuffles nothing.
+The model has a bounded size and goes to every task, so scoring shuffles no text.
 """
 
 from collections.abc import Iterator
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from panelspark.functions.frames import require_columns, summarize, with_columns
 from panelspark.llm.arrays import from_lists, run_starts, text_slices, to_lists
 from panelspark.llm.block_max import BlockMaxIndex
-from panelspark.llm.documents import identified, sized
+from panelspark.llm.documents import IDENTITY, identified, sized
 from panelspark.llm.sampling import hash_sample
-from panelspark.llm.shipping import ship
+from panelspark.llm.shipping import map_texts, ship
 from panelspark.llm.words import Words
 from panelspark.sources.scratch import materialize
 
@@ -31,6 +31,7 @@ _EVIDENCE = pa.list_(pa.struct({"example_id": pa.int64(), "toxic": pa.int32(), "
 _SCORE_SCHEMA = "vote double, score double, evidence array<struct<example_id: bigint, toxic: int, cosine: double>>"
 # Terms are hashes without their low bits, which leaves room for the number of a text within a slice.
 _TEXT_BITS = 16
+_SEARCHES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,7 @@ def _select_terms(examples: DataFrame, toxic: int, total: int, settings: Toxicit
             hits = np.add.reduceat(rows["toxic"].to_numpy()[owners].astype(np.int64), starts)
             yield pa.record_batch({"term": terms[starts], "hits": hits, "uses": np.diff(starts, append=len(terms))})
 
-    counts = examples.select("text", "toxic").mapInArrow(count, "term bigint, hits bigint, uses bigint")
+    counts = map_texts(examples.select("text", "toxic"), count, "term bigint, hits bigint, uses bigint")
     table = summarize(counts, ["term"], a="double(sum(hits))", b="double(sum(uses - hits))")
     table = with_columns(table, c=f"{toxic} - a", d=f"{total - toxic} - b")
 
@@ -161,7 +162,7 @@ def _count_terms(docs: DataFrame, vocabulary: np.ndarray, settings: ToxicitySett
             yield found.append_column("counts", to_lists(counts.astype(np.int32), offsets))
 
     schema = "doc_id bigint, text_hash bigint, terms array<int>, counts array<int>"
-    return identified(docs, "text").mapInArrow(count, schema)
+    return map_texts(identified(docs, "text"), count, schema)
 
 
 def _inverse_frequencies(vectors: DataFrame, term_count: int) -> np.ndarray:
@@ -193,7 +194,10 @@ def _judged(vectors: DataFrame, model: ToxicityModel, leave_one_out: bool = Fals
         fitted = fetch_model()
         return (fitted.judge(rows, leave_one_out) for rows in batches if len(rows))
 
-    return vectors.mapInArrow(judge, f"{vectors.drop('terms', 'counts').schema.toDDL()}, {_SCORE_SCHEMA}")
+    # A search is much work for its few bytes, so tasks are sized by rows.
+    tasks = max(vectors.count() // _SEARCHES_PER_TASK, vectors.sparkSession.sparkContext.defaultParallelism)
+    spread = vectors.repartition(tasks)
+    return spread.mapInArrow(judge, f"{vectors.drop('terms', 'counts').schema.toDDL()}, {_SCORE_SCHEMA}")
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -222,15 +226,15 @@ def fit_and_score(
     no examples. The scores are as :func:`score_toxicity` describes.
     """
     sample = _sample_labels(labels, settings)
-    labelled = identified(docs).join(sample, "doc_id")
-    chosen = summarize(labelled, ["text_hash"], doc_id="min(doc_id)", toxic="max(toxic)")
+    labelled = summarize(identified(docs).join(sample, "doc_id"), [*IDENTITY, "toxic"], rows="count(*)")
+    chosen = summarize(labelled, ["text_hash"], doc_id="min(doc_id)", toxic="max(toxic)", rows="min_by(rows, doc_id)")
     chosen = sized(chosen, "toxicity-examples")
-    texts = identified(docs, "text").join(chosen, ["doc_id", "text_hash"])
-    toxic, total = summarize(texts, [], toxic="coalesce(sum(toxic), 0)", total="count(*)").first()
+    texts = identified(docs, "text").join(chosen, list(IDENTITY))
+    toxic, total = summarize(chosen, [], toxic="sum(toxic * rows)", total="sum(rows)").fillna(0).first()
 
     vocabulary = _select_terms(texts, toxic, total, settings)
     vectors = materialize(_count_terms(docs, vocabulary, settings), "term-counts")
-    examples = materialize(vectors.join(chosen, ["doc_id", "text_hash"]).distinct(), "example-terms")
+    examples = materialize(vectors.join(chosen, list(IDENTITY)).distinct(), "example-terms")
     model = _index_examples(examples, vocabulary, _inverse_frequencies(vectors, len(vocabulary)), settings)
     model = _calibrate(model, examples)
     return model, _judged(vectors, model)
@@ -243,4 +247,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text, like any other without a selected term, has no evidence and the score of a zero vote. Repeated rows and null
     ids pass through; other columns are ignored.
     """
-    return _judged(_count_terms(docs, model.vocabulary, model.settings), model)
+    return _judged(materialize(_count_terms(docs, model.vocabulary, model.settings), "term-counts"), model)
