@@ -2,8 +2,9 @@
 
 A few insults make a long text toxic, yet they barely move its cosine over all words. So the vector space is spanned by
 the terms that a likelihood-ratio test ties to the toxic label (Yang and Pedersen 1997). A term is a word or its stem,
-which lets inflected forms share their evidence in any language. In that space the search for the largest TF-IDF cosines
-is exact. Nearer examples get larger votes, and Platt scaling of leave-one-out votes turns them into probabilities.
+which lets inflected forms share their evidence in any language, or the repetition of either, which may tell more than a
+single use. In that space the search for the largest TF-IDF cosines is exact. Nearer examples get larger votes, and
+Platt scaling of leave-one-out votes turns them into probabilities.
 
 The model has a bounded size and goes to every task, so scoring shuffles no text.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.frames import require_columns, summarize, with_columns
-from panelspark.llm.arrays import from_lists, run_starts, text_slices, to_lists
+from panelspark.llm.arrays import from_lists, positions_in, run_starts, text_slices, to_lists
 from panelspark.llm.block_max import BlockMaxIndex
 from panelspark.llm.documents import IDENTITY, identified, sized
 from panelspark.llm.sampling import hash_sample
@@ -46,22 +47,28 @@ class ToxicitySettings:
     neighbours: int = 15
     stem_lengths: tuple[int, ...] = (4, 6)
     min_significance: float = 15.0
-    min_odds_ratio: float = 20.0
+    min_odds_ratio: float = 50.0
     abstention: float = 0.5
     max_terms: int = 50_000
     max_examples: int = 500_000
     max_postings: int = 5_000_000
 
 
-def _term_uses(texts: pa.Array, stem_lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Every use of a term, and the number of the text that it is in. A word no longer than a stem counts once."""
+def _term_counts(
+    texts: pa.Array, stem_lengths: tuple[int, ...], among: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms, with the text's number and their counts. A term's repeats are its complement."""
     words = Words(texts.to_pylist())
     terms, owners = [words.hashes()], [words.text]
     for length in stem_lengths:
         longer = words.ends - words.starts > length
         terms.append(words.hashes(length)[longer])
         owners.append(words.text[longer])
-    return np.concatenate(terms) >> _TEXT_BITS, np.concatenate(owners)
+    terms, owners = np.concatenate(terms) >> _TEXT_BITS, np.concatenate(owners)
+    wanted = slice(None) if among is None else pc.is_in(terms, among).to_numpy(zero_copy_only=False)
+    uses, counts = np.unique(terms[wanted] << _TEXT_BITS | owners[wanted], return_counts=True)
+    (terms, owners), again = np.divmod(uses, 1 << _TEXT_BITS), counts > 1
+    return np.append(terms, ~terms[again]), np.append(owners, owners[again]), np.append(counts, counts[again] - 1)
 
 
 def _unit_weights(terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -127,12 +134,11 @@ def _select_terms(examples: DataFrame, toxic: int, total: int, settings: Toxicit
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 2 << 20):
-            terms, owners = _term_uses(rows["text"], settings.stem_lengths)
-            uses = np.sort(terms << _TEXT_BITS | owners)
-            terms, owners = np.divmod(uses[run_starts(uses)], 1 << _TEXT_BITS)
-            starts = run_starts(terms)
-            hits = np.add.reduceat(rows["toxic"].to_numpy()[owners].astype(np.int64), starts)
-            yield pa.record_batch({"term": terms[starts], "hits": hits, "uses": np.diff(starts, append=len(terms))})
+            terms, owners, _ = _term_counts(rows["text"], settings.stem_lengths)
+            labelled = np.sort(2 * terms + rows["toxic"].to_numpy()[owners])
+            starts = run_starts(labelled // 2)
+            hits, uses = np.add.reduceat(labelled % 2, starts), np.diff(starts, append=len(terms))
+            yield pa.record_batch({"term": labelled[starts] // 2, "hits": hits, "uses": uses})
 
     counts = map_texts(examples.select("text", "toxic"), count, "term bigint, hits bigint, uses bigint")
     table = summarize(counts, ["term"], a="double(sum(hits))", b="double(sum(uses - hits))")
@@ -152,14 +158,15 @@ def _count_terms(docs: DataFrame, vocabulary: np.ndarray, settings: ToxicitySett
     """Each row's identity, the numbers of the selected ``terms`` in its text, and their ``counts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        selected = pa.array(vocabulary)
+        selected = pa.array(np.append(vocabulary, ~vocabulary))
         for rows in text_slices(batches):
-            terms, owners = _term_uses(rows["text"], settings.stem_lengths)
-            numbers = pc.index_in(terms, selected).fill_null(-1).to_numpy()
-            uses, counts = np.unique(owners[numbers >= 0] << 32 | numbers[numbers >= 0], return_counts=True)
-            offsets = np.searchsorted(uses >> 32, np.arange(len(rows) + 1))
-            found = rows.drop_columns("text").append_column("terms", to_lists(uses.astype(np.int32), offsets))
-            yield found.append_column("counts", to_lists(counts.astype(np.int32), offsets))
+            terms, owners, counts = _term_counts(rows["text"], settings.stem_lengths, selected)
+            numbers = positions_in(vocabulary, terms).astype(np.int32)
+            order = np.lexsort([numbers, owners])
+            order = order[numbers[order] >= 0]
+            offsets = np.searchsorted(owners[order], np.arange(len(rows) + 1))
+            found = rows.drop_columns("text").append_column("terms", to_lists(numbers[order], offsets))
+            yield found.append_column("counts", to_lists(counts[order].astype(np.int32), offsets))
 
     schema = "doc_id bigint, text_hash bigint, terms array<int>, counts array<int>"
     return map_texts(identified(docs, "text"), count, schema)
