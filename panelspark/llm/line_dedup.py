@@ -21,11 +21,16 @@ _BLANKS = r"' \t\r'"
 
 @dataclass(frozen=True)
 class SpreadRule:
-    """A line on ``min_sites`` or more sites is boilerplate. A sketch has ``2 ** sketch_bits`` registers."""
+    """A line on ``min_sites`` or more sites is boilerplate. A sketch has ``2 ** sketch_bits`` registers.
+
+    Every line of a widely syndicated article is boilerplate by that measure, so no copy of it would be left. With
+    ``spare_syndicated``, a text that several sites carry whole and that would be emptied stays under its smallest id.
+    """
 
     min_sites: int = 10
     site_column: str = "source"
     sketch_bits: int = 10
+    spare_syndicated: bool = False
 
     @property
     def margin(self) -> float:
@@ -56,6 +61,25 @@ def widespread_lines(lines: DataFrame, rule: SpreadRule = SpreadRule()) -> DataF
     return certain.union(counted.selectExpr("*", "true AS is_exact"))
 
 
+def _cuts(lines: DataFrame, rule: SpreadRule) -> DataFrame:
+    """The ``positions`` of the lines to remove, for each document that loses any."""
+    boilerplate = sized(widespread_lines(lines, rule).selectExpr("line_hash", "true AS goes"), "boilerplate")
+    if not rule.spare_syndicated:
+        return summarize(lines.join(boilerplate, "line_hash"), IDENTITY, positions="collect_set(position)")
+
+    cuts = summarize(
+        lines.join(boilerplate, "line_hash", "left"),
+        IDENTITY,
+        positions="collect_set(position) FILTER (WHERE goes)",
+        is_emptied="count(goes) = count(*)",
+        site="min(site)",
+    )
+    cuts = materialize(cuts.where("size(positions) > 0"), "proposed-cuts")
+    texts = summarize(cuts.where("is_emptied"), ["text_hash"], first_id="min(doc_id)", spared="min(site) != max(site)")
+    marked = cuts.join(sized(texts.where("spared"), "syndicated-texts"), "text_hash", "left")
+    return marked.where("spared IS NULL OR NOT doc_id <=> first_id").select(*IDENTITY, "positions")
+
+
 def _without_lines(text: Column, positions: Column) -> Column:
     def join_others(lines: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
@@ -69,14 +93,12 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), count_a
     """All rows and columns of ``docs``, with every occurrence of a boilerplate line cut out of ``text``.
 
     Lines end at line feeds and compare without the spaces, tabs and carriage returns around them. Blank lines stay, a
-    null text stays null, and a text of nothing but boilerplate becomes empty. A null site counts as no site, though its
-    documents are cleaned too. Repeated rows add no site and all stay. ``count_as`` names a column, new or replaced, for
-    the number of lines removed.
+    null text stays null, and a text of nothing but boilerplate becomes empty unless the rule spares it. A null site
+    counts as no site, though its documents are cleaned too. Repeated rows add no site and all stay. ``count_as`` names
+    a column, new or replaced, for the number of lines removed.
     """
     lines = materialize(hashed_lines(docs, rule), "line-hashes")
-    boilerplate = sized(widespread_lines(lines, rule).select("line_hash"), "boilerplate")
-    hits = lines.join(boilerplate, "line_hash", "left_semi")
-    cuts = materialize(summarize(hits, IDENTITY, positions="collect_set(position)"), "line-cuts")
+    cuts = materialize(_cuts(lines, rule), "line-cuts")
     cells = summarize(cuts, [], cells="coalesce(sum(3 + size(positions)), 0)").first().cells
 
     cleaned = _without_lines(docs["text"], cuts["positions"])

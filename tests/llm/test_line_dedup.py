@@ -26,3 +26,17 @@ def test_only_lines_on_enough_distinct_sites_go_among_odd_rows():
     assert cleaned.columns == [*docs.columns, "removed"]
     expected = [*((*row[:2], 0) for row in odd_rows()), *((row[0], text, count) for row, text, count in changed)]
     assert Counter(cleaned.select("doc_id", "text", "removed").collect()) == Counter(expected)
+
+
+def test_one_copy_of_a_syndicated_text_can_be_spared():
+    story = "Storm closes harbour\n\nNo ship was lost."
+    changed = [
+        *[((1, story, "aa", "a"), story)] * 2,
+        *(((doc_id, story, "aa", site), "") for doc_id, site in [(2, "b"), (3, "c"), (None, "d"), (4, None)]),
+        *(((doc_id, "Cookies\nown", "aa", site), "own") for doc_id, site in [(5, "a"), (6, "b")]),
+        *(((doc_id, "Cookies", "aa", "c"), "") for doc_id in (7, 8)),
+    ]
+    docs = with_clashing_columns(documents([*odd_rows(), *(row for row, _ in changed)]))
+    cleaned = remove_boilerplate(docs, SpreadRule(min_sites=3, spare_syndicated=True))
+    expected = [*(row[:2] for row in odd_rows()), *((row[0], text) for row, text in changed)]
+    assert Counter(cleaned.select("doc_id", "text").collect()) == Counter(expected)
