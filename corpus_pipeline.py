@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.functions.frames import with_columns
 from panelspark.llm.decontamination import drop_contaminated
 from panelspark.llm.language_id import fit_profiles, keep_known_languages
-from panelspark.llm.line_dedup import remove_boilerplate
+from panelspark.llm.line_dedup import SpreadRule, remove_boilerplate
 from panelspark.llm.packing import pack_examples
 from panelspark.llm.simhash import drop_near_duplicates
 from panelspark.sources.scratch import materialize
@@ -29,9 +29,11 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that many sources share, and count ``n_chars`` again.
 
-    Every row stays, even if its text is null or has become empty: such texts are near duplicates of each other.
+    One copy of a syndicated text stays whole, so that the corpus does not lose it. Every row stays, even if its text is
+    null or has become empty: such texts are near duplicates of each other.
     """
-    return with_columns(remove_boilerplate(docs), n_chars="CAST(char_length(text) AS bigint)")
+    cleaned = remove_boilerplate(docs, SpreadRule(spare_syndicated=True))
+    return with_columns(cleaned, n_chars="CAST(char_length(text) AS bigint)")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
