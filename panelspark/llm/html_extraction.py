@@ -193,7 +193,7 @@ def split_blocks(html: str) -> list[Block]:
 
 
 def label_alone(block: Block, rules: BlockRules) -> Label:
-    """The first pass. Inside an article, a lack of stop words only raises doubt: it may be a listing or a table."""
+    """One block's label. Inside an article, a lack of stop words only raises doubt: it may be a listing or a table."""
     if block.link_density > (rules.max_article_link_density if block.article else rules.max_link_density):
         return Label.BAD
     if not block.article and "©" in block.text and len(block.text) < rules.long_length:
@@ -207,6 +207,23 @@ def label_alone(block: Block, rules: BlockRules) -> Label:
     return Label.NEAR_GOOD if density >= rules.low_stop_density or block.article else Label.BAD
 
 
+def label_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
+    """The first pass over a page. Undecided paragraphs in a row, as in a dialogue, are also judged as one block."""
+
+    def run_of(labelled: tuple[Block, Label]) -> int | None:
+        block, label = labelled
+        return block.parent if block.tag == "p" and label in (Label.SHORT, Label.NEAR_GOOD) else None
+
+    labels = []
+    for parent, run in groupby(((block, label_alone(block, rules)) for block in blocks), run_of):
+        paragraphs, own_labels = zip(*run)
+        shared = Label.BAD
+        if parent is not None and len(paragraphs) > 1:
+            shared = label_alone(paragraphs[0]._replace(text=" ".join(block.text for block in paragraphs)), rules)
+        labels += [max(label, shared) for label in own_labels]
+    return labels
+
+
 def _nearest(decided: Sequence[bool]) -> list[tuple[int | None, int | None]]:
     """For each position, the nearest decided one at or before it and at or after it."""
     marks = [position if is_decided else None for position, is_decided in enumerate(decided)]
@@ -256,7 +273,7 @@ def _main_articles(blocks: Sequence[Block], labels: Sequence[Label]) -> set[int]
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, joined by line feeds."""
     blocks = split_blocks(html or "")
-    labels = [label_alone(block, rules) for block in blocks]
+    labels = label_blocks(blocks, rules)
     if Label.GOOD not in labels and not any(block.article for block in blocks):
         # A brief page has no long block to vouch for its nearly good ones.
         labels = [Label.GOOD if label == Label.NEAR_GOOD else label for label in labels]

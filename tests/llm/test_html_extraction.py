@@ -11,6 +11,7 @@ from tests.support import frame
 PAGES = "page_id bigint, url string, html string"
 LONG = " ".join(["It was the first of the ships that came to this harbour in a storm, and all were glad of it."] * 3)
 MEDIUM = "It was the second of the ships that came to this harbour, and all of them were glad."
+DIALOGUE = ["Who is at the gate?", "It is the pilot of the ship.", "Let him in, for it is late."]
 KEYWORDS = " ".join(["cheap flights hotels deals"] * 10)
 MENU = '<ul><li><a href="/a">Home</a><li><a href="/b">About the harbour</a></ul>'
 
@@ -33,6 +34,8 @@ def test_the_first_pass_uses_length_links_and_stop_words(html, label):
         ([MENU, "<h1>Ships</h1>", LONG, "<h2>More</h2>", MENU], ["Ships", LONG]),
         ([MENU, f"<p>{LONG}<p>The end.", MENU], [LONG, "The end."]),
         ([MENU, MEDIUM], [MEDIUM]),
+        ([MENU, "<p>".join(["<h1>Ships</h1>", *DIALOGUE]), "Print"], ["Ships", *DIALOGUE]),
+        ([LONG, MENU, "<p>cheap flights" * 20], [LONG]),
     ],
 )
 def test_undecided_blocks_follow_their_neighbours_on_a_page_without_hints(blocks, kept):
