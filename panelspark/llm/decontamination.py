@@ -35,6 +35,7 @@ _UNIT_NAMES = """
 """.split()
 
 _MAX_FILTER_BITS = 28
+_LONGEST_MATCH = "min(struct(-matched_words AS order, item_id, matched_words, changed_slots))"
 _WINDOW_SCHEMA = "window bigint, position int, width int, slots array<struct<kind: tinyint, value: bigint>>"
 
 
@@ -51,12 +52,13 @@ class TemplateRule:
 
     A document is contaminated if consistent alignments cover ``min_matched_words`` of one item, or all of a shorter
     one. An item shorter than a window is a window itself, unless it has under ``min_item_words``: such phrases occur in
-    any text.
+    any text. A passage that over ``family_size`` items share, such as an instruction, is matched once for them all.
     """
 
     window_words: int = 8
     min_matched_words: int = 13
     min_item_words: int = 6
+    family_size: int = 32
 
 
 class _Templates:
@@ -166,17 +168,56 @@ def _document_windows(docs: DataFrame, known: np.ndarray, widths: list[int]) ->
     return map_texts(identified(docs, "text"), cut, f"doc_id bigint, text_hash bigint, {_WINDOW_SCHEMA}")
 
 
+def _shared_windows(items: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The windows that items have in common with a large ``family``, whose item of smallest id is its ``leader``.
+
+    In a family those windows lie equally far apart and repeat their slots alike, so a document matches them equally.
+    """
+    common = summarize(items, ["window"], items="count(DISTINCT item_hash)").where(f"items > {rule.family_size}")
+    windows = items.join(common, "window", "left_semi")
+    parts = "array_sort(collect_list(struct(position, window, slots.value AS fillers)))"
+    shapes = summarize(windows, ["item_id", "item_hash", "item_words"], parts=parts)
+    layout = "transform(parts, part -> array(part.position - parts[0].position, part.window))"
+    repeats = "transform(flatten(parts.fillers), filler -> array_position(flatten(parts.fillers), filler))"
+    members = with_columns(shapes, family=f"xxhash64({layout}, {repeats}, least(item_words, {rule.min_matched_words}))")
+    families = summarize(members, ["family"], leader="min(struct(item_id, item_hash)).item_hash", items="count(*)")
+    members = members.join(families.where(f"items > {rule.family_size}"), "family")
+    return windows.join(members.select("item_hash", "family", "leader"), "item_hash")
+
+
+def _matching_windows(found: DataFrame, items: DataFrame, count: int, rule: TemplateRule) -> DataFrame:
+    """Join the documents' windows with the ``count`` windows of the items.
+
+    A shared passage would pair every document that holds it with its whole family. So it is joined once, as an item by
+    itself, and with a member only where the document also holds one of that member's own windows.
+    """
+
+    def side(windows: DataFrame) -> DataFrame:
+        return broadcast_if_small(windows.select(items.columns), count * (7 + rule.window_words))
+
+    shared = materialize(_shared_windows(items, rule), "shared-windows")
+    if shared.isEmpty():
+        return found.join(side(items), "window")
+    found = materialize(found, "document-windows")
+    own = found.join(side(items.join(shared, ["item_hash", "window"], "left_anti")), "window")
+    passages = found.join(side(with_columns(shared.where("item_hash = leader"), item_hash="family")), "window")
+    wanted = own.select("document", "item_hash").distinct().join(side(shared), "item_hash")
+    return own.unionByName(passages).unionByName(found.join(wanted, ["document", "window"]))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """One row per contaminated document and ``item_id``, with its ``matched_words`` and ``changed_slots``.
 
-    Items with equal texts count once, under their smallest id; null and very short items match nothing.
+    Items with equal texts count once, under their smallest id, and so does a family of items if a document holds only
+    what they share. Null and very short items match nothing.
     """
     items = materialize(_item_windows(benchmark, rule), "benchmark-windows")
     count, widths = summarize(items, [], windows="count(*)", widths="collect_set(width)").first()
     found = _document_windows(docs, _bit_filter(items, count), widths)
-    found = found.selectExpr(*IDENTITY, "window", "position AS doc_position", "slots.value AS doc_values")
-    matches = found.join(broadcast_if_small(items, count * (7 + rule.window_words)), "window").selectExpr(
-        *IDENTITY,
+    document = f"struct({', '.join(IDENTITY)}) AS document"
+    found = found.selectExpr(document, "window", "position AS doc_position", "slots.value AS doc_values")
+    matches = _matching_windows(found, items, count, rule).selectExpr(
+        "document.*",
         "item_id",
         "item_hash",
         "item_words",
@@ -194,12 +235,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule
     names_stay_apart = "size(array_distinct(names.new)) = size(names)"
     consistent = f"{repeats_agree} AND {names_stay_apart}"
     totals = summarize(alignments.where(consistent), pair, **united)
-    return totals.where(f"size(covered) >= least(item_words, {rule.min_matched_words})").selectExpr(
+    sufficient = totals.where(f"size(covered) >= least(item_words, {rule.min_matched_words})").selectExpr(
         *IDENTITY,
         "item_id",
         "CAST(size(covered) AS bigint) AS matched_words",
         "CAST(size(filter(fillings, filling -> filling.old != filling.new)) AS bigint) AS changed_slots",
     )
+    best = summarize(sufficient, [*IDENTITY, "item_id"], best=_LONGEST_MATCH)
+    return best.select(*IDENTITY, "item_id", "best.matched_words", "best.changed_slots")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -208,8 +251,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule
     Null and empty texts are clean, and so is everything if the benchmark is empty. Repeated rows and null ids pass
     through; other columns are ignored.
     """
-    longest = "min(struct(-matched_words AS order, item_id, matched_words, changed_slots))"
-    best = summarize(benchmark_matches(docs, benchmark, rule), IDENTITY, best=longest)
+    best = summarize(benchmark_matches(docs, benchmark, rule), IDENTITY, best=_LONGEST_MATCH)
     best = sized(best.selectExpr("doc_id AS id", "text_hash AS hash", "best.*").drop("order"), "contaminated")
     rows = identified(docs)
     return rows.join(best, rows.doc_id.eqNullSafe(best.id) & (rows.text_hash == best["hash"]), "left").selectExpr(

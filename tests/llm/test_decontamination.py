@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from panelspark.llm.decontamination import drop_contaminated, flag_contamination
+from panelspark.llm.decontamination import TemplateRule, benchmark_matches, drop_contaminated, flag_contamination
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame
 
@@ -57,3 +57,19 @@ def test_odd_rows(benchmark):
 def test_empty_tables(benchmark):
     assert flag_contamination(documents([]), benchmark).collect() == []
     assert flag_contamination(documents([(1, QUESTION)]), frame([], ITEMS)).collect() == [(1, False, None, 0, 0)]
+
+
+def test_a_shared_passage_is_joined_once_and_gives_the_verdicts_of_the_full_join():
+    instruction, opening = prose(600, 15), prose(601, 10)
+    items = [
+        *((n, f"{instruction} {prose(n, 12)}") for n in range(40)),
+        *((n, f"{opening} {prose(n, 12)}") for n in range(40, 80)),
+        *((n, TEMPLATE.format(f"A{n}", f"B{n}", n, "feet", f"A{n}", f"B{n}")) for n in range(80, 120)),
+    ]
+    texts = [(1, instruction), (2, items[7][1]), (3, opening), (None, f"{opening} {prose(50, 3)}"), (5, QUESTION)]
+    docs, benchmark = documents([*texts, (6, CASES["with two names made one"][0])]), frame(items, ITEMS)
+
+    flags = Counter(flag_contamination(docs, benchmark).collect())
+    assert flags == Counter(flag_contamination(docs, benchmark, TemplateRule(family_size=len(items))).collect())
+    matches = benchmark_matches(docs, benchmark).select("doc_id", "item_id", "matched_words").collect()
+    assert Counter(matches) == Counter([(1, 0, 15), (2, 0, 15), (2, 7, 27), (None, 50, 13), (5, 80, 24)])
