@@ -33,6 +33,7 @@ _BLOCK_TAGS = _HEADINGS | frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
+_WRAPPER_TAGS = frozenset("article div form section".split())
 _FURNITURE_TAGS = frozenset(
     """
     aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template
@@ -88,6 +89,7 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     """An open element, with what its text inherits."""
 
+    number: int = 0
     tag: str = ""
     block_tag: str = ""
     container: int = 0
@@ -98,17 +100,26 @@ class _Element(NamedTuple):
 
 
 class _BlockSplitter(HTMLParser):
-    """Cuts a page into blocks, closing unclosed elements much as a browser does."""
+    """Cuts a page into blocks, closing unclosed elements much as a browser does.
 
-    def __init__(self):
+    ``wrappers`` numbers the elements around the first article title that was lost as furniture. Elements that are
+    ``trusted`` are no furniture, whatever they are called.
+    """
+
+    def __init__(self, html: str, trusted: frozenset[int] = frozenset()):
         super().__init__()
         self.blocks: list[Block] = []
+        self.wrappers: frozenset[int] = frozenset()
+        self._trusted = trusted
         self._open = [_Element()]
         self._open_counts: Counter[str] = Counter()
         self._elements = 0
         self._parts: list[str] = []
         self._linked = 0
         self._after_break = False
+        self.feed(html.removeprefix("\ufeff"))
+        self.close()
+        self.end_block()
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
@@ -139,9 +150,13 @@ class _BlockSplitter(HTMLParser):
         is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
         is_header = tag == "header" or "header" in names
         is_hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
-        is_furniture = tag in _FURNITURE_TAGS or is_hidden or not _FURNITURE_NAMES.isdisjoint(names)
+        is_declared = tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
+        is_furniture = is_hidden or (is_declared and self._elements not in self._trusted)
+        if tag == "h1" and outer.article and outer.is_furniture and not self.wrappers:
+            self.wrappers = frozenset(element.number for element in self._open if element.tag in _WRAPPER_TAGS)
         is_container = tag in ("article", "body", "div", "main", "section", "td")
         return _Element(
+            number=self._elements,
             tag=tag,
             block_tag=tag if tag in _BLOCK_TAGS else outer.block_tag,
             container=self._elements if is_container else outer.container,
@@ -185,11 +200,7 @@ def _names(attributes: dict[str, str | None]) -> frozenset[str]:
 
 def split_blocks(html: str) -> list[Block]:
     """The page's blocks of visible text, in order. One line break is a space; two in a row end a block."""
-    splitter = _BlockSplitter()
-    splitter.feed(html.removeprefix("\ufeff"))
-    splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+    return _BlockSplitter(html).blocks
 
 
 def label_alone(block: Block, rules: BlockRules) -> Label:
@@ -270,9 +281,7 @@ def _main_articles(blocks: Sequence[Block], labels: Sequence[Label]) -> set[int]
     return {article for article, weight in weights.items() if 2 * weight >= heaviest or weights[0] == heaviest}
 
 
-def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
-    """The good blocks of one page, joined by line feeds."""
-    blocks = split_blocks(html or "")
+def _good_text(blocks: Sequence[Block], rules: BlockRules) -> str:
     labels = label_blocks(blocks, rules)
     if Label.GOOD not in labels and not any(block.article for block in blocks):
         # A brief page has no long block to vouch for its nearly good ones.
@@ -286,6 +295,19 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(kept)
 
 
+def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
+    """The good blocks of one page, joined by line feeds.
+
+    A class such as "content-sidebar-wrap" or "tag-social" makes a whole article look like furniture. If that leaves a
+    page with a titled article without text, it is read again, trusting the elements around the title.
+    """
+    page = _BlockSplitter(html or "")
+    text = _good_text(page.blocks, rules)
+    if not text and page.wrappers:
+        return _good_text(_BlockSplitter(html, page.wrappers).blocks, rules)
+    return text
+
+
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the whole ``html`` and its ``n_chars``, without a shuffle.
 

@@ -56,6 +56,20 @@ def test_a_dominant_article_rules_out_unmarked_prose_around_it():
     assert main_text(f"<div>{LONG}</div><form><main><h1>Ships</h1>{article}</main></form>") == f"Ships\n{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize(
+    "opening, is_kept",
+    [
+        ('<div class="content-sidebar-wrap"><article>', True),
+        ('<form><article class="post tag-social">', True),
+        ("<aside><article>", False),
+        ("<div hidden><article>", False),
+    ],
+)
+def test_a_misleading_name_does_not_hide_the_only_article(opening, is_kept):
+    page = f'{opening}<h1>Ships</h1><p>{LONG}<div class="comments">{MEDIUM}</div></article><div class="ad">{LONG}'
+    assert main_text(page) == (f"Ships\n{LONG}" if is_kept else "")
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<article><p><b>Fish &amp;\n\t chips&nbsp;&#x1F41F;<br>now<br> <br>A<i>B</b>C<!-- no --><p> &lt;p&gt; "
     assert main_text(page) == "Fish & chips 🐟 now\nABC\n<p>"
