@@ -2,15 +2,16 @@
 
 The forest is fitted on a sample, and every row is filed under its leaf in each tree. How many leaves a query must visit
 depends on the data, so it is measured: a sample of the queries is answered by brute force, and the search is given as
-many leaves as that sample needs to reach the target recall. Queries and rows then meet leaf by leaf, in blocks of
-bounded size, so a crowded leaf becomes several tasks.
+many leaves as that sample needs to reach the target recall. Adjacent leaves form a branch, and a query is sent once to
+a branch, however many of its leaves it visits. Queries and rows meet in tiles of bounded size, so a crowded branch
+becomes several tasks.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.frames import broadcast_if_small, empty_frame, require_columns, summarize, with_columns
-from panelspark.llm.arrays import run_starts, to_lists
+from panelspark.llm.arrays import offsets_of, run_starts, to_lists
 from panelspark.llm.projection_forest import Forest
 from panelspark.llm.sampling import hash_sample
 from panelspark.llm.shipping import ship
@@ -28,6 +29,9 @@ _LOG = logging.getLogger(__name__)
 _FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 _MAX_MODEL_VALUES = 8_000_000
 _MAX_HELD_CANDIDATES = 1_000_000
+_MAX_TILE_VALUES = 1_000_000
+_BLOCKS_PER_TILE = 8
+_MAX_BRANCH_LEVELS = 5
 
 
 @dataclass(frozen=True)
@@ -150,51 +154,72 @@ def _leaves_needed(forest: Forest, sample: pa.Table, truth: pa.Table, settings:
     return needed, float(np.mean(found_at <= needed))
 
 
+def _branches(leaves: np.ndarray, levels: int) -> pa.ListArray:
+    """For each row of leaves, the branches that lie ``levels`` above them, each with one bit per leaf."""
+    leaves = np.sort(leaves, axis=1).astype(np.int64)
+    branches, bits = leaves >> levels, 1 << leaves % (1 << levels)
+    is_first = np.diff(branches, prepend=-1) != 0
+    masks = np.bitwise_or.reduceat(bits.ravel(), np.flatnonzero(is_first))
+    entries = pa.StructArray.from_arrays([branches[is_first], masks], ["branch", "leaves"])
+    return to_lists(entries, offsets_of(is_first.sum(axis=1)))
+
+
 def _filed(
-    vectors: DataFrame, forest: Forest, choose: Callable[[Forest, np.ndarray], np.ndarray], settings: SearchSettings
+    vectors: DataFrame, forest: Forest, choose: Callable[[Forest, np.ndarray], np.ndarray], levels: int, block_rows: int
 ) -> DataFrame:
-    """Each vector once for every ``leaf`` that ``choose`` gives it."""
+    """Each vector once for every ``branch`` in which ``choose`` gives it ``leaves``."""
     fetch_forest = ship(vectors.sparkSession, forest)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = fetch_forest()
         for batch in batches:
-            for start in range(0, len(batch), settings.block_rows):
-                rows = batch.slice(start, settings.block_rows)
-                leaves = choose(fitted, _matrix(rows["embedding"]))
-                yield rows.append_column("leaves", to_lists(leaves.ravel(), np.arange(len(rows) + 1) * leaves.shape[1]))
+            for start in range(0, len(batch), block_rows):
+                rows = batch.slice(start, block_rows)
+                yield rows.append_column("branches", _branches(choose(fitted, _matrix(rows["embedding"])), levels))
 
-    routed = materialize(vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, leaves array<int>"), "routed-vectors")
-    return routed.selectExpr("explode(leaves) AS leaf", "vec_id", "embedding")
+    schema = f"{vectors.schema.toDDL()}, branches array<struct<branch: bigint, leaves: bigint>>"
+    routed = materialize(vectors.mapInArrow(route, schema), "routed-vectors")
+    return routed.selectExpr("inline(branches)", "vec_id", "embedding")
 
 
-def _tiles(members: DataFrame, visitors: DataFrame, leaves: int, block_rows: int) -> DataFrame:
-    """In one shuffle, pair each block of a leaf's ``members`` with each block of the queries among its ``visitors``."""
+def _tiles(members: DataFrame, visitors: DataFrame, branches: int, tile_rows: int) -> DataFrame:
+    """In one shuffle, pair each block of a branch's ``members`` with each block of its ``visitors``, the queries."""
     rows = with_columns(members, is_member="true").unionByName(with_columns(visitors, is_member="false"))
     blocks = summarize(
         rows,
-        ["leaf"],
-        member_blocks=f"ceil(count_if(is_member) / {block_rows})",
-        visitor_blocks=f"ceil(count_if(NOT is_member) / {block_rows})",
+        ["branch"],
+        member_blocks=f"ceil(count_if(is_member) / {tile_rows})",
+        visitor_blocks=f"ceil(count_if(NOT is_member) / {tile_rows})",
     ).where("member_blocks > 0 AND visitor_blocks > 0")
-    placed = rows.join(broadcast_if_small(blocks, 3 * leaves), "leaf")
+    placed = rows.join(broadcast_if_small(blocks, 3 * branches), "branch")
     for side, is_own in (("member", "is_member"), ("visitor", "NOT is_member")):
         own, every = f"array(pmod(xxhash64(vec_id), {side}_blocks))", f"sequence(0, {side}_blocks - 1)"
         placed = with_columns(placed, **{f"{side}_block": f"explode(IF({is_own}, {own}, {every}))"})
-    tile, gathered = ["leaf", "member_block", "visitor_block"], "collect_list(struct(vec_id, embedding)) FILTER"
+    tile = ["branch", "member_block", "visitor_block"]
+    gathered = "collect_list(struct(vec_id, embedding, leaves)) FILTER"
     sides = {"members": f"{gathered} (WHERE is_member)", "visitors": f"{gathered} (WHERE NOT is_member)"}
     return summarize(placed.repartition(*tile), tile, **sides).select(*sides)
 
 
-def _search_tiles(tiles: DataFrame, count: int) -> DataFrame:
-    def unpack(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-        return block.values.field("vec_id").to_numpy(), _matrix(block.values.field("embedding"))
+def _search_tiles(tiles: DataFrame, levels: int, settings: SearchSettings) -> DataFrame:
+    step, count = settings.block_rows, settings.neighbours
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(batch["visitors"], batch["members"]))
-        return _keep_best((_rerank(*unpack(visitors), *unpack(members), count) for visitors, members in pairs), count)
+    def by_leaf(side: pa.ListScalar) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+        """For each leaf of the branch, its ids and vectors in blocks."""
+        ids, vectors = side.values.field("vec_id").to_numpy(), _matrix(side.values.field("embedding"))
+        leaves = side.values.field("leaves").to_numpy()
+        for leaf in range(1 << levels):
+            rows = np.flatnonzero(leaves >> leaf & 1)
+            blocks = (rows[start : start + step] for start in range(0, len(rows), step))
+            yield [(ids[block], vectors[block]) for block in blocks]
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for visitors, members in zip(batch["visitors"], batch["members"]):
+                for sides in zip(by_leaf(visitors), by_leaf(members)):
+                    yield from (_rerank(*queries, *rows, count) for queries, rows in product(*sides))
 
-    return _ranked(tiles.mapInArrow(search, _FOUND_SCHEMA), count)
+    return _ranked(tiles.mapInArrow(lambda batches: _keep_best(candidates(batches), count), _FOUND_SCHEMA), count)
 
 
 def nearest_neighbours(
@@ -224,7 +249,8 @@ def nearest_neighbours(
 
     points = _matrix(_sample(vectors, min(settings.fit_rows, 1 + _MAX_MODEL_VALUES // dimension))["embedding"])
     leaves = min(rows / max(settings.leaf_rows, count), len(points) / 4, _MAX_MODEL_VALUES / settings.trees / dimension)
-    leaves = min(leaves, vectors.count() / (4 * (count + 1)))
+    indexed = vectors.count()
+    leaves = min(leaves, indexed / (4 * (count + 1)))
     forest = Forest.fit(points, settings.trees, int(math.log2(max(leaves, 1))), settings.seed)
     visits, recall = _leaves_needed(forest, sample, _true_neighbours(vectors, sample, settings), settings)
     _LOG.info("Visiting %d of %d leaves gives a recall of %.3f.", visits, forest.leaf_count, recall)
@@ -232,6 +258,11 @@ def nearest_neighbours(
     def visit(fitted: Forest, some: np.ndarray) -> np.ndarray:
         return np.array([list(islice(fitted.nearest_leaves(query), visits)) for query in some], np.int32)
 
-    members, visitors = _filed(vectors, forest, Forest.leaves_of, settings), _filed(queries, forest, visit, settings)
-    found = _search_tiles(_tiles(members, visitors, forest.leaf_count, settings.block_rows), count)
+    # An average branch fills at most two thirds of a tile, so that few have to be split.
+    tile_rows = min(_BLOCKS_PER_TILE * settings.block_rows, 1 + _MAX_TILE_VALUES // dimension)
+    leaves_per_tile = tile_rows * forest.leaf_count / (settings.trees * indexed)
+    levels = min(int(math.log2(max(leaves_per_tile * 2 / 3, 1))), _MAX_BRANCH_LEVELS)
+    members = _filed(vectors, forest, Forest.leaves_of, levels, settings.block_rows)
+    visitors = _filed(queries, forest, visit, levels, settings.block_rows)
+    found = _search_tiles(_tiles(members, visitors, 1 + (forest.leaf_count >> levels), tile_rows), levels, settings)
     return SearchResult(found, visits, forest.leaf_count, recall)
