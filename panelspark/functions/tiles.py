@@ -98,7 +98,8 @@ def _nth_best(values: np.ndarray, count: int) -> np.ndarray | float:
 class BlockPair:
     """The assets of two blocks, or of one. Each pair of assets between them occurs in one tile.
 
-    Assets are identified by their position in name order, which also settles ties.
+    Assets are identified by their position in name order, which also settles ties. If they list ``earlier_buckets``,
+    two that agree in one of those have already been compared there, and are left out here.
     """
 
     def __init__(self, members: pa.Table, tile_assets: int = TILE_ASSETS):
@@ -108,6 +109,8 @@ class BlockPair:
         self._returns = as_matrix(members["returns"])[:, 1:]
         self._units = _unit_rows(self._returns)
         self._is_regular = np.isclose(np.einsum("ij,ij->i", self._units, self._units), 1)
+        is_hashed = "earlier_buckets" in members.column_names
+        self._earlier_bands = as_matrix(members["earlier_buckets"]).T if is_hashed else ()
         blocks = members["block"].to_numpy()
         sides = dict.fromkeys(members[side][0].as_py() for side in ("row_block", "column_block"))
         self._strips = [self._cut(blocks == block, tile_assets) for block in sides]
@@ -128,6 +131,8 @@ class BlockPair:
                 correlations[np.isnan(correlations)] = -np.inf
             if rows is columns:
                 correlations[np.tri(len(rows), dtype=bool)] = -np.inf
+            for buckets in self._earlier_bands:
+                correlations[buckets[rows, None] == buckets[columns]] = -np.inf
             yield _Tile(rows, columns, counts, correlations)
 
     def _named(self, found: list[np.ndarray]) -> pa.Table:
