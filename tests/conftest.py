@@ -6,7 +6,8 @@ from panelspark.session import build_session
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as on a cluster, so that tests can make the first one fail.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
