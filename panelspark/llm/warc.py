@@ -4,8 +4,8 @@ An archive opens with a skippable frame that holds a compression dictionary. Eac
 so it can be fetched by offset, while the dictionary supplies the headers and markup that records have in common. A page
 whose payload is stored elsewhere becomes a ``revisit`` record, which has headers only.
 
-An archive folder holds ``*.warc.zst`` files and ``index``, a Parquet table of their records. The index is committed
-last and readers go by it, so they never see the files of a lost or repeated task.
+An archive folder holds ``*.warc.zst`` files and ``index``, a Parquet table of their records. A file keeps the suffix
+``.open`` until the committed index names it, so the files of lost or repeated tasks never look like archives.
 """
 
 import base64
@@ -23,7 +23,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -174,6 +174,23 @@ def _train_dictionary(pages: DataFrame, date: str, settings: ArchiveSettings) ->
     return zstandard.train_dictionary(settings.dictionary_bytes, samples, k=1024, d=8, level=settings.level).as_bytes()
 
 
+def publish_archives(spark: SparkSession, path: str) -> None:
+    """Give the indexed files their final names. This last step of writing can be repeated if it was interrupted."""
+    folder = Folder(spark, path).uri
+
+    def rename(files: Iterator[Row]) -> None:
+        system, location = open_with_arrow(folder)
+        for (name,) in files:
+            try:
+                system.move(f"{location}/{name}.open", f"{location}/{name}")
+            except OSError:
+                if not system.get_file_info(f"{location}/{name}").is_file:
+                    raise
+
+    names = read_index(spark, path).select("file").distinct()
+    names.repartition(spark.sparkContext.defaultParallelism).foreachPartition(rename)
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -213,9 +230,9 @@ def write_archives(
                     yield pa.RecordBatch.from_pylist(entries, _INDEX_SCHEMA)
                     if archive.tell() >= settings.file_bytes:
                         break
-            system.move(f"{location}/{name}.open", f"{location}/{name}")
 
     map_texts(records, write, from_arrow_schema(_INDEX_SCHEMA)).write.parquet(f"{folder}/index")
+    publish_archives(pages.sparkSession, folder)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
