@@ -48,7 +48,10 @@ class Slot(enum.IntEnum):
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """Windows have ``window_words`` words, at least half of them literal.
+    """Windows have ``window_words`` words. One that is mostly slots is widened until it has ``min_literal_words``.
+
+    An item with fewer literal words is one template as a whole. If it has none, it is matched only as written, since
+    its template would fit any list of numbers or names.
 
     A document is contaminated if consistent alignments cover ``min_matched_words`` of one item, or all of a shorter
     one. An item shorter than a window is a window itself, unless it has under ``min_item_words``: such phrases occur in
@@ -60,6 +63,10 @@ class TemplateRule:
     min_item_words: int = 6
     family_size: int = 32
 
+    @property
+    def min_literal_words(self) -> int:
+        return (self.window_words + 1) // 2
+
 
 class _Templates:
     """The words of some texts, each with the kind of slot that it fills.
@@ -87,11 +94,16 @@ class _Templates:
         self._literal = SpanHasher(self._values)
         self._template = SpanHasher(np.where(self._kinds, self._kinds, self._values))
 
-    def windows(self, starts: np.ndarray, widths: np.ndarray, known: np.ndarray | None = None) -> pa.RecordBatch:
-        """The literal and the template form of some windows, if their hash is set in the ``known`` bits."""
+    def windows(
+        self, starts: np.ndarray, widths: np.ndarray, known: np.ndarray | None = None, literals: np.ndarray | int = 1
+    ) -> pa.RecordBatch:
+        """The literal and the template form of some windows, if their hash is set in the ``known`` bits.
+
+        A template has a slot and at least ``literals`` other words.
+        """
         ends = starts + widths
         slot_counts = self._slots_before[ends] - self._slots_before[starts]
-        has_template = (slot_counts > 0) & (2 * slot_counts <= widths)
+        has_template = (slot_counts > 0) & (widths - slot_counts >= literals)
         literal, template = self._literal(starts, ends), self._template(starts, ends)
         as_written = np.flatnonzero(_may_be_known(literal, known))
         as_template = np.flatnonzero(has_template & _may_be_known(template, known))
@@ -116,6 +128,34 @@ class _Templates:
         firsts, ends = self.words.offsets[:-1], self.words.offsets[1:]
         return concat_ranges(firsts, np.maximum(firsts, ends - widths + 1))
 
+    def literal_counts(self) -> np.ndarray:
+        """How many words of each text fill no slot."""
+        return np.diff(self.words.offsets - self._slots_before[self.words.offsets])
+
+    def words_left(self, starts: np.ndarray) -> np.ndarray:
+        """How many words there are from each start to the end of its text."""
+        return self.words.offsets[self.words.text[starts] + 1] - starts
+
+    def dense_starts(self, rule: TemplateRule) -> np.ndarray:
+        """Every word that begins a window which is mostly slots."""
+        starts = self.window_starts(rule.window_words)
+        slot_counts = self._slots_before[starts + rule.window_words] - self._slots_before[starts]
+        return starts[rule.window_words - slot_counts < rule.min_literal_words]
+
+    def widened(self, dense: np.ndarray, rule: TemplateRule) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and widths of the ``dense`` windows, stretched within their text to hold enough literal words.
+
+        Each is stretched once forwards and once backwards, so that the slots at both ends of a copy are covered.
+        """
+        literals_before = np.arange(len(self._slots_before)) - self._slots_before
+        ends = dense + rule.window_words
+        later = np.searchsorted(literals_before, literals_before[dense] + rule.min_literal_words)
+        earlier = np.searchsorted(literals_before, literals_before[ends] - rule.min_literal_words, "right") - 1
+        forwards = later - dense <= self.words_left(dense)
+        backwards = earlier >= self.words.offsets[self.words.text[dense]]
+        starts = np.concatenate([dense[forwards], earlier[backwards]])
+        return starts, np.concatenate([later[forwards], ends[backwards]]) - starts
+
 
 def _may_be_known(hashes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
     if known is None:
@@ -136,8 +176,14 @@ def _item_windows(benchmark: DataFrame, rule: TemplateRule) -> DataFrame:
             lengths = np.diff(templates.words.offsets)
             widths = lengths.clip(rule.min_item_words, rule.window_words)
             starts = templates.window_starts(widths)
-            windows = templates.windows(starts, widths[templates.words.text[starts]])
-            yield _attributed(windows, rows.append_column("item_words", pa.array(lengths)))
+            plain = starts, widths[templates.words.text[starts]]
+            widened = templates.widened(templates.dense_starts(rule), rule)
+            lacks_literals = (lengths > rule.window_words) & (templates.literal_counts() < rule.min_literal_words)
+            whole = templates.words.offsets[:-1][lacks_literals], lengths[lacks_literals]
+            for starts, widths in (plain, widened, whole):
+                is_whole = widths == lengths[templates.words.text[starts]]
+                windows = templates.windows(starts, widths, literals=np.where(is_whole, 1, rule.min_literal_words))
+                yield _attributed(windows, rows.append_column("item_words", pa.array(lengths)))
 
     require_columns(benchmark, ["item_id", "text"], "benchmark")
     items = summarize(benchmark, ["text"], item_id="CAST(min(item_id) AS bigint)")
@@ -155,15 +201,23 @@ def _bit_filter(windows: DataFrame, count: int) -> np.ndarray:
     return known
 
 
-def _document_windows(docs: DataFrame, known: np.ndarray, widths: list[int]) -> DataFrame:
+def _document_windows(
+    docs: DataFrame, known: np.ndarray, fixed_widths: list[int], widest: int, rule: TemplateRule
+) -> DataFrame:
+    """The windows of the ``fixed_widths``, and those widened as in the items, whose ``widest`` window is given."""
     shipped = docs.sparkSession.sparkContext.broadcast(known)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             templates = _Templates(rows["text"].to_pylist())
-            for width in widths:
-                starts = templates.window_starts(width)
+            dense = templates.dense_starts(rule)
+            room = templates.words_left(dense)
+            for width in fixed_widths:
+                starts = templates.window_starts(width) if width <= rule.window_words else dense[room >= width]
                 yield _attributed(templates.windows(starts, np.full(len(starts), width), shipped.value), rows)
+            starts, widths = templates.widened(dense, rule)
+            may_match = widths <= widest
+            yield _attributed(templates.windows(starts[may_match], widths[may_match], shipped.value), rows)
 
     return map_texts(identified(docs, "text"), cut, f"doc_id bigint, text_hash bigint, {_WINDOW_SCHEMA}")
 
@@ -177,23 +231,24 @@ def _shared_windows(items: DataFrame, rule: TemplateRule) -> DataFrame:
     windows = items.join(common, "window", "left_semi")
     parts = "array_sort(collect_list(struct(position, window, slots.value AS fillers)))"
     shapes = summarize(windows, ["item_id", "item_hash", "item_words"], parts=parts)
+    shapes = with_columns(shapes, fillers="flatten(parts.fillers)")
     layout = "transform(parts, part -> array(part.position - parts[0].position, part.window))"
-    repeats = "transform(flatten(parts.fillers), filler -> array_position(flatten(parts.fillers), filler))"
+    repeats = "transform(fillers, filler -> array_position(fillers, filler))"
     members = with_columns(shapes, family=f"xxhash64({layout}, {repeats}, least(item_words, {rule.min_matched_words}))")
     families = summarize(members, ["family"], leader="min(struct(item_id, item_hash)).item_hash", items="count(*)")
     members = members.join(families.where(f"items > {rule.family_size}"), "family")
     return windows.join(members.select("item_hash", "family", "leader"), "item_hash")
 
 
-def _matching_windows(found: DataFrame, items: DataFrame, count: int, rule: TemplateRule) -> DataFrame:
-    """Join the documents' windows with the ``count`` windows of the items.
+def _matching_windows(found: DataFrame, items: DataFrame, values: int, rule: TemplateRule) -> DataFrame:
+    """Join the documents' windows with those of the items, which hold about so many ``values``.
 
     A shared passage would pair every document that holds it with its whole family. So it is joined once, as an item by
     itself, and with a member only where the document also holds one of that member's own windows.
     """
 
     def side(windows: DataFrame) -> DataFrame:
-        return broadcast_if_small(windows.select(items.columns), count * (7 + rule.window_words))
+        return broadcast_if_small(windows.select(items.columns), values)
 
     shared = materialize(_shared_windows(items, rule), "shared-windows")
     if shared.isEmpty():
@@ -212,11 +267,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule
     what they share. Null and very short items match nothing.
     """
     items = materialize(_item_windows(benchmark, rule), "benchmark-windows")
-    count, widths = summarize(items, [], windows="count(*)", widths="collect_set(width)").first()
-    found = _document_windows(docs, _bit_filter(items, count), widths)
+    # Widening a document's window never gives an item that lacks literal words, so that item's width is cut as it is.
+    is_fixed = f"width <= {rule.window_words} OR width - size(slots) < {rule.min_literal_words}"
+    count, values, fixed_widths, widest = summarize(
+        items,
+        [],
+        windows="count(*)",
+        cells=f"coalesce(sum(7 + greatest({rule.window_words}, 2 * size(slots))), 0)",
+        fixed_widths=f"collect_set(width) FILTER (WHERE {is_fixed})",
+        widest="coalesce(max(width), 0)",
+    ).first()
+    found = _document_windows(docs, _bit_filter(items, count), fixed_widths, widest, rule)
     document = f"struct({', '.join(IDENTITY)}) AS document"
     found = found.selectExpr(document, "window", "position AS doc_position", "slots.value AS doc_values")
-    matches = _matching_windows(found, items, count, rule).selectExpr(
+    matches = _matching_windows(found, items, values, rule).selectExpr(
         "document.*",
         "item_id",
         "item_hash",

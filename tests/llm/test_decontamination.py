@@ -73,3 +73,51 @@ def test_a_shared_passage_is_joined_once_and_gives_the_verdicts_of_the_full_join
     assert flags == Counter(flag_contamination(docs, benchmark, TemplateRule(family_size=len(items))).collect())
     matches = benchmark_matches(docs, benchmark).select("doc_id", "item_id", "matched_words").collect()
     assert Counter(matches) == Counter([(1, 0, 15), (2, 0, 15), (2, 7, 27), (None, 50, 13), (5, 80, 24)])
+
+
+RACE = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?"
+SUM = "Add {} kg, {} kg, {} kg and {} kg to {} kg."
+MEAN = "what is the mean of {} when it is rounded down"
+
+
+def numbers(first: int, count: int) -> str:
+    return " ".join(map(str, range(first, first + count)))
+
+
+def matches_by_case(cases: dict, items: list[str]) -> dict:
+    docs = documents([(n, f"{prose(n + 10)} {text} {prose(n + 50)}") for n, (text, _) in enumerate(cases.values())])
+    rows = sorted(flag_contamination(docs, frame(list(enumerate(items)), ITEMS)).collect())
+    return {case: row[2:5] if row.contaminated else None for case, row in zip(cases, rows)}
+
+
+def test_items_that_are_mostly_slots_match_with_other_parameters():
+    items = [
+        RACE.format("Tom", 5, 30, "Ann", 8, 45),
+        SUM.format(1, 2, 3, 4, 1),
+        MEAN.format(numbers(0, 40)),
+        f"put these in rising order: {numbers(0, 12)}",
+        "Convert 5 km 300 m to feet.",
+        numbers(500, 14),
+    ]
+    cases = {
+        "dense throughout": (RACE.format("Bob", 7, 40, "Eve", 9, 50), (0, 18, 6)),
+        "with two names made one": (RACE.format("Bob", 7, 40, "Bob", 9, 50), None),
+        "with other wording": (RACE.format("Bob", 7, 40, "Eve", 9, 50).replace("runs", "swims"), None),
+        "two literal words": (SUM.format(5, 6, 7, 8, 5), (1, 13, 4)),
+        "with a repeat broken": (SUM.format(5, 6, 7, 8, 9), None),
+        "dense in the middle": (MEAN.format(numbers(100, 40)), (2, 50, 40)),
+        "broken off among the slots": (f"what is the mean of {numbers(100, 10)}", (2, 15, 10)),
+        "begun among the slots": (f"{numbers(100, 10)} when it is rounded down", (2, 15, 10)),
+        "dense at the end": (f"put these in rising order: {numbers(100, 12)}", (3, 17, 12)),
+        "shorter than a window": ("Convert 7 km 250 m to feet.", (4, 7, 2)),
+        "only slots, as written": (numbers(500, 14), (5, 14, 0)),
+        "an unrelated table": (numbers(100, 60), None),
+    }
+    assert matches_by_case(cases, items) == {case: match for case, (_, match) in cases.items()}
+
+
+def test_a_family_of_items_that_are_mostly_slots():
+    items = [(n, RACE.format(f"A{n}", n, n + 100, f"B{n}", n + 200, n + 300)) for n in range(40)]
+    docs = documents([(1, RACE.format("Bob", 77, 88, "Eve", 99, 66))])
+    matches = benchmark_matches(docs, frame(items, ITEMS))
+    assert matches.select("doc_id", "item_id", "matched_words").collect() == [(1, 0, 18)]
