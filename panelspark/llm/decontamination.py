@@ -3,7 +3,8 @@
 Texts become templates in which each number, name and unit is a typed placeholder. Every window of a document's template
 is hash-joined with the windows of the benchmark. Windows that line up with an item in the same way form an alignment,
 which counts only if its slots are filled consistently: what the item repeats, the document repeats, and different names
-stay different. The words as written are joined too, which catches copies whose change of case hides their names.
+stay different. The words as written are joined too and always count, which catches copies whose change of case hides
+their names, and near copies in which only one use of a value differs.
 
 A bit filter of bounded size keeps nearly all windows without a partner out of the join, so no text is shuffled.
 """
@@ -53,9 +54,10 @@ class TemplateRule:
     An item with fewer literal words is one template as a whole. If it has none, it is matched only as written, since
     its template would fit any list of numbers or names.
 
-    A document is contaminated if consistent alignments cover ``min_matched_words`` of one item, or all of a shorter
-    one. An item shorter than a window is a window itself, unless it has under ``min_item_words``: such phrases occur in
-    any text. A passage that over ``family_size`` items share, such as an instruction, is matched once for them all.
+    A document is contaminated if verbatim windows and consistent alignments cover ``min_matched_words`` of one item, or
+    all of a shorter one. An item shorter than a window is a window itself, unless it has under ``min_item_words``: such
+    phrases occur in any text. A passage that over ``family_size`` items share, such as an instruction, is matched once
+    for them all.
     """
 
     window_words: int = 8
@@ -286,6 +288,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule
         "item_hash",
         "item_words",
         "doc_position - position AS shift",
+        "size(slots) = 0 AS is_verbatim",
         "sequence(position, position + width - 1) AS covered",
         "zip_with(slots, doc_values, (slot, new) -> struct(slot.kind, slot.value AS old, new)) AS fillings",
     )
@@ -293,11 +296,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule
     # All these sets are bounded by the length of one item and one document.
     pair = [*IDENTITY, "item_id", "item_hash", "item_words"]
     united = {name: f"array_distinct(flatten(collect_set({name})))" for name in ("covered", "fillings")}
-    alignments = summarize(matches, [*pair, "shift"], **united)
+    alignments = summarize(matches, [*pair, "shift", "is_verbatim"], **united)
     alignments = with_columns(alignments, names=f"filter(fillings, filling -> filling.kind = {Slot.NAME.value})")
     repeats_agree = "size(array_distinct(fillings.old)) = size(fillings)"
     names_stay_apart = "size(array_distinct(names.new)) = size(names)"
-    consistent = f"{repeats_agree} AND {names_stay_apart}"
+    consistent = f"is_verbatim OR ({repeats_agree} AND {names_stay_apart})"
     totals = summarize(alignments.where(consistent), pair, **united)
     sufficient = totals.where(f"size(covered) >= least(item_words, {rule.min_matched_words})").selectExpr(
         *IDENTITY,

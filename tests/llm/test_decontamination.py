@@ -121,3 +121,16 @@ def test_a_family_of_items_that_are_mostly_slots():
     docs = documents([(1, RACE.format("Bob", 77, 88, "Eve", 99, 66))])
     matches = benchmark_matches(docs, frame(items, ITEMS))
     assert matches.select("doc_id", "item_id", "matched_words").collect() == [(1, 0, 18)]
+
+
+def test_verbatim_words_count_beside_an_inconsistent_slot():
+    baking = (
+        "{} fills {} trays with rolls and later fills {} more trays with buns, then carries all of them down to the "
+        "market and sells them before noon, so how many trays does she have to wash when she comes home?"
+    )
+    cases = {
+        "one use of a number changed": (baking.format("Ann", 2, 5), (0, 40, 0)),
+        "both uses changed": (baking.format("Ann", 5, 5), (0, 41, 1)),
+        "too few verbatim words": (" ".join(baking.format("Eve", 3, 5).split()[:22]), None),
+    }
+    assert matches_by_case(cases, [baking.format("Ann", 2, 2)]) == {case: match for case, (_, match) in cases.items()}
