@@ -53,7 +53,6 @@ _LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|without|no)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?()\"'’]")
-_MAX_DEPTH = 512
 
 
 @dataclass(frozen=True)
@@ -139,7 +138,7 @@ class _BlockSplitter(HTMLParser):
             self.handle_endtag("p")
         if tag in _CLOSED_BY_SIBLING and tag in (self._open[-1].tag, self._open[-1].block_tag):
             self.handle_endtag(tag)
-        if tag not in _VOID_TAGS and (len(self._open) < _MAX_DEPTH or tag in _FURNITURE_TAGS):
+        if tag not in _VOID_TAGS:
             self._open.append(self._opened(tag, dict(attrs)))
             self._open_counts[tag] += 1
 
@@ -152,7 +151,9 @@ class _BlockSplitter(HTMLParser):
         is_hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
         is_declared = tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
         is_furniture = is_hidden or (is_declared and self._elements not in self._trusted)
-        if tag == "h1" and outer.article and outer.is_furniture and not self.wrappers:
+        is_lost_title = tag == "h1" and outer.article and outer.is_furniture
+        # The counts spare a deep page without wrappers a walk over all open elements for each of its titles.
+        if is_lost_title and not self.wrappers and any(self._open_counts[wrapper] for wrapper in _WRAPPER_TAGS):
             self.wrappers = frozenset(element.number for element in self._open if element.tag in _WRAPPER_TAGS)
         is_container = tag in ("article", "body", "div", "main", "section", "td")
         return _Element(

@@ -89,3 +89,11 @@ def test_odd_rows():
     assert found[:4] == [(1, None, "", 0), (2, "u", "", 0), *[(3, "u", "🐟", 1)] * 2]
     assert found[4].text == "\n".join([LONG] * 4000)
     assert extract_main_text(frame([], PAGES)).collect() == []
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<span>"])
+@pytest.mark.parametrize("depth", [0, 600, 50_000])
+def test_markup_counts_at_any_depth(opening, depth):
+    furniture = "".join(f"<div {mark}>{LONG}</div>" for mark in ('class="ad"', 'id="comments"', "hidden"))
+    article = f'<article><h1>Ships</h1><p>One.</p>{furniture}<p>{MEDIUM}<p><a href="/a">{LONG}</a></article>'
+    assert main_text(opening * depth + article) == f"Ships\nOne.\n{MEDIUM}"
