@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from panelspark.functions.frames import broadcast_if_small, require_columns, summarize, with_columns
 from panelspark.llm.arrays import concat_ranges, offsets_of, positions_in, text_slices
-from panelspark.llm.documents import IDENTITY, identified, sized, without
+from panelspark.llm.documents import IDENTITY, identified, without
 from panelspark.llm.shipping import map_texts
 from panelspark.llm.words import STOP_WORDS, SpanHasher, Words, word_hashes
 from panelspark.sources.scratch import materialize
@@ -242,7 +242,7 @@ def _shared_windows(items: DataFrame, rule: TemplateRule) -> DataFrame:
     return windows.join(members.select("item_hash", "family", "leader"), "item_hash")
 
 
-def _matching_windows(found: DataFrame, items: DataFrame, values: int, rule: TemplateRule) -> DataFrame:
+def _matching_windows(found: DataFrame, items: DataFrame, shared: DataFrame, values: int) -> DataFrame:
     """Join the documents' windows with those of the items, which hold about so many ``values``.
 
     A shared passage would pair every document that holds it with its whole family. So it is joined once, as an item by
@@ -252,7 +252,6 @@ def _matching_windows(found: DataFrame, items: DataFrame, values: int, rule: Tem
     def side(windows: DataFrame) -> DataFrame:
         return broadcast_if_small(windows.select(items.columns), values)
 
-    shared = materialize(_shared_windows(items, rule), "shared-windows")
     if shared.isEmpty():
         return found.join(side(items), "window")
     found = materialize(found, "document-windows")
@@ -262,12 +261,8 @@ def _matching_windows(found: DataFrame, items: DataFrame, values: int, rule: Tem
     return own.unionByName(passages).unionByName(found.join(wanted, ["document", "window"]))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """One row per contaminated document and ``item_id``, with its ``matched_words`` and ``changed_slots``.
-
-    Items with equal texts count once, under their smallest id, and so does a family of items if a document holds only
-    what they share. Null and very short items match nothing.
-    """
+def _sufficient_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
+    """The matches that contaminate a document, by the ``item_hash`` of a text or a family, and the shared windows."""
     items = materialize(_item_windows(benchmark, rule), "benchmark-windows")
     # Widening a document's window never gives an item that lacks literal words, so that item's width is cut as it is.
     is_fixed = f"width <= {rule.window_words} OR width - size(slots) < {rule.min_literal_words}"
@@ -282,7 +277,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule
     found = _document_windows(docs, _bit_filter(items, count), fixed_widths, widest, rule)
     document = f"struct({', '.join(IDENTITY)}) AS document"
     found = found.selectExpr(document, "window", "position AS doc_position", "slots.value AS doc_values")
-    matches = _matching_windows(found, items, values, rule).selectExpr(
+    shared = materialize(_shared_windows(items, rule), "shared-windows")
+    matches = _matching_windows(found, items, shared, values).selectExpr(
         "document.*",
         "item_id",
         "item_hash",
@@ -305,21 +301,49 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule
     sufficient = totals.where(f"size(covered) >= least(item_words, {rule.min_matched_words})").selectExpr(
         *IDENTITY,
         "item_id",
+        "item_hash",
         "CAST(size(covered) AS bigint) AS matched_words",
         "CAST(size(filter(fillings, filling -> filling.old != filling.new)) AS bigint) AS changed_slots",
     )
+    return sufficient, shared
+
+
+def _ids_by_hash(benchmark: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ``ids`` of all items that an ``item_hash`` stands for: those with one text, or the members of a family."""
+    items = benchmark.selectExpr("xxhash64(text) AS item_hash", "CAST(item_id AS bigint) AS item_id")
+    members = items.join(shared.select("item_hash", "family").distinct(), "item_hash").select("family", "item_id")
+    # The struct keeps a null id, which collect_set would skip.
+    return summarize(items.union(members), ["item_hash"], ids="collect_set(struct(item_id)).item_id")
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
+    """One row per contaminated document and ``item_id``, with its ``matched_words`` and ``changed_slots``.
+
+    Items with equal texts count once, under their smallest id, and so does a family of items if a document holds only
+    what they share. Null and very short items match nothing.
+    """
+    sufficient, _ = _sufficient_matches(docs, benchmark, rule)
     best = summarize(sufficient, [*IDENTITY, "item_id"], best=_LONGEST_MATCH)
     return best.select(*IDENTITY, "item_id", "best.matched_words", "best.changed_slots")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Every row's ``doc_id``, whether it is ``contaminated``, and its longest match; ties go to the smaller item id.
+    """Every row's ``doc_id``, whether it is ``contaminated``, its longest match, and the sorted ``item_ids`` of all.
+
+    Ties for the longest go to the smaller item id. The list names every item, also of those with equal texts or a
+    shared passage, and a null id last.
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. Repeated rows and null ids pass
     through; other columns are ignored.
     """
-    best = summarize(benchmark_matches(docs, benchmark, rule), IDENTITY, best=_LONGEST_MATCH)
-    best = sized(best.selectExpr("doc_id AS id", "text_hash AS hash", "best.*").drop("order"), "contaminated")
+    matches, shared = _sufficient_matches(docs, benchmark, rule)
+    matches = matches.join(_ids_by_hash(benchmark, shared), "item_hash")
+    item_ids = "array_sort(array_distinct(flatten(collect_list(ids))))"
+    best = summarize(matches, IDENTITY, best=_LONGEST_MATCH, item_ids=item_ids)
+    best = best.selectExpr("doc_id AS id", "text_hash AS hash", "best.*", "item_ids").drop("order")
+    best = materialize(best, "contaminated")
+    values = summarize(best, [], cells=f"coalesce(sum({len(best.columns)} + size(item_ids)), 0)").first().cells
+    best = broadcast_if_small(best, values)
     rows = identified(docs)
     return rows.join(best, rows.doc_id.eqNullSafe(best.id) & (rows.text_hash == best["hash"]), "left").selectExpr(
         "doc_id",
@@ -327,6 +351,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule
         "item_id",
         "coalesce(matched_words, 0) AS matched_words",
         "coalesce(changed_slots, 0) AS changed_slots",
+        "coalesce(item_ids, array()) AS item_ids",
     )
 
 

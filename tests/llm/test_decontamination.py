@@ -41,7 +41,8 @@ def flags(benchmark):
 @pytest.mark.parametrize("case", CASES)
 def test_an_item_inside_a_document(flags, case):
     match = CASES[case][1]
-    assert flags[case][1:] == ((True, *match) if match else (False, None, 0, 0))
+    equal_texts = {1: [1, 2], 3: [3]}
+    assert flags[case][1:] == ((True, *match, equal_texts[match[0]]) if match else (False, None, 0, 0, []))
 
 
 def test_odd_rows(benchmark):
@@ -56,7 +57,7 @@ def test_odd_rows(benchmark):
 
 def test_empty_tables(benchmark):
     assert flag_contamination(documents([]), benchmark).collect() == []
-    assert flag_contamination(documents([(1, QUESTION)]), frame([], ITEMS)).collect() == [(1, False, None, 0, 0)]
+    assert flag_contamination(documents([(1, QUESTION)]), frame([], ITEMS)).collect() == [(1, False, None, 0, 0, [])]
 
 
 def test_a_shared_passage_is_joined_once_and_gives_the_verdicts_of_the_full_join():
@@ -69,8 +70,10 @@ def test_a_shared_passage_is_joined_once_and_gives_the_verdicts_of_the_full_join
     texts = [(1, instruction), (2, items[7][1]), (3, opening), (None, f"{opening} {prose(50, 3)}"), (5, QUESTION)]
     docs, benchmark = documents([*texts, (6, CASES["with two names made one"][0])]), frame(items, ITEMS)
 
-    flags = Counter(flag_contamination(docs, benchmark).collect())
-    assert flags == Counter(flag_contamination(docs, benchmark, TemplateRule(family_size=len(items))).collect())
+    def verdicts(rule: TemplateRule) -> Counter:
+        return Counter((*row[:-1], tuple(row.item_ids)) for row in flag_contamination(docs, benchmark, rule).collect())
+
+    assert verdicts(TemplateRule()) == verdicts(TemplateRule(family_size=len(items)))
     matches = benchmark_matches(docs, benchmark).select("doc_id", "item_id", "matched_words").collect()
     assert Counter(matches) == Counter([(1, 0, 15), (2, 0, 15), (2, 7, 27), (None, 50, 13), (5, 80, 24)])
 
@@ -134,3 +137,11 @@ def test_verbatim_words_count_beside_an_inconsistent_slot():
         "too few verbatim words": (" ".join(baking.format("Eve", 3, 5).split()[:22]), None),
     }
     assert matches_by_case(cases, [baking.format("Ann", 2, 2)]) == {case: match for case, (_, match) in cases.items()}
+
+
+def test_every_item_of_an_answer_sheet_is_listed():
+    items = [(9, QUESTION), (3, BRIEF), (7, prose(7, 15)), (8, prose(8, 15)), (None, prose(5, 20))]
+    sheet = f"{QUESTION} {prose(1)} {prose(7, 15)} {BRIEF} {prose(2)} {BRIEF}"
+    docs = documents([(1, sheet), (2, prose(3)), (3, f"{prose(5, 20)} {QUESTION}")])
+    rows = flag_contamination(docs, frame(items, ITEMS)).select("doc_id", "item_id", "item_ids")
+    assert sorted(rows.collect()) == [(1, 9, [3, 7, 9]), (2, None, []), (3, 9, [9, None])]
