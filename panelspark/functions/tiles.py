@@ -1,12 +1,15 @@
 """What one task does with two blocks of assets: correlate them tile by tile, and keep only what a screen asks for."""
 
 import itertools
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from panelspark.functions.cones import LOOSE, Cones, is_regular, unit_rows
+
 PAIR_SCHEMA = "asset_a string, asset_b string, return_count bigint, correlation double, score double"
 LINK_SCHEMA = "asset string, root string, link_count bigint"
 
@@ -28,6 +31,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def daily_returns(vectors: pa.Array | pa.ChunkedArray, days: int = 1) -> np.ndarray:
+    """Return vectors as a matrix, without the first of their ``days``, on which no asset has a return."""
+    return as_matrix(vectors)[:, 1:] if len(vectors) else np.empty((0, days - 1))
+
+
 def _centred_correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The correlation of each row of ``x`` with the same row of ``y``, from centred values."""
     unshared = np.isnan(x) | np.isnan(y)
@@ -59,13 +67,11 @@ def pairwise_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarr
     return counts.astype(np.int64), np.where(defined, np.clip(correlations, -1, 1), np.nan)
 
 
-def _unit_rows(returns: np.ndarray) -> np.ndarray:
-    """Centre rows and scale them to length one, so that their products are correlations. Gaps or constants give NaN."""
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        units = returns - returns.min(axis=1, keepdims=True, initial=np.inf)
-        units -= units.sum(axis=1, keepdims=True) / returns.shape[1]
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-    return units
+class _Strip(NamedTuple):
+    """Some assets of one block, and the cones that hold all of them if there are such."""
+
+    assets: np.ndarray
+    cones: Cones | None
 
 
 class _Tile(NamedTuple):
@@ -96,33 +102,55 @@ def _nth_best(values: np.ndarray, count: int) -> np.ndarray | float:
 
 
 class BlockPair:
-    """The assets of two blocks, or of one. Each pair of assets between them occurs in one tile.
+    """The assets of two blocks, or of one. Each pair of assets between them occurs in at most one tile.
 
-    Assets are identified by their position in name order, which also settles ties. If they list ``earlier_buckets``,
-    two that agree in one of those have already been compared there, and are left out here.
+    Assets are identified by their position in name order, which also settles ties. If they have a ``cone`` and a
+    ``floor``, a tile leaves out those that can reach no floor with its other side; ``computed_pairs`` counts what is
+    left. If they list ``earlier_buckets``, two that agree in one of those have been compared there, and are left out.
     """
 
     def __init__(self, members: pa.Table, tile_assets: int = TILE_ASSETS):
         members = members.sort_by("asset")
+
+        def optional(name: str, default: float) -> np.ndarray:
+            return members[name].to_numpy() if name in members.column_names else np.full(len(members), default)
+
+        self.computed_pairs = 0
         self._names = members["asset"].combine_chunks()
-        # No asset has a return on the first date.
-        self._returns = as_matrix(members["returns"])[:, 1:]
-        self._units = _unit_rows(self._returns)
-        self._is_regular = np.isclose(np.einsum("ij,ij->i", self._units, self._units), 1)
+        self._returns = daily_returns(members["returns"])
+        self._units = unit_rows(self._returns)
+        self._is_regular = is_regular(self._units)
+        self._cones, self._floors = optional("cone", LOOSE), optional("floor", -1.0)
         is_hashed = "earlier_buckets" in members.column_names
         self._earlier_bands = as_matrix(members["earlier_buckets"]).T if is_hashed else ()
-        blocks = members["block"].to_numpy()
-        sides = dict.fromkeys(members[side][0].as_py() for side in ("row_block", "column_block"))
-        self._strips = [self._cut(blocks == block, tile_assets) for block in sides]
+        sides = dict.fromkeys(optional(side, 0)[0] for side in ("row_block", "column_block"))
+        self._strips = [list(self._cut(optional("block", 0) == block, tile_assets)) for block in sides]
 
-    def _cut(self, in_block: np.ndarray, size: int) -> list[np.ndarray]:
+    def _cut(self, in_block: np.ndarray, size: int) -> Iterator[_Strip]:
         """Assets with gaps get strips of their own, as they need six matrix products where the others need one."""
-        kinds = (np.flatnonzero(in_block & (self._is_regular == regular)) for regular in (True, False))
-        return [assets[start : start + size] for assets in kinds for start in range(0, len(assets), size)]
+        in_cone = self._is_regular & (self._cones != LOOSE)
+        for kind in (in_cone, self._is_regular & ~in_cone, ~self._is_regular):
+            chosen = np.flatnonzero(in_block & kind)
+            chosen = chosen[np.argsort(self._cones[chosen], kind="stable")]
+            for assets in (chosen[start : start + size] for start in range(0, len(chosen), size)):
+                own = self._units[assets], self._cones[assets], self._floors[assets]
+                yield _Strip(assets, Cones.around(*own) if kind is in_cone else None)
+
+    def _reaching(self, assets: np.ndarray, cones: Cones | None) -> np.ndarray:
+        return assets[cones.reached_by(self._units[assets], self._floors[assets]).any(axis=1)] if cones else assets
+
+    def _sides(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        within_one = itertools.combinations_with_replacement(self._strips[0], 2)
+        for left, right in itertools.product(*self._strips) if len(self._strips) == 2 else within_one:
+            if left is right:
+                yield left.assets, left.assets
+            elif len(rows := self._reaching(left.assets, right.cones)):
+                if len(columns := self._reaching(right.assets, left.cones)):
+                    yield rows, columns
 
     def _tiles(self) -> Iterator[_Tile]:
-        within_one = itertools.combinations_with_replacement(self._strips[0], 2)
-        for rows, columns in itertools.product(*self._strips) if len(self._strips) == 2 else within_one:
+        for rows, columns in self._sides():
+            self.computed_pairs += math.comb(len(rows), 2) if rows is columns else len(rows) * len(columns)
             if self._is_regular[rows[0]] and self._is_regular[columns[0]]:
                 correlations = self._units[rows] @ self._units[columns].T
                 counts = np.broadcast_to(self._returns.shape[1], correlations.shape)
@@ -158,18 +186,24 @@ class BlockPair:
 
     def nearest_peers(self, count: int, min_score: float = -1.0) -> pa.Table:
         """Each asset, as ``asset_a``, with its best ``count`` partners here that reach ``min_score``."""
-        floors, by_strip = np.full(len(self._names), float(min_score)), {}
-        for tile in (view for tile in self._tiles() for view in (tile, tile.transposed())):
-            earlier = by_strip.get(tile.rows[0])
-            if earlier is None:
-                floors[tile.rows] = np.maximum(min_score, _nth_best(tile.correlations, count))
-            pairs = tile.pairs(floors[tile.rows])
-            pairs = pairs if earlier is None else np.concatenate([earlier, pairs])
+        floors, is_seeded = np.maximum(self._floors, min_score), np.zeros(len(self._names), bool)
+
+        def best_of(found: list[np.ndarray]) -> np.ndarray:
+            pairs = np.concatenate(found)
             pairs = pairs[np.lexsort((pairs["second"], -pairs["score"], pairs["first"]))]
             ranks = 1 + np.arange(len(pairs)) - np.searchsorted(pairs["first"], pairs["first"])
             floors[pairs["first"][ranks == count]] = pairs["score"][ranks == count]
-            by_strip[tile.rows[0]] = pairs[ranks <= count]
-        return self._named(list(by_strip.values()))
+            return pairs[ranks <= count]
+
+        found, unsorted = [], 0
+        for tile in (view for tile in self._tiles() for view in (tile, tile.transposed())):
+            if not is_seeded[tile.rows].all() and len(tile.columns) > count:
+                floors[tile.rows] = np.maximum(floors[tile.rows], _nth_best(tile.correlations, count))
+                is_seeded[tile.rows] = True
+            found.append(tile.pairs(floors[tile.rows]))
+            if (unsorted := unsorted + len(found[-1])) > count * len(floors):
+                found, unsorted = [best_of(found)], 0
+        return self._named([best_of(found)] if found else [])
 
     def links(self, min_score: float) -> pa.Table:
         """Each linked asset's number of links, and the least asset that it can reach within these blocks.

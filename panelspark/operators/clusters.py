@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def correlated_clusters(vectors: ReturnVectors, min_correlation: float = 0.7) -> DataFrame:
     """Per asset with a link: the least name in its cluster, the cluster's size, and its own number of links."""
-    links = materialize(vectors.map_all_blocks(lambda blocks: blocks.links(min_correlation), LINK_SCHEMA), "links")
+    links = vectors.map_reaching(min_correlation, lambda blocks: blocks.links(min_correlation), LINK_SCHEMA)
+    links = materialize(links, "links")
     roots = connected_components(links.selectExpr("asset AS child", "root AS parent"))
     linked = summarize(links, ["asset"], link_count="sum(link_count)")
     members = linked.join(roots.withColumnRenamed("child", "asset"), "asset", "left")
