@@ -53,9 +53,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def can_broadcast(cells: int) -> bool:
+    """Whether a table of so many values is small enough to send to every executor."""
+    return cells <= MAX_BROADCAST_CELLS
+
+
 def broadcast_if_small(frame: DataFrame, cells: int) -> DataFrame:
     """Hint a broadcast if the frame is known to hold few values; a larger one is left to a shuffle join."""
-    return F.broadcast(frame) if cells <= MAX_BROADCAST_CELLS else frame
+    return F.broadcast(frame) if can_broadcast(cells) else frame
 
 
 def top_rows(frame: DataFrame, count: int, order: Sequence[str], position: str) -> DataFrame:

@@ -43,7 +43,7 @@ def _range_aggregates(low: str, high: str) -> tuple[str, str]:
 
 
 def _narrow(
-    rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, str], ranges: Mapping[str, tuple[str, str]]
+    rows: DataFrame, keys: Sequence[str], positions: Mapping[str, str], ranges: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
     """Per group, a tighter ``_low_<name>`` and ``_high_<name>`` that still enclose both neighbours of each quantile."""
     sketches, bounds = {"value_count": "count(_value)"}, []
@@ -52,7 +52,7 @@ def _narrow(
         sketches[f"_below_{name}"] = below
         sketches[f"_inside_{name}"] = f"count({inside})"
         sketches[f"_grid_{name}"] = quantile_grid(inside, _GRID_CELLS)
-        place = f"(floor({_position(fractions[name])}) - _below_{name})"
+        place = f"(floor({positions[name]}) - _below_{name})"
         cells_per_value = f"{_GRID_CELLS} / greatest(_inside_{name}, 1)"
         first = f"greatest(least(floor({place} * {cells_per_value}) - 1, {_GRID_CELLS}), -1)"
         last = f"least(greatest(ceil(({place} + 2) * {cells_per_value}) + 1, 0), {_GRID_CELLS + 1})"
@@ -75,13 +75,38 @@ def exact_quantiles(
     values are finite or NULL. The frame is scanned two to a handful of times, so it should be cheap to read.
     A caller that knows the :func:`group_sizes`, or upper bounds on them, saves one of these scans by passing them.
     """
+    positions = {name: _position(fraction) for name, fraction in fractions.items()}
+    return _values_at(frame, keys, column, positions, sizes, max_sorted_values)
+
+
+def order_statistics(
+    frame: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    ranks: Mapping[str, str],
+    sizes: GroupSizes | None = None,
+    max_sorted_values: int = MAX_SORTED_VALUES,
+) -> DataFrame:
+    """Like :func:`exact_quantiles`, but the very values at some ``ranks``, from 1 to the group's ``value_count``."""
+    positions = {name: f"(({rank}) - 1)" for name, rank in ranks.items()}
+    return _values_at(frame, keys, column, positions, sizes, max_sorted_values).drop("varies")
+
+
+def _values_at(
+    frame: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    positions: Mapping[str, str],
+    sizes: GroupSizes | None,
+    max_sorted_values: int,
+) -> DataFrame:
     values = frame.selectExpr(*keys, f"double({quoted(column)}) AS _value")
     groups, undecided = sizes or group_sizes(values, keys)
-    rows, ranges = values, {name: (f"-{INFINITY}", INFINITY) for name in fractions}
+    rows, ranges = values, {name: (f"-{INFINITY}", INFINITY) for name in positions}
     while undecided * min(groups, _GROUPS_IN_MEMORY) > max_sorted_values:
-        bounds = materialize(_narrow(rows, keys, fractions, ranges), "quantile-bounds")
+        bounds = materialize(_narrow(rows, keys, positions, ranges), "quantile-bounds")
         rows = values.join(broadcast_if_small(bounds, groups * len(bounds.columns)), list(keys))
-        ranges = {name: (f"_low_{name}", f"_high_{name}") for name in fractions}
+        ranges = {name: (f"_low_{name}", f"_high_{name}") for name in positions}
         undecided //= _NARROWING_FACTOR
 
     collected, neighbours, quantiles = {"value_count": "count(_value)", "varies": varies("_value")}, {}, []
@@ -89,7 +114,7 @@ def exact_quantiles(
         below, inside = _range_aggregates(low, high)
         collected[f"_below_{name}"] = below
         collected[f"_sorted_{name}"] = f"sort_array(collect_list({inside}))"
-        position = _position(fractions[name])
+        position = positions[name]
         for side in ("floor", "ceil"):
             place = f"({side}({position}) - _below_{name})"
             neighbours[f"_{side}_{name}"] = (

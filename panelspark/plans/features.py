@@ -6,6 +6,7 @@ from panelspark.columns import BAR_VALUES, KEY
 from panelspark.functions import factors
 from panelspark.operators import features, profiling
 from panelspark.operators.calendar import split_bounds
+from panelspark.operators.drift import population_stability
 from panelspark.operators.evaluation import factor_ic
 from panelspark.operators.exponential import with_macd
 from panelspark.operators.features import FeatureConfig
@@ -109,3 +110,10 @@ def factor_ic_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each factor alone ranks five-day returns in the training period."""
     matrix = materialize(feature_matrix(spark, data_dir).drop(*BAR_VALUES, "fwd_return_1d"), "factors")
     return factor_ic(split_bounds(matrix).train(matrix), _DEFAULTS.factor_columns, "fwd_return_5d")
+
+
+def factor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each factor's distribution lies from the training period's in every later month."""
+    matrix = materialize(feature_matrix(spark, data_dir).select("trade_date", *_DEFAULTS.factor_columns), "factors")
+    periods = split_bounds(matrix, val_ratio=0)
+    return population_stability(periods.train(matrix), periods.test(matrix), _DEFAULTS.factor_columns)
