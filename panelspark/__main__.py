@@ -1,4 +1,4 @@
-"""The command line: ``python -m panelspark research ...`` or ``python -m panelspark query ...``."""
+"""The command line: ``python -m panelspark`` with the command ``research``, ``backtest`` or ``query``."""
 
 import argparse
 import importlib
@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.jobs.research import ResearchConfig, run_research
+from panelspark.jobs.signal_backtest import backtest_stored_signal
+from panelspark.operators.weights import BacktestConfig
 from panelspark.session import build_session
 
 
@@ -33,6 +35,14 @@ def _parser() -> argparse.ArgumentParser:
     research.add_argument("--strict", action="store_true", help="fail if a file lacks a required column")
     research.add_argument("--outlier-z", type=float, help="mask returns beyond this many median absolute deviations")
 
+    backtest = commands.add_parser("backtest", help="trade any stored signal on a feature store")
+    backtest.add_argument("features", help="the feature store")
+    backtest.add_argument("signals", help="Parquet with asset, trade_date and the signal")
+    backtest.add_argument("column", help="the name of the signal's column")
+    backtest.add_argument("output_folder", help="where the weights, timeline and metrics go")
+    backtest.add_argument("--rebalance", choices=["D", "W"], default="D", help="daily or weekly")
+    backtest.add_argument("--cost-bps", type=float, default=10, help="the cost of turnover in basis points")
+
     query = commands.add_parser("query", help="run one ready-made query on a folder of Parquet tables")
     query.add_argument("query", type=_query, help="a function of panelspark.plans, such as pairs.pair_study")
     query.add_argument("data_folder")
@@ -49,6 +59,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = ("strict", "outlier_z", "train_ratio", "val_ratio")
         config = ResearchConfig(**{name: getattr(arguments, name) for name in settings})
         run_research(spark, arguments.price_folder, arguments.output_folder, config, not arguments.fresh).show()
+    elif arguments.command == "backtest":
+        sizing = BacktestConfig(rebalance_frequency=arguments.rebalance, cost_bps=arguments.cost_bps)
+        stores = arguments.features, arguments.signals
+        backtest_stored_signal(spark, *stores, arguments.column, arguments.output_folder, sizing).show()
     elif arguments.output:
         arguments.query(spark, arguments.data_folder).write.parquet(arguments.output)
     else:

@@ -1,10 +1,13 @@
 """Row-level expressions. Missing and undefined values are always NULL, never NaN or an error."""
 
 import datetime
+from collections.abc import Sequence
 
 INFINITY = "double('inf')"
 NOT_A_NUMBER = "double('NaN')"
 
+_UNIX_EPOCH = datetime.date(1970, 1, 1)
+
 
 def double(value: float | None) -> str:
     """A double literal; a bare ``0.2`` would be a decimal."""
@@ -21,6 +24,14 @@ def date(value: datetime.date | None) -> str:
     return "CAST(NULL AS date)" if value is None else f"DATE '{value.isoformat()}'"
 
 
+def is_among_dates(day: str, dates: Sequence[datetime.date]) -> str:
+    """Whether the date is one of the given ones. Their range reaches a scan, so files of other periods are skipped."""
+    if not dates:
+        return "false"
+    numbers = ", ".join(str((listed - _UNIX_EPOCH).days) for listed in dates)
+    return f"({day} >= {date(min(dates))} AND {day} <= {date(max(dates))} AND unix_date({day}) IN ({numbers}))"
+
+
 def finite(value: str) -> str:
     """The value, or NULL for NaN and the infinities. Spark orders NaN above infinity, so one test covers all three."""
     return f"IF(abs({value}) < {INFINITY}, {value}, NULL)"

@@ -25,7 +25,8 @@ from panelspark.operators.profiling import assess_quality, coverage
 from panelspark.operators.signals import join_signals, with_smoothed_signal
 from panelspark.operators.validation import accuracy_by_split
 from panelspark.operators.weights import BacktestConfig
-from panelspark.sources.price_files import folder_signature, load_price_folder
+from panelspark.sources.listing import Listing
+from panelspark.sources.price_files import list_price_files, load_price_files, load_price_folder
 from panelspark.sources.scratch import materialize, scratch_scope
 from panelspark.sources.stores import Journal, ModelStore, Store
 
@@ -39,10 +40,10 @@ class Artifacts:
         self.spark = spark
         self.folder = folder
         self.journal = Journal(spark, f"{folder}/journal")
-        self.features = Store(spark, f"{folder}/features", by_year=True)
+        self.features = Store(spark, f"{folder}/features", dated_by="trade_date")
         self.model = ModelStore(spark, f"{folder}/model")
-        self.signals = Store(spark, f"{folder}/signals")
-        self.smoothed_signals = Store(spark, f"{folder}/smoothed_signals")
+        self.signals = Store(spark, f"{folder}/signals", dated_by="trade_date")
+        self.smoothed_signals = Store(spark, f"{folder}/smoothed_signals", dated_by="trade_date")
         self.weights = Store(spark, f"{folder}/weights", ("scenario", *KEY))
         self.timelines = Store(spark, f"{folder}/timelines", ("scenario", "trade_date"))
         self.metrics = Store(spark, f"{folder}/metrics", ["scenario"])
@@ -55,6 +56,7 @@ class Artifacts:
         self.scaling = Store(spark, f"{folder}/reports/scaling", ["feature"])
         self.split_gains = Store(spark, f"{folder}/reports/split_gains", ["feature"])
         self.importance = Store(spark, f"{folder}/reports/importance", ["feature"])
+        self.summary = Store(spark, f"{folder}/reports/signal_summary", ["signal_name"])
         self.model_report = Store(spark, f"{folder}/reports/model", ["feature"])
 
 
@@ -87,9 +89,9 @@ def load_clean_prices(
 
 
 @scratch_scope()
-def build_feature_store(price_folder: str, out: Artifacts, config: ResearchConfig = ResearchConfig()) -> None:
-    """Load, profile and clean the price files, and store their feature matrix."""
-    raw = materialize(load_price_folder(out.spark, price_folder, out.rejected_files.path, config.strict), "raw-bars")
+def build_feature_store(prices: Listing, out: Artifacts, config: ResearchConfig = ResearchConfig()) -> None:
+    """Load, profile and clean the listed price files, and store their feature matrix."""
+    raw = materialize(load_price_files(prices, out.rejected_files.path, config.strict), "raw-bars")
     out.quality.replace(assess_quality(raw))
     panel = materialize(clean_bars(raw, "row_no", config.outlier_z), "clean-panel")
     out.coverage.replace(coverage(panel))
@@ -200,16 +202,16 @@ def run_research(
     A stage is kept if it finished on the same price files, by name, size and time, and with the same settings of its
     own and of the stages that it reads. ``resume=False`` runs all stages regardless.
     """
-    out = Artifacts(spark, output_folder)
+    out, prices = Artifacts(spark, output_folder), list_price_files(spark, price_folder)
     stages = {
-        "features": lambda: build_feature_store(price_folder, out, config),
+        "features": lambda: build_feature_store(prices, out, config),
         "signals": lambda: build_signal_stores(out, config),
         "backtests": lambda: backtest_signals(out, config),
         "pairs": lambda: find_pairs(out, config),
     }
     if not resume:
         out.journal.record(**dict.fromkeys(stages))
-    finished, signatures = out.journal.read(), _stage_signatures(folder_signature(spark, price_folder), config)
+    finished, signatures = out.journal.read(), _stage_signatures(prices.signature(), config)
     for name, run_stage in stages.items():
         if finished.get(name) == signatures[name]:
             log.info("Keeping the finished stage %s.", name)

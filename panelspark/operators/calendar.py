@@ -9,9 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from panelspark.functions.frames import summarize, with_columns
-from panelspark.functions.scalars import date, week_end
-
-_UNIX_EPOCH = datetime.date(1970, 1, 1)
+from panelspark.functions.scalars import date, is_among_dates, week_end
 
 
 def trading_dates(frame: DataFrame) -> list[datetime.date]:
@@ -21,11 +19,7 @@ def trading_dates(frame: DataFrame) -> list[datetime.date]:
 
 def on_dates(frame: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
     """The rows on the given dates. Their range reaches the scan, so files of other periods are skipped."""
-    if not dates:
-        return frame.limit(0)
-    days = ", ".join(str((day - _UNIX_EPOCH).days) for day in dates)
-    in_range = frame.where(f"trade_date BETWEEN {date(min(dates))} AND {date(max(dates))}")
-    return in_range.where(f"unix_date(trade_date) IN ({days})")
+    return frame.where(is_among_dates("trade_date", dates))
 
 
 def nth_date(dates: Sequence[datetime.date], number: int) -> datetime.date | None:

@@ -8,6 +8,7 @@ from panelspark.columns import KEY, SIGNAL
 from panelspark.functions.frames import keep_columns, quoted, require_columns, summarize, with_columns
 from panelspark.functions.scalars import finite
 from panelspark.functions.series import BY_ASSET
+from panelspark.operators.features import with_cross_sectional_scores
 
 
 def latest_signals(published: DataFrame, column: str = SIGNAL) -> DataFrame:
@@ -28,6 +29,14 @@ def with_smoothed_signal(signals: DataFrame, window: int = 5, column: str = SIGN
     return with_columns(signals, **{f"{column}_smoothed": smoothed(column, window)})
 
 
+def with_blend(signals: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add the mean of some signals after standardising each per date. One that is missing or flat there counts as 0."""
+    require_columns(signals, ("trade_date", *columns), "signal table")
+    scores = {f"_score_{index}": column for index, column in enumerate(columns)}
+    mean = f"({' + '.join(f'coalesce({score}, 0D)' for score in scores)}) / {len(scores)}"
+    return with_columns(with_cross_sectional_scores(signals, scores), **{name: mean}).drop(*scores)
+
+
 def join_signals(
     features: DataFrame, signals: DataFrame, columns: Sequence[str] = (SIGNAL,), how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ Tables with one row per date are broadcast, and those with one per portfolio and
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,10 @@ class BacktestConfig:
     def is_weekly(self) -> bool:
         return self.rebalance_frequency == "W"
 
+    def on(self, signal_column: str) -> "BacktestConfig":
+        """The same portfolio on another signal."""
+        return replace(self, signal_column=signal_column)
+
 
 def _side(signal: str) -> str:
     """-1 for short, 1 for long, else 0. Short wins where the tails overlap, and a date of equal scores stays flat."""

@@ -1,5 +1,7 @@
 """Queries that run the research stages, with their stores in a scratch folder unless an ``output`` is given."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.columns import KEY, PAIR, SIGNAL
@@ -7,16 +9,21 @@ from panelspark.functions.frames import summarize
 from panelspark.jobs import research
 from panelspark.jobs.ablation import AblationStudy
 from panelspark.jobs.research import Artifacts, ResearchConfig
+from panelspark.jobs.signal_backtest import backtest_stored_signal
 from panelspark.operators import overlay, performance
+from panelspark.operators.attribution import attribute_to_factors
 from panelspark.operators.backtest import BASELINE, REBALANCING_SCENARIOS, backtest_weights, run_backtest
+from panelspark.operators.features import REPRESENTATIVE_FACTORS
 from panelspark.operators.pairs import scan_pairs, screen_and_test
-from panelspark.operators.signals import join_signals, with_smoothed_signal
+from panelspark.operators.signals import join_signals, with_blend, with_smoothed_signal
 from panelspark.operators.weights import BacktestConfig
 from panelspark.plans.features import feature_matrix
 from panelspark.plans.modeling import validation_importance
 from panelspark.plans.prices import unpacked_price_folder
 from panelspark.plans.signals import current_signals
+from panelspark.sources.price_files import list_price_files
 from panelspark.sources.scratch import materialize, scratch_path
+from panelspark.sources.stores import Store
 
 _SIZING = BacktestConfig()
 _OVERLAY_SHARE = 0.2
@@ -32,7 +39,7 @@ def _with_feature_store(spark: SparkSession, data_dir: str, output: str | None =
 def feature_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store of the CSV folder, written along with reports on rejected files, quality and coverage."""
     out = Artifacts(spark, scratch_path(spark, "research"))
-    research.build_feature_store(unpacked_price_folder(spark, data_dir), out)
+    research.build_feature_store(list_price_files(spark, unpacked_price_folder(spark, data_dir)), out)
     return out.features.read()
 
 
@@ -69,6 +76,31 @@ def long_short_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.timelines.read().drop("scenario")
 
 
+def named_signal_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The outside scores, the model's signal and their blend, each stored and then traded on the same held-out rows."""
+    out = _with_feature_store(spark, data_dir, output)
+    research.train_and_score(out)
+    held_out = out.signals.read().where("split_name != 'train'").selectExpr(*KEY, f"{SIGNAL} AS model")
+    outside = current_signals(spark, data_dir).selectExpr(*KEY, f"{SIGNAL} AS outside").dropna()
+    rows = with_blend(materialize(held_out.join(outside, list(KEY)), "held-out"), ["outside", "model"], "blend")
+
+    def store_and_trade(name: str) -> DataFrame:
+        store = Store(spark, f"{out.folder}/{name}/signals", dated_by="trade_date")
+        store.replace(rows.select(*KEY, name))
+        return backtest_stored_signal(spark, out.features.path, store.path, name, f"{out.folder}/{name}")
+
+    return reduce(DataFrame.union, map(store_and_trade, ("outside", "model", "blend")))
+
+
+def factor_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gross return of :func:`long_short_backtest`, split daily among six factors and an asset-specific rest."""
+    scored = join_signals(feature_matrix(spark, data_dir), current_signals(spark, data_dir))
+    market = (_SIZING.risk_column, _SIZING.return_column, *REPRESENTATIVE_FACTORS)
+    scored = materialize(scored.select(*KEY, SIGNAL, *market), "scored-factors")
+    holdings = scored.join(run_backtest(scored).weights(), list(KEY))
+    return attribute_to_factors(holdings, REPRESENTATIVE_FACTORS, _SIZING.return_column)
+
+
 def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of trading the outside scores daily, weekly, and weekly after smoothing."""
     out = _with_feature_store(spark, data_dir)

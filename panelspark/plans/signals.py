@@ -19,7 +19,7 @@ def current_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current scores with their five-row mean, as read back from a store."""
-    store = Store(spark, scratch_path(spark, "smoothed-signals"))
+    store = Store(spark, scratch_path(spark, "smoothed-signals"), dated_by="trade_date")
     store.replace(with_smoothed_signal(current_signals(spark, data_dir)))
     return store.read()
 

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on whatever file system Spark uses."""
 
+import uuid
+
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -40,23 +42,26 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
+    def move(self, name: str, target: "Folder", new_name: str | None = None) -> None:
+        """Move an entry to an unused name in a folder of the same file system, where it appears whole."""
+        destination = self._new_path(target._path, new_name or name)
+        if self._system.exists(destination) or not self._system.rename(self._new_path(self._path, name), destination):
+            raise OSError(f"Cannot move {name} from {self.uri} into {target.uri}.")
+
     def hand_over(self, name: str, target: "Folder", modified_millis: int) -> None:
-        """Move a file into another folder of the same file system, where it appears whole and with the given time."""
-        source = self._new_path(self._path, name)
-        self._system.setTimes(source, modified_millis, -1)
-        if not self._system.rename(source, self._new_path(target._path, name)):
-            raise OSError(f"Cannot move {name} into {target.uri}.")
+        """Move a file into another folder, where it appears with the given time."""
+        self._system.setTimes(self._new_path(self._path, name), modified_millis, -1)
+        self.move(name, target)
 
     def write_text(self, name: str, content: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._new_path(self._path, f"{name}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._new_path(self._path, draft), False)
         try:
             stream.write(bytearray(content.encode()))
         finally:
             stream.close()
-        if not self._system.rename(draft, self._new_path(self._path, name)):
-            raise OSError(f"Cannot create {name} in {self.uri}.")
+        self.move(draft, self, name)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))

@@ -4,23 +4,20 @@ Spark's CSV reader maps columns by position and applies one layout to a whole sc
 a reordered export. Here files are read as text, and every record is matched by name against its own file's header.
 """
 
-import hashlib
 import logging
 import posixpath
-import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelspark.functions.frames import small_frame, summarize, with_columns
+from panelspark.functions.frames import summarize, with_columns
 from panelspark.functions.scalars import finite, text
 from panelspark.functions.series import Series
 from panelspark.sources.filesystem import Folder, open_with_arrow
+from panelspark.sources.listing import Listing, list_folder
 from panelspark.sources.scratch import materialize
 from panelspark.sources.stores import Store
 
@@ -35,22 +32,12 @@ REQUIRED_COLUMNS = {
     "Close": "close_price",
     "Volume": "volume",
 }
-FILE_GLOB = "Asset_*.csv"
 REJECTED_SCHEMA = "file_path string, missing_columns string"
-WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
 
-SCAN_OPTIONS = {
-    "pathGlobFilter": FILE_GLOB,
-    # This only turns off partition discovery, which a subfolder named like ``year=2020`` would trigger.
-    "recursiveFileLookup": "true",
-    # Hadoop cannot form the path of a local file's checksum if its name holds a colon, as in Asset_NYSE:IBM.csv.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
+FILE_GLOB = "Asset_*.csv"
 _FILE_NAME = r"Asset_[^/]*\.csv"
-_IS_PRICE_FILE = "file_path RLIKE " + text(rf"\A{_FILE_NAME}\z")
+IS_PRICE_FILE = "file_path RLIKE " + text(rf"\A{_FILE_NAME}\z")
 _FIRST_LINE = r"\A(?:[ \t\r]*+\n)*+([^\n]*+)"
 _FIELD = r'("(?:[^"]++|"")*+"?[^,]*+|[^,]*+),'
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -74,8 +61,9 @@ class PriceLoad:
         return PriceLoad(self.bars.unionByName(other.bars), self.rejected.unionByName(other.rejected))
 
 
-def _without_mark(content: str) -> str:
-    return f"IF(startswith({content}, '{_BYTE_ORDER_MARK}'), substr({content}, 2), {content})"
+def _without_marks(files: DataFrame) -> DataFrame:
+    content = f"IF(startswith(file_text, '{_BYTE_ORDER_MARK}'), substr(file_text, 2), file_text)"
+    return files.selectExpr("file_path", f"{content} AS text")
 
 
 def _is_record(line: str) -> str:
@@ -117,46 +105,52 @@ def _typed_records(records: DataFrame) -> DataFrame:
     return with_columns(typed, **{name: finite(name) for name in numbers})
 
 
-def _as_load(headers: DataFrame, records: DataFrame) -> PriceLoad:
-    bars = _typed_records(records).selectExpr(
+def _as_bars(records: DataFrame) -> DataFrame:
+    return _typed_records(records).selectExpr(
         "left(file_path, length(file_path) - length('.csv')) AS asset",
         "bigint(row_no) AS row_no",
         *REQUIRED_COLUMNS.values(),
     )
+
+
+def _rejected(headers: DataFrame) -> DataFrame:
     lacking = headers.where("array_contains(positions, 0)")
-    return PriceLoad(bars, lacking.selectExpr("file_path", f"{_missing_columns()} AS missing_columns"))
+    return lacking.selectExpr("file_path", f"{_missing_columns()} AS missing_columns")
+
+
+def _records_of(content: str) -> str:
+    return rf"filter(split({content}, '\n'), line -> {_is_record('line')})"
 
 
 def _with_headers(files: DataFrame) -> DataFrame:
     """Each file's non-blank ``lines`` and column positions. Finding the header alone does not split the file."""
-    content = _without_mark("file_text")
-    return _with_positions(
-        files.selectExpr(
-            "file_path",
-            f"regexp_extract({content}, {text(_FIRST_LINE)}, 1) AS header",
-            rf"filter(split({content}, '\n'), line -> {_is_record('line')}) AS lines",
-        )
-    )
+    header = f"regexp_extract(text, {text(_FIRST_LINE)}, 1) AS header"
+    return _with_positions(files.selectExpr("file_path", header, f"{_records_of('text')} AS lines"))
 
 
 def _data_lines(condition: str = "true") -> str:
     return f"IF({condition} AND NOT array_contains(positions, 0), slice(lines, 2, size(lines)), NULL)"
 
 
+def _whole_file_records(headers: DataFrame) -> DataFrame:
+    records = headers.selectExpr("file_path", "positions", f"posexplode({_data_lines()}) AS (index, line)")
+    return with_columns(records, row_no="index + 1")
+
+
 def parse_price_files(files: DataFrame) -> PriceLoad:
     """Parse whole files, given as ``file_path`` (within their folder) and ``file_text``, without a shuffle.
 
     Only top-level ``Asset_*.csv`` files count. Unreadable dates and numbers become NULL, repeated records stay, and
     ``row_no`` numbers each file's records from 1.
     """
-    headers = _with_headers(files.where(_IS_PRICE_FILE))
-    records = headers.selectExpr("file_path", "positions", f"posexplode({_data_lines()}) AS (index, line)")
-    return _as_load(headers, with_columns(records, row_no="index + 1"))
+    headers = _with_headers(_without_marks(files.where(IS_PRICE_FILE)))
+    return PriceLoad(_as_bars(_whole_file_records(headers)), _rejected(headers))
 
 
 def audit_price_files(files: DataFrame) -> DataFrame:
     """Per file: whether it is ignored, rejected or accepted, what it lacks, and how many records are unreadable."""
-    headers = with_columns(_with_headers(files), is_price_file=_IS_PRICE_FILE, missing=_missing_columns())
+    headers = _with_headers(_without_marks(files))
+    headers = with_columns(headers, is_price_file=IS_PRICE_FILE, missing=_missing_columns())
     lines = headers.selectExpr("*", f"posexplode_outer({_data_lines('is_price_file')}) AS (index, line)")
     # Parsing is the costly step, so the lines are spread first, and one huge file does not hold up a task.
     records = _typed_records(lines.repartition("file_path", "index"))
@@ -175,77 +169,44 @@ def audit_price_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _path_within(folder_uri: str, path: str) -> str:
-    return f"substr({path}, length({text(folder_uri)}) + 2)"
-
+def list_price_files(spark: SparkSession, folder: str) -> Listing:
+    """The ``Asset_*.csv`` files at the top of a folder, empty ones included."""
+    return list_folder(spark, folder, _FILE_NAME)
 
-def as_file_texts(whole_files: DataFrame, folder: str) -> DataFrame:
-    """Turn a batch or streaming ``binaryFile`` scan of ``folder`` into the input of :func:`parse_price_files`."""
-    within = _path_within(Folder(whole_files.sparkSession, folder).uri, "path")
-    return whole_files.selectExpr(f"{within} AS file_path", "make_valid_utf8(string(content)) AS file_text")
 
+def rejected_files(listing: Listing) -> DataFrame:
+    """The listed files that lack required columns, empty ones too. Only their headers are read."""
+    return _rejected(_with_positions(listing.first_lines().withColumnRenamed("text", "header")))
 
-def parse_in_splits(spark: SparkSession, folder: str, names: Sequence[str]) -> PriceLoad:
-    """Parse the named files, which are too large for one task, in splits. Line numbers continue across the splits."""
-    path = _path_within(Folder(spark, folder).uri, "url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    scan = spark.read.options(**SCAN_OPTIONS).text(folder, lineSep="\n").where(F.expr(path).isin(*names))
-    lines = scan.selectExpr(
-        f"{path} AS file_path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
-        f"IF(_metadata.file_block_start = 0, {_without_mark('value')}, value) AS line",
-    ).where(f"{_IS_PRICE_FILE} AND {_is_record('line')}")
-    split = ("file_path", "split_start")
-    lines = materialize(with_columns(lines, line_no=Series(split, "read_order").row_number()), "price-lines")
 
+def _split_file_records(listing: Listing, splits: DataFrame) -> DataFrame:
+    """A first pass counts each split's lines, so that the second can number them without shuffling any."""
+    counted = with_columns(listing.read_splits(splits), lines=_records_of("text"))
+    counted = counted.selectExpr(*splits.columns, "size(lines) AS line_count", "get(lines, 0) AS first_line")
     of_file = Series(("file_path",), "split_start")
-    splits = summarize(lines, split, line_count="count(*)", first_line="min_by(line, line_no)").selectExpr(
-        *split,
-        f"{of_file.running('sum(line_count)')} - line_count AS lines_before",
-        f"{of_file.running('first(first_line)')} AS header",
+    placed = with_columns(
+        counted,
+        lines_before=f"{of_file.running('sum(line_count)')} - line_count",
+        header=of_file.running("first(first_line, true)"),
     )
-    splits = materialize(_with_positions(splits), "price-splits")
-    accepted = lines.join(splits.where("NOT array_contains(positions, 0)"), list(split))
-    records = with_columns(accepted, row_no="lines_before + line_no - 1").where("row_no > 0")
-    files = small_frame(spark, zip(names), "file_path string").where(_IS_PRICE_FILE)
-    headers = files.join(splits.where("lines_before = 0"), "file_path", "left")
-    return _as_load(_with_positions(headers), records)
-
-
-def _price_files(spark: SparkSession, folder: str) -> Iterator[arrow_fs.FileInfo]:
-    """The price files at the top of a folder, in no particular order."""
-    location = Folder(spark, folder)
-    if not location.exists():
-        raise FileNotFoundError(f"The price folder {folder} does not exist.")
-    system, path = open_with_arrow(location.uri)
-    entries = system.get_file_info(arrow_fs.FileSelector(path))
-    return (file for file in entries if file.is_file and re.fullmatch(_FILE_NAME, file.base_name))
-
-
-def folder_signature(spark: SparkSession, folder: str) -> str:
-    """A digest that changes when a price file is added, removed, renamed or written."""
-    entries = (f"{file.base_name}/{file.size}/{file.mtime_ns}".encode() for file in _price_files(spark, folder))
-    return hex(sum(int.from_bytes(hashlib.sha256(entry).digest()) for entry in entries))
+    accepted = _with_positions(placed).where("NOT array_contains(positions, 0)")
+    accepted = materialize(accepted.select(*splits.columns, "lines_before", "positions"), "price-splits")
+    lines = listing.read_splits(accepted).selectExpr("*", f"posexplode({_records_of('text')}) AS (index, line)")
+    return with_columns(lines, row_no="lines_before + index").where("row_no > 0")
 
 
-def find_empty_and_large(spark: SparkSession, folder: str, large_bytes: int) -> tuple[list[str], list[str]]:
-    """The names of the few files that a whole-file scan cannot serve: those without a byte, and the large ones."""
-    odd = {file.base_name: file.size for file in _price_files(spark, folder) if not 0 < file.size <= large_bytes}
-    return [name for name, size in odd.items() if not size], [name for name, size in odd.items() if size]
-
-
-def reject_empty_files(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """Report files without a single byte, which no scan ever returns."""
-    return small_frame(spark, [(name, ",".join(REQUIRED_COLUMNS)) for name in names], REJECTED_SCHEMA)
+def read_price_files(listing: Listing, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> PriceLoad:
+    """Parse the listed files by the rules of :func:`parse_price_files`, splitting large ones over several tasks."""
+    splits, is_whole = listing.splits(max_whole_file_bytes), f"length <= {max_whole_file_bytes}"
+    bars = _as_bars(_whole_file_records(_with_headers(listing.read_splits(splits.where(is_whole)))))
+    if listing.totals.longest > max_whole_file_bytes:
+        bars = bars.union(_as_bars(_split_file_records(listing, splits.where(f"NOT {is_whole}"))))
+    return PriceLoad(bars, rejected_files(listing))
 
 
 def read_price_folder(spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> PriceLoad:
-    """Parse a folder by the rules of :func:`parse_price_files`, splitting large files over several tasks."""
-    empty, large = find_empty_and_large(spark, folder, max_whole_file_bytes)
-    scan = spark.read.format("binaryFile").options(**SCAN_OPTIONS).load(folder)
-    small = parse_price_files(as_file_texts(scan.where(f"length <= {max_whole_file_bytes}"), folder))
-    load = PriceLoad(small.bars, small.rejected.unionByName(reject_empty_files(spark, empty)))
-    return load + parse_in_splits(spark, folder, large) if large else load
+    """List a folder and read its price files."""
+    return read_price_files(list_price_files(spark, folder), max_whole_file_bytes)
 
 
 def describe_rejected(rejected: DataFrame, report_path: str) -> str | None:
@@ -255,13 +216,13 @@ def describe_rejected(rejected: DataFrame, report_path: str) -> str | None:
     return f"Rejected price files: {listed}. The full list is at {report_path}." if examples else None
 
 
-def load_price_folder(spark: SparkSession, folder: str, report_path: str, strict: bool = False) -> DataFrame:
-    """The raw panel of a folder. Rejected files are listed in a store at ``report_path``, and the first are logged.
+def load_price_files(listing: Listing, report_path: str, strict: bool = False) -> DataFrame:
+    """The raw panel of the listed files. Rejected ones go to a store at ``report_path``, and the first are logged.
 
     With ``strict``, any rejected file fails the load.
     """
-    load = read_price_folder(spark, folder)
-    report = Store(spark, report_path, key=["file_path"])
+    load = read_price_files(listing)
+    report = Store(listing.files.sparkSession, report_path, key=["file_path"])
     report.replace(load.rejected)
     if message := describe_rejected(report.read(), report_path):
         if strict:
@@ -270,6 +231,11 @@ def load_price_folder(spark: SparkSession, folder: str, report_path: str, strict
     return load.bars
 
 
+def load_price_folder(spark: SparkSession, folder: str, report_path: str, strict: bool = False) -> DataFrame:
+    """List a folder and :func:`load_price_files`. A missing folder fails."""
+    return load_price_files(list_price_files(spark, folder), report_path, strict)
+
+
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write a table of ``file_path`` and ``file_text`` out as files, from the tasks that hold its rows.
 

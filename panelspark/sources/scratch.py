@@ -4,6 +4,7 @@ import contextlib
 import functools
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextvars import ContextVar
 
@@ -14,6 +15,7 @@ from panelspark.sources.filesystem import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,14 +52,17 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once and read it back from Parquet.
 
     This cuts the lineage, lets later passes read only the columns they need, and tells the optimizer the frame's real
-    size, so that it broadcasts the frame only if it is small.
+    size, so that it broadcasts the frame only if it is small. A frame that came from here is returned as it is.
     """
+    if frame in _materialized:
+        return frame
     spark = frame.sparkSession
     path = scratch_path(spark, label)
     if (made := _made_in_scope.get()) is not None:
         made.append(Folder(spark, path))
     parquet_writer(frame).save(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    _materialized.add(stored := spark.read.schema(frame.schema).parquet(path))
+    return stored
 
 
 @contextlib.contextmanager

@@ -1,18 +1,20 @@
-"""Parquet tables that jobs can replace, upsert and append to without ever exposing half a write.
+"""Folders of plain Parquet that jobs can replace, upsert and append to, and that any reader can open by path.
 
-Every write goes to a new numbered subfolder, a *part*, and counts only once its marker file exists. The marker names
-the parts that make up the table from then on, so a reader opens one marker however long the table's history is. A job
-that is stopped leaves the table as it was. A table has one writer at a time.
+A :class:`Store` is rewritten month by month. New files are staged beside the folder, one marker commits them, and they
+then take the places of the old ones by renaming. A job that stops before the marker leaves the table as it was; one
+that stops after it has its renames completed by whoever uses the store next. This needs a file system with atomic
+renames, and one application at a time using these classes on a folder.
 
-Compaction removes old parts, but only those that the same object wrote, and one compaction late, so that a reader has
-time to finish. ``superseded()`` lists the others for a retention job.
+Nothing is ever deleted unless this run wrote it. Files of earlier runs that a write replaces are kept beside the
+folder, where ``superseded()`` finds them for a retention job.
 """
 
 import datetime
 import json
+import logging
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from py4j.protocol import Py4JError
 from pyspark.ml import PipelineModel
@@ -20,17 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelspark.columns import KEY
-from panelspark.functions.frames import empty_frame, with_columns
-from panelspark.functions.scalars import date
-from panelspark.functions.series import Series
+from panelspark.functions.frames import empty_frame, keep_columns, quoted, with_columns
+from panelspark.functions.scalars import date, is_among_dates
 from panelspark.sources.filesystem import Folder
-from panelspark.sources.scratch import parquet_writer
+from panelspark.sources.scratch import materialize, parquet_writer, scratch_scope
 
-_MARKER = "_COMMITTED"
-_PART_NAME = re.compile(r"\d{8}-[a-z0-9-]+")
+log = logging.getLogger(__name__)
 
-# The year of rows without a date, and of all rows of a table that is not kept by year.
-_UNDATED = 0
+# The marker has the first name while files change places, and the second while the folder is whole.
+PENDING, COMMITTED = "_PENDING", "_COMMITTED"
+
+_DATA_ENTRY = re.compile(r"month=-?\d+|[^._].*\.parquet")
+_NO_MONTH = 0
+
+# By folder and write of this run: the entries which that write left in the folder and which this run made.
+_own_entries: dict[tuple[str, str], set[str]] = {}
 
 type Day = datetime.date | None
 
@@ -39,250 +45,247 @@ class StoreError(RuntimeError):
     """A table could not be written, or was read before its first write."""
 
 
-class _Parts:
-    """The writes in a folder, named ``<number>-<tag>``."""
+def _month_of(day: datetime.date) -> int:
+    return 100 * day.year + day.month
 
-    def __init__(self, spark: SparkSession, path: str):
+
+def _data_entries(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if _DATA_ENTRY.fullmatch(name)]
+
+
+def _create(*folders: Folder) -> None:
+    try:
+        for folder in folders:
+            folder.create()
+    except (Py4JError, OSError) as error:
+        raise StoreError(f"Cannot write the store at {folders[0].uri}.") from error
+
+
+class Store:
+    """A table with one row per ``key``.
+
+    With ``dated_by``, a date column of the key, each calendar month lies in a partition such as ``month=202401``. An
+    upsert then rewrites only the months that it touches, and reading a period opens only its own. Without it, every
+    write replaces the whole table, which suits reports and other small results.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = KEY, *, dated_by: str | None = None):
         self.path = path
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._own: set[str] = set()
-
-    def _started(self) -> list[str]:
-        return [name for name in self._folder.names() if _PART_NAME.fullmatch(name)]
+        self._key = tuple(key)
+        self._dated_by = dated_by
+        day = quoted(dated_by) if dated_by else date(None)
+        self._month = f"coalesce(100 * year({day}) + month({day}), {_NO_MONTH})"
 
-    def _latest_first(self) -> Iterator[str]:
-        return (name for name in reversed(self._started()) if self._folder.holds(f"{name}/{_MARKER}"))
+    def version(self) -> str | None:
+        """An id of the latest write; None before the first."""
+        return self._marker().get("write")
 
-    def _note(self, name: str):
-        return json.loads(self._folder.read_text(f"{name}/{_MARKER}"))
+    def exists(self) -> bool:
+        return self.version() is not None
 
-    def _begin(self, tag: str) -> str:
-        try:
-            self._folder.create()
-        except (Py4JError, OSError) as error:
-            raise StoreError(f"Cannot write the store at {self.path}.") from error
-        name = f"{1 + max((int(name[:8]) for name in self._started()), default=0):08d}-{tag}"
-        self._own.add(name)
-        return name
+    def read(
+        self, schema_if_missing: str | StructType | None = None, *, since: Day = None, until: Day = None
+    ) -> DataFrame:
+        """The table, or a period of a dated one. The frame is valid until a write replaces its files."""
+        first, last = (_month_of(day) for day in (since or datetime.date.min, until or datetime.date.max))
+        rows = self._scan(lambda month: not (since or until) or first <= month <= last, schema_if_missing)
+        rows = rows.where(f"{quoted(self._dated_by)} >= {date(since)}") if since else rows
+        return rows.where(f"{quoted(self._dated_by)} <= {date(until)}") if until else rows
 
-    def _commit(self, name: str, note=None) -> None:
-        self._folder.write_text(f"{name}/{_MARKER}", json.dumps(note))
+    def read_dates(self, dates: Sequence[datetime.date], schema_if_missing: str | None = None) -> DataFrame:
+        """A dated table's rows on the given dates, from the files of their months alone."""
+        rows = self._scan(set(map(_month_of, dates)).__contains__, schema_if_missing)
+        return rows.where(is_among_dates(quoted(self._dated_by), dates))
 
-    def _remove_own(self, names: Iterable[str]) -> None:
-        for name in self._own.intersection(names):
-            Folder(self._spark, f"{self.path}/{name}").remove()
-            self._own.remove(name)
+    def replace(self, frame: DataFrame) -> None:
+        """Make ``frame``, which may be derived from the table itself, its whole content."""
+        self._write(frame, lambda month: True)
 
+    @scratch_scope()
+    def upsert(self, rows: DataFrame, deleted: str | None = None) -> None:
+        """Insert or overwrite ``rows`` by key; rows whose ``deleted`` column is true remove their key instead."""
 
-class _Table(_Parts):
-    """Rows in parts, each described by its ``name`` and the ``years`` of ``dated_by`` for which it counts."""
+        def written(changes: DataFrame) -> DataFrame:
+            return changes.where(f"NOT {quoted(deleted)}").drop(deleted) if deleted else changes
 
-    def __init__(self, spark: SparkSession, path: str, dated_by: str | None):
-        super().__init__(spark, path)
-        self._dated_by = dated_by
-        self._retiring: set[str] = set()
+        if not self.exists():
+            self.replace(written(rows))
+            return
+        changes = materialize(rows, "store-changes")
+        if touched := {month for (month,) in changes.selectExpr(self._month).distinct().collect()}:
+            stored = self._scan(touched.__contains__)
+            same_key = [stored[name].eqNullSafe(changes[name]) for name in map(quoted, self._key)]
+            self._write(stored.join(changes, same_key, "left_anti").unionByName(written(changes)), touched.__contains__)
 
-    def _state(self) -> dict:
-        return next(map(self._note, self._latest_first()), {"parts": []})
+    def superseded(self) -> list[str]:
+        """The folders beside the store that hold what earlier runs wrote and no reader needs any more."""
+        self._marker()
+        parent, _, prefix = self._workplace("").rpartition("/")
+        names = Folder(self._spark, f"{parent}/").names()
+        return [f"{parent}/{name}" for name in names if re.fullmatch(f"{re.escape(prefix)}[0-9a-f]{{32}}", name)]
+
+    def _workplace(self, write: str) -> str:
+        parent, _, name = self._folder.uri.rpartition("/")
+        return f"{parent}/_{name}.{write}"
+
+    def _marker(self) -> dict:
+        if self._folder.holds(PENDING):
+            self._swap(json.loads(self._folder.read_text(PENDING)))
+        return json.loads(self._folder.read_text(COMMITTED)) if self._folder.holds(COMMITTED) else {}
+
+    def _entries(self, is_wanted: Callable[[int], bool]) -> list[str]:
+        """The partitions of the wanted months, or all files of a table without partitions."""
+        months = {name: re.fullmatch(r"month=(-?\d+)", name) for name in _data_entries(self._folder)}
+        return [name for name, month in months.items() if not month or is_wanted(int(month[1]))]
+
+    def _scan(self, is_wanted: Callable[[int], bool], schema_if_missing: str | StructType | None = None) -> DataFrame:
+        if not (marker := self._marker()):
+            if schema_if_missing is None:
+                raise StoreError(f"No store has been written at {self.path}.")
+            return empty_frame(self._spark, schema_if_missing)
+        schema = StructType.fromJson(marker["schema"])
+        paths = [f"{self.path}/{name}" for name in self._entries(self._within_layout(marker, is_wanted))]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self._spark, schema)
 
-    def current_parts(self) -> list[str]:
-        """The subfolders that make up the table now, oldest first."""
-        return [part["name"] for part in self._state()["parts"]]
+    def _within_layout(self, marker: dict, is_wanted: Callable[[int], bool]) -> Callable[[int], bool]:
+        """Months tell nothing about a table that was written by another date column, so all of it is wanted."""
+        return is_wanted if marker.get("dated_by") == self._dated_by else lambda month: True
 
-    def superseded(self) -> list[str]:
-        """Paths of earlier versions, which only readers that started long ago still need."""
-        current = self.current_parts()
-        return [f"{self.path}/{name}" for name in sorted(self._latest_first()) if name not in current]
-
-    def _write(self, frame: DataFrame, tag: str) -> dict:
-        name = self._begin(tag)
-        path = f"{self.path}/{name}"
-        if self._dated_by:
-            dated = with_columns(frame, year=f"coalesce(year({self._dated_by}), {_UNDATED})")
-            parquet_writer(dated).partitionBy("year").save(path)
-            entries = Folder(self._spark, path).names()
-            years = [int(entry.removeprefix("year=")) for entry in entries if entry.startswith("year=")]
-        else:
-            parquet_writer(frame).save(path)
-            years = [_UNDATED]
-        return {"name": name, "years": years}
-
-    def _scan(self, parts: Iterable[dict], schema: StructType, since: Day = None, until: Day = None) -> DataFrame:
-        """The rows of some parts between two dates. Other years' files are never opened."""
-        frames = [empty_frame(self._spark, schema)]
-        for part in parts:
-            years = [y for y in part["years"] if (not since or y >= since.year) and (not until or y <= until.year)]
-            if years:
-                rows = self._spark.read.schema(schema).parquet(f"{self.path}/{part['name']}")
-                frames.append(rows.where(rows["year"].isin(years)).drop("year") if self._dated_by else rows)
-        rows = reduce(DataFrame.union, frames[1:] or frames)
-        rows = rows.where(f"{self._dated_by} >= {date(since)}") if since else rows
-        return rows.where(f"{self._dated_by} <= {date(until)}") if until else rows
-
-    def _compacted(self, rows: DataFrame) -> dict:
-        """Write rows as files of a good size, each with few months, so that date filters skip within a year too."""
+    def _stage(self, frame: DataFrame, path: str, may_be_empty: bool) -> list[str]:
+        """Write files of a good size, in key order. An empty table gets one file, which gives readers its schema."""
         if not self._dated_by:
-            return self._write(rows.hint("rebalance"), "compacted")
-        monthly = with_columns(rows, _month=f"trunc({self._dated_by}, 'month')").hint("rebalance", "_month")
-        return self._write(monthly.drop("_month"), "compacted")
-
-    def _retire(self) -> None:
-        self._remove_own(self._retiring)
-        self._retiring = self._own - set(self.current_parts())
+            parquet_writer(frame).save(path)
+        else:
+            monthly = with_columns(frame, month=self._month).hint("rebalance", "month")
+            ordered = monthly.sortWithinPartitions("month", *map(quoted, self._key))
+            parquet_writer(ordered).partitionBy("month").save(path)
+            if not may_be_empty and not _data_entries(Folder(self._spark, path)):
+                parquet_writer(empty_frame(self._spark, frame.schema)).save(f"{path}/month={_NO_MONTH}")
+        return _data_entries(Folder(self._spark, path))
+
+    def _write(self, frame: DataFrame, is_replaced: Callable[[int], bool]) -> None:
+        if self._dated_by and "month" in map(str.lower, frame.columns):
+            raise StoreError(f"The store at {self.path} needs the column name 'month' for its partitions.")
+        previous, entries = self._marker(), _data_entries(self._folder)
+        if entries and not previous:
+            raise StoreError(f"Cannot write the store at {self.path}, as the folder holds other Parquet data.")
+        write, replaced = uuid.uuid4().hex, self._entries(self._within_layout(previous, is_replaced))
+        workplace = Folder(self._spark, self._workplace(write))
+        _create(self._folder, workplace)
+        try:
+            staged = self._stage(frame, f"{workplace.uri}/new", may_be_empty=replaced != entries)
+            layout = {"schema": frame.schema.jsonValue(), "dated_by": self._dated_by}
+            outdated = [COMMITTED, *replaced] if previous else []
+            marker = {"write": write, "previous": previous.get("write"), "outdated": outdated, **layout}
+            workplace.write_text(PENDING, json.dumps(marker))
+        except BaseException:
+            workplace.remove()
+            raise
+        inherited = _own_entries.get((self._folder.uri, marker["previous"]), set()) - set(replaced)
+        _own_entries[self._folder.uri, write] = {*inherited, *staged, COMMITTED}
+        workplace.move(PENDING, self._folder)
+        self._swap(marker)
+
+    def _swap(self, marker: dict) -> None:
+        """Carry out a committed write. Every step can be repeated, as all old entries leave before a new one comes."""
+        workplace = self._workplace(marker["write"])
+        new, old = (Folder(self._spark, f"{workplace}/{side}") for side in ("new", "old"))
+        old.create()
+        gone = set(old.names())
+        for name in marker["outdated"]:
+            if name not in gone:
+                self._folder.move(name, old)
+        for name in _data_entries(new):
+            new.move(name, self._folder)
+        self._folder.move(PENDING, self._folder, COMMITTED)
+
+        own = _own_entries.pop((self._folder.uri, marker["previous"]), set())
+        if (self._folder.uri, marker["write"]) in _own_entries and own.issuperset(marker["outdated"]):
+            Folder(self._spark, workplace).remove()
+            return
+        for name in own.intersection(marker["outdated"]):
+            Folder(self._spark, f"{old.uri}/{name}").remove()
+        log.warning("What an earlier run wrote to %s is kept at %s and can be removed.", self.path, workplace)
 
 
-def _in_years(parts: Iterable[dict], is_wanted: Callable[[int], bool]) -> list[dict]:
-    narrowed = (part | {"years": list(filter(is_wanted, part["years"]))} for part in parts)
-    return [part for part in narrowed if part["years"]]
+class BatchTable:
+    """An append-only table with one partition per micro-batch, so that a replayed batch writes no row twice.
 
+    Spark's dynamic partition commit makes a partition appear whole. One that exists is never written again.
+    """
 
-class Store(_Table):
-    """A table with one row per ``key``: a snapshot, overlaid with the changes written since.
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.path = path
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = schema
 
-    An upsert writes only the changed rows. ``by_year`` keeps each year of ``trade_date``, which must be in the key, in
-    its own files. After ``max_changes`` upserts, the years that they touched are written anew and the others stay.
-    """
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows unless they are there already. An empty batch leaves no file."""
+        if not self._folder.holds(f"batch={batch_id}"):
+            _create(self._folder)
+            numbered = with_columns(keep_columns(rows, *StructType.fromDDL(self._schema).names), batch=f"{batch_id}L")
+            writer = parquet_writer(numbered.hint("rebalance")).partitionBy("batch")
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = KEY, *, by_year: bool = False, max_changes: int = 16
-    ):
-        super().__init__(spark, path, "trade_date" if by_year else None)
-        self._key = tuple(key)
-        self._max_changes = max_changes
+    def last_batch(self) -> int | None:
+        """The highest id of a batch with rows."""
+        ids = (name.removeprefix("batch=") for name in self._folder.names() if name.startswith("batch="))
+        return max(map(int, ids), default=None)
 
-    def exists(self) -> bool:
-        return bool(self.current_parts())
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        path = self.path if batch_id is None else f"{self.path}/batch={batch_id}"
+        if not Folder(self._spark, path).exists():
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(path).drop("batch")
 
-    def replace(self, frame: DataFrame) -> None:
-        """Make ``frame`` the table's whole content."""
-        part = self._write(frame, "snapshot")
-        self._commit(part["name"], {"schema": frame.schema.jsonValue(), "parts": [part]})
 
-    def upsert(self, rows: DataFrame, deleted: str | None = None) -> None:
-        """Insert or overwrite ``rows`` by key; rows whose ``deleted`` column is true remove their key instead."""
-        changes = rows.withColumnRenamed(deleted, "_deleted") if deleted else with_columns(rows, _deleted="false")
-        state = self._state()
-        if not state["parts"]:
-            self.replace(changes.where("NOT _deleted").drop("_deleted"))
-            return
-        part = self._write(changes, "changes")
-        if not part["years"] or (not self._dated_by and self._scan([part], changes.schema).isEmpty()):
-            self._remove_own([part["name"]])
-            return
-        state["parts"].append(part)
-        self._commit(part["name"], state)
-        settled, changed, pending = self._layers(state["parts"])
-        if len(pending) >= self._max_changes:
-            folded = self._compacted(self._overlay(changed, pending, state["schema"]))
-            self._commit(folded["name"], state | {"parts": [*settled, folded]})
-            self._retire()
-
-    @staticmethod
-    def _layers(parts: list[dict]) -> tuple[list[dict], list[dict], list[dict]]:
-        """The snapshot's years without changes, its years with changes, and those changes."""
-        pending = [part for part in parts if part["name"].endswith("-changes")]
-        touched = {year for part in pending for year in part["years"]}
-        snapshot = parts[: len(parts) - len(pending)]
-        return _in_years(snapshot, lambda year: year not in touched), _in_years(snapshot, touched.__contains__), pending
-
-    def _overlay(self, snapshot: list[dict], pending: list[dict], schema: dict, *period: Day) -> DataFrame:
-        rows = self._scan(snapshot, StructType.fromJson(schema), *period)
-        flagged = StructType.fromJson(schema).add("_deleted", "boolean")
-        numbered = (with_columns(self._scan([part], flagged, *period), _part=str(n)) for n, part in enumerate(pending))
-        changes = reduce(DataFrame.union, numbered)
-        unchanged = rows.join(changes.select(*self._key), list(self._key), "left_anti")
-        if len(pending) > 1:
-            changes = with_columns(changes, _age=Series(self._key, "_part DESC").row_number()).where("_age = 1")
-        return changes.where("NOT _deleted").select(*rows.columns).unionByName(unchanged)
+class Journal:
+    """A job's durable progress: a few values by name, which change together or not at all."""
 
-    def read(
-        self, schema_if_missing: str | StructType | None = None, *, since: Day = None, until: Day = None
-    ) -> DataFrame:
-        """The table as it is now, or a period of one that is kept by year. Later writes do not affect the frame."""
-        state = self._state()
-        if not state["parts"]:
-            if schema_if_missing is None:
-                raise StoreError(f"No store has been written at {self.path}.")
-            return empty_frame(self._spark, schema_if_missing)
-        settled, changed, pending = self._layers(state["parts"])
-        rows = self._scan(settled, StructType.fromJson(state["schema"]), since, until)
-        return rows.union(self._overlay(changed, pending, state["schema"], since, until)) if pending else rows
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._own_page: str | None = None
 
+    def _pages(self) -> Iterable[str]:
+        return (name for name in self._folder.names() if re.fullmatch(r"\d{12}\.json", name))
 
-class BatchLog(_Table):
-    """An append-only table that takes each micro-batch exactly once, however often a restart replays it.
+    def read(self) -> dict:
+        latest = max(self._pages(), default=None)
+        return json.loads(self._folder.read_text(latest)) if latest else {}
 
-    Batch ids must ascend. Whenever ``fan_in`` parts hold equally many batches they are merged, so the number of parts,
-    and the times that a row is written, grow only with the logarithm of the number of batches.
-    """
+    def record(self, **values) -> None:
+        """Set some values, which JSON must be able to hold, and keep the others."""
+        _create(self._folder)
+        page = f"{1 + int(max(self._pages(), default='0').removesuffix('.json')):012d}.json"
+        self._folder.write_text(page, json.dumps(self.read() | values))
+        if self._own_page:
+            Folder(self._spark, f"{self._folder.uri}/{self._own_page}").remove()
+        self._own_page = page
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None, fan_in: int = 8):
-        super().__init__(spark, path, dated_by)
-        self._schema = StructType.fromDDL(schema)
-        self._fan_in = fan_in
 
-    def last_batch(self) -> int | None:
-        return max((part["batch"] for part in self._state()["parts"]), default=None)
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows unless they are there already, and return them as stored."""
-        parts = self._state()["parts"]
-        if parts and parts[-1]["batch"] > batch_id:
-            raise StoreError(f"The log at {self.path} is already past batch {batch_id}.")
-        if not parts or parts[-1]["batch"] < batch_id:
-            merged = self._merged(parts)
-            part = self._write(rows.select(*self._schema.names), "batch") | {"batch": batch_id, "level": 0}
-            self._commit(part["name"], {"parts": [*merged, part]})
-            if merged != parts:
-                self._retire()
-            parts = [part]
-        return self._scan(parts[-1:], self._schema)
-
-    def _merged(self, parts: list[dict]) -> list[dict]:
-        older, latest = parts[: -self._fan_in], parts[-self._fan_in :]
-        if len(latest) < self._fan_in or latest[0]["level"] != latest[-1]["level"]:
-            return parts
-        part = self._compacted(self._scan(latest, self._schema))
-        return self._merged([*older, part | {"batch": latest[-1]["batch"], "level": latest[0]["level"] + 1}])
-
-    def read(self, before: int | None = None, *, since: Day = None, until: Day = None) -> DataFrame:
-        """All rows or those of a period. ``before`` leaves out the latest batch, so a replay sees what it first saw."""
-        parts = [part for part in self._state()["parts"] if before is None or part["batch"] < before]
-        return self._scan(parts, self._schema, since, until)
-
-
-class ModelStore(_Parts):
+class ModelStore:
     """Fitted pipelines, of which the one saved last is current."""
 
-    def _current(self) -> str | None:
-        latest = next(self._latest_first(), "")
-        return latest if latest.endswith("-model") else None
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._journal = Journal(spark, path)
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return self._journal.read().get("current") is not None
 
     def save(self, pipeline: PipelineModel | None) -> None:
         """Make ``pipeline`` current; None withdraws the current one."""
-        name = self._begin("model" if pipeline else "withdrawn")
+        name = pipeline and f"model-{uuid.uuid4().hex}"
         if pipeline:
             pipeline.save(f"{self.path}/{name}")
-        self._commit(name)
+        self._journal.record(current=name)
 
     def load(self) -> PipelineModel:
-        if not (name := self._current()):
+        if not (name := self._journal.read().get("current")):
             raise StoreError(f"No model has been saved at {self.path}.")
         return PipelineModel.load(f"{self.path}/{name}")
-
-
-class Journal(_Parts):
-    """A job's durable progress: a few values by name, which change together or not at all."""
-
-    def read(self) -> dict:
-        return next(map(self._note, self._latest_first()), {})
-
-    def record(self, **values) -> None:
-        """Set some values, which JSON must be able to hold, and keep the others."""
-        earlier, name = set(self._own), self._begin("progress")
-        self._commit(name, self.read() | values)
-        self._remove_own(earlier)

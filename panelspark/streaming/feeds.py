@@ -6,19 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelspark.columns import BAR_VALUES, KEY
-from panelspark.functions.frames import summarize, with_columns
-from panelspark.functions.scalars import utc_date
+from panelspark.functions.frames import empty_frame, summarize, with_columns
+from panelspark.functions.scalars import text, utc_date
 from panelspark.jobs.incremental import FirstBars
 from panelspark.sources import price_files
+from panelspark.sources.filesystem import Folder
+from panelspark.sources.listing import Listing
 from panelspark.sources.price_files import MAX_WHOLE_FILE_BYTES
-from panelspark.sources.scratch import scratch_scope
-from panelspark.sources.stores import BatchLog, Store
+from panelspark.sources.scratch import materialize, scratch_scope
+from panelspark.sources.stores import BatchTable, Store
 from panelspark.sources.tables import SCHEMAS
 from panelspark.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
 _RAW_PANEL_SCHEMA = "asset string, row_no bigint, trade_date date" + "".join(f", {name} double" for name in BAR_VALUES)
+_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+_SCAN_OPTIONS = {
+    "pathGlobFilter": price_files.FILE_GLOB,
+    "maxFileAge": "36500d",
+    # This only turns off partition discovery, which a subfolder named like ``year=2020`` would trigger.
+    "recursiveFileLookup": "true",
+    # Hadoop cannot form the path of a local file's checksum if its name holds a colon, as in Asset_NYSE:IBM.csv.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 _FAULTS = {
     "undated_rows": "trade_date IS NULL",
@@ -26,6 +39,10 @@ _FAULTS = {
     "incomplete_rows": " OR ".join(f"{name} IS NULL OR isnan({name})" for name in BAR_VALUES),
     "zero_volume_rows": "volume <= 0",
 }
+_TALLY_KEY = ["load_date", "asset"]
+_TALLY_SCHEMA = "load_date date, asset string, last_batch bigint, row_count bigint" + "".join(
+    f", {name} bigint" for name in _FAULTS
+)
 
 
 class PriceFileStream(StreamJob):
@@ -39,27 +56,28 @@ class PriceFileStream(StreamJob):
     ):
         super().__init__(spark, output)
         self._max_whole_file_bytes = max_whole_file_bytes
-        self._folder = folder
-        self._bars = BatchLog(spark, f"{output}/bars", _RAW_PANEL_SCHEMA)
-        self._rejected = BatchLog(spark, f"{output}/rejected_files", price_files.REJECTED_SCHEMA)
+        self._folder = Folder(spark, folder).uri
+        self._bars = BatchTable(spark, f"{output}/bars", _RAW_PANEL_SCHEMA)
+        self._rejected = BatchTable(spark, f"{output}/rejected_files", price_files.REJECTED_SCHEMA)
 
     def _writer(self) -> DataStreamWriter:
-        reader = self._reader(price_files.WHOLE_FILE_SCHEMA).format("binaryFile").options(**price_files.SCAN_OPTIONS)
-        files, is_small = reader.load(self._folder, maxFileAge="36500d"), f"length <= {self._max_whole_file_bytes}"
+        files = self._reader(_WHOLE_FILE_SCHEMA).format("binaryFile").options(**_SCAN_OPTIONS).load(self._folder)
+        named = with_columns(files, file_path=f"substr(path, length({text(self._folder)}) + 2)")
+        file, is_small = ("file_path", "length", "0L AS modified"), f"length <= {self._max_whole_file_bytes}"
+        small = named.where(is_small).selectExpr(*file, "make_valid_utf8(string(content)) AS file_text")
         # Of a large file the stream carries only the name, so its content is never read in one piece.
-        named = files.where(f"NOT {is_small}").selectExpr("path", "binary(NULL) AS content")
-        landed = files.where(is_small).select("path", "content").union(named)
-        return price_files.as_file_texts(landed, self._folder).writeStream.foreachBatch(self._load)
+        large = named.where(f"NOT {is_small}").selectExpr(*file, "string(NULL) AS file_text")
+        return small.union(large).where(price_files.IS_PRICE_FILE).writeStream.foreachBatch(self._load)
 
     @scratch_scope()
     def _load(self, files: DataFrame, batch_id: int) -> None:
         load = price_files.parse_price_files(files.where("file_text IS NOT NULL"))
-        # A batch has a bounded size, and so only a few large files.
-        if large := [file.file_path for file in files.where("file_text IS NULL").collect()]:
-            load += price_files.parse_in_splits(self.spark, self._folder, large)
+        if not (large := files.where("file_text IS NULL").drop("file_text")).isEmpty():
+            listing = Listing(self._folder, materialize(large, "large-files"))
+            load += price_files.read_price_files(listing, self._max_whole_file_bytes)
         self._bars.append(load.bars, batch_id)
-        rejected = self._rejected.append(load.rejected, batch_id)
-        if message := price_files.describe_rejected(rejected, f"{self.output}/rejected_files"):
+        self._rejected.append(load.rejected, batch_id)
+        if message := price_files.describe_rejected(self._rejected.read(batch_id), self._rejected.path):
             log.warning(message)
 
     def bars(self) -> DataFrame:
@@ -68,8 +86,8 @@ class PriceFileStream(StreamJob):
 
     def rejected(self) -> DataFrame:
         """The rejected files so far, with the columns that they lack. Empty files are looked for now, not per batch."""
-        empty, _ = price_files.find_empty_and_large(self.spark, self._folder, self._max_whole_file_bytes)
-        return self._rejected.read().union(price_files.reject_empty_files(self.spark, empty))
+        empty = price_files.list_price_files(self.spark, self._folder).where("length = 0")
+        return self._rejected.read().union(price_files.rejected_files(empty))
 
 
 class FirstBarStream(StreamJob):
@@ -79,7 +97,7 @@ class FirstBarStream(StreamJob):
         super().__init__(spark, output)
         self._landing = landing
         self._bars = FirstBars(spark, f"{output}/bars", carry=["received_at"])
-        self._undated = BatchLog(spark, f"{output}/undated", SCHEMAS["price_bars"])
+        self._undated = BatchTable(spark, f"{output}/undated", SCHEMAS["price_bars"])
 
     def _writer(self) -> DataStreamWriter:
         return self._landed(self._landing, "price_bars").writeStream.foreachBatch(self._merge)
@@ -100,14 +118,14 @@ class FirstBarStream(StreamJob):
 class FeedQualityStream(StreamJob):
     """Count the feed's rows, assets and faults per UTC day of arrival.
 
-    Each batch logs its counts per day and asset, which keeps distinct assets exact, and sums up the days it touched.
+    Running counts are kept per day and asset, which keeps distinct assets exact. Each remembers the last batch that
+    it holds, so a replayed one is not added twice.
     """
 
     def __init__(self, spark: SparkSession, landing: str, output: str):
         super().__init__(spark, output)
         self._landing = landing
-        counts = ", ".join(f"{name} bigint" for name in ("row_count", *_FAULTS))
-        self._tallies = BatchLog(spark, f"{output}/tallies", f"load_date date, asset string, {counts}", "load_date")
+        self._tallies = Store(spark, f"{output}/tallies", _TALLY_KEY, dated_by="load_date")
         self._days = Store(spark, f"{output}/days", ["load_date"])
 
     def _writer(self) -> DataStreamWriter:
@@ -119,14 +137,19 @@ class FeedQualityStream(StreamJob):
         sizes = {"row_count": "sum(row_count)", "asset_count": "count(DISTINCT asset)"}
         return summarize(tallies, ["load_date"], **sizes, **faults)
 
+    @scratch_scope()
     def _count(self, bars: DataFrame, batch_id: int) -> None:
         faults = {name: f"count_if({condition})" for name, condition in _FAULTS.items()}
         arrivals = with_columns(bars, load_date=utc_date("received_at"))
-        tally = summarize(arrivals, ["load_date", "asset"], row_count="count(*)", **faults)
-        earliest = summarize(self._tallies.append(tally, batch_id), [], day="min(load_date)").first().day
-        if earliest:
-            self._days.upsert(self._per_day(self._tallies.read(since=earliest)))
+        added = summarize(arrivals, _TALLY_KEY, last_batch=f"{batch_id}L", row_count="count(*)", **faults)
+        added = materialize(added, "batch-tallies")
+        days = [row.load_date for row in added.select("load_date").distinct().collect()]
+        stored = self._tallies.read_dates(days, _TALLY_SCHEMA).join(added, _TALLY_KEY, "left_semi")
+        uncounted = added.join(stored.where(f"last_batch >= {batch_id}"), _TALLY_KEY, "left_anti")
+        sums = {name: f"sum({name})" for name in ("row_count", *_FAULTS)}
+        self._tallies.upsert(summarize(stored.unionByName(uncounted), _TALLY_KEY, last_batch="max(last_batch)", **sums))
+        self._days.upsert(self._per_day(self._tallies.read_dates(days)))
 
     def days(self) -> DataFrame:
         """One row per day of arrival so far."""
-        return self._days.read(self._per_day(self._tallies.read()).schema)
+        return self._days.read(self._per_day(empty_frame(self.spark, _TALLY_SCHEMA)).schema)

@@ -9,10 +9,10 @@ from panelspark.columns import KEY, SIGNAL, SMOOTHED_SIGNAL
 from panelspark.functions.frames import summarize, with_columns
 from panelspark.functions.scalars import finite
 from panelspark.functions.series import BY_ASSET, Series
-from panelspark.operators.calendar import on_dates, trading_dates
+from panelspark.operators.calendar import trading_dates
 from panelspark.operators.signals import latest_signals, with_smoothed_signal
 from panelspark.sources.scratch import materialize, scratch_scope
-from panelspark.sources.stores import BatchLog, Store
+from panelspark.sources.stores import BatchTable, Store
 from panelspark.streaming.base import StreamJob
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -28,7 +28,7 @@ class SmoothedSignalStream(StreamJob):
         super().__init__(spark, output)
         self._landing = landing
         self._window = window
-        self._store = Store(spark, f"{output}/signals", by_year=True)
+        self._store = Store(spark, f"{output}/signals", dated_by="trade_date")
 
     def _writer(self) -> DataStreamWriter:
         return self._landed(self._landing, "alpha_signals").writeStream.foreachBatch(self._merge)
@@ -86,9 +86,9 @@ class SignalBarStream(StreamJob):
         super().__init__(spark, output)
         self._landings = {"alpha_signals": signal_landing, "price_bars": bar_landing}
         self._max_hours = max_hours
-        self._signals = BatchLog(spark, f"{output}/signals", self._EVENT_SCHEMA, dated_by="trade_date")
-        self._bars = BatchLog(spark, f"{output}/first_bars", self._EVENT_SCHEMA, dated_by="trade_date")
-        self._matches = BatchLog(spark, f"{output}/matches", self._MATCH_SCHEMA)
+        self._signals = Store(spark, f"{output}/signals", (*KEY, "seq"), dated_by="trade_date")
+        self._bars = Store(spark, f"{output}/first_bars", dated_by="trade_date")
+        self._matches = BatchTable(spark, f"{output}/matches", self._MATCH_SCHEMA)
 
     def _events(self, table: str, value: str) -> DataFrame:
         rows = self._landed(self._landings[table], table).where("trade_date IS NOT NULL")
@@ -105,17 +105,20 @@ class SignalBarStream(StreamJob):
         paired = scores.join(bars.selectExpr(*KEY, "seq AS bar_seq", "value AS close_price", "received"), list(KEY))
         return paired.where(f"abs(signal_received - received) <= {self._max_hours * _MICROS_PER_HOUR}")
 
+    @scratch_scope()
     def _match(self, events: DataFrame, batch_id: int) -> None:
+        """The matches are written before their events are remembered, so a replayed batch loses none."""
         dates = trading_dates(events)
-        period = {"since": min(dates, default=None), "until": max(dates, default=None)}
-        old_signals, old_bars = (on_dates(log.read(batch_id, **period), dates) for log in (self._signals, self._bars))
+        old_signals, old_bars = (store.read_dates(dates, self._EVENT_SCHEMA) for store in (self._signals, self._bars))
         signals = events.where("feed = 'alpha_signals'").drop("feed").distinct()
         firsts = {name: f"min_by({name}, seq)" for name in ("value", "received")}
         bars = summarize(events.where("feed = 'price_bars'"), KEY, seq="min(seq)", **firsts)
-        new_signals = self._signals.append(signals.join(old_signals, "seq", "left_anti"), batch_id)
-        new_bars = self._bars.append(bars.join(old_bars, list(KEY), "left_anti"), batch_id)
+        new_signals = materialize(signals.join(old_signals, [*KEY, "seq"], "left_anti"), "new-signals")
+        new_bars = materialize(bars.join(old_bars, list(KEY), "left_anti"), "new-bars")
         matches = self._joined(new_signals, old_bars.union(new_bars)).union(self._joined(old_signals, new_bars))
         self._matches.append(matches, batch_id)
+        self._signals.upsert(new_signals)
+        self._bars.upsert(new_bars)
 
     def matches(self) -> DataFrame:
         """The matched scores so far."""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.functions.frames import small_frame
 from panelspark.plans.definitions import definition
 from panelspark.sources.filesystem import Folder
+from panelspark.sources.stores import BatchTable
 from panelspark.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -71,19 +72,33 @@ class Stopped(Exception):
 
 
 @contextlib.contextmanager
-def stop_at_write(number: int) -> Iterator[None]:
-    """Stop a job when the data of its n-th store write is on disk, but not yet committed."""
-    write_marker, writes = Folder.write_text, itertools.count(1)
+def _stop_at_call(number: int, *methods: tuple[type, str]) -> Iterator[None]:
+    calls = itertools.count(1)
 
-    def write_or_stop(folder: Folder, name: str, content: str) -> None:
-        if next(writes) >= number:
-            raise Stopped
-        write_marker(folder, name, content)
+    def stopping(method):
+        def call_or_stop(*arguments):
+            if next(calls) >= number:
+                raise Stopped
+            return method(*arguments)
 
-    with mock.patch.object(Folder, "write_text", write_or_stop):
+        return call_or_stop
+
+    with contextlib.ExitStack() as patches:
+        for owner, name in methods:
+            patches.enter_context(mock.patch.object(owner, name, stopping(getattr(owner, name))))
         yield
 
 
+def stop_at_write(number: int) -> contextlib.AbstractContextManager:
+    """Stop a job just before it commits its n-th write to a store, a journal or a table of batches."""
+    return _stop_at_call(number, (Folder, "write_text"), (BatchTable, "append"))
+
+
+def stop_at_move(number: int) -> contextlib.AbstractContextManager:
+    """Stop a job before its n-th rename, which may leave a store with some months old and some new."""
+    return _stop_at_call(number, (Folder, "move"))
+
+
 def expected_rows(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL definition over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -53,15 +53,32 @@ def test_columns_are_matched_by_name_and_unreadable_fields_are_null(spark, folde
     assert sorted(load.rejected.collect()) == REJECTED
 
 
-def test_files_read_in_splits_give_the_same_rows(spark, folder):
-    whole = price_files.read_price_folder(spark, str(folder))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20")
-    try:
-        in_splits = price_files.read_price_folder(spark, str(folder), max_whole_file_bytes=40)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert_same_rows(in_splits.bars, whole.bars)
-    assert_same_rows(in_splits.rejected, whole.rejected)
+@pytest.mark.parametrize("split_bytes", [1, 7, 40])
+def test_files_read_in_splits_give_the_same_rows(spark, folder, split_bytes):
+    in_splits = price_files.read_price_folder(spark, str(folder), split_bytes)
+    assert in_splits.bars.orderBy("asset", "row_no").collect() == RECORDS
+    assert sorted(in_splits.rejected.collect()) == REJECTED
+
+
+def test_a_table_of_files_parses_like_their_folder(spark, files, folder):
+    assert_same_rows(price_files.parse_price_files(files).bars, price_files.read_price_folder(spark, str(folder)).bars)
+
+
+def test_rows_rejections_and_signature_all_follow_one_listing(spark, tmp_path):
+    (tmp_path / "Asset_folder.csv").mkdir()
+    for name in ("Asset_1.csv", "Asset_folder.csv/Asset_2.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n{RECORD}")
+    (tmp_path / "Asset_empty.csv").touch()
+    listing = price_files.list_price_files(spark, str(tmp_path))
+    unchanged = price_files.list_price_files(spark, str(tmp_path)).signature()
+
+    for name in ("Asset_1.csv", "Asset_late.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n{RECORD}0\n{RECORD}\n")
+    (tmp_path / "Asset_late_and_empty.csv").touch()
+    load = price_files.read_price_files(listing)
+    assert load.bars.collect() == [("Asset_1", 1, day(0), 1, 2, 3, 4, 5)]
+    assert load.rejected.collect() == [("Asset_empty.csv", HEADER)]
+    assert unchanged == listing.signature() != price_files.list_price_files(spark, str(tmp_path)).signature()
 
 
 def test_rejected_files_are_reported_or_fail_a_strict_load(spark, folder, tmp_path, caplog):

@@ -39,12 +39,13 @@ def resumed_run(spark, prices, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(research, "summarize_performance", stop)
         run_research(spark, prices, folder, CONFIG)
-    return folder, run_research(spark, prices, folder, CONFIG).collect()
+    finished = [store.version() for store in (Artifacts(spark, folder).features, Artifacts(spark, folder).signals)]
+    return folder, run_research(spark, prices, folder, CONFIG).collect(), finished
 
 
 def test_a_resumed_run_keeps_finished_stages_and_writes_no_row_twice(spark, resumed_run):
     out = Artifacts(spark, resumed_run[0])
-    assert out.features.superseded() == out.signals.superseded() == []
+    assert [out.features.version(), out.signals.version()] == resumed_run[2]
     assert out.signals.read().count() == out.smoothed_signals.read().count() == ASSETS * (DAYS - 257)
     assert out.weights.read().count() == 3 * ASSETS * (DAYS - 257)
 

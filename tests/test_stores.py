@@ -1,121 +1,200 @@
-import re
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from panelspark.sources import stores
 from panelspark.sources.scratch import materialize, scratch_scope, shared_folder
-from panelspark.sources.stores import BatchLog, Store, StoreError
-from tests.support import column, day, frame
+from panelspark.sources.stores import BatchTable, Journal, Store, StoreError
+from tests.support import Stopped, column, day, frame, stop_at_move
 
 SCHEMA = "id int, value string"
 DATED = "asset string, trade_date date, value int"
 
 
-def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    store = Store(spark, str(tmp_path), ["id"])
-    store.replace(frame([(1, "old")], SCHEMA))
-    earlier = store.read()
-    store.replace(frame([(2, "new")], SCHEMA))
-    assert (earlier.collect(), store.read().collect()) == ([(1, "old")], [(2, "new")])
-    assert len(store.superseded()) == 1 and (tmp_path / "notes.txt").exists()
+@pytest.fixture
+def folder(tmp_path):
+    return tmp_path / "store"
 
 
-def test_the_latest_change_wins_before_and_after_compaction(spark, tmp_path):
-    store = Store(spark, str(tmp_path), ["id"], max_changes=3)
-    store.upsert(frame([(1, "a"), (2, "a"), (3, "a")], SCHEMA))
-    store.upsert(frame([(1, "b", False), (2, None, True), (3, None, True)], f"{SCHEMA}, gone boolean"), deleted="gone")
-    assert store.read().collect() == [(1, "b")]
-    store.upsert(frame([(1, None), (2, "c")], SCHEMA))
-    assert dict(store.read().collect()) == {1: None, 2: "c"}
-    store.upsert(frame([(4, "d")], SCHEMA))
-    assert len(store.current_parts()) == 1
-    assert store.read().orderBy("id").collect() == [(1, None), (2, "c"), (4, "d")]
+@pytest.fixture
+def monthly(spark, folder):
+    return Store(spark, str(folder), dated_by="trade_date")
 
 
-def test_a_failed_write_keeps_the_earlier_content(spark, tmp_path):
-    store = Store(spark, str(tmp_path), ["id"])
-    store.replace(frame([(1, "kept")], SCHEMA))
-    with pytest.raises(SparkRuntimeException, match="lost"):
-        store.replace(spark.range(9).selectExpr("id", "IF(id = 8, raise_error('lost'), 'x') AS value"))
-    assert store.read().collect() == [(1, "kept")]
+@pytest.fixture
+def start_new_run(monkeypatch):
+    """Make the library forget what it has written, as a restart of the application does."""
+    return lambda: monkeypatch.setattr(stores, "_own_entries", {})
 
 
-def test_unwritable_and_unwritten_stores_fail_clearly(spark, tmp_path):
-    (tmp_path / "file").write_text("")
-    store = Store(spark, str(tmp_path / "file" / "store"))
-    with pytest.raises(StoreError, match="Cannot write"):
-        store.replace(frame([], SCHEMA))
-    with pytest.raises(StoreError, match="No store"):
-        store.read()
+def dated(values: dict[int, int]):
+    return frame([("A", day(offset), value) for offset, value in values.items()], DATED)
 
 
-def test_yearly_files_add_no_column_even_to_an_empty_store(spark, tmp_path):
-    store, rows = Store(spark, str(tmp_path), by_year=True), [("A", day(-1)), ("A", day(0))]
-    for content in ([], rows):
-        store.replace(frame(content, "asset string, trade_date date"))
-        assert (store.read().columns, sorted(store.read().collect())) == (["asset", "trade_date"], content)
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
 
 
-def test_a_change_in_one_year_keeps_all_other_years(spark, tmp_path):
-    store, schema = Store(spark, str(tmp_path), by_year=True), "value int, asset string, trade_date date"
-    store.replace(frame([(0, "A", day(offset)) for offset in (-1, 0, 5, 400)], schema))
-    store.upsert(frame([(1, "A", day(5))], schema))
-    assert (store.read().columns[0], column(store.read(), "value")) == ("value", [0, 0, 1, 0])
+def values_under(folder: Path) -> list[int]:
+    """What a reader sees who opens every Parquet file and knows nothing else."""
+    return sorted(value for path in data_files(folder) for value in pq.ParquetFile(path).read()["value"].to_pylist())
 
 
-def test_reading_a_period_prunes_the_other_years(spark, tmp_path, capsys):
-    store = Store(spark, str(tmp_path), by_year=True)
-    store.replace(frame([("A", day(offset), offset) for offset in (-1, 0, 5, 400)], DATED))
-    period = store.read(since=day(1), until=day(300))
-    period.explain()
-    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2024", capsys.readouterr().out)
-    assert column(period, "value") == [5]
+@pytest.mark.parametrize("dated_by", [None, "trade_date"])
+def test_any_reader_sees_the_latest_rows_once_and_older_copies_are_freed(spark, tmp_path, folder, dated_by):
+    for content in ({-1: 1, 0: 1}, {0: 2, 400: 2}, {0: 3, 40: 4}):
+        Store(spark, str(folder), dated_by=dated_by).replace(dated(content))
+    assert column(spark.read.parquet(str(folder)), "value") == [3, 4]
+    assert sorted(pq.read_table(folder)["value"].to_pylist()) == [3, 4]
+    assert duckdb.sql(f"SELECT sum(value) FROM '{folder}/**/*.parquet'").fetchall() == [(7,)]
+    assert list(tmp_path.iterdir()) == [folder] and values_under(tmp_path) == [3, 4]
 
 
-@pytest.mark.parametrize("by_year", [False, True])
-def test_an_empty_upsert_leaves_no_file(spark, tmp_path, by_year):
-    store = Store(spark, str(tmp_path), by_year=by_year, max_changes=1)
-    store.replace(frame([("A", day(0), 1)], DATED))
-    before = set(tmp_path.rglob("*"))
-    store.upsert(frame([], DATED))
-    assert set(tmp_path.rglob("*")) == before
+def test_foreign_files_are_left_alone(spark, folder):
+    folder.mkdir()
+    (folder / "notes.txt").write_text("keep")
+    store = Store(spark, str(folder), ["id"])
+    for row in ((1, "old"), (2, "new")):
+        store.replace(frame([row], SCHEMA))
+    assert store.read().collect() == [(2, "new")] and (folder / "notes.txt").read_text() == "keep"
+
+
+def test_a_folder_of_other_parquet_data_is_refused(folder, monthly):
+    dated({0: 1}).write.parquet(str(folder))
+    with pytest.raises(StoreError, match="other Parquet data"):
+        monthly.replace(dated({0: 2}))
+    assert values_under(folder) == [1]
+
+
+def test_files_of_an_earlier_run_leave_the_folder_but_are_never_deleted(folder, monthly, start_new_run):
+    monthly.replace(dated({0: 1, 40: 2, 80: 3}))
+    start_new_run()
+    for content in ({0: 4}, {0: 5, 40: 6}, {0: 7, 40: 8}):
+        monthly.upsert(dated(content))
+    assert values_under(folder) == [3, 7, 8]
+    assert sorted(values_under(Path(urlparse(path).path)) for path in monthly.superseded()) == [[1], [2]]
+
+
+def test_the_latest_change_wins(spark, folder):
+    store = Store(spark, str(folder), ["id"])
+    store.upsert(frame([(1, "a"), (2, "a"), (3, "a"), (None, "a")], SCHEMA))
+    store.upsert(frame([(1, "b", False), (2, None, True), (3, None, True)], f"{SCHEMA}, gone boolean"), deleted="gone")
+    assert dict(store.read().collect()) == {1: "b", None: "a"}
+    store.upsert(frame([(1, None), (2, "c"), (None, "d")], SCHEMA))
+    assert store.read().orderBy("id").collect() == [(None, "d"), (1, None), (2, "c")]
+
+
+def test_an_upsert_rewrites_only_the_months_that_it_touches(folder, monthly):
+    schema = "value int, asset string, trade_date date"
+    monthly.replace(frame([(0, "A", day(offset)) for offset in (-1, 0, 5, 40, 400)], schema))
+    before = data_files(folder)
+    monthly.upsert(frame([(1, "A", day(5), False), (None, "A", day(40), True)], f"{schema}, gone boolean"), "gone")
+    assert (monthly.read().columns[0], column(monthly.read(), "value")) == ("value", [0, 0, 1, 0])
+    assert {path.parent.name for path in before - data_files(folder)} == {"month=202401", "month=202402"}
+    assert {path.parent.name for path in data_files(folder) - before} == {"month=202401"}
 
 
-def test_compaction_rewrites_only_touched_years_and_retires_only_its_own_parts(spark, tmp_path):
-    Store(spark, str(tmp_path), by_year=True).replace(frame([("A", day(-1), 0), ("A", day(0), 0)], DATED))
-    Store(spark, str(tmp_path), by_year=True).upsert(frame([("A", day(0), 1)], DATED))
-    store = Store(spark, str(tmp_path), by_year=True, max_changes=2)
-    for value in range(2, 9):
-        store.upsert(frame([("A", day(0), value)], DATED))
-    assert column(store.read(), "value") == [0, 8]
-    assert len(list(tmp_path.glob("*/year=2023"))) == 1
-    assert len(store.superseded()) == 4 and store.superseded()[0].endswith("00000002-changes")
+def test_reading_some_dates_opens_only_their_months(monthly):
+    monthly.replace(dated({offset: offset for offset in (-1, 0, 5, 40, 400)}))
+    period, dates = monthly.read(since=day(1), until=day(35)), monthly.read_dates([day(5), day(400)])
+    assert (column(period, "value"), column(dates, "value")) == ([5], [5, 400])
+    assert sorted(Path(file).parent.name for file in period.inputFiles()) == ["month=202401", "month=202402"]
+    assert sorted(Path(file).parent.name for file in dates.inputFiles()) == ["month=202401", "month=202502"]
+    assert monthly.read_dates([]).collect() == []
 
 
-def test_a_long_log_has_few_parts(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), DATED, dated_by="trade_date", fan_in=2)
-    for batch_id in range(9):
-        log.append(frame([("A", day(100 * batch_id), batch_id)], DATED), batch_id)
-    assert len(log.current_parts()) == 2
-    assert (column(log.read(before=8), "value"), column(log.read(since=day(700)), "value")) == ([*range(8)], [7, 8])
-    with pytest.raises(StoreError, match="already past"):
-        log.append(frame([], DATED), 3)
+def test_a_store_that_is_opened_with_another_layout_loses_no_row(spark, folder, monthly):
+    monthly.replace(dated({0: 1, 40: 2}))
+    Store(spark, str(folder)).upsert(dated({0: 3}))
+    monthly.upsert(dated({80: 4}))
+    assert column(monthly.read(), "value") == [3, 2, 4] and values_under(folder) == [2, 3, 4]
 
 
-def test_a_replayed_batch_is_logged_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), SCHEMA)
-    for batch_id in (0, 1, 1):
-        assert log.append(frame([(batch_id, "x")], SCHEMA), batch_id).collect() == [(batch_id, "x")]
-    assert [log.read(before).count() for before in (0, 1, None)] == [0, 1, 2]
+def test_a_failed_write_keeps_the_earlier_content_and_leaves_no_file(spark, tmp_path, folder):
+    store = Store(spark, str(folder), ["id"])
+    store.replace(frame([(1, "kept")], SCHEMA))
+    before = data_files(tmp_path)
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        store.replace(spark.range(0, 9, 1, 1).selectExpr("id", "IF(id = 8, raise_error('lost'), 'x') AS value"))
+    assert store.read().collect() == [(1, "kept")] and data_files(tmp_path) == before
+
+
+def test_a_write_that_is_stopped_at_any_rename_counts_wholly_or_not_at_all(spark, tmp_path, start_new_run):
+    outcomes = []
+    for move in itertools.count(1):
+        store = Store(spark, str(tmp_path / str(move)), dated_by="trade_date")
+        store.replace(dated({-1: 1, 0: 2}))
+        try:
+            with stop_at_move(move):
+                store.replace(dated({0: 3, 40: 4}))
+            break
+        except Stopped:
+            start_new_run()
+        outcomes.append(column(store.read(), "value"))
+        assert values_under(Path(store.path)) == outcomes[-1]
+    assert outcomes == [[1, 2]] * 2 + [[3, 4]] * 6
+
+
+def test_unwritable_and_unwritten_stores_fail_clearly(spark, tmp_path, monthly):
+    (tmp_path / "file").write_text("")
+    store = Store(spark, str(tmp_path / "file" / "store"))
+    with pytest.raises(StoreError, match="Cannot write"):
+        store.replace(frame([], SCHEMA))
+    with pytest.raises(StoreError, match="No store"):
+        store.read()
+    with pytest.raises(StoreError, match="'month'"):
+        monthly.replace(dated({0: 1}).withColumnRenamed("value", "Month"))
+
+
+def test_an_empty_store_keeps_its_columns_for_every_reader(spark, folder, monthly):
+    rows = [("A", None, 0), ("A", day(0), 1)]
+    for content in ([], rows, []):
+        monthly.replace(frame(content, DATED))
+        assert monthly.read().orderBy("value").collect() == content
+        assert monthly.read().columns == spark.read.parquet(str(folder)).columns[:3] == ["asset", "trade_date", "value"]
+
+
+@pytest.mark.parametrize("dated_by", [None, "trade_date"])
+def test_an_empty_upsert_leaves_no_file(spark, tmp_path, folder, dated_by):
+    store = Store(spark, str(folder), dated_by=dated_by)
+    store.replace(dated({0: 1}))
+    before = set(tmp_path.rglob("*"))
+    store.upsert(dated({}))
+    assert set(tmp_path.rglob("*")) == before
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(3), "ids").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+def test_a_replayed_batch_is_written_once_and_an_empty_one_not_at_all(spark, folder):
+    table = BatchTable(spark, str(folder), SCHEMA)
+    table.append(frame([], SCHEMA), 0)
+    assert (table.read().collect(), table.last_batch()) == ([], None)
+    for batch_id in (9, 10):
+        table.append(frame([(batch_id, "x")], SCHEMA), batch_id)
+    before = data_files(folder)
+    table.append(frame([(10, "replayed")], SCHEMA), 10)
+    table.append(frame([], SCHEMA), 11)
+    assert data_files(folder) == before and table.last_batch() == 10
+    assert (sorted(table.read().collect()), table.read(10).collect()) == ([(9, "x"), (10, "x")], [(10, "x")])
+    assert spark.read.parquet(str(folder)).count() == 2
+
+
+def test_a_journal_keeps_other_values_and_removes_only_its_own_pages(spark, folder):
+    Journal(spark, str(folder)).record(first=1, second=1)
+    journal = Journal(spark, str(folder))
+    for value in (2, 3, 4):
+        journal.record(second=value)
+    assert journal.read() == {"first": 1, "second": 4} and len(list(folder.glob("*.json"))) == 2
+
+
+def test_scratch_tables_lie_in_the_shared_folder_and_are_stored_once(spark):
+    stored = materialize(spark.range(3), "ids")
+    assert stored.inputFiles() and all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    assert materialize(stored, "again") is stored
 
 
 def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):

@@ -93,7 +93,9 @@ def test_stream_live_portfolio(run):
     np.testing.assert_allclose(evenings.agg(lambda weights: weights.abs().sum()), 1.5)
 
 
-def test_research_rerun(spark, run, tmp_path):
+def test_research_rerun(spark, run, tmp_path, monkeypatch):
+    replace, written = Store.replace, []
+    monkeypatch.setattr(Store, "replace", lambda store, rows: written.append(store.path) or replace(store, rows))
     rows, out = run(research.research_rerun, str(tmp_path)), Artifacts(spark, str(tmp_path))
     signals = out.signals.read().toPandas()
     dates = sorted(set(signals.trade_date))
@@ -111,7 +113,23 @@ def test_research_rerun(spark, run, tmp_path):
             "val_ic": approx(rank_correlation(val)),
         }
     ]
-    assert [len(store.superseded()) for store in (out.features, out.pairs, out.signals, out.metrics)] == [0, 0, 1, 1]
+    assert [written.count(store.path) for store in (out.features, out.pairs, out.signals, out.metrics)] == [1, 1, 2, 2]
+    assert out.signals.superseded() == out.metrics.superseded() == []
+
+
+def test_named_signal_backtest(spark, run, tmp_path):
+    report, out = run(research.named_signal_backtest, str(tmp_path)), Artifacts(spark, str(tmp_path))
+    outside = expected_rows("signal_join", data_folder("sf0.01")).to_pandas().dropna()
+    rows = out.signals.read().toPandas().rename(columns={"alpha_signal": "model"}).query("split_name != 'train'")
+    rows = rows.merge(outside.rename(columns={"alpha_signal": "outside"}))
+    scores = rows.groupby("trade_date")[["outside", "model"]]
+    rows["blend"] = scores.transform(lambda x: (x - x.mean()) / (x.std() + 1e-9) if x.nunique() > 1 else 0).mean(axis=1)
+    assert sorted(report.signal_name) == ["blend", "model", "outside"]
+    for name, found in report.set_index("signal_name").iterrows():
+        expected = {"row_count": len(rows), "ic": rank_correlation(rows.assign(alpha_signal=rows[name]))}
+        expected |= backtest_metrics(rows, name)
+        assert found[list(expected)].to_dict() == approx(expected)
+        assert len(pd.read_parquet(tmp_path / name / "timelines")) == found.day_count == rows.trade_date.nunique()
 
 
 def test_feature_ablation(spark, run, tmp_path):
