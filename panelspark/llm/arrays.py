@@ -24,6 +24,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iter
             yield batch.slice(start, end - start)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of the given size, but for a shorter last one."""
+    held, size = [], 0
+    for batch in batches:
+        while size + len(batch) >= rows:
+            yield pa.Table.from_batches([*held, batch[: rows - size]])
+            batch, held, size = batch[rows - size :], [], 0
+        held.append(batch)
+        size += len(batch)
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     changed = np.ones(len(values), bool)
