@@ -1,8 +1,8 @@
 """Ready-made corpus queries: functions of a session and a folder with the tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Tokenizer files are looked for in the
-folder that ``TOKENIZER_DIR`` names.
+toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label). Tokenizer files are looked for in
+the folder that ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -14,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.llm.arrays import from_lists
+from panelspark.llm.clustering import cluster_vectors
 from panelspark.llm.decontamination import flag_contamination
 from panelspark.llm.html_extraction import extract_main_text
 from panelspark.llm.language_id import fit_profiles, identify_languages
 from panelspark.llm.line_dedup import remove_boilerplate
 from panelspark.llm.neighbours import nearest_neighbours
 from panelspark.llm.packing import pack_examples
+from panelspark.llm.quality_rules import assess_documents
 from panelspark.llm.simhash import near_duplicate_groups
 from panelspark.llm.token_files import read_token_files, write_token_files
 from panelspark.llm.toxicity import fit_and_score
+from panelspark.llm.vector_codes import encode_vectors, train_codebooks, with_label_errors
 from panelspark.llm.warc import read_archives, write_archives
 from panelspark.sources.scratch import scratch_path
 from panelspark.sources.tables import read_table
@@ -116,3 +119,23 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is a multiple of 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0")).neighbours
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code of 16 bytes in hexadecimal, with what it loses, and what all with its label lose."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codes = with_label_errors(encode_vectors(embeddings, train_codebooks(embeddings), "label"))
+    return codes.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", "codebooks_sha256")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's nearest of 16 centroids, with how tight its cluster and the whole clustering are."""
+    rows = cluster_vectors(read_table(spark, data_dir, "embeddings")).detailed()
+    return rows.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document reads like prose by the default rules, with the counts that decide most often."""
+    verdicts = assess_documents(read_table(spark, data_dir, "documents"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept")

@@ -12,7 +12,10 @@ import pyarrow as pa
 import pytest
 
 from panelspark.llm import queries
+from panelspark.llm.clustering import VECTOR_CLUSTERS_SQL
 from panelspark.llm.line_dedup import BOILERPLATE_REMOVAL_SQL
+from panelspark.llm.quality_rules import DOCUMENT_QUALITY_SQL
+from panelspark.llm.vector_codes import VECTOR_CODES_SQL
 from tests.llm.corpus import plain_encoder
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import assert_same_rows, data_folder
@@ -85,11 +88,27 @@ def test_packed_pieces_have_their_checksums(run):
     assert filled.sum() == sum(map(len, ids.values())) and filled.max() <= 2048 and filled.mean() > 2030
 
 
-def test_boilerplate_removal_matches_exact_counting(spark):
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (queries.texts_without_boilerplate, BOILERPLATE_REMOVAL_SQL),
+        (queries.embedding_codes, VECTOR_CODES_SQL),
+        (queries.embedding_clusters, VECTOR_CLUSTERS_SQL),
+        (queries.document_quality, DOCUMENT_QUALITY_SQL),
+    ],
+    ids=["boilerplate", "codes", "clusters", "quality"],
+)
+def test_query_matches_its_sql(spark, query, sql):
     with duckdb.connect() as connection:
-        connection.register("documents", table("documents"))
-        expected = pa.table(connection.sql(BOILERPLATE_REMOVAL_SQL))
-    assert_same_rows(queries.texts_without_boilerplate(spark, data_folder("sf0.01")), expected)
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{data_folder('sf0.01')}/{name}.parquet").create_view(name)
+        expected = pa.table(connection.sql(sql))
+    assert_same_rows(query(spark, data_folder("sf0.01")), expected)
+
+
+def test_the_quality_rules_agree_with_the_labels(run):
+    kept = run(queries.document_quality).merge(table("labels")).query("not base_failed").groupby("quality").kept.mean()
+    assert kept[1] > 0.95 and kept[0] < 0.5
 
 
 def test_embedding_neighbours_reach_their_recall(run):
