@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -11,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A batch is held several times over outside the JVM's heap, where the default of 64 MB can exhaust an executor.
+    _BATCH_BYTES: "4m",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A feature build generates more classes than the default cache of 100 holds.
@@ -26,3 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("panelspark").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the library's size of Arrow batches, unless it has chosen its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
