@@ -24,8 +24,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iter
             yield batch.slice(start, end - start)
 
 
-def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The same rows in tables of the given size, but for a shorter last one."""
+def regrouped(batches: Iterable[pa.RecordBatch], rows: int, max_bytes: float = np.inf) -> Iterator[pa.Table]:
+    """The same rows in tables of the given size. The last is shorter, and so is one that has reached ``max_bytes``."""
     held, size = [], 0
     for batch in batches:
         while size + len(batch) >= rows:
@@ -33,17 +33,28 @@ def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
             batch, held, size = batch[rows - size :], [], 0
         held.append(batch)
         size += len(batch)
+        if size and sum(part.nbytes for part in held) >= max_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
     if size:
         yield pa.Table.from_batches(held)
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    changed = np.ones(len(values), bool)
-    changed[1:] = values[1:] != values[:-1]
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows begins that are equal in all of some parallel arrays."""
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for values in columns:
+        changed[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(changed)
 
 
+def ranks_in_runs(values: np.ndarray) -> np.ndarray:
+    """How many equal values directly precede each one."""
+    starts = run_starts(values)
+    return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.frames import broadcast_if_small, require_columns
+from panelspark.llm.joins import screen
 from panelspark.sources.scratch import materialize
 
 IDENTITY = ("doc_id", "text_hash")
@@ -30,7 +31,13 @@ def same_document(docs: DataFrame, verdicts: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(verdicts["doc_id"]) & (F.xxhash64(docs["text"]) == verdicts["text_hash"])
 
 
+def screen_documents(docs: DataFrame, verdicts: DataFrame, array_cells: str = "0") -> tuple[DataFrame, ...]:
+    """The documents that surely have none of the verdicts, the others, and the verdicts; see :func:`screen`."""
+    identity = "xxhash64(CAST(doc_id AS bigint), xxhash64(text))"
+    return screen(docs, identity, verdicts, "xxhash64(doc_id, text_hash)", array_cells)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose identity is not in ``rejected``."""
-    identities = sized(rejected.select(*IDENTITY).distinct(), "rejected-documents")
-    return docs.join(identities, same_document(docs, identities), "left_anti")
+    """The rows of ``docs``, with all their columns, whose identity is not in ``rejected``. Few of them are shuffled."""
+    cleared, suspects, identities = screen_documents(docs, rejected.select(*IDENTITY).distinct())
+    return cleared.union(suspects.join(identities, same_document(suspects, identities), "left_anti"))

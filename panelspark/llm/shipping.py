@@ -1,28 +1,26 @@
-"""Send fitted models and texts to Python tasks."""
+"""Send fitted models to Python tasks."""
 
 import pickle
 from collections.abc import Callable
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+class _Parcel:
+    """Unpickles as the model itself, so a Python worker unpacks that once and keeps no second copy."""
 
-def ship[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
-    """Broadcast a model of bounded size, and return the function by which a task gets it.
+    def __init__(self, model):
+        self._content = cloudpickle.dumps(model)
 
-    Unlike a plain broadcast, this sends the model's class along, so executors need no copy of the package.
-    """
-    packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: pickle.loads(packed.value)
+    def __reduce__(self):
+        return pickle.loads, (self._content,)
 
 
-def map_texts(rows: DataFrame, function: Callable, schema) -> DataFrame:
-    """``mapInArrow`` for rows with texts. It sets the session's Arrow batches to 4 MB, unless a size has been chosen.
+def ship[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a model of bounded size, and return the function by which a task gets it. Tasks must not change it.
 
-    A batch is held several times over outside the JVM's heap, where Spark's default of 64 MB can exhaust an executor.
+    Unlike a plain broadcast, this sends the model's class along, so executors need no copy of the package.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4m")
-    return rows.mapInArrow(function, schema)
+    shipped = spark.sparkContext.broadcast(_Parcel(model))
+    return lambda: shipped.value

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from panelspark.functions.frames import quoted, summarize, with_columns
 from panelspark.llm.arrays import text_slices
 from panelspark.llm.components import connected_components
-from panelspark.llm.documents import IDENTITY, identified, same_document, sized, without
+from panelspark.llm.documents import IDENTITY, identified, same_document, screen_documents, sized, without
 from panelspark.llm.hamming_trie import BITS, close_links
-from panelspark.llm.shipping import map_texts
 from panelspark.sources.scratch import materialize
 
 _SHINGLES_PER_STEP = 1 << 15
@@ -57,7 +56,7 @@ def fingerprint_documents(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
             values = [fingerprint(text or b"", rule) for text in rows["text"].cast(pa.large_binary()).to_pylist()]
             yield rows.drop_columns("text").append_column("fingerprint", pa.array(values, pa.int64()))
 
-    return map_texts(identified(docs, "text"), compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
+    return identified(docs, "text").mapInArrow(compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:
@@ -65,7 +64,8 @@ def near_duplicate_groups(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
 
     ``component_id`` is the group's smallest id and ``is_representative`` marks that document. Null and blank texts have
     fingerprint zero and link like any other. A null id leads a group only if it has no other, and texts that share an
-    id tie by their hashes. Repeated rows give repeated results; other columns are ignored.
+    id tie by their hashes. Repeated rows give repeated results, other columns are ignored, and an empty table gives no
+    rows. A text of any length counts whole; its words are held at once, which takes about eight times its size.
     """
     prints = materialize(fingerprint_documents(docs, rule), "fingerprints")
     own = "named_struct('is_null', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
@@ -94,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
     repeated = verdicts.where("is_representative").select(*IDENTITY)
     if repeated.isEmpty():
         return single
-    repeated = sized(repeated, "repeated-documents")
-    copies = docs.join(repeated, same_document(docs, repeated), "left_semi")
+    _, suspects, repeated = screen_documents(docs, repeated)
+    copies = suspects.join(repeated, same_document(suspects, repeated), "left_semi")
     whole_rows = summarize(copies, ["doc_id", "text"], row=f"first(struct({', '.join(map(quoted, docs.columns))}))")
     return single.union(whole_rows.select("row.*"))

@@ -30,8 +30,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelspark.functions.frames import require_columns, summarize
 from panelspark.llm.arrays import text_slices
 from panelspark.llm.documents import sized
+from panelspark.llm.joins import screen
 from panelspark.llm.sampling import hash_sample
-from panelspark.llm.shipping import map_texts
 from panelspark.sources.filesystem import Folder, open_with_arrow
 from panelspark.sources.scratch import materialize
 
@@ -151,9 +151,10 @@ def _plan_records(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
     keys = materialize(keys, "payload-digests")
     originals = summarize(keys, ["digest"], refers_to="max(id)", copies="count(*)").where("copies > 1")
     copies = keys.join(sized(originals, "original-pages"), "digest").where("NOT id <=> refers_to")
-    revisits = sized(copies.select("id", "html_hash", "refers_to").distinct(), "revisits")
-    joined = pages.join(revisits, F.expr("page_id <=> id AND xxhash64(html) = html_hash"), "left")
-    return joined.select("page_id", "url", "html", "refers_to")
+    copies = copies.select("id", "html_hash", "refers_to").distinct()
+    unique, suspects, revisits = screen(pages, "xxhash64(page_id, xxhash64(html))", copies, "xxhash64(id, html_hash)")
+    joined = suspects.join(revisits, F.expr("page_id <=> id AND xxhash64(html) = html_hash"), "left")
+    return joined.select("page_id", "url", "html", "refers_to").unionByName(unique, allowMissingColumns=True)
 
 
 def _train_dictionary(pages: DataFrame, date: str, settings: ArchiveSettings) -> bytes:
@@ -231,7 +232,7 @@ def write_archives(
                     if archive.tell() >= settings.file_bytes:
                         break
 
-    map_texts(records, write, from_arrow_schema(_INDEX_SCHEMA)).write.parquet(f"{folder}/index")
+    records.mapInArrow(write, from_arrow_schema(_INDEX_SCHEMA)).write.parquet(f"{folder}/index")
     publish_archives(pages.sparkSession, folder)
 
 

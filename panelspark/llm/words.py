@@ -1,6 +1,6 @@
 """Find and hash the words of many texts at once, without making a Python object per word."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,19 +8,43 @@ import pyarrow.compute as pc
 
 from panelspark.llm.arrays import offsets_of
 
-# The commonest function words of English, German, French and Spanish, one language after another.
-STOP_WORDS = frozenset(
-    """
-    a about all an and are as at be been but by can each for from had has have he her his how i if in is it its not of
-    on or she so than that the their there they this to was we were what when which who will with would you
-    aber als am auch auf aus bei das dass dem den der des die ein eine einen einer er es für hat ich im ist mit nach
-    nicht noch oder sich sie sind über um und von war wie wir wird zu zum zur
-    à au aux avec ce cette dans de du elle en est et il ils je la le les mais ne nous ou par pas plus pour que qui sa
-    se son sont sur un une vous
-    al como con del el esta este fue ha las lo los más no o para pero por si sin sobre su sus una y ya
-    """.split()
-)
-
+# The commonest function words of some languages.
+_FUNCTION_WORDS = {
+    "en": """
+        a about all an and are as at be been but by can each for from had has have he her his how i if in is it its not
+        of on or she so than that the their there they this to was we were what when which who will with would you
+    """,
+    "de": """
+        aber als am an auch auf aus bei das dass dem den der des die ein eine einen einer er es für hat ich im in ist
+        mit nach nicht noch oder sich sie sind über um und von war wie wir wird zu zum zur
+    """,
+    "fr": """
+        a à au aux avec ce cette dans de des du elle en est et il ils je la le les mais ne nous on ou par pas plus pour
+        que qui sa se son sont sur un une vous
+    """,
+    "es": """
+        a al como con de del el en es esta este fue ha la las lo los más no o para pero por que se si sin sobre su sus
+        un una y ya
+    """,
+    "it": "a al alla che come con da dei del della di e è gli ha i il in la le ma nel non per più si sono su un una",
+    "pt": "a ao as com como da das de do dos e é em foi mais mas na não no o os para por que se um uma",
+    "nl": "aan als bij dat de die dit een en er het hij in is maar met naar niet om ook op te van voor was ze zijn",
+    "pl": "a ale by być co czy dla do i jak jego jest już na nie o od oraz po przez się tak to tym w z za że",
+    "ru": "а бы был в все вы да для до его же за и из к как мы на не но о он она они от по с так то у что это я",
+}
+STOP_WORDS_BY_LANGUAGE = {language: frozenset(words.split()) for language, words in _FUNCTION_WORDS.items()}
+
+# For rules that take one list for a whole corpus: English, German, French and Spanish.
+STOP_WORDS = frozenset().union(*(STOP_WORDS_BY_LANGUAGE[language] for language in ("en", "de", "fr", "es")))
+
+# The code points of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han ideographs.
+UNSPACED_RANGES = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF))
+UNSPACED_RANGES += ((0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+# Finding words takes some fifty bytes a character, so long texts are worked through in steps of this many.
+STEP_CHARS = 1 << 18
+
+_LETTER, _DIGIT, _UNSPACED = 1, 2, 3
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
@@ -52,37 +76,76 @@ class SpanHasher:
         return hashes.view(np.int64)
 
 
+def _character_classes(points: np.ndarray) -> np.ndarray:
+    alphabet = characters(np.arange(points.max() + 1, dtype=np.uint32))
+    classes = np.char.isalnum(alphabet) * np.uint8(_LETTER)
+    for first, last in UNSPACED_RANGES:
+        classes[first : last + 1] *= _UNSPACED
+    classes[np.char.isdigit(alphabet)] = _DIGIT
+    return classes.take(points)
+
+
 class Words:
-    """The words of some texts, in order: runs of letters and digits, with a number such as 1,250.75 kept whole.
+    """The words of some texts, in order: runs of letters and digits, or single characters of an unspaced script.
 
-    ``starts`` and ``ends`` locate the words, ``text`` numbers the text that each is in, and ``offsets`` tells where
-    each text's words begin. A null text has no words.
+    A number such as 1,250.75 is one word, and ends where letters follow it, as in 7km. ``starts`` and ``ends`` locate
+    the words in the texts, each of which is preceded by a line feed. ``text`` numbers the text that a word is in, and
+    ``offsets`` tells where each text's words begin. A null text has no words.
     """
 
     def __init__(self, texts: Sequence[str | None]):
         texts = [text or "" for text in texts]
         joined = "\n".join(["", *texts, ""])
         self._points = code_points(joined)
-        inside = np.char.isalnum(characters(self._points))
+        classes = _character_classes(self._points)
         marks = np.flatnonzero((self._points == ord(".")) | (self._points == ord(",")))
-        inside[marks] = np.char.isdigit(self._at(marks - 1)) & np.char.isdigit(self._at(marks + 1))
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        self.starts, self.ends = edges[::2], edges[1::2]
+        classes[marks[(classes[marks - 1] == _DIGIT) & (classes[marks + 1] == _DIGIT)]] = _DIGIT
+        edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == _UNSPACED)) + 1
+        before, after = classes[edges - 1], classes[edges]
+        divides = (before != _LETTER) | (after != _DIGIT)
+        self.starts, self.ends = edges[divides & (after > 0)], edges[divides & (before > 0)]
+        self.is_character = classes[self.starts] == _UNSPACED
         self.offsets = np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in texts]))
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
         # Arrow lower-cases code point by code point, so positions stay valid; str.lower may change the length.
         self._hash = SpanHasher(code_points(pc.utf8_lower(pa.scalar(joined, pa.large_string())).as_py()))
 
-    def _at(self, positions: np.ndarray) -> np.ndarray:
-        return characters(self._points[positions])
-
-    def initials(self) -> np.ndarray:
-        """Each word's first character, as written."""
-        return self._at(self.starts)
-
-    def hashes(self, stem: int | None = None) -> np.ndarray:
-        """A hash of each lower-cased word, or of its first ``stem`` characters."""
-        return self._hash(self.starts, self.ends if stem is None else np.minimum(self.ends, self.starts + stem))
+    def initials(self, shift: int = 0) -> np.ndarray:
+        """Each word's first character as written, or one at some distance from it."""
+        return characters(self._points[self.starts + shift])
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each lower-cased word."""
+        return self._hash(self.starts, self.ends)
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words that exceed ``length``, and the hashes that they would have if cut there."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        return longer, self._hash(self.starts[longer], self.starts[longer] + length)
+
+
+def text_pieces(text: str) -> Iterator[str]:
+    """A text in pieces of at most :data:`STEP_CHARS`, cut after a space or a line feed wherever a piece has one."""
+    start = 0
+    while (end := start + STEP_CHARS) < len(text):
+        end = max(text.rfind(" ", start, end), text.rfind("\n", start, end)) + 1 or end
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def words_in_steps(texts: Sequence[str | None]) -> Iterator[tuple[Words, np.ndarray]]:
+    """All words of some texts, a bounded number at a time, with the number of the text that each is in."""
+    pieces, owners, size = [], [], 0
+    for number, piece in ((number, piece) for number, text in enumerate(texts) for piece in text_pieces(text or "")):
+        if size + len(piece) > STEP_CHARS:
+            yield (words := Words(pieces)), np.take(owners, words.text)
+            pieces, owners, size = [], [], 0
+        pieces.append(piece)
+        owners.append(number)
+        size += len(piece)
+    if pieces:
+        yield (words := Words(pieces)), np.take(owners, words.text)
 
 
 def word_hashes(words: Iterable[str]) -> np.ndarray:

@@ -43,9 +43,10 @@ def packed(docs, path):
 @pytest.fixture
 def small_batches(spark):
     """So that a task has written part of its output by the time it fails."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16k")
+    usual = spark.conf.get(setting := "spark.sql.execution.arrow.maxBytesPerBatch")
+    spark.conf.set(setting, "16k")
     yield
-    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    spark.conf.set(setting, usual)
 
 
 @pytest.mark.parametrize("job", [archived, tokenized, packed])

@@ -74,3 +74,7 @@ def test_one_row_of_each_group_stays_among_odd_rows():
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == {901: 1, 904: 1, 905: 1, 906: 2, None: 1}
+
+
+def test_an_empty_table_gives_no_rows():
+    assert near_duplicate_groups(documents([])).collect() == drop_near_duplicates(documents([])).collect() == []
