@@ -1,70 +1,153 @@
 """Exact top-k search over sparse vectors with a block-max inverted index, after Ding and Suel (2011)."""
 
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from panelspark.llm.arrays import concat_ranges, run_starts
+from panelspark.llm.arrays import concat_ranges, offsets_of, ranks_in_runs, run_starts
 
 # Sums are compared at this precision, so that the order of adding never decides a tie.
 _DECIMALS = 12
+_SLACK = 10.0**-_DECIMALS
+
+# Adding up one posting for one query takes about as long as so many steps of a matrix product.
+_POSTING_COST = 300
+
+_MAX_TOPICS = 16
+_MAX_TOPIC_CELLS = 4_000_000
+
+
+class Postings(NamedTuple):
+    """Sparse vectors as parallel arrays: which vector has which term, and with what positive value."""
+
+    vectors: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Postings":
+        return Postings(*(column[chosen] for column in self))
+
+
+def _topics(postings: Postings, vector_count: int, count: int) -> np.ndarray:
+    """A rough grouping of the vectors by their commonest terms, which tells languages and genres apart."""
+    common = np.argsort(-np.bincount(postings.terms))[: min(256, 1 + _MAX_TOPIC_CELLS // vector_count)]
+    chosen, points = postings.take(np.isin(postings.terms, common)), np.zeros((vector_count, len(common)), np.float32)
+    points[chosen.vectors, np.sort(common).searchsorted(chosen.terms)] = chosen.values
+    centres = points[np.linspace(0, vector_count - 1, count, dtype=int)]
+    for _ in range(5):
+        topics = (points @ centres.T / np.linalg.norm(centres, axis=1).clip(1e-9)).argmax(axis=1)
+        centres = np.array([points[topics == topic].sum(axis=0) for topic in range(count)])
+    return topics
+
+
+class _Best:
+    """Each query's best vectors so far, with their ``scores``; a place that is still free has score zero."""
+
+    def __init__(self, queries: int, count: int):
+        self.vectors, self.scores = np.full((queries, count), -1), np.zeros((queries, count))
+
+    def floors(self) -> np.ndarray:
+        return np.maximum(self.scores[:, -1] - _SLACK, _SLACK)
+
+    def offer(self, queries: np.ndarray, vectors: np.ndarray, scores: np.ndarray) -> None:
+        count, floors = self.scores.shape[1], self.floors()[queries]
+        if len(vectors) > count and (is_open := self.scores[queries, -1] == 0).any():
+            floors[is_open] = np.maximum(np.partition(scores[is_open], -count)[:, -count] - _SLACK, _SLACK)
+        rows, columns = np.nonzero(scores >= floors[:, None])
+        changed = queries[np.unique(rows)]
+        owners = np.append(changed.repeat(count), queries[rows])
+        found = np.append(self.vectors[changed], vectors[columns])
+        values = np.append(self.scores[changed], scores[rows, columns].round(_DECIMALS))
+        order = np.lexsort([found, -values, owners])
+        kept = order[ranks_in_runs(owners[order]) < count].reshape(-1, count)
+        self.vectors[changed], self.scores[changed] = found[kept], values[kept]
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Posting lists cut at every ``block_size`` vectors into runs, each of which knows its largest weight.
+    """Vectors in ``blocks`` of similar ones, and posting lists cut into one run per block, which knows its maximum.
 
-    ``term_runs`` tells where a term's runs begin, and ``run_postings`` where a run's postings do.
+    ``term_runs`` tells where a term's runs begin, and ``run_postings`` where a run's postings do. A posting is a
+    vector's place in its block, among the ``slots``, and its weight.
     """
 
-    block_size: int
+    blocks: list[np.ndarray]
     term_runs: np.ndarray
     run_blocks: np.ndarray
     run_maxima: np.ndarray
     run_postings: np.ndarray
-    vectors: np.ndarray
+    slots: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def build(cls, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, term_count: int, block_size: int = 64):
-        """Index postings given as parallel arrays of vector numbers, term numbers and positive weights."""
-        order = np.lexsort([vectors, terms])
-        vectors, terms, weights = vectors[order], terms[order], weights[order]
-        blocks = vectors // block_size
-        starts = run_starts(terms.astype(np.int64) << 32 | blocks)
-        term_runs = np.searchsorted(terms[starts], np.arange(term_count + 1))
-        maxima = np.maximum.reduceat(weights, starts)
-        return cls(block_size, term_runs, blocks[starts], maxima, np.append(starts, len(terms)), vectors, weights)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` vectors with the largest positive dot products, and those products; ties go to the first.
-
-        The block maxima bound what any vector of a block can score. Blocks are opened in order of that bound, in
-        growing groups, and those that can no longer beat the worst of the best so far are never opened.
+    def build(cls, postings: Postings, term_count: int, block_size: int = 1024) -> "BlockMaxIndex":
+        """Index every posting, in blocks of at most ``block_size`` vectors."""
+        count = int(postings.vectors.max(initial=0)) + 1
+        topics = _topics(postings, count, min(1 + count // block_size, _MAX_TOPICS))
+        members = np.argsort(topics, kind="stable")
+        slots, blocks = np.empty(count, np.uint16), np.empty(count, np.uint16)
+        slots[members] = ranks_in_runs(topics[members]) % block_size
+        blocks[members] = np.cumsum(slots[members] == 0) - 1
+
+        postings = postings.take(np.lexsort([blocks[postings.vectors], postings.terms]))
+        own_blocks = blocks[postings.vectors]
+        starts = run_starts(postings.terms, own_blocks)
+        return cls(
+            np.split(members, run_starts(blocks[members])[1:]),
+            offsets_of(np.bincount(postings.terms[starts], minlength=term_count)).astype(np.int32),
+            own_blocks[starts],
+            np.nextafter(np.maximum.reduceat(postings.values, starts).astype(np.float32), np.inf),
+            np.append(starts, len(own_blocks)).astype(np.int32),
+            slots[postings.vectors],
+            postings.values,
+        )
+
+    def search(self, queries: Postings, query_count: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the ``count`` vectors with the largest positive dot products, and those; ties go to the first.
+
+        The maxima bound what any vector of a block can score. Every query first opens its most promising block, and
+        then only those that can still beat the worst of its best. Places that no vector fills get -1 and zero.
         """
-        best, best_scores, group = np.empty(0, np.int64), np.empty(0), 4
-        if not len(terms):
-            return best, best_scores
-        firsts, ends = self.term_runs[terms], self.term_runs[terms + 1]
-        runs, run_weights = concat_ranges(firsts, ends), np.repeat(weights, ends - firsts)
+        firsts, ends = self.term_runs[queries.terms], self.term_runs[queries.terms + 1]
+        runs, sizes = concat_ranges(firsts, ends), ends - firsts
+        asked = Postings(queries.vectors.repeat(sizes), runs, queries.values.repeat(sizes))
         blocks = self.run_blocks[runs]
-        bounds = np.bincount(blocks, run_weights * self.run_maxima[runs]).round(_DECIMALS)
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        while len(waiting):
-            is_opened = np.zeros(len(bounds), bool)
-            is_opened[waiting[:group]] = True
-            found, scores = self._score(runs[is_opened[blocks]], run_weights[is_opened[blocks]])
-            found, scores = np.concatenate([best, found]), np.concatenate([best_scores, scores])
-            top = np.lexsort([found, -scores])[:count]
-            best, best_scores, waiting, group = found[top], scores[top], waiting[group:], 4 * group
-            if len(best) == count:
-                wins_tie = (bounds[waiting] == best_scores[-1]) & (waiting * self.block_size < best[-1])
-                waiting = waiting[(bounds[waiting] > best_scores[-1]) | wins_tie]
-        return best, best_scores
-
-    def _score(self, runs: np.ndarray, run_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order, edges = np.argsort(blocks, kind="stable"), offsets_of(np.bincount(blocks, minlength=len(self.blocks)))
+        asked = [asked.take(order[start:end]) for start, end in pairwise(edges)]
+        bounds = [np.bincount(own.vectors, own.values * self.run_maxima[own.terms], query_count) for own in asked]
+
+        best, most_promising = _Best(query_count, count), np.argmax(bounds, axis=0)
+        for is_first in (True, False):
+            for block, (members, own, bound) in enumerate(zip(self.blocks, asked, bounds)):
+                opens = ((most_promising == block) == is_first) & (bound >= best.floors())
+                if opens.any():
+                    own = own.take(np.flatnonzero(opens[own.vectors]))
+                    numbered = own._replace(vectors=(opens.cumsum() - 1)[own.vectors])
+                    best.offer(np.flatnonzero(opens), members, self._score(numbered, opens.sum(), len(members)))
+        return best.vectors, best.scores
+
+    def _score(self, asked: Postings, queries: int, width: int) -> np.ndarray:
+        """The products of some queries, whose terms are runs of one block, with all its vectors.
+
+        Long runs that many queries share go through one matrix product, and the others are added posting by posting.
+        """
+        starts = run_starts(asked.terms)
+        uses, runs = np.diff(starts, append=len(asked.terms)), asked.terms[starts]
         firsts, ends = self.run_postings[runs], self.run_postings[runs + 1]
-        postings = concat_ranges(firsts, ends)
-        found, slots = np.unique(self.vectors[postings], return_inverse=True)
-        products = self.weights[postings] * np.repeat(run_weights, ends - firsts)
-        return found, np.bincount(slots, products).round(_DECIMALS)
+        is_crowded = (uses - 1) * (ends - firsts) * _POSTING_COST > (queries + _POSTING_COST // 10) * width
+        columns, in_crowd = np.arange(is_crowded.sum()), is_crowded.repeat(uses)
+
+        left, right = np.zeros((len(columns), queries)), np.zeros((len(columns), width))
+        left[columns.repeat(uses[is_crowded]), asked.vectors[in_crowd]] = asked.values[in_crowd]
+        postings = concat_ranges(firsts[is_crowded], ends[is_crowded])
+        right[columns.repeat((ends - firsts)[is_crowded]), self.slots[postings]] = self.weights[postings]
+        scores = left.T @ right
+
+        rare = asked.take(np.flatnonzero(~in_crowd))
+        firsts, ends = self.run_postings[rare.terms], self.run_postings[rare.terms + 1]
+        postings, sizes = concat_ranges(firsts, ends), ends - firsts
+        cells = (width * rare.vectors).repeat(sizes) + self.slots[postings]
+        np.add.at(scores.ravel(), cells, rare.values.repeat(sizes) * self.weights[postings])
+        return scores

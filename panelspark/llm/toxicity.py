@@ -1,218 +1,215 @@
 """Score toxicity by the votes of the nearest labelled examples, which also serve as evidence.
 
-A few insults make a long text toxic, yet they barely move its cosine over all words. So the vector space is spanned by
-the terms that a likelihood-ratio test ties to the toxic label (Yang and Pedersen 1997). A term is a word or its stem,
-which lets inflected forms share their evidence in any language, or the repetition of either, which may tell more than a
-single use. In that space the search for the largest TF-IDF cosines is exact. Nearer examples get larger votes, and
-Platt scaling of leave-one-out votes turns them into probabilities.
+A text is a TF-IDF vector of all its words and their stems, which let inflected forms share their evidence in any
+language. Every term of every sampled example is indexed, and the search for the largest cosines is exact. A few insults
+make a long text toxic, yet barely move a plain cosine, so a term's weight also grows with its odds of marking a toxic
+example (Lan et al. 2009). That only ever raises a weight: no term is left out. Nearer examples get larger votes, and
+Platt scaling of cross-validated votes turns them into probabilities.
 
-The model has a bounded size and goes to every task, so scoring shuffles no text.
+The model has a bounded size and goes to every task, so scoring shuffles nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelspark.functions.frames import require_columns, summarize, with_columns
-from panelspark.llm.arrays import from_lists, positions_in, run_starts, text_slices, to_lists
-from panelspark.llm.block_max import BlockMaxIndex
+from panelspark.llm.arrays import from_lists, offsets_of, positions_in, regrouped, run_starts, text_slices, to_lists
+from panelspark.llm.block_max import BlockMaxIndex, Postings
 from panelspark.llm.documents import IDENTITY, identified, sized
 from panelspark.llm.sampling import hash_sample
-from panelspark.llm.shipping import map_texts, ship
-from panelspark.llm.words import Words
-from panelspark.sources.scratch import materialize
+from panelspark.llm.shipping import ship
+from panelspark.llm.words import words_in_steps
 
 _EVIDENCE = pa.list_(pa.struct({"example_id": pa.int64(), "toxic": pa.int32(), "cosine": pa.float64()}))
 _SCORE_SCHEMA = "vote double, score double, evidence array<struct<example_id: bigint, toxic: int, cosine: double>>"
+
 # Terms are hashes without their low bits, which leaves room for the number of a text within a slice.
 _TEXT_BITS = 16
-_SEARCHES_PER_TASK = 20_000
+
+# So many texts are searched together, or fewer if their terms take so many bytes.
+_SEARCH_ROWS = 1024
+_SEARCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The model is fitted on a sample, by hash, of at most ``max_examples`` labelled rows with ``max_postings`` terms.
 
-    A term is kept if its G statistic reaches ``min_significance`` and it multiplies the odds of the toxic label by
-    ``min_odds_ratio``; of those, the ``max_terms`` most significant. ``abstention`` is the weight of an imagined clean
-    neighbour, so that a few faint resemblances convict nobody.
+    A term's inverse document frequency is multiplied by its odds ratio for the toxic label, taken two standard errors
+    below the estimate and as at least one, to the power of ``emphasis``. Zero gives plain TF-IDF. ``abstention`` is the
+    weight of an imagined clean neighbour, so that a few faint resemblances convict nobody. The votes are calibrated on
+    so many ``folds`` of the examples, each judged by the others.
     """
 
     neighbours: int = 15
     stem_lengths: tuple[int, ...] = (4, 6)
-    min_significance: float = 15.0
-    min_odds_ratio: float = 50.0
+    emphasis: float = 1.0
     abstention: float = 0.5
-    max_terms: int = 50_000
+    folds: int = 5
     max_examples: int = 500_000
     max_postings: int = 5_000_000
 
 
-def _term_counts(
-    texts: pa.Array, stem_lengths: tuple[int, ...], among: pa.Array | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct terms, with the text's number and their counts. A term's repeats are its complement."""
-    words = Words(texts.to_pylist())
-    terms, owners = [words.hashes()], [words.text]
-    for length in stem_lengths:
-        longer = words.ends - words.starts > length
-        terms.append(words.hashes(length)[longer])
-        owners.append(words.text[longer])
-    terms, owners = np.concatenate(terms) >> _TEXT_BITS, np.concatenate(owners)
-    wanted = slice(None) if among is None else pc.is_in(terms, among).to_numpy(zero_copy_only=False)
-    uses, counts = np.unique(terms[wanted] << _TEXT_BITS | owners[wanted], return_counts=True)
-    (terms, owners), again = np.divmod(uses, 1 << _TEXT_BITS), counts > 1
-    return np.append(terms, ~terms[again]), np.append(owners, owners[again]), np.append(counts, counts[again] - 1)
+def _term_counts(texts: list[str | None], stem_lengths: tuple[int, ...]) -> Postings:
+    """How often each text has each term, which is still a hash, in the order of the terms."""
+    uses, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for words, owners in words_in_steps(texts):
+        keys = [words.hashes() >> _TEXT_BITS << _TEXT_BITS | owners]
+        for length in stem_lengths:
+            longer, stems = words.stems(length)
+            keys.append(stems >> _TEXT_BITS << _TEXT_BITS | owners[longer])
+        for collected, found in zip((uses, counts), np.unique(np.concatenate(keys), return_counts=True)):
+            collected.append(found)
+    order = np.argsort(uses := np.concatenate(uses), kind="stable")
+    starts = run_starts(uses := uses[order])
+    counts = np.add.reduceat(np.concatenate(counts)[order], starts).astype(np.int32)
+    return Postings(uses[starts].astype(np.uint16), uses[starts] >> _TEXT_BITS, counts)
+
+
+def _with_terms(batches: Iterable[pa.RecordBatch], stem_lengths: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``text`` of some rows by lists of their ``terms`` and ``counts``."""
+    for rows in text_slices(batches):
+        found = _term_counts(rows["text"].to_pylist(), stem_lengths)
+        found = found.take(np.argsort(found.vectors, kind="stable"))
+        offsets = offsets_of(np.bincount(found.vectors, minlength=len(rows)))
+        listed = rows.drop_columns("text").append_column("terms", to_lists(found.terms, offsets))
+        yield listed.append_column("counts", to_lists(found.values, offsets))
+
+
+def _unlisted(rows: pa.Table) -> Postings:
+    """The inverse of :func:`_with_terms`, again in the order of the terms, in which they are looked up fastest."""
+    (terms, offsets), (counts, _) = (from_lists(rows[name].combine_chunks()) for name in ("terms", "counts"))
+    return Postings(np.arange(len(rows), dtype=np.int32).repeat(np.diff(offsets)), terms, counts).take(terms.argsort())
+
+
+def _unit_vectors(counts: Postings, term_weights: np.ndarray) -> Postings:
+    """Logarithmic term frequency times the term's weight, scaled so that each vector has length one."""
+    weights = np.log(counts.values) + 1
+    weights *= term_weights[counts.terms]
+    weights /= np.sqrt(np.bincount(counts.vectors, weights * weights))[counts.vectors]
+    return counts._replace(values=weights)
 
 
-def _unit_weights(terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Logarithmic term frequency times inverse document frequency, scaled so that each vector has length one."""
-    weights = (1 + np.log(counts)) * idf[terms]
-    owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The selected terms with their ``idf``, the indexed examples, and the line that maps a vote to its log-odds."""
+class _Jury:
+    """The indexed examples, whether each is ``toxic``, and the ``term_weights``, of which the last is for new terms."""
 
     settings: ToxicitySettings
-    vocabulary: np.ndarray
-    idf: np.ndarray
+    toxic: np.ndarray
+    term_weights: np.ndarray
     index: BlockMaxIndex
-    examples: pa.Table
-    slope: float = 0.0
-    intercept: float = 0.0
 
-    def judge(self, rows: pa.RecordBatch, leave_one_out: bool) -> pa.RecordBatch:
-        """Replace the rows' ``terms`` and ``counts`` by their vote, score and evidence."""
-        (terms, offsets), (counts, _) = from_lists(rows["terms"]), from_lists(rows["counts"])
-        weights = _unit_weights(terms, counts, offsets, self.idf)
-        hashes, toxic = self.examples["text_hash"].to_numpy(), self.examples["toxic"].to_numpy()
-        wanted, found, cosines = self.settings.neighbours, [], []
-        for (start, end), own_hash in zip(pairwise(offsets), rows["text_hash"].to_numpy()):
-            near, cosine = self.index.search(terms[start:end], weights[start:end], wanted + leave_one_out)
-            others = np.flatnonzero(hashes[near] != own_hash)[:wanted] if leave_one_out else slice(None)
-            found.append(near[others])
-            cosines.append(cosine[others].clip(max=1.0))
-        voters = np.repeat(np.arange(len(rows)), [len(near) for near in found])
-        found, cosines = np.concatenate(found), np.concatenate(cosines)
-        total = np.bincount(voters, cosines**2, len(rows)) + self.settings.abstention
-        votes = np.bincount(voters, cosines**2 * toxic[found], len(rows)) / total
-        columns = [self.examples["doc_id"].take(found).combine_chunks(), pa.array(toxic[found]), pa.array(cosines)]
-        evidence = pa.StructArray.from_arrays(columns, fields=list(_EVIDENCE.value_type))
-        results = {
-            "vote": pa.array(votes),
-            "score": pa.array(_sigmoid(self.slope * votes + self.intercept)),
-            "evidence": to_lists(evidence, np.searchsorted(voters, np.arange(len(rows) + 1))),
-        }
-        kept = rows.drop_columns(["terms", "counts"])
-        return pa.record_batch([*kept.columns, *results.values()], [*kept.column_names, *results])
+    @classmethod
+    def of(cls, counts: Postings, toxic: np.ndarray, idf: np.ndarray, settings: ToxicitySettings) -> "_Jury":
+        labels, log_odds, variance = toxic[np.bincount(counts.vectors).nonzero()], 0.0, 0.0
+        for label, sign in ((True, 1), (False, -1)):
+            present = np.bincount(counts.terms[(toxic == label)[counts.vectors]], minlength=len(idf)) + 0.5
+            absent = np.count_nonzero(labels == label) + 1 - present
+            log_odds, variance = log_odds + sign * np.log(present / absent), variance + 1 / present + 1 / absent
+        weights = idf * np.exp(settings.emphasis * np.maximum(log_odds - 2 * np.sqrt(variance), 0))
+        weights[-1] = idf[-1]
+        return cls(settings, toxic, weights, BlockMaxIndex.build(_unit_vectors(counts, weights), len(idf)))
+
+    def vote(self, counts: Postings, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's share of toxic votes, and the examples that cast them with their cosines. Term -1 is new."""
+        queries = _unit_vectors(counts, self.term_weights).take(counts.terms >= 0)
+        found, cosines = self.index.search(queries, texts, self.settings.neighbours)
+        weights = (cosines := cosines.clip(max=1)) ** 2
+        total = np.maximum(weights.sum(axis=1) + self.settings.abstention, np.finfo(float).tiny)
+        return (weights * np.append(self.toxic, False)[found]).sum(axis=1) / total, found, cosines
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The examples' sorted terms, their ids, the examples themselves, and the line that maps a vote to its log-odds."""
 
+    vocabulary: np.ndarray
+    example_ids: np.ndarray
+    jury: _Jury
+    slope: float = 0.0
+    intercept: float = 0.0
 
-def _sample_labels(labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    def judge(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the ``text`` of some rows by their vote, score and evidence."""
+        for rows in regrouped(_with_terms(batches, self.jury.settings.stem_lengths), _SEARCH_ROWS, _SEARCH_BYTES):
+            counts = _unlisted(rows)
+            numbered = counts._replace(terms=positions_in(self.vocabulary, counts.terms))
+            votes, found, cosines = self.jury.vote(numbered, len(rows))
+            examples = found[found >= 0]
+            columns = self.example_ids[examples], self.jury.toxic[examples].astype(np.int32), cosines[found >= 0]
+            evidence = pa.StructArray.from_arrays(columns, fields=list(_EVIDENCE.value_type))
+            judged = rows.drop_columns(["terms", "counts"]).append_column("vote", [votes])
+            judged = judged.append_column("score", [_sigmoid(self.slope * votes + self.intercept)])
+            listed = to_lists(evidence, offsets_of((found >= 0).sum(axis=1)))
+            yield from judged.append_column("evidence", listed).combine_chunks().to_batches()
+
+
+def _sample_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
+    """The ``doc_id``, ``toxic``, ``terms`` and ``counts`` of the distinct sampled texts, in order of id."""
     require_columns(labels, ["doc_id", "toxic"], "labels")
-    known = labels.selectExpr("CAST(doc_id AS bigint) AS doc_id", "int(int(toxic) > 0) AS toxic").dropna()
-    verdicts = summarize(known, ["doc_id"], toxic="max(toxic)")
-    return sized(hash_sample(verdicts, settings.max_examples, "doc_id"), "sampled-labels")
+    known = labels.selectExpr("CAST(doc_id AS bigint) AS doc_id", "int(toxic) > 0 AS toxic").dropna()
+    verdicts = hash_sample(summarize(known, ["doc_id"], toxic="max(toxic)"), settings.max_examples, "doc_id")
 
+    def with_terms(chosen: DataFrame, on: list[str]) -> DataFrame:
+        texts = identified(docs, "text").join(sized(chosen, "toxicity-examples"), on).select(*IDENTITY, "toxic", "text")
+        schema = "doc_id bigint, text_hash bigint, toxic boolean, terms array<bigint>, counts array<int>"
+        return texts.mapInArrow(lambda batches: _with_terms(batches, settings.stem_lengths), schema)
 
-def _select_terms(examples: DataFrame, toxic: int, total: int, settings: ToxicitySettings) -> np.ndarray:
-    """The sorted terms that go with the toxic label, among ``total`` examples of which ``toxic`` have it."""
-    if toxic in (0, total):
-        return np.empty(0, np.int64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, 2 << 20):
-            terms, owners, _ = _term_counts(rows["text"], settings.stem_lengths)
-            labelled = np.sort(2 * terms + rows["toxic"].to_numpy()[owners])
-            starts = run_starts(labelled // 2)
-            hits, uses = np.add.reduceat(labelled % 2, starts), np.diff(starts, append=len(terms))
-            yield pa.record_batch({"term": labelled[starts] // 2, "hits": hits, "uses": uses})
+    measured = with_columns(with_terms(verdicts, ["doc_id"]), postings="size(terms)")
+    texts = summarize(measured, ["text_hash"], doc_id="min(doc_id)", toxic="max(toxic)", postings="max(postings)")
+    # This window sees one narrow row per sampled label.
+    fitting = texts.where(f"postings <= {settings.max_postings}")
+    running = with_columns(fitting, total="sum(postings) OVER (ORDER BY text_hash)")
+    chosen = running.where(f"total <= {settings.max_postings}").select(*IDENTITY, "toxic")
+    examples = with_terms(chosen, list(IDENTITY)).distinct().toArrow()
+    return examples.sort_by([(name, "ascending") for name in IDENTITY])
 
-    counts = map_texts(examples.select("text", "toxic"), count, "term bigint, hits bigint, uses bigint")
-    table = summarize(counts, ["term"], a="double(sum(hits))", b="double(sum(uses - hits))")
-    table = with_columns(table, c=f"{toxic} - a", d=f"{total - toxic} - b")
 
-    def entropy(*cells: str) -> str:
-        return " + ".join(f"({cell}) * ln(greatest({cell}, 1))" for cell in cells)
-
-    significance = f"2 * ({entropy(*'abcd', str(total))} - ({entropy('a + b', 'c + d', 'a + c', 'b + d')}))"
-    tested = with_columns(table, significance=significance, odds_ratio="(a + .5) * (d + .5) / (b + .5) / (c + .5)")
-    kept = tested.where(f"significance >= {settings.min_significance} AND odds_ratio >= {settings.min_odds_ratio}")
-    top = kept.orderBy(F.desc("significance"), "term").limit(settings.max_terms)
-    return np.sort(top.select("term").toArrow()["term"].to_numpy())
-
-
-def _count_terms(docs: DataFrame, vocabulary: np.ndarray, settings: ToxicitySettings) -> DataFrame:
-    """Each row's identity, the numbers of the selected ``terms`` in its text, and their ``counts``."""
+def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
+    """The smoothed IDF of each term over all documents, followed by that of a term which only one document has."""
+    fetch_vocabulary = ship(docs.sparkSession, vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        selected = pa.array(np.append(vocabulary, ~vocabulary))
+        terms, texts = fetch_vocabulary(), 0
+        documents = np.zeros(len(terms) + 1, np.int64)
         for rows in text_slices(batches):
-            terms, owners, counts = _term_counts(rows["text"], settings.stem_lengths, selected)
-            numbers = positions_in(vocabulary, terms).astype(np.int32)
-            order = np.lexsort([numbers, owners])
-            order = order[numbers[order] >= 0]
-            offsets = np.searchsorted(owners[order], np.arange(len(rows) + 1))
-            found = rows.drop_columns("text").append_column("terms", to_lists(numbers[order], offsets))
-            yield found.append_column("counts", to_lists(counts[order].astype(np.int32), offsets))
-
-    schema = "doc_id bigint, text_hash bigint, terms array<int>, counts array<int>"
-    return map_texts(identified(docs, "text"), count, schema)
-
-
-def _inverse_frequencies(vectors: DataFrame, term_count: int) -> np.ndarray:
-    found = summarize(vectors.selectExpr("explode(terms) AS term"), ["term"], documents="count(*)").toArrow()
-    frequencies = np.zeros(term_count)
-    frequencies[found["term"].to_numpy()] = found["documents"].to_numpy()
-    return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
-
-
-def _index_examples(
-    examples: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, settings: ToxicitySettings
-) -> ToxicityModel:
-    """Index the examples that have a term, in order of id. The window below sees one number per sampled example."""
-    sizes = examples.selectExpr("text_hash", "size(terms) AS postings").where("postings > 0")
-    running = sizes.selectExpr("text_hash", "sum(postings) OVER (ORDER BY text_hash) AS postings")
-    last = summarize(running.where(f"postings <= {settings.max_postings}"), [], hash="max(text_hash)").first().hash
-    rows = examples.where((F.size("terms") > 0) & (F.col("text_hash") <= F.lit(last))).toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")]).combine_chunks()
-    (terms, offsets), (counts, _) = (from_lists(rows[name].combine_chunks()) for name in ("terms", "counts"))
-    owners = np.repeat(np.arange(len(rows)), np.diff(offsets))
-    index = BlockMaxIndex.build(owners, terms, _unit_weights(terms, counts, offsets, idf), len(vocabulary))
-    return ToxicityModel(settings, vocabulary, idf, index, rows.select(["doc_id", "text_hash", "toxic"]))
-
-
-def _judged(vectors: DataFrame, model: ToxicityModel, leave_one_out: bool = False) -> DataFrame:
-    fetch_model = ship(vectors.sparkSession, model)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = fetch_model()
-        return (fitted.judge(rows, leave_one_out) for rows in batches if len(rows))
-
-    # A search is much work for its few bytes, so tasks are sized by rows.
-    tasks = max(vectors.count() // _SEARCHES_PER_TASK, vectors.sparkSession.sparkContext.defaultParallelism)
-    spread = vectors.repartition(tasks)
-    return spread.mapInArrow(judge, f"{vectors.drop('terms', 'counts').schema.toDDL()}, {_SCORE_SCHEMA}")
-
-
-def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit Platt's sigmoid, with his smoothed targets, to the examples' votes in a thousand bins."""
-    binned = _judged(examples, model, leave_one_out=True).selectExpr("round(vote, 3) AS vote", "toxic")
-    bins = summarize(binned, ["vote", "toxic"], examples="count(*)").toArrow()
+            found = _term_counts(rows["text"].to_pylist(), settings.stem_lengths).terms
+            starts, texts = run_starts(found), texts + len(rows)
+            documents[positions_in(terms, found[starts])] += np.diff(starts, append=len(found))
+        documents[-1] = texts
+        yield pa.record_batch({"term": np.flatnonzero(documents), "documents": documents[documents > 0]})
+
+    partial = docs.select("text").mapInArrow(count, "term bigint, documents bigint")
+    totals = summarize(partial, ["term"], documents="sum(documents)").toArrow()
+    documents = np.bincount(totals["term"].to_numpy(), totals["documents"].to_numpy(), len(vocabulary) + 1)
+    return 1 + np.log((1 + documents[-1]) / (1 + np.append(documents[:-1], 1)))
+
+
+def _fold_votes(counts: Postings, toxic: np.ndarray, idf: np.ndarray, settings: ToxicitySettings, fold: int):
+    """The votes on every n-th example of each label, by a jury that has not seen them, even for its term weights."""
+    in_fold = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % settings.folds == fold
+    is_judged = in_fold[counts.vectors]
+    jury, judged = _Jury.of(counts.take(~is_judged), toxic, idf, settings), counts.take(is_judged)
+    numbers, labels = (in_fold.cumsum() - 1)[judged.vectors], toxic[in_fold]
+    for first in range(0, len(labels), _SEARCH_ROWS // 2):
+        own = labels[first : first + _SEARCH_ROWS // 2]
+        some = judged._replace(vectors=numbers - first).take((numbers >= first) & (numbers < first + len(own)))
+        yield pa.record_batch({"vote": jury.vote(some, len(own))[0], "toxic": own})
+
+
+def _platt_line(votes: DataFrame) -> dict[str, float]:
+    """Fit Platt's sigmoid, with its smoothed targets, to labelled votes in a thousand bins."""
+    bins = summarize(with_columns(votes, vote="round(vote, 3)"), ["vote", "toxic"], examples="count(*)").toArrow()
     votes, toxic, sizes = (column.to_numpy() for column in bins.sort_by("vote").columns)
-    positive, negative = sizes @ toxic, sizes @ (1 - toxic)
+    positive, negative = sizes @ toxic, sizes @ ~toxic
     targets = np.where(toxic, (positive + 1) / (positive + 2), 1 / (negative + 2))
     inputs, line = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
     for _ in range(50):
@@ -220,38 +217,47 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         curvature = inputs.T * (sizes * predicted * (1 - predicted)) @ inputs + 1e-6 * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (sizes * (targets - predicted)))
         line += step / max(1.0, np.abs(step).max() / 4)
-    return replace(model, slope=float(line[0]), intercept=float(line[1]))
+    return {"slope": float(line[0]), "intercept": float(line[1])}
 
 
-def fit_and_score(
-    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
-) -> tuple[ToxicityModel, DataFrame]:
-    """Learn from the documents that ``labels`` marks by ``doc_id`` and ``toxic``, and score all of ``docs``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+    """Learn from the documents that ``labels`` marks by ``doc_id`` and ``toxic``.
 
-    Document frequencies come from all documents. Null labels teach nothing, and equal texts are one example, toxic if
-    any label says so. Without telling terms every score is about the share of toxic examples, or one half if there are
-    no examples. The scores are as :func:`score_toxicity` describes.
+    Document frequencies come from all of ``docs``. Null labels teach nothing, and equal texts are one example, toxic if
+    any label says so. Without examples, as for empty tables, every score is one half.
     """
-    sample = _sample_labels(labels, settings)
-    labelled = summarize(identified(docs).join(sample, "doc_id"), [*IDENTITY, "toxic"], rows="count(*)")
-    chosen = summarize(labelled, ["text_hash"], doc_id="min(doc_id)", toxic="max(toxic)", rows="min_by(rows, doc_id)")
-    chosen = sized(chosen, "toxicity-examples")
-    texts = identified(docs, "text").join(chosen, list(IDENTITY))
-    toxic, total = summarize(chosen, [], toxic="sum(toxic * rows)", total="sum(rows)").fillna(0).first()
+    examples = _sample_examples(docs, labels, settings)
+    counts, ids, toxic = _unlisted(examples), examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
+    del examples
+    vocabulary = counts.terms[run_starts(counts.terms)]
+    counts = counts._replace(terms=vocabulary.searchsorted(counts.terms).astype(np.int32))
+    training = counts, toxic, _inverse_frequencies(docs, vocabulary, settings), settings
+    fetch_training = ship(docs.sparkSession, training)
 
-    vocabulary = _select_terms(texts, toxic, total, settings)
-    vectors = materialize(_count_terms(docs, vocabulary, settings), "term-counts")
-    examples = materialize(vectors.join(chosen, list(IDENTITY)).distinct(), "example-terms")
-    model = _index_examples(examples, vocabulary, _inverse_frequencies(vectors, len(vocabulary)), settings)
-    model = _calibrate(model, examples)
-    return model, _judged(vectors, model)
+    def validate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            yield from _fold_votes(*fetch_training(), fold)
+
+    folds = docs.sparkSession.range(0, settings.folds, 1, settings.folds)
+    line = _platt_line(folds.mapInArrow(validate, "vote double, toxic boolean"))
+    return replace(ToxicityModel(vocabulary, ids, _Jury.of(*training)), **line)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row's ``doc_id``, ``text_hash``, raw ``vote``, ``score`` from 0 to 1, and ``evidence``, nearest first.
 
-    The score depends on the whole text alone. Equally near examples tie in favour of the smaller id. A null or empty
-    text, like any other without a selected term, has no evidence and the score of a zero vote. Repeated rows and null
-    ids pass through; other columns are ignored.
+    The score depends on the whole text alone, which is read in pieces if it is long. A term that no example has counts
+    towards the text's length as if no other document had it either. Equally near examples tie in favour of the smaller
+    id. A null or empty text, like one that shares no term with any example, has no evidence and the score of a zero
+    vote. Repeated rows and null ids pass through, other columns are ignored, and an empty table gives no rows.
     """
-    return _judged(materialize(_count_terms(docs, model.vocabulary, model.settings), "term-counts"), model)
+    fetch_model, schema = ship(docs.sparkSession, model), f"doc_id bigint, text_hash bigint, {_SCORE_SCHEMA}"
+    return identified(docs, "text").mapInArrow(lambda batches: fetch_model().judge(batches), schema)
+
+
+def fit_and_score(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> tuple[ToxicityModel, DataFrame]:
+    """:func:`fit_toxicity`, and :func:`score_toxicity` of the same documents."""
+    model = fit_toxicity(docs, labels, settings)
+    return model, score_toxicity(docs, model)
