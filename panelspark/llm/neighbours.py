@@ -1,70 +1,143 @@
 """Approximate nearest neighbours by Euclidean distance: a forest proposes leaves, and their rows are ranked exactly.
 
-The forest is fitted on a sample, and every row is filed under its leaf in each tree. How many leaves a query must visit
-depends on the data, so it is measured: a sample of the queries is answered by brute force, and the search is given as
-many leaves as that sample needs to reach the target recall. Adjacent leaves form a branch, and a query is sent once to
-a branch, however many of its leaves it visits. Queries and rows meet in tiles of bounded size, so a crowded branch
-becomes several tasks.
+All trees share a *trunk*, which is fitted on a sample and deals the rows into *cells* that fit a task. So a vector is
+shuffled and stored once, however many trees there are. Each cell grows its own forest on all its rows, with only row
+numbers in the leaves. A query is sent to its most promising cells. There one priority queue runs over all trees, and
+each row of the leaves that it yields is compared once.
+
+How many cells and leaves a query needs depends on the data, so it is measured: a sample of the queries is answered by
+brute force, and the search gets the least work with which that sample reaches the target recall.
 """
 
+import io
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, product
+from functools import cached_property, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelspark.functions.frames import broadcast_if_small, empty_frame, require_columns, summarize, with_columns
-from panelspark.llm.arrays import offsets_of, run_starts, to_lists
+from panelspark.functions.tiles import as_matrix
+from panelspark.llm.arrays import concat_ranges, offsets_of, run_starts
+from panelspark.llm.documents import sized
 from panelspark.llm.projection_forest import Forest
 from panelspark.llm.sampling import hash_sample
 from panelspark.llm.shipping import ship
 from panelspark.sources.scratch import materialize
 
 _LOG = logging.getLogger(__name__)
+_RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 _FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
-_MAX_MODEL_VALUES = 8_000_000
-_MAX_HELD_CANDIDATES = 1_000_000
-_MAX_TILE_VALUES = 1_000_000
-_BLOCKS_PER_TILE = 8
-_MAX_BRANCH_LEVELS = 5
+_MAX_SAMPLE_VALUES = 8_000_000
+_MAX_CELL_VALUES = 2_000_000
+_VALUES_PER_STEP = 1_000_000
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The forest is fitted on at most ``fit_rows`` vectors and its recall measured on ``recall_queries`` queries.
+    """The trunk is fitted on at most ``fit_rows`` vectors, and the recall measured on ``recall_queries`` queries.
 
-    Neither that sample nor the forest exceeds eight million numbers; beyond that, leaves outgrow ``leaf_rows`` and are
-    read in blocks of ``block_rows``.
+    The sample holds at most eight million numbers, and a cell two million or ``cell_rows`` vectors. A fuller cell is
+    hashed into parts, all of which its queries visit. Of a vector with over ``max_copies`` copies, only as many are
+    indexed as can be anyone's neighbours.
     """
 
     neighbours: int = 10
-    trees: int = 8
-    leaf_rows: int = 128
+    trees: int = 16
+    leaf_rows: int = 64
     target_recall: float = 0.97
-    fit_rows: int = 32_768
+    fit_rows: int = 131_072
     recall_queries: int = 200
-    block_rows: int = 1024
+    cell_rows: int = 32_768
+    max_copies: int = 1000
     seed: int = 42
 
 
 @dataclass(frozen=True)
-class SearchResult:
-    """The ``neighbours`` found by visiting ``visited_leaves`` of all ``leaves``, and the recall on the sample."""
+class SearchReport:
+    """The search among the ``rows`` of one length: what a query visited and compared on average, and the recall."""
 
-    neighbours: DataFrame
-    visited_leaves: int
+    rows: int
+    cells: int
+    visited_cells: int
     leaves: int
+    visited_leaves: float
+    compared_rows: float
     measured_recall: float
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
+@dataclass(frozen=True)
+class SearchResult:
+    """The ``neighbours``, and one of the ``reports`` for each length of vector that was searched."""
+
+    neighbours: DataFrame
+    reports: dict[int, SearchReport]
+
+
+@dataclass(frozen=True)
+class _Cell:
+    """Some rows in order of id, their ``forest``, and the ``leaves`` of each row by tree."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    leaves: np.ndarray
+    forest: Forest
+
+    @classmethod
+    def grow(cls, rows: pa.Table, settings: SearchSettings) -> "_Cell":
+        ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
+        order = np.lexsort([rows["content"].to_numpy(), ids])
+        order = order[run_starts(ids[order], rows["content"].to_numpy()[order])]
+        depth = round(math.log2(max(len(order) / max(settings.leaf_rows, 2 * settings.neighbours), 1)))
+        forest = Forest.fit(points := vectors[order].astype(np.float64), settings.trees, depth, settings.seed + 1)
+        return cls(ids[order], vectors[order], forest.leaves_of(points), forest)
+
+    def to_bytes(self) -> bytes:
+        leaves, normals = self.leaves.astype(np.min_scalar_type(self.forest.leaf_count)), self.forest.normals
+        np.savez(stream := io.BytesIO(), self.ids, self.vectors, leaves, np.float16(normals), self.forest.thresholds)
+        return stream.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "_Cell":
+        ids, vectors, leaves, normals, thresholds = np.load(io.BytesIO(content)).values()
+        return cls(ids, vectors.astype(np.float64), leaves, Forest(normals.astype(np.float64), thresholds))
+
+    @cached_property
+    def _norms(self) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.vectors, self.vectors)
+
+    @cached_property
+    def _rows_by_leaf(self) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.bincount(self.leaves.ravel(), minlength=self.forest.leaf_count)
+        return np.argsort(self.leaves, axis=None, kind="stable") // self.leaves.shape[1], offsets_of(sizes)
+
+    def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
+        """Each row of the first ``leaves`` in the query's queue, once."""
+        (rows, offsets), is_candidate = self._rows_by_leaf, np.zeros(len(self.ids), bool)
+        visited = np.fromiter(islice(self.forest.nearest_leaves(query), leaves), int)
+        is_candidate[rows[concat_ranges(offsets[visited], offsets[visited + 1])]] = True
+        return np.flatnonzero(is_candidate)
+
+    def nearest(
+        self, query_id: int, query: np.ndarray, rows: np.ndarray, products: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` nearest of some rows, given their ``products`` with the query, and their exact distances.
+
+        The products make the shortlist, with room for their rounding error. Distances come from the differences.
+        """
+        rough = np.where(self.ids[rows] == query_id, np.inf, self._norms[rows] - 2 * products)
+        if len(rows) > count:
+            cutoff = np.partition(rough, count - 1)[count - 1] + 1e-12 * (query @ query + self._norms[rows].max())
+            rows = rows[rough <= cutoff]
+        rows = rows[self.ids[rows] != query_id]
+        scores = np.linalg.norm(self.vectors[rows] - query, axis=1)
+        best = np.argsort(scores, kind="stable")[:count]
+        return rows[best], scores[best]
 
 
 def _usable(vectors: DataFrame, role: str) -> DataFrame:
@@ -74,152 +147,156 @@ def _usable(vectors: DataFrame, role: str) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
 
 
-def _sample(vectors: DataFrame, rows: int) -> pa.Table:
-    return hash_sample(vectors, rows, "vec_id").toArrow()
+def _points(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return as_matrix(embeddings).astype(np.float64)
 
 
-def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """Each query's ``count`` nearest among some candidates, which may repeat."""
-    order = np.lexsort([ids, scores, query_ids])
-    order = order[np.union1d(run_starts(query_ids[order]), run_starts(ids[order]))]
-    starts = run_starts(query_ids[order])
-    ranks = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
-    return tuple(column[order[ranks < count]] for column in (query_ids, ids, scores))
+def _without_spare_copies(vectors: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Add a hash of each vector's ``content``. Ties go to the smaller id, so the first few ids stand for a crowd."""
+    hashed = with_columns(vectors, content="xxhash64(embedding)")
+    crowds = summarize(hashed, ["content"], copies="count(*)").where(f"copies > {settings.max_copies}")
+    if (crowds := sized(crowds, "crowded-vectors")).isEmpty():
+        return hashed
+    # Tasks apply the limit on the row number before the shuffle.
+    copies = hashed.join(crowds, "content", "left_semi").select("content", "vec_id").distinct()
+    first = with_columns(copies, copy="row_number() OVER (PARTITION BY content ORDER BY vec_id)")
+    last_needed = summarize(first.where(f"copy <= {settings.neighbours + 1}"), ["content"], last_id="max(vec_id)")
+    marked = hashed.join(sized(last_needed, "needed-copies"), "content", "left")
+    return marked.where("last_id IS NULL OR vec_id <= last_id").select(hashed.columns)
 
 
-def _rerank(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
-) -> tuple[np.ndarray, ...]:
-    """Candidates that include each query's ``count`` nearest of the vectors, with their exact distances.
+def _in_blocks(rows: DataFrame, cell_count: int, block_rows: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """Hash each cell's rows into blocks of about ``block_rows``. Also gives each cell's ``rows`` and ``blocks``."""
+    sizes = materialize(summarize(rows, ["cell"], rows="count(*)", blocks=f"ceil(count(*) / {block_rows})"), "cells")
+    joined = rows.join(broadcast_if_small(sizes.drop("rows"), 2 * cell_count), "cell")
+    return with_columns(joined, **{name: "pmod(xxhash64(vec_id), blocks)"}).drop("blocks"), sizes
 
-    A matrix product makes the shortlist, with room for its rounding error. Distances come from the differences.
-    """
-    query_norms, norms = (queries**2).sum(axis=1, keepdims=True), (vectors**2).sum(axis=1)
-    rough = norms - 2 * queries @ vectors.T
-    is_own = query_ids[:, None] == ids
-    rough[is_own] = np.inf
-    last = min(count, len(ids)) - 1
-    cutoffs = np.partition(rough, last, axis=1)[:, last : last + 1] + 1e-12 * (query_norms + norms.max())
-    rows, columns = np.nonzero((rough <= cutoffs) & ~is_own)
-    parts = np.array_split(np.arange(len(rows)), 1 + len(rows) * queries.shape[1] // _MAX_HELD_CANDIDATES)
-    scores = [np.linalg.norm(queries[rows[part]] - vectors[columns[part]], axis=1) for part in parts]
-    return query_ids[rows], ids[columns], np.concatenate(scores)
-
-
-def _keep_best(candidates: Iterator[tuple[np.ndarray, ...]], count: int) -> Iterator[pa.RecordBatch]:
-    """Pass on only each query's best, merging as many blocks' candidates as a bounded buffer holds."""
-    for first in candidates:
-        held, size = [first], len(first[0])
-        while size < _MAX_HELD_CANDIDATES and (more := next(candidates, None)):
-            held.append(more)
-            size += len(more[0])
-        yield pa.record_batch(list(_best(*map(np.concatenate, zip(*held)), count)), ["query_id", "vec_id", "score"])
+
+def _build_index(vectors: DataFrame, trunk: Forest, cell_rows: int, settings: SearchSettings) -> DataFrame:
+    """One stored row for each part of a ``cell``, whose ``content`` is a :class:`_Cell`."""
+    fetch_trunk = ship(vectors.sparkSession, trunk)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in filter(len, batches):
+            yield rows.append_column("cell", fetch_trunk().leaves_of(_points(rows["embedding"]))[:, 0])
+
+    def grow(rows: pa.Table) -> pa.Table:
+        cell = _Cell.grow(rows, settings)
+        sizes = {"rows": [len(cell.ids)], "leaves": [cell.forest.leaf_count]}
+        return pa.table({"cell": rows["cell"][:1], **sizes, "content": [cell.to_bytes()]})
+
+    routed = vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, cell int")
+    parts, _ = _in_blocks(routed, trunk.leaf_count, cell_rows, "part")
+    grouped = parts.repartition(2 * trunk.leaf_count, "cell", "part").groupBy("cell", "part")
+    return materialize(grouped.applyInArrow(grow, "cell int, rows bigint, leaves bigint, content binary"), "forests")
+
+
+def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Cell, dict[str, pa.Scalar]]]:
+    for batch in batches:
+        for row in (dict(zip(batch.column_names, values)) for values in zip(*batch.columns)):
+            yield _Cell.from_bytes(row["content"].as_py()), row
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:
-    once = summarize(found.repartition("query_id"), ["query_id", "vec_id"], score="min(score)")
-    ranked = with_columns(once, rank="row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)")
-    return ranked.where(f"rank <= {count}").select("query_id", "rank", "vec_id", "score")
+    ranked = with_columns(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)")
+    return ranked.where(f"rank <= {count}")
+
 
+def _true_neighbours(index: DataFrame, sample: pa.Table, count: int) -> pa.Table:
+    """By brute force, the ``cell`` of each neighbour of some queries, and the ``position`` in the queue that finds it.
 
-def _true_neighbours(vectors: DataFrame, sample: pa.Table, settings: SearchSettings) -> pa.Table:
-    """The exact neighbours of a few queries, with their embeddings, from one pass over all rows."""
-    query_ids, queries = sample["vec_id"].to_numpy(), _matrix(sample["embedding"])
+    Here ``query_id`` is a query's number in the sample.
+    """
+    query_ids, queries = sample["vec_id"].to_numpy(), _points(sample["embedding"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step, count = settings.block_rows, settings.neighbours
-        blocks = (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
-        rows = ((block["vec_id"].to_numpy(), _matrix(block["embedding"])) for block in blocks)
-        return _keep_best((_rerank(query_ids, queries, *block, count) for block in rows), count)
+        for cell, row in _cells(batches):
+            everything, found = np.arange(len(cell.ids)), []
+            steps = 1 + len(queries) * len(everything) // _VALUES_PER_STEP
+            for numbers in np.array_split(np.arange(len(queries)), steps):
+                products, places = queries[numbers] @ cell.vectors.T, cell.forest.queue_positions(queries[numbers])
+                for number, own_products, own_places in zip(numbers, products, places):
+                    rows, scores = cell.nearest(query_ids[number], queries[number], everything, own_products, count)
+                    found.append((np.full(len(rows), number), rows, scores, own_places[cell.leaves[rows]].min(axis=1)))
+            numbers, rows, scores, positions = map(np.concatenate, zip(*found))
+            columns = [numbers, cell.ids[rows], scores, positions, pa.repeat(row["cell"], len(rows))]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score", "position", "cell"])
 
-    nearest = _ranked(vectors.mapInArrow(search, _FOUND_SCHEMA), settings.neighbours).select("query_id", "vec_id")
-    return vectors.join(broadcast_if_small(nearest, 2 * len(sample) * settings.neighbours), "vec_id").toArrow()
+    return _ranked(index.mapInArrow(search, f"{_FOUND_SCHEMA}, position bigint, cell int"), count).toArrow()
 
 
-def _leaves_needed(forest: Forest, sample: pa.Table, truth: pa.Table, settings: SearchSettings) -> tuple[int, float]:
-    """The fewest leaves per query, at least one per tree, that reach the target recall, and the recall reached."""
+def _budgets(trunk: Forest, sample: pa.Table, truth: pa.Table, settings: SearchSettings) -> tuple[np.ndarray, float]:
+    """The leaves to visit in a query's first, second and later cells, and the recall that they reach on the sample.
+
+    The n-th cell gets an n-th of the first one's leaves, but at least one for each tree.
+    """
     if not len(truth):
-        return settings.trees, 1.0
-    homes, owners = forest.leaves_of(_matrix(truth["embedding"])), truth["query_id"].to_numpy()
-    found_at = np.full(len(truth), forest.leaf_count)
-    for query_id, query in zip(sample["vec_id"].to_numpy(), _matrix(sample["embedding"])):
-        missing = {row: set(homes[row].tolist()) for row in np.flatnonzero(owners == query_id)}
-        for visited, leaf in enumerate(forest.nearest_leaves(query), 1):
-            for row in [row for row, leaves in missing.items() if leaf in leaves]:
-                found_at[row] = visited
-                del missing[row]
-            if not missing:
-                break
-    needed = max(settings.trees, int(np.quantile(found_at, settings.target_recall, method="inverted_cdf")))
-    return needed, float(np.mean(found_at <= needed))
-
-
-def _branches(leaves: np.ndarray, levels: int) -> pa.ListArray:
-    """For each row of leaves, the branches that lie ``levels`` above them, each with one bit per leaf."""
-    leaves = np.sort(leaves, axis=1).astype(np.int64)
-    branches, bits = leaves >> levels, 1 << leaves % (1 << levels)
-    is_first = np.diff(branches, prepend=-1) != 0
-    masks = np.bitwise_or.reduceat(bits.ravel(), np.flatnonzero(is_first))
-    entries = pa.StructArray.from_arrays([branches[is_first], masks], ["branch", "leaves"])
-    return to_lists(entries, offsets_of(is_first.sum(axis=1)))
-
-
-def _filed(
-    vectors: DataFrame, forest: Forest, choose: Callable[[Forest, np.ndarray], np.ndarray], levels: int, block_rows: int
-) -> DataFrame:
-    """Each vector once for every ``branch`` in which ``choose`` gives it ``leaves``."""
-    fetch_forest = ship(vectors.sparkSession, forest)
+        return np.array([settings.trees]), 1.0
+    ranks = trunk.queue_positions(_points(sample["embedding"]))[truth["query_id"], truth["cell"]]
+    positions, plans = truth["position"].to_numpy(), []
+    for cells in np.unique(ranks):
+        needs = np.where(ranks <= cells, np.where(positions > settings.trees, positions * ranks, 0), np.inf)
+        if (first := np.sort(needs)[math.ceil(settings.target_recall * len(needs)) - 1]) < np.inf:
+            budgets = np.maximum(int(first) // np.arange(1, cells + 1), settings.trees)
+            plans.append((budgets, float(np.mean(needs <= first))))
+    return min(plans, key=lambda plan: plan[0].sum())
+
+
+def _meet(index: DataFrame, queries: DataFrame, trunk: Forest, budgets: np.ndarray, block_rows: int) -> DataFrame:
+    """Each cell with its ``visitors``, in blocks, so that a cell which many queries want becomes several rows."""
+    fetch_trunk = ship(queries.sparkSession, trunk)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = fetch_forest()
-        for batch in batches:
-            for start in range(0, len(batch), block_rows):
-                rows = batch.slice(start, block_rows)
-                yield rows.append_column("branches", _branches(choose(fitted, _matrix(rows["embedding"])), levels))
-
-    schema = f"{vectors.schema.toDDL()}, branches array<struct<branch: bigint, leaves: bigint>>"
-    routed = materialize(vectors.mapInArrow(route, schema), "routed-vectors")
-    return routed.selectExpr("inline(branches)", "vec_id", "embedding")
-
-
-def _tiles(members: DataFrame, visitors: DataFrame, branches: int, tile_rows: int) -> DataFrame:
-    """In one shuffle, pair each block of a branch's ``members`` with each block of its ``visitors``, the queries."""
-    rows = with_columns(members, is_member="true").unionByName(with_columns(visitors, is_member="false"))
-    blocks = summarize(
-        rows,
-        ["branch"],
-        member_blocks=f"ceil(count_if(is_member) / {tile_rows})",
-        visitor_blocks=f"ceil(count_if(NOT is_member) / {tile_rows})",
-    ).where("member_blocks > 0 AND visitor_blocks > 0")
-    placed = rows.join(broadcast_if_small(blocks, 3 * branches), "branch")
-    for side, is_own in (("member", "is_member"), ("visitor", "NOT is_member")):
-        own, every = f"array(pmod(xxhash64(vec_id), {side}_blocks))", f"sequence(0, {side}_blocks - 1)"
-        placed = with_columns(placed, **{f"{side}_block": f"explode(IF({is_own}, {own}, {every}))"})
-    tile = ["branch", "member_block", "visitor_block"]
-    gathered = "collect_list(struct(vec_id, embedding, leaves)) FILTER"
-    sides = {"members": f"{gathered} (WHERE is_member)", "visitors": f"{gathered} (WHERE NOT is_member)"}
-    return summarize(placed.repartition(*tile), tile, **sides).select(*sides)
-
-
-def _search_tiles(tiles: DataFrame, levels: int, settings: SearchSettings) -> DataFrame:
-    step, count = settings.block_rows, settings.neighbours
-
-    def by_leaf(side: pa.ListScalar) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-        """For each leaf of the branch, its ids and vectors in blocks."""
-        ids, vectors = side.values.field("vec_id").to_numpy(), _matrix(side.values.field("embedding"))
-        leaves = side.values.field("leaves").to_numpy()
-        for leaf in range(1 << levels):
-            rows = np.flatnonzero(leaves >> leaf & 1)
-            blocks = (rows[start : start + step] for start in range(0, len(rows), step))
-            yield [(ids[block], vectors[block]) for block in blocks]
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        for batch in batches:
-            for visitors, members in zip(batch["visitors"], batch["members"]):
-                for sides in zip(by_leaf(visitors), by_leaf(members)):
-                    yield from (_rerank(*queries, *rows, count) for queries, rows in product(*sides))
-
-    return _ranked(tiles.mapInArrow(lambda batches: _keep_best(candidates(batches), count), _FOUND_SCHEMA), count)
+        for rows in filter(len, batches):
+            queues = map(fetch_trunk().nearest_leaves, _points(rows["embedding"]))
+            cells = [list(islice(queue, len(budgets))) for queue in queues]
+            yield rows.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+
+    routed = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<int>"), "routed-queries")
+    visits = routed.selectExpr("vec_id", "embedding", "posexplode(cells) AS (choice, cell)")
+    visits, sizes = _in_blocks(visits, trunk.leaf_count, block_rows, "block")
+    visitors = summarize(visits, ["cell", "block"], visitors="collect_list(struct(vec_id, embedding, choice))")
+    values = routed.count() * len(budgets) * (trunk.normals.shape[-1] + 2)
+    copies = index.join(broadcast_if_small(sizes.drop("rows"), 2 * trunk.leaf_count), "cell")
+    copies = with_columns(copies, block="explode(sequence(0, blocks - 1))")
+    return copies.join(broadcast_if_small(visitors, values), ["cell", "block"]).select("content", "visitors")
+
+
+def _search(
+    vectors: DataFrame, queries: DataFrame, rows: int, length: int, settings: SearchSettings
+) -> tuple[DataFrame, SearchReport]:
+    count, cell_rows = settings.neighbours, min(settings.cell_rows, 1 + _MAX_CELL_VALUES // length)
+    vectors = _without_spare_copies(vectors, settings)
+    # Cells are planned two thirds full at most, so that few overflow. A hundred points a cell place the planes well.
+    depth = math.ceil(math.log2(max(1.5 * rows / cell_rows, 1)))
+    wanted = min(settings.fit_rows, 1 + _MAX_SAMPLE_VALUES // length, max(100 << depth, 4096) if depth else 1)
+    points = _points(hash_sample(vectors, wanted, "vec_id").toArrow()["embedding"])
+    trunk = Forest.fit(points, 1, min(depth, int(math.log2(max(len(points) / 4, 1)))), settings.seed)
+    index = _build_index(vectors, trunk, cell_rows, settings)
+
+    sample = hash_sample(queries, settings.recall_queries, "vec_id").toArrow()
+    budgets, recall = _budgets(trunk, sample, _true_neighbours(index, sample, count), settings)
+    visited, compared = (vectors.sparkSession.sparkContext.accumulator(0) for _ in range(2))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, row in _cells(batches):
+            (query_ids, embeddings, choices), found = row["visitors"].values.flatten(), []
+            for query_id, query, choice in zip(query_ids.to_pylist(), _points(embeddings), choices.to_pylist()):
+                near = cell.candidates(query, budgets[choice])
+                near = near if len(near) > count else np.arange(len(cell.ids))
+                found.append(cell.nearest(query_id, query, near, cell.vectors.take(near, axis=0) @ query, count))
+                visited.add(min(int(budgets[choice]), cell.forest.leaf_count))
+                compared.add(len(near))
+            owners = query_ids.to_numpy().repeat([len(near) for near, _ in found])
+            near, scores = map(np.concatenate, zip(*found))
+            yield pa.record_batch({"query_id": owners, "vec_id": cell.ids[near], "score": scores})
+
+    found = _meet(index, queries, trunk, budgets, cell_rows).mapInArrow(search, _FOUND_SCHEMA)
+    once = summarize(found.repartition("query_id"), ["query_id", "vec_id"], score="min(score)")
+    neighbours = materialize(_ranked(once, count).select("query_id", "rank", "vec_id", "score"), "neighbours")
+    indexed, leaves = summarize(index, [], rows="sum(rows)", leaves="sum(leaves)").first()
+    per_query = np.array([visited.value, compared.value]) / queries.count()
+    return neighbours, SearchReport(indexed, trunk.leaf_count, len(budgets), leaves, *per_query.tolist(), recall)
 
 
 def nearest_neighbours(
@@ -227,42 +304,18 @@ def nearest_neighbours(
 ) -> SearchResult:
     """Search ``vectors`` for each of ``queries``; both have a ``vec_id`` and an ``embedding``.
 
-    The neighbours are rows of ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``. Ties go to
-    the smaller id, and a query never finds its own id. Rows take no part if their id is null, or their vector is null,
-    zero, holds a null or non-finite number, or is not of the commonest length. Repeated rows count once, other columns
-    are ignored, and without usable rows or queries the result is empty.
+    The neighbours are rows of ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``. A query is
+    searched among the vectors of its own length, and never finds its own id. Ties go to the smaller id. Rows take no
+    part if their id is null, or their vector is null, zero, or holds a null or non-finite number. Repeated rows count
+    once, and between ids with several vectors the least distance counts. Other columns are ignored, and without usable
+    rows or queries the result is empty.
     """
-    vectors, count = _usable(vectors, "vectors"), settings.neighbours
-    lengths = summarize(vectors.selectExpr("size(embedding) AS length"), ["length"], rows="count(*)")
-    dimension, rows = lengths.orderBy(F.desc("rows"), "length").first() or (0, 0)
-    queries = _usable(queries, "queries").where(f"size(embedding) = {dimension}")
-    sample = _sample(queries, settings.recall_queries)
-    if not len(sample):
-        schema = "query_id bigint, rank int, vec_id bigint, score double"
-        return SearchResult(empty_frame(vectors.sparkSession, schema), 0, 0, 1.0)
-
-    # Ties go to the smaller id, so the first few ids of a vector stand for all its copies. Tasks apply this limit
-    # before the shuffle, which keeps a vector with millions of copies from filling a partition.
-    vectors = vectors.where(f"size(embedding) = {dimension}").distinct()
-    copies = with_columns(vectors, copy="row_number() OVER (PARTITION BY embedding ORDER BY vec_id)")
-    vectors = materialize(copies.where(f"copy <= {count + 1}").drop("copy"), "distinct-vectors")
-
-    points = _matrix(_sample(vectors, min(settings.fit_rows, 1 + _MAX_MODEL_VALUES // dimension))["embedding"])
-    leaves = min(rows / max(settings.leaf_rows, count), len(points) / 4, _MAX_MODEL_VALUES / settings.trees / dimension)
-    indexed = vectors.count()
-    leaves = min(leaves, indexed / (4 * (count + 1)))
-    forest = Forest.fit(points, settings.trees, int(math.log2(max(leaves, 1))), settings.seed)
-    visits, recall = _leaves_needed(forest, sample, _true_neighbours(vectors, sample, settings), settings)
-    _LOG.info("Visiting %d of %d leaves gives a recall of %.3f.", visits, forest.leaf_count, recall)
-
-    def visit(fitted: Forest, some: np.ndarray) -> np.ndarray:
-        return np.array([list(islice(fitted.nearest_leaves(query), visits)) for query in some], np.int32)
-
-    # An average branch fills at most two thirds of a tile, so that few have to be split.
-    tile_rows = min(_BLOCKS_PER_TILE * settings.block_rows, 1 + _MAX_TILE_VALUES // dimension)
-    leaves_per_tile = tile_rows * forest.leaf_count / (settings.trees * indexed)
-    levels = min(int(math.log2(max(leaves_per_tile * 2 / 3, 1))), _MAX_BRANCH_LEVELS)
-    members = _filed(vectors, forest, Forest.leaves_of, levels, settings.block_rows)
-    visitors = _filed(queries, forest, visit, levels, settings.block_rows)
-    found = _search_tiles(_tiles(members, visitors, 1 + (forest.leaf_count >> levels), tile_rows), levels, settings)
-    return SearchResult(found, visits, forest.leaf_count, recall)
+    vectors, queries = _usable(vectors, "vectors"), _usable(queries, "queries")
+    own, asked = (rows.selectExpr("size(embedding) AS length") for rows in (vectors, queries))
+    found, reports = [empty_frame(vectors.sparkSession, _RESULT_SCHEMA)], {}
+    for length, rows in summarize(own, ["length"], rows="count(*)").join(asked.distinct(), "length").collect():
+        alike = (table.where(f"size(embedding) = {length}") for table in (vectors, queries))
+        neighbours, reports[length] = _search(*alike, rows, length, settings)
+        _LOG.info("Searched the vectors of length %d: %s.", length, reports[length])
+        found.append(neighbours)
+    return SearchResult(reduce(DataFrame.union, found), reports)

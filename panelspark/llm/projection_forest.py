@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _REFINEMENTS = 3
+_REFINING_POINTS = 2048
 
 
 @dataclass(frozen=True)
@@ -31,15 +32,19 @@ class Forest:
             tree, node, points = pending.pop()
             if node >= 1 << depth or not len(points):
                 continue
-            centred = points - points.mean(axis=0)
+            some = points[:: 1 + len(points) // _REFINING_POINTS]
+            centred = some - some.mean(axis=0)
             for _ in range(_REFINEMENTS):
                 between_halves = np.sign(centred @ normals[tree, node]) @ centred
                 if length := np.linalg.norm(between_halves):
                     normals[tree, node] = between_halves / length
+            # Any direction will do, so it may as well be one that half precision can store.
+            normals[tree, node] = normals[tree, node].astype(np.float16)
             heights = points @ normals[tree, node]
             thresholds[tree, node] = np.median(heights)
             above = heights > thresholds[tree, node]
-            pending += [(tree, 2 * node, points[~above]), (tree, 2 * node + 1, points[above])]
+            if 2 * node < 1 << depth:
+                pending += [(tree, 2 * node, points[~above]), (tree, 2 * node + 1, points[above])]
         return cls(normals, thresholds)
 
     @property
@@ -72,3 +77,13 @@ class Forest:
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield (tree - 1) * width + node
+
+    def queue_positions(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and leaf, when :meth:`nearest_leaves` would yield it, counted from 1."""
+        margins = np.tensordot(queries, self.normals, (1, 2)) - self.thresholds
+        costs = np.zeros((len(queries), len(self.thresholds), 1))
+        while (nodes := costs.shape[2]) < self.thresholds.shape[1]:
+            own = margins[:, :, nodes : 2 * nodes]
+            children = costs[..., None] + np.stack([own.clip(min=0), own.clip(max=0)], axis=-1) ** 2
+            costs = children.reshape(*costs.shape[:2], 2 * nodes)
+        return 1 + costs.reshape(len(queries), self.leaf_count).argsort(kind="stable").argsort()

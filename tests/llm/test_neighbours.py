@@ -19,28 +19,40 @@ def test_the_queue_gives_a_querys_own_leaves_first_and_every_leaf_once():
     forest = Forest.fit(points, trees=3, depth=4, seed=1)
     order = list(forest.nearest_leaves(points[0]))
     assert order[:3] == forest.leaves_of(points[:1])[0].tolist() and sorted(order) == list(range(48))
+    assert forest.queue_positions(points[:1])[0, order].tolist() == list(range(1, 49))
 
 
-@pytest.mark.parametrize("cluster_spread, most_visited", [(0, 0.25), (10, 0.06)])
-def test_recall_against_brute_force_on_unmeasured_queries(cluster_spread, most_visited):
+@pytest.mark.parametrize("cluster_spread, cell_rows, most_visited", [(0, 9000, 0.25), (10, 9000, 0.06), (1, 700, 0.25)])
+def test_recall_against_brute_force_on_unmeasured_queries(cluster_spread, cell_rows, most_visited):
     chance = np.random.default_rng(0)
     centres = cluster_spread * chance.normal(size=(50, 24))
     points = (centres[chance.integers(50, size=3000)] + chance.normal(size=(3000, 24))).astype(np.float32).astype(float)
     vectors = table(enumerate(points.tolist()))
-    settings = SearchSettings(leaf_rows=32, recall_queries=40, block_rows=30)
+    settings = SearchSettings(leaf_rows=32, recall_queries=40, cell_rows=cell_rows)
     result = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), settings)
     found = result.neighbours.collect()
     distances = {query: np.linalg.norm(points - points[query], axis=1) for query in range(0, 3000, 10)}
     truth = {(query, other) for query, own in distances.items() for other in np.argsort(own)[1:11]}
     assert len(found) == 3000 and len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.92 * 3000
     assert [row.score for row in found] == approx([distances[row.query_id][row.vec_id] for row in found], rel=1e-14)
-    assert result.visited_leaves <= most_visited * result.leaves and result.measured_recall >= 0.97
+    report = result.reports[24]
+    assert report.visited_leaves <= most_visited * report.leaves and report.measured_recall >= 0.97
+    assert report.rows == 3000 and report.compared_rows < 0.6 * 3000
 
 
-def test_ties_among_a_crowd_of_copies_go_to_the_smallest_ids():
+@pytest.mark.parametrize("max_copies, indexed", [(100, 304), (1000, 900)])
+def test_ties_among_a_crowd_of_copies_go_to_the_smallest_ids(nothing_is_broadcast, max_copies, indexed):
     vectors = table((n, [1.0, 2.0] if n % 3 else [float(n), 50.0]) for n in range(900))
-    found = nearest_neighbours(vectors, vectors.where("vec_id IN (2, 899)"), SearchSettings(neighbours=3)).neighbours
-    assert [(row.vec_id, row.score) for row in sorted(found.collect())] == [(n, 0) for n in (1, 4, 5, 1, 2, 4)]
+    result = nearest_neighbours(vectors, vectors, SearchSettings(neighbours=3, cell_rows=400, max_copies=max_copies))
+    found = sorted(result.neighbours.where("query_id IN (2, 899)").collect())
+    assert [(row.vec_id, row.score) for row in found] == [(n, 0) for n in (1, 4, 5, 1, 2, 4)]
+    assert (result.neighbours.count(), result.reports[2].rows) == (2700, indexed)
+
+
+def test_each_length_is_searched_by_itself_and_an_id_counts_by_its_nearest_vector():
+    vectors = table([(1, [1.0]), (2, [3.0]), (2, [9.0]), (3, [8.0]), (4, [1.0, 1.0]), (5, [4.0, 5.0])])
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (2, 3, 4)")).neighbours
+    assert sorted(found.collect()) == [(2, 1, 3, 1), (2, 2, 1, 2), (3, 1, 2, 1), (3, 2, 1, 7), (4, 1, 5, 5)]
 
 
 def test_unusable_and_repeated_rows():
