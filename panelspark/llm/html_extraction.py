@@ -2,62 +2,40 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density. That leaves short and
 doubtful blocks, such as headings and one-line paragraphs, which the second pass labels like their nearest decided
-neighbours. Markup helps where a page has it: what declares itself page furniture never becomes a block, a dominant
-``article`` rules out the text around it, and its edge counts as a good neighbour for the blocks inside it.
+neighbours.
+
+Markup is a prior for both passes. An article's blocks get the benefit of the doubt, and its edge counts as a good
+neighbour. What is plainly named as furniture is bad, and what only may be is lowered by one label. But a form or a part
+of the layout that holds most of the page's prose is taken for a wrapper, whatever it is called.
 """
 
 import enum
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate, groupby
-from typing import NamedTuple
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelspark.functions.frames import require_columns, with_columns
 from panelspark.llm.arrays import text_slices
-from panelspark.llm.shipping import map_texts
-from panelspark.llm.words import STOP_WORDS
+from panelspark.llm.html_blocks import HEADINGS, Block, Doubt, Page
+from panelspark.llm.words import STOP_WORDS_BY_LANGUAGE
 
-# HTML elements by the part they play.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCK_TAGS = _HEADINGS | frozenset(
-    """
-    address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
-    """.split()
-)
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
-_WRAPPER_TAGS = frozenset("article div form section".split())
-_FURNITURE_TAGS = frozenset(
-    """
-    aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template
-    textarea title video
-    """.split()
-)
-# Words in a class, id or role by which pages commonly name their furniture.
-_FURNITURE_NAMES = frozenset(
-    """
-    ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget
-    """.split()
-)
-# A class such as "has-sidebar" describes the layout around an element, not the element.
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|without|no)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?()\"'’]")
+_SENTENCE_END = re.compile(r"[.!?。！？।؟]")
+
+# Kana, Han ideographs and Hangul syllables, each of which says as much as three letters.
+_WIDE_CHARACTERS = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]+")
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths are in characters. The densities suit a list of the commonest stop words, like the default one."""
+    """Lengths are in letters. The densities suit lists of the commonest ``stop_words``, one for each language."""
 
     short_length: int = 70
     long_length: int = 200
@@ -65,7 +43,18 @@ class BlockRules:
     high_stop_density: float = 0.18
     max_link_density: float = 0.33
     max_article_link_density: float = 0.7
-    stop_words: frozenset[str] = STOP_WORDS
+    stop_words: tuple[frozenset[str], ...] = tuple(STOP_WORDS_BY_LANGUAGE.values())
+
+    @cached_property
+    def _listed(self) -> frozenset[str]:
+        return frozenset().union(*self.stop_words)
+
+    def stop_density(self, text: str) -> float:
+        """The share of stop words by the list that fits best. Without any list, every text counts as prose."""
+        words = _PUNCTUATION.sub(" ", text.lower()).split()
+        uses = Counter(filter(self._listed.__contains__, words))
+        shares = (sum(map(uses.get, own.intersection(uses))) / max(len(words), 1) for own in self.stop_words)
+        return max(shares, default=1.0)
 
 
 class Label(enum.IntEnum):
@@ -75,146 +64,21 @@ class Label(enum.IntEnum):
     GOOD = enum.auto()
 
 
-class Block(NamedTuple):
-    """A run of text between block-level tags. ``parent`` and ``article`` number elements; 0 is outside any article."""
-
-    text: str
-    link_density: float
-    tag: str
-    parent: int
-    article: int
-
-
-class _Element(NamedTuple):
-    """An open element, with what its text inherits."""
-
-    number: int = 0
-    tag: str = ""
-    block_tag: str = ""
-    container: int = 0
-    article: int = 0
-    is_furniture: bool = False
-    in_header: bool = False
-    in_link: bool = False
-
-
-class _BlockSplitter(HTMLParser):
-    """Cuts a page into blocks, closing unclosed elements much as a browser does.
-
-    ``wrappers`` numbers the elements around the first article title that was lost as furniture. Elements that are
-    ``trusted`` are no furniture, whatever they are called.
-    """
-
-    def __init__(self, html: str, trusted: frozenset[int] = frozenset()):
-        super().__init__()
-        self.blocks: list[Block] = []
-        self.wrappers: frozenset[int] = frozenset()
-        self._trusted = trusted
-        self._open = [_Element()]
-        self._open_counts: Counter[str] = Counter()
-        self._elements = 0
-        self._parts: list[str] = []
-        self._linked = 0
-        self._after_break = False
-        self.feed(html.removeprefix("\ufeff"))
-        self.close()
-        self.end_block()
-
-    def end_block(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
-            inner = self._open[-1]
-            density = self._linked / len(text)
-            self.blocks.append(Block(text, density, inner.block_tag, inner.container, inner.article))
-        self._parts, self._linked = [], 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCK_TAGS
-        if is_block or (tag == "br" and self._after_break):
-            self.end_block()
-        elif tag == "br":
-            self._parts.append(" ")
-            self._after_break = True
-        if is_block and self._open[-1].block_tag == "p":
-            self.handle_endtag("p")
-        if tag in _CLOSED_BY_SIBLING and tag in (self._open[-1].tag, self._open[-1].block_tag):
-            self.handle_endtag(tag)
-        if tag not in _VOID_TAGS:
-            self._open.append(self._opened(tag, dict(attrs)))
-            self._open_counts[tag] += 1
-
-    def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        outer = self._open[-1]
-        self._elements += 1
-        names = _names(attributes) if attributes and tag not in ("html", "body", "main") else frozenset()
-        is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-        is_header = tag == "header" or "header" in names
-        is_hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
-        is_declared = tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
-        is_furniture = is_hidden or (is_declared and self._elements not in self._trusted)
-        is_lost_title = tag == "h1" and outer.article and outer.is_furniture
-        # The counts spare a deep page without wrappers a walk over all open elements for each of its titles.
-        if is_lost_title and not self.wrappers and any(self._open_counts[wrapper] for wrapper in _WRAPPER_TAGS):
-            self.wrappers = frozenset(element.number for element in self._open if element.tag in _WRAPPER_TAGS)
-        is_container = tag in ("article", "body", "div", "main", "section", "td")
-        return _Element(
-            number=self._elements,
-            tag=tag,
-            block_tag=tag if tag in _BLOCK_TAGS else outer.block_tag,
-            container=self._elements if is_container else outer.container,
-            article=self._elements if is_article else outer.article,
-            # Some pages wrap everything, their main element included, in a form or a layout named after a sidebar.
-            is_furniture=(outer.is_furniture and tag != "main") or is_furniture or (is_header and not outer.article),
-            in_header=outer.in_header or is_header,
-            in_link=outer.in_link or (tag == "a" and "href" in attributes),
-        )
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
-        # An inline end tag cannot close a block that was opened inside it.
-        closes_blocks = tag in _BLOCK_TAGS or tag in _FURNITURE_TAGS or tag == "a"
-        while self._open_counts[tag] and (closes_blocks or self._open[-1].tag not in _BLOCK_TAGS):
-            closed = self._open.pop().tag
-            self._open_counts[closed] -= 1
-            if closed == tag:
-                break
-
-    def handle_data(self, data: str) -> None:
-        inner = self._open[-1]
-        # Of an article's own header, only the title is content.
-        if inner.is_furniture or (inner.in_header and inner.block_tag not in _HEADINGS):
-            return
-        self._parts.append(data)
-        self._after_break &= data.isspace()
-        if inner.in_link:
-            self._linked += len(" ".join(data.split()))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class fails on keywords that it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = _LAYOUT_CLASS.sub("", " ".join(attributes.get(key) or "" for key in ("class", "id", "role")))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(names))
-
-
-def split_blocks(html: str) -> list[Block]:
-    """The page's blocks of visible text, in order. One line break is a space; two in a row end a block."""
-    return _BlockSplitter(html).blocks
+def _letters(text: str) -> int:
+    return len(text) if text.isascii() else len(text) + 2 * sum(map(len, _WIDE_CHARACTERS.findall(text)))
 
 
 def label_alone(block: Block, rules: BlockRules) -> Label:
     """One block's label. Inside an article, a lack of stop words only raises doubt: it may be a listing or a table."""
+    length = _letters(block.text)
     if block.link_density > (rules.max_article_link_density if block.article else rules.max_link_density):
         return Label.BAD
-    if not block.article and "©" in block.text and len(block.text) < rules.long_length:
+    if not block.article and "©" in block.text and length < rules.long_length:
         return Label.BAD
-    if len(block.text) < rules.short_length:
+    if length < rules.short_length:
         return Label.SHORT
-    words = _PUNCTUATION.sub(" ", block.text.lower()).split()
-    density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
-    if density >= rules.high_stop_density and len(block.text) >= rules.long_length:
+    density = rules.stop_density(block.text)
+    if density >= rules.high_stop_density and length >= rules.long_length:
         return Label.GOOD
     return Label.NEAR_GOOD if density >= rules.low_stop_density or block.article else Label.BAD
 
@@ -261,7 +125,7 @@ def label_by_neighbours(blocks: Sequence[Block], labels: Sequence[Label], edge:
         if labels[position] == Label.SHORT:
             block = blocks[position]
             good = [side for side in (before, after) if is_good(side)]
-            if block.tag in _HEADINGS:
+            if block.tag in HEADINGS:
                 belongs = is_good(after) or (before is None and edge == Label.GOOD)
             else:
                 belongs = any(side is not None and blocks[side].parent == block.parent for side in good)
@@ -269,51 +133,109 @@ def label_by_neighbours(blocks: Sequence[Block], labels: Sequence[Label], edge:
     return labels
 
 
-def _main_articles(blocks: Sequence[Block], labels: Sequence[Label]) -> set[int]:
-    """The articles with at least half the weight of the heaviest, which leaves out teasers and comments.
+def _prose_weights(blocks: Sequence[Block]) -> list[float]:
+    """Each block's unlinked text. It weighs more inside an article or the main element, and more again if titled."""
+    titled = {region for block in blocks if block.tag == "h1" for region in (block.article, block.main) if region}
+
+    def emphasis(*regions: int) -> int:
+        return 9 if titled.intersection(regions) else 3 if any(regions) else 1
+
+    return [emphasis(block.article, block.main) * len(block.text) * max(1 - block.link_density, 0) for block in blocks]
+
 
-    Text weighs more under a page title, and less outside any article. If that text still prevails, nothing is left out.
+def _doubts(page: Page, rules: BlockRules) -> list[Doubt]:
+    """The doubt that finally falls on the text directly inside each suspect, once wrappers are cleared."""
+    suspects, titled = page.suspects, {block.suspect for block in page.blocks if block.tag == "h1"}
+    for number in range(len(suspects) - 1, 0, -1):
+        if number in titled:
+            titled.add(suspects[number].outer)
+    is_certain = [False]
+    for number, (doubt, outer, is_by_name) in enumerate(suspects[1:], 1):
+        is_certain.append(is_certain[outer] or (doubt == Doubt.CERTAIN and not (is_by_name and number in titled)))
+
+    uncertain = [block for block in page.blocks if not is_certain[block.suspect]]
+    weights, lengths = Counter(), Counter()
+    for block, weight in zip(uncertain, _prose_weights(uncertain)):
+        weights[block.suspect] += weight
+        lengths[block.suspect] += len(block.text) * (block.tag not in HEADINGS)
+    for number in range(len(suspects) - 1, 0, -1):
+        weights[suspects[number].outer] += weights[number]
+        lengths[suspects[number].outer] += lengths[number]
+
+    doubts = [Doubt.NONE]
+    for number, (doubt, outer, _) in enumerate(suspects[1:], 1):
+        is_wrapper = 2 * weights[number] > weights[0] and lengths[number] >= rules.short_length
+        doubts.append(max(doubts[outer], Doubt.NONE if is_wrapper else doubt))
+    return doubts
+
+
+def _without_teasers(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """Drop the articles that are a link to another page with a line about it, if this page has more to say."""
+
+    def is_teaser(own: list[Block]) -> bool:
+        is_linked = next((block.link_density > 0.9 for block in own if block.tag in HEADINGS), False)
+        return bool(own[0].article) and is_linked and sum(len(block.text) >= rules.short_length for block in own) <= 1
+
+    runs = [list(run) for _, run in groupby(blocks, attrgetter("article"))]
+    others = [block for run in runs if not is_teaser(run) for block in run]
+    return others if any(len(block.text) >= rules.short_length for block in others) else list(blocks)
+
+
+def _in_regions(blocks: Sequence[Block]) -> list[Block]:
+    """Keep to the articles and the main element if these outweigh the rest, but for a title just before them.
+
+    The main element counts as an article itself unless the articles in it prevail.
     """
-    titled, weights = {block.article for block in blocks if block.tag == "h1"}, Counter()
-    for block, label in zip(blocks, labels):
-        emphasis = (9 if block.article in titled else 3) if block.article else 1
-        weights[block.article] += emphasis * len(block.text) * (label != Label.BAD)
-    heaviest = max(weights.values(), default=0)
-    return {article for article, weight in weights.items() if 2 * weight >= heaviest or weights[0] == heaviest}
+    weights = Counter()
+    for block, weight in zip(blocks, _prose_weights(blocks)):
+        weights["article" if block.article else "main" if block.main else "rest"] += weight
+    if weights["article"] + weights["main"] > 2 * weights["rest"]:
+        inside = [bool(block.article or block.main) for block in blocks]
+        placed = zip(blocks, inside, [*inside[1:], False])
+        blocks = [block for block, is_inside, leads_in in placed if is_inside or (leads_in and block.tag == "h1")]
+    if weights["main"] > weights["article"]:
+        return [block._replace(article=block.main or block.article) for block in blocks]
+    return list(blocks)
+
+
+def _fitted_to(blocks: Sequence[Block], rules: BlockRules) -> BlockRules:
+    """The rules without their stop words if no list fits most of the page's sentences, so that length decides."""
+    prose = [block for block in blocks if block.link_density <= rules.max_link_density]
+    sentences = [block.text for block in prose if _SENTENCE_END.search(block.text)] or [block.text for block in prose]
+    fitting = (text for text in sentences if rules.stop_density(text) >= rules.low_stop_density)
+    return rules if 2 * sum(map(_letters, fitting)) >= sum(map(_letters, sentences)) else replace(rules, stop_words=())
 
 
-def _good_text(blocks: Sequence[Block], rules: BlockRules) -> str:
-    labels = label_blocks(blocks, rules)
+def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
+    """The good blocks of one page, joined by line feeds."""
+    page = Page(html or "")
+    doubts = _doubts(page, rules)
+
+    def is_furniture(block: Block) -> bool:
+        is_title = block.tag in HEADINGS and bool(block.article or block.main)
+        return doubts[block.suspect] >= (Doubt.STRONG if is_title else Doubt.HEADER)
+
+    blocks = _in_regions(_without_teasers([block for block in page.blocks if not is_furniture(block)], rules))
+    alone = zip(blocks, label_blocks(blocks, _fitted_to(blocks, rules)))
+    labels = [Label(label - (doubts[block.suspect] == Doubt.SLIGHT and label > Label.SHORT)) for block, label in alone]
     if Label.GOOD not in labels and not any(block.article for block in blocks):
         # A brief page has no long block to vouch for its nearly good ones.
         labels = [Label.GOOD if label == Label.NEAR_GOOD else label for label in labels]
-    kept, main = [], _main_articles(blocks, labels)
-    for article, run in groupby(zip(blocks, labels), lambda labelled: labelled[0].article):
-        run_blocks, run_labels = zip(*run)
-        final = label_by_neighbours(run_blocks, run_labels, Label.GOOD if article else Label.BAD)
-        good = (block for block, label in zip(run_blocks, final) if label == Label.GOOD)
-        kept += [block.text for block in good if article in main or (article and block.tag == "h1")]
-    return "\n".join(kept)
-
 
-def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
-    """The good blocks of one page, joined by line feeds.
-
-    A class such as "content-sidebar-wrap" or "tag-social" makes a whole article look like furniture. If that leaves a
-    page with a titled article without text, it is read again, trusting the elements around the title.
-    """
-    page = _BlockSplitter(html or "")
-    text = _good_text(page.blocks, rules)
-    if not text and page.wrappers:
-        return _good_text(_BlockSplitter(html, page.wrappers).blocks, rules)
-    return text
+    decided = []
+    for article, run in groupby(zip(blocks, labels), lambda labelled: labelled[0].article):
+        own_blocks, own_labels = zip(*run)
+        decided += label_by_neighbours(own_blocks, own_labels, Label.GOOD) if article else own_labels
+    final = label_by_neighbours(blocks, decided, Label.BAD)
+    return "\n".join(block.text for block, label in zip(blocks, final) if label == Label.GOOD)
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the whole ``html`` and its ``n_chars``, without a shuffle.
 
     Every row gives one row, repeated or not, and null ids and addresses pass through. Null, empty and content-free
-    pages give an empty text; broken markup is read as far as it makes sense. Other columns are ignored.
+    pages give an empty text; broken markup is read as far as it makes sense. A page of any length is read whole, and
+    takes a few times its size in memory. Other columns are ignored, and an empty table gives no rows.
     """
     require_columns(pages, ["page_id", "url", "html"], "pages")
 
@@ -323,5 +245,5 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
             yield rows.drop_columns("html").append_column("text", texts)
 
     rows = pages.selectExpr("CAST(page_id AS bigint) AS page_id", "url", "html")
-    texts = map_texts(rows, extract, "page_id bigint, url string, text string")
+    texts = rows.mapInArrow(extract, "page_id bigint, url string, text string")
     return with_columns(texts, n_chars="CAST(char_length(text) AS bigint)")

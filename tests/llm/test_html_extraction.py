@@ -1,12 +1,18 @@
 """The pages are made up for the tests."""
 
+import re
+from html import unescape
+
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelspark.llm.html_extraction import BlockRules, Label, extract_main_text, label_alone, main_text, split_blocks
+from panelspark.llm.html_blocks import Page
+from panelspark.llm.html_extraction import BlockRules, Label, extract_main_text, label_alone, main_text
+from panelspark.llm.words import STOP_WORDS_BY_LANGUAGE
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame
+from tests.support import data_folder, frame
 
 PAGES = "page_id bigint, url string, html string"
 LONG = " ".join(["It was the first of the ships that came to this harbour in a storm, and all were glad of it."] * 3)
@@ -21,7 +27,7 @@ MENU = '<ul><li><a href="/a">Home</a><li><a href="/b">About the harbour</a></ul>
     [(LONG, Label.GOOD), (MEDIUM, Label.NEAR_GOOD), ("Yes.", Label.SHORT), (KEYWORDS, Label.BAD), (MENU, Label.BAD)],
 )
 def test_the_first_pass_uses_length_links_and_stop_words(html, label):
-    assert label_alone(split_blocks(html)[0], BlockRules()) == label
+    assert label_alone(Page(html).blocks[0], BlockRules()) == label
 
 
 @pytest.mark.parametrize(
@@ -53,7 +59,93 @@ def test_furniture_goes_even_if_it_reads_like_prose():
 
 def test_a_dominant_article_rules_out_unmarked_prose_around_it():
     article = f"<article><p>{LONG}<p>{LONG}<article>{MEDIUM}</article></article>"
-    assert main_text(f"<div>{LONG}</div><form><main><h1>Ships</h1>{article}</main></form>") == f"Ships\n{LONG}\n{LONG}"
+    page = f"<div>{LONG}</div><form><main><h1>Ships</h1>{article}<div>Back to top</div></main></form>"
+    assert main_text(page).split("\n") == ["Ships", LONG, LONG, MEDIUM]
+
+
+STORY, ENTRIES = f"<p>{LONG}</p><p>{MEDIUM}</p>", [f"At {hour} it was calm." for hour in range(5)]
+UPDATES = "".join(f"<article><p>{entry}</p></article>" for entry in ENTRIES)
+LAYOUTS = {
+    "a live blog": (f"<article><h1>Live</h1><p>{LONG}</p>{UPDATES}</article>", ["Live", LONG, *ENTRIES]),
+    "entries side by side": (f"<main><article><p>{LONG}</p></article>{UPDATES}</main>", [LONG, *ENTRIES]),
+    "a teaser": (f'<article>{STORY}</article><article><h3><a href="/x">Next</a></h3>{LONG}</article>', [LONG, MEDIUM]),
+    "sections with ambiguous ids": (
+        f'<article>{STORY}<section id="market-share"><h2 id="share"><a href="#s">Share</a></h2>{STORY}</section>'
+        '<section id="related-work"><p>See below.</p></section></article>',
+        [LONG, MEDIUM, "Share", LONG, MEDIUM, "See below."],
+    ),
+    "an ambiguous name among menus": (f'{STORY}{MENU}<div class="related-offers">{LONG}</div>', [LONG, MEDIUM]),
+    "a name inside a sentence": (
+        '<article>It closed at <span class="share-price">42 dollars</span> on <x-day>Friday</x-day>.</article>',
+        ["It closed at 42 dollars on Friday."],
+    ),
+    "all in a form": (f"<form>{MENU}<div>{STORY}</div></form><div>© Harbour</div>", [LONG, MEDIUM]),
+    "a form in the story": (f"{STORY}<form>{MEDIUM}</form>{STORY}", [LONG, MEDIUM] * 2),
+    "all in a named wrapper": (
+        f'<div class="content-sidebar-wrap"><div>{STORY}</div><div class="sidebar">{LONG}</div></div>',
+        [LONG, MEDIUM],
+    ),
+    "all in an advert's frame": (f'<div class="ad-wrapper"><h1>Ships</h1>{STORY}</div>', ["Ships", LONG, MEDIUM]),
+    "a tagged post": (f'<article class="post tag-social"><h2>Ships</h2>{STORY}</article>', ["Ships", LONG, MEDIUM]),
+    "more comments than story": (
+        f'<div>{STORY}</div><ol class="commentlist"><li>{STORY * 5}</ol><div id="disqus_thread">{STORY * 5}</div>',
+        [LONG, MEDIUM],
+    ),
+    "a custom element": (f'<article>{STORY}<x-box class="acme-ad-unit">{LONG}</x-box>End.', [LONG, MEDIUM, "End."]),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_markup_is_only_a_prior(layout):
+    page, blocks = LAYOUTS[layout]
+    assert main_text(page).split("\n") == blocks
+
+
+@pytest.mark.parametrize(
+    "sentence",
+    [
+        "Вчера вечером в гавань вошли три корабля, и жители города вышли на пристань, чтобы их встретить.",
+        "Wczoraj wieczorem do portu wpłynęły trzy statki, a mieszkańcy wyszli na nabrzeże, aby je powitać.",
+        "Satamaan saapui eilen illalla kolme laivaa, vaikka myrsky oli kova sekä näkyvyys erittäin huono.",
+        "昨天晚上有三艘船驶入港口，城里的居民都来到码头上迎接他们。",
+    ],
+)
+def test_an_article_in_plain_markup_is_found_with_or_without_a_list_for_its_language(sentence):
+    page = f"{MENU}<div>{sentence * 3}</div><div>{sentence}</div><div>Print</div>{MENU}<div>{MEDIUM}</div>"
+    assert main_text(page) == f"{sentence * 3}\n{sentence}"
+
+
+def plain_two_passes(blocks: list[tuple[str, bool]]) -> list[str]:
+    """The method as published, for texts that each are a link or hold none, and with no markup to go by."""
+
+    def density(text: str) -> float:
+        words = re.sub("[.,;:!?()\"'’]", " ", text.lower()).split() or [""]
+        return max(sum(word in known for word in words) for known in STOP_WORDS_BY_LANGUAGE.values()) / len(words)
+
+    unlinked = [text for text, is_link in blocks if not is_link]
+    sentences = [text for text in unlinked if set(text) & set(".!?")] or unlinked
+    has_list, labels = sum(len(text) if density(text) >= 0.1 else -len(text) for text in sentences) >= 0, []
+    for text, is_link in blocks:
+        share = density(text) if has_list else 1
+        by_words = "good" if share >= 0.18 and len(text) >= 200 else "near" if share >= 0.1 else "bad"
+        is_bad = is_link or ("©" in text and len(text) < 200)
+        labels.append("bad" if is_bad else "short" if len(text) < 70 else by_words)
+    if "good" not in labels:
+        labels = [label.replace("near", "good") for label in labels]
+    for undecided, needed in (("near", 1), ("short", 2)):
+        ways = ((labels[:n][::-1], labels[n + 1 :]) for n in range(len(labels)))
+        sides = [[next((other for other in way if other in ("good", "bad")), "bad") for way in both] for both in ways]
+        verdicts = ("good" if both.count("good") >= needed else "bad" for both in sides)
+        labels = [verdict if label == undecided else label for label, verdict in zip(labels, verdicts)]
+    return [text for (text, _), label in zip(blocks, labels) if label == "good"]
+
+
+def test_without_hints_the_sample_pages_give_what_the_plain_method_gives():
+    for html in pd.read_parquet(f"{data_folder('sf0.01')}/pages.parquet").html:
+        parts = re.split(r"</?(?:p|div|h1|li|ul|nav|aside|article|footer)\b[^>]*>", html.partition("<body>")[2])
+        texts = (" ".join(unescape(re.sub("<[^>]*>", "", part.replace("<br>", " "))).split()) for part in parts)
+        blocks = [(text, part.startswith("<a ")) for text, part in zip(texts, parts) if text]
+        assert main_text("".join(f"<div>{part}</div>" for part in parts)) == "\n".join(plain_two_passes(blocks))
 
 
 @pytest.mark.parametrize(
