@@ -6,163 +6,29 @@ which counts only if its slots are filled consistently: what the item repeats, t
 stay different. The words as written are joined too and always count, which catches copies whose change of case hides
 their names, and near copies in which only one use of a value differs.
 
-A bit filter of bounded size keeps nearly all windows without a partner out of the join, so no text is shuffled.
+What is matched is a *family*: all items with one text, or many items as far as they share a passage. So an instruction
+before a thousand questions gives a document one match, not a thousand. A Bloom filter keeps nearly all windows without
+a partner out of the join, and no text is shuffled.
 """
 
-import enum
 from collections.abc import Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelspark.functions.frames import broadcast_if_small, require_columns, summarize, with_columns
-from panelspark.llm.arrays import concat_ranges, offsets_of, positions_in, text_slices
-from panelspark.llm.documents import IDENTITY, identified, without
-from panelspark.llm.shipping import map_texts
-from panelspark.llm.words import STOP_WORDS, SpanHasher, Words, word_hashes
+from panelspark.functions.frames import require_columns, summarize, with_columns
+from panelspark.llm.arrays import regrouped, text_slices
+from panelspark.llm.bloom import BloomFilter
+from panelspark.llm.documents import IDENTITY, identified, sized, without
+from panelspark.llm.joins import join_by_key
+from panelspark.llm.shipping import ship
+from panelspark.llm.templates import WINDOW_SCHEMA, Slot, TemplateRule, Templates, WindowShapes
+from panelspark.llm.words import STEP_CHARS
 from panelspark.sources.scratch import materialize
 
-# English numerals and common units of length, mass, volume, time, speed and money.
-_NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
-_UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l sec min h hr hrs mph kph usd eur gbp inches feet".split()
-_UNIT_NAMES = """
-    millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch foot yard mile gram kilogram ton
-    tonne ounce pound liter litre gallon pint cup second minute hour day week month year degree percent cent dollar euro
-""".split()
-
-_MAX_FILTER_BITS = 28
+_FILTER_BITS_PER_WINDOW = 256
+_WINDOWS_PER_BATCH = 10_000
 _LONGEST_MATCH = "min(struct(-matched_words AS order, item_id, matched_words, changed_slots))"
-_WINDOW_SCHEMA = "window bigint, position int, width int, slots array<struct<kind: tinyint, value: bigint>>"
-
-
-class Slot(enum.IntEnum):
-    NONE = 0
-    NUMBER = 1
-    NAME = 2
-    UNIT = 3
-
-
-@dataclass(frozen=True)
-class TemplateRule:
-    """Windows have ``window_words`` words. One that is mostly slots is widened until it has ``min_literal_words``.
-
-    An item with fewer literal words is one template as a whole. If it has none, it is matched only as written, since
-    its template would fit any list of numbers or names.
-
-    A document is contaminated if verbatim windows and consistent alignments cover ``min_matched_words`` of one item, or
-    all of a shorter one. An item shorter than a window is a window itself, unless it has under ``min_item_words``: such
-    phrases occur in any text. A passage that over ``family_size`` items share, such as an instruction, is matched once
-    for them all.
-    """
-
-    window_words: int = 8
-    min_matched_words: int = 13
-    min_item_words: int = 6
-    family_size: int = 32
-
-    @property
-    def min_literal_words(self) -> int:
-        return (self.window_words + 1) // 2
-
-
-class _Templates:
-    """The words of some texts, each with the kind of slot that it fills.
-
-    A name is a capitalised word that is no stop word, numeral or unit.
-    """
-
-    _LISTED = {
-        Slot.NUMBER: word_hashes(_NUMBER_WORDS),
-        Slot.UNIT: word_hashes([*_UNIT_SYMBOLS, *_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES)]),
-    }
-    _STOP_WORDS = word_hashes(STOP_WORDS)
-
-    def __init__(self, texts: list[str | None]):
-        self.words = Words(texts)
-        self._values = self.words.hashes()
-        initials = self.words.initials()
-        self._kinds = np.where(np.char.isdigit(initials), Slot.NUMBER, Slot.NONE).astype(np.int8)
-        capitalised = np.flatnonzero(np.char.isupper(initials))
-        self._kinds[capitalised[positions_in(self._STOP_WORDS, self._values[capitalised]) < 0]] = Slot.NAME
-        for kind, listed in self._LISTED.items():
-            self._kinds[positions_in(listed, self._values) >= 0] = kind
-        self._slots = np.flatnonzero(self._kinds)
-        self._slots_before = offsets_of(self._kinds != Slot.NONE)
-        self._literal = SpanHasher(self._values)
-        self._template = SpanHasher(np.where(self._kinds, self._kinds, self._values))
-
-    def windows(
-        self, starts: np.ndarray, widths: np.ndarray, known: np.ndarray | None = None, literals: np.ndarray | int = 1
-    ) -> pa.RecordBatch:
-        """The literal and the template form of some windows, if their hash is set in the ``known`` bits.
-
-        A template has a slot and at least ``literals`` other words.
-        """
-        ends = starts + widths
-        slot_counts = self._slots_before[ends] - self._slots_before[starts]
-        has_template = (slot_counts > 0) & (widths - slot_counts >= literals)
-        literal, template = self._literal(starts, ends), self._template(starts, ends)
-        as_written = np.flatnonzero(_may_be_known(literal, known))
-        as_template = np.flatnonzero(has_template & _may_be_known(template, known))
-
-        chosen = np.concatenate([as_written, as_template])
-        texts = self.words.text[starts[chosen]]
-        slots = self._slots[concat_ranges(*(self._slots_before[edge[as_template]] for edge in (starts, ends)))]
-        filled = pa.StructArray.from_arrays([self._kinds[slots], self._values[slots]], ["kind", "value"])
-        offsets = offsets_of(np.concatenate([np.zeros(len(as_written), int), slot_counts[as_template]]))
-        return pa.record_batch(
-            {
-                "text": texts,
-                "window": np.concatenate([literal[as_written], template[as_template]]),
-                "position": (starts[chosen] - self.words.offsets[texts]).astype(np.int32),
-                "width": widths[chosen].astype(np.int32),
-                "slots": pa.ListArray.from_arrays(offsets.astype(np.int32), filled),
-            }
-        )
-
-    def window_starts(self, widths: np.ndarray | int) -> np.ndarray:
-        """Every word that begins a window inside its text, given one width or one per text."""
-        firsts, ends = self.words.offsets[:-1], self.words.offsets[1:]
-        return concat_ranges(firsts, np.maximum(firsts, ends - widths + 1))
-
-    def literal_counts(self) -> np.ndarray:
-        """How many words of each text fill no slot."""
-        return np.diff(self.words.offsets - self._slots_before[self.words.offsets])
-
-    def words_left(self, starts: np.ndarray) -> np.ndarray:
-        """How many words there are from each start to the end of its text."""
-        return self.words.offsets[self.words.text[starts] + 1] - starts
-
-    def dense_starts(self, rule: TemplateRule) -> np.ndarray:
-        """Every word that begins a window which is mostly slots."""
-        starts = self.window_starts(rule.window_words)
-        slot_counts = self._slots_before[starts + rule.window_words] - self._slots_before[starts]
-        return starts[rule.window_words - slot_counts < rule.min_literal_words]
-
-    def widened(self, dense: np.ndarray, rule: TemplateRule) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and widths of the ``dense`` windows, stretched within their text to hold enough literal words.
-
-        Each is stretched once forwards and once backwards, so that the slots at both ends of a copy are covered.
-        """
-        literals_before = np.arange(len(self._slots_before)) - self._slots_before
-        ends = dense + rule.window_words
-        later = np.searchsorted(literals_before, literals_before[dense] + rule.min_literal_words)
-        earlier = np.searchsorted(literals_before, literals_before[ends] - rule.min_literal_words, "right") - 1
-        forwards = later - dense <= self.words_left(dense)
-        backwards = earlier >= self.words.offsets[self.words.text[dense]]
-        starts = np.concatenate([dense[forwards], earlier[backwards]])
-        return starts, np.concatenate([later[forwards], ends[backwards]]) - starts
-
-
-def _may_be_known(hashes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
-    if known is None:
-        return np.ones(len(hashes), bool)
-    return (known[(hashes >> 6) & (len(known) - 1)] >> (hashes & 63)) & 1 == 1
 
 
 def _attributed(windows: pa.RecordBatch, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -174,184 +40,160 @@ def _attributed(windows: pa.RecordBatch, rows: pa.RecordBatch) -> pa.RecordBatch
 def _item_windows(benchmark: DataFrame, rule: TemplateRule) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            templates = _Templates(rows["text"].to_pylist())
-            lengths = np.diff(templates.words.offsets)
-            widths = lengths.clip(rule.min_item_words, rule.window_words)
-            starts = templates.window_starts(widths)
-            plain = starts, widths[templates.words.text[starts]]
-            widened = templates.widened(templates.dense_starts(rule), rule)
-            lacks_literals = (lengths > rule.window_words) & (templates.literal_counts() < rule.min_literal_words)
-            whole = templates.words.offsets[:-1][lacks_literals], lengths[lacks_literals]
-            for starts, widths in (plain, widened, whole):
-                is_whole = widths == lengths[templates.words.text[starts]]
-                windows = templates.windows(starts, widths, literals=np.where(is_whole, 1, rule.min_literal_words))
-                yield _attributed(windows, rows.append_column("item_words", pa.array(lengths)))
+            yield from (_attributed(some, rows) for some in Templates(rows["text"].to_pylist(), rule).item_windows())
 
     require_columns(benchmark, ["item_id", "text"], "benchmark")
     items = summarize(benchmark, ["text"], item_id="CAST(min(item_id) AS bigint)")
     items = items.selectExpr("item_id", "xxhash64(text) AS item_hash", "text")
-    return items.mapInArrow(cut, f"item_id bigint, item_hash bigint, item_words bigint, {_WINDOW_SCHEMA}")
-
+    schema = f"item_id bigint, item_hash bigint, {WINDOW_SCHEMA}, width bigint, needed_words bigint"
+    return materialize(items.mapInArrow(cut, schema), "benchmark-windows")
 
-def _bit_filter(windows: DataFrame, count: int) -> np.ndarray:
-    """About a thousand bits per window, and at most 32 MB. A fuller filter only lets more windows reach the join."""
-    cells = 2 ** min(count.bit_length() + 10, _MAX_FILTER_BITS) // 64
-    placed = with_columns(windows, cell=f"shiftright(window, 6) & {cells - 1}", bit="shiftleft(1L, int(window & 63))")
-    filled = summarize(placed, ["cell"], bits="bit_or(bit)").toArrow()
-    known = np.zeros(cells, np.int64)
-    known[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return known
 
+def _family_windows(items: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The windows of each item for every family that it is in, with the ``family_id`` and whether it ``is_leader``.
 
-def _document_windows(
-    docs: DataFrame, known: np.ndarray, fixed_widths: list[int], widest: int, rule: TemplateRule
-) -> DataFrame:
-    """The windows of the ``fixed_widths``, and those widened as in the items, whose ``widest`` window is given."""
-    shipped = docs.sparkSession.sparkContext.broadcast(known)
+    A window's tier tells how many items share it. For each of its tiers, an item is in the family of its windows of
+    that tier and above, with the items in which those lie equally far apart and repeat their slots alike. A document is
+    compared with a family only if it holds a window that ``is_rarest`` there. Whatever windows of an item it holds,
+    the family of the rarest one sees them all, so nothing is missed, and yet a common window leads to few families.
+    """
+    shares = summarize(items, ["window"], items="count(DISTINCT item_hash)").where(f"items > {rule.family_size}")
+    common = sized(shares.selectExpr("window", f"1 + floor(log(4, items / {rule.family_size})) AS tier"), "tiers")
+    if common.isEmpty():
+        return with_columns(items, family_id="item_hash", is_leader="true", is_rarest="true")
+    tiered = items.join(common, "window", "left").fillna({"tier": 0})
+    levels = tiered.selectExpr("item_hash", "tier AS level").distinct()
+    windows = tiered.join(levels, "item_hash").where("tier >= level")
+
+    shapes = summarize(
+        windows.where("level > 0"),
+        ["item_id", "item_hash", "level", "needed_words"],
+        parts="array_sort(collect_list(struct(first_word, end_word, position, window, slots.value AS fillers)))",
+        origin="min(position) FILTER (WHERE size(slots) > 0)",
+    )
+    shapes = with_columns(shapes, fillers="flatten(parts.fillers)")
+    place = "IF(size(p.fillers) > 0, p.position - origin, -1)"
+    layout = f"transform(parts, p -> array(p.first_word - parts[0].first_word, p.end_word - p.first_word, {place}))"
+    repeats = "transform(array(array_distinct(fillers)), seen -> transform(fillers, f -> array_position(seen, f)))"
+    family_id = f"xxhash64(parts.window, {layout}, {repeats}, needed_words) AS family_id"
+    members = materialize(shapes.selectExpr("item_id", "item_hash", "level", family_id), "family-members")
+    leader = "min(struct(item_id IS NULL, item_id, item_hash)).item_hash"
+    families = summarize(members, ["family_id"], leader=leader, key_rows="count(*)")
+    members = join_by_key(members.drop("item_id"), families, "family_id", spread_by="item_hash")
+    return with_columns(
+        windows.join(members, ["item_hash", "level"], "left"),
+        family_id="coalesce(family_id, item_hash)",
+        is_leader="coalesce(leader = item_hash, true)",
+        is_rarest="tier = level",
+    ).drop("tier", "level", "leader")
+
+
+def _document_windows(docs: DataFrame, items: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The documents' windows that may be among those of the ``items``."""
+    # Widening a document's window never gives an item that lacks literal words, so that item's width is cut as it is.
+    is_fixed = f"size(slots) > 0 AND (width <= {rule.window_words} OR width - size(slots) < {rule.min_literal_words})"
+    count, *widths = summarize(
+        items,
+        [],
+        windows="count(*)",
+        verbatim="collect_set(end_word - first_word) FILTER (WHERE size(slots) = 0)",
+        fixed=f"collect_set(width) FILTER (WHERE {is_fixed})",
+        widest="coalesce(max(width), 0)",
+    ).first()
+    shapes = WindowShapes(*widths)
+    fetch_filter = ship(docs.sparkSession, BloomFilter.of(items, "window", count, _FILTER_BITS_PER_WINDOW))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            templates = _Templates(rows["text"].to_pylist())
-            dense = templates.dense_starts(rule)
-            room = templates.words_left(dense)
-            for width in fixed_widths:
-                starts = templates.window_starts(width) if width <= rule.window_words else dense[room >= width]
-                yield _attributed(templates.windows(starts, np.full(len(starts), width), shipped.value), rows)
-            starts, widths = templates.widened(dense, rule)
-            may_match = widths <= widest
-            yield _attributed(templates.windows(starts[may_match], widths[may_match], shipped.value), rows)
+            texts, known = [text or "" for text in rows["text"].to_pylist()], fetch_filter()
+            brief = Templates([text if len(text) <= STEP_CHARS else None for text in texts], rule, known)
+            yield from (_attributed(some, rows) for some in brief.document_windows(shapes))
+            for number in (number for number, text in enumerate(texts) if len(text) > STEP_CHARS):
+                for some in Templates.long_document_windows(texts[number], rule, known, shapes):
+                    yield _attributed(some, rows[number : number + 1])
 
-    return map_texts(identified(docs, "text"), cut, f"doc_id bigint, text_hash bigint, {_WINDOW_SCHEMA}")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in regrouped(filter(len, windows_of(batches)), _WINDOWS_PER_BATCH):
+            yield from windows.combine_chunks().to_batches()
 
+    found = identified(docs, "text").mapInArrow(cut, f"doc_id bigint, text_hash bigint, {WINDOW_SCHEMA}")
+    document = f"struct({', '.join(IDENTITY)}) AS document"
+    return found.selectExpr(document, "window", "position AS doc_position", "slots AS doc_slots")
 
-def _shared_windows(items: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The windows that items have in common with a large ``family``, whose item of smallest id is its ``leader``.
 
-    In a family those windows lie equally far apart and repeat their slots alike, so a document matches them equally.
-    """
-    common = summarize(items, ["window"], items="count(DISTINCT item_hash)").where(f"items > {rule.family_size}")
-    windows = items.join(common, "window", "left_semi")
-    parts = "array_sort(collect_list(struct(position, window, slots.value AS fillers)))"
-    shapes = summarize(windows, ["item_id", "item_hash", "item_words"], parts=parts)
-    shapes = with_columns(shapes, fillers="flatten(parts.fillers)")
-    layout = "transform(parts, part -> array(part.position - parts[0].position, part.window))"
-    repeats = "transform(fillers, filler -> array_position(fillers, filler))"
-    members = with_columns(shapes, family=f"xxhash64({layout}, {repeats}, least(item_words, {rule.min_matched_words}))")
-    families = summarize(members, ["family"], leader="min(struct(item_id, item_hash)).item_hash", items="count(*)")
-    members = members.join(families.where(f"items > {rule.family_size}"), "family")
-    return windows.join(members.select("item_hash", "family", "leader"), "item_hash")
+def _matching_windows(found: DataFrame, families: DataFrame) -> DataFrame:
+    """Join the documents' windows with the rarest of each family, and then with its others where any of those met."""
+    sightings = summarize(found, ["window"], key_rows="count(*)")
+    rarest = families.where("is_rarest").join(sightings, "window")
+    first = join_by_key(found, rarest, "window", "document, doc_position", array_cells="3 * size(slots)")
+    wanted = first.select("document", "family_id").distinct().join(families.where("NOT is_rarest"), "family_id")
+    return first.unionByName(found.join(wanted, ["document", "window"]))
 
 
-def _matching_windows(found: DataFrame, items: DataFrame, shared: DataFrame, values: int) -> DataFrame:
-    """Join the documents' windows with those of the items, which hold about so many ``values``.
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
+    """One row per contaminated document and ``family_id``, with its ``matched_words`` and ``changed_slots``.
 
-    A shared passage would pair every document that holds it with its whole family. So it is joined once, as an item by
-    itself, and with a member only where the document also holds one of that member's own windows.
+    ``item_id`` is the family's smallest; :func:`family_members` has the others. Null and empty items match nothing.
     """
-
-    def side(windows: DataFrame) -> DataFrame:
-        return broadcast_if_small(windows.select(items.columns), values)
-
-    if shared.isEmpty():
-        return found.join(side(items), "window")
-    found = materialize(found, "document-windows")
-    own = found.join(side(items.join(shared, ["item_hash", "window"], "left_anti")), "window")
-    passages = found.join(side(with_columns(shared.where("item_hash = leader"), item_hash="family")), "window")
-    wanted = own.select("document", "item_hash").distinct().join(side(shared), "item_hash")
-    return own.unionByName(passages).unionByName(found.join(wanted, ["document", "window"]))
-
-
-def _sufficient_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
-    """The matches that contaminate a document, by the ``item_hash`` of a text or a family, and the shared windows."""
-    items = materialize(_item_windows(benchmark, rule), "benchmark-windows")
-    # Widening a document's window never gives an item that lacks literal words, so that item's width is cut as it is.
-    is_fixed = f"width <= {rule.window_words} OR width - size(slots) < {rule.min_literal_words}"
-    count, values, fixed_widths, widest = summarize(
-        items,
-        [],
-        windows="count(*)",
-        cells=f"coalesce(sum(7 + greatest({rule.window_words}, 2 * size(slots))), 0)",
-        fixed_widths=f"collect_set(width) FILTER (WHERE {is_fixed})",
-        widest="coalesce(max(width), 0)",
-    ).first()
-    found = _document_windows(docs, _bit_filter(items, count), fixed_widths, widest, rule)
-    document = f"struct({', '.join(IDENTITY)}) AS document"
-    found = found.selectExpr(document, "window", "position AS doc_position", "slots.value AS doc_values")
-    shared = materialize(_shared_windows(items, rule), "shared-windows")
-    matches = _matching_windows(found, items, shared, values).selectExpr(
+    items = _item_windows(benchmark, rule)
+    found = materialize(_document_windows(docs, items, rule), "document-windows")
+    filling = "struct(item.kind, item.value AS old, doc.value AS new, doc.short)"
+    pair = [*IDENTITY, "family_id", "item_id", "needed_words"]
+    matches = _matching_windows(found, _family_windows(items, rule).where("is_leader")).selectExpr(
         "document.*",
-        "item_id",
-        "item_hash",
-        "item_words",
-        "doc_position - position AS shift",
-        "size(slots) = 0 AS is_verbatim",
-        "sequence(position, position + width - 1) AS covered",
-        "zip_with(slots, doc_values, (slot, new) -> struct(slot.kind, slot.value AS old, new)) AS fillings",
+        *pair[len(IDENTITY) :],
+        "IF(size(slots) > 0, doc_position - position, NULL) AS shift",
+        "struct(first_word, end_word) AS span",
+        f"explode_outer(zip_with(slots, doc_slots, (item, doc) -> {filling})) AS filling",
     )
 
-    # All these sets are bounded by the length of one item and one document.
-    pair = [*IDENTITY, "item_id", "item_hash", "item_words"]
-    united = {name: f"array_distinct(flatten(collect_set({name})))" for name in ("covered", "fillings")}
-    alignments = summarize(matches, [*pair, "shift", "is_verbatim"], **united)
-    alignments = with_columns(alignments, names=f"filter(fillings, filling -> filling.kind = {Slot.NAME.value})")
-    repeats_agree = "size(array_distinct(fillings.old)) = size(fillings)"
-    names_stay_apart = "size(array_distinct(names.new)) = size(names)"
-    consistent = f"is_verbatim OR ({repeats_agree} AND {names_stay_apart})"
-    totals = summarize(alignments.where(consistent), pair, **united)
-    sufficient = totals.where(f"size(covered) >= least(item_words, {rule.min_matched_words})").selectExpr(
-        *IDENTITY,
-        "item_id",
-        "item_hash",
-        "CAST(size(covered) AS bigint) AS matched_words",
-        "CAST(size(filter(fillings, filling -> filling.old != filling.new)) AS bigint) AS changed_slots",
-    )
-    return sufficient, shared
-
+    def distinct(fillings: str, *fields: str) -> str:
+        key = ", ".join(f"f.{name}" for name in fields)
+        return f"size(array_distinct(transform({fillings}, f -> xxhash64({key}))))"
 
-def _ids_by_hash(benchmark: DataFrame, shared: DataFrame) -> DataFrame:
-    """The ``ids`` of all items that an ``item_hash`` stands for: those with one text, or the members of a family."""
-    items = benchmark.selectExpr("xxhash64(text) AS item_hash", "CAST(item_id AS bigint) AS item_id")
-    members = items.join(shared.select("item_hash", "family").distinct(), "item_hash").select("family", "item_id")
-    # The struct keeps a null id, which collect_set would skip.
-    return summarize(items.union(members), ["item_hash"], ids="collect_set(struct(item_id)).item_id")
+    # All these sets are bounded by the length of one item and one document. Verbatim windows have no fillings.
+    alignments = summarize(matches, [*pair, "shift"], spans="collect_set(span)", fillings="collect_set(filling)")
+    alignments = with_columns(alignments, names=f"filter(fillings, f -> f.kind = {Slot.NAME.value})")
+    repeats_agree = f"{distinct('fillings', 'old', 'short')} = {distinct('fillings', 'old')}"
+    names_stay_apart = f"{distinct('names', 'old', 'new')} = {distinct('names', 'new')}"
+    united = {name: f"flatten(collect_set(sort_array({name})))" for name in ("spans", "fillings")}
+    totals = summarize(alignments.where(f"{repeats_agree} AND {names_stay_apart}"), pair, **united)
 
+    # Going through the spans in order, this holds how far they reach and how many words they cover.
+    added = "greatest(s.end_word - greatest(s.first_word, so_far[0]), 0)"
+    extended = f"array(greatest(so_far[0], s.end_word), so_far[1] + {added})"
+    return with_columns(
+        totals,
+        matched_words=f"bigint(aggregate(sort_array(spans), array(0, 0), (so_far, s) -> {extended})[1])",
+        changed_slots=f"bigint({distinct('filter(fillings, f -> f.old != f.new)', 'old', 'new')})",
+    ).where("matched_words >= needed_words").drop("needed_words", *united)
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """One row per contaminated document and ``item_id``, with its ``matched_words`` and ``changed_slots``.
 
-    Items with equal texts count once, under their smallest id, and so does a family of items if a document holds only
-    what they share. Null and very short items match nothing.
-    """
-    sufficient, _ = _sufficient_matches(docs, benchmark, rule)
-    best = summarize(sufficient, [*IDENTITY, "item_id"], best=_LONGEST_MATCH)
-    return best.select(*IDENTITY, "item_id", "best.matched_words", "best.changed_slots")
+def family_members(benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
+    """Every ``family_id`` that a document can match, with each ``item_id`` that it stands for."""
+    families = _family_windows(_item_windows(benchmark, rule), rule).select("family_id", "item_hash").distinct()
+    ids = benchmark.selectExpr("xxhash64(text) AS item_hash", "CAST(item_id AS bigint) AS item_id")
+    return families.join(ids, "item_hash").select("family_id", "item_id").distinct()
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Every row's ``doc_id``, whether it is ``contaminated``, its longest match, and the sorted ``item_ids`` of all.
-
-    Ties for the longest go to the smaller item id. The list names every item, also of those with equal texts or a
-    shared passage, and a null id last.
+    """Every row's ``doc_id``, whether it is ``contaminated``, its longest match, and the sorted ``family_ids`` of all.
 
-    Null and empty texts are clean, and so is everything if the benchmark is empty. Repeated rows and null ids pass
-    through; other columns are ignored.
+    Ties for the longest go to the smaller item id. Null and empty texts are clean, and so is everything if the
+    benchmark is empty. A long text is read whole, in overlapping stretches. Repeated rows and null ids pass through,
+    other columns are ignored, and an empty table gives no rows.
     """
-    matches, shared = _sufficient_matches(docs, benchmark, rule)
-    matches = matches.join(_ids_by_hash(benchmark, shared), "item_hash")
-    item_ids = "array_sort(array_distinct(flatten(collect_list(ids))))"
-    best = summarize(matches, IDENTITY, best=_LONGEST_MATCH, item_ids=item_ids)
-    best = best.selectExpr("doc_id AS id", "text_hash AS hash", "best.*", "item_ids").drop("order")
-    best = materialize(best, "contaminated")
-    values = summarize(best, [], cells=f"coalesce(sum({len(best.columns)} + size(item_ids)), 0)").first().cells
-    best = broadcast_if_small(best, values)
-    rows = identified(docs)
+    matches = benchmark_matches(docs, benchmark, rule)
+    best = summarize(matches, IDENTITY, best=_LONGEST_MATCH, family_ids="sort_array(collect_set(family_id))")
+    best = best.selectExpr("doc_id AS id", "text_hash AS hash", "best.*", "family_ids").drop("order")
+    rows, best = identified(docs), materialize(best, "contaminated")
     return rows.join(best, rows.doc_id.eqNullSafe(best.id) & (rows.text_hash == best["hash"]), "left").selectExpr(
         "doc_id",
         "hash IS NOT NULL AS contaminated",
         "item_id",
         "coalesce(matched_words, 0) AS matched_words",
         "coalesce(changed_slots, 0) AS changed_slots",
-        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(family_ids, array()) AS family_ids",
     )
 
 

@@ -1,10 +1,14 @@
 """The questions are made up for the tests."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from panelspark.llm.decontamination import TemplateRule, benchmark_matches, drop_contaminated, flag_contamination
+from panelspark.llm.bloom import BloomFilter
+from panelspark.llm.decontamination import benchmark_matches, drop_contaminated, family_members, flag_contamination
+from panelspark.llm.templates import TemplateRule, Templates, WindowShapes
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame
 
@@ -26,6 +30,15 @@ CASES = {
 }
 
 
+def with_item_ids(docs, benchmark, rule: TemplateRule = TemplateRule()) -> list[tuple]:
+    """The flags, with the ids of all the members in place of the matched families."""
+    members = defaultdict(set)
+    for family_id, item_id in family_members(benchmark, rule).collect():
+        members[family_id].add(item_id)
+    flags = flag_contamination(docs, benchmark, rule).collect()
+    return [(*row[:-1], frozenset().union(*map(members.get, row.family_ids))) for row in flags]
+
+
 @pytest.fixture(scope="module")
 def benchmark():
     rows = [(2, QUESTION), *[(1, QUESTION)] * 2, (3, BRIEF), (4, "yes or no"), (5, None), (None, prose(5, 20))]
@@ -35,14 +48,14 @@ def benchmark():
 @pytest.fixture(scope="module")
 def flags(benchmark):
     docs = documents([(n, f"{prose(n + 10)} {text} {prose(n + 50)}") for n, (text, _) in enumerate(CASES.values())])
-    return dict(zip(CASES, sorted(flag_contamination(docs, benchmark).collect())))
+    return dict(zip(CASES, sorted(with_item_ids(docs, benchmark))))
 
 
 @pytest.mark.parametrize("case", CASES)
 def test_an_item_inside_a_document(flags, case):
     match = CASES[case][1]
-    equal_texts = {1: [1, 2], 3: [3]}
-    assert flags[case][1:] == ((True, *match, equal_texts[match[0]]) if match else (False, None, 0, 0, []))
+    equal_texts = {1: {1, 2}, 3: {3}}
+    assert flags[case][1:] == ((True, *match, equal_texts[match[0]]) if match else (False, None, 0, 0, set()))
 
 
 def test_odd_rows(benchmark):
@@ -69,11 +82,8 @@ def test_a_shared_passage_is_joined_once_and_gives_the_verdicts_of_the_full_join
     ]
     texts = [(1, instruction), (2, items[7][1]), (3, opening), (None, f"{opening} {prose(50, 3)}"), (5, QUESTION)]
     docs, benchmark = documents([*texts, (6, CASES["with two names made one"][0])]), frame(items, ITEMS)
-
-    def verdicts(rule: TemplateRule) -> Counter:
-        return Counter((*row[:-1], tuple(row.item_ids)) for row in flag_contamination(docs, benchmark, rule).collect())
-
-    assert verdicts(TemplateRule()) == verdicts(TemplateRule(family_size=len(items)))
+    one_by_one = with_item_ids(docs, benchmark, TemplateRule(family_size=len(items)))
+    assert Counter(with_item_ids(docs, benchmark)) == Counter(one_by_one)
     matches = benchmark_matches(docs, benchmark).select("doc_id", "item_id", "matched_words").collect()
     assert Counter(matches) == Counter([(1, 0, 15), (2, 0, 15), (2, 7, 27), (None, 50, 13), (5, 80, 24)])
 
@@ -143,5 +153,99 @@ def test_every_item_of_an_answer_sheet_is_listed():
     items = [(9, QUESTION), (3, BRIEF), (7, prose(7, 15)), (8, prose(8, 15)), (None, prose(5, 20))]
     sheet = f"{QUESTION} {prose(1)} {prose(7, 15)} {BRIEF} {prose(2)} {BRIEF}"
     docs = documents([(1, sheet), (2, prose(3)), (3, f"{prose(5, 20)} {QUESTION}")])
-    rows = flag_contamination(docs, frame(items, ITEMS)).select("doc_id", "item_id", "item_ids")
-    assert sorted(rows.collect()) == [(1, 9, [3, 7, 9]), (2, None, []), (3, 9, [9, None])]
+    rows = sorted((row[0], row[2], row[-1]) for row in with_item_ids(docs, frame(items, ITEMS)))
+    assert rows == [(1, 9, {3, 7, 9}), (2, None, set()), (3, 9, {9, None})]
+
+
+def test_short_items_other_scripts_and_parameters_of_several_words():
+    apples = "小明有{}个苹果，他给了妹妹{}个，又从商店买了一些，请问他现在还剩多少个苹果？"
+    items = ["Who wrote Pride and Prejudice?", apples.format(15, 3), RACE.format("Tom", 5, 30, "Ann", 8, 45), QUESTION]
+    cases = {
+        "five words": ("who wrote pride and prejudice", (0, 5, 0)),
+        "five words with other names": ("Who wrote War and Peace?", None),
+        "without spaces": (f"题目{items[1]}答案", (1, 34, 0)),
+        "without spaces and with other numbers": (apples.format("二十七", 4), (1, 34, 2)),
+        "a phrase without spaces": ("请问他现在还剩多少个苹果？又从商店买了一些", None),
+        "units on their numbers": (RACE.replace(" km", "km").format("Bob", 7, 40, "Eve", 9, 50), (2, 18, 6)),
+        "several words": (RACE.format("Mary Jane", "two hundred", "forty-five", "Jean-Luc", 9, "3:30"), (2, 18, 6)),
+        "a capital before a name": ("Yesterday " + TEMPLATE.format("Bo", "Li", 3, "km", "Bo", "Li"), (3, 24, 5)),
+    }
+    assert matches_by_case(cases, items) == {case: match for case, (_, match) in cases.items()}
+
+
+def test_a_mere_phrase_matches_only_a_document_that_says_nothing_else(benchmark):
+    docs = documents([(1, "Yes, or no?"), (2, "Say yes or no.")])
+    assert benchmark_matches(docs, benchmark).select("doc_id", "item_id").collect() == [(1, 4)]
+
+
+def test_the_windows_of_an_item_grow_linearly_with_a_run_of_slots():
+    for count in (500, 4000):
+        windows = Templates([MEAN.format(numbers(0, count))], TemplateRule()).item_windows()
+        assert sum(len(some["slots"].flatten()) for some in windows) < 25 * count
+
+
+def random_words(chance: random.Random, count: int, like: list[str] | None = None) -> list[str]:
+    """Few distinct words, so that items overlap, or the words ``like`` some others with new values in their slots."""
+    kinds = [["x", "y", "z", "w"], ["1", "2", "3"], ["Al1", "Bo", "Cy", "Di"], ["km", "kg"]]
+    if like is None:
+        return [chance.choice(kind) for kind in chance.choices(kinds, [chance.choice([3, 9]), 2, 1, 1], k=count)]
+    renamed = {old: new for kind in kinds[1:] for old, new in zip(kind, chance.sample(kind, len(kind)))}
+    slips = {old: chance.choice(kind) for kind in kinds for old in kind}
+    return [slips[word] if chance.random() < 0.05 else renamed.get(word, word) for word in like]
+
+
+def plain_matched_words(item: list[str], doc: list[str]) -> int:
+    """Try every window of the item at every place in the document."""
+
+    def tokens(words: list[str]) -> list[tuple[str, list[int], tuple[str, ...]]]:
+        found = []
+        for place, word in enumerate(words):
+            kind = "NUMBER" if word.isdigit() else "NAME" if word.istitle() else "UNIT" if word[0] == "k" else word
+            continues = kind in ("NAME", "UNIT") and found and found[-1][0] == kind
+            _, places, value = found.pop() if continues else (kind, [], ())
+            found.append((kind, [*places, place], (*value, word)))
+        return found
+
+    def literals(start: int, end: int) -> int:
+        return sum(kind.islower() for kind, _, _ in own[start:end])
+
+    own, other, windows = tokens(item), tokens(doc), set()
+    for start in range(len(own) - 7):
+        windows.update([(start, end) for end in range(start + 8, len(own) + 1) if literals(start, end) >= 4][:1])
+        windows.update([(first, start + 8) for first in range(start + 1) if literals(first, start + 8) >= 4][-1:])
+    if len(own) >= 6 and literals(0, len(own)) and not windows:
+        windows.add((0, len(own)))
+    passages = {tuple(doc[start : start + 8]) for start in range(len(doc))}
+    covered = {n + step for n in range(len(item) - 7) if tuple(item[n : n + 8]) in passages for step in range(8)}
+    windows = {(start, end) for start, end in windows if literals(start, end) < end - start}
+    for shift in range(-len(own), len(other)):
+        agree = [0 <= n + shift < len(other) and own[n][0] == other[n + shift][0] for n in range(len(own))]
+        aligned = {n for start, end in windows if all(agree[start:end]) for n in range(start, end)}
+        pairs = {(own[n][0], own[n][2], other[n + shift][2]) for n in aligned}
+        repeats = {(old, new[-1] if kind == "NAME" else new) for kind, old, new in pairs}
+        names = [new for kind, _, new in pairs if kind == "NAME"]
+        if len(repeats) == len(dict(repeats)) and len(names) == len(set(names)):
+            covered.update(place for n in aligned for place in own[n][1])
+    return len(covered)
+
+
+def test_matches_of_random_items_equal_those_of_a_plain_matcher_even_in_shuffled_joins(nothing_is_broadcast):
+    chance = random.Random(0)
+    items = [random_words(chance, chance.randint(8, 24)) for _ in range(40)]
+    docs = [random_words(chance, 4) + random_words(chance, 0, item) + random_words(chance, 3) for item in items * 3]
+    counts = {(d, i): plain_matched_words(item, doc) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    expected = {pair: count for pair, count in counts.items() if count >= min(13, len(items[pair[1]]))}
+    texts = (list(enumerate(map(" ".join, rows))) for rows in (docs, items))
+    found = benchmark_matches(documents(next(texts)), frame(next(texts), ITEMS)).collect()
+    assert {(row.doc_id, row.item_id): row.matched_words for row in found} == expected and 40 < len(expected) < 110
+
+
+def test_stretches_of_a_long_text_give_the_windows_of_the_whole():
+    text, rule = " ".join(random_words(random.Random(1), 900)), TemplateRule()
+    shapes, everything = WindowShapes([5, 8], [8, 11], 20), BloomFilter(np.array([-1]))
+
+    def distinct(batches) -> set[str]:
+        return {str(row) for some in batches for row in some.select(["window", "position", "slots"]).to_pylist()}
+
+    stretches = Templates.long_document_windows(text, rule, everything, shapes, step=70)
+    assert distinct(stretches) == distinct(Templates([text], rule, everything).document_windows(shapes))
