@@ -3,20 +3,30 @@
 A line that one site repeats a million times is that site's own text, but one that turns up on many unrelated sites is a
 cookie notice or a licence. Every line hash gets a HyperLogLog sketch of its sites. Sketches merge by aggregation, so
 the most common line costs one small sketch per task. Only lines whose estimate is too near the threshold to trust are
-counted exactly. Everything runs in the JVM, and only hashes are shuffled to find the lines.
+counted exactly. Only hashes are shuffled to find the lines, and their set goes to the tasks, which cut them in place.
 """
 
 import math
+import uuid
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.frames import broadcast_if_small, quoted, require_columns, summarize
-from panelspark.llm.documents import IDENTITY, identified, same_document, sized
+from panelspark.functions.frames import empty_frame, quoted, require_columns, summarize, with_columns
+from panelspark.functions.series import Series
+from panelspark.llm.arrays import from_lists, positions_in, to_lists
+from panelspark.llm.documents import IDENTITY, identified, same_document, screen_documents
+from panelspark.llm.joins import join_by_key
+from panelspark.llm.shipping import ship
 from panelspark.sources.scratch import materialize
 
-_BLANKS = r"' \t\r'"
+_TRIMMED_LINES = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r'))"
+
+# One number for a line in one document.
+_SIGHTING = "line_hash ^ xxhash64(doc_id, text_hash)"
 
 
 @dataclass(frozen=True)
@@ -24,13 +34,20 @@ class SpreadRule:
     """A line on ``min_sites`` or more sites is boilerplate. A sketch has ``2 ** sketch_bits`` registers.
 
     Every line of a widely syndicated article is boilerplate by that measure, so no copy of it would be left. With
-    ``spare_syndicated``, a text that several sites carry whole and that would be emptied stays under its smallest id.
+    ``spare_syndicated``, such a line stays in one document, with the unbroken passage around it: where that passage is
+    longest, and then under the smallest id. This covers documents that would lose ``min_spared_chars``, whatever else
+    they hold, and shorter texts that several sites carry with nothing else.
+
+    Up to ``max_shipped_lines`` hashes go to every task. Beyond that, the documents that lose a line are joined with
+    their cuts, which gives the same result.
     """
 
     min_sites: int = 10
     site_column: str = "source"
     sketch_bits: int = 10
     spare_syndicated: bool = False
+    min_spared_chars: int = 250
+    max_shipped_lines: int = 16_000_000
 
     @property
     def margin(self) -> float:
@@ -39,45 +56,67 @@ class SpreadRule:
 
 
 def hashed_lines(docs: DataFrame, rule: SpreadRule = SpreadRule()) -> DataFrame:
-    """One row per line that is not blank: its document, its ``position``, and hashes of its text and its site."""
+    """One row per line that is not blank: its document, its ``position``, and hashes of its text and its site.
+
+    For sparing passages, it also has its ``length``, and its ``number`` among the document's ``line_count`` such lines.
+    """
     require_columns(docs, [rule.site_column], "documents")
     site = quoted(rule.site_column)
+    placed = f"filter(transform({_TRIMMED_LINES}, (line, position) -> struct(line, position)), own -> own.line != '')"
     texts = identified(docs, f"IF({site} IS NULL, NULL, xxhash64({site})) AS site", "text")
-    lines = texts.selectExpr(*IDENTITY, "site", r"posexplode(split(text, '\n')) AS (position, line)")
-    trimmed = lines.selectExpr(*IDENTITY, "site", "position", f"btrim(line, {_BLANKS}) AS line").where("line != ''")
-    return trimmed.selectExpr(*IDENTITY, "site", "position", "xxhash64(line) AS line_hash")
+    lines = with_columns(with_columns(texts, lines=placed), line_count="size(lines)")
+    lines = lines.selectExpr(*IDENTITY, "site", "line_count", "posexplode(lines) AS (number, own)")
+    for_sparing = ["char_length(own.line) AS length", "number", "line_count"] if rule.spare_syndicated else []
+    return lines.selectExpr(*IDENTITY, "site", "own.position", "xxhash64(own.line) AS line_hash", *for_sparing)
 
 
 def widespread_lines(lines: DataFrame, rule: SpreadRule = SpreadRule()) -> DataFrame:
-    """The ``line_hash`` of all boilerplate, with its number of ``sites`` and whether that ``is_exact``."""
-    placed = lines.where("site IS NOT NULL").select("line_hash", "site")
-    estimates = summarize(placed, ["line_hash"], sites=f"hll_sketch_estimate(hll_sketch_agg(site, {rule.sketch_bits}))")
+    """The ``line_hash`` of all boilerplate, its ``key_rows``, its number of ``sites`` and whether that ``is_exact``."""
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(site, {rule.sketch_bits}))"
+    estimates = summarize(lines, ["line_hash"], key_rows="count(*)", sites=estimate)
     candidates = materialize(estimates.where(f"sites >= {rule.min_sites - rule.margin}"), "line-spread")
     is_certain = f"sites > {rule.min_sites + rule.margin}"
-    doubtful = candidates.where(f"NOT {is_certain}").select("line_hash")
-    sightings = placed.join(broadcast_if_small(doubtful, doubtful.count()), "line_hash", "left_semi")
-    counted = summarize(sightings, ["line_hash"], sites="count(DISTINCT site)").where(f"sites >= {rule.min_sites}")
+    doubtful = candidates.where(f"NOT {is_certain}").select("line_hash", "key_rows")
+    sightings = join_by_key(lines, doubtful, "line_hash", spread_by="doc_id, position")
+    counted = summarize(sightings, ["line_hash"], key_rows="count(*)", sites="count(DISTINCT site)")
     certain = candidates.where(is_certain).selectExpr("*", "false AS is_exact")
-    return certain.union(counted.selectExpr("*", "true AS is_exact"))
+    return certain.union(counted.where(f"sites >= {rule.min_sites}").selectExpr("*", "true AS is_exact"))
+
+
+def _spared(shared: DataFrame, rule: SpreadRule) -> DataFrame:
+    """Of all occurrences of boilerplate, each ``sighting`` that lies in a passage which some line has chosen."""
+    once = summarize(shared, [*IDENTITY, "number", "line_count", "line_hash", "length"], site="min(site)")
+    document, passage = Series(IDENTITY, "number"), Series((*IDENTITY, "passage"), "number")
+    lines = with_columns(once, passage=f"number - {document.row_number()}", lost=document.whole("sum(length)"))
+    is_long, is_whole = f"lost >= {rule.min_spared_chars}", f"{passage.whole('count(*)')} = line_count"
+    lines = with_columns(lines, unbroken=passage.whole("sum(length)"), is_whole=is_whole)
+    lines = with_columns(lines.where(f"{is_long} OR is_whole"), passage=f"xxhash64({', '.join(passage.keys)})")
+    lines = materialize(lines, "passages")
+    choices = summarize(
+        lines,
+        ["line_hash"],
+        passage="min_by(passage, struct(-unbroken, doc_id IS NULL, doc_id, text_hash, number))",
+        is_syndicated=f"max({is_long}) OR min(site) != max(site)",
+    )
+    chosen = choices.where("is_syndicated").select("passage")
+    return lines.join(chosen, "passage", "left_semi").selectExpr(f"{_SIGHTING} AS sighting")
 
 
-def _cuts(lines: DataFrame, rule: SpreadRule) -> DataFrame:
-    """The ``positions`` of the lines to remove, for each document that loses any."""
-    boilerplate = sized(widespread_lines(lines, rule).selectExpr("line_hash", "true AS goes"), "boilerplate")
-    if not rule.spare_syndicated:
-        return summarize(lines.join(boilerplate, "line_hash"), IDENTITY, positions="collect_set(position)")
+def _positions_in_place(boilerplate: DataFrame, spared: DataFrame) -> Column:
+    """The positions of a document's lines that go, from sorted sets in the task. Only hashes reach Python."""
+    sets = [np.sort(table.toArrow()[0].to_numpy()) for table in (boilerplate, spared)]
+    fetch_sets = ship(boilerplate.sparkSession, sets)
 
-    cuts = summarize(
-        lines.join(boilerplate, "line_hash", "left"),
-        IDENTITY,
-        positions="collect_set(position) FILTER (WHERE goes)",
-        is_emptied="count(goes) = count(*)",
-        site="min(site)",
-    )
-    cuts = materialize(cuts.where("size(positions) > 0"), "proposed-cuts")
-    texts = summarize(cuts.where("is_emptied"), ["text_hash"], first_id="min(doc_id)", spared="min(site) != max(site)")
-    marked = cuts.join(sized(texts.where("spared"), "syndicated-texts"), "text_hash", "left")
-    return marked.where("spared IS NULL OR NOT doc_id <=> first_id").select(*IDENTITY, "positions")
+    @F.arrow_udf("array<int>")
+    def positions(documents: pa.Array, lines: pa.Array) -> pa.Array:
+        (hashes, offsets), (going, staying) = from_lists(lines), fetch_sets()
+        found = np.flatnonzero(positions_in(going, hashes) >= 0)
+        owners = offsets.searchsorted(found, "right") - 1
+        goes = positions_in(staying, hashes[found] ^ documents.to_numpy()[owners]) < 0
+        return to_lists((found - offsets[owners])[goes].astype(np.int32), found[goes].searchsorted(offsets))
+
+    identity = F.expr("xxhash64(CAST(doc_id AS bigint), xxhash64(text))")
+    return positions(identity, F.expr(f"transform({_TRIMMED_LINES}, line -> xxhash64(line))"))
 
 
 def _without_lines(text: Column, positions: Column) -> Column:
@@ -95,19 +134,36 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), count_a
     Lines end at line feeds and compare without the spaces, tabs and carriage returns around them. Blank lines stay, a
     null text stays null, and a text of nothing but boilerplate becomes empty unless the rule spares it. A null site
     counts as no site, though its documents are cleaned too. Repeated rows add no site and all stay. ``count_as`` names
-    a column, new or replaced, for the number of lines removed.
+    a column, new or replaced, for the number of lines removed. A text of any length counts whole, and an empty table
+    gives no rows.
     """
+
+    def cleaned(rows: DataFrame, source: DataFrame, positions: Column) -> DataFrame:
+        columns = {name: source[quoted(name)] for name in docs.columns}
+        removed = F.coalesce(F.array_size(positions), F.lit(0))
+        columns["text"] = F.when(removed == 0, source["text"]).otherwise(_without_lines(source["text"], positions))
+        if count_as:
+            columns[count_as] = removed.cast("bigint")
+        return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+    def occurrences() -> DataFrame:
+        return join_by_key(lines, boilerplate, "line_hash", spread_by="doc_id, position")
+
     lines = materialize(hashed_lines(docs, rule), "line-hashes")
-    cuts = materialize(_cuts(lines, rule), "line-cuts")
-    cells = summarize(cuts, [], cells="coalesce(sum(3 + size(positions)), 0)").first().cells
-
-    cleaned = _without_lines(docs["text"], cuts["positions"])
-    columns = {name: docs[quoted(name)] for name in docs.columns}
-    columns["text"] = F.when(cuts["positions"].isNull(), docs["text"]).otherwise(cleaned)
-    if count_as:
-        columns[count_as] = F.coalesce(F.array_size(cuts["positions"]), F.lit(0)).cast("bigint")
-    joined = docs.join(broadcast_if_small(cuts, cells), same_document(docs, cuts), "left")
-    return joined.select(*(column.alias(name) for name, column in columns.items()))
+    boilerplate = materialize(widespread_lines(lines, rule).select("line_hash", "key_rows"), "boilerplate")
+    spared = empty_frame(docs.sparkSession, "sighting bigint")
+    if rule.spare_syndicated:
+        spared = materialize(_spared(occurrences(), rule), "spared-lines")
+    if boilerplate.count() + spared.count() <= rule.max_shipped_lines:
+        unused = f"positions_{uuid.uuid4().hex}"
+        marked = docs.withColumn(unused, _positions_in_place(boilerplate.select("line_hash"), spared))
+        return cleaned(marked, marked, marked[unused])
+
+    going = with_columns(occurrences(), sighting=_SIGHTING).join(spared, "sighting", "left_anti")
+    cuts = summarize(going, IDENTITY, positions="collect_set(position)")
+    untouched, suspects, cuts = screen_documents(docs, cuts, array_cells="size(positions)")
+    touched = cleaned(suspects.join(cuts, same_document(suspects, cuts), "left"), suspects, cuts["positions"])
+    return touched.union(cleaned(untouched, untouched, F.lit(None).cast("array<int>")))
 
 
 # The same result by exact counting, in DuckDB's dialect and for the default rule.

@@ -1,7 +1,12 @@
+import random
+import re
 from collections import Counter
 
+import pytest
+
 from panelspark.llm.line_dedup import SpreadRule, hashed_lines, remove_boilerplate, widespread_lines
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from panelspark.sources.scratch import materialize
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
 def test_coarse_sketches_still_give_the_exact_set_of_lines(spark):
@@ -40,3 +45,39 @@ def test_one_copy_of_a_syndicated_text_can_be_spared():
     cleaned = remove_boilerplate(docs, SpreadRule(min_sites=3, spare_syndicated=True))
     expected = [*(row[:2] for row in odd_rows()), *((row[0], text) for row, text in changed)]
     assert Counter(cleaned.select("doc_id", "text").collect()) == Counter(expected)
+
+
+def plainly_cleaned(rows: list[tuple], min_sites: int) -> list[tuple[int, str]]:
+    sightings = {(line.strip(" \t\r"), site) for _, text, _, site in rows for line in text.split("\n") if site}
+    sites = Counter(line for line, _ in sightings if line)
+    kept = ([line for line in row[1].split("\n") if sites[line.strip(" \t\r")] < min_sites] for row in rows)
+    return list(enumerate(map("\n".join, kept)))
+
+
+@pytest.mark.parametrize("max_shipped_lines", [0, 1000], ids=["joined", "in place"])
+def test_random_texts_lose_the_lines_that_plain_counting_finds(nothing_is_broadcast, max_shipped_lines):
+    chance, lines = random.Random(0), [f"{' ' * (n % 2)}{n // 2 or ''}" for n in range(400)]
+    rows = [(n, "\n".join(chance.choices(lines, k=n % 7)), "aa", chance.choice([*"abcdef", None])) for n in range(300)]
+    rule = SpreadRule(min_sites=4, max_shipped_lines=max_shipped_lines)
+    cleaned = remove_boilerplate(with_clashing_columns(documents(rows)), rule)
+    assert sorted(cleaned.select("doc_id", "text").collect()) == plainly_cleaned(rows, 4)
+
+
+@pytest.mark.parametrize("max_shipped_lines", [0, 1000], ids=["joined", "in place"])
+def test_a_story_under_many_bylines_stays_whole_exactly_once(max_shipped_lines):
+    story = "\n\n".join(prose(n, 12) for n in range(20))
+    rows = [(n, f"By writer {n}\n{story}", "aa", f"site {n}") for n in range(1, 13)]
+    quoting = (0, "\n".join(["Elsewhere:", *(prose(n, 12) for n in range(5))]), "aa", "digest")
+    rule = SpreadRule(spare_syndicated=True, max_shipped_lines=max_shipped_lines)
+    texts = [row.text.strip() for row in sorted(remove_boilerplate(documents([*rows, quoting]), rule).collect())]
+    assert texts == ["Elsewhere:", f"By writer 1\n{story}", *(f"By writer {n}" for n in range(2, 13))]
+
+
+def test_no_text_is_shuffled_however_many_documents_lose_a_line(nothing_is_broadcast, capsys):
+    docs = materialize(documents([(n, f"Cookies\n{n}", "aa", str(n)) for n in range(30)]), "documents")
+    remove_boilerplate(docs).explain()
+    assert not re.search("Exchange|Join", capsys.readouterr().out)
+
+
+def test_an_empty_table_gives_no_rows():
+    assert remove_boilerplate(documents([]), SpreadRule(spare_syndicated=True)).collect() == []
