@@ -13,33 +13,45 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelspark.functions.frames import require_columns, summarize, with_columns
+from panelspark.functions.frames import broadcast_if_small, require_columns, summarize, with_columns
 from panelspark.llm.arrays import concat_ranges, text_slices
 from panelspark.llm.documents import identified, without
-from panelspark.llm.shipping import map_texts, ship
-from panelspark.llm.words import characters, code_points
+from panelspark.llm.shipping import ship
+from panelspark.llm.words import characters, code_points, text_pieces
+from panelspark.sources.scratch import materialize
 
 UNDETERMINED = "und"
-MAX_PROFILE_ENTRIES = 2_000_000
 
 _SPACE = ord(" ")
 _POINT_BITS = 21
 
 
-def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text's lower-cased, space-padded words in ascending order, and their counts.
-
-    An n-gram is its code points packed into one integer. Everything but letters separates words.
-    """
-    points = code_points(f" {text.lower()} ")
+def _count_piece(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that end at any code point but the first two."""
     is_letter = np.char.isalpha(characters(points))
     points = np.where(is_letter, points, _SPACE).astype(np.int64)
     pairs = points[:-1] << _POINT_BITS | points[1:]
     triples = pairs[:-1] << _POINT_BITS | points[2:]
-    ngrams = [points[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]]
+    ngrams = [points[2:][is_letter[2:]], pairs[1:][is_letter[1:-1] | is_letter[2:]], triples[is_letter[1:-1]]]
     return np.unique(np.concatenate(ngrams), return_counts=True)
 
 
+def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a text's lower-cased, space-padded words in ascending order, and their counts.
+
+    An n-gram is its code points packed into one integer. Everything but letters separates words. A long text is
+    counted piece by piece.
+    """
+    stretch, ngrams, counts = "  ", None, None
+    for piece in text_pieces(f"{text} "):
+        more, uses = _count_piece(code_points(stretch := stretch[-2:] + piece.lower()))
+        if ngrams is not None:
+            more, places = np.unique(np.append(ngrams, more), return_inverse=True)
+            uses = np.bincount(places, np.append(counts, uses)).astype(np.int64)
+        ngrams, counts = more, uses
+    return ngrams, counts
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
     """All profiles' entries in the order of their ``ngrams``, each with the number of its language and its rank."""
@@ -63,11 +75,12 @@ class LanguageProfiles:
         return self.languages[saved.argmax()], float(saved.max() / (self.length * len(profile)))
 
 
-def fit_profiles(examples: DataFrame, length: int = 1000) -> LanguageProfiles:
+def fit_profiles(examples: DataFrame, length: int = 1000, max_entries: int = 2_000_000) -> LanguageProfiles:
     """Learn a profile for every ``lang`` from all of its texts; rows with a null in either column teach nothing.
 
     Tasks add up their own counts first, so a dominant language shuffles no more than a rare one. Equally frequent
-    n-grams rank by length, then by code point.
+    n-grams rank by length, then by code point. An empty table gives no profiles. They go to every task, so fitting
+    fails if all together have over ``max_entries`` n-grams, which by default allows two thousand languages.
     """
     require_columns(examples, ["lang", "text"], "language examples")
 
@@ -81,12 +94,12 @@ def fit_profiles(examples: DataFrame, length: int = 1000) -> LanguageProfiles:
                 names = pa.repeat(pa.scalar(language, rows["lang"].type), len(ngrams))
                 yield pa.record_batch({"lang": names, "ngram": ngrams, "uses": counts})
 
-    counts = map_texts(examples.select("lang", "text").dropna(), count, "lang string, ngram bigint, uses bigint")
+    counts = examples.select("lang", "text").dropna().mapInArrow(count, "lang string, ngram bigint, uses bigint")
     totals = summarize(counts, ["lang", "ngram"], uses="sum(uses)")
     ranked = with_columns(totals, rank="row_number() OVER (PARTITION BY lang ORDER BY uses DESC, ngram)")
-    entries = ranked.where(f"rank <= {length}").limit(MAX_PROFILE_ENTRIES + 1).toArrow().sort_by("ngram")
-    if len(entries) > MAX_PROFILE_ENTRIES:
-        raise ValueError(f"The profiles exceed {MAX_PROFILE_ENTRIES} entries. Does lang really hold languages?")
+    entries = ranked.where(f"rank <= {length}").limit(max_entries + 1).toArrow().sort_by("ngram")
+    if len(entries) > max_entries:
+        raise ValueError(f"The profiles exceed max_entries of {max_entries}. Does lang really hold languages?")
     languages, numbers = np.unique(entries["lang"].to_numpy(), return_inverse=True)
     ranks = entries["rank"].to_numpy() - 1
     return LanguageProfiles(tuple(languages), length, entries["ngram"].to_numpy(), numbers, ranks)
@@ -96,9 +109,14 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, document_len
     """Every row's ``doc_id``, ``text_hash``, ``lang_pred`` and ``score`` from 0 to 1, from its whole text alone.
 
     A null text, one without letters, and any text when there are no profiles is ``und`` with score 0. Equally near
-    languages tie in favour of the first by name. Repeated rows and null ids pass through; other columns are ignored.
+    languages tie in favour of the first by name. A long text is counted in pieces. Repeated rows and null ids pass
+    through, other columns are ignored, and an empty table gives no rows.
     """
-    fetch_profiles = ship(docs.sparkSession, profiles)
+    return _with_languages(identified(docs, "text"), profiles, document_length)
+
+
+def _with_languages(texts: DataFrame, profiles: LanguageProfiles, document_length: int = 300) -> DataFrame:
+    fetch_profiles = ship(texts.sparkSession, profiles)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = fetch_profiles()
@@ -107,15 +125,22 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, document_len
             found = rows.drop_columns("text").append_column("lang_pred", pa.array(languages, rows["text"].type))
             yield found.append_column("score", pa.array(scores))
 
-    schema = "doc_id bigint, text_hash bigint, lang_pred string, score double"
-    return map_texts(identified(docs, "text"), identify, schema)
+    return texts.mapInArrow(identify, f"{texts.drop('text').schema.toDDL()}, lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.2) -> DataFrame:
-    """The rows, with all their columns, whose text resembles some language by ``min_score``.
+def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_share: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text resembles its nearest language as its tagged texts do.
 
+    A text's score must reach ``min_share`` of the median among the texts that are rightly tagged with that ``lang``,
+    or among all that resemble it if none is. Random letters, encoded data and other languages score about a third.
     Texts without letters always go. Without profiles there is nothing to judge the others by, and they stay.
     """
     if not profiles.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    return without(docs, identify_languages(docs, profiles).where(f"score = 0 OR score < {min_score}"))
+    tag = "lang" if "lang" in docs.columns else "string(NULL) AS lang"
+    scores = materialize(_with_languages(identified(docs, tag, "text"), profiles), "language-scores")
+    # Rounding leaves the median a thousand distinct values to count.
+    median = "percentile(round(score, 3), 0.5)"
+    limits = summarize(scores, ["lang_pred"], usual=f"coalesce({median} FILTER (WHERE lang = lang_pred), {median})")
+    judged = scores.join(broadcast_if_small(limits, 2 * len(profiles.languages)), "lang_pred")
+    return without(docs, judged.where(f"score = 0 OR score < {min_share} * usual"))
