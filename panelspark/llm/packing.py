@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 
 from panelspark.functions.frames import quoted, require_columns, summarize
 from panelspark.llm.arrays import from_lists, offsets_of, text_slices, to_lists
-from panelspark.llm.shipping import map_texts
 from panelspark.llm.tokenization import SLICE_BYTES, TextEncoder, ship_tokenizer
 
 _PIECE_SCHEMA = (
@@ -56,12 +55,13 @@ def place_pieces(
 ) -> list[list[Placement]]:
     """The contents of each sequence. Every piece must fit an empty sequence; ties go to the earlier piece.
 
-    If no piece fits a gap of over ``max_padding`` tokens, the longest one is cut to fill it.
+    If no piece fits a gap of over ``max_padding`` tokens, the longest one is cut to fill it. Once the limit on
+    segments has left such a gap, sequences that would have one end at a power of two, at which they need no padding.
     """
     if lengths.max(initial=0) > limits.tokens or loss_tokens.max(initial=0) > limits.loss_tokens:
         raise ValueError(f"A piece exceeds {limits}.")
     left, loss_left = lengths.astype(float), loss_tokens.astype(float)
-    sequences = []
+    sequences, has_run_out = [], False
     while left.any():
         room, loss_room, members = limits.tokens, limits.loss_tokens, []
         while room and len(members) < limits.segments:
@@ -81,6 +81,17 @@ def place_pieces(
             members.append(Placement(int(best), int(lengths[best] - left[best]), length, loss))
             left[best], loss_left[best] = left[best] - length, loss_left[best] - loss
             room, loss_room = room - length, loss_room - loss
+        has_gap = max_padding is not None and room > max_padding
+        has_run_out |= has_gap and len(members) == limits.segments
+        if has_gap and has_run_out:
+            surplus = limits.tokens - room - 2 ** ((limits.tokens - room).bit_length() - 1)
+            while surplus:
+                last = members.pop()
+                length, loss = min(last.length, surplus), min(last.loss_tokens, surplus)
+                if length < last.length:
+                    members.append(last._replace(length=last.length - length, loss_tokens=last.loss_tokens - loss))
+                left[last.piece], loss_left[last.piece] = left[last.piece] + length, loss_left[last.piece] + loss
+                surplus -= length
         sequences.append(members)
     return sequences
 
@@ -200,7 +211,7 @@ def pack_examples(
 
     prompt = quoted(prompt_column) if prompt_column else "''"
     rows = examples.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text", f"{prompt} AS prompt")
-    return map_texts(rows, pack, _PIECE_SCHEMA.format("binary" if as_bytes else "array<int>"))
+    return rows.mapInArrow(pack, _PIECE_SCHEMA.format("binary" if as_bytes else "array<int>"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:

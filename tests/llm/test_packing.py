@@ -33,6 +33,21 @@ def test_each_step_takes_the_fitting_piece_with_the_largest_dot_product():
     assert not waiting
 
 
+def test_equally_good_pieces_go_in_their_order():
+    lengths = np.array([2, 4, 2, 4, 4, 2])
+    sequences = place_pieces(lengths, lengths, SequenceLimits(6, 6, 6))
+    assert [[member.piece for member in members] for members in sequences] == [[1, 0], [3, 2], [4, 5]]
+
+
+def test_sequences_that_run_out_of_segments_end_where_they_need_no_padding():
+    pieces = pack_examples(documents([(n, "a b") for n in range(3001)]), tokenizer_path(TOKENIZER), 1, max_padding=16)
+    pieces, ids = materialize(pieces, "pieces"), [*plain_encoder(TOKENIZER)("a b"), 1]
+    sequences = assemble_sequences(pieces, pad_id=0).collect()
+    assert sum(len(row.input_ids) for row in sequences) == 9003 and max(len(row[-1]) for row in sequences) <= 256
+    for own in grouped(pieces.collect(), "doc_id", "start").values():
+        assert [token for piece in own for token in piece.token_ids] == ids
+
+
 def test_limits_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         SequenceLimits(loss_tokens=0)
