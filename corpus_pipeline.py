@@ -1,36 +1,45 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the previous stage kept, and the data folder. All but the last return
-the columns that they were given, extra ones included; an empty table passes through all of them.
+the columns that they were given, extra ones included; an empty table passes through all of them. Texts of any length
+count whole, and the stages that need most memory for one work through it in pieces.
 """
 
+import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.functions.frames import with_columns
+from panelspark.functions.frames import summarize, with_columns
 from panelspark.llm.decontamination import drop_contaminated
 from panelspark.llm.language_id import fit_profiles, keep_known_languages
 from panelspark.llm.line_dedup import SpreadRule, remove_boilerplate
 from panelspark.llm.packing import pack_examples
 from panelspark.llm.simhash import drop_near_duplicates
-from panelspark.sources.scratch import materialize
+from panelspark.session import prefer_small_batches
+from panelspark.sources.filesystem import Folder
+from panelspark.sources.scratch import scratch_path, scratch_scope
+from panelspark.sources.stores import Journal
 from panelspark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its ``lang`` tags, and drop the texts that are in none of them.
 
     Null, empty and letterless texts go. A document without a tag is judged like any other, and so is a repeated row.
     """
+    prefer_small_batches(spark)
     return keep_known_languages(docs, fit_profiles(docs))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that many sources share, and count ``n_chars`` again.
 
-    One copy of a syndicated text stays whole, so that the corpus does not lose it. Every row stays, even if its text is
-    null or has become empty: such texts are near duplicates of each other.
+    One copy of every long shared passage stays, so that the corpus does not lose a syndicated story. Every row stays,
+    even if its text is null or has become empty: such texts are near duplicates of each other.
     """
     cleaned = remove_boilerplate(docs, SpreadRule(spare_syndicated=True))
     return with_columns(cleaned, n_chars="CAST(char_length(text) AS bigint)")
@@ -38,16 +47,19 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, from each group of near copies. Null and blank texts form one group."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds an item of the folder's ``benchmark``. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens: one row per piece, with its ids. A null text is the end id."""
+    prefer_small_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_examples(docs, tokenizer, end_id=1, max_padding=16)
 
@@ -61,9 +73,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in the shared folder for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+def _signature(spark: SparkSession, sf_dir: str) -> list[str]:
+    """The stages, and a digest of the names, sizes and times of each input's files."""
+    entry = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS entry"
+    files = (read_table(spark, sf_dir, name).selectExpr(entry).distinct() for name in ("documents", "benchmark"))
+    return [*dict(STAGES), *(str(summarize(own, [], digest="bit_xor(entry)").first().digest) for own in files)]
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result under ``output`` for the next.
+
+    Given the same ``output`` and unchanged inputs, a stopped run resumes at its first unfinished stage. Without one,
+    the results go to the shared scratch folder. A result that this run wrote is removed once the next is complete.
+    """
+    signature, output = output and _signature(spark, sf_dir), output or scratch_path(spark, "pipeline")
+    journal, own_result = Journal(spark, f"{output}/journal"), None
+    progress = journal.read()
+    finished = progress["finished"] if progress and progress["signature"] == signature else 0
+    docs = spark.read.parquet(f"{output}/{progress['result']}") if finished else read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES[finished:], finished + 1):
+        log.info("Running the stage %s.", name)
+        result = f"{name}-{uuid.uuid4().hex}"
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{result}")
+        journal.record(signature=signature, finished=number, result=result)
+        if own_result:
+            own_result.remove()
+        docs, own_result = spark.read.parquet(f"{output}/{result}"), Folder(spark, f"{output}/{result}")
     return docs

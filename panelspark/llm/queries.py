@@ -2,7 +2,8 @@
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html), ``labels`` (doc_id,
 toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label). Tokenizer files are looked for in
-the folder that ``TOKENIZER_DIR`` names.
+the folder that ``TOKENIZER_DIR`` names. Unlike the operators, these entry points give a session that has not chosen
+a size for its Arrow batches a small one.
 """
 
 import os
@@ -27,12 +28,18 @@ from panelspark.llm.token_files import read_token_files, write_token_files
 from panelspark.llm.toxicity import fit_and_score
 from panelspark.llm.vector_codes import encode_vectors, train_codebooks, with_label_errors
 from panelspark.llm.warc import read_archives, write_archives
+from panelspark.session import prefer_small_batches
 from panelspark.sources.scratch import scratch_path
 from panelspark.sources.tables import read_table
 
 TOXIC_FROM = 0.7
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def _in_fold(fold: int, folds: int) -> str:
     """Whether a document is in a fold, by a checksum of its id that other tools can reproduce."""
     return f"(crc32(CAST(doc_id AS string)) % {folds} <=> {fold})"
@@ -57,12 +64,12 @@ def _with_checksums(frame: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without its menus, adverts and other furniture."""
-    return extract_main_text(read_table(spark, data_dir, "pages"))
+    return extract_main_text(_table(spark, data_dir, "pages"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter is ``held_out`` of the training, to measure accuracy on."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    docs, held_out = _table(spark, data_dir, "documents"), _in_fold(2, 4)
     found = identify_languages(docs, fit_profiles(docs.where(f"NOT {held_out}")))
     return found.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score")
 
@@ -70,8 +77,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity with the examples behind it. The labels of a third are ``held_out``."""
     held_out = _in_fold(1, 3)
-    labels = read_table(spark, data_dir, "labels").where(f"NOT {held_out}")
-    _, scores = fit_and_score(read_table(spark, data_dir, "documents"), labels)
+    labels = _table(spark, data_dir, "labels").where(f"NOT {held_out}")
+    _, scores = fit_and_score(_table(spark, data_dir, "documents"), labels)
     predicted = f"int(score >= {TOXIC_FROM}D) AS predicted"
     return scores.selectExpr("doc_id", f"{held_out} AS held_out", "score", predicted, "evidence")
 
@@ -79,31 +86,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and list the records that the archives then hold."""
     path = scratch_path(spark, "archives")
-    write_archives(read_table(spark, data_dir, "pages"), path)
+    write_archives(_table(spark, data_dir, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, as written or with other parameters."""
-    return flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flag_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tokenized corpus, and give each document's place, size and checksum as read from the files."""
     path = scratch_path(spark, "token-files")
-    write_token_files(read_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    write_token_files(_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
     return _with_checksums(read_token_files(spark, path))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and give each piece's place and checksum."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents")
     pieces = pack_examples(docs, _tokenizer("word_bpe_49k.json"), end_id=1, max_padding=16, as_bytes=True)
     checksum = "crc32(token_ids) AS ids_crc32"
     return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
@@ -111,31 +118,31 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that ten or more sources share, and how many lines it lost."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return remove_boilerplate(docs, count_as="lines_removed").drop("source")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is a multiple of 100."""
-    embeddings = read_table(spark, data_dir, "embeddings")
+    embeddings = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0")).neighbours
 
 
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's code of 16 bytes in hexadecimal, with what it loses, and what all with its label lose."""
-    embeddings = read_table(spark, data_dir, "embeddings")
+    embeddings = _table(spark, data_dir, "embeddings")
     codes = with_label_errors(encode_vectors(embeddings, train_codebooks(embeddings), "label"))
     return codes.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", "codebooks_sha256")
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's nearest of 16 centroids, with how tight its cluster and the whole clustering are."""
-    rows = cluster_vectors(read_table(spark, data_dir, "embeddings")).detailed()
+    rows = cluster_vectors(_table(spark, data_dir, "embeddings")).detailed()
     return rows.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document reads like prose by the default rules, with the counts that decide most often."""
-    verdicts = assess_documents(read_table(spark, data_dir, "documents"))
+    verdicts = assess_documents(_table(spark, data_dir, "documents"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return verdicts.select("doc_id", *counts, "base_failed", "kept")

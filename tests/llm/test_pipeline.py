@@ -1,9 +1,11 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from panelspark.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, plain_encoder, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import Stopped, frame
 
 ITEMS = "item_id bigint, text string"
 NOTICE, QUESTION = prose(700, 9), prose(701, 30)
@@ -32,3 +34,26 @@ def test_empty_tables_pass_through(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     frame([], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    documents([(1, "a")]).write.parquet(str(tmp_path / "documents.parquet"))
+    frame([], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    folders, started = (str(tmp_path), str(tmp_path / "out")), []
+
+    def stage(name: str):
+        def append_name(spark, docs, folder):
+            started.append(name)
+            if started == [*"xyz"]:
+                raise Stopped
+            return docs.selectExpr(f"text || '{name}' AS text")
+
+        return name, append_name
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "xyz"])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, *folders)
+    assert [path.name[0] for path in (tmp_path / "out").glob("?-*")] == ["y"]
+    assert [corpus_pipeline.run(spark, *folders).first().text for _ in range(2)] == ["axyz"] * 2
+    documents([(2, "b")]).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert corpus_pipeline.run(spark, *folders).count() == 2 and "".join(started) == "xyzzxyz"
