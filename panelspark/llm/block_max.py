@@ -13,7 +13,13 @@ _DECIMALS = 12
 _SLACK = 10.0**-_DECIMALS
 
 # Adding up one posting for one query takes about as long as so many steps of a matrix product.
-_POSTING_COST = 300
+_POSTING_COST = 400
+
+# A term that a smaller share of the queries has never earns a place in a matrix product.
+_COMMON_SHARE = 0.02
+
+# So many postings are added at a time, which keeps them in the processor's cache.
+_POSTINGS_PER_STEP = 1 << 14
 
 _MAX_TOPICS = 16
 _MAX_TOPIC_CELLS = 4_000_000
@@ -65,6 +71,32 @@ class _Best:
         self.vectors[changed], self.scores[changed] = found[kept], values[kept]
 
 
+class _Batch:
+    """Some queries by their distinct ``terms``. Those that many have are also ``rows`` of the ``common`` matrix."""
+
+    def __init__(self, queries: Postings, count: int):
+        self.queries, self._offsets = queries, np.append(run_starts(queries.terms), len(queries.terms))
+        self.terms = queries.terms[self._offsets[:-1]]
+        is_common = np.diff(self._offsets) > _COMMON_SHARE * count
+        self.rows, self.common = np.where(is_common, is_common.cumsum() - 1, -1), np.zeros((is_common.sum(), count))
+        postings, rows = self.postings_of(np.flatnonzero(is_common))
+        self.common[rows, queries.vectors[postings]] = queries.values[postings]
+        self.is_used = self.common > 0
+
+    def postings_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The postings of some terms, and which of these each belongs to."""
+        firsts, ends = self._offsets[terms], self._offsets[terms + 1]
+        return concat_ranges(firsts, ends), np.arange(len(terms)).repeat(ends - firsts)
+
+    def dot(self, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Each query's product with one vector."""
+        rows, (height, count) = self.rows[terms], self.common.shape
+        postings, owners = self.postings_of(terms[rows < 0])
+        products = self.queries.values[postings] * values[rows < 0][owners]
+        common = np.bincount(rows[rows >= 0], values[rows >= 0], height) @ self.common
+        return common + np.bincount(self.queries.vectors[postings], products, count)
+
+
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """Vectors in ``blocks`` of similar ones, and posting lists cut into one run per block, which knows its maximum.
@@ -108,46 +140,46 @@ class BlockMaxIndex:
         """Per query, the ``count`` vectors with the largest positive dot products, and those; ties go to the first.
 
         The maxima bound what any vector of a block can score. Every query first opens its most promising block, and
-        then only those that can still beat the worst of its best. Places that no vector fills get -1 and zero.
+        then only those that can still beat the worst of its best. Places that no vector fills get -1 and zero. The
+        queries' postings are in the order of their terms.
         """
-        firsts, ends = self.term_runs[queries.terms], self.term_runs[queries.terms + 1]
-        runs, sizes = concat_ranges(firsts, ends), ends - firsts
-        asked = Postings(queries.vectors.repeat(sizes), runs, queries.values.repeat(sizes))
+        batch = _Batch(queries, query_count)
+        firsts, ends = self.term_runs[batch.terms], self.term_runs[batch.terms + 1]
+        runs, terms = concat_ranges(firsts, ends), np.arange(len(firsts)).repeat(ends - firsts)
         blocks = self.run_blocks[runs]
         order, edges = np.argsort(blocks, kind="stable"), offsets_of(np.bincount(blocks, minlength=len(self.blocks)))
-        asked = [asked.take(order[start:end]) for start, end in pairwise(edges)]
-        bounds = [np.bincount(own.vectors, own.values * self.run_maxima[own.terms], query_count) for own in asked]
+        shared = [(terms[order[start:end]], runs[order[start:end]]) for start, end in pairwise(edges)]
+        bounds = [batch.dot(terms, self.run_maxima[runs]) for terms, runs in shared]
 
         best, most_promising = _Best(query_count, count), np.argmax(bounds, axis=0)
         for is_first in (True, False):
-            for block, (members, own, bound) in enumerate(zip(self.blocks, asked, bounds)):
+            for block, (members, own, bound) in enumerate(zip(self.blocks, shared, bounds)):
                 opens = ((most_promising == block) == is_first) & (bound >= best.floors())
                 if opens.any():
-                    own = own.take(np.flatnonzero(opens[own.vectors]))
-                    numbered = own._replace(vectors=(opens.cumsum() - 1)[own.vectors])
-                    best.offer(np.flatnonzero(opens), members, self._score(numbered, opens.sum(), len(members)))
+                    best.offer(np.flatnonzero(opens), members, self._score(batch, opens, *own, len(members)))
         return best.vectors, best.scores
 
-    def _score(self, asked: Postings, queries: int, width: int) -> np.ndarray:
-        """The products of some queries, whose terms are runs of one block, with all its vectors.
+    def _score(self, batch: _Batch, opens: np.ndarray, terms: np.ndarray, runs: np.ndarray, width: int) -> np.ndarray:
+        """The products with all vectors of a block, given the ``runs`` that it has of some of the batch's ``terms``.
 
         Long runs that many queries share go through one matrix product, and the others are added posting by posting.
         """
-        starts = run_starts(asked.terms)
-        uses, runs = np.diff(starts, append=len(asked.terms)), asked.terms[starts]
-        firsts, ends = self.run_postings[runs], self.run_postings[runs + 1]
-        is_crowded = (uses - 1) * (ends - firsts) * _POSTING_COST > (queries + _POSTING_COST // 10) * width
-        columns, in_crowd = np.arange(is_crowded.sum()), is_crowded.repeat(uses)
-
-        left, right = np.zeros((len(columns), queries)), np.zeros((len(columns), width))
-        left[columns.repeat(uses[is_crowded]), asked.vectors[in_crowd]] = asked.values[in_crowd]
-        postings = concat_ranges(firsts[is_crowded], ends[is_crowded])
-        right[columns.repeat((ends - firsts)[is_crowded]), self.slots[postings]] = self.weights[postings]
-        scores = left.T @ right
-
-        rare = asked.take(np.flatnonzero(~in_crowd))
-        firsts, ends = self.run_postings[rare.terms], self.run_postings[rare.terms + 1]
-        postings, sizes = concat_ranges(firsts, ends), ends - firsts
-        cells = (width * rare.vectors).repeat(sizes) + self.slots[postings]
-        np.add.at(scores.ravel(), cells, rare.values.repeat(sizes) * self.weights[postings])
+        firsts, ends, queries = self.run_postings[runs], self.run_postings[runs + 1], np.flatnonzero(opens)
+        sizes, rows = ends - firsts, batch.rows[terms]
+        uses = np.append(np.count_nonzero(batch.is_used & opens, axis=1), 0)[rows]
+        is_crowded = (uses - 1) * sizes * _POSTING_COST > (len(queries) + _POSTING_COST // 10) * width
+
+        right, postings = np.zeros((is_crowded.sum(), width)), concat_ranges(firsts[is_crowded], ends[is_crowded])
+        cells = np.arange(0, right.size, width).repeat(sizes[is_crowded]) + self.slots[postings]
+        right.put(cells, self.weights[postings])
+        scores = batch.common[rows[is_crowded]].take(queries, axis=1).T @ right
+
+        asked, owners = batch.postings_of(terms[rare := np.flatnonzero(~is_crowded)])
+        wanted = np.flatnonzero(opens[batch.queries.vectors[asked]])
+        asked, owners, row_starts = asked[wanted], rare[owners[wanted]], width * (opens.cumsum() - 1)
+        for start, end in pairwise([*run_starts(sizes[owners].cumsum() // _POSTINGS_PER_STEP), len(asked)]):
+            own, some = owners[start:end], asked[start:end]
+            postings = concat_ranges(firsts[own], ends[own])
+            cells = row_starts[batch.queries.vectors[some]].repeat(sizes[own]) + self.slots[postings]
+            np.add.at(scores.ravel(), cells, batch.queries.values[some].repeat(sizes[own]) * self.weights[postings])
         return scores
