@@ -3,24 +3,27 @@
 import pickle
 from collections.abc import Callable
 
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
-class _Parcel:
-    """Unpickles as the model itself, so a Python worker unpacks that once and keeps no second copy."""
+class _Call:
+    """Unpickles as the result of a call, so a Python worker unpacks a model once and keeps no second copy."""
 
-    def __init__(self, model):
-        self._content = cloudpickle.dumps(model)
+    def __init__(self, function: Callable, argument):
+        self._call = function, (argument,)
 
     def __reduce__(self):
-        return pickle.loads, (self._content,)
+        return self._call
 
 
 def ship[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size, and return the function by which a task gets it. Tasks must not change it.
 
-    Unlike a plain broadcast, this sends the model's class along, so executors need no copy of the package.
+    Unlike a plain broadcast, this sends the model's class along, so executors need no copy of the package. It is also
+    compressed, as every executor keeps it on disk.
     """
-    shipped = spark.sparkContext.broadcast(_Parcel(model))
+    packed = zstandard.compress(cloudpickle.dumps(model))
+    shipped = spark.sparkContext.broadcast(_Call(pickle.loads, _Call(zstandard.decompress, packed)))
     return lambda: shipped.value

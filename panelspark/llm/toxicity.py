@@ -11,6 +11,7 @@ The model has a bounded size and goes to every task, so scoring shuffles nothing
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -129,14 +130,22 @@ class _Jury:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The examples' sorted terms, their ids, the examples themselves, and the line that maps a vote to its log-odds."""
+    """The examples with their ``counts`` of the sorted ``vocabulary``, and the line from a vote to its log-odds."""
 
+    settings: ToxicitySettings
     vocabulary: np.ndarray
+    idf: np.ndarray
     example_ids: np.ndarray
-    jury: _Jury
+    toxic: np.ndarray
+    counts: Postings
     slope: float = 0.0
     intercept: float = 0.0
 
+    @cached_property
+    def jury(self) -> _Jury:
+        """Each worker builds the index for itself, since the counts travel in a fifth of the bytes."""
+        return _Jury.of(self.counts, self.toxic, self.idf, self.settings)
+
     def judge(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace the ``text`` of some rows by their vote, score and evidence."""
         for rows in regrouped(_with_terms(batches, self.jury.settings.stem_lengths), _SEARCH_ROWS, _SEARCH_BYTES):
@@ -231,16 +240,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     del examples
     vocabulary = counts.terms[run_starts(counts.terms)]
     counts = counts._replace(terms=vocabulary.searchsorted(counts.terms).astype(np.int32))
-    training = counts, toxic, _inverse_frequencies(docs, vocabulary, settings), settings
-    fetch_training = ship(docs.sparkSession, training)
+    model = ToxicityModel(settings, vocabulary, _inverse_frequencies(docs, vocabulary, settings), ids, toxic, counts)
+    fetch_training = ship(docs.sparkSession, (counts, toxic, model.idf, settings))
 
     def validate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
             yield from _fold_votes(*fetch_training(), fold)
 
     folds = docs.sparkSession.range(0, settings.folds, 1, settings.folds)
-    line = _platt_line(folds.mapInArrow(validate, "vote double, toxic boolean"))
-    return replace(ToxicityModel(vocabulary, ids, _Jury.of(*training)), **line)
+    return replace(model, **_platt_line(folds.mapInArrow(validate, "vote double, toxic boolean")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
