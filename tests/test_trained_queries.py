@@ -123,7 +123,7 @@ def test_named_signal_backtest(spark, run, tmp_path):
     rows = out.signals.read().toPandas().rename(columns={"alpha_signal": "model"}).query("split_name != 'train'")
     rows = rows.merge(outside.rename(columns={"alpha_signal": "outside"}))
     scores = rows.groupby("trade_date")[["outside", "model"]]
-    rows["blend"] = scores.transform(lambda x: (x - x.mean()) / (x.std() + 1e-9) if x.nunique() > 1 else 0).mean(axis=1)
+    rows["blend"] = scores.transform(lambda x: (x - x.mean()) / (x.std() + 1e-9)).fillna(0).mean(axis=1)
     assert sorted(report.signal_name) == ["blend", "model", "outside"]
     for name, found in report.set_index("signal_name").iterrows():
         expected = {"row_count": len(rows), "ic": rank_correlation(rows.assign(alpha_signal=rows[name]))}
