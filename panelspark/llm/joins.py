@@ -20,8 +20,10 @@ def _measured(table: DataFrame, array_cells: str) -> tuple[DataFrame, int, int]:
     return stored, *summarize(stored, [], rows="count(*)", cells=cells).first()
 
 
-def join_by_key(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, array_cells: str = "0") -> DataFrame:
-    """Inner join of narrow rows with a few per ``key``, null being a key too, whose ``key_rows`` counts the former.
+def join_by_key(
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner", array_cells: str = "0"
+) -> DataFrame:
+    """Join narrow rows with a few per ``key``, null being a key too, whose ``key_rows`` counts the former.
 
     If ``per_key`` is too large to broadcast, the rows of each hot key are dealt over as many salts as they need, by a
     hash of the expression ``spread_by``. There can be only one hot key to a million rows.
@@ -30,14 +32,14 @@ def join_by_key(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, a
     per_key = per_key.withColumnRenamed(key, "_key")
     same_key = rows[key].eqNullSafe(per_key["_key"])
     if can_broadcast(cells):
-        return rows.join(F.broadcast(per_key), same_key).drop("_key", "key_rows")
+        return rows.join(F.broadcast(per_key), same_key, how).drop("_key", "key_rows")
 
     per_key = with_columns(per_key, _salts=f"ceil(key_rows / {ROWS_PER_SALT})")
     hot = per_key.where("_salts > 1").selectExpr("_key AS _hot", "_salts").distinct()
     salted = rows.join(broadcast_if_small(hot, 2 * hot.count()), rows[key].eqNullSafe(hot["_hot"]), "left")
     salted = with_columns(salted, _salt=f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))").drop("_hot", "_salts")
     copies = with_columns(per_key, _copy="explode(sequence(0, _salts - 1))")
-    joined = salted.join(copies, same_key & (salted["_salt"] == copies["_copy"]))
+    joined = salted.join(copies, same_key & (salted["_salt"] == copies["_copy"]), how)
     return joined.drop("_key", "key_rows", "_salts", "_salt", "_copy")
 
 

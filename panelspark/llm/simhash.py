@@ -74,10 +74,11 @@ def near_duplicate_groups(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
 
     grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     grouped = with_columns(grouped.where("root IS NOT NULL OR copies > 1"), root="coalesce(root, fingerprint)")
-    leaders = summarize(grouped, ["root"], first="min(first)")
-    leaders = sized(leaders.selectExpr("root", "first.doc_id AS first_id", "first.text_hash AS first_hash"), "leaders")
-    members = sized(grouped.select("fingerprint", "root").join(leaders, "root").drop("root"), "grouped-prints")
-    return prints.join(members, "fingerprint", "left").selectExpr(
+    leaders = summarize(grouped, ["root"], first="min(first)", key_rows="count(*)")
+    leaders = leaders.selectExpr("root", "key_rows", "first.doc_id AS first_id", "first.text_hash AS first_hash")
+    members = join_by_key(grouped.select("fingerprint", "root", "copies"), leaders, "root", spread_by="fingerprint")
+    members = members.drop("root").withColumnRenamed("copies", "key_rows")
+    return join_by_key(prints, members, "fingerprint", spread_by="doc_id", how="left").selectExpr(
         *IDENTITY,
         "fingerprint",
         "coalesce(first_id, doc_id) AS component_id",

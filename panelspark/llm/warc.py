@@ -27,10 +27,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelspark.functions.frames import require_columns, summarize
+from panelspark.functions.frames import broadcast_if_small, require_columns, summarize
 from panelspark.llm.arrays import text_slices
-from panelspark.llm.documents import sized
-from panelspark.llm.joins import screen
+from panelspark.llm.joins import join_by_key, screen
 from panelspark.llm.sampling import hash_sample
 from panelspark.sources.filesystem import Folder, open_with_arrow
 from panelspark.sources.scratch import materialize
@@ -149,8 +148,8 @@ def _plan_records(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
     large = pages.where(f"octet_length(html) >= {settings.min_revisit_bytes}")
     keys = large.selectExpr("page_id AS id", "xxhash64(html) AS html_hash", "unhex(sha2(html, 256)) AS digest")
     keys = materialize(keys, "payload-digests")
-    originals = summarize(keys, ["digest"], refers_to="max(id)", copies="count(*)").where("copies > 1")
-    copies = keys.join(sized(originals, "original-pages"), "digest").where("NOT id <=> refers_to")
+    originals = summarize(keys, ["digest"], refers_to="max(id)", key_rows="count(*)").where("key_rows > 1")
+    copies = join_by_key(keys, originals, "digest", spread_by="id", array_cells="3").where("NOT id <=> refers_to")
     copies = copies.select("id", "html_hash", "refers_to").distinct()
     unique, suspects, revisits = screen(pages, "xxhash64(page_id, xxhash64(html))", copies, "xxhash64(id, html_hash)")
     joined = suspects.join(revisits, F.expr("page_id <=> id AND xxhash64(html) = html_hash"), "left")
@@ -167,7 +166,10 @@ def _train_dictionary(pages: DataFrame, date: str, settings: ArchiveSettings) ->
             pieces = [record[start : start + step] for record in formatted for start in range(0, len(record), step)]
             yield pa.record_batch({"piece": pa.array(pieces, pa.binary())})
 
-    chosen = hash_sample(pages, settings.training_pieces, "page_id", "url")
+    # The sampled pages are cut where they lie; only their keys and a bounded number of pieces come together.
+    keys = hash_sample(pages.selectExpr("xxhash64(page_id, url) AS key"), settings.training_pieces, "key")
+    is_sampled = F.expr("xxhash64(page_id, url) = key")
+    chosen = pages.join(broadcast_if_small(keys, settings.training_pieces), is_sampled, "left_semi")
     pieces = chosen.mapInArrow(cut, "piece binary").orderBy(F.xxhash64("piece")).limit(settings.training_pieces)
     samples = pieces.toArrow()["piece"].to_pylist()
     # The trainer refuses very few samples; blank records still teach it the headers.
