@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # The JVM never compiles a longer method, so Spark had better split the stage of a very wide feature set.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Listing the months of a store one after another is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Keeps forty years of one asset's bars in a window's plain in-memory buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
 }
