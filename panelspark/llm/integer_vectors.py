@@ -14,7 +14,8 @@ from panelspark.functions.tiles import as_matrix
 _MAX_SQUARED_LENGTH = 0.999 * 2**61
 _FIRST_ROW_GROUPS = 1024
 
-type Memberships = Iterator[tuple[np.ndarray, np.ndarray]]
+# A type statement would be pickled by name, and so make tasks import the package.
+Memberships = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def finite_vectors(vectors: DataFrame, scale: int, *carried: str) -> DataFrame:

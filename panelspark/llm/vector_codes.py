@@ -50,7 +50,7 @@ class CodeSettings:
         return np.ascontiguousarray(padded.reshape(-1, self.parts, width).swapaxes(0, 1))
 
 
-def _by_length[Rows: (pa.RecordBatch, pa.Table)](rows: Rows) -> Iterator[tuple[int, Rows]]:
+def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
     """The rows with each length of vector; -1 stands for none."""
     lengths = pc.list_value_length(rows["embedding"]).fill_null(-1).to_numpy()
     return ((length, rows.filter(lengths == length)) for length in np.unique(lengths).tolist())
