@@ -43,7 +43,9 @@ _NEUTRAL_WORDS = frozenset(
     signup site slot stories thread tools top user wrap wrapper
     """.split()
 )
-# Those of them that also name ordinary subjects, as in "market-share" or "cookie-recipe".
+# Readers may well write more than the author, so these count however much of the page they hold.
+_DISCUSSION_WORDS = frozenset("commentlist comments disqus".split())
+# Those that also name ordinary subjects, as in "market-share" or "cookie-recipe".
 _AMBIGUOUS_WORDS = frozenset(
     """
     advertising alert banner cookie cookies dialog header menu modal navigation notice related replies reply respond
@@ -51,7 +53,7 @@ _AMBIGUOUS_WORDS = frozenset(
     """.split()
 )
 # A class such as "has-sidebar", "tag-social" or "comments-open" describes the page, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category|hoc|open|closed|enabled)(?:[-_]|$)")
+_DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]|-(?:hoc|open|closed|enabled)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -110,9 +112,11 @@ def _doubt_of_name(name: str, is_subject: bool) -> Doubt:
     telling = (words & _INSERT_WORDS) | (words & _FRAME_WORDS)
     if not telling or _DESCRIPTIVE_CLASS.search(name):
         return Doubt.NONE
-    if telling == words:
+    if is_subject and (telling != words or name.lower() in _AMBIGUOUS_WORDS):
+        return Doubt.SLIGHT
+    if telling == words or telling & _DISCUSSION_WORDS:
         return Doubt.HEADER if words == {"header"} else Doubt.CERTAIN if words & _INSERT_WORDS else Doubt.STRONG
-    return Doubt.SLIGHT if is_subject or telling <= _AMBIGUOUS_WORDS else Doubt.STRONG
+    return Doubt.SLIGHT if telling <= _AMBIGUOUS_WORDS else Doubt.STRONG
 
 
 def _suspicion(tag: str, attributes: dict[str, str | None]) -> tuple[Doubt, bool]:
@@ -123,7 +127,8 @@ def _suspicion(tag: str, attributes: dict[str, str | None]) -> tuple[Doubt, bool
     if attributes and tag not in ("html", "body", "main"):
         doubts += [_doubt_of_name(name, False) for name in (attributes.get("class") or "").split()]
         doubts += [] if tag in HEADINGS else [_doubt_of_name(attributes.get("id") or "", tag == "section")]
-    return max(doubts), True
+    is_table_head = tag in ("td", "th", "thead", "tr") and max(doubts) == Doubt.HEADER
+    return Doubt.NONE if is_table_head else max(doubts), True
 
 
 class Page(HTMLParser):

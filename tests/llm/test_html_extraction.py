@@ -91,6 +91,11 @@ LAYOUTS = {
         f'<div>{STORY}</div><ol class="commentlist"><li>{STORY * 5}</ol><div id="disqus_thread">{STORY * 5}</div>',
         [LONG, MEDIUM],
     ),
+    "a site's own name for comments": (f'{STORY}<div class="acme-comments-feed">{STORY * 5}</div>', [LONG, MEDIUM]),
+    "a table about cookies": (
+        '<article><section id="cookies"><table><tr class="header"><th>Name<tr><td>session</table></section></article>',
+        ["Name", "session"],
+    ),
     "a custom element": (f'<article>{STORY}<x-box class="acme-ad-unit">{LONG}</x-box>End.', [LONG, MEDIUM, "End."]),
 }
 
