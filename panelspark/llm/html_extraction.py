@@ -12,9 +12,8 @@ of the layout that holds most of the page's prose is taken for a wrapper, whatev
 import enum
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from itertools import accumulate, groupby
 from operator import attrgetter
 
@@ -45,16 +44,13 @@ class BlockRules:
     max_article_link_density: float = 0.7
     stop_words: tuple[frozenset[str], ...] = tuple(STOP_WORDS_BY_LANGUAGE.values())
 
-    @cached_property
-    def _listed(self) -> frozenset[str]:
-        return frozenset().union(*self.stop_words)
-
     def stop_density(self, text: str) -> float:
-        """The share of stop words by the list that fits best. Without any list, every text counts as prose."""
-        words = _PUNCTUATION.sub(" ", text.lower()).split()
-        uses = Counter(filter(self._listed.__contains__, words))
-        shares = (sum(map(uses.get, own.intersection(uses))) / max(len(words), 1) for own in self.stop_words)
-        return max(shares, default=1.0)
+        """The share of stop words by the best list, or the first by which it is high. Without lists, all is prose."""
+        words, best = _PUNCTUATION.sub(" ", text.lower()).split(), 0.0 if self.stop_words else 1.0
+        for listed in self.stop_words:
+            if (best := max(best, sum(map(listed.__contains__, words)) / max(len(words), 1))) >= self.high_stop_density:
+                break
+        return best
 
 
 class Label(enum.IntEnum):
@@ -198,12 +194,19 @@ def _in_regions(blocks: Sequence[Block]) -> list[Block]:
     return list(blocks)
 
 
-def _fitted_to(blocks: Sequence[Block], rules: BlockRules) -> BlockRules:
-    """The rules without their stop words if no list fits most of the page's sentences, so that length decides."""
+def _first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
+    """:func:`label_blocks`, but by length and links alone if no list of stop words fits most of the sentences."""
+    labels = label_blocks(blocks, rules)
     prose = [block for block in blocks if block.link_density <= rules.max_link_density]
+
+    def is_most(texts: Iterable[str]) -> bool:
+        return 2 * sum(map(_letters, texts)) >= sum(map(_letters, sentences))
+
     sentences = [block.text for block in prose if _SENTENCE_END.search(block.text)] or [block.text for block in prose]
-    fitting = (text for text in sentences if rules.stop_density(text) >= rules.low_stop_density)
-    return rules if 2 * sum(map(_letters, fitting)) >= sum(map(_letters, sentences)) else replace(rules, stop_words=())
+    good = (block.text for block, label in zip(blocks, labels) if label == Label.GOOD)
+    if is_most(good) or is_most(text for text in sentences if rules.stop_density(text) >= rules.low_stop_density):
+        return labels
+    return label_blocks(blocks, replace(rules, stop_words=()))
 
 
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
@@ -216,7 +219,7 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
         return doubts[block.suspect] >= (Doubt.STRONG if is_title else Doubt.HEADER)
 
     blocks = _in_regions(_without_teasers([block for block in page.blocks if not is_furniture(block)], rules))
-    alone = zip(blocks, label_blocks(blocks, _fitted_to(blocks, rules)))
+    alone = zip(blocks, _first_pass(blocks, rules))
     labels = [Label(label - (doubts[block.suspect] == Doubt.SLIGHT and label > Label.SHORT)) for block, label in alone]
     if Label.GOOD not in labels and not any(block.article for block in blocks):
         # A brief page has no long block to vouch for its nearly good ones.
