@@ -78,18 +78,14 @@ class ReturnModel:
     def score(self, frame: DataFrame) -> DataFrame:
         """Add or replace ``alpha_signal``, a finite prediction for every row, even one with missing features."""
         require_columns(frame, self.features, "frame to score")
-        scored = self.score_inputs(self.with_inputs(frame.drop(SIGNAL), "_inputs"), "_inputs")
+        packed = self.with_inputs(frame.drop(SIGNAL), "_inputs")
+        scored = self.trees.transform(packed.withColumn(self.trees.getFeaturesCol(), array_to_vector("_inputs")))
         return keep_columns(scored, *frame.columns, SIGNAL)
 
     def with_inputs(self, frame: DataFrame, name: str) -> DataFrame:
-        """Add the preprocessed features as one array, which callers may alter before :meth:`score_inputs`."""
+        """Add the preprocessed features as one array."""
         return _with_inputs(frame, self.pipeline, name)
 
-    def score_inputs(self, frame: DataFrame, name: str) -> DataFrame:
-        """Add ``alpha_signal`` from an array of preprocessed features."""
-        vector = self.trees.getFeaturesCol()
-        return self.trees.transform(frame.withColumn(vector, array_to_vector(frame[name]))).drop(vector)
-
     def gain_shares(self) -> dict[str, float]:
         """Each feature's share of the error that the trees' splits remove; 0 for one that they never use."""
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))

@@ -3,8 +3,10 @@ import dataclasses
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pytest import approx
 
+from panelspark.functions.detours import TreePaths
 from panelspark.operators import preprocessing, validation
 from panelspark.operators.calendar import SplitBounds, split_bounds
 from panelspark.operators.importance import shuffle_importance
@@ -131,6 +133,25 @@ def test_shuffling_matches_the_loss_under_independent_permutations(spark, plante
     assert_same_rows(shuffle_importance(model, val.repartition(3)), result)
 
 
+def test_detours_equal_scoring_every_swap_afresh(spark, model):
+    paths, random = TreePaths.of(model.trees), np.random.default_rng(0)
+    on_and_beside_cuts = [np.r_[cuts, np.nextafter(cuts, INF), -INF, INF] for cuts in paths.cuts]
+    own, donated = (np.stack([random.choice(values, 300) for values in on_and_beside_cuts], axis=1) for _ in range(2))
+    trials = np.concatenate([own, *(np.where(np.arange(4) == index, donated, own) for index in range(4))])
+    rows = frame(list(enumerate(trials.tolist())), "number int, inputs array<double>")
+    scored = model.trees.transform(rows.withColumn("_features", array_to_vector("inputs")))
+    expected = np.reshape(column(scored, "alpha_signal", ("number",)), (5, 300))
+
+    predictions, changes = paths.predict_with_swaps(paths.levels(own), paths.levels(donated))
+    assert predictions == approx(expected[0], abs=1e-14) and paths.level_type == np.uint8
+    assert changes.T == approx(expected[1:] - expected[0], abs=1e-14) and changes[:, :2].any(axis=0).all()
+
+
+def test_a_model_without_splits_relies_on_nothing(planted):
+    stump = fit_return_model(planted.where("asset = 'A1'"))
+    assert column(shuffle_importance(stump, planted, repeats=1), "importance", ("feature",)) == [0] * 4
+
+
 def test_importance_is_undefined_for_equal_labels(planted, model):
     flat = planted.drop("fwd_return_5d").selectExpr("*", "0.1D AS fwd_return_5d")
     assert column(shuffle_importance(model, flat), "importance", ("importance_rank",)) == [None] * 4
