@@ -3,17 +3,24 @@
 import dataclasses
 import functools
 import logging
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelspark.columns import PAIR
-from panelspark.functions.frames import empty_frame, summarize, with_columns
+from panelspark.functions.frames import empty_frame, group_sizes, summarize, with_columns
 from panelspark.functions.tiles import LINK_SCHEMA
 from panelspark.operators.correlation import ReturnVectors, nearest_peers
 from panelspark.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_BOOK_SCHEMA = "asset_a string, asset_b string, correlation double"
+_TASK_PEERS = 500_000
+
 
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every child has one parent, which has none itself."""
@@ -67,20 +74,59 @@ def _legs(pairs: DataFrame, name: str = "asset") -> DataFrame:
     return pairs.selectExpr(f"explode(array(asset_a, asset_b)) AS {name}")
 
 
-def _take_mutual_best(peers: DataFrame) -> DataFrame:
-    """Pair the assets that are each other's best listed peer, strike them from all lists, and repeat while any are."""
-    books = [empty_frame(peers.sparkSession, "asset_a string, asset_b string, correlation double")]
-    while True:
-        best = summarize(peers, ["asset"], **{name: f"min_by({name}, peer_rank)" for name in ("peer", "correlation")})
-        offers = with_columns(best, asset_a="least(asset, peer)", asset_b="greatest(asset, peer)")
-        mutual = summarize(offers, PAIR, correlation="max(correlation)", offers="count(*)").where("offers = 2")
-        book = materialize(mutual.drop("offers"), "pair-book")
+def _pair_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair a task's assets that are each other's best free peer, while any are. One whose best is elsewhere waits."""
+    choices = {}
+    for batch in batches:
+        for own in batch["lists"].flatten().to_pylist():
+            choices[own["asset"]] = list(zip(own["peers"], own["correlations"]))[::-1]
+    book, taken, suitors, pending = [], set(), defaultdict(set), list(choices)
+    while pending:
+        left = choices[asset := pending.pop()]
+        while left and left[-1][0] in taken:
+            left.pop()
+        if asset in taken or not left:
+            continue
+        peer, correlation = left[-1]
+        if peer in suitors[asset]:
+            book.append((min(asset, peer), max(asset, peer), max(correlation, choices[peer][-1][1])))
+            taken.update((asset, peer))
+            pending.extend(suitors[asset] | suitors[peer])
+        else:
+            suitors[peer].add(asset)
+    if book:
+        yield pa.record_batch(list(map(pa.array, zip(*book))), [*PAIR, "correlation"])
+
+
+def _by_best_offer(peers: DataFrame, tasks: int) -> DataFrame:
+    """The assets' ``lists`` of peers, dealt to tasks by their best correlation. Mutually best assets share a row.
+
+    An asset only ever waits for one with a better offer. So a chain of waiting assets runs through the tasks in order,
+    and a step settles its whole stretch in a task instead of one pair.
+    """
+    lists = summarize(peers, ["asset"], ranked="sort_array(collect_list(struct(peer_rank, peer, correlation)))")
+    offers = with_columns(lists, asset_a="least(asset, ranked[0].peer)", asset_b="greatest(asset, ranked[0].peer)")
+    own = "struct(asset, ranked.peer AS peers, ranked.correlation AS correlations)"
+    offers = summarize(offers, PAIR, correlation="max(ranked[0].correlation)", lists=f"collect_list({own})")
+    return offers.repartitionByRange(tasks, "correlation", *PAIR).select("lists")
+
+
+def take_mutual_best(peers: DataFrame, task_peers: int = _TASK_PEERS) -> DataFrame:
+    """Pair the assets that are each other's best listed peer, strike them from all lists, and repeat while any are.
+
+    ``peers`` is a stored result of :func:`nearest_peers`, and a task holds at most about ``task_peers`` of its rows.
+    """
+    books = [empty_frame(peers.sparkSession, _BOOK_SCHEMA)]
+    while (lists := group_sizes(peers, ["asset"])).groups:
+        offers = _by_best_offer(peers, math.ceil(lists.groups * lists.largest / task_peers))
+        book = materialize(offers.mapInArrow(_pair_within_task, _BOOK_SCHEMA), "pair-book")
         if book.isEmpty():
-            log.info("Paired assets in %d steps.", len(books) - 1)
-            return functools.reduce(DataFrame.union, books)
+            break
         books.append(book)
         free = peers.join(_legs(book), "asset", "left_anti").join(_legs(book, "peer"), "peer", "left_anti")
         peers = materialize(free, "free-peers")
+    log.info("Paired assets in %d steps.", len(books) - 1)
+    return functools.reduce(DataFrame.union, books)
 
 
 def disjoint_pairs(vectors: ReturnVectors, min_correlation: float = 0.7, peers_per_pass: int = 64) -> DataFrame:
@@ -94,7 +140,7 @@ def disjoint_pairs(vectors: ReturnVectors, min_correlation: float = 0.7, peers_p
     while True:
         log.info("Listing the peers of %d assets.", vectors.asset_count)
         peers = materialize(nearest_peers(vectors, peers_per_pass, min_correlation), "peers")
-        books.append(_take_mutual_best(peers))
+        books.append(take_mutual_best(peers))
         unpaired = peers.join(_legs(books[-1]), "asset", "left_anti")
         if unpaired.where(f"peer_rank = {peers_per_pass}").isEmpty():
             return functools.reduce(DataFrame.union, books)
