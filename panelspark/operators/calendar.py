@@ -12,6 +12,11 @@ from panelspark.functions.frames import summarize, with_columns
 from panelspark.functions.scalars import date, is_among_dates, week_end
 
 
+def days_before(day: datetime.date, days: int) -> datetime.date:
+    """An earlier date, or the earliest that there is."""
+    return datetime.date.fromordinal(max(day.toordinal() - days, 1))
+
+
 def trading_dates(frame: DataFrame) -> list[datetime.date]:
     """The frame's distinct dates in order."""
     return sorted(row.trade_date for row in frame.select("trade_date").dropna().distinct().collect())

@@ -1,22 +1,23 @@
 """Streams of alpha scores: keep them smoothed, and match them with their bars."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelspark.columns import KEY, SIGNAL, SMOOTHED_SIGNAL
 from panelspark.functions.frames import summarize, with_columns
-from panelspark.functions.scalars import finite
+from panelspark.functions.scalars import date, finite
 from panelspark.functions.series import BY_ASSET, Series
-from panelspark.operators.calendar import trading_dates
+from panelspark.operators.calendar import days_before, trading_dates
 from panelspark.operators.signals import latest_signals, with_smoothed_signal
 from panelspark.sources.scratch import materialize, scratch_scope
 from panelspark.sources.stores import BatchTable, Store
 from panelspark.streaming.base import StreamJob
 
 _MICROS_PER_HOUR = 3_600_000_000
+
+# The rows that lead up to a score are looked for this far before it first, and then ever further back.
 _LEAD_DAYS_PER_ROW = 14
+_LEAD_SEARCH_GROWTH = 8
 
 
 class SmoothedSignalStream(StreamJob):
@@ -29,23 +30,42 @@ class SmoothedSignalStream(StreamJob):
         self._landing = landing
         self._window = window
         self._store = Store(spark, f"{output}/signals", dated_by="trade_date")
+        self._assets = Store(spark, f"{output}/assets", ["asset"])
 
     def _writer(self) -> DataStreamWriter:
         return self._landed(self._landing, "alpha_signals").writeStream.foreachBatch(self._merge)
 
-    def _stored_around(self, scores: DataFrame) -> DataFrame:
+    def _enrol(self, scores: DataFrame) -> DataFrame:
+        """Each scored asset's ``earliest`` new date, and the ``first_date`` that it had, which is brought up to date.
+
+        That happens before the scores are stored, so no stored score ever lies before its asset's first date.
+        """
+        is_first = not self._assets.exists()
+        known = summarize(self.signals(), ["asset"], first_date="min(trade_date)") if is_first else self._assets.read()
+        earliest = summarize(scores, ["asset"], earliest="min(trade_date)")
+        scored = materialize(earliest.join(known, "asset", "left"), "scored-assets")
+        sooner = scored.where("first_date IS NULL OR earliest < first_date").select("asset", "earliest")
+        if is_first or not sooner.isEmpty():
+            self._assets.replace(summarize(known.union(sooner), ["asset"], first_date="min(first_date)"))
+        return scored
+
+    def _stored_around(self, scored: DataFrame) -> DataFrame:
         """Each scored asset's stored rows from its earliest new score on, and the few that lead up to it.
 
-        Those are looked for in recent months first. Older files are opened only if some asset has too few there.
+        Older months are opened only while an asset that began by then has too few such rows, so never for a new one.
         """
-        earliest = materialize(summarize(scores, ["asset"], earliest="min(trade_date)"), "scored-assets")
-        since = summarize(earliest, [], day=f"date_sub(min(earliest), {_LEAD_DAYS_PER_ROW * self._window})").first().day
-        stored = self._store.read(self._SCHEMA, since=since).join(earliest, "asset")
-        leading = summarize(stored.where("trade_date < earliest"), ["asset"], rows="count(*)")
-        short = earliest.join(leading, "asset", "left").where(f"coalesce(rows, 0) < {self._window - 1}").drop("rows")
-        if self._store.exists() and not short.isEmpty():
-            distant = self._store.read(until=since - datetime.timedelta(days=1))
-            stored = stored.union(distant.join(short, "asset"))
+        earliest = summarize(scored, [], day="coalesce(min(earliest), current_date())").first().day
+        since = days_before(earliest, reach := _LEAD_DAYS_PER_ROW * self._window)
+        stored = self._store.read(self._SCHEMA, since=since).join(scored, "asset")
+        while True:
+            leading = summarize(stored.where("trade_date < earliest"), ["asset"], rows="count(*)")
+            served = leading.where(f"rows >= {self._window - 1}")
+            short = scored.where(f"first_date < {date(since)}").join(served, "asset", "left_anti")
+            if self._window == 1 or short.isEmpty():
+                break
+            until, since = days_before(since, 1), days_before(earliest, reach := reach * _LEAD_SEARCH_GROWTH)
+            distant = self._store.read(self._SCHEMA, since=since, until=until)
+            stored = stored.union(distant.join(materialize(short, "short-assets"), "asset"))
         latest_first = Series(("asset",), "trade_date DESC")
         older = with_columns(stored.where("trade_date < earliest"), age=latest_first.row_number())
         return stored.where("trade_date >= earliest").union(older.where(f"age < {self._window}").drop("age"))
@@ -53,7 +73,7 @@ class SmoothedSignalStream(StreamJob):
     @scratch_scope()
     def _merge(self, scores: DataFrame, batch_id: int) -> None:
         """One upsert of the rows within a window of a winning score; a replayed batch has none."""
-        stored = self._stored_around(scores).selectExpr(*KEY, "seq", SIGNAL, "seq AS stored_seq")
+        stored = self._stored_around(self._enrol(scores)).selectExpr(*KEY, "seq", SIGNAL, "seq AS stored_seq")
         rivals = stored.unionByName(latest_signals(scores), allowMissingColumns=True)
         current = summarize(
             rivals.repartition("asset"),

@@ -19,7 +19,7 @@ from panelspark.operators.cleaning import clean_bars
 from panelspark.operators.features import build_features
 from panelspark.operators.model import ModelConfig, fit_return_model
 from panelspark.operators.weights import BacktestConfig, build_portfolios
-from panelspark.sources.stores import ModelStore
+from panelspark.sources.stores import ModelStore, Store
 from panelspark.sources.tables import SCHEMAS
 from panelspark.streaming import base
 from panelspark.streaming.feeds import FeedQualityStream, FirstBarStream, PriceFileStream
@@ -139,6 +139,22 @@ def test_a_score_after_a_long_pause_is_smoothed_with_the_one_before(spark, landi
     assert column(job.signals(), "alpha_signal_smoothed") == [1, 2]
 
 
+def test_a_new_asset_opens_no_old_scores(spark, landing, output, monkeypatch):
+    job, opened, read = SmoothedSignalStream(spark, landing, output, window=2), [], Store.read
+    land([score(1, day(0), 1.0)], landing, "alpha_signals")
+    job.catch_up()
+
+    def watched_read(*arguments, **period):
+        opened.extend((rows := read(*arguments, **period)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "read", watched_read)
+    land([(2, "B", day(900), 5.0, NOON), (3, "B", day(901), 7.0, NOON)], landing, "alpha_signals")
+    catch_up_after_a_stop(job, 2)
+    assert opened and not any("month=202401" in path for path in opened)
+    assert column(job.signals(), "alpha_signal_smoothed") == [1, 5, 6]
+
+
 def test_scores_and_bars_match_in_either_order_within_the_limit(spark, landing, output):
     job = SignalBarStream(spark, f"{landing}/scores", f"{landing}/bars", output)
     land([bar(0, "A", day(0), 10.0)], f"{landing}/bars")
