@@ -2,8 +2,10 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelspark.functions.frames import broadcast_if_small, summarize
+from panelspark.functions.frames import can_broadcast, summarize
+from panelspark.llm.joins import join_by_key
 from panelspark.sources.scratch import materialize
 
 
@@ -18,9 +20,15 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = jumped
 
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their ``root``, where ``labels`` has one."""
-    joined = frame.join(labels.toDF(column, "new_label"), column, "left")
+def _relabel(frame: DataFrame, column: str, labels: DataFrame, cells: int) -> DataFrame:
+    """Replace the nodes in ``column`` by their ``root``, where ``labels``, a table of at most ``cells``, has one."""
+    labels = labels.toDF(column, "new_label")
+    if can_broadcast(cells):
+        joined = frame.join(F.broadcast(labels), column, "left")
+    else:
+        frame = materialize(frame, "links")
+        counted = summarize(frame, [column], key_rows="count(*)").join(labels, column)
+        joined = join_by_key(frame, counted, column, spread_by=", ".join(frame.columns), how="left")
     replaced = f"coalesce(new_label, {column}) AS {column}"
     return joined.selectExpr(*(replaced if name == column else name for name in frame.columns))
 
@@ -29,8 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the links ``(a, b)`` a ``root``, which is the same exactly for connected nodes.
 
     Each pass merges every node into its neighbour of lowest priority and contracts the links. Priorities are hashes, so
-    even a long chain shrinks by a constant factor per pass. A hub costs only a partial aggregate, and every pass is
-    stored, so a lost executor repeats at most one.
+    even a long chain shrinks by a constant factor per pass. A hub's links are aggregated where they lie and
+    salted where they are joined. Every pass is stored, so a lost executor repeats at most one.
     """
     passes = []
     links = materialize(links.select("a", "b").where("a != b"), "links")
@@ -39,12 +47,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = materialize(summarize(ends, ["node"], root="min_by(lowest, xxhash64(lowest))"), "merged-nodes")
         cells = 4 * count
         passes.append((merged, cells))
-        labels = broadcast_if_small(merged, cells)
-        contracted = _relabel(_relabel(links, "a", labels), "b", labels).where("a != b")
+        contracted = _relabel(_relabel(links, "a", merged, cells), "b", merged, cells).where("a != b")
         links = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
     if not passes:
         return links.toDF("node", "root")
     roots, cells = passes.pop()
     for merged, merged_cells in reversed(passes):
-        roots, cells = _relabel(merged, "root", broadcast_if_small(roots, cells)), merged_cells
+        roots, cells = _relabel(merged, "root", roots, cells), merged_cells
     return roots

@@ -59,6 +59,14 @@ def test_components_of_a_long_path_and_a_hub():
     assert {frozenset(r.node for r in roots if r.root == row.root) for row in roots} == groups_of(nodes, links)
 
 
+def test_a_hub_is_salted_where_its_labels_cannot_be_broadcast(nothing_is_broadcast, monkeypatch):
+    monkeypatch.setattr("panelspark.llm.joins.ROWS_PER_SALT", 10)
+    links = [*((0, spoke) for spoke in range(1, 40)), *((spoke, 0) for spoke in range(30, 70)), (100, 101)]
+    roots = connected_components(frame(links, "a bigint, b bigint").coalesce(2)).collect()
+    groups = {frozenset(other.node for other in roots if other.root == row.root) for row in roots}
+    assert len(roots) == 72 and groups == {frozenset(range(70)), frozenset([100, 101])}
+
+
 def test_groups_equal_those_of_all_pairs():
     texts = [prose(n % 6, 1500) + f" {prose(n, n // 6)}" for n in range(48)]
     prints = [plain_fingerprint(text) for text in texts]
