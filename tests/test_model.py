@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pytest import approx
 
-from panelspark.functions.detours import TreePaths
+from panelspark.functions.detours import tree_paths
 from panelspark.operators import preprocessing, validation
 from panelspark.operators.calendar import SplitBounds, split_bounds
 from panelspark.operators.importance import shuffle_importance
@@ -134,7 +134,7 @@ def test_shuffling_matches_the_loss_under_independent_permutations(spark, plante
 
 
 def test_detours_equal_scoring_every_swap_afresh(spark, model):
-    paths, random = TreePaths.of(model.trees), np.random.default_rng(0)
+    paths, random = tree_paths(model.trees), np.random.default_rng(0)
     on_and_beside_cuts = [np.r_[cuts, np.nextafter(cuts, INF), -INF, INF] for cuts in paths.cuts]
     own, donated = (np.stack([random.choice(values, 300) for values in on_and_beside_cuts], axis=1) for _ in range(2))
     trials = np.concatenate([own, *(np.where(np.arange(4) == index, donated, own) for index in range(4))])
