@@ -38,6 +38,9 @@ _NO_MONTH = 0
 # By folder and write of this run: the entries which that write left in the folder and which this run made.
 _own_entries: dict[tuple[str, str], set[str]] = {}
 
+# The folders of the models that this run saved.
+_own_models: set[str] = set()
+
 type Day = datetime.date | None
 
 
@@ -273,17 +276,29 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
+        self._folder = Folder(spark, path)
         self._journal = Journal(spark, path)
 
     def exists(self) -> bool:
         return self._journal.read().get("current") is not None
 
     def save(self, pipeline: PipelineModel | None) -> None:
-        """Make ``pipeline`` current; None withdraws the current one."""
+        """Make ``pipeline`` current; None withdraws the current one. Models that this run saved before are freed."""
         name = pipeline and f"model-{uuid.uuid4().hex}"
         if pipeline:
+            _own_models.add(f"{self._folder.uri}/{name}")
             pipeline.save(f"{self.path}/{name}")
         self._journal.record(current=name)
+        for outdated in _own_models.intersection(self.superseded()):
+            Folder(self._spark, outdated).remove()
+            _own_models.remove(outdated)
+
+    def superseded(self) -> list[str]:
+        """The folders of the models that are no longer current."""
+        current = self._journal.read().get("current")
+        models = (name for name in self._folder.names() if re.fullmatch("model-[0-9a-f]{32}", name))
+        return [f"{self._folder.uri}/{name}" for name in models if name != current]
 
     def load(self) -> PipelineModel:
         if not (name := self._journal.read().get("current")):

@@ -7,10 +7,11 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml import PipelineModel
 
 from panelspark.sources import stores
 from panelspark.sources.scratch import materialize, scratch_scope, shared_folder
-from panelspark.sources.stores import BatchTable, Journal, Store, StoreError
+from panelspark.sources.stores import BatchTable, Journal, ModelStore, Store, StoreError
 from tests.support import Stopped, column, day, frame, stop_at_move
 
 SCHEMA = "id int, value string"
@@ -191,6 +192,17 @@ def test_a_journal_keeps_other_values_and_removes_only_its_own_pages(spark, fold
     assert journal.read() == {"first": 1, "second": 4} and len(list(folder.glob("*.json"))) == 2
 
 
+def test_saving_a_model_frees_those_of_the_same_run_and_no_others(spark, folder, monkeypatch):
+    models = ModelStore(spark, str(folder))
+    models.save(PipelineModel([]))
+    (inherited,) = folder.glob("model-*")
+    monkeypatch.setattr(stores, "_own_models", set())
+    for pipeline in (PipelineModel([]), PipelineModel([])):
+        models.save(pipeline)
+    assert models.load().uid == pipeline.uid and len(list(folder.glob("model-*"))) == 2
+    assert [Path(urlparse(path).path) for path in models.superseded()] == [inherited]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_are_stored_once(spark):
     stored = materialize(spark.range(3), "ids")
     assert stored.inputFiles() and all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
