@@ -1,4 +1,4 @@
-"""The command line: ``python -m panelspark`` with the command ``research``, ``backtest`` or ``query``."""
+"""The command line: ``python -m panelspark`` with the command ``research``, ``sync``, ``backtest`` or ``query``."""
 
 import argparse
 import importlib
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.jobs.folder_sync import FolderFeatureStore
 from panelspark.jobs.research import ResearchConfig, run_research
 from panelspark.jobs.signal_backtest import backtest_stored_signal
 from panelspark.operators.weights import BacktestConfig
@@ -35,6 +36,11 @@ def _parser() -> argparse.ArgumentParser:
     research.add_argument("--strict", action="store_true", help="fail if a file lacks a required column")
     research.add_argument("--outlier-z", type=float, help="mask returns beyond this many median absolute deviations")
 
+    sync = commands.add_parser("sync", help="bring a feature store up to date with the CSV files that have changed")
+    sync.add_argument("price_folder", help="the folder of Asset_*.csv files")
+    sync.add_argument("output_folder", help="where the store lies; the first sync creates it")
+    sync.add_argument("--strict", action="store_true", help="fail if a changed file lacks a required column")
+
     backtest = commands.add_parser("backtest", help="trade any stored signal on a feature store")
     backtest.add_argument("features", help="the feature store")
     backtest.add_argument("signals", help="Parquet with asset, trade_date and the signal")
@@ -59,6 +65,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = ("strict", "outlier_z", "train_ratio", "val_ratio")
         config = ResearchConfig(**{name: getattr(arguments, name) for name in settings})
         run_research(spark, arguments.price_folder, arguments.output_folder, config, not arguments.fresh).show()
+    elif arguments.command == "sync":
+        FolderFeatureStore(spark, arguments.output_folder).sync(arguments.price_folder, arguments.strict)
     elif arguments.command == "backtest":
         sizing = BacktestConfig(rebalance_frequency=arguments.rebalance, cost_bps=arguments.cost_bps)
         stores = arguments.features, arguments.signals

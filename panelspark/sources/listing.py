@@ -21,7 +21,8 @@ from panelspark.functions.frames import summarize, with_columns
 from panelspark.sources.filesystem import Folder, open_with_arrow
 from panelspark.sources.scratch import materialize
 
-_FILE_SCHEMA = "file_path string, length bigint, modified bigint"
+FILE_SCHEMA = "file_path string, length bigint, modified bigint"
+
 _FILES_PER_BATCH = 10_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
 _BATCH_BYTES = 4 << 20
@@ -67,6 +68,17 @@ class Listing:
         """A digest that changes when a file is added, removed, renamed or written."""
         return f"{self.totals.files}/{self.totals.digest}"
 
+    def changes_since(self, earlier: DataFrame) -> DataFrame:
+        """The files that differ from an earlier table of them, with their ``change``: added, rewritten or removed.
+
+        A removed file has no length or time.
+        """
+        before = earlier.selectExpr("file_path", "struct(length, modified) AS _before")
+        change = """CASE WHEN length IS NULL THEN 'removed' WHEN _before IS NULL THEN 'added'
+                         WHEN NOT _before <=> struct(length, modified) THEN 'rewritten' END"""
+        compared = with_columns(self.files.join(before, "file_path", "full"), change=change)
+        return compared.where("change IS NOT NULL").drop("_before")
+
     def where(self, condition: str) -> "Listing":
         return Listing(self.uri, self.files.where(condition))
 
@@ -122,4 +134,4 @@ def list_folder(spark: SparkSession, folder: str, name_pattern: str) -> Listing:
         for some in batched(((file.base_name, file.size, file.mtime_ns or 0) for file in files), _FILES_PER_BATCH):
             yield pa.record_batch(list(map(pa.array, zip(*some))), ["file_path", "length", "modified"])
 
-    return Listing(uri, materialize(spark.range(0, 1, 1, 1).mapInArrow(list_files, _FILE_SCHEMA), "listing"))
+    return Listing(uri, materialize(spark.range(0, 1, 1, 1).mapInArrow(list_files, FILE_SCHEMA), "listing"))

@@ -38,6 +38,7 @@ MAX_WHOLE_FILE_BYTES = 16 * 2**20
 FILE_GLOB = "Asset_*.csv"
 _FILE_NAME = r"Asset_[^/]*\.csv"
 IS_PRICE_FILE = "file_path RLIKE " + text(rf"\A{_FILE_NAME}\z")
+ASSET_OF_FILE = "left(file_path, length(file_path) - length('.csv'))"
 _FIRST_LINE = r"\A(?:[ \t\r]*+\n)*+([^\n]*+)"
 _FIELD = r'("(?:[^"]++|"")*+"?[^,]*+|[^,]*+),'
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -107,7 +108,7 @@ def _typed_records(records: DataFrame) -> DataFrame:
 
 def _as_bars(records: DataFrame) -> DataFrame:
     return _typed_records(records).selectExpr(
-        "left(file_path, length(file_path) - length('.csv')) AS asset",
+        f"{ASSET_OF_FILE} AS asset",
         "bigint(row_no) AS row_no",
         *REQUIRED_COLUMNS.values(),
     )
