@@ -44,6 +44,10 @@ class Series:
         """An aggregate of all rows up to this one."""
         return f"{aggregate} {self._over('ROWS UNBOUNDED PRECEDING')}"
 
+    def earlier(self, aggregate: str) -> str:
+        """An aggregate of all rows before this one."""
+        return f"{aggregate} {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+
     def trailing(self, aggregate: str, rows: int) -> str:
         """An aggregate of the last ``rows`` rows, this one included; of fewer at the start."""
         return f"{aggregate} {self._over(f'ROWS {rows - 1} PRECEDING')}"

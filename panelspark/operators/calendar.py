@@ -9,7 +9,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from panelspark.functions.frames import summarize, with_columns
-from panelspark.functions.scalars import date, is_among_dates, week_end
+from panelspark.functions.scalars import date, is_among_dates, utc_date, week_end
+
+CLOSING_DELAY = datetime.timedelta(hours=6)
 
 
 def days_before(day: datetime.date, days: int) -> datetime.date:
@@ -17,6 +19,11 @@ def days_before(day: datetime.date, days: int) -> datetime.date:
     return datetime.date.fromordinal(max(day.toordinal() - days, 1))
 
 
+def arrival_evening(closing_delay: datetime.timedelta = CLOSING_DELAY) -> str:
+    """The evening on which a row was received. An evening closes ``closing_delay`` after midnight UTC."""
+    return utc_date(f"received_at - INTERVAL {closing_delay.total_seconds():.0f} SECONDS")
+
+
 def trading_dates(frame: DataFrame) -> list[datetime.date]:
     """The frame's distinct dates in order."""
     return sorted(row.trade_date for row in frame.select("trade_date").dropna().distinct().collect())
