@@ -14,6 +14,7 @@ from panelspark.columns import PAIR
 from panelspark.functions.frames import empty_frame, group_sizes, summarize, with_columns
 from panelspark.functions.tiles import LINK_SCHEMA
 from panelspark.operators.correlation import ReturnVectors, nearest_peers
+from panelspark.operators.joins import join_by_key
 from panelspark.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -29,10 +30,11 @@ def _is_flat(edges: DataFrame) -> bool:
     return nodes.where("parents > 0 AND edges > 1").isEmpty()
 
 
-def _least_parents(edges: DataFrame, node: str) -> DataFrame:
-    """Stored, so that a join to it is a plain shuffle, in which Spark can split the edges of a hub."""
-    least = summarize(edges, ["child"], least="min(parent)").withColumnRenamed("child", node)
-    return materialize(least, "least-parents")
+def _with_least_parent(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` parent of each edge's child or parent; NULL for a root. A hub's edges are spread over tasks."""
+    roles = edges.selectExpr("stack(2, 'child', child, parent, 'parent', parent, NULL) AS (role, node, above)")
+    nodes = summarize(roles, ["node"], least="min(above)", key_rows=f"count_if(role = '{end}')")
+    return join_by_key(edges, nodes.where("key_rows > 0").withColumnRenamed("node", end), end, "child, parent")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,9 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("child != parent")
     while not _is_flat(edges):
-        lifted = edges.join(_least_parents(edges, "parent"), "parent", "left")
+        lifted = _with_least_parent(edges, "parent")
         lifted = materialize(lifted.selectExpr("child", "coalesce(least, parent) AS parent").distinct(), "edges")
-        merged = lifted.join(_least_parents(lifted, "child"), "child")
+        merged = _with_least_parent(lifted, "child")
         edges = merged.selectExpr("IF(parent = least, child, parent) AS child", "least AS parent")
         edges = materialize(edges.distinct(), "edges")
     return edges
@@ -59,8 +61,9 @@ def correlated_clusters(vectors: ReturnVectors, min_correlation: float = 0.7) ->
     linked = summarize(links, ["asset"], link_count="sum(link_count)")
     members = linked.join(roots.withColumnRenamed("child", "asset"), "asset", "left")
     members = materialize(with_columns(members, cluster_asset="coalesce(parent, asset)").drop("parent"), "clusters")
-    sizes = materialize(summarize(members, ["cluster_asset"], cluster_size="count(*)"), "cluster-sizes")
-    return members.join(sizes, "cluster_asset").select("asset", "cluster_asset", "cluster_size", "link_count")
+    sizes = summarize(members, ["cluster_asset"], cluster_size="count(*)", key_rows="count(*)")
+    sized = join_by_key(members, sizes, "cluster_asset", spread_by="asset")
+    return sized.select("asset", "cluster_asset", "cluster_size", "link_count")
 
 
 def assign_clusters(assets: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import pytest
 
+from panelspark.functions import frames
+from panelspark.operators import joins
 from panelspark.session import build_session
 
 
@@ -23,3 +25,10 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def salted_joins(monkeypatch):
+    """Take the plans for tables that are too large to broadcast, with keys that are hot from a few rows on."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_CELLS", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 7)
