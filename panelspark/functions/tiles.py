@@ -45,17 +45,29 @@ def _centred_correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.nansum(x * y, axis=1) / np.sqrt(np.nansum(x * x, axis=1) * np.nansum(y * y, axis=1))
 
 
+def _sums_on(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each row of ``values`` summed over the columns that each row of ``known`` marks.
+
+    Most gaps are late starts. For those a running sum from the end serves, and only the others need a matrix product.
+    """
+    days = known.sum(axis=1)
+    sums = np.pad(values[:, ::-1].cumsum(axis=1), ((0, 0), (1, 0))).take(days, axis=1)
+    has_holes = (known[:, :-1] > known[:, 1:]).any(axis=1)
+    sums[:, has_holes] = values @ known[has_holes].T.astype(float)
+    return sums
+
+
 def pairwise_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``left`` and each of ``right``: the columns where neither is NaN, and their correlation there.
 
     The correlation is NaN with under two such columns, or if a side is constant on them.
     """
-    has_x, has_y = (~np.isnan(side) * 1.0 for side in (left, right))
+    has_x, has_y = ~np.isnan(left), ~np.isnan(right)
     x, y = np.nan_to_num(left), np.nan_to_num(right)
-    counts = has_x @ has_y.T
+    counts = _sums_on(has_x.astype(float), has_y)
     with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        sum_x, sum_y = x @ has_y.T, has_x @ y.T
-        square_x, square_y = (x * x) @ has_y.T, has_x @ (y * y).T
+        sum_x, sum_y = _sums_on(x, has_y), _sums_on(y, has_x).T
+        square_x, square_y = _sums_on(x * x, has_y), _sums_on(y * y, has_x).T
         spread_x, spread_y = square_x - sum_x**2 / counts, square_y - sum_y**2 / counts
         correlations = (x @ y.T - sum_x * sum_y / counts) / np.sqrt(spread_x * spread_y)
         defined = (counts >= 2) & (square_x > 0) & (square_y > 0)
@@ -127,7 +139,7 @@ class BlockPair:
         self._strips = [list(self._cut(optional("block", 0) == block, tile_assets)) for block in sides]
 
     def _cut(self, in_block: np.ndarray, size: int) -> Iterator[_Strip]:
-        """Assets with gaps get strips of their own, as they need six matrix products where the others need one."""
+        """Assets with gaps get strips of their own, as each of their pairs needs its own means and deviations."""
         in_cone = self._is_regular & (self._cones != LOOSE)
         for kind in (in_cone, self._is_regular & ~in_cone, ~self._is_regular):
             chosen = np.flatnonzero(in_block & kind)
