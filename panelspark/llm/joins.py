@@ -1,46 +1,14 @@
-"""Join rows to a table about them without letting a hot key fill one task, or shuffling texts that match nothing."""
+"""Join rows to a table about them without shuffling the texts that match nothing."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.frames import broadcast_if_small, can_broadcast, summarize, with_columns
+from panelspark.functions.frames import can_broadcast
 from panelspark.llm.bloom import BloomFilter
 from panelspark.llm.shipping import ship
-from panelspark.sources.scratch import materialize
-
-ROWS_PER_SALT = 1_000_000
-
-
-def _measured(table: DataFrame, array_cells: str) -> tuple[DataFrame, int, int]:
-    """The table as stored, its rows, and its values, counting the ``array_cells`` of each row too."""
-    stored = materialize(table, "join-side")
-    cells = f"coalesce(sum({len(stored.columns)} + {array_cells}), 0)"
-    return stored, *summarize(stored, [], rows="count(*)", cells=cells).first()
-
-
-def join_by_key(
-    rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner", array_cells: str = "0"
-) -> DataFrame:
-    """Join narrow rows with a few per ``key``, null being a key too, whose ``key_rows`` counts the former.
-
-    If ``per_key`` is too large to broadcast, the rows of each hot key are dealt over as many salts as they need, by a
-    hash of the expression ``spread_by``. There can be only one hot key to a million rows.
-    """
-    per_key, _, cells = _measured(per_key, array_cells)
-    per_key = per_key.withColumnRenamed(key, "_key")
-    same_key = rows[key].eqNullSafe(per_key["_key"])
-    if can_broadcast(cells):
-        return rows.join(F.broadcast(per_key), same_key, how).drop("_key", "key_rows")
-
-    per_key = with_columns(per_key, _salts=f"ceil(key_rows / {ROWS_PER_SALT})")
-    hot = per_key.where("_salts > 1").selectExpr("_key AS _hot", "_salts").distinct()
-    salted = rows.join(broadcast_if_small(hot, 2 * hot.count()), rows[key].eqNullSafe(hot["_hot"]), "left")
-    salted = with_columns(salted, _salt=f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))").drop("_hot", "_salts")
-    copies = with_columns(per_key, _copy="explode(sequence(0, _salts - 1))")
-    joined = salted.join(copies, same_key & (salted["_salt"] == copies["_copy"]), how)
-    return joined.drop("_key", "key_rows", "_salts", "_salt", "_copy")
+from panelspark.operators.joins import measured
 
 
 def screen(
@@ -51,7 +19,7 @@ def screen(
     Few verdicts are broadcast, and then all rows count as suspects. Many would make the join shuffle every row, so a
     Bloom filter of their hashes first clears nearly all rows that have none. Only the hashes reach Python.
     """
-    verdicts, count, cells = _measured(verdicts, array_cells)
+    verdicts, count, cells = measured(verdicts, array_cells)
     if can_broadcast(cells):
         return rows.limit(0), rows, F.broadcast(verdicts)
     fetch_filter = ship(rows.sparkSession, BloomFilter.of(verdicts, verdict_hash, count))

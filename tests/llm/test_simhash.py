@@ -60,7 +60,7 @@ def test_components_of_a_long_path_and_a_hub():
 
 
 def test_a_hub_is_salted_where_its_labels_cannot_be_broadcast(nothing_is_broadcast, monkeypatch):
-    monkeypatch.setattr("panelspark.llm.joins.ROWS_PER_SALT", 10)
+    monkeypatch.setattr("panelspark.operators.joins.ROWS_PER_SALT", 10)
     links = [*((0, spoke) for spoke in range(1, 40)), *((spoke, 0) for spoke in range(30, 70)), (100, 101)]
     roots = connected_components(frame(links, "a bigint, b bigint").coalesce(2)).collect()
     groups = {frozenset(other.node for other in roots if other.root == row.root) for row in roots}
