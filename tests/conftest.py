@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
             # Tiny inputs never earn back the optimising compiler's time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             # Keeps the working folder off the workers' path, as executors have no copy of the package.
             "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from UTC, so that a result which depends on the session's zone fails.
