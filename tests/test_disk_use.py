@@ -28,3 +28,18 @@ def test_factors_reach_their_months_without_a_shuffle(spark, tmp_path, monkeypat
     store.replace(frame([("A", day(n), n) for n in (0, 1, 40)], DATED))
     assert "Exchange" not in capsys.readouterr().out
     assert column(spark.read.parquet(f"{store.path}/month=202401"), "value") == [0, 1]
+
+
+def test_an_upsert_of_factors_moves_only_the_changes(spark, tmp_path, monkeypatch, capsys):
+    store = FactorTables(spark, str(tmp_path)).factors
+    store.replace(frame([("A", day(n), n) for n in (0, 1, 2, 40)], DATED))
+    changes = [("A", day(0), 7, False), ("A", day(1), None, True), ("A", day(80), 8, False)]
+    explain_store_writes(monkeypatch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store.upsert(frame(changes, f"{DATED}, gone boolean"), "gone")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert column(store.read(), "value") == [7, 2, 40, 8]
