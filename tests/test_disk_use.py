@@ -2,7 +2,10 @@
 
 import time
 
+import pyarrow.parquet as pq
+
 from panelspark.jobs.incremental import FactorTables
+from panelspark.jobs.publication import Publication
 from panelspark.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialize
 from panelspark.sources.stores import Store
 from tests.disk_use import explain_store_writes, shuffle_files
@@ -43,3 +46,11 @@ def test_an_upsert_of_factors_moves_only_the_changes(spark, tmp_path, monkeypatc
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
     assert column(store.read(), "value") == [7, 2, 40, 8]
+
+
+def test_features_are_published_for_any_reader_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    explain_store_writes(monkeypatch)
+    store = Publication(spark, str(tmp_path)).stores["features"]
+    store.replace(frame([("A", day(n), n) for n in (0, 40)], DATED))
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(pq.read_table(store.path)["value"].to_pylist()) == [0, 40]
