@@ -4,10 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelspark.operators import model
+from panelspark.operators import model, validation
 from panelspark.operators.model import ModelConfig, fit_return_model
 from panelspark.sources.scratch import materialize
-from tests.support import weekday
+from tests.support import assert_same_rows, weekday
 
 SMALL = ModelConfig(max_depth=2, max_trees=2, min_leaf_rows=5)
 
@@ -25,3 +25,11 @@ def test_a_fit_caches_no_scaled_copy_of_its_rows(train, monkeypatch):
     shares = fit_return_model(train, SMALL).gain_shares()
     assert cached == [False]
     assert shares["strong"] > shares["weak"]
+
+
+def test_models_without_some_features_share_one_preparation(train, monkeypatch):
+    alone, fit_scaling, scaled = fit_return_model(train.drop("strong"), SMALL), model.fit_scaling, []
+    monkeypatch.setattr(model, "fit_scaling", lambda rows, names: scaled.append(names) or fit_scaling(rows, names))
+    whole, ablated = validation.fit_without(train, [(), ["strong"]], SMALL)
+    assert scaled == [whole.features] == [["strong", "weak"]]
+    assert_same_rows(ablated.score(train), alone.score(train))
