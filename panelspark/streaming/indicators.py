@@ -4,7 +4,6 @@ Bars must land in ``seq`` order. A bar is accepted if it has a weekday date and
 bar accepted before for its asset.
 """
 
-import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,20 +26,30 @@ MACD_COLUMNS = ("ema_fast", "ema_slow", "macd", "macd_signal", "macd_hist")
 # Dates travel as day numbers. This one is earlier than any date, so a bar that carries it is never accepted.
 _NO_DAY = -(2**31) + 1
 
-_BATCHES_PER_COLLAPSE = 100
+# A task holds about so many rows at a time, which is still a hundred times the bars of one asset.
+_ROWS_PER_COLLAPSE = 250_000
 
 
 def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's rows to the first copy of each bar, with the number of ``copies``. Later ones are never accepted.
 
-    This stands in for an aggregation, which Spark does not allow ahead of custom state.
+    This stands in for a partial aggregation, which Spark does not allow ahead of custom state. It takes a bounded run
+    of rows at a time, so a bar may come out once per run; the asset's state refuses all but the first of those.
     """
-    firsts = []
-    for some in itertools.batched(batches, _BATCHES_PER_COLLAPSE):
-        copies = pa.Table.from_batches([*firsts, *some]).sort_by("seq").group_by(["asset", "day"], use_threads=False)
+
+    def firsts(run: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        copies = pa.Table.from_batches(run).sort_by("seq").group_by(["asset", "day"], use_threads=False)
         merged = copies.aggregate([("seq", "min"), ("close", "first"), ("copies", "sum")])
-        firsts = pa.table(merged.columns, schema=some[0].schema).to_batches()
-    yield from firsts
+        return pa.table(merged.columns, schema=run[0].schema).to_batches()
+
+    run, rows = [], 0
+    for batch in batches:
+        run.append(batch)
+        if (rows := rows + len(batch)) >= _ROWS_PER_COLLAPSE:
+            yield from firsts(run)
+            run, rows = [], 0
+    if run:
+        yield from firsts(run)
 
 
 def _continued_average(values: np.ndarray, span: int, previous: list[float]) -> np.ndarray:
@@ -93,7 +102,7 @@ class AcceptedBarStream(StreamJob):
         day = f"IF({is_weekday('trade_date')} AND {close} IS NOT NULL, unix_date(trade_date), {_NO_DAY})"
         bars = self._landed(self._landing, "price_bars")
         copies = bars.selectExpr("asset", f"{day} AS day", "seq", f"{close} AS close", "1L AS copies")
-        # Within each split and then across them, so an asset reaches its state with one row per date at most.
+        # Within each split and then across them, so an asset reaches its state with only a few rows per date.
         by_bar = copies.mapInArrow(_collapse_copies, copies.schema).repartition("asset", "day")
         firsts = by_bar.mapInArrow(_collapse_copies, copies.schema)
         rows = firsts.groupBy("asset").applyInPandasWithState(
