@@ -2,7 +2,7 @@
 
 import datetime
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from panelspark.functions.aggregates import correlation
 from panelspark.functions.frames import keep_columns, require_columns, summarize, with_columns
 from panelspark.functions.rolling import Rolling, with_rolling
 from panelspark.functions.scalars import date, double, simple_return
-from panelspark.functions.series import BY_PAIR, Series
+from panelspark.functions.series import BY_PAIR
 from panelspark.operators.calendar import on_dates, trading_dates
 from panelspark.operators.cointegration import cointegration_tests
 from panelspark.operators.correlation import most_correlated_pairs, return_vectors
@@ -112,15 +112,17 @@ def analyze_pairs(closes: DataFrame, pairs: DataFrame) -> DataFrame:
     return study_pairs(aligned).join(cointegration_tests(aligned).select(*PAIR, "pvalue"), list(PAIR))
 
 
-def _with_positions(spreads: DataFrame, series: Series, entry_z: str, exit_z: str) -> DataFrame:
-    """Run the trading rule as windows: an entry signal counts only if the signal before it was an exit, or none."""
-    filled = with_columns(spreads, zscore=f"coalesce({series.running('last(zscore, true)')}, 0D)")
-    signal = f"CASE WHEN abs(zscore) < {exit_z} THEN 0 WHEN abs(zscore) > {entry_z} THEN -int(signum(zscore)) END"
-    signalled = with_columns(filled, _signal=signal)
-    was_flat = f"coalesce({series.previous_known('_signal')}, 0) = 0"
-    moves = with_columns(signalled, _move=f"IF(_signal = 0 OR {was_flat}, _signal, NULL)")
-    last_move = series.running("last(_move, true)")
-    return with_columns(moves, pair_position=f"coalesce({last_move}, 0)").drop("_signal", "_move")
+def _with_positions(spreads: DataFrame, rules: Mapping[str, Thresholds]) -> DataFrame:
+    """Add one column of positions per rule. An entry signal counts only if the one before it was an exit, or none."""
+    signals, moves, positions = {}, {}, {}
+    for name, rule in rules.items():
+        signal, move = f"_signal_{name}", f"_move_{name}"
+        leaves, enters = f"abs(zscore) < {double(rule.exit_z)}", f"abs(zscore) > {double(rule.entry_z)}"
+        signals[signal] = f"CASE WHEN {leaves} THEN 0 WHEN {enters} THEN -int(signum(zscore)) END"
+        moves[move] = f"IF({signal} = 0 OR coalesce({BY_PAIR.previous_known(signal)}, 0) = 0, {signal}, NULL)"
+        positions[name] = f"coalesce({BY_PAIR.running(f'last({move}, true)')}, 0)"
+    filled = with_columns(spreads, zscore=f"coalesce({BY_PAIR.running('last(zscore, true)')}, 0D)")
+    return with_columns(with_columns(with_columns(filled, **signals), **moves), **positions).drop(*signals, *moves)
 
 
 def with_positions(spreads: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -128,7 +130,7 @@ def with_positions(spreads: DataFrame, thresholds: Thresholds = Thresholds()) ->
 
     A NULL ``zscore`` is replaced by the last known one, or by 0.
     """
-    return _with_positions(spreads, BY_PAIR, double(thresholds.entry_z), double(thresholds.exit_z))
+    return _with_positions(spreads, {"pair_position": thresholds})
 
 
 def completed_and_open_trades(positions: DataFrame) -> DataFrame:
@@ -148,25 +150,29 @@ def completed_and_open_trades(positions: DataFrame) -> DataFrame:
 
 
 def sweep_thresholds(spreads: DataFrame, entries: Sequence[float], exits: Sequence[float]) -> DataFrame:
-    """Trades, rows held and gain of every hedged pair under each combination of thresholds, without a new shuffle."""
-    grid = [Thresholds(*combination) for combination in itertools.product(entries, exits)]
-    settings = ", ".join(f"{double(thresholds.entry_z)}, {double(thresholds.exit_z)}" for thresholds in grid)
-    trials = spreads.where("spread IS NOT NULL").selectExpr(
-        *PAIR, "trade_date", "spread", "zscore", f"stack({len(grid)}, {settings}) AS (entry_z, exit_z)"
-    )
-    trial = Series((*PAIR, "entry_z", "exit_z"))
+    """Trades, rows held and gain of every hedged pair under each combination of thresholds.
+
+    The combinations are columns of the same rows until they are summed, so they need no new shuffle or sort.
+    """
+    combinations = dict.fromkeys(itertools.product(entries, exits))
+    rules = {f"_position_{index}": Thresholds(*combination) for index, combination in enumerate(combinations)}
+    hedged = spreads.where("spread IS NOT NULL").select(*PAIR, "trade_date", "spread", "zscore")
     steps = with_columns(
-        _with_positions(trials, trial, "entry_z", "exit_z"),
-        held=f"coalesce({trial.lag('pair_position')}, 0)",
-        change=f"coalesce(spread - {trial.lag('spread')}, 0D)",
-    )
-    return summarize(
-        steps,
-        trial.keys,
-        trade_count="count_if(pair_position != 0 AND held = 0)",
-        rows_held="count_if(pair_position != 0)",
-        spread_gain="sum(held * change)",
+        _with_positions(hedged, rules),
+        **{f"_held{name}": f"coalesce({BY_PAIR.lag(name)}, 0)" for name in rules},
+        change=f"coalesce(spread - {BY_PAIR.lag('spread')}, 0D)",
     )
+    totals, cells = {}, []
+    for name, rule in rules.items():
+        own = {
+            f"_trades{name}": f"count_if({name} != 0 AND _held{name} = 0)",
+            f"_rows{name}": f"count_if({name} != 0)",
+            f"_gain{name}": f"sum(_held{name} * change)",
+        }
+        totals |= own
+        cells += [double(rule.entry_z), double(rule.exit_z), *own]
+    trials = f"stack({len(rules)}, {', '.join(cells)}) AS (entry_z, exit_z, trade_count, rows_held, spread_gain)"
+    return summarize(steps, PAIR, **totals).selectExpr(*PAIR, trials)
 
 
 def screen_and_test(closes: DataFrame, count: int, lookback: int | None = TRADING_DAYS_PER_YEAR) -> DataFrame:
