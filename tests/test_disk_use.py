@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from panelspark.jobs.incremental import FactorTables
 from panelspark.jobs.publication import Publication
+from panelspark.jobs.research import Artifacts
 from panelspark.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialize
 from panelspark.sources.stores import Store
 from tests.disk_use import explain_store_writes, shuffle_files
@@ -54,3 +55,12 @@ def test_features_are_published_for_any_reader_without_a_shuffle(spark, tmp_path
     store.replace(frame([("A", day(n), n) for n in (0, 40)], DATED))
     assert "Exchange" not in capsys.readouterr().out
     assert sorted(pq.read_table(store.path)["value"].to_pylist()) == [0, 40]
+
+
+def test_research_features_are_stored_without_a_shuffle_or_a_sort(spark, tmp_path, monkeypatch, capsys):
+    explain_store_writes(monkeypatch)
+    store = Artifacts(spark, str(tmp_path)).features
+    store.replace(frame([("A", day(n), n) for n in (0, 40)], DATED))
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Sort" not in plan
+    assert column(store.read(), "value") == [0, 40]
