@@ -36,6 +36,9 @@ BASIS_POINTS = 10_000
 # Added to an asset's risk before inverting it, which limits the size of a nearly riskless position.
 RISK_FLOOR = 1e-6
 
+# The rows of all scenarios that one task sorts for accounting, which take about 150 MB.
+_SCENARIO_ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class BacktestConfig:
@@ -134,6 +137,13 @@ def _scenario_rows(inputs: DataFrame, scenarios: Mapping[str, BacktestConfig], b
     return with_columns(inputs, _variant=numbers).selectExpr(*by, *KEY, *fields)
 
 
+def _by_asset(inputs: DataFrame, scenario_count: int) -> DataFrame:
+    """Bring each asset's rows together. Spark sizes tasks by what is shuffled, unaware that scenarios multiply it."""
+    tasks = math.ceil(inputs.count() * scenario_count / _SCENARIO_ROWS_PER_TASK)
+    is_large = tasks > inputs.sparkSession.sparkContext.defaultParallelism
+    return inputs.repartition(tasks, "asset") if is_large else inputs.repartition("asset")
+
+
 def _rebalance_rows(rows: DataFrame, inputs: DataFrame, by: Sequence[str]) -> DataFrame:
     week_starts = weekly_rebalance_dates(inputs, by).selectExpr(*by, "trade_date", "true AS starts_week")
     flagged = rows.join(F.broadcast(week_starts), [*by, "trade_date"], "left")
@@ -228,7 +238,7 @@ def build_portfolios(scores: DataFrame, scenarios: Mapping[str, BacktestConfig],
     held_dates = broadcast_if_small(held_dates, 7 * sizes.groups * len(held_dates.columns)) if any_weekly else None
     if len(scenarios) > 1:
         # Accounting follows each asset through time. Shuffling for that now moves a row once, not once per scenario.
-        rows = _scenario_rows(inputs.repartition("asset"), scenarios, by)
+        rows = _scenario_rows(_by_asset(inputs, len(scenarios)), scenarios, by)
     sized = _sized_by(rows, books, [*keys, "period"], sizes.groups)
     target = "IF(trade_date = rebalance_date, coalesce((size - mean_size) * scale, 0D), NULL)"
     return Portfolios(with_columns(sized, target=target), keys, held_dates)
