@@ -10,6 +10,8 @@ from panelspark.functions.scalars import finite
 from panelspark.functions.series import BY_ASSET
 from panelspark.operators.features import with_cross_sectional_scores
 
+_SPAN = "unix_date(trade_date) DIV 64"
+
 
 def latest_signals(published: DataFrame, column: str = SIGNAL) -> DataFrame:
     """The score with the highest ``seq`` per asset and date, even if it withdraws an earlier one by being NULL."""
@@ -37,14 +39,35 @@ def with_blend(signals: DataFrame, columns: Sequence[str], name: str) -> DataFra
     return with_columns(with_cross_sectional_scores(signals, scores), **{name: mean}).drop(*scores)
 
 
+def _join_by_asset(features: DataFrame, signals: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """Join on the asset, and look the date up in its scores. Spark searches maps linearly, hence the two levels."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"A join by asset is 'inner' or 'left', not {how!r}.")
+    dated = with_columns(signals.where("trade_date IS NOT NULL").repartition("asset"), _span=_SPAN)
+    days = summarize(dated, [*KEY, "_span"], _scores=f"collect_list(struct({', '.join(map(quoted, columns))}))")
+    spans = summarize(days, ["asset", "_span"], _days="map_from_entries(collect_list(struct(trade_date, _scores)))")
+    series = summarize(spans, ["asset"], _spans="map_from_entries(collect_list(struct(_span, _days)))")
+    found = f"try_element_at(try_element_at(_spans, {_SPAN}), trade_date)"
+    joined = features.join(series.hint("merge"), "asset", how)
+    own = map(quoted, features.drop(*KEY).columns)
+    return joined.selectExpr(*KEY, *own, f"{'inline_outer' if how == 'left' else 'inline'}({found})")
+
+
 def join_signals(
-    features: DataFrame, signals: DataFrame, columns: Sequence[str] = (SIGNAL,), how: str = "inner"
+    features: DataFrame,
+    signals: DataFrame,
+    columns: Sequence[str] = (SIGNAL,),
+    how: str = "inner",
+    by_asset: bool = False,
 ) -> DataFrame:
     """Add signal columns to features by asset and date, replacing columns of the same name.
 
     With ``how="left"``, feature rows without a score stay. The signal table may call its date column ``date``.
+    ``by_asset`` gives the same rows, but spares features that are still partitioned by asset their shuffle, as it does
+    freshly derived ones. It gathers each asset's scores, so remove repeated ones first.
     """
     if "trade_date" not in signals.columns:
         signals = signals.withColumnRenamed("date", "trade_date")
     require_columns(signals, (*KEY, *columns), "signal table")
-    return features.drop(*columns).join(keep_columns(signals, *KEY, *columns), list(KEY), how)
+    features, signals = features.drop(*columns), keep_columns(signals, *KEY, *columns)
+    return _join_by_asset(features, signals, columns, how) if by_asset else features.join(signals, list(KEY), how)

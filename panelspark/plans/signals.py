@@ -26,7 +26,7 @@ def smooth_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row with its current score, if it has one."""
-    return join_signals(feature_matrix(spark, data_dir), current_signals(spark, data_dir), how="left")
+    return join_signals(feature_matrix(spark, data_dir), current_signals(spark, data_dir), how="left", by_asset=True)
 
 
 def signal_join(spark: SparkSession, data_dir: str) -> DataFrame:
