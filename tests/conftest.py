@@ -1,3 +1,6 @@
+import os
+from pathlib import Path
+
 import pytest
 
 from panelspark.functions import frames
@@ -7,6 +10,9 @@ from panelspark.session import build_session
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
+    # Workers inherit this path, and must not find the project through it.
+    project, inherited = Path(__file__).resolve().parents[1], os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    os.environ["PYTHONPATH"] = os.pathsep.join(path for path in inherited if path and Path(path).resolve() != project)
     session = build_session(
         # A task gets a second attempt, as on a cluster, so that tests can make the first one fail.
         "local[*,2]",
