@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.functions.frames import require_columns, summarize, with_columns
+from panelspark.columns import KEY
+from panelspark.functions.frames import keep_columns, require_columns, summarize, with_columns
 from panelspark.functions.scalars import text
 from panelspark.jobs.research import Artifacts, store_backtest
 from panelspark.operators.backtest import run_backtest
 from panelspark.operators.evaluation import accuracy
 from panelspark.operators.performance import METRICS
-from panelspark.operators.signals import join_signals
+from panelspark.operators.signals import join_stored_signals
 from panelspark.operators.weights import BacktestConfig
-from panelspark.sources.scratch import scratch_scope
+from panelspark.sources.scratch import materialize, scratch_scope
 from panelspark.sources.stores import Store
 
 
@@ -35,9 +36,10 @@ def backtest_stored_signal(
     and that summary go to the :class:`Artifacts` at ``output``, under the column's name. ``ic`` is the signal's pooled
     rank correlation with ``label``. A missing column fails before anything is written, and so do repeated keys.
     """
-    features = _open(spark, feature_path)
-    require_columns(features, [sizing.risk_column, sizing.return_column, label], "feature store")
-    scores = join_signals(features, _open(spark, signal_path), [column])
+    features, market = _open(spark, feature_path), [sizing.risk_column, sizing.return_column, label]
+    require_columns(features, market, "feature store")
+    scores = join_stored_signals(features, {column: _open(spark, signal_path)})
+    scores = materialize(keep_columns(scores, *KEY, column, *market), "scored-features")
     if repeated := summarize(scores, ["asset", "trade_date"], rows="count(*)").where("rows > 1").first():
         raise ValueError(f"The stores give {repeated.rows} rows for {repeated.asset} on {repeated.trade_date}.")
 

@@ -1,11 +1,11 @@
 """Prepare alpha scores and combine them with features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from panelspark.columns import KEY, SIGNAL
-from panelspark.functions.frames import keep_columns, quoted, require_columns, summarize, with_columns
+from panelspark.functions.frames import can_broadcast, keep_columns, quoted, require_columns, summarize, with_columns
 from panelspark.functions.scalars import finite
 from panelspark.functions.series import BY_ASSET
 from panelspark.operators.features import with_cross_sectional_scores
@@ -53,6 +53,24 @@ def _join_by_asset(features: DataFrame, signals: DataFrame, columns: Sequence[st
     return joined.selectExpr(*KEY, *own, f"{'inline_outer' if how == 'left' else 'inline'}({found})")
 
 
+def covered_by(features: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave out the assets and the dates that ``rows`` lack, as far as theirs are few enough to broadcast.
+
+    An inner join of the two by asset and date then shuffles fewer features, for the same result.
+    """
+    for name in KEY:
+        if can_broadcast((present := rows.select(name).distinct()).count()):
+            features = features.join(present.hint("broadcast"), name, "left_semi")
+    return features
+
+
+def _signal_columns(signals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if "trade_date" not in signals.columns:
+        signals = signals.withColumnRenamed("date", "trade_date")
+    require_columns(signals, (*KEY, *columns), "signal table")
+    return keep_columns(signals, *KEY, *columns)
+
+
 def join_signals(
     features: DataFrame,
     signals: DataFrame,
@@ -66,8 +84,19 @@ def join_signals(
     ``by_asset`` gives the same rows, but spares features that are still partitioned by asset their shuffle, as it does
     freshly derived ones. It gathers each asset's scores, so remove repeated ones first.
     """
-    if "trade_date" not in signals.columns:
-        signals = signals.withColumnRenamed("date", "trade_date")
-    require_columns(signals, (*KEY, *columns), "signal table")
-    features, signals = features.drop(*columns), keep_columns(signals, *KEY, *columns)
+    features, signals = features.drop(*columns), _signal_columns(signals, columns)
     return _join_by_asset(features, signals, columns, how) if by_asset else features.join(signals, list(KEY), how)
+
+
+def join_stored_signals(features: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The inner :func:`join_signals` of each signal column from its own table, which is read several times.
+
+    Signals tend to cover only some assets or a period, so the other features are left out before the shuffle.
+    """
+    if not sources:
+        return features
+    tables = {column: _signal_columns(signals, [column]) for column, signals in sources.items()}
+    scores = covered_by(features, next(iter(tables.values())))
+    for column, signals in tables.items():
+        scores = join_signals(scores, signals, [column])
+    return scores
