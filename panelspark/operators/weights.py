@@ -7,7 +7,7 @@ Tables with one row per date are broadcast, and those with one per portfolio and
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -109,22 +109,25 @@ def _with_sizes(rows: DataFrame) -> DataFrame:
     return with_columns(sided, size=f"CASE WHEN side = 0 THEN 0D WHEN risk > 0 THEN side / (risk + {RISK_FLOOR}) END")
 
 
-def _per_variant(choices: Sequence[str]) -> str:
-    """The choice at the row's ``_variant``; a constant if all scenarios agree."""
+def _per_variant(choices: Sequence[str], variant: str = "_variant") -> str:
+    """The choice at the row's ``variant``; a constant if all scenarios agree."""
     variants = {sql: [str(index) for index, choice in enumerate(choices) if choice == sql] for sql in choices}
-    cases = [f"WHEN _variant IN ({', '.join(indexes)}) THEN {sql}" for sql, indexes in variants.items()][1:]
+    cases = [f"WHEN {variant} IN ({', '.join(indexes)}) THEN {sql}" for sql, indexes in variants.items()][1:]
     return f"CASE {' '.join(cases)} ELSE {choices[0]} END" if cases else choices[0]
 
 
 def _scenario_rows(inputs: DataFrame, scenarios: Mapping[str, BacktestConfig], by: Sequence[str]) -> DataFrame:
-    """Each input row once per scenario, with that scenario's columns and settings under common names."""
+    """Each input row once per scenario, with that scenario's columns and settings under common names.
+
+    ``book`` numbers the scenario and the period together. Spark sorts, groups and looks up by one integer much faster
+    than by a name and a date.
+    """
     variants = [
         {
             "scenario": text(name),
             "signal": quoted(config.signal_column),
             "risk": quoted(config.risk_column),
             "next_return": quoted(config.return_column) if config.return_column in inputs.columns else "double(NULL)",
-            "top_quantile": double(config.top_quantile),
             "gross_leverage": double(config.gross_leverage),
             "cost_rate": double(config.cost_bps / BASIS_POINTS),
             "is_weekly": str(config.is_weekly),
@@ -134,7 +137,8 @@ def _scenario_rows(inputs: DataFrame, scenarios: Mapping[str, BacktestConfig], b
     ]
     fields = (f"{_per_variant([variant[field] for variant in variants])} AS {field}" for field in variants[0])
     numbers = f"explode(sequence(0, {len(variants) - 1}))" if len(variants) > 1 else "0"
-    return with_columns(inputs, _variant=numbers).selectExpr(*by, *KEY, *fields)
+    rows = with_columns(inputs, _variant=numbers).selectExpr(*by, *KEY, "_variant", *fields)
+    return with_columns(rows, book=f"{len(variants)}L * unix_date(date(period)) + _variant").drop("_variant")
 
 
 def _by_asset(inputs: DataFrame, scenario_count: int) -> DataFrame:
@@ -154,30 +158,34 @@ def _sized_by(rows: DataFrame, books: DataFrame, on: Sequence[str], book_count:
     return _with_sizes(rows.join(broadcast_if_small(books, book_count * len(books.columns)), list(on)))
 
 
-def _books(rows: DataFrame, keys: Sequence[str], sizes: GroupSizes) -> DataFrame:
-    """One stored row per portfolio and rebalance date. Each step groups by the book so far, which carries it along.
+def _books(rows: DataFrame, configs: Collection[BacktestConfig], by: Sequence[str], sizes: GroupSizes) -> DataFrame:
+    """One stored row per portfolio and rebalance date. Each step's aggregation carries the book so far along.
 
     The mean size normally lies between the short and the long sizes, and then the sum of all distances from it follows
     from sums by side. Only dates on which an extreme size pulls the mean further need another pass.
     """
-    book, tails = [*keys, "trade_date"], {"short_cut": "top_quantile", "long_cut": "1 - top_quantile"}
-    cuts = exact_quantiles(rows, [*book, "top_quantile"], "signal", tails, sizes).drop("top_quantile")
+    book, variant = [*by, "book"], f"pmod(book, {len(configs)})"
+    tail = _per_variant([double(config.top_quantile) for config in configs], variant)
+    cuts = exact_quantiles(rows, book, "signal", {"short_cut": tail, "long_cut": f"1 - {tail}"}, sizes)
     mean = f"IF({varies('size')}, avg(size), NULL)"
     is_lopsided = f"{mean} > min(IF(size > 0, size, NULL)) OR {mean} < max(IF(size < 0, size, NULL))"
     distances = f"sum(abs(size)) - {mean} * sum(signum(size)) + abs({mean}) * count_if(size = 0)"
     centred = summarize(
         _sized_by(rows, cuts, book, sizes.groups),
-        [*cuts.columns, "period"],
+        book,
+        **{name: f"max({name})" for name in cuts.drop(*book).columns},
+        rebalance_date="max(trade_date)",
         mean_size=mean,
         scale=f"try_divide(max(gross_leverage), {distances})",
         is_lopsided=f"coalesce({is_lopsided}, false)",
     )
-    books = materialize(with_adjacent_rebalances(with_columns(centred, rebalance_date="trade_date"), keys), "books")
+    scheduled = with_adjacent_rebalances(with_columns(centred, _variant=variant), [*by, "_variant"])
+    books = materialize(scheduled.drop("_variant"), "books")
     if not (lopsided := books.where("is_lopsided").drop("scale")).isEmpty():
-        members = _sized_by(rows.drop("period"), lopsided, book, sizes.groups)
+        members = _sized_by(rows, lopsided, book, sizes.groups)
         rescaled = summarize(members, lopsided.columns, scale="max(gross_leverage) / sum(abs(size - mean_size))")
         books = materialize(books.where("NOT is_lopsided").unionByName(rescaled), "books")
-    return books.drop("trade_date", "is_lopsided")
+    return books.drop("is_lopsided")
 
 
 def with_adjacent_rebalances(schedule: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -231,15 +239,15 @@ def build_portfolios(scores: DataFrame, scenarios: Mapping[str, BacktestConfig],
     rows = _scenario_rows(inputs, scenarios, by)
     any_weekly = any(config.is_weekly for config in configs)
     deciding = _rebalance_rows(rows, inputs, by) if any_weekly else rows
-    sizes = group_sizes(deciding, [*keys, "trade_date"])
-    books = _books(deciding, keys, sizes)
+    sizes = group_sizes(deciding, [*by, "book"])
+    books = _books(deciding, configs, by, sizes)
 
     held_dates = rows.select(*keys, "period", "trade_date").distinct()
     held_dates = broadcast_if_small(held_dates, 7 * sizes.groups * len(held_dates.columns)) if any_weekly else None
     if len(scenarios) > 1:
         # Accounting follows each asset through time. Shuffling for that now moves a row once, not once per scenario.
         rows = _scenario_rows(_by_asset(inputs, len(scenarios)), scenarios, by)
-    sized = _sized_by(rows, books, [*keys, "period"], sizes.groups)
+    sized = _sized_by(rows, books, [*by, "book"], sizes.groups).drop("book")
     target = "IF(trade_date = rebalance_date, coalesce((size - mean_size) * scale, 0D), NULL)"
     return Portfolios(with_columns(sized, target=target), keys, held_dates)
 
