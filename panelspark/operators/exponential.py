@@ -19,6 +19,8 @@ from panelspark.functions.series import BY_ASSET, Series
 # The averages from which a series can be continued without its earlier rows.
 MACD_STATE = ("ema_fast", "ema_slow", "macd_signal")
 
+MACD_HISTOGRAM = "macd - macd_signal"
+
 _SMALLEST_SCALE = 1e-200
 
 
@@ -75,5 +77,5 @@ def with_macd(panel: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
     """
     averaged = _with_averages(_numbered(panel), "close_price", {"ema_fast": fast, "ema_slow": slow})
     smoothed = _with_averages(with_columns(averaged, macd="ema_fast - ema_slow"), "macd", {"macd_signal": signal})
-    result = with_columns(smoothed, macd_hist="macd - macd_signal")
+    result = with_columns(smoothed, macd_hist=MACD_HISTOGRAM)
     return keep_columns(result, *panel.columns, "ema_fast", "ema_slow", "macd", "macd_signal", "macd_hist")

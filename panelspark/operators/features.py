@@ -12,7 +12,7 @@ from panelspark.functions.aggregates import varies
 from panelspark.functions.frames import keep_columns, quoted, require_columns, summarize, with_columns
 from panelspark.functions.rolling import with_rolling
 from panelspark.functions.series import BY_ASSET
-from panelspark.operators.exponential import with_macd
+from panelspark.operators.exponential import MACD_HISTOGRAM, with_macd
 
 # Each cross-sectional score, and the time-series factor that it standardises.
 CROSS_SECTIONAL = {"cs_ret_1d_z": "ret_1d", "cs_vol_21d_z": "ann_vol_21d"}
@@ -73,6 +73,13 @@ class FeatureConfig:
         fixed = factors.price_distance() + factors.bar_shape() + factors.long_momentum()
         return [*tunable.columns, *MACD_FACTORS, *fixed.columns, *CROSS_SECTIONAL]
 
+    @property
+    def implied_factors(self) -> dict[str, str]:
+        """The factors that by definition follow from other columns of their own row, with their expressions."""
+        returns, firsts = factors.trailing_returns(self.momentum_windows) + factors.long_momentum(), {}
+        synonyms = {name: firsts[sql] for name, sql in returns.columns.items() if firsts.setdefault(sql, name) != name}
+        return {**synonyms, "macd_hist": MACD_HISTOGRAM, **factors.bar_shape().columns}
+
 
 def _tunable_averages(config: FeatureConfig) -> factors.Factors:
     return (

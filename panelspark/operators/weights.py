@@ -203,15 +203,18 @@ class Portfolios:
     ``rows`` has each portfolio's input rows with their ``next_return``, ``cost_rate``, the ``rebalance_date`` in
     force, its ``previous_rebalance`` and ``next_rebalance``, and on rebalance dates the asset's ``target`` weight.
     Unless all dates rebalance, ``held_dates`` has one row per portfolio and date, with the ``period`` it lies in.
+    If ``rows`` are shuffled for accounting, ``unshuffled`` has the same ones for the results that need no such order.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     held_dates: DataFrame | None = None
+    unshuffled: DataFrame | None = None
 
     def targets(self) -> DataFrame:
         """The rows of the rebalance dates, with their ``weight``."""
-        return self.rows.where("trade_date = rebalance_date").withColumnRenamed("target", "weight")
+        rows = self.rows if self.unshuffled is None else self.unshuffled
+        return rows.where("trade_date = rebalance_date").withColumnRenamed("target", "weight")
 
     def weights(self) -> DataFrame:
         """The weights held on every date: the whole portfolio of the latest rebalance, without drift."""
@@ -244,12 +247,16 @@ def build_portfolios(scores: DataFrame, scenarios: Mapping[str, BacktestConfig],
 
     held_dates = rows.select(*keys, "period", "trade_date").distinct()
     held_dates = broadcast_if_small(held_dates, 7 * sizes.groups * len(held_dates.columns)) if any_weekly else None
-    if len(scenarios) > 1:
-        # Accounting follows each asset through time. Shuffling for that now moves a row once, not once per scenario.
-        rows = _scenario_rows(_by_asset(inputs, len(scenarios)), scenarios, by)
-    sized = _sized_by(rows, books, [*by, "book"], sizes.groups).drop("book")
-    target = "IF(trade_date = rebalance_date, coalesce((size - mean_size) * scale, 0D), NULL)"
-    return Portfolios(with_columns(sized, target=target), keys, held_dates)
+
+    def targeted(own: DataFrame) -> DataFrame:
+        target = "IF(trade_date = rebalance_date, coalesce((size - mean_size) * scale, 0D), NULL)"
+        return with_columns(_sized_by(own, books, [*by, "book"], sizes.groups).drop("book"), target=target)
+
+    if len(scenarios) == 1:
+        return Portfolios(targeted(rows), keys, held_dates)
+    # Accounting follows each asset through time. Shuffling for that now moves a row once, not once per scenario.
+    by_asset = _scenario_rows(_by_asset(inputs, len(scenarios)), scenarios, by)
+    return Portfolios(targeted(by_asset), keys, held_dates, targeted(rows))
 
 
 def exposures(portfolios: Portfolios) -> DataFrame:

@@ -14,7 +14,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from py4j.protocol import Py4JError
 from pyspark.ml import PipelineModel
@@ -117,9 +117,13 @@ class Store:
         rows = self._scan(set(map(_month_of, dates)).__contains__, schema_if_missing)
         return rows.where(is_among_dates(quoted(self._dated_by), dates))
 
-    def replace(self, frame: DataFrame) -> None:
-        """Make ``frame``, which may be derived from the table itself, its whole content."""
-        self._write(frame, lambda month: True)
+    def replace(self, frame: DataFrame, implied: Mapping[str, str] | None = None) -> None:
+        """Make ``frame``, which may be derived from the table itself, its whole content.
+
+        ``implied`` maps columns to expressions that give exactly their values from the remaining columns. They are left
+        out of the files and restored by :meth:`read`, so a reader that opens the folder by path does not see them.
+        """
+        self._write(frame, lambda month: True, implied)
 
     @scratch_scope()
     def upsert(self, rows: DataFrame, deleted: str | None = None) -> None:
@@ -169,7 +173,10 @@ class Store:
             return empty_frame(self._spark, schema_if_missing)
         schema = StructType.fromJson(marker["schema"])
         paths = [f"{self.path}/{name}" for name in self._entries(self._within_layout(marker, is_wanted))]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self._spark, schema)
+        if not paths:
+            return empty_frame(self._spark, schema)
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        return with_columns(rows, **marker["implied"]) if marker.get("implied") else rows
 
     def _within_layout(self, marker: dict, is_wanted: Callable[[int], bool]) -> Callable[[int], bool]:
         """Months tell nothing about a table that was written by another date column, so all of it is wanted."""
@@ -189,9 +196,16 @@ class Store:
                 parquet_writer(empty_frame(self._spark, frame.schema)).save(f"{path}/month={_NO_MONTH}")
         return _data_entries(Folder(self._spark, path))
 
-    def _write(self, frame: DataFrame, is_replaced: Callable[[int], bool]) -> None:
+    def _write(
+        self, frame: DataFrame, is_replaced: Callable[[int], bool], implied: Mapping[str, str] | None = None
+    ) -> None:
         if self._dated_by and "month" in map(str.lower, frame.columns):
             raise StoreError(f"The store at {self.path} needs the column name 'month' for its partitions.")
+        if implied and self._dated_by:
+            raise StoreError(f"The store at {self.path} is rewritten by month, so it cannot have implied columns.")
+        written = frame.drop(*implied) if implied else frame
+        if implied and dict(with_columns(written, **implied).dtypes) != dict(frame.dtypes):
+            raise StoreError(f"The implied columns {[*implied]} do not restore the table for {self.path}.")
         previous, entries = self._marker(), _data_entries(self._folder)
         if entries and not previous:
             raise StoreError(f"Cannot write the store at {self.path}, as the folder holds other Parquet data.")
@@ -200,8 +214,8 @@ class Store:
         _create(self._folder, workplace)
         try:
             with freeing_shuffles(frame.sparkSession):
-                staged = self._stage(frame, f"{workplace.uri}/new", may_be_empty=replaced != entries)
-            layout = {"schema": frame.schema.jsonValue(), "dated_by": self._dated_by}
+                staged = self._stage(written, f"{workplace.uri}/new", may_be_empty=replaced != entries)
+            layout = {"schema": frame.schema.jsonValue(), "dated_by": self._dated_by, "implied": dict(implied or {})}
             outdated = [COMMITTED, *replaced] if previous else []
             marker = {"write": write, "previous": previous.get("write"), "outdated": outdated, **layout}
             workplace.write_text(PENDING, json.dumps(marker))
