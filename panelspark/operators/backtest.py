@@ -21,6 +21,7 @@ from panelspark.operators.weights import (
     BacktestConfig,
     Portfolios,
     build_portfolios,
+    gather_assets,
     with_adjacent_rebalances,
 )
 
@@ -148,7 +149,9 @@ def backtest_weights(holdings: DataFrame, weights: Mapping[str, str], return_col
     """Backtest daily weights that were set elsewhere. ``weights`` maps each scenario's name to its column."""
     require_columns(holdings, (*KEY, return_column, *weights.values()), "table of holdings")
     variants = ", ".join(f"{text(name)}, coalesce({quoted(column)}, 0D)" for name, column in weights.items())
-    rows = holdings.selectExpr(
+    # Accounting follows each asset through time. Shuffling for that now moves a row once, not once per scenario.
+    gathered = gather_assets(holdings, len(weights)) if len(weights) > 1 else holdings
+    rows = gathered.selectExpr(
         *KEY,
         "trade_date AS rebalance_date",
         f"{quoted(return_column)} AS next_return",

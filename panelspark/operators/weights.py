@@ -141,7 +141,7 @@ def _scenario_rows(inputs: DataFrame, scenarios: Mapping[str, BacktestConfig], b
     return with_columns(rows, book=f"{len(variants)}L * unix_date(date(period)) + _variant").drop("_variant")
 
 
-def _by_asset(inputs: DataFrame, scenario_count: int) -> DataFrame:
+def gather_assets(inputs: DataFrame, scenario_count: int) -> DataFrame:
     """Bring each asset's rows together. Spark sizes tasks by what is shuffled, unaware that scenarios multiply it."""
     tasks = math.ceil(inputs.count() * scenario_count / _SCENARIO_ROWS_PER_TASK)
     is_large = tasks > inputs.sparkSession.sparkContext.defaultParallelism
@@ -255,7 +255,7 @@ def build_portfolios(scores: DataFrame, scenarios: Mapping[str, BacktestConfig],
     if len(scenarios) == 1:
         return Portfolios(targeted(rows), keys, held_dates)
     # Accounting follows each asset through time. Shuffling for that now moves a row once, not once per scenario.
-    by_asset = _scenario_rows(_by_asset(inputs, len(scenarios)), scenarios, by)
+    by_asset = _scenario_rows(gather_assets(inputs, len(scenarios)), scenarios, by)
     return Portfolios(targeted(by_asset), keys, held_dates, targeted(rows))
 
 
