@@ -22,7 +22,7 @@ from panelspark.operators.model import ModelConfig, ReturnModel, fit_return_mode
 from panelspark.operators.pairs import Thresholds, pair_signals, scan_pairs
 from panelspark.operators.performance import METRICS, summarize_performance
 from panelspark.operators.profiling import assess_quality, coverage
-from panelspark.operators.signals import join_signals, with_smoothed_signal
+from panelspark.operators.signals import join_stored_signals, with_smoothed_signal
 from panelspark.operators.validation import accuracy_by_split
 from panelspark.operators.weights import BacktestConfig
 from panelspark.sources.listing import Listing
@@ -156,10 +156,9 @@ def build_signal_stores(out: Artifacts, config: ResearchConfig = ResearchConfig(
 @scratch_scope()
 def backtest_signals(out: Artifacts, config: ResearchConfig = ResearchConfig()) -> None:
     """Join the stored features and signals, and store every scenario's weights, timeline and metrics."""
-    scores = out.features.read()
-    for column in dict.fromkeys(scenario.signal_column for scenario in config.scenarios.values()):
-        source = out.smoothed_signals if column == SMOOTHED_SIGNAL else out.signals
-        scores = join_signals(scores, source.read(), [column])
+    columns = dict.fromkeys(scenario.signal_column for scenario in config.scenarios.values())
+    sources = {name: (out.smoothed_signals if name == SMOOTHED_SIGNAL else out.signals).read() for name in columns}
+    scores = join_stored_signals(out.features.read(), sources)
     store_backtest(out, run_backtest(scores, config.scenarios))
 
 
