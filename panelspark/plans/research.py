@@ -15,7 +15,7 @@ from panelspark.operators.attribution import attribute_to_factors
 from panelspark.operators.backtest import BASELINE, REBALANCING_SCENARIOS, backtest_weights, run_backtest
 from panelspark.operators.features import REPRESENTATIVE_FACTORS, FeatureConfig
 from panelspark.operators.pairs import scan_pairs, screen_and_test
-from panelspark.operators.signals import join_signals, with_blend, with_smoothed_signal
+from panelspark.operators.signals import covered_by, join_signals, with_blend, with_smoothed_signal
 from panelspark.operators.weights import BacktestConfig
 from panelspark.plans.features import feature_matrix
 from panelspark.plans.modeling import validation_importance
@@ -142,13 +142,13 @@ def pair_scan_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 def _overlaid_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _with_feature_store(spark, data_dir)
     research.find_pairs(out)
-    features = out.features.read()
-    base = run_backtest(join_signals(features, current_signals(spark, data_dir))).weights()
+    features, signals = out.features.read(), current_signals(spark, data_dir)
+    base = run_backtest(join_signals(covered_by(features, signals), signals)).weights()
     allocations = overlay.allocate_by_half_life(out.pairs.read())
     positions = out.pair_signals.read()
     leverage = _SIZING.gross_leverage
     weights = overlay.overlay_weights(base, positions, allocations, _OVERLAY_SHARE, leverage, dollar_neutral=True)
-    return weights.join(features.select(*KEY, _SIZING.return_column), list(KEY))
+    return weights.join(covered_by(features, weights).select(*KEY, _SIZING.return_column), list(KEY))
 
 
 def pair_overlay_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
