@@ -1,28 +1,54 @@
 """Measure how far the factors have moved from the period on which a model was trained."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelspark.functions.frames import (
-    GroupSizes,
-    broadcast_if_small,
-    name_features,
-    require_columns,
-    summarize,
-    to_long,
-    with_columns,
-)
-from panelspark.operators.quantiles import order_statistics
-from panelspark.sources.scratch import materialize
-
-# Nine decimals keep floating-point noise from moving a value across a cut that it ties with. Larger values have none.
-_ROUNDED = "IF(abs(value) < 1e7, rint(value * 1e9) / 1e9, value)"
+from panelspark.functions.frames import empty_frame, name_features, quoted, require_columns, summarize, with_columns
+from panelspark.operators.column_ranks import in_chunks, values_at_ranks
+
+_SCHEMA = "feature string, month_start date, row_count bigint, psi double, outside_share double"
 
 # Every bin is given half a row, so that an empty one has a finite logarithm.
 _PRIOR_ROWS = 0.5
 
 
+def _rounded(features: Sequence[str]) -> list[str]:
+    """Nine decimals keep floating-point noise from moving a value across a cut that it ties with."""
+    values = (f"double({quoted(name)})" for name in features)
+    return [f"IF(abs({x}) < 1e7, rint({x} * 1e9) / 1e9, {x}) AS _{index}" for index, x in enumerate(values)]
+
+
+def _bin_shares(rows: DataFrame, month: str, features: Sequence[str], edges: np.ndarray, prefix: str) -> DataFrame:
+    """Per ``feature_index`` and ``month_start``: the ``row_count``, each bin's share and the ``outside_share``.
+
+    ``edges`` has a row per feature with its least training value, its cuts and its greatest training value.
+    """
+    bins = edges.shape[1] - 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            months = chunk["month_start"].combine_chunks().dictionary_encode(null_encoding="encode")
+            first_cells = months.indices.to_numpy().astype(np.int64) * bins
+            for index, own in enumerate(edges):
+                values = chunk[index].to_numpy()
+                cells = first_cells + own[1:-1].searchsorted(values)
+                sizes = np.bincount(cells)
+                outside = np.bincount(cells[(values < own[0]) | (values > own[-1])], minlength=len(sizes))
+                used = np.flatnonzero(sizes)
+                keys = {"feature_index": np.full(len(used), index), "month_start": months.dictionary.take(used // bins)}
+                yield pa.record_batch({**keys, "bin": used % bins, "size": sizes[used], "outside": outside[used]})
+
+    values = rows.selectExpr(*_rounded(features), f"{month} AS month_start")
+    counts = values.mapInArrow(count, "feature_index bigint, month_start date, bin bigint, size bigint, outside bigint")
+    total = f"(sum(size) + {bins * _PRIOR_ROWS}D)"
+    shares = {f"{prefix}_{n}": f"(sum(IF(bin = {n}, size, 0)) + {_PRIOR_ROWS}D) / {total}" for n in range(bins)}
+    totals = {"row_count": "sum(size)", "outside_share": "sum(outside) / sum(size)"}
+    return summarize(counts, ["feature_index", "month_start"], **totals, **shares)
+
+
 def population_stability(train: DataFrame, later: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
     """Per ``feature`` and month of the ``later`` rows: their population stability index, ``psi``, against ``train``.
 
@@ -34,28 +60,14 @@ def population_stability(train: DataFrame, later: DataFrame, features: Sequence[
         require_columns(rows, ("trade_date", *features), "feature matrix")
     if bins < 2:
         raise ValueError(f"A distribution needs at least 2 bins, not {bins}.")
-    sizes = GroupSizes(len(features), train.count())
-    train, later = (with_columns(to_long(rows, ["trade_date"], features), value=_ROUNDED) for rows in (train, later))
-    ranks = {f"cut_{k}": f"({k} * value_count + {bins - 1}) DIV {bins}" for k in range(1, bins)}
-    cuts = materialize(order_statistics(train, ["feature_index"], "value", ranks, sizes), "factor-cuts")
-
-    def binned(cells: DataFrame, per_feature: DataFrame) -> DataFrame:
-        joined = cells.join(broadcast_if_small(per_feature, len(features) * len(per_feature.columns)), "feature_index")
-        return with_columns(joined, bin=" + ".join(f"int({cut} < value)" for cut in ranks))
-
-    def shares(prefix: str) -> dict[str, str]:
-        total = f"(count(*) + {bins * _PRIOR_ROWS}D)"
-        return {f"{prefix}_{n}": f"(count_if(bin = {n}) + {_PRIOR_ROWS}D) / {total}" for n in range(bins)}
-
-    profiles = summarize(binned(train, cuts), ["feature_index"], low="min(value)", high="max(value)", **shares("train"))
-    profiles = materialize(profiles.join(cuts, "feature_index"), "factor-profiles")
-    months = summarize(
-        with_columns(binned(later, profiles), month_start="trunc(trade_date, 'month')"),
-        ["feature_index", "month_start"],
-        row_count="count(*)",
-        outside_share="count_if(value < low OR value > high) / count(*)",
-        **shares("later"),
-    )
+    if not features or not (count := train.count()):
+        return empty_frame(train.sparkSession, _SCHEMA)
+    ranks = [1, *((k * count + bins - 1) // bins for k in range(1, bins + 1))]
+    edges = np.array(values_at_ranks(train.selectExpr(*_rounded(features)), [ranks] * len(features)))
+
+    profiles = _bin_shares(train, "CAST(NULL AS date)", features, edges, "train")
+    profiles = profiles.drop("month_start", "row_count", "outside_share")
+    months = _bin_shares(later, "trunc(trade_date, 'month')", features, edges, "later")
     psi = " + ".join(f"(later_{n} - train_{n}) * ln(later_{n} / train_{n})" for n in range(bins))
     named = name_features(with_columns(profiles, number="feature_index"), features)
     compared = months.join(named.withColumnRenamed("number", "feature_index"), "feature_index")
