@@ -125,6 +125,17 @@ class Store:
         """
         self._write(frame, lambda month: True, implied)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows with the table's columns and with keys that it lacks. A dated table rewrites none of its files.
+
+        The rows are not shuffled. Each task writes a file per month that it has, so they should come in date order.
+        """
+        marker = self._marker()
+        if marker and (not self._dated_by or marker.get("dated_by") != self._dated_by or marker.get("implied")):
+            self.replace(self.read().unionByName(rows))
+        else:
+            self._write(rows, lambda month: False, rebalance=False)
+
     @scratch_scope()
     def upsert(self, rows: DataFrame, deleted: str | None = None) -> None:
         """Insert or overwrite ``rows`` by key; rows whose ``deleted`` column is true remove their key instead."""
@@ -182,14 +193,14 @@ class Store:
         """Months tell nothing about a table that was written by another date column, so all of it is wanted."""
         return is_wanted if marker.get("dated_by") == self._dated_by else lambda month: True
 
-    def _stage(self, frame: DataFrame, path: str, may_be_empty: bool) -> list[str]:
+    def _stage(self, frame: DataFrame, path: str, may_be_empty: bool, rebalance: bool) -> list[str]:
         """Write files of a good size, in key order. An empty table gets one file, which gives readers its schema."""
         options = _WIDE_FILES if self._wide else {}
         if not self._dated_by:
             parquet_writer(frame).save(path, **options)
         else:
             monthly = with_columns(frame, month=self._month)
-            monthly = monthly if self._wide else monthly.hint("rebalance", "month")
+            monthly = monthly.hint("rebalance", "month") if rebalance and not self._wide else monthly
             ordered = monthly.sortWithinPartitions("month", *map(quoted, self._key))
             parquet_writer(ordered).partitionBy("month").save(path, **options)
             if not may_be_empty and not _data_entries(Folder(self._spark, path)):
@@ -197,7 +208,11 @@ class Store:
         return _data_entries(Folder(self._spark, path))
 
     def _write(
-        self, frame: DataFrame, is_replaced: Callable[[int], bool], implied: Mapping[str, str] | None = None
+        self,
+        frame: DataFrame,
+        is_replaced: Callable[[int], bool],
+        implied: Mapping[str, str] | None = None,
+        rebalance: bool = True,
     ) -> None:
         if self._dated_by and "month" in map(str.lower, frame.columns):
             raise StoreError(f"The store at {self.path} needs the column name 'month' for its partitions.")
@@ -214,7 +229,7 @@ class Store:
         _create(self._folder, workplace)
         try:
             with freeing_shuffles(frame.sparkSession):
-                staged = self._stage(written, f"{workplace.uri}/new", may_be_empty=replaced != entries)
+                staged = self._stage(written, f"{workplace.uri}/new", replaced != entries, rebalance)
             layout = {"schema": frame.schema.jsonValue(), "dated_by": self._dated_by, "implied": dict(implied or {})}
             outdated = [COMMITTED, *replaced] if previous else []
             marker = {"write": write, "previous": previous.get("write"), "outdated": outdated, **layout}
@@ -237,7 +252,12 @@ class Store:
             if name not in gone:
                 self._folder.move(name, old)
         for name in _data_entries(new):
-            new.move(name, self._folder)
+            if not self._folder.holds(name):
+                new.move(name, self._folder)
+                continue
+            appended, month = (Folder(self._spark, f"{side.uri}/{name}") for side in (new, self._folder))
+            for file in _data_entries(appended):
+                appended.move(file, month)
         self._folder.move(PENDING, self._folder, COMMITTED)
 
         own = _own_entries.pop((self._folder.uri, marker["previous"]), set())
@@ -253,20 +273,22 @@ class BatchTable:
     """An append-only table with one partition per micro-batch, so that a replayed batch writes no row twice.
 
     Spark's dynamic partition commit makes a partition appear whole. One that exists is never written again.
+    Batches that come in partitions of a good size need no ``rebalance``, which saves their shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, rebalance: bool = True):
         self.path = path
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._rebalance = rebalance
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows unless they are there already. An empty batch leaves no file."""
         if not self._folder.holds(f"batch={batch_id}"):
             _create(self._folder)
             numbered = with_columns(keep_columns(rows, *StructType.fromDDL(self._schema).names), batch=f"{batch_id}L")
-            writer = parquet_writer(numbered.hint("rebalance")).partitionBy("batch")
+            writer = parquet_writer(numbered.hint("rebalance") if self._rebalance else numbered).partitionBy("batch")
             with freeing_shuffles(rows.sparkSession):
                 writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
 

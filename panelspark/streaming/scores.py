@@ -1,5 +1,7 @@
 """Streams of alpha scores: keep them smoothed, and match them with their bars."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -108,10 +110,10 @@ class SignalBarStream(StreamJob):
         self._max_hours = max_hours
         self._signals = Store(spark, f"{output}/signals", (*KEY, "seq"), dated_by="trade_date")
         self._bars = Store(spark, f"{output}/first_bars", dated_by="trade_date")
-        self._matches = BatchTable(spark, f"{output}/matches", self._MATCH_SCHEMA)
+        self._matches = BatchTable(spark, f"{output}/matches", self._MATCH_SCHEMA, rebalance=False)
 
     def _events(self, table: str, value: str) -> DataFrame:
-        rows = self._landed(self._landings[table], table).where("trade_date IS NOT NULL")
+        rows = self._landed(self._landings[table], table).dropna(subset=list(KEY))
         return rows.selectExpr(
             *KEY, "seq", f"{finite(value)} AS value", "unix_micros(received_at) AS received", f"'{table}' AS feed"
         )
@@ -120,25 +122,42 @@ class SignalBarStream(StreamJob):
         events = self._events("alpha_signals", SIGNAL).union(self._events("price_bars", "close_price"))
         return events.writeStream.foreachBatch(self._match)
 
-    def _joined(self, signals: DataFrame, bars: DataFrame) -> DataFrame:
-        scores = signals.selectExpr(*KEY, "seq AS signal_seq", f"value AS {SIGNAL}", "received AS signal_received")
-        paired = scores.join(bars.selectExpr(*KEY, "seq AS bar_seq", "value AS close_price", "received"), list(KEY))
-        return paired.where(f"abs(signal_received - received) <= {self._max_hours * _MICROS_PER_HOUR}")
+    def _with_first_bars(self, events: DataFrame) -> DataFrame:
+        """The batch's new events and the stored scores that its bars concern, each beside the first bar of its key.
 
-    @scratch_scope()
-    def _match(self, events: DataFrame, batch_id: int) -> None:
-        """The matches are written before their events are remembered, so a replayed batch loses none."""
+        Copies collapse first. One shuffle by date then serves to tell what is new, to match, and to fill the months.
+        """
         dates = trading_dates(events)
-        old_signals, old_bars = (store.read_dates(dates, self._EVENT_SCHEMA) for store in (self._signals, self._bars))
         signals = events.where("feed = 'alpha_signals'").drop("feed").distinct()
         firsts = {name: f"min_by({name}, seq)" for name in ("value", "received")}
         bars = summarize(events.where("feed = 'price_bars'"), KEY, seq="min(seq)", **firsts)
-        new_signals = materialize(signals.join(old_signals, [*KEY, "seq"], "left_anti"), "new-signals")
-        new_bars = materialize(bars.join(old_bars, list(KEY), "left_anti"), "new-bars")
-        matches = self._joined(new_signals, old_bars.union(new_bars)).union(self._joined(old_signals, new_bars))
+        parts = (
+            with_columns(rows, is_bar=str(store is self._bars), is_new=str(rows is landed))
+            for store, landed in ((self._signals, signals), (self._bars, bars))
+            for rows in (landed, store.read_dates(dates, self._EVENT_SCHEMA))
+        )
+        rows = functools.reduce(DataFrame.unionByName, parts).repartitionByRange("trade_date", "asset")
+        # Bars come first, and a stored event precedes the ones that repeat it.
+        event = "IF(is_bar, NULL, seq)"
+        key = Series(("trade_date", "asset"), f"is_bar DESC, {event}, is_new")
+        last_stored = key.previous_known("IF(is_new OR is_bar, NULL, seq)")
+        is_repeat = f"IF(is_bar, {key.lag('is_bar')} IS NOT NULL, is_new AND coalesce(seq = {last_stored}, false))"
+        of_bar = ("seq", "value", "received", "is_new")
+        first_bar = {f"bar_{name}": key.running(f"first(IF(is_bar, {name}, NULL))") for name in of_bar}
+        paired = with_columns(rows, is_repeat=is_repeat, **first_bar).where("NOT is_repeat AND (is_new OR bar_is_new)")
+        in_time = f"abs(received - bar_received) <= {self._max_hours * _MICROS_PER_HOUR}"
+        flagged = with_columns(paired, is_match=f"NOT is_bar AND {in_time}")
+        matched = "IF(is_match, bar_seq, NULL) AS bar_seq", "IF(is_match, bar_value, NULL) AS close_price"
+        return flagged.selectExpr(*rows.columns, "is_match", *matched)
+
+    @scratch_scope()
+    def _match(self, events: DataFrame, batch_id: int) -> None:
+        """The matches are written before their events are remembered, so a replayed batch loses none."""
+        news = materialize(self._with_first_bars(events), "matched-events")
+        matches = news.where("is_match").withColumnsRenamed({"seq": "signal_seq", "value": SIGNAL})
         self._matches.append(matches, batch_id)
-        self._signals.upsert(new_signals)
-        self._bars.upsert(new_bars)
+        for store, is_own in ((self._signals, "NOT is_bar"), (self._bars, "is_bar")):
+            store.append(news.where(f"is_new AND {is_own}").select(*KEY, "seq", "value", "received"))
 
     def matches(self) -> DataFrame:
         """The matched scores so far."""
