@@ -5,13 +5,15 @@ Add up any families and pass them to :func:`panelspark.operators.features.with_f
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from panelspark.columns import EPSILON, LABEL_PREFIX, TRADING_DAYS_PER_YEAR
 from panelspark.functions.rolling import Rolling
 from panelspark.functions.scalars import double, simple_return
 from panelspark.functions.series import BY_ASSET
 
+NEARBY_CLOSES = "nearby_closes"
+
 _PREVIOUS_CLOSE = BY_ASSET.lag("close_price")
 
 # What happened since the previous bar: the inputs that factors average, besides the bar values themselves.
@@ -27,19 +29,49 @@ DAILY_STEPS = {
 
 @dataclass(frozen=True)
 class Factors:
-    """Expressions by column name, and the rolling windows that they read."""
+    """Expressions by column name, and the rolling windows that they read.
+
+    For the columns that are returns, ``offsets`` tells how many rows after this one their other close lies.
+    """
 
     columns: Mapping[str, str]
     windows: tuple[Rolling, ...] = ()
+    offsets: Mapping[str, int] = field(default_factory=dict)
 
     def __add__(self, other: "Factors") -> "Factors":
-        return Factors({**self.columns, **other.columns}, self.windows + other.windows)
+        offsets = {**self.offsets, **other.offsets}
+        return Factors({**self.columns, **other.columns}, self.windows + other.windows, offsets)
+
+
+def _close_at(offset: int) -> str:
+    return BY_ASSET.lead("close_price", offset) if offset > 0 else BY_ASSET.lag("close_price", -offset)
+
+
+def _return_with(other_close: str, offset: int) -> str:
+    return simple_return(other_close, "close_price") if offset > 0 else simple_return("close_price", other_close)
+
+
+def _returns(offsets: Mapping[str, int]) -> Factors:
+    return Factors({name: _return_with(_close_at(offset), offset) for name, offset in offsets.items()}, offsets=offsets)
+
+
+def nearby_closes(returns: Factors) -> Factors:
+    """The other closes of the given returns, as one array in date order.
+
+    Returns hardly compress. In this column every close comes again a few rows later, whatever its digits, so it does.
+    """
+    return Factors({NEARBY_CLOSES: f"array({', '.join(map(_close_at, sorted({*returns.offsets.values()})))})"})
+
+
+def from_nearby_closes(returns: Factors) -> dict[str, str]:
+    """Expressions that give the same returns, bit for bit, from a row's :func:`nearby_closes`."""
+    closes = {offset: f"{NEARBY_CLOSES}[{place}]" for place, offset in enumerate(sorted({*returns.offsets.values()}))}
+    return {name: _return_with(closes[offset], offset) for name, offset in returns.offsets.items()}
 
 
 def trailing_returns(windows: Iterable[int], prefixes: Sequence[str] = ("ret", "mom")) -> Factors:
     """The return over the last N rows, published both as ``ret_Nd`` and as ``mom_Nd``."""
-    returns = {rows: simple_return("close_price", BY_ASSET.lag("close_price", rows)) for rows in windows}
-    return Factors({f"{prefix}_{rows}d": sql for rows, sql in returns.items() for prefix in prefixes})
+    return _returns({f"{prefix}_{rows}d": -rows for rows in windows for prefix in prefixes})
 
 
 def long_momentum() -> Factors:
@@ -98,5 +130,4 @@ def bar_shape() -> Factors:
 
 def forward_returns(horizons: Iterable[int] = (1, 5)) -> Factors:
     """The labels: the return from this close to the one N rows later."""
-    later = {rows: BY_ASSET.lead("close_price", rows) for rows in horizons}
-    return Factors({f"{LABEL_PREFIX}{rows}d": simple_return(close, "close_price") for rows, close in later.items()})
+    return _returns({f"{LABEL_PREFIX}{rows}d": rows for rows in horizons})

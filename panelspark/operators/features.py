@@ -1,6 +1,6 @@
 """Build the model-ready feature matrix from a clean panel."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,9 @@ CROSS_SECTIONAL_INPUTS = factors.trailing_returns([1], prefixes=["ret"]) + facto
 MACD_FACTORS = ("macd", "macd_signal", "macd_hist")
 LABELS = tuple(factors.forward_returns().columns)
 
+# What some factors are computed from in their last step. In a file, these columns are much smaller than those factors.
+FACTOR_INPUTS = (factors.NEARBY_CLOSES,)
+
 # One factor from each family of ideas, for quick looks at overlap and baseline performance.
 REPRESENTATIVE_FACTORS = ("mom_5d", "mom_21d", "price_distance_20", "rsi", "macd_hist", "vol_z_20d")
 
@@ -80,6 +83,17 @@ class FeatureConfig:
         synonyms = {name: firsts[sql] for name, sql in returns.columns.items() if firsts.setdefault(sql, name) != name}
         return {**synonyms, "macd_hist": MACD_HISTOGRAM, **factors.bar_shape().columns}
 
+    def implied_in(self, matrix: DataFrame) -> dict[str, str]:
+        """The :attr:`implied_factors`, and what follows from the :data:`FACTOR_INPUTS` if the matrix has them."""
+        if not set(FACTOR_INPUTS).issubset(matrix.columns):
+            return self.implied_factors
+        implied = self.implied_factors | factors.from_nearby_closes(_returns(self))
+        return {name: implied[name] for name in matrix.columns if name in implied}
+
+
+def _returns(config: FeatureConfig) -> factors.Factors:
+    return factors.trailing_returns(config.momentum_windows) + factors.long_momentum() + factors.forward_returns()
+
 
 def _tunable_averages(config: FeatureConfig) -> factors.Factors:
     return (
@@ -125,11 +139,15 @@ def with_cross_sectional_scores(frame: DataFrame, scores: Mapping[str, str] = CR
     return standardized_by(frame, daily_moments(frame, scores), scores)
 
 
-def with_time_series_features(panel: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """Add the factors and labels that depend on one asset's history alone."""
+def with_time_series_features(
+    panel: DataFrame, config: FeatureConfig = FeatureConfig(), with_inputs: bool = False
+) -> DataFrame:
+    """Add the factors and labels that depend on one asset's history alone, and on request their inputs."""
     require_columns(panel, (*KEY, *BAR_VALUES), "clean panel")
     averages = _tunable_averages(config) + factors.price_distance() + CROSS_SECTIONAL_INPUTS
-    returns = factors.trailing_returns(config.momentum_windows) + factors.long_momentum() + factors.forward_returns()
+    returns = _returns(config)
+    if with_inputs:
+        returns += factors.nearby_closes(returns)
     # MACD's windows divide the other factors into two stages. As one, their code would be too long for the JIT.
     averaged = with_macd(with_factors(panel, averages), *config.macd_spans)
     return with_factors(averaged, returns + factors.bar_shape())
@@ -152,20 +170,26 @@ def _deciding_factors(config: FeatureConfig) -> list[str]:
     return [*deciding.columns, *CROSS_SECTIONAL]
 
 
-def complete_rows(features: DataFrame, config: FeatureConfig = FeatureConfig(), labelled: bool = True) -> DataFrame:
-    """The matrix's columns, on the rows where none of them is NULL."""
+def complete_rows(
+    features: DataFrame, config: FeatureConfig = FeatureConfig(), labelled: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The matrix's columns, on the rows where none of them is NULL. The ``carry`` columns follow them."""
     labels = LABELS if labelled else ()
-    matrix = features.selectExpr(*KEY, *BAR_VALUES, *config.factor_columns, *labels)
+    matrix = features.selectExpr(*KEY, *BAR_VALUES, *config.factor_columns, *labels, *carry)
     return matrix.dropna(subset=[*_deciding_factors(config), *labels])
 
 
-def build_features(panel: DataFrame, config: FeatureConfig = FeatureConfig(), labelled: bool = True) -> DataFrame:
+def build_features(
+    panel: DataFrame, config: FeatureConfig = FeatureConfig(), labelled: bool = True, with_inputs: bool = False
+) -> DataFrame:
     """Bar values, factors and labels for every bar on which all of them are defined.
 
     Everything is computed on the whole panel before incomplete rows go, so each asset loses its first 252 and last
     five bars, and bars whose high equals their low. With ``labelled=False`` there are no labels and the last bars stay.
+    ``with_inputs`` adds the :data:`FACTOR_INPUTS`, which a store can keep in place of what they imply.
     """
-    return complete_rows(with_cross_sectional_scores(with_time_series_features(panel, config)), config, labelled)
+    scored = with_cross_sectional_scores(with_time_series_features(panel, config, with_inputs))
+    return complete_rows(scored, config, labelled, FACTOR_INPUTS if with_inputs else ())
 
 
 def most_recent_features(panel: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:

@@ -30,9 +30,9 @@ def _per_clean_bar(spark: SparkSession, data_dir: str, wanted: factors.Factors)
     return features.with_factors(clean_panel(spark, data_dir), wanted).select(*KEY, *wanted.columns)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, with_inputs: bool = False) -> DataFrame:
     """Bar values, 32 factors and two labels, for the bars on which all are defined."""
-    return features.build_features(clean_panel(spark, data_dir))
+    return features.build_features(clean_panel(spark, data_dir), with_inputs=with_inputs)
 
 
 def custom_window_factors(spark: SparkSession, data_dir: str) -> DataFrame:

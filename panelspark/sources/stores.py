@@ -117,13 +117,14 @@ class Store:
         rows = self._scan(set(map(_month_of, dates)).__contains__, schema_if_missing)
         return rows.where(is_among_dates(quoted(self._dated_by), dates))
 
-    def replace(self, frame: DataFrame, implied: Mapping[str, str] | None = None) -> None:
+    def replace(self, frame: DataFrame, implied: Mapping[str, str] | None = None, hidden: Sequence[str] = ()) -> None:
         """Make ``frame``, which may be derived from the table itself, its whole content.
 
         ``implied`` maps columns to expressions that give exactly their values from the remaining columns. They are left
         out of the files and restored by :meth:`read`, so a reader that opens the folder by path does not see them.
+        Columns that are ``hidden`` are written only for those expressions, and :meth:`read` does not return them.
         """
-        self._write(frame, lambda month: True, implied)
+        self._write(frame, lambda month: True, implied, hidden)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with the table's columns and with keys that it lacks. A dated table rewrites none of its files.
@@ -184,10 +185,9 @@ class Store:
             return empty_frame(self._spark, schema_if_missing)
         schema = StructType.fromJson(marker["schema"])
         paths = [f"{self.path}/{name}" for name in self._entries(self._within_layout(marker, is_wanted))]
-        if not paths:
-            return empty_frame(self._spark, schema)
-        rows = self._spark.read.schema(schema).parquet(*paths)
-        return with_columns(rows, **marker["implied"]) if marker.get("implied") else rows
+        rows = self._spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self._spark, schema)
+        rows = with_columns(rows, **marker["implied"]) if marker.get("implied") else rows
+        return rows.drop(*marker["hidden"]) if marker.get("hidden") else rows
 
     def _within_layout(self, marker: dict, is_wanted: Callable[[int], bool]) -> Callable[[int], bool]:
         """Months tell nothing about a table that was written by another date column, so all of it is wanted."""
@@ -212,12 +212,13 @@ class Store:
         frame: DataFrame,
         is_replaced: Callable[[int], bool],
         implied: Mapping[str, str] | None = None,
+        hidden: Sequence[str] = (),
         rebalance: bool = True,
     ) -> None:
         if self._dated_by and "month" in map(str.lower, frame.columns):
             raise StoreError(f"The store at {self.path} needs the column name 'month' for its partitions.")
-        if implied and self._dated_by:
-            raise StoreError(f"The store at {self.path} is rewritten by month, so it cannot have implied columns.")
+        if (implied or hidden) and self._dated_by:
+            raise StoreError(f"The store at {self.path} is rewritten by month, so no column can be implied or hidden.")
         written = frame.drop(*implied) if implied else frame
         if implied and dict(with_columns(written, **implied).dtypes) != dict(frame.dtypes):
             raise StoreError(f"The implied columns {[*implied]} do not restore the table for {self.path}.")
@@ -231,6 +232,7 @@ class Store:
             with freeing_shuffles(frame.sparkSession):
                 staged = self._stage(written, f"{workplace.uri}/new", replaced != entries, rebalance)
             layout = {"schema": frame.schema.jsonValue(), "dated_by": self._dated_by, "implied": dict(implied or {})}
+            layout["hidden"] = [name for name in hidden if name in frame.columns]
             outdated = [COMMITTED, *replaced] if previous else []
             marker = {"write": write, "previous": previous.get("write"), "outdated": outdated, **layout}
             workplace.write_text(PENDING, json.dumps(marker))
