@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelspark.columns import BAR_VALUES, EPSILON, KEY, PRICES
 from panelspark.functions.frames import keep_columns, require_columns, summarize, with_columns
 from panelspark.functions.scalars import double, finite, is_weekday, simple_return
-from panelspark.functions.series import BY_ASSET
+from panelspark.functions.series import BY_ASSET, Series
 
 DEFAULT_OUTLIER_Z = 8.0
+MAX_CROWDED_ASSETS = 4096
 
 # One bit for each column that a row can anchor. An asset can be filled if its weekday rows set all of them.
 _ANCHORS = (*(f"{price} IS NOT NULL" for price in PRICES), "volume > 0")
@@ -37,6 +39,25 @@ def first_bars(bars: DataFrame, order: str = "seq", carry: Sequence[str] = ()) -
     return summarize(dated, KEY, **{order: f"min({order})"}, **firsts)
 
 
+def first_bars_by_asset(bars: DataFrame, order: str = "seq") -> DataFrame:
+    """:func:`first_bars` for steps that go on by asset, whose shuffle it shares. ``bars`` should be a stored table.
+
+    Only a crowded asset, one with more rows than its span has days, has its copies collapsed beforehand. So the
+    calendar still bounds what any asset brings to a task. If very many assets are crowded, all are treated that way.
+    """
+    dated = keep_columns(_finite_values(bars, order), *KEY, order, *BAR_VALUES).where("trade_date IS NOT NULL")
+    assets = summarize(dated, ["asset"], is_crowded="count(*) > datediff(max(trade_date), min(trade_date)) + 1")
+    crowded = [row.asset for row in assets.where("is_crowded").take(MAX_CROWDED_ASSETS + 1)]
+    if len(crowded) > MAX_CROWDED_ASSETS:
+        return first_bars(bars, order)
+    is_crowded = F.col("asset").isin([name for name in crowded if name is not None])
+    is_collapsed = is_crowded | F.expr(f"asset IS NULL OR {order} IS NULL")
+    thinned = dated.where(~is_collapsed).unionByName(first_bars(bars.where(is_collapsed), order))
+    previous_date = Series(("asset",), f"trade_date, {order} NULLS LAST").lag("trade_date")
+    marked = with_columns(thinned.repartition("asset"), _is_copy=f"trade_date <=> {previous_date}")
+    return marked.where("NOT _is_copy").drop("_is_copy")
+
+
 def first_bars_with_revisions(bars: DataFrame, order: str = "seq") -> DataFrame:
     """:func:`first_bars`, plus how many rows each key has and how many of them differ from the kept one."""
     dated = _finite_values(bars, order).where("trade_date IS NOT NULL")
@@ -129,12 +150,13 @@ def fill_panel(bars: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return repair_volume(keep_columns(filled, *KEY, *BAR_VALUES, *carry))
 
 
-def clean_bars(bars: DataFrame, order: str = "seq", outlier_z: float | None = None) -> DataFrame:
+def clean_bars(bars: DataFrame, order: str = "seq", outlier_z: float | None = None, stored: bool = False) -> DataFrame:
     """The clean panel: no repeats, no gaps between weekdays, no NULL and only positive volumes.
 
     Price jumps stay unless ``outlier_z`` is given; then bad prints are interpolated over and flagged in ``was_masked``.
+    Bars that are ``stored``, and so cheap to read again, are counted first, which saves one of their two shuffles.
     """
-    unique = first_bars(bars, order)
+    unique = first_bars_by_asset(bars, order) if stored else first_bars(bars, order)
     if outlier_z is None:
         return fill_panel(unique)
     filled = fill_panel(mask_outliers(unique, outlier_z), carry=["is_outlier"])

@@ -56,7 +56,7 @@ def mad_outlier_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One complete bar per asset and weekday."""
-    return cleaning.clean_bars(_bars(spark, data_dir))
+    return cleaning.clean_bars(_bars(spark, data_dir), stored=True)
 
 
 def clean_panel_masked(spark: SparkSession, data_dir: str) -> DataFrame:
