@@ -86,11 +86,25 @@ def volatility(windows: Iterable[int]) -> Factors:
     return Factors({f"ann_vol_{window.rows}d": f"{window.deviation} * {yearly}" for window in returns}, returns)
 
 
+def _volume_above(mean: str) -> str:
+    return f"try_divide(volume - {mean}, {mean} + {EPSILON})"
+
+
 def volume_deviation(windows: Iterable[int]) -> Factors:
     """Volume above its rolling mean, as a share of that mean. Despite the name ``vol_z``, no deviation is involved."""
     volumes = tuple(Rolling("volume", rows) for rows in windows)
-    excess = {window.rows: f"try_divide(volume - {window.mean}, {window.mean} + {EPSILON})" for window in volumes}
-    return Factors({f"vol_z_{rows}d": sql for rows, sql in excess.items()}, volumes)
+    return Factors({f"vol_z_{window.rows}d": _volume_above(window.mean) for window in volumes}, volumes)
+
+
+def mean_volumes(windows: Iterable[int]) -> Factors:
+    """The rolling means behind :func:`volume_deviation`. Where volumes are whole numbers, they have few digits."""
+    volumes = tuple(Rolling("volume", rows) for rows in windows)
+    return Factors({f"mean_volume_{window.rows}d": window.mean for window in volumes}, volumes)
+
+
+def from_mean_volumes(windows: Iterable[int]) -> dict[str, str]:
+    """Expressions that give :func:`volume_deviation`, bit for bit, from a row's :func:`mean_volumes`."""
+    return {f"vol_z_{rows}d": _volume_above(f"mean_volume_{rows}d") for rows in windows}
 
 
 def relative_strength(period: int) -> Factors:

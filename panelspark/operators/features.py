@@ -17,12 +17,10 @@ from panelspark.operators.exponential import MACD_HISTOGRAM, with_macd
 # Each cross-sectional score, and the time-series factor that it standardises.
 CROSS_SECTIONAL = {"cs_ret_1d_z": "ret_1d", "cs_vol_21d_z": "ann_vol_21d"}
 CROSS_SECTIONAL_INPUTS = factors.trailing_returns([1], prefixes=["ret"]) + factors.volatility([21])
+DAILY_MOMENTS = tuple(f"{moment}_of_{name}" for name in CROSS_SECTIONAL for moment in ("mean", "deviation"))
 MACD_FACTORS = ("macd", "macd_signal", "macd_hist")
 LABELS = tuple(factors.forward_returns().columns)
 
-# What some factors are computed from in their last step. In a file, these columns are much smaller than those factors.
-FACTOR_INPUTS = (factors.NEARBY_CLOSES,)
-
 # One factor from each family of ideas, for quick looks at overlap and baseline performance.
 REPRESENTATIVE_FACTORS = ("mom_5d", "mom_21d", "price_distance_20", "rsi", "macd_hist", "vol_z_20d")
 
@@ -83,11 +81,20 @@ class FeatureConfig:
         synonyms = {name: firsts[sql] for name, sql in returns.columns.items() if firsts.setdefault(sql, name) != name}
         return {**synonyms, "macd_hist": MACD_HISTOGRAM, **factors.bar_shape().columns}
 
+    @property
+    def input_columns(self) -> list[str]:
+        """What some factors are computed from in their last step. In a file, this is much smaller than they are."""
+        return [factors.NEARBY_CLOSES, *factors.mean_volumes(self.volume_windows).columns, *DAILY_MOMENTS]
+
     def implied_in(self, matrix: DataFrame) -> dict[str, str]:
-        """The :attr:`implied_factors`, and what follows from the :data:`FACTOR_INPUTS` if the matrix has them."""
-        if not set(FACTOR_INPUTS).issubset(matrix.columns):
+        """The :attr:`implied_factors`, and what follows from the :attr:`input_columns` if the matrix has them."""
+        if not set(self.input_columns).issubset(matrix.columns):
             return self.implied_factors
         implied = self.implied_factors | factors.from_nearby_closes(_returns(self))
+        implied |= factors.from_mean_volumes(self.volume_windows)
+        for name, column in CROSS_SECTIONAL.items():
+            if column in matrix.columns:
+                implied[name] = _score(name, implied.get(column, column))
         return {name: implied[name] for name in matrix.columns if name in implied}
 
 
@@ -120,23 +127,28 @@ def daily_moments(frame: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL)
     return summarize(frame, ["trade_date"], **moments)
 
 
-def standardized_by(frame: DataFrame, moments: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL) -> DataFrame:
+def _score(name: str, value: str) -> str:
+    return f"({value} - {quoted(f'mean_of_{name}')}) / ({quoted(f'deviation_of_{name}')} + {EPSILON})"
+
+
+def standardized_by(
+    frame: DataFrame, moments: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL, carry: Sequence[str] = ()
+) -> DataFrame:
     """Add the scores from their :func:`daily_moments`, which are broadcast as they have one row per date."""
-    standardised = {
-        name: f"({quoted(column)} - {quoted(f'mean_of_{name}')}) / ({quoted(f'deviation_of_{name}')} + {EPSILON})"
-        for name, column in scores.items()
-    }
+    standardised = {name: _score(name, quoted(column)) for name, column in scores.items()}
     joined = with_columns(frame.join(F.broadcast(moments), "trade_date", "left"), **standardised)
-    return keep_columns(joined, *frame.columns, *scores)
+    return keep_columns(joined, *frame.columns, *scores, *carry)
 
 
-def with_cross_sectional_scores(frame: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL) -> DataFrame:
+def with_cross_sectional_scores(
+    frame: DataFrame, scores: Mapping[str, str] = CROSS_SECTIONAL, carry: Sequence[str] = ()
+) -> DataFrame:
     """Standardise columns against all assets of the same date; NULL on dates with under two distinct values.
 
     ``scores`` maps each new column to its input. A date may hold any number of assets, so its rows are never brought
-    together: the moments are aggregated and joined back.
+    together: the moments are aggregated and joined back. Those named in ``carry`` stay on the rows.
     """
-    return standardized_by(frame, daily_moments(frame, scores), scores)
+    return standardized_by(frame, daily_moments(frame, scores), scores, carry)
 
 
 def with_time_series_features(
@@ -147,6 +159,7 @@ def with_time_series_features(
     averages = _tunable_averages(config) + factors.price_distance() + CROSS_SECTIONAL_INPUTS
     returns = _returns(config)
     if with_inputs:
+        averages += factors.mean_volumes(config.volume_windows)
         returns += factors.nearby_closes(returns)
     # MACD's windows divide the other factors into two stages. As one, their code would be too long for the JIT.
     averaged = with_macd(with_factors(panel, averages), *config.macd_spans)
@@ -186,10 +199,11 @@ def build_features(
 
     Everything is computed on the whole panel before incomplete rows go, so each asset loses its first 252 and last
     five bars, and bars whose high equals their low. With ``labelled=False`` there are no labels and the last bars stay.
-    ``with_inputs`` adds the :data:`FACTOR_INPUTS`, which a store can keep in place of what they imply.
+    ``with_inputs`` adds the :attr:`FeatureConfig.input_columns`, which a store can keep in place of what they imply.
     """
-    scored = with_cross_sectional_scores(with_time_series_features(panel, config, with_inputs))
-    return complete_rows(scored, config, labelled, FACTOR_INPUTS if with_inputs else ())
+    series = with_time_series_features(panel, config, with_inputs)
+    scored = with_cross_sectional_scores(series, carry=DAILY_MOMENTS if with_inputs else ())
+    return complete_rows(scored, config, labelled, config.input_columns if with_inputs else ())
 
 
 def most_recent_features(panel: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:

@@ -13,7 +13,7 @@ from panelspark.jobs.signal_backtest import backtest_stored_signal
 from panelspark.operators import overlay, performance
 from panelspark.operators.attribution import attribute_to_factors
 from panelspark.operators.backtest import BASELINE, REBALANCING_SCENARIOS, backtest_weights, run_backtest
-from panelspark.operators.features import FACTOR_INPUTS, REPRESENTATIVE_FACTORS, FeatureConfig
+from panelspark.operators.features import REPRESENTATIVE_FACTORS, FeatureConfig
 from panelspark.operators.pairs import scan_pairs, screen_and_test
 from panelspark.operators.signals import covered_by, join_signals, with_blend, with_smoothed_signal
 from panelspark.operators.weights import BacktestConfig
@@ -36,8 +36,8 @@ def _with_feature_store(spark: SparkSession, data_dir: str, output: str | None =
     and others are kept as their inputs, which are smaller.
     """
     out, is_compact = Artifacts(spark, output or scratch_path(spark, "research")), not output
-    matrix = feature_matrix(spark, data_dir, is_compact)
-    out.features.replace(matrix, FeatureConfig().implied_in(matrix) if is_compact else None, hidden=FACTOR_INPUTS)
+    matrix, config = feature_matrix(spark, data_dir, is_compact), FeatureConfig()
+    out.features.replace(matrix, config.implied_in(matrix) if is_compact else None, hidden=config.input_columns)
     return out
 
 

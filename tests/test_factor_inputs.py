@@ -5,8 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from panelspark.functions.frames import with_columns
 from panelspark.operators.cleaning import clean_bars
-from panelspark.operators.features import FACTOR_INPUTS, FeatureConfig, build_features
+from panelspark.operators.features import FeatureConfig, build_features
 from panelspark.plans import research
 from panelspark.sources.stores import Store, StoreError
 from tests.support import bars, day, frame, random_walk, weekday_bars
@@ -18,7 +19,8 @@ def stores(spark, tmp_path_factory) -> tuple[Store, Store]:
     folder = tmp_path_factory.mktemp("prices")
     closes = {f"A{seed}": random_walk(seed, 900).tolist() for seed in range(12)}
     closes["A0"][300:303] = None, 0.0, -2.5
-    bars(weekday_bars(closes)).write.parquet(f"{folder}/price_bars.parquet")
+    raw = with_columns(bars(weekday_bars(closes)), volume="100D * pmod(hash(seq), 5000)")
+    raw.write.parquet(f"{folder}/price_bars.parquet")
     return tuple(research._with_feature_store(spark, str(folder), out).features for out in (None, f"{folder}/out"))
 
 
@@ -41,11 +43,21 @@ def test_returns_take_under_half_their_room(stores):
     assert 0 < compact < plain / 2
 
 
+def test_scores_against_a_date_take_under_half_their_room(stores):
+    compact, plain = (stored_bytes(store, "cs_ret_1d_z", "cs_vol_21d_z") for store in stores)
+    assert 0 < compact < plain / 2
+
+
+def test_deviations_of_whole_volumes_take_less_room(stores):
+    compact, plain = (stored_bytes(store, "vol_z_", "mean_volume_") for store in stores)
+    assert 0 < compact < 0.7 * plain
+
+
 def test_inputs_restore_the_factors_of_other_windows_and_of_unlabelled_rows(spark, tmp_path):
     config, store = FeatureConfig(momentum_windows=(15, 2), volume_windows=(7,)), Store(spark, str(tmp_path / "store"))
     panel = clean_bars(bars(weekday_bars({name: random_walk(seed, 270).tolist() for seed, name in enumerate("ABC")})))
     matrix = build_features(panel, config, labelled=False, with_inputs=True)
-    store.replace(matrix, config.implied_in(matrix), hidden=FACTOR_INPUTS)
+    store.replace(matrix, config.implied_in(matrix), hidden=config.input_columns)
     assert sorted(store.read().collect()) == sorted(build_features(panel, config, labelled=False).collect()) != []
 
 
